@@ -1,0 +1,35 @@
+SELECT list_name, DATE '2026-02-20' AS table_date, row_count FROM (
+    SELECT 'net_ledger', count(*) FROM net_ledger WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'daily_balances', count(*) FROM daily_balances WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'segment_cashout', count(*) FROM segment_cashout WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'round_amount_cashout', count(*) FROM round_amount_cashout WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'pass_through', count(*) FROM pass_through WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'midnight_cashout', count(*) FROM midnight_cashout WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'rapid_cashout', count(*) FROM rapid_cashout WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'paired_cashout', count(*) FROM paired_cashout WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'quick_withdrawal', count(*) FROM quick_withdrawal WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'micro_reversals', count(*) FROM micro_reversals WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'probe_deposit', count(*) FROM probe_deposit WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'small_in_out', count(*) FROM small_in_out WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'virtual_account_burst', count(*) FROM virtual_account_burst WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'virtual_account_drain', count(*) FROM virtual_account_drain WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'senior_max_withdrawals', count(*) FROM senior_max_withdrawals WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'release_score', count(*) FROM release_score WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'release_score_high', count(*) FROM release_score_high WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'released_repeat_alert', count(*) FROM released_repeat_alert WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'model_score_triage', count(*) FROM model_score_triage WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'warned_account_history', count(*) FROM warned_account_history WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'partner_bank_referrals', count(*) FROM partner_bank_referrals WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'trace_ip_device', count(*) FROM trace_ip_device WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'shared_device_accounts', count(*) FROM shared_device_accounts WHERE table_date = DATE '2026-02-20'
+    UNION ALL SELECT 'first_hop_counterparties', count(*) FROM first_hop_counterparties
+    UNION ALL SELECT 'shared_counterparties', count(*) FROM shared_counterparties
+    UNION ALL SELECT 'designated_payee_links', count(*) FROM designated_payee_links
+    UNION ALL SELECT 'shared_contacts', count(*) FROM shared_contacts
+    UNION ALL SELECT 'ip_payee_blacklist', count(*) FROM ip_payee_blacklist
+    UNION ALL SELECT 'blacklisted_ip_transfers', count(*) FROM blacklisted_ip_transfers
+    UNION ALL SELECT 'risky_device_registry', count(*) FROM risky_device_registry
+    UNION ALL SELECT 'risky_ip_registry', count(*) FROM risky_ip_registry
+    UNION ALL SELECT 'risky_device_activity', count(*) FROM risky_device_activity
+    UNION ALL SELECT 'risky_ip_activity', count(*) FROM risky_ip_activity
+) AS counts (list_name, row_count)
