@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 def event_time(date_column: str, time_column: str) -> Column:
     """A timestamp from a date and HHmmss text that may have lost its leading zeros."""
-    hhmmss = f"int({time_column})"
+    hhmmss = f"try_cast({time_column} AS INT)"
     return F.expr(
-        rf"""CASE WHEN length({time_column}) BETWEEN 1 AND 6
-                   AND lpad({time_column}, 6, '0') RLIKE r'^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z'
-             THEN CAST({date_column} AS TIMESTAMP_NTZ) + INTERVAL '1' SECOND
-                  * ({hhmmss} DIV 10000 * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100) END"""
+        f"""CASE WHEN octet_length({time_column}) IN (1, 2, 3, 4, 5, 6) AND btrim({time_column}, '0123456789') = '' THEN
+                CASE WHEN {hhmmss} < 240000 AND {hhmmss} % 10000 < 6000 AND {hhmmss} % 100 < 60 THEN
+                    CAST({date_column} AS TIMESTAMP_NTZ)
+                    + CAST({hhmmss} DIV 10000 * 3600 + {hhmmss} DIV 100 % 100 * 60 + {hhmmss} % 100 AS INTERVAL SECOND)
+                END
+            END"""
     )
 
 

@@ -8,33 +8,38 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Condition = Column | str
+Expression = Column | str
+"""A column, or the SQL text of one."""
 
 
-def _condition(condition: Condition) -> Column:
-    return F.expr(condition) if isinstance(condition, str) else condition
+def _column(expression: Expression) -> Column:
+    return F.expr(expression) if isinstance(expression, str) else expression
 
 
-def count_where(condition: Condition) -> Column:
-    return F.count_if(_condition(condition))
+def _only_where(condition: Expression, value: str) -> Column:
+    return F.expr(f"IF({condition}, {value}, NULL)") if isinstance(condition, str) else F.when(condition, F.expr(value))
 
 
-def total_where(condition: Condition, column: str = "amount") -> Column:
+def count_where(condition: Expression) -> Column:
+    return F.count_if(_column(condition))
+
+
+def total_where(condition: Expression, column: str = "amount") -> Column:
     """The sum over qualifying rows, and 0 if there are none."""
-    return F.coalesce(F.sum(F.when(_condition(condition), F.col(column))), F.lit(0))
+    return F.zeroifnull(F.sum(_only_where(condition, column)))
 
 
-def earliest_where(condition: Condition, column: str = "ts") -> Column:
-    return F.min(F.when(_condition(condition), F.col(column)))
+def earliest_where(condition: Expression, column: str = "ts") -> Column:
+    return F.min(_only_where(condition, column))
 
 
-def latest_where(condition: Condition, column: str = "ts") -> Column:
-    return F.max(F.when(_condition(condition), F.col(column)))
+def latest_where(condition: Expression, column: str = "ts") -> Column:
+    return F.max(_only_where(condition, column))
 
 
-def latest_value(column: str, by: str, condition: Condition = "true") -> Column:
+def latest_value(column: str, by: str, condition: str = "true") -> Column:
     """The value in the qualifying row with the greatest ``by``. Ties go to the greatest value."""
-    return F.max(F.when(_condition(condition), F.struct(by, column)))[column]
+    return F.expr(f"max(IF({condition}, struct({by}, {column}), NULL)).{column}")
 
 
 def ordered_list(column: Column | str, separator: str) -> Column:
@@ -42,9 +47,9 @@ def ordered_list(column: Column | str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_set(column)), separator)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str | Column], **measures: Column) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str | Column], **measures: Expression) -> DataFrame:
     """Any number of named measures per key, in a single pass."""
-    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+    return rows.groupBy(*keys).agg(*(_column(measure).alias(name) for name, measure in measures.items()))
 
 
 def distinct_rows(rows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -56,13 +61,13 @@ def distinct_dates(rows: DataFrame, column: str | Column = "table_date") -> list
     return sorted(day for (day,) in distinct_rows(rows, column).collect() if day is not None)
 
 
-def distinct_counts(rows: DataFrame, keys: Sequence[str], member: Sequence[str], **counts: Condition) -> DataFrame:
+def distinct_counts(rows: DataFrame, keys: Sequence[str], member: Sequence[str], **counts: Expression) -> DataFrame:
     """Per key, how many distinct members have a row that meets each condition.
 
     Members are reduced to one row first. That spreads a hot key by member, and avoids the copy of
     the input that Spark makes for every distinct aggregate.
     """
-    met = summarize(rows, [*keys, *member], **{name: F.bool_or(_condition(test)) for name, test in counts.items()})
+    met = summarize(rows, [*keys, *member], **{name: F.bool_or(_column(test)) for name, test in counts.items()})
     return summarize(met, keys, **{name: F.count_if(name) for name in counts})
 
 
@@ -79,11 +84,11 @@ def pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     The remaining columns break ties, so a retried task picks the same row.
     """
     rest = [column for column in rows.columns if column not in (*keys, *order)]
-    pick = F.min if lowest else F.max
-    return summarize(rows, keys, _row=pick(F.struct(*order, *rest))).select(*keys, "_row.*")
+    picked = f"{'min' if lowest else 'max'}(struct({', '.join([*order, *rest])}))"
+    return summarize(rows, keys, _row=picked).selectExpr(*keys, "_row.*")
 
 
-def any_in_group(rows: DataFrame, keys: Sequence[str], condition: Condition, name: str) -> DataFrame:
+def any_in_group(rows: DataFrame, keys: Sequence[str], condition: Expression, name: str) -> DataFrame:
     """Flag every row of a group in which some row qualifies. A window would send the group to one task."""
     groups = distinct_rows(rows.where(condition), *keys).withColumn(name, F.lit(True))
     return rows.join(groups, list(keys), "left").fillna({name: False})

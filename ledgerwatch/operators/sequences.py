@@ -14,6 +14,10 @@ from ledgerwatch.storage import materialize
 ID_BLOCK = 1 << 20
 
 
+def _over(partition: Sequence[str], order: str | None = None) -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)}{f' ORDER BY {order}' if order else ''})"
+
+
 def pair_with_next(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], id_block: int = ID_BLOCK
 ) -> DataFrame:
@@ -36,17 +40,17 @@ def _with_neighbour(
     Only the first and last row of a slice can have a neighbour outside it, so only those two go on;
     the others are parked under their own id. The widest window thus sees two rows per second at most.
     """
-    rows = rows.withColumns({name: F.lit(None), "_parked": F.lit(None), "_block": F.expr(f"seq_id DIV {id_block}")})
-    for within in (["ts", "_block"], ["ts", "_parked"], ["_parked"]):
-        window = Window.partitionBy(*keys, *within).orderBy("ts", "seq_id")
-        is_inner = F.lag("seq_id").over(window).isNotNull() & F.lead("seq_id").over(window).isNotNull()
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, F.lead(F.struct(*columns), offset).over(window)),
-                "_parked": F.coalesce("_parked", F.when(is_inner, F.col("seq_id"))),
-            }
+    own = rows.columns
+    rows = rows.selectExpr("*", f"NULL AS {name}", "NULL AS _parked")
+    for within in (["ts", f"seq_id DIV {id_block}"], ["ts", "_parked"], ["_parked"]):
+        window = _over([*keys, *within], "ts, seq_id")
+        is_inner = f"lag(seq_id) {window} IS NOT NULL AND lead(seq_id) {window} IS NOT NULL"
+        rows = rows.selectExpr(
+            *own,
+            f"coalesce({name}, lead(struct({', '.join(columns)}), {offset}) {window}) AS {name}",
+            f"coalesce(_parked, IF({is_inner}, seq_id, NULL)) AS _parked",
         )
-    return rows.drop("_parked", "_block")
+    return rows.drop("_parked")
 
 
 def nearest_prior(
@@ -63,33 +67,32 @@ def nearest_prior(
     nominates the highest ``seq_id`` that agrees on it; the winner is always among those nominees.
     """
     cell = [*keys, "ts", *traits]
-    both = probes.select(*cell, F.lit(True).alias("_probe")).unionByName(
-        candidates.select(*cell, "seq_id", *carry), allowMissingColumns=True
+    both = probes.selectExpr(*cell, "true AS _probe").unionByName(
+        candidates.selectExpr(*cell, "seq_id", *carry), allowMissingColumns=True
     )
     cells = summarize(
         both.dropna(subset=[*keys, "ts"]),
         cell,
-        _probe=F.bool_or("_probe"),
-        seq_id=F.max("seq_id"),
-        **{column: F.max_by(column, "seq_id") for column in carry},
+        _probe="bool_or(_probe)",
+        seq_id="max(seq_id)",
+        **{column: f"max_by({column}, seq_id)" for column in carry},
     )
 
-    is_candidate = F.col("seq_id").isNotNull()
-    second = Window.partitionBy(*keys, "_second")
+    second = [*keys, "_second"]
     contests = (
-        cells.withColumn("_second", F.max(F.when(is_candidate, F.col("ts"))).over(Window.partitionBy(*keys).orderBy("ts")))
-        .withColumns({"_rivals": F.count("seq_id").over(second), "_wanted": F.bool_or("_probe").over(second)})
+        cells.selectExpr("*", f"max(IF(seq_id IS NULL, NULL, ts)) {_over(keys, 'ts')} AS _second")
+        .selectExpr("*", f"count(seq_id) {_over(second)} AS _rivals", f"bool_or(_probe) {_over(second)} AS _wanted")
         .where("_wanted AND _rivals > 0")
-        .withColumn("_subset", F.expr(f"explode(sequence(0, IF(_rivals > 1, {2 ** len(traits) - 1}, 0)))"))
+        .selectExpr("*", f"explode(sequence(0, IF(_rivals > 1, {2 ** len(traits) - 1}, 0))) AS _subset")
     )
 
-    subset_values = [F.expr(f"IF(bit_get(_subset, {bit}) = 1, {trait}, NULL)") for bit, trait in enumerate(traits)]
-    alike = Window.partitionBy(*keys, "_second", "_subset", *subset_values)
-    nominee = F.max(F.when(is_candidate, F.struct("seq_id", "ts", *carry, *traits))).over(alike)
-    agreement = F.expr(" + ".join(["0", *(f"IF({trait} = _nominee.{trait}, 1, 0)" for trait in traits)]))
-    ranked = F.struct(agreement.alias("agreement"), *(f"_nominee.{column}" for column in ("seq_id", "ts", *carry)))
-    nominated = contests.withColumn("_nominee", nominee).where("_probe AND _nominee IS NOT NULL")
-    return summarize(nominated, cell, match=F.max(ranked))
+    subset_values = [f"IF(bit_get(_subset, {bit}) = 1, {trait}, NULL)" for bit, trait in enumerate(traits)]
+    kept = ["seq_id", "ts", *carry]
+    nominee = f"max(IF(seq_id IS NULL, NULL, struct({', '.join([*kept, *traits])})))"
+    nominated = contests.selectExpr("*", f"{nominee} {_over([*second, '_subset', *subset_values])} AS _nominee")
+    agreement = " + ".join(["0", *(f"IF({trait} = _nominee.{trait}, 1, 0)" for trait in traits)])
+    ranked = ", ".join([f"{agreement} AS agreement", *(f"_nominee.{column}" for column in kept)])
+    return summarize(nominated.where("_probe AND _nominee IS NOT NULL"), cell, match=f"max(struct({ranked}))")
 
 
 def order_report(rows: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:

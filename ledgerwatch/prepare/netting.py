@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import codes
 from ledgerwatch.functions.clock import event_time, seconds_between
 from ledgerwatch.functions.text import flag
-from ledgerwatch.operators.aggregates import summarize
+from ledgerwatch.operators.aggregates import distinct_rows
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sequences import nearest_prior
 from ledgerwatch.periods import ALL_DAYS, DateRange
@@ -32,51 +32,46 @@ def with_posting_time(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("ts", event_time("cpu_date", "txn_time"))
 
 
-def _reversals(postings: DataFrame, days: DateRange) -> DataFrame:
-    return scan_period(postings, days).where(is_reversal()).selectExpr("*", "table_date AS batch", "dr_flg AS reversal_flg")
+def _reversals(ledger: DataFrame, days: DateRange) -> DataFrame:
+    reversals = with_posting_time(scan_period(ledger, days).where(is_reversal()))
+    return reversals.selectExpr("*", "table_date AS batch", "dr_flg AS reversal_flg")
 
 
-def _originals(postings: DataFrame, days: DateRange) -> DataFrame:
+def _originals(ledger: DataFrame, days: DateRange) -> DataFrame:
     """The original of each distinct reversal: the nearest earlier posting of the same money the other way.
 
     Reversals of the same money, batch and direction share one search, so a posting is a candidate
     in a handful of searches however many reversals its account has.
     """
-    reversals = _reversals(postings, days)
-    searches = summarize(reversals, _SEARCH, until=F.max("ts")).withColumn(
-        "table_date", F.expr(f"explode(sequence(batch - {LOOKBACK_DAYS}, batch))")
+    ledger = ledger.selectExpr("seq_id", "table_date", "cpu_date", "txn_time", "dr_flg", *_SAME_MONEY, *_TRAITS)
+    reversals = _reversals(ledger, days)
+    searches = distinct_rows(reversals, *_SEARCH).selectExpr(
+        "*", f"explode(sequence(batch - {LOOKBACK_DAYS}, batch)) AS table_date"
     )
     candidates = (
-        scan_period(postings, days.reach_back(LOOKBACK_DAYS))
+        scan_period(ledger, days.reach_back(LOOKBACK_DAYS))
         .join(searches, [*_SAME_MONEY, "table_date"])
-        .where("dr_flg <> reversal_flg AND ts <= until")
+        .where("dr_flg <> reversal_flg")
     )
-    return nearest_prior(reversals, candidates, _SEARCH, _TRAITS, carry=["table_date"])
+    return nearest_prior(reversals, with_posting_time(candidates), _SEARCH, _TRAITS, carry=["table_date"])
 
 
-def cancelled_postings(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The ``seq_id`` of postings cancelled by a reversal of their own batch. A batch never changes later."""
-    originals = _originals(with_posting_time(ledger), days)
-    return originals.where("match.table_date = batch").select("match.seq_id")
-
+def net_reversals(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
+    """The net ledger of the batches loaded on ``days``, with all their columns and each posting's ``ts``.
 
-def without_cancelled(ledger: DataFrame, cancelled: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The batches of ``days`` without reversals and cancelled postings, with all their columns and ``ts``."""
+    Every reversal goes, matched or not. Its original goes only if it is of the same batch, so a
+    batch never changes once it is netted.
+    """
+    cancelled = _originals(ledger, days).where("match.table_date = batch").select("match.seq_id")
     return with_posting_time(scan_period(ledger, days).where(~is_reversal()).join(cancelled, "seq_id", "left_anti"))
 
 
-def net_reversals(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
-    """The net ledger of the batches loaded on ``days``. Every reversal goes, matched or not."""
-    return without_cancelled(ledger, cancelled_postings(ledger, days), days)
-
-
 def reversal_matches(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """Every reversal with the posting that it cancels, if any, and how well the two agree."""
-    postings = with_posting_time(ledger)
     identity = [*_SEARCH, "ts", *_TRAITS]
-    originals = _originals(postings, days).select(F.struct(*identity).alias("identity"), "match")
+    originals = _originals(ledger, days).select(F.struct(*identity).alias("identity"), "match")
     return (
-        _reversals(postings, days)
+        _reversals(ledger, days)
         .join(originals, F.struct(*identity) == F.col("identity"), "left")
         .select(
             "seq_id",
