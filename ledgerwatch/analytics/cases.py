@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch import codes
+from ledgerwatch.functions.identity import branch_prefix
 from ledgerwatch.functions.money import safe_ratio
-from ledgerwatch.operators.aggregates import ordered_list, summarize
+from ledgerwatch.operators.aggregates import count_where, ordered_list, summarize
 from ledgerwatch.operators.sequences import order_report
 from ledgerwatch.prepare.warnings import with_status
 
@@ -66,3 +68,15 @@ def rule_backtest(alerts: DataFrame, warnings: DataFrame, rule_names: Sequence[s
     counts = ["alert_count", "account_count", "confirmed_count"]
     precision = safe_ratio("confirmed_count", "alert_count", scale=100).alias("precision_pct")
     return every_rule.join(rules, "rule_name", "left").fillna(0, counts).select("rule_name", *counts, precision, "mean_lead_days")
+
+
+def branch_warning_summary(status: DataFrame) -> DataFrame:
+    """Flagged accounts per day and branch. Recruiters work locally, so fresh warnings tend to cluster."""
+    return summarize(
+        status,
+        ["table_date", branch_prefix("act_no").alias("branch")],
+        flagged_count=F.count("*"),
+        marked_count=count_where(f"effective_mark = '{codes.MARK}'"),
+        controlled_count=count_where(f"status = '{codes.CONTROLLED}'"),
+        recently_warned_count=count_where(f"warn_date >= table_date - {CONFIRMATION_DAYS}"),
+    )

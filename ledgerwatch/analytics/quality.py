@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch import codes
 from ledgerwatch.functions.identity import ACCOUNT_FORMAT, BIRTH_DATE_FORMAT, CUSTOMER_ID_FORMAT
 from ledgerwatch.functions.money import safe_ratio
 from ledgerwatch.operators.aggregates import count_where, summarize
-from ledgerwatch.operators.filters import validate_formats
+from ledgerwatch.operators.filters import require_keys, scan_period, validate_formats
+from ledgerwatch.operators.sequences import pair_with_previous
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.prepare.netting import SAME_POSTING, with_posting_time
+from ledgerwatch.periods import DateRange
+from ledgerwatch.prepare.netting import LOOKBACK_DAYS, SAME_POSTING, with_posting_time
 
 IDENTIFIER_FORMATS = {
     "ledger": {"act_no": ACCOUNT_FORMAT},
@@ -53,3 +56,66 @@ def early_feed_reconciliation(ledger: DataFrame, early_ledger: DataFrame) -> Dat
             "coverage_pct": safe_ratio("matched_count", "full_count", scale=100),
         }
     )
+
+
+def feed_completeness(feeds: Mapping[str, DataFrame], days: DateRange, usual_days: int = 7) -> DataFrame:
+    """Each feed's rows for each date since its first batch, missing batches included, against the days before.
+
+    The jobs run on without a batch, so this is where a missing or half-sized one shows.
+    """
+    loaded = union_channels({name: scan_period(rows, days).select("table_date") for name, rows in feeds.items()}, "feed")
+    batches = summarize(loaded, ["feed", "table_date"], row_count=F.count("*"))
+    expected = summarize(batches, ["feed"], since="min(table_date)").select(
+        "feed", days.each_between("since", f"DATE'{days.last}'").alias("table_date")
+    )
+    before = Window.partitionBy("feed").orderBy("table_date").rowsBetween(-usual_days, -1)
+    return (
+        expected.join(batches, ["feed", "table_date"], "left")
+        .fillna(0)
+        .withColumns({"rows_before": F.sum("row_count").over(before), "days_before": F.count("*").over(before)})
+        .withColumn("pct_of_usual", safe_ratio("row_count * days_before", "rows_before", scale=100))
+        .drop("rows_before", "days_before")
+    )
+
+
+def posting_lateness(ledger: DataFrame) -> DataFrame:
+    """Per batch, how long its postings took to arrive. A late one changes lists that have already gone out."""
+    return summarize(
+        ledger.selectExpr("table_date", "datediff(table_date, cpu_date) AS delay"),
+        ["table_date"],
+        row_count=F.count("*"),
+        undated_count=count_where("delay IS NULL"),
+        postdated_count=count_where("delay < 0"),
+        late_count=count_where("delay > 1"),
+        beyond_netting_count=count_where(f"delay > 1 + {LOOKBACK_DAYS}"),
+        longest_delay_days=F.max("delay"),
+    )
+
+
+def resent_postings(ledger: DataFrame) -> DataFrame:
+    """Postings that were delivered more than once under new ``seq_id`` values. The rules count every copy."""
+    postings = summarize(
+        with_posting_time(require_keys(ledger, "act_no")),
+        SAME_POSTING,
+        copy_count=F.count("*"),
+        first_seq_id=F.min("seq_id"),
+        first_loaded=F.min("table_date"),
+        last_loaded=F.max("table_date"),
+    )
+    return postings.where("copy_count > 1")
+
+
+def balance_chain_breaks(ledger: DataFrame) -> DataFrame:
+    """Postings whose balance does not follow from the account's previous one that day: a sign of a lost posting."""
+    timed = with_posting_time(require_keys(ledger, "act_no")).where("ts IS NOT NULL")
+    movement = f"CASE dr_flg WHEN '{codes.CREDIT}' THEN txn_amt WHEN '{codes.DEBIT}' THEN -txn_amt END"
+    postings = timed.selectExpr("seq_id", "act_no", "cpu_date", "ts", "ps_bal", f"{movement} AS movement")
+    return (
+        pair_with_previous(postings, ["act_no", "cpu_date"], ["seq_id", "ps_bal"])
+        .selectExpr(
+            *("seq_id", "act_no", "ts", "ps_bal"),
+            "previous.seq_id AS previous_seq_id",
+            "ps_bal - previous.ps_bal - movement AS unexplained",
+        )
+        .where("unexplained <> 0")
+    )

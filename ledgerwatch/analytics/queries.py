@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.analytics import bands, behaviour, cases, fraud_model, quality
+from ledgerwatch.analytics import bands, behaviour, cases, fraud_model, quality, tuning
+from ledgerwatch.operators.filters import scan_latest
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import DateRange
-from ledgerwatch.plans.catalog import ACCOUNT_RULES
+from ledgerwatch.plans.catalog import ACCOUNT_RULES, day_flows, early_day_flows
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.prepare.flows import account_day_flows
 from ledgerwatch.prepare.netting import net_reversals
@@ -92,3 +93,53 @@ def learned_cashout_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = account_day_flows(net_reversals(feeds["ledger"]))
     examples = materialize(bands.cashout_examples(flows, warning_events(feeds["warning_flags"])), "examples")
     return bands.band_report(examples, bands.learn_bands(examples.where("split = 'train'")))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily feed's batch size by date, against its usual size, with missing batches as zero."""
+    feeds = open_feeds(spark, data_dir)
+    daily = ("ledger", "early_ledger", "warning_flags", "account_changes", "channel_log", "model_scores")
+    return quality.feed_completeness({name: feeds[name] for name in daily}, RUN_DATES)
+
+
+def posting_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings of each ledger batch came late, undated or dated ahead."""
+    return quality.posting_lateness(open_feeds(spark, data_dir)["ledger"])
+
+
+def resent_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that the full feed delivered more than once."""
+    return quality.resent_postings(open_feeds(spark, data_dir)["ledger"])
+
+
+def balance_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose balance does not follow from the one before, and by how much."""
+    return quality.balance_chain_breaks(open_feeds(spark, data_dir)["ledger"])
+
+
+def pass_through_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days that escape the pass-through rule by a single limit, and which limit that is."""
+    return tuning.near_misses(account_day_flows(net_reversals(open_feeds(spark, data_dir)["ledger"])), RUN_DATES)
+
+
+def evening_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per evening, how many pass-through alerts the full feed confirmed, and how many only it found."""
+    flows = open_desk(spark, data_dir).preview([early_day_flows, day_flows], RUN_DATES)
+    return tuning.evening_alert_outcomes(flows[early_day_flows], flows[day_flows], RUN_DATES & RUN_DATES.shift(-1))
+
+
+def cash_limit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that have withdrawn the daily cash limit, with how often and their busiest day."""
+    return tuning.cash_limit_days(net_reversals(open_feeds(spark, data_dir)["ledger"]))
+
+
+def allow_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widely used IPs and devices that are on no allow list, with the share of their accounts that is marked."""
+    feeds = open_feeds(spark, data_dir)
+    status = warning_status(feeds["warning_flags"], REPORT_DAY)
+    return tuning.allow_list_candidates(feeds["channel_log"], status, feeds["lookup_lists"], REPORT_DATE)
+
+
+def branch_warning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged accounts per branch in the newest warning batch, whichever date that is."""
+    return cases.branch_warning_summary(warning_status(scan_latest(open_feeds(spark, data_dir)["warning_flags"])))

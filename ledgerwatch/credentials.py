@@ -20,5 +20,9 @@ def notice_sender_key() -> str:
     return _required("LEDGERWATCH_NOTICE_KEY", "the AES key of the system that sends alert notices")
 
 
+def notice_database_url() -> str:
+    return _required("LEDGERWATCH_NOTICE_URL", "the JDBC URL, with its login, of the database that holds alert notices")
+
+
 def archive_password(feed: str) -> str:
     return _required(f"LEDGERWATCH_PASSWORD_{feed.upper()}", f"the password of the {feed} archives")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from ledgerwatch.operators.joins import drop_members
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Table, Warehouse
+from ledgerwatch.sinks.tables import Step, Table, Warehouse
 from ledgerwatch.sources.archives import END_OF_FILE, ArchiveAccess, read_lines
 from ledgerwatch.sources.landing import BATCH, by_feed, chosen_files, discover_batches, files_of, settled_files
-from ledgerwatch.sources.layouts import DELIVERIES, Delivery
+from ledgerwatch.sources.layouts import DELIVERIES, Delivery, Layout
 from ledgerwatch.sources.records import cut_fields, reject_reason, typed_fields
 from ledgerwatch.storage import materialize
 
@@ -45,6 +45,11 @@ def poll_drop_folder(files: DataFrame, warehouse: Warehouse, poll_time: datetime
     return batches.join(record.read(), list(BATCH), "left").withColumn("is_new", is_new).drop("handed_on_at")
 
 
+def clean_table(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply a feed's own cleaning steps in order. They see typed rows with ``table_date``, identifiers encrypted."""
+    return reduce(DataFrame.transform, steps, rows)
+
+
 @dataclass(frozen=True)
 class FileLoader:
     """Loads the deliveries of some feeds. Identifiers are encrypted before anything is written, scratch included."""
@@ -53,6 +58,7 @@ class FileLoader:
     cipher: Cipher | None
     deliveries: Sequence[Delivery] = DELIVERIES
     password_of: Callable[[str], str] = credentials.archive_password
+    cleaning: Mapping[str, Sequence[Step]] = field(default_factory=dict)
 
     def table(self, delivery: Delivery) -> Table:
         return self.warehouse.table(f"loaded/{delivery.feed}", _BY_BATCH)
@@ -95,40 +101,50 @@ class FileLoader:
         lines = self._checked_lines(files_of(ready, settled), keep_fields=True)
         good = drop_members(lines.where("fields IS NOT NULL"), lines.where("reason = 'archive'"), BATCH)
 
-        writes = [partial(self._write_rejects, lines, ready)]
-        for delivery in self.deliveries:
-            of_feed = F.col("feed") == delivery.feed
-            layout = delivery.layout
-            rows = good.where(of_feed).select("path", "line_no", "site", F.col("batch_date").alias("table_date"), *typed_fields(layout))
-            rows = mark_encrypted(rows, layout.secrets)
-            partitions = ready.where(of_feed).withColumnRenamed("batch_date", "table_date")
-            targets = [self.table(delivery), self.archive(delivery)] if layout.secrets else [self.table(delivery)]
-            writes.append(partial(_write_in_turn, targets, rows, partitions))
-        side_by_side(self.warehouse.spark, writes)
+        writes = [partial(self._write_feed, delivery, good, ready) for delivery in self.deliveries]
+        side_by_side(self.warehouse.spark, [*writes, partial(self._write_rejects, lines, ready)])
         self._write_log(lines, batches)
 
     def _checked_lines(self, files: DataFrame, keep_fields: bool) -> DataFrame:
         """Every line with either its protected ``fields`` or a ``reason``, stored once for all the writes."""
-        archives = {d.feed: ArchiveAccess(self.password_of(d.feed), d.member) for d in self.deliveries if d.zipped}
-        reason = by_feed(self.deliveries, lambda delivery: reject_reason(delivery.layout))
+        archives = {
+            delivery.feed: ArchiveAccess(self.password_of(delivery.feed), delivery.member)
+            for delivery in self.deliveries
+            if delivery.zipped
+        }
+        line_fault = F.when(F.col("line_no") != END_OF_FILE, self._by_layout(reject_reason))
         lines = (
             read_lines(files.select("path", *BATCH, "content").repartition("path"), archives)
             .repartition(*BATCH, F.expr(f"line_no DIV {LINES_PER_TASK}"))
-            .withColumn("fields", by_feed(self.deliveries, lambda delivery: cut_fields(delivery.layout)))
-            .withColumn("reason", F.when(F.col("unreadable"), "archive").when(F.col("line_no") != END_OF_FILE, reason))
+            .withColumn("fields", self._by_layout(cut_fields))
+            .withColumn("reason", F.when(F.col("unreadable"), "archive").otherwise(line_fault))
         )
-        is_good = F.col("reason").isNull()
-        columns = ["path", "line_no", *BATCH, "reason", F.when(~is_good, by_feed(self.deliveries, self._protected_line)).alias("record")]
+        content = [F.when(F.col("reason").isNotNull(), self._by_layout(self._protected_line)).alias("record")]
         if keep_fields:
-            columns.append(F.when(is_good & F.col("fields").isNotNull(), by_feed(self.deliveries, self._protected_fields)).alias("fields"))
-        return materialize(lines.select(*columns), "lines")
-
-    def _protected_fields(self, delivery: Delivery) -> Column:
-        values = [(field, F.expr(f"fields[{index}]")) for index, field in enumerate(delivery.layout.fields)]
-        return F.array(*(self.cipher.encrypt(value) if field.kind == "secret" else value for field, value in values))
-
-    def _protected_line(self, delivery: Delivery) -> Column:
-        return self.cipher.encrypt(F.col("line")) if delivery.layout.secrets else F.expr("make_valid_utf8(string(line))")
+            is_good = F.expr("reason IS NULL AND fields IS NOT NULL")
+            content.append(F.when(is_good, self._by_layout(self._protected_fields)).alias("fields"))
+        return materialize(lines.select("path", "line_no", *BATCH, "reason", *content), "lines")
+
+    def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
+        return by_feed(self.deliveries, lambda delivery: value(delivery.layout))
+
+    def _protected_fields(self, layout: Layout) -> Column:
+        values = {name: F.expr(f"fields[{index}]") for index, name in enumerate(layout.names)}
+        values.update({name: self.cipher.encrypt(values[name]) for name in layout.secrets})
+        return F.array(*values.values())
+
+    def _protected_line(self, layout: Layout) -> Column:
+        return self.cipher.encrypt(F.col("line")) if layout.secrets else F.expr("make_valid_utf8(string(line))")
+
+    def _write_feed(self, delivery: Delivery, good: DataFrame, batches: DataFrame) -> None:
+        """Store a feed's batches and then, for the feeds that come zipped, their compressed copies."""
+        of_feed, table_date = F.col("feed") == delivery.feed, F.col("batch_date").alias("table_date")
+        typed = good.where(of_feed).select("path", "line_no", "site", table_date, *typed_fields(delivery.layout))
+        rows = clean_table(mark_encrypted(typed, delivery.layout.secrets), self.cleaning.get(delivery.feed, ()))
+        partitions = batches.where(of_feed).select(table_date, "site")
+        self.table(delivery).write_partitions(rows, partitions)
+        if delivery.zipped:
+            self.archive(delivery).write_partitions(rows, partitions)
 
     def _write_rejects(self, lines: DataFrame, batches: DataFrame) -> None:
         unreadable = lines.where("reason = 'archive'")
@@ -151,8 +167,3 @@ class FileLoader:
         )
         waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
         self.log.upsert(union_all([handled, waiting]), ALL_DAYS, BATCH)
-
-
-def _write_in_turn(tables: Sequence[Table], rows: DataFrame, partitions: DataFrame) -> None:
-    for table in tables:
-        table.write_partitions(rows, partitions)

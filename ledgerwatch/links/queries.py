@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.links import counterparties
 from ledgerwatch.plans import catalog
-from ledgerwatch.workbench import REPORT_DAY, WATCHLIST_DATES, previewed, published, published_report
+from ledgerwatch.prepare.netting import net_reversals
+from ledgerwatch.prepare.warnings import warning_status
+from ledgerwatch.workbench import REPORT_DAY, WATCHLIST_DATES, open_feeds, previewed, published, published_report
 
 
 def first_hop_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +94,20 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hop_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that transfers from warned and controlled accounts reach, however many hops away."""
     return previewed(spark, data_dir, catalog.multi_hop_fund_trace, REPORT_DAY).drop("table_date")
+
+
+def first_hop_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single links behind the first-hop list: one row per counterparty, direction and restricted account."""
+    feeds = open_feeds(spark, data_dir)
+    net = net_reversals(feeds["ledger"], REPORT_DAY.reach_back(counterparties.HOP_DAYS))
+    return counterparties.first_hop_links(net, warning_status(feeds["warning_flags"], REPORT_DAY), REPORT_DAY.last)
+
+
+def risky_device_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device registry with one row per device and account, telling since when each has been a member."""
+    return published_report(spark, data_dir, catalog.risky_device_members)
+
+
+def risky_ip_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IP registry with one row per address and account, telling since when each has been a member."""
+    return published_report(spark, data_dir, catalog.risky_ip_members)

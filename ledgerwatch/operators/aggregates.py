@@ -72,7 +72,7 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str], member: Sequence[str],
 
 
 def daily_then_total(
-    rows: DataFrame, keys: Sequence[str], day: str, daily: Mapping[str, Column], total: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], day: str, daily: Mapping[str, Expression], total: Mapping[str, Expression]
 ) -> DataFrame:
     """Measure each key's days, then measure the key over those daily figures."""
     return summarize(summarize(rows, [*keys, day], **daily), keys, **total)

@@ -27,28 +27,30 @@ def _undirected(links: DataFrame) -> DataFrame:
     return materialize(ordered.where("node <> neighbour").distinct(), "links")
 
 
+def _groups(links: DataFrame, seed: int) -> DataFrame:
+    """Each node points to whichever of itself and its neighbours hashes lowest, and joins where that one points."""
+    ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("node", "neighbour")]
+    offers = links.selectExpr("explode(array(node, neighbour)) AS node", f"least({', '.join(ranked)}) AS offer")
+    pointers = summarize(offers, ["node"], via="min(offer).id")
+    onward = pointers.selectExpr("node AS via", "via AS group")
+    return materialize(pointers.join(onward, "via").select("node", "group"), "groups")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``component`` label that it shares with exactly the nodes connected to it.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the neighbour, or
-    itself, with the lowest hash, and links are rewritten between those groups. The graph shrinks by a
-    constant factor per step, chains included, and a hub is just a partial minimum.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into groups around
+    low hashes, and links are rewritten between the groups. The graph shrinks by a constant factor per
+    step, long chains included, and a hub is no more than a partial minimum.
     """
     links = _undirected(links)
     labels = links.selectExpr("node", "neighbour AS component").limit(0)
     contractions = []
     while not links.isEmpty():
-        step = len(contractions)
-        lower = f"least(struct(xxhash64({step}, node) AS rank, node AS id), struct(xxhash64({step}, neighbour) AS rank, neighbour AS id))"
-        offers = links.selectExpr("explode(array(node, neighbour)) AS node", f"{lower} AS offer")
-        groups = materialize(summarize(offers, ["node"], group=F.min("offer")["id"]), "groups")
+        groups = _groups(links, seed=len(contractions))
         contractions.append(groups)
-        links = _undirected(
-            links.join(groups, "node")
-            .selectExpr("neighbour AS node", "group AS neighbour")
-            .join(groups, "node")
-            .selectExpr("group AS node", "neighbour")
-        )
+        one_end_moved = links.join(groups, "node").selectExpr("neighbour AS node", "group AS neighbour")
+        links = _undirected(one_end_moved.join(groups, "node").selectExpr("group AS node", "neighbour"))
 
     for groups in reversed(contractions):
         relabelled = groups.join(labels.withColumnRenamed("node", "group"), "group", "left")

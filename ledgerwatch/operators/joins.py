@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.aggregates import distinct_rows
+from ledgerwatch.operators.filters import require_keys
 
 
 def keep_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose keys occur in ``members``. Repeated members add no rows."""
-    return rows.join(distinct_rows(members, *keys), list(keys), "left_semi").select(*rows.columns)
+    return rows.join(distinct_rows(members, *keys), list(keys), "left_semi")
 
 
 def drop_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
@@ -74,12 +75,12 @@ def join_lookback(
     return anchors.join(events.withColumnRenamed(key, "_key"), condition, how).drop("_key")
 
 
-def co_users(events: DataFrame, seeds: DataFrame, user: Sequence[str], shared: Sequence[str]) -> DataFrame:
-    """Events whose ``shared`` columns equal those of some event of a seed user, the seeds' own included.
+def co_users(events: DataFrame, seed_events: DataFrame, entity: str, when: Sequence[str]) -> DataFrame:
+    """Events on a non-missing entity that some seed event used at the same time, the seeds' own included.
 
-    Two semi joins give this without ever pairing users, however many of them sit behind one gateway.
+    A semi join gives this without ever pairing users, however many of them sit behind one gateway.
     """
-    return keep_members(events, keep_members(events, seeds, user), shared)
+    return keep_members(require_keys(events, entity), seed_events, [entity, *when])
 
 
 def drop_allowed_ips(rows: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import drop_members
@@ -42,7 +42,7 @@ def merge_versions(
     timeline = Window.partitionBy(*keys).orderBy("step")
     values = F.struct(*tracked)
 
-    def same_at(offset: int):
+    def same_at(offset: int) -> Column:
         adjacent = F.lead("step", offset).over(timeline).eqNullSafe(F.col("step") + offset)
         return adjacent & F.lead(values, offset).over(timeline).eqNullSafe(values)
 

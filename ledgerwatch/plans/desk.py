@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from ledgerwatch.operators.sets import union_all
 from ledgerwatch.periods import NO_DAYS, DateRange
 from ledgerwatch.plans.catalog import MODELS
 from ledgerwatch.plans.model import Keep, Model, so_far
-from ledgerwatch.session import side_by_side
 from ledgerwatch.settings import Settings
 from ledgerwatch.sinks.tables import Table, Warehouse
 from ledgerwatch.sources.feeds import Feeds
@@ -91,7 +92,7 @@ class _Run:
         self.wanted: dict[Model, DateRange] = defaultdict(lambda: NO_DAYS)
         self.missing: dict[Model, list[DateRange]] = {}
         self.readers: Counter[Model] = Counter()
-        self.frames: dict[Model, DataFrame] = {}
+        self.frames: dict[Model, Future[DataFrame]] = {}
 
         for model in targets:
             if not days & desk.lifetime(model):
@@ -102,14 +103,10 @@ class _Run:
                 self._plan(model)
 
     def results(self) -> dict[Model, DataFrame]:
-        order = TopologicalSorter(
-            {model: [source for source, _ in model.upstream()] if spans else [] for model, spans in self.missing.items()}
-        )
-        order.prepare()
-        while ready := order.get_ready():
-            built = side_by_side(self.desk.spark, [partial(self._provide, model) for model in ready])
-            self.frames.update(zip(ready, built))
-            order.done(*ready)
+        """Each model waits only for its own inputs, so a failure stops those that read it and no others."""
+        with ThreadPoolExecutor(len(self.missing) or 1) as pool:
+            for model in reversed(self.missing):
+                self.frames[model] = pool.submit(inheritable_thread_target(self.desk.spark)(self._provide), model)
         return {model: self._rows(model, so_far(self.days) if model.cumulative else self.days) for model in self.targets}
 
     def _is_stored(self, model: Model) -> bool:
@@ -140,7 +137,8 @@ class _Run:
     def _provide(self, model: Model) -> DataFrame:
         if not self._is_stored(model):
             rows = union_all(self._build(model, span) for span in _steps(model, self.missing[model]))
-            return materialize(rows, model.name) if self.readers[model] > 1 else rows
+            # A net ledger is a filter on its feed, and cheaper to read again than to copy.
+            return materialize(rows, model.name) if self.readers[model] > 1 and not model.batches_of else rows
         for span in _steps(model, self.missing[model]):
             self._write(model, self._build(model, span), span)
             log.info("Stored %s for %s", model.name, span)
@@ -151,7 +149,7 @@ class _Run:
             self._rows(source, reach(days)) if isinstance(source, Model) else self.desk.feeds[source]
             for source, reach in model.reads()
         ]
-        options = dict(self.desk.settings.parameters.get(model.name, {}))
+        options = self.desk.settings.arguments(model.name, model.build)
         if model.previous and self.desk.table(model).exists():
             options["previous"] = self.desk.read(model, model.previous(days))
         if model.per_day:
@@ -159,7 +157,7 @@ class _Run:
         return model.build(*inputs, days, **options)
 
     def _rows(self, model: Model, days: DateRange) -> DataFrame:
-        rows = self.frames[model]
+        rows = self.frames[model].result()
         return scan_period(rows, days) if "table_date" in rows.columns else rows
 
     def _write(self, model: Model, rows: DataFrame, days: DateRange) -> None:

@@ -70,7 +70,10 @@ def backfill(desk: Desk, days: DateRange, models: Sequence[Model] = BACKFILL_ROU
 def stored_counts(desk: Desk, models: Sequence[Model], days: DateRange) -> DataFrame:
     """The rows and distinct accounts that each list holds for each date, empty dates included."""
     keys = ["list_name", "table_date"]
-    rows = _tagged({model: desk.table(model).read(days) for model in models}, "table_date", "act_no")
+    stored = {model: desk.table(model).read(days) for model in models}
+    no_account = F.lit(None).cast("string")
+    accounts = {model: rows if "act_no" in rows.columns else rows.withColumn("act_no", no_account) for model, rows in stored.items()}
+    rows = _tagged(accounts, "table_date", "act_no")
     counts = summarize(rows, keys, row_count=F.count("*"), account_count=F.count_distinct(null_if_blank("act_no")))
     return _every_list_and_date(desk, models, days).join(counts, keys, "left").fillna(0)
 

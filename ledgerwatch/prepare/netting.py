@@ -12,6 +12,7 @@ from ledgerwatch.operators.aggregates import distinct_rows
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sequences import nearest_prior
 from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.storage import materialize
 
 LOOKBACK_DAYS = 3
 """How many batches before its own a reversal may find its original in."""
@@ -33,18 +34,18 @@ def with_posting_time(ledger: DataFrame) -> DataFrame:
 
 
 def _reversals(ledger: DataFrame, days: DateRange) -> DataFrame:
-    reversals = with_posting_time(scan_period(ledger, days).where(is_reversal()))
-    return reversals.selectExpr("*", "table_date AS batch", "dr_flg AS reversal_flg")
+    reversals = with_posting_time(scan_period(ledger, days).where(is_reversal())).selectExpr(
+        "seq_id", "ts", "table_date AS batch", "dr_flg AS reversal_flg", *_SAME_MONEY, *_TRAITS
+    )
+    return materialize(reversals, "reversals")
 
 
-def _originals(ledger: DataFrame, days: DateRange) -> DataFrame:
+def _originals(reversals: DataFrame, ledger: DataFrame, days: DateRange) -> DataFrame:
     """The original of each distinct reversal: the nearest earlier posting of the same money the other way.
 
     Reversals of the same money, batch and direction share one search, so a posting is a candidate
     in a handful of searches however many reversals its account has.
     """
-    ledger = ledger.selectExpr("seq_id", "table_date", "cpu_date", "txn_time", "dr_flg", *_SAME_MONEY, *_TRAITS)
-    reversals = _reversals(ledger, days)
     searches = distinct_rows(reversals, *_SEARCH).selectExpr(
         "*", f"explode(sequence(batch - {LOOKBACK_DAYS}, batch)) AS table_date"
     )
@@ -59,28 +60,27 @@ def _originals(ledger: DataFrame, days: DateRange) -> DataFrame:
 def net_reversals(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """The net ledger of the batches loaded on ``days``, with all their columns and each posting's ``ts``.
 
-    Every reversal goes, matched or not. Its original goes only if it is of the same batch, so a
-    batch never changes once it is netted.
+    Every reversal goes, matched or not. Its original goes only if it is of the same batch, so a batch
+    never changes once it is netted. The matching is done at once and its small results are stored:
+    knowing their size, Spark leaves the ledger unshuffled whenever they fit a broadcast.
     """
-    cancelled = _originals(ledger, days).where("match.table_date = batch").select("match.seq_id")
+    originals = _originals(_reversals(ledger, days), ledger, days)
+    cancelled = materialize(originals.where("match.table_date = batch").select("match.seq_id"), "cancelled")
     return with_posting_time(scan_period(ledger, days).where(~is_reversal()).join(cancelled, "seq_id", "left_anti"))
 
 
 def reversal_matches(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """Every reversal with the posting that it cancels, if any, and how well the two agree."""
-    identity = [*_SEARCH, "ts", *_TRAITS]
-    originals = _originals(ledger, days).select(F.struct(*identity).alias("identity"), "match")
-    return (
-        _reversals(ledger, days)
-        .join(originals, F.struct(*identity) == F.col("identity"), "left")
-        .select(
-            "seq_id",
-            "table_date",
-            "act_no",
-            "txn_amt",
-            F.col("match.seq_id").alias("original_seq_id"),
-            seconds_between("match.ts", "ts").alias("gap_seconds"),
-            "match.agreement",
-            flag("match.table_date = table_date").alias("same_batch"),
-        )
+    reversals = _reversals(ledger, days)
+    identity = f"struct({', '.join([*_SEARCH, 'ts', *_TRAITS])})"
+    originals = _originals(reversals, ledger, days).selectExpr(f"{identity} AS identity", "match")
+    return reversals.join(originals, F.expr(f"{identity} = identity"), "left").select(
+        "seq_id",
+        F.col("batch").alias("table_date"),
+        "act_no",
+        "txn_amt",
+        F.col("match.seq_id").alias("original_seq_id"),
+        seconds_between("match.ts", "ts").alias("gap_seconds"),
+        "match.agreement",
+        flag("match.table_date = batch").alias("same_batch"),
     )

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.clock import second_of_day
 from ledgerwatch.operators.aggregates import count_where, summarize, total_where
 from ledgerwatch.operators.filters import Band, band_filter
-from ledgerwatch.operators.joins import drop_members
+from ledgerwatch.operators.joins import drop_members, keep_members
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.netting import SAME_POSTING
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
+from ledgerwatch.storage import materialize
 
 NIGHT_SECONDS = 3600
 MIDNIGHT_BAND = {
@@ -34,6 +35,7 @@ def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool =
         .withColumn("is_night", F.explode(parts))
         .withColumns({"table_date": F.expr(f"cpu_date + {lag} - int(is_night)"), "is_evening": F.lit(evening)})
         .where(days.holds("table_date"))
+        .selectExpr(*SAME_POSTING, *"table_date loaded seq_id amount balance is_inflow is_atm is_night is_evening".split())
     )
 
 
@@ -61,6 +63,7 @@ def midnight_cashout_early(
 ) -> DataFrame:
     """The rule a day sooner, on the full feed so far plus the evening's batch. A posting in both counts once."""
     full = _day_and_night(net, days, lag=1).where("loaded <= table_date")
-    evening = _day_and_night(early_net, days, lag=1, evening=True).where("loaded = table_date")
-    unseen = drop_members(evening, full, ["table_date", *SAME_POSTING], nulls_match=True)
+    evening = materialize(_day_and_night(early_net, days, lag=1, evening=True).where("loaded = table_date"), "evening")
+    delivered = _day_and_night(keep_members(net, evening, ["act_no", "cpu_date"]), days, lag=1).where("loaded <= table_date")
+    unseen = drop_members(evening, delivered, ["table_date", *SAME_POSTING], nulls_match=True)
     return with_remark(_across_midnight(full.unionByName(unseen), 1, band), EVENING_REMARK)

@@ -21,6 +21,7 @@ from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, with_status
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
 from ledgerwatch.sources.feeds import list_entries
+from ledgerwatch.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,7 @@ def _repeated_pairs(
     ).where(
         f"closing <= {limits.max_closing} AND in_count >= {limits.min_inflows} AND odd_count >= {limits.min_odd_inflows}"
     )
+    suspects = materialize(suspects, "suspects")
     pairs = cashout_pairs(keep_members(large_movements(postings), suspects, ACCOUNT_DAY), limits.max_gap_seconds)
     repeated = summarize(pairs, ACCOUNT_DAY, pair_count=F.count("*"), withdrawn=F.sum("atm_amt")).where(
         f"pair_count >= {limits.min_pairs} OR pair_count = 2 AND withdrawn >= {limits.min_total_of_two_pairs}"

@@ -74,9 +74,14 @@ def _with_out_ratio(flows: DataFrame, days: DateRange) -> DataFrame:
     return scan_period(flows, days).withColumn("out_ratio", safe_ratio("out_total", "large_in_total"))
 
 
+def pass_through_figures(flows: DataFrame, days: DateRange) -> DataFrame:
+    """The daily figures as the pass-through bands see them: with ``out_ratio``, and an overdraft counting as empty."""
+    return _with_out_ratio(flows, days).withColumn("closing", F.expr("greatest(closing, 0)"))
+
+
 def _drained(flows: DataFrame, days: DateRange, bands: Sequence[Band]) -> DataFrame:
-    figures = _with_out_ratio(flows, days).withColumn("closing", F.expr("greatest(closing, 0)"))
-    return band_filter(figures, bands).select(*ACCOUNT_DAY, *PASS_THROUGH_FIGURES, "out_ratio")
+    drained = band_filter(pass_through_figures(flows, days), bands)
+    return drained.select(*ACCOUNT_DAY, *PASS_THROUGH_FIGURES, "out_ratio")
 
 
 def pass_through_early(flows: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS) -> DataFrame:

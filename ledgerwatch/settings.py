@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import dataclasses
+import inspect
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -21,3 +23,14 @@ class Settings:
     history_start: date
     watchlist_start: date
     parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+
+    def arguments(self, model: str, function: Callable) -> dict[str, Any]:
+        """A model's configured arguments. Where the default is a dataclass, a mapping may name just what differs."""
+        defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+        arguments = dict(self.parameters.get(model, {}))
+        for name, value in arguments.items():
+            if defaults.get(name, inspect.Parameter.empty) is inspect.Parameter.empty:
+                raise ValueError(f"{model} has no parameter {name}.")
+            if dataclasses.is_dataclass(defaults[name]) and isinstance(value, Mapping):
+                arguments[name] = dataclasses.replace(defaults[name], **value)
+        return arguments

@@ -31,7 +31,8 @@ def read_jdbc_batches(
     if not re.fullmatch(r'\w+|"\w+"', date_text):
         raise ValueError(f"Not a column name: {date_text}")
     predicates = [f"LTRIM({date_text}) LIKE '{day:%Y%m%d}%' AND ({part})" for day in days for part in slices]
-    return trim_text(spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {})))
+    rows = spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
+    return trim_text(rows.toDF(*map(str.lower, rows.columns)))
 
 
 def extract_batches(source: DataFrame, date_text: str, days: DateRange = ALL_DAYS) -> DataFrame:

@@ -24,6 +24,7 @@ class Feeds:
     folder: str
 
     def as_stored(self, name: str) -> DataFrame:
+        """A feed under its declared schema, with its text untouched."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:

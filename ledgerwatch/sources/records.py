@@ -67,5 +67,5 @@ def read_records(spark: SparkSession, path: str | list[str], layout: Layout) ->
 
     Unlike a delivery's archive, a plain file of any size is split over tasks; in return, lines have no numbers.
     """
-    lines = spark.read.text(path).where("value <> ''").selectExpr("_metadata.file_path AS path", "binary(value) AS line")
-    return split_rejects(lines, layout)
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS path", "binary(value) AS line")
+    return split_rejects(lines.where("length(line) > 0"), layout)

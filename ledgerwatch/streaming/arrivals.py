@@ -14,7 +14,7 @@ from ledgerwatch.operators.joins import drop_members
 from ledgerwatch.operators.merges import upsert_by_key
 from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.sources.landing import BATCH, files_of, settled_files
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class LandingStream:
 
     def start(self, files: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
         settled = settled_files(files, self.poll_time, self.loader.deliveries)
-        return resumable(settled, self.loader.warehouse, "landing", trigger).foreachBatch(self.on_trigger).start()
+        return on_each_trigger(settled, self.on_trigger, self.loader.warehouse, "landing", trigger)
 
     def on_trigger(self, settled: DataFrame, trigger_id: int) -> None:
         """Pieces stop waiting only after their batch is logged, so a repeated trigger neither loses nor reloads one."""

@@ -21,7 +21,7 @@ from ledgerwatch.prepare.netting import LOOKBACK_DAYS, net_reversals
 from ledgerwatch.rules.same_day import PASS_THROUGH_FIGURES, pass_through, pass_through_early
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import Table, Warehouse
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
 def net_arrivals(batches: DataFrame, recent: Table) -> tuple[DataFrame, DateRange]:
@@ -47,7 +47,7 @@ class NetLedgerStream:
         return self.warehouse.table(self.name)
 
     def start(self, ledger: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return resumable(ledger, self.warehouse, self.name, trigger).foreachBatch(self.on_trigger).start()
+        return on_each_trigger(ledger, self.on_trigger, self.warehouse, self.name, trigger)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         net, days = net_arrivals(batches, self.warehouse.table(f"state/{self.name}/recent"))
@@ -72,7 +72,7 @@ class PassThroughStream:
         self, ledger: DataFrame, early_ledger: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         both = union_channels({"ledger": ledger, "early_ledger": early_ledger}, "feed")
-        return resumable(both, self.warehouse, "pass_through", trigger).foreachBatch(self.on_trigger).start()
+        return on_each_trigger(both, self.on_trigger, self.warehouse, "pass_through", trigger)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         """Evening alerts are stored first, so that the morning's see those of this trigger and of earlier ones alike."""

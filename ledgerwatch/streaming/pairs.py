@@ -14,7 +14,7 @@ from ledgerwatch.prepare.flows import loaded_on
 from ledgerwatch.prepare.netting import is_reversal, with_posting_time
 from ledgerwatch.rules.pairs import cashout_pairs, large_movements, without_payouts
 from ledgerwatch.sinks.tables import Table, Warehouse
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class CashoutPairStream:
         return self.warehouse.table("streamed/cashout_pairs")
 
     def start(self, early_ledger: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return resumable(early_ledger, self.warehouse, "cashout_pairs", trigger).foreachBatch(self.on_trigger).start()
+        return on_each_trigger(early_ledger, self.on_trigger, self.warehouse, "cashout_pairs", trigger)
 
     def on_trigger(self, postings: DataFrame, trigger_id: int) -> None:
         days = DateRange.spanning(distinct_dates(postings))

@@ -18,7 +18,7 @@ from ledgerwatch.operators.aggregates import pick_per_key, summarize
 from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.sinks.tables import Table, Warehouse
 from ledgerwatch.sources.database import extract_batches
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 POLL_SECONDS = 300
 STALL_SECONDS = 7200
@@ -76,7 +76,7 @@ class StableBatchStream:
         return self.warehouse.table("state/stable_batches/counts", ["batch_date"])
 
     def start(self, notices: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return resumable(notices, self.warehouse, "stable_batches", trigger).foreachBatch(self.on_trigger).start()
+        return on_each_trigger(notices, self.on_trigger, self.warehouse, "stable_batches", trigger)
 
     def on_trigger(self, notices: DataFrame, trigger_id: int) -> None:
         """A row proves that all polls before its own have happened, so those can be decided."""

@@ -30,6 +30,24 @@ def resumable(stream: DataFrame, warehouse: Warehouse, name: str, trigger: Mappi
     return stream.writeStream.option("checkpointLocation", (warehouse.checkpoints / name).path).trigger(**trigger)
 
 
+def on_each_trigger(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    trigger: Mapping[str, object],
+) -> StreamingQuery:
+    """Start a resumable stream that hands each trigger's rows, cached for repeated use, to ``handle``."""
+
+    def cached(rows: DataFrame, trigger_id: int) -> None:
+        try:
+            handle(rows.persist(), trigger_id)
+        finally:
+            rows.unpersist()
+
+    return resumable(stream, warehouse, name, trigger).foreachBatch(cached).start()
+
+
 def replay(
     feeds: Feeds, names: list[str], arrival: str, start: Callable[..., StreamingQuery], deliveries: int = 3
 ) -> None:
@@ -49,8 +67,11 @@ def replay(
     waiting, inbox = folder / "waiting", folder / "inbox"
 
     def stage(name: str) -> None:
-        tables[name].limit(0).write.parquet((inbox / name).path)
-        tables[name].withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
+        rows, cores = tables[name], spark.sparkContext.defaultParallelism
+        # An empty first file makes even an empty table fire a trigger.
+        rows.limit(0).write.parquet((inbox / name).path)
+        spread = rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        spread.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
 
     side_by_side(spark, [lambda name=name: stage(name) for name in names])
     for step in range(len(cuts) + 1):
