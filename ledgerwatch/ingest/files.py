@@ -77,10 +77,13 @@ class FileLoader:
         return self.warehouse.table("load_log", ["batch_date"])
 
     def read(self, delivery: Delivery, days: DateRange = ALL_DAYS) -> DataFrame:
-        """A feed's loaded rows, decrypted."""
+        """A feed's loaded rows, decrypted. A blank site is restored, since folder names can't tell it from null."""
         rows = self.table(delivery).read(days).fillna("", ["site"])
         return self.cipher.decrypt_columns(rows) if delivery.layout.secrets else rows
 
+    def read_rejects(self, days: DateRange = ALL_DAYS) -> DataFrame:
+        return self.rejects.read(days).fillna("", ["site"])
+
     def load(self, files: DataFrame, poll_time: datetime, days: DateRange = ALL_DAYS) -> None:
         """Load the complete batches of ``days``, replacing earlier loads of them, and log the incomplete ones."""
         settled = scan_period(settled_files(files, poll_time, self.deliveries), days, "batch_date")

@@ -61,7 +61,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line or archive of a ready batch that cannot be loaded, and why."""
     loader = FileLoader(Warehouse.scratch(spark), open_cipher(spark))
     loader.validate(open_feeds(spark, data_dir)["landing_files"], POLL_TIME)
-    return loader.rejects.read().drop("record").fillna("", ["site"])
+    return loader.read_rejects().drop("record")
 
 
 def notice_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:

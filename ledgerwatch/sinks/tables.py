@@ -26,7 +26,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -146,10 +145,10 @@ class Table:
 
 
 class ArchiveTable(Table):
-    """A table kept as gzipped CSV, which can be read years later without Spark."""
+    """A table kept as gzipped CSV, which can be read years later without Spark. Null stays apart from blank."""
 
     file_format = "csv"
-    options = {**CSV_OPTIONS, "compression": "gzip"}
+    options = {**CSV_OPTIONS, "compression": "gzip", "nullValue": r"\N"}
 
 
 def _existing(folder: Location, keys: set[tuple[str, ...]]) -> Iterator[Location]:

@@ -42,6 +42,10 @@ def _statements() -> dict[str, str]:
     return statements
 
 
+def has_specification(name: str) -> bool:
+    return name in _statements()
+
+
 def specification(name: str) -> str:
     """The named statement, made self-contained over views named after the feeds."""
     statements, needed = _statements(), {}
