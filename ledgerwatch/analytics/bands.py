@@ -15,6 +15,8 @@ from ledgerwatch.analytics.fraud_model import holdout_split
 from ledgerwatch.functions.money import safe_ratio
 from ledgerwatch.operators.aggregates import count_where, summarize
 from ledgerwatch.operators.filters import Band, in_band
+from ledgerwatch.periods import ALL_DAYS
+from ledgerwatch.rules.same_day import pass_through_figures
 
 MEASURES = ("large_in_count", "large_in_total", "atm_count", "atm_total", "out_total", "out_ratio", "closing")
 
@@ -24,7 +26,7 @@ _REPORT = f"band: int, {_LIMITS}, train_days: bigint, train_warned: bigint, test
 
 def cashout_examples(flows: DataFrame, warnings: DataFrame) -> DataFrame:
     """Account-days with a large inflow and a withdrawal, ``warned`` if a warning followed. Split by account."""
-    days = flows.where("large_in_count > 0 AND atm_count > 0").withColumn("out_ratio", safe_ratio("out_total", "large_in_total"))
+    days = pass_through_figures(flows.where("large_in_count > 0 AND atm_count > 0"), ALL_DAYS)
     labelled = with_warning_lead(days, warnings)
     return labelled.select(*MEASURES, F.expr("lead_days IS NOT NULL AS warned"), holdout_split().alias("split"))
 
@@ -41,8 +43,9 @@ def learn_bands(examples: DataFrame, max_depth: int = 5, min_warned: int = 5, mi
         {"features": array_to_vector(F.array(*MEASURES).cast("array<double>")), "label": F.col("warned").cast("double")}
     )
     tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_warned, leafCol="leaf", seed=0)
-    extents = {name: F.expr(f"array(min({name}) FILTER (WHERE warned), max({name}) FILTER (WHERE warned))") for name in MEASURES}
-    leaves = summarize(tree.fit(vectors).transform(vectors), ["leaf"], days=F.count("*"), hits=count_where("warned"), **extents)
+    extents = {name: f"array(min(IF(warned, {name}, NULL)), max(IF(warned, {name}, NULL)))" for name in MEASURES}
+    placed = tree.fit(vectors).transform(vectors)
+    leaves = summarize(placed, ["leaf"], days=F.count("*"), hits=count_where("warned"), **extents)
     leaves = sorted(leaves.collect(), key=lambda leaf: (-leaf.hits / leaf.days, -leaf.hits, leaf.leaf))
     base_rate = sum(leaf.hits for leaf in leaves) / sum(leaf.days for leaf in leaves)
     return [
@@ -75,4 +78,5 @@ def band_report(examples: DataFrame, bands: list[Band]) -> DataFrame:
         "test_recall_pct": safe_ratio("test_warned", "all_warned", scale=100),
         "test_base_rate_pct": safe_ratio("all_warned", "all_days", scale=100),
     }
-    return totals.selectExpr("inline(bands)", "all_days", "all_warned").withColumns(held_out).drop("all_days", "all_warned")
+    report = totals.selectExpr("inline(bands)", "all_days", "all_warned").withColumns(held_out)
+    return report.drop("all_days", "all_warned")

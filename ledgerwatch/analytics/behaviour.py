@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import share
 from ledgerwatch.operators.aggregates import summarize, total_where
-from ledgerwatch.operators.filters import require_keys
 from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.logins import trusted_logins
@@ -21,13 +20,12 @@ def flow_ratio_features(net: DataFrame, short_days: int = 7, long_days: int = 18
     A window's sum is the difference of two running totals over daily sums, so its length costs nothing.
     """
     kinds = {"in": "is_inflow", "atm": "is_atm", "all": "is_credit OR is_debit"}
-    daily = summarize(
-        dated_on(net, ALL_DAYS), ["act_no", "cpu_date"], **{f"{kind}_day": total_where(test) for kind, test in kinds.items()}
-    )
+    day_totals = {f"{kind}_day": total_where(test) for kind, test in kinds.items()}
+    daily = summarize(dated_on(net, ALL_DAYS), ["act_no", "cpu_date"], **day_totals)
     timeline = Window.partitionBy("act_no").orderBy(F.unix_date("cpu_date"))
 
     def total_until(kind: str, days_ago: int) -> Column:
-        return F.coalesce(F.sum(f"{kind}_day").over(timeline.rangeBetween(Window.unboundedPreceding, -days_ago)), F.lit(0))
+        return F.zeroifnull(F.sum(f"{kind}_day").over(timeline.rangeBetween(Window.unboundedPreceding, -days_ago)))
 
     sums = [
         (total_until(kind, 0) - total_until(kind, days)).alias(f"{kind}_{days}d")
@@ -46,13 +44,16 @@ def entity_fanout(channel_log: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     uses = trusted_logins(channel_log).selectExpr("act_no", "stack(2, 'ip', ip, 'device', device_id) AS (kind, entity)")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("act_no", sketch_bits))
-    return summarize(require_keys(uses, "entity"), ["kind", "entity"], login_count=F.count("*"), account_estimate=estimate)
+    return summarize(uses.where("entity <> ''"), ["kind", "entity"], login_count="count(*)", account_estimate=estimate)
 
 
-def flow_quantiles(flows: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 5000) -> DataFrame:
-    """Monthly percentiles of the daily figures, within ``1 / accuracy`` in rank. Days without a flow are left out of it."""
+def flow_quantiles(
+    flows: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 5000
+) -> DataFrame:
+    """Monthly percentiles of the daily figures, within ``1 / accuracy`` in rank. Totals count only above zero."""
     measures = ("large_in_total", "atm_total", "out_total", "closing")
-    values = flows.withColumn("load_month", F.trunc("table_date", "month")).unpivot("load_month", measures, "measure", "value")
+    monthly = flows.withColumn("load_month", F.trunc("table_date", "month"))
+    values = monthly.unpivot("load_month", measures, "measure", "value")
     sketched = summarize(
         values.where("value > 0 OR measure = 'closing'"),
         ["load_month", "measure"],

@@ -67,7 +67,8 @@ def rule_backtest(alerts: DataFrame, warnings: DataFrame, rule_names: Sequence[s
     every_rule = alerts.sparkSession.range(1).select(F.explode(F.lit(list(rule_names))).alias("rule_name"))
     counts = ["alert_count", "account_count", "confirmed_count"]
     precision = safe_ratio("confirmed_count", "alert_count", scale=100).alias("precision_pct")
-    return every_rule.join(rules, "rule_name", "left").fillna(0, counts).select("rule_name", *counts, precision, "mean_lead_days")
+    complete = every_rule.join(rules, "rule_name", "left").fillna(0, counts)
+    return complete.select("rule_name", *counts, precision, "mean_lead_days")
 
 
 def branch_warning_summary(status: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from ledgerwatch.functions.clock import second_of_day
 from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import count_where, distinct_rows, summarize, total_where
 from ledgerwatch.operators.filters import require_keys, scan_period
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import closing_balance, loaded_on
 from ledgerwatch.prepare.logins import trusted_logins
@@ -59,9 +60,9 @@ def _login_features(channel_log: DataFrame, status: DataFrame, cutoff: date) ->
     logins = trusted_logins(scan_period(channel_log, DateRange.trailing(cutoff, HISTORY_DAYS)))
     uses = logins.selectExpr("act_no", "stack(2, 'ip', ip, 'device', device_id) AS (kind, entity)")
     uses = distinct_rows(require_keys(uses, "entity"), F.lit(cutoff).alias("table_date"), "act_no", "kind", "entity")
-    entities = summarize(with_status(uses, status, "marked"), ["kind", "entity"], taint=F.avg(F.expr("100 * int(marked)")))
+    entities = summarize(with_status(uses, status, "marked"), ["kind", "entity"], taint="avg(100 * int(marked))")
     return summarize(
-        uses.join(entities, ["kind", "entity"]),
+        join_lookup(uses, entities, ["kind", "entity"]),
         ["act_no"],
         ips=count_where("kind = 'ip'"),
         devices=count_where("kind = 'device'"),
@@ -73,14 +74,15 @@ def _login_features(channel_log: DataFrame, status: DataFrame, cutoff: date) ->
 def account_features(feeds: Feeds, cutoff: date) -> DataFrame:
     """One row of numbers per account that is unmarked on the cut-off, from rows loaded by then and no others."""
     status = warning_status(feeds["warning_flags"], DateRange.day(cutoff))
-    accounts = accounts_of(feeds["account_master"]).at([cutoff], "id", "id_dup_no", "pba_int_code", "avl_bal", "open_date")
+    account_fields = ("id", "id_dup_no", "pba_int_code", "avl_bal", "open_date")
+    accounts = accounts_of(feeds["account_master"]).at([cutoff], *account_fields)
     owners = customers_of(feeds["customer_master"]).at([cutoff], "id_type", "birth_date", "ocup_code", "nation_code")
-    holders = with_ages(customer_segments(accounts.join(require_keys(owners, "id"), ["table_date", "id", "id_dup_no"], "left")))
+    holders = join_lookup(accounts, require_keys(owners, "id"), ["table_date", "id", "id_dup_no"], "left")
     return (
-        with_status(holders, status, "marked", "derived", "status")
+        with_status(with_ages(customer_segments(holders)), status, "marked", "derived", "status")
         .where("NOT marked")
         .selectExpr(
-            *("act_no", "age", "is_foreign", "is_payroll", "avl_bal", "derived"),
+            "act_no", "age", "is_foreign", "is_payroll", "avl_bal", "derived",
             "datediff(table_date, open_date) AS days_open",
             f"status = '{codes.CONTROLLED}' AS controlled",
         )
@@ -112,7 +114,8 @@ def train(examples: DataFrame, saved_as: Location) -> None:
     One featureless example of each label is added, which keeps the fit defined when a label never occurs.
     """
     prior = examples.sparkSession.range(2).selectExpr("id = 1 AS label")
-    training = _vectors(examples.unionByName(prior, allowMissingColumns=True)).selectExpr("features", "double(label) AS label")
+    padded = examples.unionByName(prior, allowMissingColumns=True)
+    training = _vectors(padded).selectExpr("features", "double(label) AS label")
     model = LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4).fit(training)
     model.write().save(saved_as.path)
 

@@ -27,12 +27,13 @@ IDENTIFIER_FORMATS = {
 def format_audit(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """Per column and batch, how many values are missing, malformed and well-formed."""
     tallies = [
-        F.expr(f"struct('{name}' AS column_name, count_if({name} <> '') AS present, count_if({name}_valid) AS valid_count)")
+        f"struct('{name}' AS column_name, count_if({name} <> '') AS present, count_if({name}_valid) AS valid_count)"
         for name in patterns
     ]
-    batches = summarize(validate_formats(rows, patterns), ["table_date"], row_count=F.count("*"), tallies=F.array(*tallies))
+    checked = validate_formats(rows, patterns)
+    batches = summarize(checked, ["table_date"], row_count="count(*)", tallies=f"array({', '.join(tallies)})")
     return batches.selectExpr("*", "inline(tallies)").selectExpr(
-        *("column_name", "table_date", "row_count"),
+        "column_name", "table_date", "row_count",
         "row_count - present AS missing_count",
         "present - valid_count AS malformed_count",
         "valid_count",
@@ -44,10 +45,15 @@ def early_feed_reconciliation(ledger: DataFrame, early_ledger: DataFrame) -> Dat
 
     Copies pair off one to one by counting each feed's copies of a posting, not by joining them.
     """
-    both = with_posting_time(union_channels({"full": ledger, "early": early_ledger}, "feed")).where("cpu_date IS NOT NULL")
+    dated = union_channels({"full": ledger, "early": early_ledger}, "feed").where("cpu_date IS NOT NULL")
+    both = with_posting_time(dated)
     postings = summarize(both, SAME_POSTING, early=count_where("feed = 'early'"), full=count_where("feed = 'full'"))
     days = summarize(
-        postings, ["cpu_date"], early_count=F.sum("early"), full_count=F.sum("full"), matched_count=F.sum(F.least("early", "full"))
+        postings,
+        ["cpu_date"],
+        early_count=F.sum("early"),
+        full_count=F.sum("full"),
+        matched_count=F.sum(F.least("early", "full")),
     )
     return days.withColumns(
         {
@@ -63,7 +69,9 @@ def feed_completeness(feeds: Mapping[str, DataFrame], days: DateRange, usual_day
 
     The jobs run on without a batch, so this is where a missing or half-sized one shows.
     """
-    loaded = union_channels({name: scan_period(rows, days).select("table_date") for name, rows in feeds.items()}, "feed")
+    loaded = scan_period(
+        union_channels({name: rows.select("table_date") for name, rows in feeds.items()}, "feed"), days
+    )
     batches = summarize(loaded, ["feed", "table_date"], row_count=F.count("*"))
     expected = summarize(batches, ["feed"], since="min(table_date)").select(
         "feed", days.each_between("since", f"DATE'{days.last}'").alias("table_date")
@@ -113,7 +121,7 @@ def balance_chain_breaks(ledger: DataFrame) -> DataFrame:
     return (
         pair_with_previous(postings, ["act_no", "cpu_date"], ["seq_id", "ps_bal"])
         .selectExpr(
-            *("seq_id", "act_no", "ts", "ps_bal"),
+            "seq_id", "act_no", "ts", "ps_bal",
             "previous.seq_id AS previous_seq_id",
             "ps_bal - previous.ps_bal - movement AS unexplained",
         )

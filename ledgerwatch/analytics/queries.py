@@ -31,7 +31,8 @@ def _all_alerts(desk: Desk) -> DataFrame:
 def account_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules' alerts over all run dates, merged into one ranked case per account."""
     desk = open_desk(spark, data_dir)
-    return cases.account_alert_summary(_all_alerts(desk), warning_status(desk.feeds["warning_flags"], REPORT_DAY), REPORT_DATE)
+    status = warning_status(desk.feeds["warning_flags"], REPORT_DAY)
+    return cases.account_alert_summary(_all_alerts(desk), status, REPORT_DATE)
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def identifier_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and malformed account numbers, customer ids and birth dates in every batch."""
     feeds = open_feeds(spark, data_dir)
-    audits = {name: quality.format_audit(feeds[name], patterns) for name, patterns in quality.IDENTIFIER_FORMATS.items()}
+    audits = {name: quality.format_audit(feeds[name], formats) for name, formats in quality.IDENTIFIER_FORMATS.items()}
     return union_channels(audits, "table_name")
 
 

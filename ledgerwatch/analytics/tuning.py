@@ -101,6 +101,7 @@ def allow_list_candidates(
         return counts.where(f"account_count >= {min_accounts}")
 
     ips = drop_allowed_ips(busy("ip"), list_entries(lookup_lists, "allow_ip"))
-    devices = drop_members(busy("device_id"), list_entries(lookup_lists, "allow_device", entry="device_id"), ["device_id"])
+    allowed_devices = list_entries(lookup_lists, "allow_device", entry="device_id")
+    devices = drop_members(busy("device_id"), allowed_devices, ["device_id"])
     both = {"ip": ips.withColumnRenamed("ip", "entity"), "device": devices.withColumnRenamed("device_id", "entity")}
     return union_channels(both, "kind").withColumn("marked_pct", safe_ratio("marked_count", "account_count", scale=100))

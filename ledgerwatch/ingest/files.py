@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, mark_encrypted
-from ledgerwatch.operators.aggregates import count_where, summarize
+from ledgerwatch.operators.aggregates import count_where, distinct_dates, distinct_rows, summarize
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.joins import drop_members
 from ledgerwatch.operators.sets import union_all
@@ -104,7 +104,12 @@ class FileLoader:
         lines = self._checked_lines(files_of(ready, settled), keep_fields=True)
         good = drop_members(lines.where("fields IS NOT NULL"), lines.where("reason = 'archive'"), BATCH)
 
-        writes = [partial(self._write_feed, delivery, good, ready) for delivery in self.deliveries]
+        due = {feed for (feed,) in distinct_rows(ready, "feed").collect()}
+        writes = [
+            partial(self._write_feed, delivery, good, ready)
+            for delivery in self.deliveries
+            if delivery.feed in due or not self.table(delivery).exists()
+        ]
         side_by_side(self.warehouse.spark, [*writes, partial(self._write_rejects, lines, ready)])
         self._write_log(lines, batches)
 
@@ -169,4 +174,5 @@ class FileLoader:
             "IF(failed, 0, bad) AS rows_rejected",
         )
         waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
-        self.log.upsert(union_all([handled, waiting]), ALL_DAYS, BATCH)
+        days = DateRange.spanning(distinct_dates(batches, "batch_date"))
+        self.log.upsert(union_all([handled, waiting]), days, BATCH)

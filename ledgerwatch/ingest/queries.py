@@ -66,7 +66,8 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all daily batches of alert notices under our own key; return them decrypted."""
-    sync = NoticeSync(Warehouse.scratch(spark), SenderCipher(spark, credentials.notice_sender_key()), open_cipher(spark))
+    sender = SenderCipher(spark, credentials.notice_sender_key())
+    sync = NoticeSync(Warehouse.scratch(spark), sender, open_cipher(spark))
     sync.run(open_feeds(spark, data_dir)["alert_notices"])
     return sync.read()
 
@@ -101,9 +102,10 @@ def table_retention(spark: SparkSession, data_dir: str, run_date: date = date(20
 def encrypted_identifier_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encrypt the ledger and the account master separately, join them as ciphertext, and decrypt only the report."""
     feeds, warehouse, cipher = open_feeds(spark, data_dir), Warehouse.scratch(spark), open_cipher(spark)
-    ledger, accounts = side_by_side(
-        spark,
-        [partial(store_by_month, feeds[d.feed], warehouse, d, cipher) for d in (layouts.LEDGER, layouts.ACCOUNT_MASTER)],
-    )
+    stores = [
+        partial(store_by_month, feeds[delivery.feed], warehouse, delivery, cipher)
+        for delivery in (layouts.LEDGER, layouts.ACCOUNT_MASTER)
+    ]
+    ledger, accounts = side_by_side(spark, stores)
     totals = customer_totals(ledger.read(), accounts.read(), REPORT_DATE).withColumnRenamed("id", "id_cipher")
     return totals.select(cipher.decrypt(F.col("id_cipher")).alias("id"), "*")

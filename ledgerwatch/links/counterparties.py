@@ -14,7 +14,7 @@ from ledgerwatch.functions.text import flag, matches, one_of
 from ledgerwatch.operators.aggregates import count_where, distinct_counts, distinct_rows, ordered_list, summarize
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.graphs import nearest_sources
-from ledgerwatch.operators.joins import flag_members, join_lookback, keep_members
+from ledgerwatch.operators.joins import flag_members, join_lookback, join_lookup, keep_members
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.profiles import with_holder
@@ -44,7 +44,7 @@ def first_hop_links(net: DataFrame, status: DataFrame, day: date) -> DataFrame:
     """Each distinct ``counterparty``, ``direction`` and warned or controlled ``source`` account, with its status."""
     transfers = _hops(net, day).where("txn_type <> '10'").where(~F.col("txn_name").eqNullSafe(codes.PASSBOOK_MOVE))
     return (
-        transfers.join(_restricted(status, day).select("act_no", "status"), "act_no")
+        join_lookup(transfers, _restricted(status, day).select("act_no", "status"), ["act_no"])
         .selectExpr(
             "own_trans_acct AS counterparty",
             f"IF(dr_flg = '{codes.DEBIT}', '<-', '->') AS direction",
@@ -66,7 +66,8 @@ def first_hop_counterparties(
         controlled=count_where(F.col("source_status") == codes.CONTROLLED),
         sources=ordered_list(F.concat_ws("_", "source_status", "source"), "/"),
     )
-    pattern = f"left(repeat('{codes.WARNED}', least(warned, 2)) || repeat('{codes.CONTROLLED}', least(controlled, 2)), 2)"
+    statuses = f"repeat('{codes.WARNED}', least(warned, 2)) || repeat('{codes.CONTROLLED}', least(controlled, 2))"
+    pattern = f"left({statuses}, 2)"
     lists = scan_period(lookup_lists, DateRange.day(day))
 
     kept = flag_members(
@@ -79,9 +80,9 @@ def first_hop_counterparties(
     kept = with_holder(with_status(kept, _restricted(status, day), "status"), holders, "left")
     return flag_members(kept, remote_branches(lookup_lists), ["branch"], "is_remote").select(
         F.col("act_no").alias("counterparty"),
-        *("direction", "pattern", "sources", "is_partner"),
+        "direction", "pattern", "sources", "is_partner",
         F.expr("coalesce(status, '') AS status"),
-        *("branch", "is_remote", "is_low_income", "exact_age"),
+        "branch", "is_remote", "is_low_income", "exact_age",
         flag(f"exact_age < {ADULT_AGE}").alias("is_minor"),
         flag(f"ocup_code = '{codes.MIGRANT_WORKER}'").alias("is_migrant"),
         flag(f"ocup_code = '{codes.STUDENT}' AND is_foreign").alias("is_student"),
@@ -106,7 +107,8 @@ def shared_counterparties(net: DataFrame, status: DataFrame, day: date, min_mark
 
 def designated_payee_links(payee_registrations: DataFrame, warning_flags: DataFrame, day: date) -> DataFrame:
     """The other side of every payee registration at this bank that involves a marked account."""
-    marks = require_keys(scan_period(warning_flags, DateRange.day(day)), "act_no").where(F.col("warn_mark") == codes.MARK)
+    today = require_keys(scan_period(warning_flags, DateRange.day(day)), "act_no")
+    marks = today.where(F.col("warn_mark") == codes.MARK)
     marked = summarize(marks, [F.col("act_no").alias("marked_act")], warn_date=F.max("warn_date"))
     both_sides = (
         scan_period(payee_registrations, DateRange.trailing(day, PAYEE_DAYS))
@@ -117,8 +119,8 @@ def designated_payee_links(payee_registrations: DataFrame, warning_flags: DataFr
             "ori_req_date",
         )
     )
-    return both_sides.join(marked, "marked_act").select(
-        *("act_no", "link", "ori_req_date", "marked_act", "warn_date"),
+    return join_lookup(both_sides, marked, ["marked_act"]).select(
+        "act_no", "link", "ori_req_date", "marked_act", "warn_date",
         flag(f"warn_date = DATE'{day}' - 1").alias("is_new_warning"),
     )
 
@@ -127,9 +129,9 @@ def warned_account_history(net: DataFrame, warning_flags: DataFrame, days: DateR
     """Ninety days of postings of each account warned the day before the run date, for investigators."""
     postings = scan_period(net, days.reach_back(HISTORY_DAYS), "cpu_date").drop("table_date")
     return join_lookback(newly_warned(warning_flags, days), postings, "act_no", "cpu_date", HISTORY_DAYS).select(
-        *("table_date", "seq_id", "act_no", "cpu_date", "txn_time", "txn_name", "func_code", "channel_flg", "dr_flg"),
+        "table_date", "seq_id", "act_no", "cpu_date", "txn_time", "txn_name", "func_code", "channel_flg", "dr_flg",
         whole_units("txn_amt").alias("txn_amt"),
-        *("ps_bal", "txn_type", "txn_brh", "own_trans_acct", "bnk_id"),
+        "ps_bal", "txn_type", "txn_brh", "own_trans_acct", "bnk_id",
     )
 
 
@@ -156,4 +158,5 @@ def multi_hop_fund_trace(net: DataFrame, status: DataFrame, day: date) -> DataFr
     """Every account at this bank that money from a warned or controlled account can have reached."""
     payments = _hops(net, day).where((F.col("dr_flg") == codes.DEBIT) & one_of("bnk_id", codes.OWN_BANK_IDS))
     links = payments.selectExpr("act_no AS node", "own_trans_acct AS neighbour")
-    return nearest_sources(links, _restricted(status, day).selectExpr("act_no AS node")).withColumnRenamed("node", "act_no")
+    sources = _restricted(status, day).selectExpr("act_no AS node")
+    return nearest_sources(links, sources).withColumnRenamed("node", "act_no")

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.links import counterparties
+from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.plans import catalog
 from ledgerwatch.prepare.netting import net_reversals
 from ledgerwatch.prepare.warnings import warning_status
 from ledgerwatch.workbench import REPORT_DAY, WATCHLIST_DATES, open_feeds, previewed, published, published_report
 
 
+def _last_state(registry: DataFrame) -> DataFrame:
+    return scan_period(registry, REPORT_DAY).drop("table_date")
+
+
 def first_hop_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts one transfer away from several warned or controlled accounts, and who holds them."""
     return published_report(spark, data_dir, catalog.first_hop_counterparties)
@@ -68,12 +73,12 @@ def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risky_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of risky devices after stepping through the watchlist dates, with members and their standing."""
-    return published_report(spark, data_dir, catalog.risky_device_registry)
+    return _last_state(published(spark, data_dir, catalog.risky_device_registry, WATCHLIST_DATES))
 
 
 def risky_ip_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of risky IPs after stepping through the watchlist dates, without the expired ones."""
-    return published_report(spark, data_dir, catalog.risky_ip_registry)
+    return _last_state(published(spark, data_dir, catalog.risky_ip_registry, WATCHLIST_DATES))
 
 
 def risky_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.aggregates import count_where, summarize
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.graphs import connected_components, star_links
-from ledgerwatch.operators.joins import drop_members
+from ledgerwatch.operators.joins import drop_members, join_lookup
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.logins import RECENT_DAYS, trusted_logins
 from ledgerwatch.prepare.warnings import with_status
@@ -34,4 +34,4 @@ def account_rings(
     rings = summarize(
         members, ["component"], ring_id=F.min("act_no"), ring_size=F.count("*"), marked_count=count_where("marked")
     )
-    return members.join(rings, "component").select("act_no", "ring_id", "ring_size", "marked_count", "marked")
+    return join_lookup(members, rings, ["component"]).select("act_no", "ring_id", "ring_size", "marked_count", "marked")

@@ -86,15 +86,3 @@ def pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     rest = [column for column in rows.columns if column not in (*keys, *order)]
     picked = f"{'min' if lowest else 'max'}(struct({', '.join([*order, *rest])}))"
     return summarize(rows, keys, _row=picked).selectExpr(*keys, "_row.*")
-
-
-def any_in_group(rows: DataFrame, keys: Sequence[str], condition: Expression, name: str) -> DataFrame:
-    """Flag every row of a group in which some row qualifies. A window would send the group to one task."""
-    groups = distinct_rows(rows.where(condition), *keys).withColumn(name, F.lit(True))
-    return rows.join(groups, list(keys), "left").fillna({name: False})
-
-
-def distinct_in_group(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Put the number of distinct values in its group on every row. Rows with a null key get 0."""
-    counts = distinct_counts(rows, keys, [column], **{name: f"{column} IS NOT NULL"})
-    return rows.join(counts, list(keys), "left").fillna({name: 0})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.aggregates import distinct_rows, summarize
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.storage import materialize, scratch_folder
 
 
@@ -19,7 +20,7 @@ def star_links(holders: DataFrame, value: Sequence[str]) -> DataFrame:
     """Link each ``node`` that holds a value to the value's smallest holder: as connected as all pairs, but linear."""
     holders = materialize(distinct_rows(holders.dropna(subset=list(value)), "node", *value), "holders")
     hubs = summarize(holders, value, neighbour=F.min("node"), size=F.count("*")).where("size > 1")
-    return holders.join(hubs, list(value)).select("node", "neighbour")
+    return join_lookup(holders, hubs, value).select("node", "neighbour")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _groups(links: DataFrame, seed: int) -> DataFrame:
     offers = links.selectExpr("explode(array(node, neighbour)) AS node", f"least({', '.join(ranked)}) AS offer")
     pointers = summarize(offers, ["node"], via="min(offer).id")
     onward = pointers.selectExpr("node AS via", "via AS group")
-    return materialize(pointers.join(onward, "via").select("node", "group"), "groups")
+    return materialize(join_lookup(pointers, onward, ["via"]).select("node", "group"), "groups")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

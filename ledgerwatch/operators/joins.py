@@ -1,43 +1,76 @@
-"""Joins. Every one has equality keys, and none multiplies rows by more than the calendar allows."""
+"""Joins. All have equality keys, none forces a broadcast, and a hot key in ``rows`` can always be split."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.aggregates import distinct_rows
+from ledgerwatch.operators.aggregates import Expression, distinct_counts, distinct_rows
 from ledgerwatch.operators.filters import require_keys
 
+_MORE_THAN_ANY_PLAN_HAS = 1 << 30
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join rows, which may have a hot key, to a lookup with few rows per key.
+
+    A lookup that Spark finds small is broadcast. Otherwise adaptive execution splits the hot key, but only
+    if both sides come straight from a shuffle, and a lookup just aggregated by that key would not. The
+    ``coalesce`` merges nothing; it only makes Spark forget the lookup's partitioning.
+    """
+    return rows.join(lookup.coalesce(_MORE_THAN_ANY_PLAN_HAS), on if isinstance(on, Column) else list(on), how)
+
 
 def keep_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose keys occur in ``members``. Repeated members add no rows."""
-    return rows.join(distinct_rows(members, *keys), list(keys), "left_semi")
+    return join_lookup(rows, distinct_rows(members, *keys), keys, "left_semi")
 
 
 def drop_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
     """Rows whose keys do not occur in ``members``. A null member hides nothing unless ``nulls_match``."""
     listed = members.selectExpr(*(f"{key} AS _{key}" for key in keys)).distinct()
     equals = "<=>" if nulls_match else "="
-    return rows.join(listed, F.expr(" AND ".join(f"{key} {equals} _{key}" for key in keys)), "left_anti")
+    return join_lookup(rows, listed, F.expr(" AND ".join(f"{key} {equals} _{key}" for key in keys)), "left_anti")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a flag that tells whether the row's keys occur in ``members``."""
     listed = distinct_rows(members, *keys).withColumn(name, F.lit(True))
-    return rows.join(listed, list(keys), "left").fillna({name: False})
+    return join_lookup(rows, listed, keys, "left").fillna({name: False})
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """Add columns from a lookup that has one row per key; null where it has none."""
-    return rows.join(lookup.select(*keys, *columns), list(keys), "left")
+    return join_lookup(rows, lookup.select(*keys, *columns), keys, "left")
 
 
-def overlay_latest(
-    base: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def any_in_group(rows: DataFrame, keys: Sequence[str], condition: Expression, name: str) -> DataFrame:
+    """Flag every row of a group in which some row qualifies. A window would send the group to one task."""
+    return flag_members(rows, rows.where(condition), keys, name)
+
+
+def distinct_in_group(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Put the number of distinct values in its group on every row. Rows with a null key get 0."""
+    counts = distinct_counts(rows, keys, [column], **{name: f"{column} IS NOT NULL"})
+    return join_lookup(rows, counts, keys, "left").fillna({name: 0})
+
+
+def match_watchlist(rows: DataFrame, watchlist: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
+    """One row for each row and watchlist entry with its keys, for reports that must name every entry.
+
+    The output of a busy key can dwarf its input, which adaptive execution cannot foresee. The rows are
+    therefore salted and the entries repeated for each salt.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    spread = salted.repartition(max(salts, rows.sparkSession.sparkContext.defaultParallelism), *keys, "_salt")
+    entries = watchlist.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    return spread.join(entries, [*keys, "_salt"]).drop("_salt")
+
+
+def overlay_latest(base: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
     """Lay non-null values from ``updates``, each with one row per key, over the base. The last update wins.
 
     With ``how="full"``, keys that only an update has are added.
@@ -59,20 +92,23 @@ def as_of(versions: DataFrame, day: date) -> DataFrame:
     return versions.where(_holds_on(f"DATE'{day}'"))
 
 
-def join_as_of(
-    rows: DataFrame, versions: DataFrame, key: str, on: str = "table_date", how: str = "inner"
-) -> DataFrame:
+def join_as_of(rows: DataFrame, versions: DataFrame, key: str, on: str = "table_date", how: str = "inner") -> DataFrame:
     """Join each row to the version of its key that holds on the row's own date."""
     condition = F.expr(f"{key} = _key AND {_holds_on(on)}")
-    return rows.join(versions.withColumnRenamed(key, "_key"), condition, how).drop("_key", "valid_from", "valid_to")
+    joined = join_lookup(rows, versions.withColumnRenamed(key, "_key"), condition, how)
+    return joined.drop("_key", "valid_from", "valid_to")
 
 
 def join_lookback(
-    anchors: DataFrame, events: DataFrame, key: str, event_date: str, days_before: int, how: str = "inner"
+    anchors: DataFrame, events: DataFrame, key: str, event_date: str, days_before: int, *, keep_all: bool = False
 ) -> DataFrame:
-    """Join anchors, unique per key and ``table_date``, to their key's events of that day and the days before."""
+    """Join anchors, unique per key and ``table_date``, to their key's events of that day and the days before.
+
+    An event meets at most one anchor per day. With ``keep_all``, anchors without events stay.
+    """
     condition = F.expr(f"{key} = _key AND {event_date} BETWEEN table_date - {days_before} AND table_date")
-    return anchors.join(events.withColumnRenamed(key, "_key"), condition, how).drop("_key")
+    joined = join_lookup(events.withColumnRenamed(key, "_key"), anchors, condition, "right" if keep_all else "inner")
+    return joined.drop("_key")
 
 
 def co_users(events: DataFrame, seed_events: DataFrame, entity: str, when: Sequence[str]) -> DataFrame:

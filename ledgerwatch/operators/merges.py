@@ -35,7 +35,8 @@ def merge_versions(
     batches takes one pass, and a key's window has at most one row per batch.
     """
     dates = "CAST(array(" + ", ".join(f"DATE'{day}'" for day in batch_dates) + ") AS ARRAY<DATE>)"
-    steps = batches.selectExpr(*keys, *tracked, "table_date AS valid_from", f"array_position({dates}, table_date) AS step")
+    position = f"array_position({dates}, table_date)"
+    steps = batches.selectExpr(*keys, *tracked, "table_date AS valid_from", f"{position} AS step")
     if open_versions is not None:
         steps = steps.unionByName(open_versions.selectExpr(*keys, *tracked, "valid_from", "0L AS step"))
 

@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from ledgerwatch.links import blacklist, contacts, counterparties, registries, rings, tracing
-from ledgerwatch.plans.model import Keep, Model, day_before, eve_of_first, looking_back, so_far, whenever_loaded
+from ledgerwatch.plans.model import (
+    Build,
+    Input,
+    Keep,
+    Model,
+    day_before,
+    eve_of_first,
+    looking_back,
+    so_far,
+    whenever_loaded,
+)
 from ledgerwatch.prepare import balances, flows, logins, netting, profiles, warnings
 from ledgerwatch.rules import midnight, pairs, probing, releases, same_day, virtual_accounts, withdrawals
 
@@ -11,23 +23,23 @@ MODELS: dict[str, Model] = {}
 """All models by name. Each comes after the models it reads."""
 
 
-def _model(name: str, build, *inputs, **options) -> Model:
+def _model(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
     MODELS[name] = Model(name, build, inputs, **options)
     return MODELS[name]
 
 
-def _step(name: str, build, *inputs, **options) -> Model:
+def _step(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
     """An intermediate result, which is shared within a run but not kept."""
-    return _model(name, build, *inputs, keep=Keep.NOT_STORED, **options)
+    return _model(name, build, inputs, keep=Keep.NOT_STORED, **options)
 
 
-def _exported(name: str, build, *inputs) -> Model:
+def _exported(name: str, build: Build, inputs: Sequence[Input]) -> Model:
     """A list that leaves the system as a file, and is stored encrypted until then."""
-    return _model(name, build, *inputs, encrypted=("act_no",))
+    return _model(name, build, inputs, encrypted=("act_no",))
 
 
 def _netted(name: str, feed: str) -> Model:
-    return _model(name, netting.net_reversals, feed, keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed)
+    return _model(name, netting.net_reversals, [feed], keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed)
 
 
 # Prepared tables.
@@ -36,66 +48,88 @@ early_net_ledger = _netted("early_net_ledger", "early_ledger")
 _whole_net = (net_ledger, whenever_loaded)
 _masters = ("account_master", "customer_master")
 
-day_flows = _step("account_day_flows", flows.account_day_flows, net_ledger)
-early_day_flows = _step("early_account_day_flows", flows.account_day_flows, early_net_ledger)
-status = _step("warning_status", warnings.warning_status, "warning_flags")
-holders = _step("account_holders", profiles.account_holders, *_masters)
-migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, *_masters)
-recent_logins = _step("recent_logins", logins.recent_logins, "channel_log", "account_master")
+day_flows = _step("account_day_flows", flows.account_day_flows, [net_ledger])
+early_day_flows = _step("early_account_day_flows", flows.account_day_flows, [early_net_ledger])
+status = _step("warning_status", warnings.warning_status, ["warning_flags"])
+holders = _step("account_holders", profiles.account_holders, [*_masters])
+migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, [*_masters])
+recent_logins = _step("recent_logins", logins.recent_logins, ["channel_log", "account_master"])
 current_contacts = _step(
-    "current_contacts", contacts.current_contacts, *_masters, "account_changes", "channel_log", per_day=True
+    "current_contacts",
+    contacts.current_contacts,
+    [*_masters, "account_changes", "channel_log"],
+    per_day=True,
+)
+daily_balances = _model(
+    "daily_balances",
+    balances.daily_balances,
+    [_whole_net, "account_master"],
+    previous=eve_of_first,
 )
-daily_balances = _model("daily_balances", balances.daily_balances, _whole_net, "account_master", previous=eve_of_first)
 
 # Scores of released accounts.
-release_score = _model("release_score", releases.release_score, "account_changes", holders, "lookup_lists")
+release_score = _model("release_score", releases.release_score, ["account_changes", holders, "lookup_lists"])
 _scores = (release_score, looking_back(releases.SCORE_LOOKBACK_DAYS))
-release_score_high = _model("release_score_high", releases.release_score_high, release_score)
-model_score_triage = _model("model_score_triage", releases.model_score_triage, "model_scores", _scores, status)
+release_score_high = _model("release_score_high", releases.release_score_high, [release_score])
+model_score_triage = _model("model_score_triage", releases.model_score_triage, ["model_scores", _scores, status])
 
 # Evening rules.
-segment_cashout_early = _model("segment_cashout_early", same_day.segment_cashout_early, early_day_flows, holders, status)
-pass_through_early = _exported("pass_through_early", same_day.pass_through_early, early_day_flows)
+segment_cashout_early = _model(
+    "segment_cashout_early",
+    same_day.segment_cashout_early,
+    [early_day_flows, holders, status],
+)
+pass_through_early = _exported("pass_through_early", same_day.pass_through_early, [early_day_flows])
 midnight_cashout_early = _exported(
-    "midnight_cashout_early", midnight.midnight_cashout_early, (net_ledger, so_far), early_net_ledger
+    "midnight_cashout_early",
+    midnight.midnight_cashout_early,
+    [(net_ledger, so_far), early_net_ledger],
 )
 paired_cashout_early = _model(
     "paired_cashout_early",
     pairs.paired_cashout_early,
-    *((early_net_ledger, whenever_loaded), holders, status, "lookup_lists"),
+    [(early_net_ledger, whenever_loaded), holders, status, "lookup_lists"],
 )
 released_repeat_alert_early = _model(
     "released_repeat_alert_early",
     releases.released_repeat_alert_early,
-    *(segment_cashout_early, pass_through_early, midnight_cashout_early, _scores, status),
+    [segment_cashout_early, pass_through_early, midnight_cashout_early, _scores, status],
 )
 
 # Morning rules.
 segment_cashout = _model(
-    "segment_cashout", same_day.segment_cashout, day_flows, holders, status, (segment_cashout_early, so_far)
+    "segment_cashout",
+    same_day.segment_cashout,
+    [day_flows, holders, status, (segment_cashout_early, so_far)],
 )
-round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, day_flows, holders, status)
-pass_through = _exported("pass_through", same_day.pass_through, day_flows, (pass_through_early, day_before))
+round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, [day_flows, holders, status])
+pass_through = _exported("pass_through", same_day.pass_through, [day_flows, (pass_through_early, day_before)])
 midnight_cashout = _exported(
-    "midnight_cashout", midnight.midnight_cashout, _whole_net, (midnight_cashout_early, day_before)
+    "midnight_cashout",
+    midnight.midnight_cashout,
+    [_whole_net, (midnight_cashout_early, day_before)],
 )
-rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, net_ledger, holders, status)
+rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, [net_ledger, holders, status])
 paired_cashout = _model(
-    "paired_cashout", pairs.paired_cashout, _whole_net, holders, status, "lookup_lists", (paired_cashout_early, so_far)
-)
-quick_withdrawal = _model("quick_withdrawal", withdrawals.quick_withdrawal, _whole_net, status, "account_changes")
-micro_reversals = _exported("micro_reversals", probing.micro_reversals, "ledger")
-probe_deposit = _model("probe_deposit", probing.probe_deposit, _whole_net, holders, "lookup_lists")
-small_in_out = _model("small_in_out", pairs.small_in_out, _whole_net, migrant_accounts)
-virtual_account_burst = _exported("virtual_account_burst", virtual_accounts.virtual_account_burst, net_ledger)
-virtual_account_drain = _exported("virtual_account_drain", virtual_accounts.virtual_account_drain, net_ledger)
+    "paired_cashout",
+    pairs.paired_cashout,
+    [_whole_net, holders, status, "lookup_lists", (paired_cashout_early, so_far)],
+)
+quick_withdrawal = _model("quick_withdrawal", withdrawals.quick_withdrawal, [_whole_net, status, "account_changes"])
+micro_reversals = _exported("micro_reversals", probing.micro_reversals, ["ledger"])
+probe_deposit = _model("probe_deposit", probing.probe_deposit, [_whole_net, holders, "lookup_lists"])
+small_in_out = _model("small_in_out", pairs.small_in_out, [_whole_net, migrant_accounts])
+virtual_account_burst = _exported("virtual_account_burst", virtual_accounts.virtual_account_burst, [net_ledger])
+virtual_account_drain = _exported("virtual_account_drain", virtual_accounts.virtual_account_drain, [net_ledger])
 senior_max_withdrawals = _model(
-    "senior_max_withdrawals", withdrawals.senior_max_withdrawals, _whole_net, holders, "account_changes", "lookup_lists"
+    "senior_max_withdrawals",
+    withdrawals.senior_max_withdrawals,
+    [_whole_net, holders, "account_changes", "lookup_lists"],
 )
 released_repeat_alert = _model(
     "released_repeat_alert",
     releases.released_repeat_alert,
-    *(segment_cashout, pass_through, midnight_cashout, _scores, status, (released_repeat_alert_early, so_far)),
+    [segment_cashout, pass_through, midnight_cashout, _scores, status, (released_repeat_alert_early, so_far)],
 )
 
 # Links through money and contacts.
@@ -103,76 +137,108 @@ _hop_net = (net_ledger, looking_back(counterparties.HOP_DAYS))
 first_hop_counterparties = _model(
     "first_hop_counterparties",
     counterparties.first_hop_counterparties,
-    *(_hop_net, status, holders, "lookup_lists"),
+    [_hop_net, status, holders, "lookup_lists"],
+    per_day=True,
+)
+multi_hop_fund_trace = _model(
+    "multi_hop_fund_trace",
+    counterparties.multi_hop_fund_trace,
+    [_hop_net, status],
     per_day=True,
 )
-multi_hop_fund_trace = _model("multi_hop_fund_trace", counterparties.multi_hop_fund_trace, _hop_net, status, per_day=True)
 shared_counterparties = _model(
-    "shared_counterparties", counterparties.shared_counterparties, _whole_net, status, per_day=True
+    "shared_counterparties",
+    counterparties.shared_counterparties,
+    [_whole_net, status],
+    per_day=True,
 )
 designated_payee_links = _model(
-    "designated_payee_links", counterparties.designated_payee_links, "payee_registrations", "warning_flags", per_day=True
+    "designated_payee_links",
+    counterparties.designated_payee_links,
+    ["payee_registrations", "warning_flags"],
+    per_day=True,
 )
 warned_account_history = _model(
     "warned_account_history",
     counterparties.warned_account_history,
-    *(_whole_net, "warning_flags"),
+    [_whole_net, "warning_flags"],
     keep=Keep.INSERT_ABSENT,
     keys=warnings.ACCOUNT_DAY,
 )
 partner_bank_referrals = _model(
     "partner_bank_referrals",
     counterparties.partner_bank_referrals,
-    *((net_ledger, looking_back(counterparties.REFERRAL_DAYS)), "account_changes"),
+    [(net_ledger, looking_back(counterparties.REFERRAL_DAYS)), "account_changes"],
 )
-shared_contacts = _model("shared_contacts", contacts.shared_contacts, current_contacts, status, per_day=True)
+shared_contacts = _model("shared_contacts", contacts.shared_contacts, [current_contacts, status], per_day=True)
 account_rings = _model(
-    "account_rings", rings.account_rings, "channel_log", current_contacts, "lookup_lists", status, per_day=True
+    "account_rings",
+    rings.account_rings,
+    ["channel_log", current_contacts, "lookup_lists", status],
+    per_day=True,
 )
 
 # Links through IPs and devices, and the watchlists built from them.
 ip_payee_blacklist = _model(
     "ip_payee_blacklist",
     blacklist.new_blacklist_entries,
-    *("channel_log", status),
+    ["channel_log", status],
     keep=Keep.INSERT_ABSENT,
     keys=tuple(blacklist.ENTRY),
     previous=whenever_loaded,
     cumulative=True,
 )
 blacklisted_ip_transfers = _model(
-    "blacklisted_ip_transfers", blacklist.blacklisted_ip_transfers, "channel_log", (ip_payee_blacklist, so_far), per_day=True
+    "blacklisted_ip_transfers",
+    blacklist.blacklisted_ip_transfers,
+    ["channel_log", (ip_payee_blacklist, so_far)],
+    per_day=True,
 )
-trace_ip_device = _model("trace_ip_device", tracing.trace_ip_device, recent_logins, "warning_flags", "lookup_lists")
+trace_ip_device = _model("trace_ip_device", tracing.trace_ip_device, [recent_logins, "warning_flags", "lookup_lists"])
 shared_device_accounts = _model(
-    "shared_device_accounts", tracing.shared_device_accounts, recent_logins, trace_ip_device, status
+    "shared_device_accounts",
+    tracing.shared_device_accounts,
+    [recent_logins, trace_ip_device, status],
 )
 
 _stepwise = {"per_day": True, "previous": eve_of_first, "watchlist": True}
 risky_device_members = _model(
-    "risky_device_members", registries.device_members, shared_device_accounts, recent_logins, **_stepwise
+    "risky_device_members",
+    registries.device_members,
+    [shared_device_accounts, recent_logins],
+    **_stepwise,
+)
+risky_ip_members = _model(
+    "risky_ip_members",
+    registries.ip_members,
+    [trace_ip_device, recent_logins, status],
+    **_stepwise,
 )
-risky_ip_members = _model("risky_ip_members", registries.ip_members, trace_ip_device, recent_logins, status, **_stepwise)
 risky_device_registry = _model(
     "risky_device_registry",
     registries.risky_device_registry,
-    *(risky_device_members, status),
+    [risky_device_members, status],
     keep=Keep.UPSERT,
     keys=("table_date", "device_id"),
     watchlist=True,
 )
-risky_ip_registry = _model("risky_ip_registry", registries.risky_ip_registry, risky_ip_members, status, watchlist=True)
+risky_ip_registry = _model(
+    "risky_ip_registry",
+    registries.risky_ip_registry,
+    [risky_ip_members, status],
+    watchlist=True,
+)
 risky_device_activity = _model(
     "risky_device_activity",
     registries.risky_device_activity,
-    *((risky_device_registry, day_before), recent_logins, status),
+    [(risky_device_registry, day_before), recent_logins, status],
     per_day=True,
     watchlist=True,
 )
 risky_ip_activity = _model(
     "risky_ip_activity",
     registries.risky_ip_activity,
-    *((risky_ip_registry, day_before), recent_logins, trace_ip_device, status),
+    [(risky_ip_registry, day_before), recent_logins, trace_ip_device, status],
     per_day=True,
     watchlist=True,
 )
@@ -186,18 +252,55 @@ EVENING_LISTS = (
 )
 
 MORNING_LISTS = (
-    *(net_ledger, daily_balances),
-    *(segment_cashout, round_amount_cashout, pass_through, midnight_cashout, rapid_cashout, paired_cashout),
-    *(quick_withdrawal, micro_reversals, probe_deposit, small_in_out, virtual_account_burst, virtual_account_drain),
-    *(senior_max_withdrawals, release_score, release_score_high, released_repeat_alert, model_score_triage),
-    *(first_hop_counterparties, shared_counterparties, designated_payee_links, warned_account_history),
-    *(partner_bank_referrals, shared_contacts, ip_payee_blacklist, blacklisted_ip_transfers, trace_ip_device),
-    *(shared_device_accounts, risky_device_registry, risky_ip_registry, risky_device_activity, risky_ip_activity),
+    net_ledger,
+    daily_balances,
+    segment_cashout,
+    round_amount_cashout,
+    pass_through,
+    midnight_cashout,
+    rapid_cashout,
+    paired_cashout,
+    quick_withdrawal,
+    micro_reversals,
+    probe_deposit,
+    small_in_out,
+    virtual_account_burst,
+    virtual_account_drain,
+    senior_max_withdrawals,
+    release_score,
+    release_score_high,
+    released_repeat_alert,
+    model_score_triage,
+    first_hop_counterparties,
+    shared_counterparties,
+    designated_payee_links,
+    warned_account_history,
+    partner_bank_referrals,
+    shared_contacts,
+    ip_payee_blacklist,
+    blacklisted_ip_transfers,
+    trace_ip_device,
+    shared_device_accounts,
+    risky_device_registry,
+    risky_ip_registry,
+    risky_device_activity,
+    risky_ip_activity,
 )
 
 ACCOUNT_RULES = (
-    *(segment_cashout, round_amount_cashout, pass_through, midnight_cashout, rapid_cashout, paired_cashout),
-    *(micro_reversals, probe_deposit, virtual_account_burst, virtual_account_drain),
-    *(segment_cashout_early, pass_through_early, midnight_cashout_early, paired_cashout_early),
+    segment_cashout,
+    round_amount_cashout,
+    pass_through,
+    midnight_cashout,
+    rapid_cashout,
+    paired_cashout,
+    micro_reversals,
+    probe_deposit,
+    virtual_account_burst,
+    virtual_account_drain,
+    segment_cashout_early,
+    pass_through_early,
+    midnight_cashout_early,
+    paired_cashout_early,
 )
 """The rules that raise a suspicion against an account from its postings alone, once per run date."""

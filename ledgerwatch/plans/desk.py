@@ -55,7 +55,7 @@ class Desk:
         return _Run(self, models, days, stored=MODELS.values(), replace=rerun).results()
 
     def publish(self, models: Sequence[Model], days: DateRange) -> dict[Model, DataFrame]:
-        """Store just these models and return their rows. What they read is computed from the feeds, bar rolling state."""
+        """Store just these models, and any rolling state they need. Everything else is computed from the feeds."""
         return _Run(self, models, days, stored=models).results()
 
     def preview(self, models: Sequence[Model], days: DateRange) -> dict[Model, DataFrame]:
@@ -97,7 +97,7 @@ class _Run:
         for model in targets:
             if not days & desk.lifetime(model):
                 raise ValueError(f"{model.name} starts on {desk.lifetime(model).first} and has nothing for {days}.")
-            self._want(model, so_far(days) if model.cumulative else days)
+            self._want(model, self._reported_days(model))
         for model in reversed(list(TopologicalSorter(_upstream_graph(targets)).static_order())):
             if model in self.wanted:
                 self._plan(model)
@@ -107,13 +107,16 @@ class _Run:
         with ThreadPoolExecutor(len(self.missing) or 1) as pool:
             for model in reversed(self.missing):
                 self.frames[model] = pool.submit(inheritable_thread_target(self.desk.spark)(self._provide), model)
-        return {model: self._rows(model, so_far(self.days) if model.cumulative else self.days) for model in self.targets}
+        return {model: self._rows(model, self._reported_days(model)) for model in self.targets}
+
+    def _reported_days(self, model: Model) -> DateRange:
+        return so_far(self.days) if model.cumulative else self.days
 
     def _is_stored(self, model: Model) -> bool:
         return model in self.stored or model.previous is not None
 
     def _want(self, model: Model, days: DateRange) -> None:
-        """Note a reader. If it asks only for dates before the model's start, the first day is built to define the table."""
+        """Note a reader. If it wants only dates before the model's start, the first day is built for the schema."""
         lifetime = self.desk.lifetime(model)
         self.wanted[model] |= (days & lifetime) or DateRange.day(lifetime.first)
         self.readers[model] += 1
@@ -137,8 +140,9 @@ class _Run:
     def _provide(self, model: Model) -> DataFrame:
         if not self._is_stored(model):
             rows = union_all(self._build(model, span) for span in _steps(model, self.missing[model]))
-            # A net ledger is a filter on its feed, and cheaper to read again than to copy.
-            return materialize(rows, model.name) if self.readers[model] > 1 and not model.batches_of else rows
+            # A net ledger is as wide as its feed, so a copy pays off only for several readers.
+            worth_copying = self.readers[model] > (3 if model.batches_of else 1)
+            return materialize(rows, model.name) if worth_copying else rows
         for span in _steps(model, self.missing[model]):
             self._write(model, self._build(model, span), span)
             log.info("Stored %s for %s", model.name, span)

@@ -71,7 +71,7 @@ CSV_EXPORTS = (
 )
 
 TEXT_EXPORTS = (
-    TextExport("control", catalog.quick_withdrawal, "replace(string(table_date), '-') || space(96) || act_no", "act_no"),
+    TextExport("control", catalog.quick_withdrawal, "replace(table_date, '-') || space(96) || act_no", "act_no"),
     TextExport("referral", catalog.partner_bank_referrals, "bnk_id || space(4) || payee", "payee"),
     TextExport("phone", catalog.senior_max_withdrawals, "phone || space(10)", "act_no"),
 )

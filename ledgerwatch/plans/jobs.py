@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.text import null_if_blank
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import DateRange, add_days
 from ledgerwatch.plans import catalog
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import CSV_EXPORTS, TEXT_EXPORTS, write_exports
 from ledgerwatch.plans.model import Model
 from ledgerwatch.prepare.histories import ACCOUNTS, CUSTOMERS, Dimension, History
 from ledgerwatch.session import side_by_side
+from ledgerwatch.storage import scratch_scope
 
 BACKFILL_ROUTE = (catalog.net_ledger, catalog.early_net_ledger, catalog.pass_through_early, catalog.pass_through)
 
@@ -35,7 +36,8 @@ def _tagged(lists: dict[Model, DataFrame], *columns: str) -> DataFrame:
 
 def _every_list_and_date(desk: Desk, models: Iterable[Model], days: DateRange) -> DataFrame:
     names = F.explode(F.lit([model.name for model in models])).alias("list_name")
-    return desk.spark.range(len(days), numPartitions=1).select(names, F.expr(f"DATE'{days.first}' + int(id) AS table_date"))
+    table_date = F.expr(f"DATE'{days.first}' + int(id) AS table_date")
+    return desk.spark.range(len(days), numPartitions=1).select(names, table_date)
 
 
 def run_morning(desk: Desk, run_date: date, models: Sequence[Model] | None = None, *, rerun: bool = False) -> DataFrame:
@@ -62,9 +64,9 @@ def run_evening(desk: Desk, days: DateRange) -> DataFrame:
 
 def backfill(desk: Desk, days: DateRange, models: Sequence[Model] = BACKFILL_ROUTE, days_per_step: int = 92) -> None:
     """Fill in the unfinished dates of a range. Each step is recorded, so a stop loses one step's work at most."""
-    for offset in range(0, len(days), days_per_step):
-        step = DateRange.day(days.first).shift(offset + days_per_step - 1).reach_back(days_per_step - 1)
-        desk.run(models, step & days)
+    for first in list(days)[::days_per_step]:
+        with scratch_scope(desk.spark):
+            desk.run(models, DateRange(first, add_days(first, days_per_step - 1)) & days)
 
 
 def stored_counts(desk: Desk, models: Sequence[Model], days: DateRange) -> DataFrame:
@@ -72,7 +74,10 @@ def stored_counts(desk: Desk, models: Sequence[Model], days: DateRange) -> DataF
     keys = ["list_name", "table_date"]
     stored = {model: desk.table(model).read(days) for model in models}
     no_account = F.lit(None).cast("string")
-    accounts = {model: rows if "act_no" in rows.columns else rows.withColumn("act_no", no_account) for model, rows in stored.items()}
+    accounts = {
+        model: rows if "act_no" in rows.columns else rows.withColumn("act_no", no_account)
+        for model, rows in stored.items()
+    }
     rows = _tagged(accounts, "table_date", "act_no")
     counts = summarize(rows, keys, row_count=F.count("*"), account_count=F.count_distinct(null_if_blank("act_no")))
     return _every_list_and_date(desk, models, days).join(counts, keys, "left").fillna(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from ledgerwatch.periods import ALL_DAYS, DateRange
 
+Build = Callable[..., DataFrame]
+
 Reach = Callable[[DateRange], DateRange]
 """Which dates of an input are needed for some run dates."""
 
@@ -53,8 +55,6 @@ class Keep(Enum):
 class Model:
     """A table computed by ``build(*inputs, days)``.
 
-    An input is a feed's name, another model (for the same dates), or a model with a reach.
-
     Attributes:
         keys: The row key, for ``UPSERT`` and ``INSERT_ABSENT``.
         per_day: ``build`` takes one date instead of a range, and its rows are stamped with that date.
@@ -66,8 +66,8 @@ class Model:
     """
 
     name: str
-    build: Callable[..., DataFrame]
-    inputs: tuple[str | Model | tuple[Model, Reach], ...]
+    build: Build
+    inputs: Sequence[Input]
     keep: Keep = Keep.REPLACE
     keys: tuple[str, ...] = ()
     per_day: bool = False
@@ -82,3 +82,7 @@ class Model:
 
     def upstream(self) -> list[tuple[Model, Reach]]:
         return [(source, reach) for source, reach in self.reads() if isinstance(source, Model)]
+
+
+Input = str | Model | tuple[Model, Reach]
+"""A feed's name, another model for the same dates, or a model with the reach of dates to read."""

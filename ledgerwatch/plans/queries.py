@@ -19,7 +19,10 @@ from ledgerwatch.sources import layouts
 from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, RUN_DATES, open_desk
 
 _POSTING_COLUMNS = ("seq_id", "cpu_date", "act_no", "own_trans_acct", "dr_flg", "txn_amt", "txn_memo")
-POSTINGS_OF_PERIOD = f"SELECT {', '.join(_POSTING_COLUMNS)} FROM {{ledger}} WHERE cpu_date >= :start AND cpu_date < :end"
+POSTINGS_OF_PERIOD = f"""
+    SELECT {", ".join(_POSTING_COLUMNS)}
+    FROM {{ledger}}
+    WHERE cpu_date >= :start AND cpu_date < :end"""
 
 
 def daily_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def _exported_lines(desk: Desk, exports: Sequence[CsvExport | TextExport]) -> Da
 
 
 def alert_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the seven configured lists as daily CSV files with accounts decrypted; return each record's place in them."""
+    """Export the seven configured lists as daily CSV files, decrypted; return each record's place in them."""
     lines = _exported_lines(open_desk(spark, data_dir, encrypted=True), CSV_EXPORTS)
     record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - F.lit(1).cast("bigint")
     record = F.from_csv("line", "table_date date, act_no string", {"escape": '"'})
@@ -74,7 +77,8 @@ def alert_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the control requests, partner referrals and phone notices as padded text; return the lines as written."""
     lines = _exported_lines(open_desk(spark, data_dir), TEXT_EXPORTS)
-    return lines.selectExpr("folder AS layout", "to_date(regexp_substr(file_name, '[0-9]{8}'), 'yyyyMMdd') AS table_date", "line")
+    run_date = "to_date(regexp_substr(file_name, '[0-9]{8}'), 'yyyyMMdd')"
+    return lines.selectExpr("folder AS layout", f"{run_date} AS table_date", "line")
 
 
 def monthly_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,8 @@ def monthly_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = store_by_month(desk.feeds["ledger"], desk.warehouse, layouts.LEDGER, desk.cipher).read()
     months = distinct_dates(ledger, F.trunc("cpu_date", "month"))
     folder = desk.warehouse.exports.new_folder("postings")
-    export_query(POSTINGS_OF_PERIOD, {"ledger": ledger}, months, "monthly", ["act_no", "own_trans_acct"], desk.cipher, folder)
+    decrypt = ["act_no", "own_trans_acct"]
+    export_query(POSTINGS_OF_PERIOD, {"ledger": ledger}, months, "monthly", decrypt, desk.cipher, folder)
     schema = desk.feeds["ledger"].select(*_POSTING_COLUMNS, F.col("cpu_date").alias("period")).schema
     records = spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder.path)
     return records.selectExpr("seq_id", "period AS export_month", *_POSTING_COLUMNS[1:])

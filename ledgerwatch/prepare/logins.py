@@ -11,6 +11,7 @@ from ledgerwatch import codes
 from ledgerwatch.functions.text import flag, null_if_blank, one_of
 from ledgerwatch.operators.aggregates import latest_value, summarize
 from ledgerwatch.operators.filters import require_keys, scan_period
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.masters import accounts_of
 
@@ -56,7 +57,8 @@ def _accounts_by_customer(account_master: DataFrame, days: DateRange) -> DataFra
         active_act=latest_value("act_no", "last_tx_date", f"is_open OR last_tx_date > table_date - {RECENT_DAYS}"),
         newest=F.expr("max(IF(is_open, struct(open_date, act_no, is_valid_act_flg), NULL))"),
     )
-    return picks.withColumn("opened_act", F.expr("IF(newest.is_valid_act_flg = 'Y', newest.act_no, NULL)")).drop("newest")
+    opened_act = "IF(newest.is_valid_act_flg = 'Y', newest.act_no, NULL) AS opened_act"
+    return picks.selectExpr("table_date", "id", "active_act", opened_act)
 
 
 def _with_accounts(logins: DataFrame, account_master: DataFrame, days: DateRange) -> DataFrame:
@@ -64,7 +66,8 @@ def _with_accounts(logins: DataFrame, account_master: DataFrame, days: DateRange
     needs_lookup = F.expr("NOT trusted AND id IS NOT NULL")
     logged = F.when(F.col("trusted"), F.col("act_no"))
     direct = logins.where(~needs_lookup).withColumns({"active_act": logged, "opened_act": logged})
-    looked_up = logins.where(needs_lookup).join(_accounts_by_customer(account_master, days), ["table_date", "id"], "left")
+    picks = _accounts_by_customer(account_master, days)
+    looked_up = join_lookup(logins.where(needs_lookup), picks, ["table_date", "id"], "left")
     return direct.unionByName(looked_up).drop("act_no", "id")
 
 

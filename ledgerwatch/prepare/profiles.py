@@ -11,7 +11,7 @@ from ledgerwatch import codes
 from ledgerwatch.functions.identity import derive_age
 from ledgerwatch.functions.text import flag, one_of
 from ledgerwatch.operators.filters import require_keys
-from ledgerwatch.operators.joins import as_of, join_as_of, keep_members
+from ledgerwatch.operators.joins import as_of, join_as_of, join_lookup, keep_members
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.masters import accounts_of, customers_of, period_starts, with_validity
 from ledgerwatch.prepare.warnings import with_status
@@ -38,7 +38,8 @@ def account_holders(account_master: DataFrame, customer_master: DataFrame, days:
     starts = period_starts(days, accounts, customers)
     owned = require_keys(accounts.at(starts, "id", "id_dup_no", "brh_no", "pba_int_code"), "id")
     owners = customers.at(starts, "id_type", "birth_date", "ocup_code", "nation_code", "hand_tel", "email")
-    return with_validity(customer_segments(owned.join(owners, ["table_date", *customers.keys], "left")), starts)
+    holders = join_lookup(owned, owners, ["table_date", *customers.keys], "left")
+    return with_validity(customer_segments(holders), starts)
 
 
 def migrant_accounts(account_master: DataFrame, customer_master: DataFrame, days: DateRange) -> DataFrame:
@@ -64,6 +65,6 @@ def with_holder(rows: DataFrame, holders: DataFrame, how: str = "inner") -> Data
 def account_profile(holders: DataFrame, status: DataFrame, day: date) -> DataFrame:
     """Every owned account on one day, with its owner's age and segments and the day's status."""
     current = with_ages(as_of(holders, day).withColumn("table_date", F.lit(day)))
-    return with_status(current, status, "status").selectExpr(
-        *"act_no id id_dup_no brh_no ocup_code nation_code age exact_age is_foreign is_domestic is_payroll status".split()
-    )
+    owner = ("ocup_code", "nation_code", "age", "exact_age", "is_foreign", "is_domestic")
+    described = with_status(current, status, "status")
+    return described.select("act_no", "id", "id_dup_no", "brh_no", *owner, "is_payroll", "status")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.plans import catalog
-from ledgerwatch.prepare import flows, histories, logins, netting, profiles, warnings
+from ledgerwatch.prepare import flows, histories, logins, masters, netting, profiles, warnings
 from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, open_feeds, published
 
-_NET_COLUMNS = ("seq_id", "table_date", "cpu_date", "ts", "act_no", "func_code", "dr_flg", "txn_amt", "ps_bal", "txn_name")
+_NET_COLUMNS = "seq_id table_date cpu_date ts act_no func_code dr_flg txn_amt ps_bal txn_name".split()
 
 
 def _stored_net(spark: SparkSession, data_dir: str, feed: str, name: str) -> DataFrame:
@@ -81,5 +81,6 @@ def account_day_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def postings_as_of_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every net posting with the account and customer versions of its own date, for look-backs without hindsight."""
     feeds = open_feeds(spark, data_dir)
-    accounts, customers = (kind.versions(kind.master_of(feeds[kind.feed])) for kind in (histories.ACCOUNTS, histories.CUSTOMERS))
+    accounts = histories.ACCOUNTS.versions(masters.accounts_of(feeds["account_master"]))
+    customers = histories.CUSTOMERS.versions(masters.customers_of(feeds["customer_master"]))
     return histories.postings_as_of_owner(netting.net_reversals(feeds["ledger"]), accounts, customers)

@@ -25,7 +25,7 @@ def warning_status(warning_flags: DataFrame, days: DateRange = ALL_DAYS) -> Data
 
 
 def effective_warning(warnings: DataFrame) -> DataFrame:
-    """Describe warning rows. ``marked`` outlasts a release, because the feed leaves marks on; ``effective_mark`` doesn't."""
+    """Describe warning rows. The feed leaves marks on after a release, so only ``effective_mark`` shows one."""
     derived = flag("status_ectrl_flg = 'Y'")
     released = flag("warn_release_date IS NOT NULL AND (warn_date IS NULL OR warn_date < warn_release_date)")
     derived_label = F.concat(blank_if_null("status_pba_code"), F.lit(codes.DERIVED_SUFFIX))

@@ -25,6 +25,8 @@ MIDNIGHT_BAND = {
     "night_balance": (0, 79773),
 }
 
+_USED_COLUMNS = [*SAME_POSTING, *"table_date loaded seq_id amount balance is_inflow is_atm is_night is_evening".split()]
+
 
 def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool = False) -> DataFrame:
     """Postings under the run date they count for: the day ``lag`` days before it, and the night after that day."""
@@ -35,7 +37,7 @@ def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool =
         .withColumn("is_night", F.explode(parts))
         .withColumns({"table_date": F.expr(f"cpu_date + {lag} - int(is_night)"), "is_evening": F.lit(evening)})
         .where(days.holds("table_date"))
-        .selectExpr(*SAME_POSTING, *"table_date loaded seq_id amount balance is_inflow is_atm is_night is_evening".split())
+        .select(*_USED_COLUMNS)
     )
 
 
@@ -64,6 +66,7 @@ def midnight_cashout_early(
     """The rule a day sooner, on the full feed so far plus the evening's batch. A posting in both counts once."""
     full = _day_and_night(net, days, lag=1).where("loaded <= table_date")
     evening = materialize(_day_and_night(early_net, days, lag=1, evening=True).where("loaded = table_date"), "evening")
-    delivered = _day_and_night(keep_members(net, evening, ["act_no", "cpu_date"]), days, lag=1).where("loaded <= table_date")
+    same_account_days = keep_members(net, evening, ["act_no", "cpu_date"])
+    delivered = _day_and_night(same_account_days, days, lag=1).where("loaded <= table_date")
     unseen = drop_members(evening, delivered, ["table_date", *SAME_POSTING], nulls_match=True)
     return with_remark(_across_midnight(full.unionByName(unseen), 1, band), EVENING_REMARK)

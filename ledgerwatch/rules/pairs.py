@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,7 +66,7 @@ def _repeated_pairs(
     net: DataFrame, holders: DataFrame, status: DataFrame, lookup_lists: DataFrame, days: DateRange, limits: PairLimits
 ) -> DataFrame:
     postings = amount_shape(without_payouts(dated_on(net, days)))
-    suspects = summarize(
+    figures = summarize(
         postings,
         ACCOUNT_DAY,
         closing=closing_balance(),
@@ -75,8 +74,9 @@ def _repeated_pairs(
         odd_count=count_where("is_large AND is_inflow AND is_odd"),
         in_total=total_where("is_large AND is_inflow"),
         atm_total=total_where("is_large AND is_atm"),
-    ).where(
-        f"closing <= {limits.max_closing} AND in_count >= {limits.min_inflows} AND odd_count >= {limits.min_odd_inflows}"
+    )
+    suspects = figures.where(f"closing <= {limits.max_closing}").where(
+        f"in_count >= {limits.min_inflows} AND odd_count >= {limits.min_odd_inflows}"
     )
     suspects = materialize(suspects, "suspects")
     pairs = cashout_pairs(keep_members(large_movements(postings), suspects, ACCOUNT_DAY), limits.max_gap_seconds)
@@ -87,8 +87,8 @@ def _repeated_pairs(
     alerts = drop_members(suspects.join(repeated, list(ACCOUNT_DAY)), elsewhere, ACCOUNT_DAY)
     return with_status(with_holder(alerts, holders), status, "status").select(
         *ACCOUNT_DAY,
-        *("age", "ocup_code", "nation_code", "status"),
-        *("closing", "in_count", "odd_count", "in_total", "atm_total", "pair_count"),
+        "age", "ocup_code", "nation_code", "status",
+        "closing", "in_count", "odd_count", "in_total", "atm_total", "pair_count",
     )
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwatch import codes
 from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import distinct_counts, pick_per_key, summarize
 from ledgerwatch.operators.filters import scan_period
-from ledgerwatch.operators.joins import flag_members
+from ledgerwatch.operators.joins import flag_members, join_lookup
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import closing_balance, dated_on, loaded_on
 from ledgerwatch.prepare.netting import with_posting_time
@@ -31,7 +30,7 @@ def micro_reversals(
         .fillna("", ["bnk_id", "own_trans_acct"])
     )
     testers = distinct_counts(tests, ACCOUNT_DAY, ["bnk_id", "own_trans_acct"], counterparty_count="true")
-    theirs = postings.join(testers.where(f"counterparty_count >= {min_counterparties}"), list(ACCOUNT_DAY))
+    theirs = join_lookup(postings, testers.where(f"counterparty_count >= {min_counterparties}"), ACCOUNT_DAY)
     figures = summarize(with_posting_time(theirs), testers.columns, closing=closing_balance())
     return figures.where(f"closing < {closing_below}")
 

@@ -106,8 +106,8 @@ def _in_segment_band(
     return with_status(suspects.where(in_own_band), status, "status").selectExpr(
         *ACCOUNT_DAY,
         "coalesce(age, 0) AS age",
-        *("ocup_code", "nation_code", "is_foreign", "status"),
-        *("large_in_count", "large_in_total", "atm_count", "out_total", "out_ratio", "closing"),
+        "ocup_code", "nation_code", "is_foreign", "status",
+        "large_in_count", "large_in_total", "atm_count", "out_total", "out_ratio", "closing",
     )
 
 
@@ -140,8 +140,8 @@ def round_amount_cashout(
     return with_status(foreign, status, "status").selectExpr(
         *ACCOUNT_DAY,
         "coalesce(age, 0) AS age",
-        *("ocup_code", "nation_code", "status"),
-        *("round_in_count", "round_in_total", "atm_count", "atm_total", "closing"),
+        "ocup_code", "nation_code", "status",
+        "round_in_count", "round_in_total", "atm_count", "atm_total", "closing",
     )
 
 
@@ -163,6 +163,6 @@ def rapid_cashout(
     suspects = with_holder(band_filter(figures, [band]), holders.where("NOT is_payroll"))
     return with_status(suspects, status, "status").select(
         *ACCOUNT_DAY,
-        *("age", "ocup_code", "status"),
-        *("in_total", "atm_total", "atm_pct", "opening", "closing", "gap_minutes"),
+        "age", "ocup_code", "status",
+        "in_total", "atm_total", "atm_pct", "opening", "closing", "gap_minutes",
     )

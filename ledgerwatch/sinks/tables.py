@@ -86,10 +86,10 @@ class Table:
         arranged = self._arranged(rows, days)
         self._replace(finish(arranged) if finish else arranged, [self.folder(day) for day in self.dates(days)])
 
-    def write_partitions(self, rows: DataFrame, partitions: DataFrame) -> None:
-        """Make ``rows``, partitioned as they are, the whole content of the partitions named by ``partitions``."""
+    def write_partitions(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` reach, without a shuffle, and empty the others in ``partitions``."""
         earlier = []
-        if self.dates():
+        if partitions is not None and self.dates():
             keys = partitions.select(*self.partition_by).distinct().collect()
             earlier = list(_existing(self.location, {tuple(map(str, key)) for key in keys}))
         self._replace(rows, earlier)

@@ -23,10 +23,20 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_OF_FILE = 0
-"""The ``line_no`` of the extra row with which every file ends. It has no ``line``, and tells if the file was ``unreadable``."""
+"""The ``line_no`` of an extra row that ends every file. It has no ``line``, and tells whether it was ``unreadable``."""
 
 _LINES_PER_BATCH = 20_000
-_ARCHIVE_FAULTS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+# How zipfile reports damage, a missing member, a wrong password and an unsupported cipher.
+_ARCHIVE_FAULTS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    ValueError,
+    LookupError,
+    RuntimeError,
+)
 
 
 class ArchiveAccess(NamedTuple):

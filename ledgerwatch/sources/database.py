@@ -42,12 +42,12 @@ def extract_batches(source: DataFrame, date_text: str, days: DateRange = ALL_DAY
 
 def batch_counts(source: DataFrame, date_text: str, daily_mark: str, monthly_mark: str) -> DataFrame:
     """Rows waiting per day and per month beyond the high-water marks, which are yyyyMMdd and yyyyMM text."""
-    prefixes = summarize(
-        source, [F.substring(date_text, 1, 8).alias("prefix")], row_count=F.count("*"), last_inserted=F.max("inserted_at")
-    )
+    prefix = F.substring(date_text, 1, 8).alias("prefix")
+    prefixes = summarize(source, [prefix], row_count=F.count("*"), last_inserted=F.max("inserted_at"))
     mark = F.when(F.col("freq") == "daily", daily_mark).otherwise(monthly_mark)
     batches = prefixes.selectExpr(
-        "stack(2, 'daily', prefix, prefix, 'monthly', left(prefix, 6), left(prefix, 6) || '01') AS (freq, batch, first_day)",
+        """stack(2, 'daily', prefix, prefix,
+                    'monthly', left(prefix, 6), left(prefix, 6) || '01') AS (freq, batch, first_day)""",
         "row_count",
         "last_inserted",
     ).where(compact_date("first_day").isNotNull() & (F.col("batch") > mark))

@@ -51,7 +51,9 @@ def settled_files(files: DataFrame, poll_time: datetime, deliveries: Sequence[De
     """The files that count at a poll, with the ``batch_date`` and ``piece`` that their names give."""
 
     def date_text(delivery: Delivery) -> Column:
-        return F.expr("regexp_substr(file_name, '[0-9]{6}') || '01'" if delivery.monthly else "regexp_substr(file_name, '[0-9]{8}')")
+        if delivery.monthly:
+            return F.expr("regexp_substr(file_name, '[0-9]{6}') || '01'")
+        return F.expr("regexp_substr(file_name, '[0-9]{8}')")
 
     def piece(delivery: Delivery) -> Column:
         return F.regexp_extract("file_name", r"_([^_]*)_[^_]*\z", 1) if delivery.pieces else F.lit("")
@@ -68,7 +70,7 @@ def settled_files(files: DataFrame, poll_time: datetime, deliveries: Sequence[De
 
 def chosen_files(settled: DataFrame) -> DataFrame:
     """For each piece of a batch, the ``path`` and ``file_name`` of its first copy, and the number of ``copies``."""
-    pieces = summarize(settled, [*BATCH, "piece"], copies=F.count("*"), first=F.min(F.struct("modified_at", "path", "file_name")))
+    pieces = summarize(settled, [*BATCH, "piece"], copies="count(*)", first="min(struct(modified_at, path, file_name))")
     return pieces.select(*BATCH, "piece", "copies", "first.path", "first.file_name")
 
 
@@ -83,7 +85,8 @@ def discover_batches(chosen: DataFrame, deliveries: Sequence[Delivery] = DELIVER
         paths=F.collect_list("path"),
     )
     missing = F.array_except(_expected_pieces(deliveries), "pieces")
-    return batches.withColumns({"missing_pieces": F.array_join(missing, ","), "is_ready": F.size(missing) == 0}).drop("pieces")
+    readiness = {"missing_pieces": F.array_join(missing, ","), "is_ready": F.size(missing) == 0}
+    return batches.withColumns(readiness).drop("pieces")
 
 
 def files_of(batches: DataFrame, settled: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ ACCOUNT_LAYOUT = Layout(
     (
         Field("act_no", "secret"),
         Field("id", "secret"),
-        *map(Field, ("id_dup_no", "status_pba_code", "pba_int_code", "brh_no")),
+        Field("id_dup_no"),
+        Field("status_pba_code"),
+        Field("pba_int_code"),
+        Field("brh_no"),
         Field("avl_bal", "money"),
         Field("open_date", "date"),
         Field("last_tx_date", "date"),
@@ -84,7 +87,14 @@ ACCOUNT_LAYOUT = Layout(
 CUSTOMER_LAYOUT = Layout(
     (
         Field("id", "secret"),
-        *map(Field, ("id_dup_no", "id_type", "birth_date", "ocup_code", "nation_code", "hand_tel", "email", "adr_fuzzy")),
+        Field("id_dup_no"),
+        Field("id_type"),
+        Field("birth_date"),
+        Field("ocup_code"),
+        Field("nation_code"),
+        Field("hand_tel"),
+        Field("email"),
+        Field("adr_fuzzy"),
     ),
     separator="〨",
 )
@@ -101,7 +111,9 @@ WARNING_LAYOUT = Layout(
 LEDGER = Delivery("ledger", ".zip", POSTING_LAYOUT, member="POSTINGS")
 EARLY_LEDGER = Delivery("early_ledger", ".zip", POSTING_LAYOUT)
 ACCOUNT_MASTER = Delivery("account_master", ".zip", ACCOUNT_LAYOUT, monthly=True, pieces=tuple("ABCDEFGH"))
-CUSTOMER_MASTER = Delivery("customer_master", ".zip", CUSTOMER_LAYOUT, monthly=True, pieces=tuple(map(str, range(1, 16))))
+CUSTOMER_MASTER = Delivery(
+    "customer_master", ".zip", CUSTOMER_LAYOUT, monthly=True, pieces=tuple(str(piece) for piece in range(1, 16))
+)
 WARNING_FLAGS = Delivery("warning_flags", ".csv", WARNING_LAYOUT)
 
 DELIVERIES = (LEDGER, EARLY_LEDGER, ACCOUNT_MASTER, CUSTOMER_MASTER, WARNING_FLAGS)

@@ -23,7 +23,8 @@ def cut_fields(layout: Layout) -> Column:
     """The trimmed fields of ``line``, empty ones as null; null as a whole if its shape or its UTF-8 is wrong."""
     if layout.separator is None:
         widths = [field.width for field in layout.fields]
-        cuts = [f"string(substring(line, {start}, {width}))" for start, width in zip(accumulate(widths, initial=1), widths)]
+        starts = accumulate(widths, initial=1)
+        cuts = [f"string(substring(line, {start}, {width}))" for start, width in zip(starts, widths)]
         pieces = f"array({', '.join(cuts)})"
         fits = f"length(line) = {sum(widths)} AND forall({pieces}, piece -> is_valid_utf8(piece))"
     else:

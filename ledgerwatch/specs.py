@@ -30,7 +30,9 @@ def _expand(text: str, code_sets: dict[str, str]) -> str:
 @cache
 def _statements() -> dict[str, str]:
     code_sets = {
-        name: f"({', '.join(map(quoted, sorted(value)))})" for name, value in vars(codes).items() if isinstance(value, frozenset)
+        name: f"({', '.join(map(quoted, sorted(value)))})"
+        for name, value in vars(codes).items()
+        if isinstance(value, frozenset)
     }
     statements = {
         file.stem: _expand(file.read_text(encoding="utf-8"), code_sets)

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE = "ledgerwatch.scratch"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -70,25 +72,30 @@ class Location:
         context = self._hadoop("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, options)
 
+    def new_folder(self, prefix: str) -> Location:
+        """Make a uniquely named folder in this one."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder._fs.mkdirs(folder._path)
+        return folder
+
+    def session_folder(self, prefix: str) -> Location:
+        """Make a new folder in this one that is removed when the application ends."""
+        folder = self.new_folder(prefix)
+        folder._fs.deleteOnExit(folder._path)
+        return folder
+
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[Location]:
-        """Make a uniquely named folder in this one, and remove it after the block."""
+        """Make a new folder in this one that is removed when the block ends."""
         folder = self.new_folder(prefix)
         try:
             yield folder
         finally:
             folder._fs.delete(folder._path, True)
 
-    def new_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder in this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder._fs.mkdirs(folder._path)
-        folder._fs.deleteOnExit(folder._path)
-        return folder
-
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+def _shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without that setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -96,7 +103,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
         root = context.getCheckpointDir()
-    return Location(spark, root).new_folder(f"ledgerwatch-{purpose}")
+    return Location(spark, root)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    shared = _shared_folder(spark)
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return Location(spark, scope).new_folder(purpose)
+    return shared.session_folder(f"ledgerwatch-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used in the block, so that streams and long backfills don't pile it up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with _shared_folder(spark).working_folder("ledgerwatch-scope") as folder:
+        context.setLocalProperty(_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 @dataclass(frozen=True)
 class LandingStream:
-    """Pieces of incomplete batches wait, still in their archives, in a table. The load log knows the handled batches."""
+    """Pieces of incomplete batches wait in a table, still zipped. The load log knows which batches are handled."""
 
     loader: FileLoader
     poll_time: datetime = datetime.max

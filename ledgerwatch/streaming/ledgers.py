@@ -75,7 +75,7 @@ class PassThroughStream:
         return on_each_trigger(both, self.on_trigger, self.warehouse, "pass_through", trigger)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
-        """Evening alerts are stored first, so that the morning's see those of this trigger and of earlier ones alike."""
+        """Evening alerts are stored first, so that suppression sees this trigger's and earlier ones' alike."""
 
         def flows_of(feed: str) -> tuple[DataFrame, DateRange]:
             own = batches.where(F.col("feed") == feed).drop("feed")

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators.aggregates import distinct_dates
+from ledgerwatch.operators.joins import drop_members, keep_members
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import loaded_on
 from ledgerwatch.prepare.netting import is_reversal, with_posting_time
+from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.pairs import cashout_pairs, large_movements, without_payouts
 from ledgerwatch.sinks.tables import Table, Warehouse
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
@@ -22,7 +25,7 @@ class CashoutPairStream:
     """Keeps each batch's pairs current, however the triggers cut through it.
 
     A late row can land between the two halves of a pair that was already found. Pairs are therefore not
-    appended: the movements are kept, and the pairs of the batches that a trigger touches are worked out again.
+    appended: the movements are kept, and the accounts that a trigger touches are paired again.
     """
 
     warehouse: Warehouse
@@ -37,6 +40,11 @@ class CashoutPairStream:
     def on_trigger(self, postings: DataFrame, trigger_id: int) -> None:
         days = DateRange.spanning(distinct_dates(postings))
         arrived = large_movements(without_payouts(loaded_on(with_posting_time(postings.where(~is_reversal())), days)))
-        movements = self.warehouse.table("state/cashout_pairs/movements")
-        movements.upsert(arrived, days, ["seq_id"])
-        self.table.write_batch(cashout_pairs(movements.read(days)), days)
+        arrived = arrived.withColumn("trigger_id", F.lit(str(trigger_id)))
+        movements = self.warehouse.table("state/cashout_pairs/movements", ["table_date", "trigger_id"])
+        movements.write_partitions(arrived.hint("rebalance", "table_date"))
+
+        pairs = cashout_pairs(keep_members(movements.read(days), arrived, ACCOUNT_DAY))
+        if self.table.dates(days):
+            pairs = pairs.unionByName(drop_members(self.table.read(days), arrived, ACCOUNT_DAY))
+        self.table.write_batch(pairs, days)

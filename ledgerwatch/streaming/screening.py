@@ -15,7 +15,7 @@ from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
 
 
 class BlacklistScreen:
-    """A stateless join to a fixed blacklist. Hits are appended through Spark's file sink, which adds each exactly once."""
+    """A stateless join to a fixed blacklist. Spark's file sink appends each hit exactly once."""
 
     def __init__(self, warehouse: Warehouse, blacklist: DataFrame):
         self.warehouse = warehouse

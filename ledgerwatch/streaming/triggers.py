@@ -13,7 +13,7 @@ from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.sources.feeds import Feeds, trim_text
 from ledgerwatch.sources.schemas import SCHEMAS
-from ledgerwatch.storage import Location, scratch_folder
+from ledgerwatch.storage import Location, scratch_folder, scratch_scope
 
 UNTIL_CAUGHT_UP: Mapping[str, object] = {"availableNow": True}
 """The default trigger: take what has arrived, then stop. Pass ``{"processingTime": ...}`` to keep running."""
@@ -41,7 +41,8 @@ def on_each_trigger(
 
     def cached(rows: DataFrame, trigger_id: int) -> None:
         try:
-            handle(rows.persist(), trigger_id)
+            with scratch_scope(warehouse.spark):
+                handle(rows.persist(), trigger_id)
         finally:
             rows.unpersist()
 

@@ -37,7 +37,8 @@ def open_cipher(spark: SparkSession) -> Cipher:
 
 
 def open_desk(spark: SparkSession, data_dir: str, *, encrypted: bool = False) -> Desk:
-    return Desk(open_feeds(spark, data_dir), Warehouse.scratch(spark), SETTINGS, open_cipher(spark) if encrypted else None)
+    cipher = open_cipher(spark) if encrypted else None
+    return Desk(open_feeds(spark, data_dir), Warehouse.scratch(spark), SETTINGS, cipher)
 
 
 def published(spark: SparkSession, data_dir: str, model: Model, days: DateRange = RUN_DATES) -> DataFrame:

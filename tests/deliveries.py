@@ -42,15 +42,21 @@ def protected_zip(members: dict[str, bytes], password: str) -> bytes:
         header = struct.pack("<5H3L2H", 20, 1, 0, 0, 33, checksum, len(sealed), len(data), len(name), 0)
         directory += b"PK\1\2\x14\0" + header + struct.pack("<3H2L", 0, 0, 0, 0, len(body)) + name.encode()
         body += b"PK\3\4" + header + name.encode() + sealed
-    return body + directory + b"PK\5\6" + struct.pack("<4H2LH", 0, 0, len(members), len(members), len(directory), len(body), 0)
+    return body + directory + b"PK\5\6" + struct.pack(
+        "<4H2LH", 0, 0, len(members), len(members), len(directory), len(body), 0
+    )
 
 
 def posting_line(**values: str) -> bytes:
     usual = {"cpu_date": "20260228", "txn_time": "905", "act_no": "000000000042", "txn_amt": "12.5", "txn_name": "跨行轉入"}
-    return b"".join({**usual, **values}.get(field.name, "").encode().ljust(field.width) for field in POSTING_LAYOUT.fields)
+    return b"".join(
+        {**usual, **values}.get(field.name, "").encode().ljust(field.width) for field in POSTING_LAYOUT.fields
+    )
 
 
-def delivered(site: str, feed: str, name: str, content: bytes | dict[str, bytes], age_seconds: int | None = 3600) -> dict:
+def delivered(
+    site: str, feed: str, name: str, content: bytes | dict[str, bytes], age_seconds: int | None = 3600
+) -> dict:
     return {
         "path": f"{site}/{feed}/{name}",
         "site": site,
@@ -65,7 +71,9 @@ def account_pieces(site: str, labels: str = "ABCDEFGH") -> list[dict]:
     """One archive per label, arriving a quarter of an hour apart."""
     line = "00000000000{}〨A000000001〨0〨 〨0〨0000011〨-5.25〨20200229〨〨Y"
     return [
-        delivered(site, "account_master", f"AM_{label}_202603.zip", {"DATA": line.format(label).encode()}, 9000 - 900 * step)
+        delivered(
+            site, "account_master", f"AM_{label}_202603.zip", {"DATA": line.format(label).encode()}, 9000 - 900 * step
+        )
         for step, label in enumerate(labels)
     ]
 
@@ -95,7 +103,10 @@ def awkward_files() -> list[dict]:
         delivered("S1", "ledger", "L_20260302.zip", {"POSTINGS": good}, 60),
         delivered("S1", "ledger", "L_20260303.zip", {"POSTINGS": good}, 59),
         delivered("S1", "ledger", "L_20260226.zip", {"POSTINGS": good}, None),
-        *(delivered("S1", "ledger", name, {"POSTINGS": good}) for name in ("L_20260225.ZIP", "L_20260231.zip", "L.zip")),
+        *(
+            delivered("S1", "ledger", name, {"POSTINGS": good})
+            for name in ("L_20260225.ZIP", "L_20260231.zip", "L.zip")
+        ),
         delivered("S1", "early_ledger", "E_20260301.zip", {"DATA": good + b"\n", "NOTE": b"skip me"}),
         delivered("S1", "unknown", "U_20260301.zip", b""),
         delivered("S2", "ledger", "L_20260227.zip", flipped),
@@ -104,13 +115,21 @@ def awkward_files() -> list[dict]:
         delivered("S2", "ledger", "L_20260302.zip", {"OTHER": good}),
         delivered("S2", "early_ledger", "E_20260301.zip", {}),
         delivered("S2", "early_ledger", "E_20260302.zip", {"DATA": b""}),
-        delivered("007", "warning_flags", "W_20260301.csv", b'\xef\xbb\xbf 1 |B|N|"|20260101||Y\n\n1|B\n\xff|||||\n1||||2026||Y'),
+        delivered(
+            "007",
+            "warning_flags",
+            "W_20260301.csv",
+            b'\xef\xbb\xbf 1 |B|N|"|20260101||Y\n\n1|B\n\xff|||||\n1||||2026||Y',
+        ),
         delivered("", "warning_flags", "W_20260301.csv", b"2||||||\n\xff||||||\n"),
         delivered("007", "warning_flags", "W_20260302.csv", b""),
         *account_pieces("S3"),
         *account_pieces("S4", "ACDEFGZ"),
-        *(broken_piece, *account_pieces("S5")[1:]),
-        *(delivered("S3", "customer_master", f"CM_{piece}_202603.zip", {"D": customers}, 500 * piece) for piece in range(1, 17)),
+        broken_piece, *account_pieces("S5")[1:],
+        *(
+            delivered("S3", "customer_master", f"CM_{piece}_202603.zip", {"D": customers}, 500 * piece)
+            for piece in range(1, 17)
+        ),
     ]
 
 
@@ -156,7 +175,9 @@ def _data_of(file: dict, delivery: Delivery) -> bytes | None:
 
 def _ready_batches(files: list[dict]) -> dict[tuple, list[dict]]:
     batches = defaultdict(dict)
-    settled = [file for file in files if file["modified_at"] and (POLL_TIME - file["modified_at"]).total_seconds() >= 60]
+    settled = [
+        file for file in files if file["modified_at"] and (POLL_TIME - file["modified_at"]).total_seconds() >= 60
+    ]
     for file in sorted(settled, key=lambda file: (file["modified_at"], file["path"])):
         for delivery in DELIVERIES:
             name = file["file_name"]

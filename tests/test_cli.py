@@ -9,7 +9,12 @@ from ledgerwatch.cli import main
 from tests.deliveries import delivered, posting_line
 from tests.support import files_under
 
-DRAINED = [("90000", "A403", "0", "45000"), ("91000", "A403", "0", "50000"), ("92000", "A501", "1", "60000"), ("92500", "A501", "1", "35000")]
+DRAINED = [
+    ("90000", "A403", "0", "45000"),
+    ("91000", "A403", "0", "50000"),
+    ("92000", "A501", "1", "60000"),
+    ("92500", "A501", "1", "35000"),
+]
 
 
 @pytest.fixture
@@ -30,7 +35,9 @@ def run(spark, feeds_of, tmp_path, capsys):
 
 
 def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
-    lines = [posting_line(txn_time=time, func_code=code, dr_flg=way, txn_amt=amount) for time, code, way, amount in DRAINED]
+    lines = [
+        posting_line(txn_time=time, func_code=code, dr_flg=way, txn_amt=amount) for time, code, way, amount in DRAINED
+    ]
     for site, half in (("north", lines[:2]), ("south", lines[2:])):
         file = delivered(site, "ledger", "L_20260301.zip", {"POSTINGS": b"\n".join(half)})
         path = tmp_path / "drop" / file["path"]
@@ -43,8 +50,11 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
     alerts = (tmp_path / "warehouse/exports/pass_through/pass_through_EXPORT_20260301.csv").read_text()
     assert alerts.splitlines()[1] == "2026-03-01,000000000042,0,2,95000,2,95000,95000,1.0,"
 
-    (tmp_path / "q.sql").write_text("SELECT DISTINCT act_no FROM {feeds_ledger} WHERE cpu_date >= :start AND cpu_date < :end")
-    run(f"export 2026-02-01 --period monthly --name active --sql-file {tmp_path / 'q.sql'} --table feeds/ledger --decrypt act_no")
+    (tmp_path / "q.sql").write_text(
+        "SELECT DISTINCT act_no FROM {feeds_ledger} WHERE cpu_date >= :start AND cpu_date < :end"
+    )
+    options = "--period monthly --name active --table feeds/ledger --decrypt act_no"
+    run(f"export 2026-02-01 --sql-file {tmp_path / 'q.sql'} {options}")
     (exported,) = files_under(tmp_path / "warehouse/exports/active/period=2026-02-01")
     assert exported.read_text(encoding="utf-8-sig") == "act_no\n000000000042\n"
 
@@ -52,7 +62,9 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
     assert not files_under(tmp_path / "warehouse/feeds/ledger")
 
 
-@pytest.mark.parametrize("line", ["monthly", "sync-notices 2026-03-01", "backfill 2026-02-28 --until 2026-03-01 --model small_in_out"])
+@pytest.mark.parametrize(
+    "line", ["monthly", "sync-notices 2026-03-01", "backfill 2026-02-28 --until 2026-03-01 --model small_in_out"]
+)
 def test_commands_cope_with_empty_feeds(run, line):
     assert "table_date" in run(line)
 

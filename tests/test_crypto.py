@@ -39,7 +39,9 @@ def test_ciphertexts_are_equal_exactly_when_values_and_keys_are(spark, cipher, v
 def test_the_nonce_is_a_standard_hmac_of_the_value(cipher, values):
     nonce_key = hmac.digest(STORAGE_KEY.encode(), b"nonce", "sha256")
     for row in cipher.encrypt_columns(values, ["secret"]).dropna().collect():
-        assert base64.b64decode(row.secret, validate=True)[:12] == hmac.digest(nonce_key, row.plain.encode(), "sha256")[:12]
+        assert base64.b64decode(row.secret, validate=True)[:12] == hmac.digest(
+            nonce_key, row.plain.encode(), "sha256"
+        )[:12]
 
 
 def test_a_wrong_key_fails_instead_of_giving_garbage(spark, cipher, values):

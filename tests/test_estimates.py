@@ -26,7 +26,8 @@ def test_fanout_estimates_are_close_and_login_counts_exact(spark, data_root):
     exact = run_sql(
         folder,
         f"""SELECT kind, entity, count(*), count(DISTINCT act_no)
-            FROM (SELECT *, unnest(['ip', 'device']) AS kind, unnest([ip, device_id]) AS entity FROM ({specification("logins")}))
+            FROM (SELECT *, unnest(['ip', 'device']) AS kind, unnest([ip, device_id]) AS entity
+                  FROM ({specification("logins")}))
             WHERE trusted AND act_no <> '' AND entity <> '' GROUP BY ALL""",
     )
     for estimated, true in zip(rows_of(queries.approx_entity_fanout(spark, folder)), rows_of(exact), strict=True):
@@ -64,10 +65,16 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_later_rows(spark, sampl
 
     before = queries.account_fraud_model(spark, sample_dir).toArrow()
     held_out = {number: label for number, split, label in bag(before, "act_no", "split", "label") if split == "test"}
-    flags = [row for row in rows("warning_flags") if row["table_date"] != day() or (row["act_no"] or "").strip() not in held_out]
+    flags = [
+        row
+        for row in rows("warning_flags")
+        if row["table_date"] != day() or (row["act_no"] or "").strip() not in held_out
+    ]
     flags += [warning(number) for number, label in held_out.items() if not label]
     known = ("ledger", "channel_log", "account_master", "customer_master")
-    altered = feeds_of(warning_flags=flags, **{feed: [row for row in rows(feed) if row["table_date"] <= CUTOFF] for feed in known})
+    altered = feeds_of(
+        warning_flags=flags, **{feed: [row for row in rows(feed) if row["table_date"] <= CUTOFF] for feed in known}
+    )
 
     after = queries.account_fraud_model(spark, altered.folder).toArrow()
     assert (bag(after, "act_no", "label") - bag(before, "act_no", "label")).total() == len(held_out)

@@ -12,7 +12,20 @@ from ledgerwatch.sinks.exports import export_csv, export_fixed_text
 from tests.support import assert_meets_specification, day, posting
 
 DAYS = DateRange(day(-1), day())
-AWKWARD_TEXTS = ['a,"b"', "two\nlines", "cr\r\nlf", "lone\rcr", "\ttab\t", "\n", "back\\slash\\", '""', "#1", "午餐 🙂", "\\N", "007"]
+AWKWARD_TEXTS = [
+    'a,"b"',
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "\ttab\t",
+    "\n",
+    "back\\slash\\",
+    '""',
+    "#1",
+    "午餐 🙂",
+    "\\N",
+    "007",
+]
 
 
 def contents(folder) -> dict[str, bytes]:
@@ -20,12 +33,20 @@ def contents(folder) -> dict[str, bytes]:
 
 
 def alerts(spark, *rows):
-    return spark.createDataFrame([(day(on), *rest) for on, *rest in rows], "table_date date, act_no string, note string")
+    return spark.createDataFrame(
+        [(day(on), *rest) for on, *rest in rows], "table_date date, act_no string, note string"
+    )
 
 
 def test_each_day_is_one_ordered_file_with_one_mark_and_header(spark, warehouse):
     header = b"\xef\xbb\xbftable_date,act_no,note\n"
-    export_csv(alerts(spark, (0, "002", None), (0, "001", "a,b"), (-1, "003", "")), warehouse.exports, DAYS, "{:%d}.csv".format, ["act_no"])
+    export_csv(
+        alerts(spark, (0, "002", None), (0, "001", "a,b"), (-1, "003", "")),
+        warehouse.exports,
+        DAYS,
+        "{:%d}.csv".format,
+        ["act_no"],
+    )
     assert contents(warehouse.exports) == {
         "19.csv": header + b"2026-02-19,003,\n",
         "20.csv": header + b'2026-02-20,001,"a,b"\n2026-02-20,002,\n',
@@ -42,11 +63,15 @@ def test_text_lines_keep_their_padding_and_repeats(spark, warehouse):
 
 
 def test_a_file_can_be_named_after_the_next_day():
-    assert replace(CSV_EXPORTS[0], named_after_next_day=True).file_name(date(2026, 2, 28)) == "pass_through_EXPORT_20260301.csv"
+    assert replace(CSV_EXPORTS[0], named_after_next_day=True).file_name(
+        date(2026, 2, 28)
+    ) == "pass_through_EXPORT_20260301.csv"
 
 
 def test_a_daily_query_export_is_standard_csv_and_a_rerun_replaces_it(spark, warehouse, cipher):
-    stored = cipher.encrypt_columns(alerts(spark, (1, "x", "tomorrow"), *((0, "007", text) for text in AWKWARD_TEXTS)), ["act_no"])
+    stored = cipher.encrypt_columns(
+        alerts(spark, (1, "x", "tomorrow"), *((0, "007", text) for text in AWKWARD_TEXTS)), ["act_no"]
+    )
     query = "SELECT act_no, note FROM {list} WHERE table_date >= :start AND table_date < :end"
     for _ in range(2):
         export_query(query, {"list": stored}, [day()], "daily", ["act_no"], cipher, warehouse.exports)
@@ -60,6 +85,8 @@ def test_a_daily_query_export_is_standard_csv_and_a_rerun_replaces_it(spark, war
 
 
 def test_awkward_text_survives_export_and_reading_back(spark, feeds_of):
-    postings = [posting("007", "90000", "A403", "1.5", on=-9 * step, txn_memo=text) for step, text in enumerate(AWKWARD_TEXTS)]
+    postings = [
+        posting("007", "90000", "A403", "1.5", on=-9 * step, txn_memo=text) for step, text in enumerate(AWKWARD_TEXTS)
+    ]
     folder = feeds_of(ledger=postings).folder
     assert_meets_specification(monthly_query_export(spark, folder), "monthly_query_export", folder)

@@ -54,7 +54,10 @@ def test_an_incomplete_batch_is_held_back_with_its_missing_pieces(loader):
 
 def test_no_identifier_is_stored_in_plaintext(loader):
     for file in files_under(loader.warehouse.root.path):
-        text = gzip.decompress(file.read_bytes()).decode() if file.suffix == ".gz" else str(pq.ParquetFile(file).read().to_pylist())
+        if file.suffix == ".gz":
+            text = gzip.decompress(file.read_bytes()).decode()
+        else:
+            text = str(pq.ParquetFile(file).read().to_pylist())
         assert "000000000042" not in text and "A000000001" not in text
 
 
@@ -93,7 +96,9 @@ def test_a_new_feed_needs_only_a_declaration_and_may_bring_its_own_cleaning(spar
     marks = replace(WARNING_FLAGS, feed="marks", extension=".txt", layout=replace(WARNING_LAYOUT, separator=","))
     cleaning = {"marks": [lambda rows: rows.withColumn("warn_date", F.coalesce("warn_date", "table_date"))]}
     loader = FileLoader(warehouse, None, [marks], cleaning=cleaning)
-    loader.load(drop_folder(spark, tmp_path / "feeds", [delivered("A", "marks", "20260301.txt", b"1,,,,,,Y")]), POLL_TIME)
+    loader.load(
+        drop_folder(spark, tmp_path / "feeds", [delivered("A", "marks", "20260301.txt", b"1,,,,,,Y")]), POLL_TIME
+    )
     assert rows_of(loader.read(marks), "act_no", "warn_date") == [("1", MARCH_FIRST)]
 
 

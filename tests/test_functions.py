@@ -33,8 +33,15 @@ def test_compact_date_needs_eight_digits_and_a_real_day(spark):
 
 def test_minute_marks_ignore_seconds_in_both_directions(spark):
     start = datetime(2026, 2, 20, 10, 0, 59)
-    ends = [start.replace(minute=30), start.replace(minute=31, second=0), start.replace(second=0), start.replace(hour=9, minute=59)]
-    marks = evaluate(spark, clock.minute_marks_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", [(start, end) for end in ends])
+    ends = [
+        start.replace(minute=30),
+        start.replace(minute=31, second=0),
+        start.replace(second=0),
+        start.replace(hour=9, minute=59),
+    ]
+    marks = evaluate(
+        spark, clock.minute_marks_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", [(start, end) for end in ends]
+    )
     assert marks == [30, 31, 0, -1]
 
 
@@ -45,7 +52,15 @@ def test_safe_ratio_is_exact(spark, scale):
         return int(abs(hundredths) + Fraction(1, 2)) * (1 if hundredths > 0 else -1) / 100
 
     rng, largest = random.Random(3), Decimal("9999999999999999.99")
-    pairs = [(201, 200), (-201, 200), (1, 8), (-1, 1000000), (largest, "0.01"), (largest / 3, largest), (10**14 - 1, 2 * 10**15)]
+    pairs = [
+        (201, 200),
+        (-201, 200),
+        (1, 8),
+        (-1, 1000000),
+        (largest, "0.01"),
+        (largest / 3, largest),
+        (10**14 - 1, 2 * 10**15),
+    ]
     pairs += [(rng.randint(-3000, 3000), rng.choice([8, 40, 200, -200, 7, 2000])) for _ in range(300)]
     pairs = [(round(Decimal(a), 2), round(Decimal(b), 2)) for a, b in pairs]
     ratios = evaluate(spark, money.safe_ratio("a", "b", scale=scale), "a decimal(18,2), b decimal(18,2)", pairs)
@@ -74,9 +89,14 @@ def test_surrogate_key_takes_null_as_blank(spark):
 
 
 def test_contact_placeholders_become_null(spark):
-    assert evaluate(spark, identity.recorded_phone("v"), "v string", ["0", "9999999999", "", "02X1"]) == [None] * 3 + ["02x1"]
+    assert evaluate(
+        spark, identity.recorded_phone("v"), "v string", ["0", "9999999999", "", "02X1"]
+    ) == [None] * 3 + ["02x1"]
     assert evaluate(spark, identity.recorded_email("v"), "v string", ["N", "n", "A@B"]) == [None, "n", "a@b"]
-    assert evaluate(spark, identity.typed_phone("v"), "v string", ["0912-345 678", "0212345678"]) == ["0912345678", None]
+    assert evaluate(spark, identity.typed_phone("v"), "v string", ["0912-345 678", "0212345678"]) == [
+        "0912345678",
+        None,
+    ]
 
 
 def test_code_sets_may_hold_any_text_or_nothing(spark):

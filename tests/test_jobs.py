@@ -39,7 +39,10 @@ def test_a_failed_morning_resumes_without_redoing_finished_lists(desk_with):
     assert desk.table(catalog.virtual_account_drain).progress.finished() == {day()}
     net_files = files_under(desk.table(catalog.net_ledger).location.path)
 
-    assert rows_of(jobs.run_morning(desk, day(), chosen), "list_name", "row_count") == [("pass_through", 1), ("virtual_account_drain", 0)]
+    assert rows_of(jobs.run_morning(desk, day(), chosen), "list_name", "row_count") == [
+        ("pass_through", 1),
+        ("virtual_account_drain", 0),
+    ]
     assert net_files and files_under(desk.table(catalog.net_ledger).location.path) == net_files
     assert not desk.table(catalog.release_score).exists()
 
@@ -64,7 +67,9 @@ def test_the_morning_does_not_repeat_what_went_out_after_the_last_morning(desk_w
     alerts = jobs.run_evening(desk_with(early_ledger=evening), TODAY.shift(-1))
     assert rows_of(alerts) == [("pass_through_early", day(-1), "sent", "earlyjob")]
 
-    morning = desk_with(early_ledger=evening, ledger=[*drained_day("sent", on=-1, loaded=0), *drained_day("new", on=-1, loaded=0)])
+    morning = desk_with(
+        early_ledger=evening, ledger=[*drained_day("sent", on=-1, loaded=0), *drained_day("new", on=-1, loaded=0)]
+    )
     assert rows_of(morning.run([catalog.pass_through], TODAY)[catalog.pass_through], "act_no") == [("new",)]
 
 

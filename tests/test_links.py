@@ -29,17 +29,23 @@ def test_first_hop_keeps_two_warned_or_only_controlled_sources(feeds_of, warehou
         warning_flags=[warning(name, status_pba_code=name[0]) for name in ("B1", "B2", "C1", "C2")],
         lookup_lists=[listed("partner", f"{5:012d}")],
     )
-    (found,) = Desk(feeds, warehouse, Settings(day(), day())).preview([catalog.first_hop_counterparties], TODAY).values()
+    (found,) = Desk(feeds, warehouse, Settings(day(), day())).preview(
+        [catalog.first_hop_counterparties], TODAY
+    ).values()
     assert rows_of(found, "pattern", "sources") == [("BB", "B_B1/B_B2/C_C1"), ("C", "C_C1"), ("CC", "C_C1/C_C2")]
 
 
 def test_look_backs_include_their_first_day_and_no_more(feeds_of):
     ledger = [payment("A", -on, on, "822") for on in (-29, -30, -89, -90, 1)]
     ledger += [payment(payer, -on, on) for payer in "AB" for on in (-179, -180)]
-    feeds = feeds_of(ledger=ledger, warning_flags=[warning("A", warned=-1), warning("B")], account_changes=[change("A", "1666", 0)])
+    feeds = feeds_of(
+        ledger=ledger, warning_flags=[warning("A", warned=-1), warning("B")], account_changes=[change("A", "1666", 0)]
+    )
     net = with_posting_time(feeds["ledger"])
 
-    assert rows_of(counterparties.partner_bank_referrals(net, feeds["account_changes"], TODAY), "payee") == [(f"{29:012d}",)]
+    assert rows_of(counterparties.partner_bank_referrals(net, feeds["account_changes"], TODAY), "payee") == [
+        (f"{29:012d}",)
+    ]
     history = counterparties.warned_account_history(net, feeds["warning_flags"], TODAY)
     assert rows_of(history, "cpu_date") == [(day(-89),), (day(-30),), (day(-29),)]
     shared = counterparties.shared_counterparties(net, warning_status(feeds["warning_flags"]), day())
@@ -50,7 +56,11 @@ def test_look_backs_include_their_first_day_and_no_more(feeds_of):
 def test_a_shared_phone_is_high_risk_from_a_tenth_marked(spark, feeds_of, holders, high_risk):
     status = warning_status(feeds_of(warning_flags=[warning(number) for number in "012"])["warning_flags"])
     people = spark.range(holders).selectExpr(
-        "string(id) AS act_no", "string(id) AS id", "'0900' AS phone", "string(NULL) AS email", "string(NULL) AS address"
+        "string(id) AS act_no",
+        "string(id) AS id",
+        "'0900' AS phone",
+        "string(NULL) AS email",
+        "string(NULL) AS address",
     )
     flags = bag(contacts.shared_contacts(people, status, day()), "risky_phone", "high_risk_phone", "email_marked")
     assert flags.total() == holders and flags[True, True, 0] == high_risk
@@ -60,7 +70,9 @@ def test_a_transfer_is_listed_on_the_first_marked_day_within_thirty(feeds_of):
     ips = {-41: "too-old", -40: "oldest", -9: "between-marks", -1: "after-last-mark", -10: "127.0.0.1"}
     log = [*(transfer("A", on, ip) for on, ip in ips.items()), transfer("A", -10, "failed", result_flg="1")]
     feeds = feeds_of(channel_log=log, warning_flags=[warning("A", on) for on in (-10, -3, -2)])
-    entries = blacklist.new_blacklist_entries(feeds["channel_log"], warning_status(feeds["warning_flags"]), TODAY.reach_back(20))
+    entries = blacklist.new_blacklist_entries(
+        feeds["channel_log"], warning_status(feeds["warning_flags"]), TODAY.reach_back(20)
+    )
     assert rows_of(entries, "ip", "first_listed") == [("between-marks", day(-3)), ("oldest", day(-10))]
 
 
@@ -71,7 +83,11 @@ def test_screening_ignores_a_transfers_own_entry_and_those_of_the_same_day(spark
     )
     log = feeds_of(channel_log=[transfer("A", -4), transfer("A", 0), transfer("B", 0), transfer("Z", 0)])["channel_log"]
     hits = blacklist.screen_transfers(log, entries, blacklist.listings_by_route(entries))
-    assert rows_of(hits, "act_no", "listed_count", "first_listed") == [("A", 2, day(-3)), ("B", 2, day(-5)), ("Z", 3, day(-5))]
+    assert rows_of(hits, "act_no", "listed_count", "first_listed") == [
+        ("A", 2, day(-3)),
+        ("B", 2, day(-5)),
+        ("Z", 3, day(-5)),
+    ]
 
 
 def test_registries_gain_users_and_only_ips_expire(feeds_of, warehouse):
@@ -84,13 +100,21 @@ def test_registries_gain_users_and_only_ips_expire(feeds_of, warehouse):
     flags = [warning("suspect", on, warned=-2) for on in (-1, 0)]
     feeds = feeds_of(channel_log=log, warning_flags=flags, account_master=[account("newcomer", "X")])
     desk = Desk(feeds, warehouse, Settings(day(-1), day(-1)))
-    devices, ips, activity = desk.run([catalog.risky_device_registry, catalog.risky_ip_registry, catalog.risky_device_activity], TODAY).values()
+    devices, ips, activity = desk.run(
+        [catalog.risky_device_registry, catalog.risky_ip_registry, catalog.risky_device_activity], TODAY
+    ).values()
 
     everyone = "friend,newcomer,suspect"
-    assert rows_of(devices, "device_id", "first_listed", "accounts") == [("old-phone", day(-1), "suspect"), ("phone", day(-1), everyone)]
+    assert rows_of(devices, "device_id", "first_listed", "accounts") == [
+        ("old-phone", day(-1), "suspect"),
+        ("phone", day(-1), everyone),
+    ]
     assert ("stale",) in bag(desk.read(catalog.risky_ip_members, TODAY.shift(-1)), "ip")
     assert rows_of(ips, "ip", "last_used", "accounts", "marked_count") == [("home", day(-1), everyone, 1)]
-    assert rows_of(activity, "device_id", "act_no", "account_count") == [("old-phone", None, 1), ("phone", "newcomer", 2)]
+    assert rows_of(activity, "device_id", "act_no", "account_count") == [
+        ("old-phone", None, 1),
+        ("phone", "newcomer", 2),
+    ]
 
     imported = registries.members_of(ips, "ip")
     assert bag(registries.risky_ip_registry(imported, warning_status(feeds["warning_flags"]), TODAY)) == bag(ips)

@@ -65,13 +65,17 @@ def test_a_rerun_replaces_its_date_only(sync, source):
 def test_synced_sample_notices_encrypt_back_to_what_was_sent(spark, sample_dir):
     again = notice_database_sync(spark, sample_dir).withColumns({name: as_sent(F.col(name)) for name in SENT_ENCRYPTED})
     whole = " AND ".join(f"coalesce(length({name}), 24) = 24" for name in SENT_ENCRYPTED)
-    sent = run_sql(sample_dir, f"FROM alert_notices WHERE try_strptime(notify_date[1:8], '%Y%m%d') IS NOT NULL AND {whole}")
+    sent = run_sql(
+        sample_dir, f"FROM alert_notices WHERE try_strptime(notify_date[1:8], '%Y%m%d') IS NOT NULL AND {whole}"
+    )
     assert bag(again.drop("table_date")) == bag(sent)
 
 
 def test_batches_are_extracted_over_jdbc_by_date_prefix(spark):
     url = "jdbc:derby:memory:notices;create=true"
-    notices = spark.createDataFrame(enumerate(["20260219", " 202602201200", "20260220", "20260221", "x"]), "N int, SENT string")
+    notices = spark.createDataFrame(
+        enumerate(["20260219", " 202602201200", "20260220", "20260221", "x"]), "N int, SENT string"
+    )
     notices.write.option("createTableColumnTypes", "SENT VARCHAR(20)").jdbc(url, "notices")
     days = DateRange(date(2026, 2, 19), date(2026, 2, 20))
     rows = read_jdbc_batches(spark, url, "notices", "sent", days, slices=["N < 2", "N >= 2"])

@@ -50,7 +50,9 @@ def test_nearest_prior_equals_ranking_all_pairs(spark, candidate_count):
         if ranked:
             expected.add((key, ts, *traits, *max(ranked)))
 
-    matched = sequences.nearest_prior(*(spark.createDataFrame(rows, EVENT) for rows in (probes, candidates)), ["key"], "abc")
+    matched = sequences.nearest_prior(
+        *(spark.createDataFrame(rows, EVENT) for rows in (probes, candidates)), ["key"], "abc"
+    )
     found = matched.selectExpr("key", "ts", *"abc", "match.ts AS at", "match.agreement", "match.seq_id")
     assert bag(found) == Counter(expected)
 
@@ -82,7 +84,9 @@ def test_connected_components_equal_union_find(spark):
     found = defaultdict(list)
     for row in graphs.connected_components(spark.createDataFrame(links, "node string, neighbour string")).collect():
         found[row.component].append(row.node)
-    assert sorted(map(sorted, found.values())) == sorted(sorted(ring) for ring in set(ring_of.values()) if len(ring) > 1)
+    assert sorted(map(sorted, found.values())) == sorted(
+        sorted(ring) for ring in set(ring_of.values()) if len(ring) > 1
+    )
 
 
 def test_star_links_stay_linear_in_a_widely_shared_value(spark):
@@ -101,14 +105,18 @@ def test_nearest_sources_equal_relaxing_until_nothing_changes(spark):
                 best[other] = min(best.get(other, offer), offer)
 
     reached = graphs.nearest_sources(
-        spark.createDataFrame(links, "node string, neighbour string"), spark.createDataFrame(zip(sources * 2), "node string")
+        spark.createDataFrame(links, "node string, neighbour string"), spark.createDataFrame(
+            zip(sources * 2), "node string"
+        )
     )
     assert rows_of(reached) == sorted((node, *nearest) for node, nearest in best.items())
 
 
 def test_versions_are_the_same_merged_at_once_or_month_by_month(spark):
     rng, months = random.Random(6), [date(2026, month, 1) for month in range(1, 5)]
-    copies = [(key, month, rng.choice(["x", "x", "", None])) for key in range(80) for month in months if rng.random() < 0.8]
+    copies = [
+        (key, month, rng.choice(["x", "x", "", None])) for key in range(80) for month in months if rng.random() < 0.8
+    ]
     expected = []
     for key, month, value in copies:
         until = dict(zip(months, months[1:])).get(month)
@@ -120,7 +128,9 @@ def test_versions_are_the_same_merged_at_once_or_month_by_month(spark):
     assert bag(merges.merge_versions(None, batches, months, ["key"], ["value"])) == Counter(expected)
     closed, still_open = [], None
     for month in months:
-        merged = merges.merge_versions(still_open, batches.where(F.col("table_date") == month), [month], ["key"], ["value"])
+        merged = merges.merge_versions(
+            still_open, batches.where(F.col("table_date") == month), [month], ["key"], ["value"]
+        )
         closed.append(merged.where("valid_to IS NOT NULL"))
         still_open = merged.where("valid_to IS NULL")
     assert bag(sets.union_all([*closed, still_open])) == Counter(expected)
@@ -134,31 +144,53 @@ def table(spark):
 def test_upserts_and_inserts_treat_null_as_a_key(table):
     old, new = table(("a", "old"), (None, "old"), ("b", "old")), table(("a", "new"), (None, "new"), ("c", "new"))
     assert rows_of(merges.upsert_by_key(old, new, ["key"])) == [(None, "new"), ("a", "new"), ("b", "old"), ("c", "new")]
-    assert rows_of(merges.insert_if_absent(old, new, ["key"])) == [(None, "old"), ("a", "old"), ("b", "old"), ("c", "new")]
+    assert rows_of(merges.insert_if_absent(old, new, ["key"])) == [
+        (None, "old"),
+        ("a", "old"),
+        ("b", "old"),
+        ("c", "new"),
+    ]
 
 
 def test_repeated_and_null_members_neither_add_nor_hide_rows(table):
     rows, members = table(("a", "1"), ("b", "2"), (None, "3")), table(("a", ""), ("a", ""), (None, ""))
     assert rows_of(joins.keep_members(rows, members, ["key"])) == [("a", "1")]
     assert rows_of(joins.drop_members(rows, members, ["key"])) == [(None, "3"), ("b", "2")]
-    assert rows_of(joins.flag_members(rows, members, ["key"], "on"), "key", "on") == [(None, False), ("a", True), ("b", False)]
+    assert rows_of(joins.flag_members(rows, members, ["key"], "on"), "key", "on") == [
+        (None, False),
+        ("a", True),
+        ("b", False),
+    ]
 
 
 def test_the_last_non_null_update_wins(table):
-    base, updates = table(("a", "0"), ("b", "0")), [table(("a", "1"), ("b", "1")), table(("a", "2"), ("b", None), ("c", "2"))]
+    base, updates = table(("a", "0"), ("b", "0")), [
+        table(("a", "1"), ("b", "1")),
+        table(("a", "2"), ("b", None), ("c", "2")),
+    ]
     assert rows_of(joins.overlay_latest(base, updates, ["key"])) == [("a", "2"), ("b", "1")]
     assert rows_of(joins.overlay_latest(base, updates, ["key"], "full"))[-1] == ("c", "2")
 
 
 def test_allowed_prefixes_end_at_a_dot(spark):
-    ips = spark.createDataFrame(zip(["192.0.2.1", "192.0.2.10", "10.1.2.3", "10.11.2.3", "::1", ".5", None]), "ip string")
+    ips = spark.createDataFrame(
+        zip(["192.0.2.1", "192.0.2.10", "10.1.2.3", "10.11.2.3", "::1", ".5", None]), "ip string"
+    )
     allowed = spark.createDataFrame(zip(["192.0.2.1", "10.1", "10.1", "", None]), "entry string")
-    assert rows_of(joins.drop_allowed_ips(ips, allowed)) == [(None,), (".5",), ("10.11.2.3",), ("192.0.2.10",), ("::1",)]
+    assert rows_of(joins.drop_allowed_ips(ips, allowed)) == [
+        (None,),
+        (".5",),
+        ("10.11.2.3",),
+        ("192.0.2.10",),
+        ("::1",),
+    ]
 
 
 def test_group_figures_come_back_on_every_row(table):
     rows = table(("a", "x"), ("a", "x"), ("a", "y"), ("b", None), (None, "y"))
-    rows = aggregates.distinct_in_group(aggregates.any_in_group(rows, ["key"], "value = 'y'", "has_y"), ["key"], "value", "n")
+    rows = aggregates.distinct_in_group(
+        aggregates.any_in_group(rows, ["key"], "value = 'y'", "has_y"), ["key"], "value", "n"
+    )
     assert bag(rows, "key", "has_y", "n") == {("a", True, 2): 3, ("b", False, 0): 1, (None, False, 0): 1}
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.plans import catalog
 from ledgerwatch.workbench import REPORT_DAY, open_desk, previewed
 
@@ -14,10 +15,33 @@ def physical_plan(rows) -> str:
 
 
 @pytest.fixture
-def full_metadata(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def configure(spark):
+    """Sets session options until the end of the test."""
+    changed = []
+
+    def set_options(options):
+        for key, value in options.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_when_its_lookup_is_too_big_to_broadcast(spark, configure, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, -1) AS key", "xxhash64(id) AS load")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], how)
+    joined.collect()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_no_model_uses_a_product_a_single_partition_or_python(spark, data_root, monkeypatch):
@@ -36,7 +60,8 @@ def test_no_model_uses_a_product_a_single_partition_or_python(spark, data_root,
         assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python|Arrow|Pandas", plan), plan
 
 
-def test_a_days_rule_reads_only_its_date_and_columns(spark, sample_dir, full_metadata):
+def test_a_days_rule_reads_only_its_date_and_columns(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 5000})
     plan = physical_plan(previewed(spark, sample_dir, catalog.virtual_account_burst, REPORT_DAY))
     (scan,) = [line for line in plan.splitlines() if "/ledger.parquet" in line]
     assert "GreaterThanOrEqual(table_date,2026-02-20)" in scan and "LessThanOrEqual(table_date,2026-02-20)" in scan

@@ -72,7 +72,11 @@ def pair_cases(cases):
     cases.add("pair-two-large", pairs("pair-two-large", 45100, 45000, late=[12]), {})
     cases.add("pair-listed", pairs("pair-listed", 30100), {}, lookup_lists=[listed("early_listed", "pair-listed")])
     cases.add("pair-no-holder", pairs("pair-no-holder", 30100))
-    for number, time, holder in (("small", "103059", MIGRANT), ("small-late", "103100", MIGRANT), ("small-local", "101000", {})):
+    for number, time, holder in (
+        ("small", "103059", MIGRANT),
+        ("small-late", "103100", MIGRANT),
+        ("small-local", "101000", {}),
+    ):
         cases.add(number, [posting(number, "100059", "A503", 4000), posting(number, time, "A501", -4000)], holder)
 
 
@@ -93,17 +97,27 @@ def probing_cases(cases):
     cases.add("probe-poor", probe("probe-poor", 9000), lookup_lists=[listed("low_income", "probe-poor")] * 2)
     cases.add("probe-no-balance", probe("probe-no-balance", None), MIGRANT)
 
-    for number, debits in (("virtual", [3000, 3000, 2950]), ("virtual-two", [4500] * 2), ("virtual-low", [3000, 3000, 2949])):
+    for number, debits in (
+        ("virtual", [3000, 3000, 2950]),
+        ("virtual-two", [4500] * 2),
+        ("virtual-low", [3000, 3000, 2949]),
+    ):
         out = [posting(number, "110000", "B402", -amount, **VIRTUAL) for amount in debits]
         cases.add(number, [posting(number, "100000", "A403", 10000), *out])
 
 
 def senior_cases(cases):
     def add(number, born="19661231", middle=100000, **feeds):
-        cash = [posting(number, "100000", "A501", -amount, 3000000, on=on) for on, amount in ((-3, 100000), (-2, middle), (-1, 100000))]
+        cash = [
+            posting(number, "100000", "A501", -amount, 3000000, on=on)
+            for on, amount in ((-3, 100000), (-2, middle), (-1, 100000))
+        ]
         cases.add(number, cash, {"birth_date": born, "hand_tel": "0900000000", "email": ""}, **feeds)
 
-    add("senior-hit01", account_changes=[change("senior-hit01", "1610", on, hand_tel=f"09{on + 50}") for on in (-20, -5, 1)])
+    add(
+        "senior-hit01",
+        account_changes=[change("senior-hit01", "1610", on, hand_tel=f"09{on + 50}") for on in (-20, -5, 1)],
+    )
     add("senior-young", born="19670101")
     add("senior-no-such-day", born="19600231")
     add("senior-short", middle=Decimal("99999.99"))
@@ -122,7 +136,15 @@ def release_cases(cases):
         ratios = dict.fromkeys(("out_amt_atm_sum_div_7d_180d", "amt_sum_div_7d_180d", "in_amt_sum_div_7d_180d"), 0.9)
         scored = [{"act_no": number, "table_date": day(-2), "act_fraud_score": model_score, **ratios}]
         control = [listed("last_control", number, memo=memo, event_date=day(-9))]
-        cases.add(number, drained_day(number), holder, account_changes=changes, model_scores=scored, lookup_lists=control, **feeds)
+        cases.add(
+            number,
+            drained_day(number),
+            holder,
+            account_changes=changes,
+            model_scores=scored,
+            lookup_lists=control,
+            **feeds,
+        )
 
     add("release-85", model_score=70)
     add("release-80", second_on=-2, model_score=69.9)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.periods import DateRange
-from ledgerwatch.storage import materialize, scratch_folder
+from ledgerwatch.session import side_by_side
+from ledgerwatch.storage import materialize, scratch_folder, scratch_scope
 from tests.support import day, files_under, rows_of
 
 THREE_DAYS = DateRange(day(-2), day())
@@ -71,7 +72,9 @@ def test_only_the_named_partitions_are_replaced_whatever_their_names(warehouse,
 
 def test_retention_empties_whole_old_months_without_rewriting_the_rest(warehouse, dated):
     table = warehouse.table("long")
-    table.write_batch(dated((-60, "december", 1), (-20, "january", 1), (-19, "february", 1)), DateRange(day(-60), day()))
+    table.write_batch(
+        dated((-60, "december", 1), (-20, "january", 1), (-19, "february", 1)), DateRange(day(-60), day())
+    )
     february = files_under(table.folder(day(-19)).path)
     for _ in range(2):
         table.apply_retention(date(2028, 1, 1), years=2)
@@ -94,6 +97,17 @@ def test_scratch_copies_go_to_the_shared_checkpoint_folder(spark):
     assert all(str(Path(shared.removeprefix("file:"))) in file for file in copy.inputFiles())
 
 
+def test_a_scope_gives_back_its_own_scratch_space_and_no_other(spark):
+    def exists(rows):
+        return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    before = materialize(spark.range(3), "test")
+    with scratch_scope(spark):
+        (within,) = side_by_side(spark, [lambda: materialize(spark.range(3), "test")])
+        assert exists(within)
+    assert exists(before) and not exists(within) and exists(materialize(spark.range(3), "test"))
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
