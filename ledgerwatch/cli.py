@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, SenderCipher
-from ledgerwatch.ingest.files import FileLoader
+from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
 from ledgerwatch.ingest.notices import NoticeSync
 from ledgerwatch.ingest.release import ReleasedFeeds, release_batch
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.plans import jobs
-from ledgerwatch.plans.catalog import MODELS
+from ledgerwatch.plans.catalog import MODELS, ip_payee_blacklist
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import export_query
 from ledgerwatch.plans.model import Keep, Model
@@ -28,11 +28,28 @@ from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.sources.database import read_jdbc_batches
 from ledgerwatch.sources.landing import scan_drop_folder
 from ledgerwatch.sources.layouts import DELIVERIES
+from ledgerwatch.storage import Location
+from ledgerwatch.streaming.arrivals import LandingStream
+from ledgerwatch.streaming.ledgers import NetLedgerStream, PassThroughStream
+from ledgerwatch.streaming.pairs import CashoutPairStream
+from ledgerwatch.streaming.screening import BlacklistScreen
+from ledgerwatch.streaming.settling import StableBatchStream
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, read_arrivals
 
 Command = Callable[[Desk, argparse.Namespace], DataFrame | None]
 
 _SUMMARY_ROWS = 500
 
+# The feeds that each streaming job reads, and how to set it up for a desk.
+_STREAMS = {
+    "landing": (["landing_files"], lambda desk: LandingStream(FileLoader(desk.warehouse, desk.cipher))),
+    "notices": (["alert_notices"], lambda desk: StableBatchStream(desk.warehouse)),
+    "net-ledger": (["ledger"], lambda desk: NetLedgerStream(desk.warehouse)),
+    "pass-through": (["ledger", "early_ledger"], lambda desk: PassThroughStream(desk.warehouse)),
+    "pairs": (["early_ledger"], lambda desk: CashoutPairStream(desk.warehouse)),
+    "screen": (["channel_log"], lambda desk: BlacklistScreen(desk.warehouse, desk.read(ip_payee_blacklist, ALL_DAYS))),
+}
+
 
 def configured_desk(spark: SparkSession, config_file: Path) -> Desk:
     """The desk that a JSON file describes with ``feeds``, ``warehouse``, the two start dates and ``parameters``."""
@@ -55,13 +72,26 @@ def _stored_model(name: str) -> Model:
     return MODELS[name]
 
 
+def _drop_folder(desk: Desk, args: argparse.Namespace) -> tuple[DataFrame, datetime]:
+    files = scan_drop_folder(desk.spark, args.drop_folder) if args.drop_folder else desk.feeds["landing_files"]
+    return files, args.poll_time or _now(desk.spark)
+
+
+def _now(spark: SparkSession) -> datetime:
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def poll(desk: Desk, args: argparse.Namespace) -> DataFrame:
+    """Tell which feeds and dates have batches that became ready since the last poll."""
+    files, poll_time = _drop_folder(desk, args)
+    return poll_drop_folder(files, desk.warehouse, poll_time).where("is_new").groupBy("feed", "batch_date").count()
+
+
 def load(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Load the complete batches of some dates from the drop folder, and release them to the models."""
     deliveries = [delivery for delivery in DELIVERIES if not args.feed or delivery.feed in args.feed]
-    files = scan_drop_folder(desk.spark, args.drop_folder) if args.drop_folder else desk.feeds["landing_files"]
-    poll_time = args.poll_time or desk.spark.sql("SELECT localtimestamp()").first()[0]
     loader = FileLoader(desk.warehouse, desk.cipher, deliveries)
-    loader.load(files, poll_time, _days(args))
+    loader.load(*_drop_folder(desk, args), _days(args))
     for delivery in deliveries:
         for day in loader.table(delivery).dates(_days(args)):
             release_batch(loader, delivery, day)
@@ -114,6 +144,17 @@ def retention(desk: Desk, args: argparse.Namespace) -> None:
         desk.warehouse.table(name).apply_retention(args.date, args.years)
 
 
+def stream(desk: Desk, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files under <inbox>/<feed>, from where it last stopped."""
+    feeds, job_for = _STREAMS[args.job]
+    job, inbox = job_for(desk), Location(desk.spark, args.inbox)
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else UNTIL_CAUGHT_UP
+    started = _now(desk.spark)
+    job.start(*(read_arrivals(inbox, feed) for feed in feeds), trigger=trigger).awaitTermination()
+    if isinstance(job, StableBatchStream):
+        job.release_before(started)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwatch", description="Account-fraud analytics on Spark.")
     parser.add_argument("--config", type=Path, required=True, help="JSON file with the folders and start dates")
@@ -128,10 +169,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--until", type=date.fromisoformat, help="the last date, for a range")
         return sub
 
-    sub = command(load, ranged=True)
-    sub.add_argument("--feed", action="append", choices=[delivery.feed for delivery in DELIVERIES])
-    sub.add_argument("--drop-folder", help="read <site>/<feed>/<file> here instead of the landing_files table")
-    sub.add_argument("--poll-time", type=datetime.fromisoformat, help="the time of the poll; now by default")
+    polling, loading = command(poll, dated=False), command(load, ranged=True)
+    loading.add_argument("--feed", action="append", choices=[delivery.feed for delivery in DELIVERIES])
+    for sub in (polling, loading):
+        sub.add_argument("--drop-folder", help="read <site>/<feed>/<file> here instead of the landing_files table")
+        sub.add_argument("--poll-time", type=datetime.fromisoformat, help="the time of the poll; now by default")
 
     sub = command(sync_notices, ranged=True)
     sub.add_argument("--jdbc", metavar="TABLE", help="read this database table instead of the alert_notices feed")
@@ -158,6 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(retention)
     sub.add_argument("--table", action="append", required=True)
     sub.add_argument("--years", type=int, default=2)
+
+    sub = command(stream, dated=False)
+    sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("--inbox", required=True)
+    sub.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default it stops once caught up")
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -38,7 +39,7 @@ class DateRange:
 
     @classmethod
     def month(cls, day: date) -> DateRange:
-        return cls(month_start(day), add_days(month_start(day, 1), -1))
+        return cls(month_start(day), day.replace(day=calendar.monthrange(day.year, day.month)[1]))
 
     @classmethod
     def month_to_date(cls, day: date) -> DateRange:

@@ -82,6 +82,11 @@ def write_exports(desk: Desk, exports: Iterable[CsvExport | TextExport], days: D
     side_by_side(desk.spark, [partial(export.write, desk, days) for export in exports])
 
 
+def _day_after(day: date) -> str:
+    """Feeds use 9999-12-31 for "never". Spark's calendar goes on after it, unlike Python's."""
+    return "10000-01-01" if day == date.max else str(add_days(day, 1))
+
+
 def export_query(
     query: str,
     tables: Mapping[str, DataFrame],
@@ -98,7 +103,8 @@ def export_query(
     period_of = {"daily": DateRange.day, "monthly": DateRange.month}[period]
 
     def export(days: DateRange) -> None:
-        rows = folder.spark.sql(query, {"start": days.first, "end": add_days(days.last, 1)}, **tables)
+        bounds = {"start": F.expr(f"DATE'{days.first}'"), "end": F.expr(f"DATE'{_day_after(days.last)}'")}
+        rows = folder.spark.sql(query, bounds, **tables)
         export_csv_folder(cipher.decrypt_columns(rows, decrypt), folder / f"period={days.first}")
 
     side_by_side(folder.spark, [partial(export, days) for days in dict.fromkeys(map(period_of, dates))])

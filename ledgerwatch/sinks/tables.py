@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -81,17 +81,19 @@ class Table:
     def write_batch(self, rows: DataFrame, days: DateRange, finish: Step | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. A date that has no rows any more ends up empty.
 
-        ``finish`` is costly work on single rows, such as encryption. It runs once they are evenly spread.
+        Rows of other dates are ignored. ``finish`` is costly work on single rows, such as encryption, and
+        runs once they are evenly spread.
         """
         arranged = self._arranged(rows, days)
-        self._replace(finish(arranged) if finish else arranged, [self.folder(day) for day in self.dates(days)])
+        self._replace(finish(arranged) if finish else arranged, list(self._partitions(days).values()))
 
     def write_partitions(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` reach, without a shuffle, and empty the others in ``partitions``."""
         earlier = []
         if partitions is not None and self.dates():
-            keys = partitions.select(*self.partition_by).distinct().collect()
-            earlier = list(_existing(self.location, {tuple(map(str, key)) for key in keys}))
+            keys = [tuple(key) for key in partitions.select(*self.partition_by).distinct().collect()]
+            stored = self._partitions(DateRange.spanning(key[0] for key in keys))
+            earlier = [stored[key] for key in keys if key in stored]
         self._replace(rows, earlier)
 
     def upsert(self, rows: DataFrame, days: DateRange, keys: Sequence[str]) -> None:
@@ -107,6 +109,17 @@ class Table:
         expired = DateRange(date.min, add_days(month_start(run_date, 1 - 12 * years), -1))
         self._empty([folder for folder in map(self.folder, self.dates(expired)) if folder.visible_names()])
 
+    def _partitions(self, days: DateRange) -> dict[tuple, Location]:
+        """The innermost partition folders of some dates, by their values."""
+        found = {(day,): self.folder(day) for day in self.dates(days)}
+        for _ in self.partition_by[1:]:
+            found = {
+                (*key, _partition_value(name)): folder / name
+                for key, folder in found.items()
+                for name in folder.visible_names()
+            }
+        return found
+
     def _merge(self, merge: Callable[..., DataFrame], rows: DataFrame, days: DateRange, keys: Sequence[str]) -> None:
         merged = merge(self.read(days), rows, keys) if self.dates(days) else rows
         self._replace(self._arranged(merged, days), [])
@@ -151,14 +164,9 @@ class ArchiveTable(Table):
     options = {**CSV_OPTIONS, "compression": "gzip", "nullValue": r"\N"}
 
 
-def _existing(folder: Location, keys: set[tuple[str, ...]]) -> Iterator[Location]:
-    """The partition folders below ``folder`` that belong to one of the keys."""
-    below: dict[str, set[tuple[str, ...]]] = {}
-    for first, *rest in keys:
-        below.setdefault(first or _BLANK_PARTITION, set()).add(tuple(rest))
-    for name in folder.visible_names():
-        if rests := below.get(unquote(name.partition("=")[2])):
-            yield from [folder / name] if rests == {()} else _existing(folder / name, rests)
+def _partition_value(folder_name: str) -> str:
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == _BLANK_PARTITION else value
 
 
 class Warehouse:

@@ -37,7 +37,7 @@ def net_arrivals(batches: DataFrame, recent: Table) -> tuple[DataFrame, DateRang
 
 @dataclass(frozen=True)
 class NetLedgerStream:
-    """Keeps the stored net ledger current as batches arrive in order of their date."""
+    """Keeps the stored net ledger current as batches arrive in date order. The jobs then find it finished."""
 
     warehouse: Warehouse
     name: str = "net_ledger"
@@ -52,6 +52,7 @@ class NetLedgerStream:
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         net, days = net_arrivals(batches, self.warehouse.table(f"state/{self.name}/recent"))
         self.table.upsert(net, days, ["seq_id"])
+        self.table.progress.finish(days)
 
 
 @dataclass(frozen=True)

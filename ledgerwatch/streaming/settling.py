@@ -53,7 +53,7 @@ def stable_batches(polls: DataFrame) -> DataFrame:
     )
     settled = pick_per_key(quiet, ["batch_date"], ["released_at"], lowest=True)
     # One row per calendar day is left, so this window needs no partitioning.
-    this_and_later = Window.partitionBy(F.col("batch_date").isNull()).orderBy(F.desc("batch_date"))
+    this_and_later = Window.orderBy(F.desc("batch_date"))
     return (
         settled.withColumn("is_first", F.col("released_at") == F.min("released_at").over(this_and_later))
         .where("is_first")
@@ -87,6 +87,8 @@ class StableBatchStream:
 
     def release_before(self, now: datetime) -> None:
         """Decide the polls before ``now``. Call this when the stream is caught up and the source has gone quiet."""
+        if not self._counts.exists():
+            return
         polls = summarize(self._counts.read(), ["batch_date", "poll"], new_rows=F.sum("new_rows"))
         due = stable_batches(polls).where(f"released_at < TIMESTAMP_NTZ'{now}'")
         self.released.insert_absent(due, ALL_DAYS, ["batch_date"])

@@ -26,6 +26,7 @@ def _damaged(column: str, value, another, rng: random.Random):
         options += [value.replace(minute=value.minute // 5 * 5, second=0, microsecond=rng.choice([0, 1]))]
     elif isinstance(value, date):
         options += [value + timedelta(days=rng.choice([-4, -3, -1, 1, 2]))] * 2
+        options += [] if column in _NEVER_NULL else [rng.choice([date.min, date(1900, 1, 1), date.max])]
     elif isinstance(value, Decimal):
         options += [value + Decimal("0.99"), -value, Decimal(0)]
     return rng.choice(options)
