@@ -5,6 +5,8 @@ A decision tree's leaves are exactly what the rules use: ranges on a few figures
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -31,28 +33,31 @@ def cashout_examples(flows: DataFrame, warnings: DataFrame) -> DataFrame:
     return labelled.select(*MEASURES, F.expr("lead_days IS NOT NULL AS warned"), holdout_split().alias("split"))
 
 
-def learn_bands(examples: DataFrame, max_depth: int = 5, min_warned: int = 5, min_lift: float = 2.0) -> list[Band]:
-    """Bands, best first, in which warned days are at least ``min_lift`` times as common as among all examples.
+def _assured_rate(hits: int, days: int, z: float = 2.5) -> float:
+    """The lower end of Wilson's interval for a rate. It keeps a few lucky days from passing as a band."""
+    return (hits + z * z / 2 - z * math.sqrt(hits * (days - hits) / days + z * z / 4)) / (days + z * z)
+
 
-    Each is a leaf drawn tight around its warned days, in the form that the rules take as ``bands``.
-    Only the leaves' totals are fetched, of which there are ``2 ** max_depth`` at most.
+def learn_bands(examples: DataFrame, max_depth: int = 5, min_days: int = 5, min_lift: float = 2.0) -> list[Band]:
+    """Bands in which warned days are assuredly ``min_lift`` times as common as overall, best first.
+
+    If none is, the best one alone is proposed. Each is a leaf drawn tight around its warned days, in the
+    form that the rules take as ``bands``. Only the totals of the ``2 ** max_depth`` leaves are fetched.
     """
-    if examples.isEmpty():
+    if examples.where("warned").isEmpty():
         return []
     vectors = examples.withColumns(
         {"features": array_to_vector(F.array(*MEASURES).cast("array<double>")), "label": F.col("warned").cast("double")}
     )
-    tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_warned, leafCol="leaf", seed=0)
+    tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_days, leafCol="leaf", seed=0)
     extents = {name: f"array(min(IF(warned, {name}, NULL)), max(IF(warned, {name}, NULL)))" for name in MEASURES}
     placed = tree.fit(vectors).transform(vectors)
-    leaves = summarize(placed, ["leaf"], days=F.count("*"), hits=count_where("warned"), **extents)
-    leaves = sorted(leaves.collect(), key=lambda leaf: (-leaf.hits / leaf.days, -leaf.hits, leaf.leaf))
-    base_rate = sum(leaf.hits for leaf in leaves) / sum(leaf.days for leaf in leaves)
-    return [
-        {name: tuple(leaf[name]) for name in MEASURES}
-        for leaf in leaves
-        if leaf.hits >= max(min_warned, min_lift * base_rate * leaf.days)
-    ]
+    leaves = summarize(placed, ["leaf"], days=F.count("*"), hits=count_where("warned"), **extents).collect()
+
+    bar = min_lift * sum(leaf.hits for leaf in leaves) / sum(leaf.days for leaf in leaves)
+    best, *others = sorted(leaves, key=lambda leaf: (-_assured_rate(leaf.hits, leaf.days), leaf.leaf))
+    chosen = [best, *(leaf for leaf in others if _assured_rate(leaf.hits, leaf.days) >= bar)]
+    return [{name: tuple(leaf[name]) for name in MEASURES} for leaf in chosen]
 
 
 def band_report(examples: DataFrame, bands: list[Band]) -> DataFrame:

@@ -11,10 +11,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.aggregates import distinct_rows, summarize
+from ledgerwatch.operators.aggregates import distinct_rows, pick_per_key, summarize
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.storage import materialize, scratch_folder
 
+_LONGEST_SHORTCUT = 1 << 24
+
 
 def star_links(holders: DataFrame, value: Sequence[str]) -> DataFrame:
     """Link each ``node`` that holds a value to the value's smallest holder: as connected as all pairs, but linear."""
@@ -59,21 +61,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def _follow(reached: DataFrame, links: DataFrame) -> DataFrame:
+    return join_lookup(links, reached, ["node"]).selectExpr("neighbour AS node", "hops + length AS hops", "origin")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Join shortcuts end to end. At most one leads into any node, so their number cannot grow."""
+    before = shortcuts.selectExpr("node AS start", "neighbour AS node")
+    joined = join_lookup(shortcuts.where(f"length < {_LONGEST_SHORTCUT}"), before, ["node"])
+    return materialize(joined.selectExpr("start AS node", "neighbour", "2 * length AS length"), "shortcuts")
+
+
+def nearest_sources(links: DataFrame, sources: DataFrame, plain_steps: int = 10) -> DataFrame:
     """Each ``node`` reachable from the sources, with the fewest ``hops`` and the smallest source at that distance.
 
-    The search is breadth first, and each step writes only the nodes that it newly reached.
+    The search is breadth first, and each step writes only the nodes whose answer it improved. If it
+    outlasts ``plain_steps``, it is probably walking down long chains, so it also takes shortcuts that
+    double in length every step. They stand for real paths, and the search still corrects any detour.
     """
     spark = links.sparkSession
-    links = materialize(links.where("node <> neighbour").distinct(), "links")
+    links = materialize(links.where("node <> neighbour").distinct(), "links").withColumn("length", F.lit(1))
+    shortcuts = pick_per_key(links, ["neighbour"], ["node"])
     folder = scratch_folder(spark, "reached")
-    found = distinct_rows(sources, "node").withColumn("origin", F.col("node"))
-    for hops in count():
-        level = found.select("node", F.lit(hops).alias("hops"), "origin")
-        level.write.parquet((folder / str(hops)).path)
-        reader = spark.read.schema(level.schema).option("recursiveFileLookup", True)
-        frontier, reached = reader.parquet((folder / str(hops)).path), reader.parquet(folder.path)
+    improved = distinct_rows(sources, "node").selectExpr("node", "0 AS hops", "node AS origin")
+    for step in count():
+        improved.write.parquet((folder / str(step)).path)
+        reader = spark.read.schema(improved.schema).option("recursiveFileLookup", True)
+        frontier, reached = reader.parquet((folder / str(step)).path), reader.parquet(folder.path)
         if frontier.isEmpty():
-            return reached
-        onward = links.join(frontier, "node").selectExpr("neighbour AS node", "origin")
-        found = summarize(onward, ["node"], origin=F.min("origin")).join(reached, "node", "left_anti")
+            return _nearest(reached)
+        offers = _follow(frontier, links)
+        if step >= plain_steps:
+            shortcuts = _doubled(shortcuts)
+            offers = offers.unionByName(_follow(reached, shortcuts))
+        known = reached.selectExpr("node AS known_node", "struct(hops, origin) AS known")
+        no_better = F.expr("node = known_node AND known <= struct(hops, origin)")
+        improved = _nearest(offers).join(known, no_better, "left_anti")
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    return pick_per_key(reached, ["node"], ["hops", "origin"], lowest=True)

@@ -94,8 +94,10 @@ def test_star_links_stay_linear_in_a_widely_shared_value(spark):
     assert graphs.star_links(holders, ["value"]).count() == 2000
 
 
-def test_nearest_sources_equal_relaxing_until_nothing_changes(spark):
+@pytest.mark.parametrize("plain_steps", [0, 10])
+def test_nearest_sources_equal_relaxing_until_nothing_changes(spark, plain_steps):
     names, links = random_graph(5)
+    links += [(names[25], names[13]), (names[14], names[17]), *zip(names[130:400], names[399:129:-1][7:])]
     sources = [names[12], names[26], names[30], *names[100:130]]
     best = {source: (0, source) for source in sources}
     for _ in names:
@@ -104,14 +106,17 @@ def test_nearest_sources_equal_relaxing_until_nothing_changes(spark):
                 offer = (best[one][0] + 1, best[one][1])
                 best[other] = min(best.get(other, offer), offer)
 
-    reached = graphs.nearest_sources(
-        spark.createDataFrame(links, "node string, neighbour string"), spark.createDataFrame(
-            zip(sources * 2), "node string"
-        )
-    )
+    graph = spark.createDataFrame(links, "node string, neighbour string")
+    reached = graphs.nearest_sources(graph, spark.createDataFrame(zip(sources * 2), "node string"), plain_steps)
     assert rows_of(reached) == sorted((node, *nearest) for node, nearest in best.items())
 
 
+def test_a_chain_of_a_thousand_links_is_followed_to_its_end(spark):
+    chain = spark.range(1000).selectExpr("id AS node", "id + 1 AS neighbour")
+    reached = graphs.nearest_sources(chain, chain.where("node = 0"), plain_steps=1)
+    assert rows_of(reached) == [(node, node, 0) for node in range(1001)]
+
+
 def test_versions_are_the_same_merged_at_once_or_month_by_month(spark):
     rng, months = random.Random(6), [date(2026, month, 1) for month in range(1, 5)]
     copies = [
