@@ -133,15 +133,16 @@ def backfill(desk: Desk, args: argparse.Namespace) -> DataFrame:
 
 def export(desk: Desk, args: argparse.Namespace) -> None:
     """Export a query on warehouse tables for each day or month of a range."""
-    tables = {name.replace("/", "_"): desk.warehouse.table(name).read() for name in args.table}
+    tables = {name.replace("/", "_"): desk.warehouse.existing_table(name).read() for name in args.table}
     query = args.sql_file.read_text(encoding="utf-8")
     export_query(query, tables, _days(args), args.period, args.decrypt, desk.cipher, desk.warehouse.exports / args.name)
 
 
 def retention(desk: Desk, args: argparse.Namespace) -> None:
-    """Expire the old months of some warehouse tables."""
+    """Expire the old months of some warehouse tables, and print the folders that can now be purged."""
     for name in args.table:
-        desk.warehouse.table(name).apply_retention(args.date, args.years)
+        for folder in desk.warehouse.existing_table(name).apply_retention(args.date, args.years):
+            print(folder.path)
 
 
 def stream(desk: Desk, args: argparse.Namespace) -> None:

@@ -24,6 +24,13 @@ CASH = _codes("A501 B505")
 OUTFLOW = TRANSFER_OUT | ATM | {"1506"}
 MACHINE = _codes("A501 A502 A503 B505 B415")
 
+# The function code and memo of a test deposit, the code of credits that the virtual-account rules leave out,
+# and the posting type that the first-hop list leaves out.
+PROBE_DEPOSIT = "1226"
+PROBE_MEMO = "A"
+UNCOUNTED_CREDIT = "1419"
+UNTRACED_TYPE = "10"
+
 # The control list counts slightly different inflows and transfers.
 CONTROL_INFLOW = INFLOW - {"E476"} | _codes("1438 14X7 14X1 B418")
 CONTROL_TRANSFER = TRANSFER_OUT - _codes("14H3 14H5 14H6 14H7 E470 E476") | _codes("D462 D463")

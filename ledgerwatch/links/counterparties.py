@@ -42,7 +42,8 @@ def _hops(net: DataFrame, day: date) -> DataFrame:
 
 def first_hop_links(net: DataFrame, status: DataFrame, day: date) -> DataFrame:
     """Each distinct ``counterparty``, ``direction`` and warned or controlled ``source`` account, with its status."""
-    transfers = _hops(net, day).where("txn_type <> '10'").where(~F.col("txn_name").eqNullSafe(codes.PASSBOOK_MOVE))
+    is_traced = (F.col("txn_type") != codes.UNTRACED_TYPE) & ~F.col("txn_name").eqNullSafe(codes.PASSBOOK_MOVE)
+    transfers = _hops(net, day).where(is_traced)
     return (
         join_lookup(transfers, _restricted(status, day).select("act_no", "status"), ["act_no"])
         .selectExpr(

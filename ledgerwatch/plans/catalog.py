@@ -10,6 +10,7 @@ from ledgerwatch.plans.model import (
     Input,
     Keep,
     Model,
+    all_stored,
     day_before,
     eve_of_first,
     looking_back,
@@ -185,7 +186,7 @@ ip_payee_blacklist = _model(
     ["channel_log", status],
     keep=Keep.INSERT_ABSENT,
     keys=tuple(blacklist.ENTRY),
-    previous=whenever_loaded,
+    previous=all_stored,
     cumulative=True,
 )
 blacklisted_ip_transfers = _model(

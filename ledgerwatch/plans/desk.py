@@ -19,7 +19,7 @@ from ledgerwatch.functions.crypto import Cipher, encrypted_columns
 from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all
-from ledgerwatch.periods import NO_DAYS, DateRange
+from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange
 from ledgerwatch.plans.catalog import MODELS
 from ledgerwatch.plans.model import Keep, Model, so_far
 from ledgerwatch.settings import Settings
@@ -77,7 +77,7 @@ class Desk:
     def lifetime(self, model: Model) -> DateRange:
         """The dates for which a model exists."""
         if model.batches_of:
-            return DateRange(date.min, date.max)
+            return ALL_DAYS
         return DateRange(self.settings.watchlist_start if model.watchlist else self.settings.history_start, date.max)
 
 

@@ -38,6 +38,10 @@ def whenever_loaded(days: DateRange) -> DateRange:
     return ALL_DAYS
 
 
+def all_stored(days: DateRange) -> DateRange:
+    return ALL_DAYS
+
+
 def looking_back(days_before: int) -> Reach:
     return lambda days: days.reach_back(days_before)
 

@@ -16,7 +16,7 @@ from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.sources.feeds import list_entries
 
-IS_PROBE = "func_code = '1226' AND txn_amt = 1 AND txn_memo = 'A'"
+IS_PROBE = f"func_code = '{codes.PROBE_DEPOSIT}' AND txn_amt = 1 AND txn_memo = '{codes.PROBE_MEMO}'"
 
 
 def micro_reversals(

@@ -16,7 +16,7 @@ BURST_BAND = {"virtual_out_count": (3, None), "out_ratio": (0.90, None)}
 DRAIN_BAND = {"virtual_count": (1, None), "closing": (None, 3000), "out_ratio": (0.90, None)}
 
 _IS_VIRTUAL = f"bnk_id = '{codes.VIRTUAL_ACCOUNT_BANK}' AND is_102_act = '1'"
-_IS_INCOME = "is_large AND is_credit AND func_code <> '1419'"
+_IS_INCOME = f"is_large AND is_credit AND func_code <> '{codes.UNCOUNTED_CREDIT}'"
 
 
 def virtual_account_burst(net: DataFrame, days: DateRange, band: Band = BURST_BAND) -> DataFrame:

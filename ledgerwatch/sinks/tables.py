@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.merges import insert_if_absent, upsert_by_key
-from ledgerwatch.periods import ALL_DAYS, DateRange, add_days, month_start
+from ledgerwatch.periods import ALL_DAYS, DateRange, month_start
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.progress import Progress
 from ledgerwatch.storage import Location, scratch_folder
@@ -31,6 +31,8 @@ CSV_OPTIONS = {
 }
 """Standard CSV, in which quotes, line breaks and edge whitespace survive both writing and reading."""
 
+_DESCRIPTION = "_table.json"
+_KEPT_FROM = "_kept_from_"
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -50,19 +52,20 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.date_column = self.partition_by[0]
         self.progress = Progress(location / "_progress")
-        self._schema_file = location / "_schema.json"
+        self._description = location / _DESCRIPTION
+        self._created_here = False
 
     def exists(self) -> bool:
-        return self._schema_file.exists()
+        return self._description.exists()
 
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._schema_file.read_text()))
+        return StructType.fromJson(json.loads(self._description.read_text())["schema"])
 
     def dates(self, days: DateRange = ALL_DAYS) -> list[date]:
-        """The dates that have a partition, emptied ones included."""
-        prefix = f"{self.date_column}="
-        names = (name for name in self.location.names() if name.startswith(prefix))
-        return [day for name in names if (day := date.fromisoformat(name.removeprefix(prefix))) in days]
+        """The unexpired dates that have a partition, emptied ones included."""
+        names = self.location.names()
+        kept_from = max(_dates_after(_KEPT_FROM, names), default=date.min)
+        return [day for day in _dates_after(f"{self.date_column}=", names) if day in days and day >= kept_from]
 
     def folder(self, day: date) -> Location:
         return self.location / f"{self.date_column}={day}"
@@ -104,10 +107,20 @@ class Table:
         """Within ``days``, add only the rows whose keys are not stored yet."""
         self._merge(insert_if_absent, rows, days, keys)
 
-    def apply_retention(self, run_date: date, years: int = 2) -> None:
-        """Empty the month that lies ``years`` before the run date's, and all before it. The rest is not touched."""
-        expired = DateRange(date.min, add_days(month_start(run_date, 1 - 12 * years), -1))
-        self._empty([folder for folder in map(self.folder, self.dates(expired)) if folder.visible_names()])
+    def apply_retention(self, run_date: date, years: int = 2) -> list[Location]:
+        """Expire the month that lies ``years`` before the run date's, and all before it. The rest is not touched.
+
+        Expired dates are never read again. Their files are removed if this run created the table.
+        Otherwise a mistyped date could destroy years of data, so the folders are returned for an operator to purge.
+        """
+        kept_from = month_start(run_date, 1 - 12 * years)
+        (self.location / f"{_KEPT_FROM}{kept_from}").write_text("")
+        stored = _dates_after(f"{self.date_column}=", self.location.names())
+        expired = [self.folder(day) for day in stored if day < kept_from and self.folder(day).visible_names()]
+        if not self._created_here:
+            return expired
+        self._empty(expired)
+        return []
 
     def _partitions(self, days: DateRange) -> dict[tuple, Location]:
         """The innermost partition folders of some dates, by their values."""
@@ -137,13 +150,18 @@ class Table:
 
     def _declare(self, schema: StructType) -> None:
         """Record the schema. Columns may be added, but a stored one can't change type or stop being encrypted."""
-        stored = self.schema() if self.exists() else StructType()
+        if self.exists():
+            stored = self.schema()
+        elif self.location.visible_names():
+            raise ValueError(f"{self.location.path} holds other data, and will not be written to.")
+        else:
+            stored, self._created_here = StructType(), True
         if changed := [field.name for field in stored if field not in schema.fields]:
             raise ValueError(f"The rows do not fit the stored columns {changed} of {self.location.path}.")
         if len(schema) > len(stored):
-            draft = self.location / "_schema.draft"
-            draft.write_text(schema.json())
-            draft.publish_as(self._schema_file)
+            draft = self.location / f"{_DESCRIPTION}.draft"
+            draft.write_text(json.dumps({"partition_by": self.partition_by, "schema": schema.jsonValue()}))
+            draft.publish_as(self._description)
 
     def _empty(self, folders: list[Location]) -> None:
         """Overwrite partitions with no rows. Being partitioned, that write leaves no data file behind."""
@@ -164,6 +182,10 @@ class ArchiveTable(Table):
     options = {**CSV_OPTIONS, "compression": "gzip", "nullValue": r"\N"}
 
 
+def _dates_after(prefix: str, names: list[str]) -> list[date]:
+    return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+
 def _partition_value(folder_name: str) -> str:
     value = unquote(folder_name.partition("=")[2])
     return "" if value == _BLANK_PARTITION else value
@@ -186,5 +208,12 @@ class Warehouse:
     def table(self, name: str, partition_by: Sequence[str] = ("table_date",)) -> Table:
         return Table(self.root / name, partition_by)
 
+    def existing_table(self, name: str) -> Table:
+        """A stored table, however it is partitioned."""
+        description = self.root / name / _DESCRIPTION
+        if not description.exists():
+            raise ValueError(f"There is no table {name} in {self.root.path}.")
+        return self.table(name, json.loads(description.read_text())["partition_by"])
+
     def archive(self, name: str, partition_by: Sequence[str] = ("table_date",)) -> Table:
         return ArchiveTable(self.root / "archive" / name, partition_by)

@@ -37,10 +37,7 @@ def scan_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def by_feed(deliveries: Sequence[Delivery], value: Callable[[Delivery], Column]) -> Column:
     """A value that depends on the row's ``feed``; null for other feeds."""
-    cases = F
-    for delivery in deliveries:
-        cases = cases.when(F.col("feed") == delivery.feed, value(delivery))
-    return cases
+    return F.coalesce(*(F.when(F.col("feed") == delivery.feed, value(delivery)) for delivery in deliveries))
 
 
 def _expected_pieces(deliveries: Sequence[Delivery]) -> Column:

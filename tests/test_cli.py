@@ -58,8 +58,7 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
     (exported,) = files_under(tmp_path / "warehouse/exports/active/period=2026-02-01")
     assert exported.read_text(encoding="utf-8-sig") == "act_no\n000000000042\n"
 
-    run("retention 2028-03-01 --table feeds/ledger")
-    assert not files_under(tmp_path / "warehouse/feeds/ledger")
+    assert run("retention 2028-03-01 --table feeds/ledger").endswith("feeds/ledger/table_date=2026-03-01\n")
 
 
 @pytest.mark.parametrize(

@@ -193,8 +193,8 @@ def test_allowed_prefixes_end_at_a_dot(spark):
 
 def test_group_figures_come_back_on_every_row(table):
     rows = table(("a", "x"), ("a", "x"), ("a", "y"), ("b", None), (None, "y"))
-    rows = aggregates.distinct_in_group(
-        aggregates.any_in_group(rows, ["key"], "value = 'y'", "has_y"), ["key"], "value", "n"
+    rows = joins.distinct_in_group(
+        joins.any_in_group(rows, ["key"], "value = 'y'", "has_y"), ["key"], "value", "n"
     )
     assert bag(rows, "key", "has_y", "n") == {("a", True, 2): 3, ("b", False, 0): 1, (None, False, 0): 1}
 

@@ -1,14 +1,20 @@
-"""Every query that SQL can state, against that SQL: on the sample tables, and on a much dirtier copy."""
+"""Everything that SQL can state, against that SQL: on the sample tables, and on a much dirtier copy."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ledgerwatch.specs import has_specification
+from ledgerwatch.plans import catalog
+from ledgerwatch.specs import has_specification, specification
+from ledgerwatch.workbench import REPORT_DAY, RUN_DATES, WATCHLIST_DATES, open_desk
 from tests.messy import messy_copy
-from tests.support import assert_meets_specification, ready_made_queries
+from tests.support import assert_meets_specification, bag, ready_made_queries, run_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_specification(name)}
+LISTS = {model.name: model for model in (*catalog.MORNING_LISTS, *catalog.EVENING_LISTS)}
+
+# On the dirty copy, the lists come from one run of the desk, through stored tables, instead of from their queries.
+CASES = [(name, "sample") for name in QUERIES] + [(name, "messy") for name in QUERIES if name not in LISTS]
 
 
 @pytest.fixture(scope="module")
@@ -23,15 +29,33 @@ def results(spark, folders, request):
     def run(name, tables):
         return QUERIES[name](spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_meets_its_specification(results, folders, name, tables):
     result = results[name, tables].result()
     assert_meets_specification(result, name, folders[tables])
-    assert result.num_rows > 0 or tables == "messy"
+    assert result.num_rows > 0
+
+
+@pytest.fixture(scope="module")
+def stored_lists(spark, folders):
+    def dates_of(model):
+        if model in (catalog.trace_ip_device, catalog.shared_device_accounts):
+            return WATCHLIST_DATES
+        return REPORT_DAY if model.per_day or model.watchlist or model.cumulative else RUN_DATES
+
+    desk, stored = open_desk(spark, folders["messy"], encrypted=True), {}
+    for days in (RUN_DATES, WATCHLIST_DATES, REPORT_DAY):
+        stored |= desk.run([model for model in LISTS.values() if dates_of(model) == days], days)
+    return stored | {catalog.net_ledger: desk.table(catalog.net_ledger).read()}
+
+
+@pytest.mark.parametrize("name", LISTS)
+def test_stored_list_meets_its_specification(stored_lists, folders, name):
+    expected = run_sql(folders["messy"], specification(name))
+    assert bag(stored_lists[LISTS[name]], *expected.column_names) == bag(expected)

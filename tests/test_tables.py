@@ -82,6 +82,20 @@ def test_retention_empties_whole_old_months_without_rewriting_the_rest(warehouse
     assert files_under(table.location.path) == february
 
 
+def test_retention_hides_an_earlier_runs_months_and_names_their_folders(table, warehouse):
+    files, reopened = files_under(table.location.path), warehouse.existing_table("list")
+    assert reopened.apply_retention(date(2028, 1, 31)) == []
+    assert reopened.apply_retention(date(2028, 2, 1)) == [table.folder(on) for on in THREE_DAYS]
+    assert warehouse.table("list").read().isEmpty()
+    assert files_under(table.location.path) == files
+
+
+def test_a_folder_with_other_data_is_never_overwritten(warehouse, dated):
+    dated((0, "theirs", 1)).write.partitionBy("table_date").parquet((warehouse.root / "taken").path)
+    with pytest.raises(ValueError, match="other data"):
+        warehouse.table("taken").write_batch(dated(), THREE_DAYS)
+
+
 def test_progress_remembers_the_latest_word_on_each_date(warehouse):
     progress, week = warehouse.table("list").progress, DateRange(day(-6), day())
     assert progress.unfinished([day(-6), day()]) == [week]
