@@ -144,3 +144,8 @@ def allow_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_warning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged accounts per branch in the newest warning batch, whichever date that is."""
     return cases.branch_warning_summary(warning_status(scan_latest(open_feeds(spark, data_dir)["warning_flags"])))
+
+
+def posting_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's volume by function code, and whether the rules count that code as a flow."""
+    return tuning.posting_code_coverage(open_feeds(spark, data_dir)["ledger"])

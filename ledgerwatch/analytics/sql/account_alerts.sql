@@ -1,4 +1,4 @@
--- One row per alert of the rules that judge an account by its postings.
+-- One row per alert of the rules that flag an account by its postings.
 SELECT 'segment_cashout' AS rule_name, table_date, act_no FROM segment_cashout
 UNION ALL SELECT 'round_amount_cashout', table_date, act_no FROM round_amount_cashout
 UNION ALL SELECT 'pass_through', table_date, act_no FROM pass_through

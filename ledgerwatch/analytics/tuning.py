@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from ledgerwatch import codes
 from ledgerwatch.functions.money import safe_ratio
 from ledgerwatch.functions.text import one_of
-from ledgerwatch.operators.aggregates import count_where, daily_then_total, distinct_counts, summarize
+from ledgerwatch.operators.aggregates import count_where, daily_then_total, distinct_counts, summarize, total_where
 from ledgerwatch.operators.filters import Band, in_band, scan_period
 from ledgerwatch.operators.joins import drop_allowed_ips, drop_members, flag_members
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import ALL_DAYS, DateRange
-from ledgerwatch.prepare.flows import dated_on
+from ledgerwatch.prepare.flows import amount_shape, classify_flows, dated_on
 from ledgerwatch.prepare.logins import RECENT_DAYS, trusted_logins
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.same_day import PASS_THROUGH_BANDS, pass_through_early, pass_through_figures
@@ -105,3 +105,19 @@ def allow_list_candidates(
     devices = drop_members(busy("device_id"), allowed_devices, ["device_id"])
     both = {"ip": ips.withColumnRenamed("ip", "entity"), "device": devices.withColumnRenamed("device_id", "entity")}
     return union_channels(both, "kind").withColumn("marked_pct", safe_ratio("marked_count", "account_count", scale=100))
+
+
+def posting_code_coverage(ledger: DataFrame) -> DataFrame:
+    """Per function code and direction, how the rules class it and how much money it moves.
+
+    The rules only see the codes that they list. A busy ``unlisted`` code is a channel they are blind to.
+    """
+    kind = "CASE WHEN is_inflow THEN 'inflow' WHEN is_atm THEN 'atm' WHEN is_outflow THEN 'outflow' ELSE 'unlisted' END"
+    return summarize(
+        amount_shape(classify_flows(ledger)),
+        ["func_code", "dr_flg", F.expr(kind).alias("flow_class")],
+        posting_count=F.count("*"),
+        large_count=count_where("is_large"),
+        round_count=count_where("is_round"),
+        amount_total=total_where("true"),
+    )

@@ -15,7 +15,7 @@ from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, SenderCipher
 from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
 from ledgerwatch.ingest.notices import NoticeSync
-from ledgerwatch.ingest.release import ReleasedFeeds, release_batch
+from ledgerwatch.ingest.release import ReleasedFeeds
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.catalog import MODELS, ip_payee_blacklist
@@ -52,12 +52,17 @@ _STREAMS = {
 
 
 def configured_desk(spark: SparkSession, config_file: Path) -> Desk:
-    """The desk that a JSON file describes with ``feeds``, ``warehouse``, the two start dates and ``parameters``."""
+    """The desk that a JSON file describes with ``feeds``, ``warehouse`` and the fields of ``Settings``."""
     config = json.loads(config_file.read_text(encoding="utf-8"))
     parameters = config.get("parameters", {})
     if unknown := sorted(set(parameters) - set(MODELS)):
         raise ValueError(f"{config_file} has parameters for unknown models: {unknown}")
-    settings = Settings(*(date.fromisoformat(config[key]) for key in ("history_start", "watchlist_start")), parameters)
+    settings = Settings(
+        history_start=date.fromisoformat(config["history_start"]),
+        watchlist_start=date.fromisoformat(config["watchlist_start"]),
+        parameters=parameters,
+        next_day_exports=config.get("next_day_exports", ()),
+    )
     warehouse, cipher = Warehouse(spark, config["warehouse"]), Cipher(spark, credentials.storage_key())
     return Desk(ReleasedFeeds(spark, config["feeds"], warehouse, cipher), warehouse, settings, cipher)
 
@@ -90,12 +95,8 @@ def poll(desk: Desk, args: argparse.Namespace) -> DataFrame:
 def load(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Load the complete batches of some dates from the drop folder, and release them to the models."""
     deliveries = [delivery for delivery in DELIVERIES if not args.feed or delivery.feed in args.feed]
-    loader = FileLoader(desk.warehouse, desk.cipher, deliveries)
-    loader.load(*_drop_folder(desk, args), _days(args))
-    for delivery in deliveries:
-        for day in loader.table(delivery).dates(_days(args)):
-            release_batch(loader, delivery, day)
-    return loader.log.read(_days(args)).groupBy("feed", "batch_date", "outcome", "missing_pieces").count()
+    outcomes = jobs.run_load(desk, *_drop_folder(desk, args), _days(args), deliveries)
+    return outcomes.groupBy("feed", "batch_date", "outcome", "missing_pieces").count()
 
 
 def sync_notices(desk: Desk, args: argparse.Namespace) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +41,14 @@ class Cipher:
     def decrypt(self, ciphertext: Column) -> Column:
         return F.aes_decrypt(F.unbase64(ciphertext), self._key).cast("string")
 
-    def encrypt_columns(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        return mark_encrypted(rows.withColumns({name: self.encrypt(F.col(name)) for name in columns}), columns)
+    def encrypt_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Encrypt columns. One that repeats the first, as a posting's two account numbers mostly do, costs nothing."""
+        first, *others = columns
+        sealed = {first: F.col("_sealed")}
+        for name in others:
+            sealed[name] = F.when(F.col(name) == F.col(first), F.col("_sealed")).otherwise(self.encrypt(F.col(name)))
+        encrypted = rows.withColumn("_sealed", self.encrypt(F.col(first))).withColumns(sealed).drop("_sealed")
+        return mark_encrypted(encrypted, columns)
 
     def decrypt_columns(self, rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
         """Restore the given columns, or else all that are marked as encrypted."""

@@ -15,14 +15,14 @@ from ledgerwatch.functions.crypto import Cipher, mark_encrypted
 from ledgerwatch.operators.aggregates import count_where, distinct_dates, distinct_rows, summarize
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.joins import drop_members
-from ledgerwatch.operators.sets import union_all
+from ledgerwatch.operators.sets import union_all, union_channels
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import Step, Table, Warehouse
 from ledgerwatch.sources.archives import END_OF_FILE, ArchiveAccess, read_lines
 from ledgerwatch.sources.landing import BATCH, by_feed, chosen_files, discover_batches, files_of, settled_files
 from ledgerwatch.sources.layouts import DELIVERIES, Delivery, Layout
-from ledgerwatch.sources.records import cut_fields, reject_reason, typed_fields
+from ledgerwatch.sources.records import cut_fields, field_texts, reject_reason, typed_fields
 from ledgerwatch.storage import materialize
 
 LINES_PER_TASK = 250_000
@@ -84,6 +84,13 @@ class FileLoader:
     def read_rejects(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return self.rejects.read(days).fillna("", ["site"])
 
+    def check_archive(self, delivery: Delivery, days: DateRange = ALL_DAYS) -> DataFrame:
+        """Per batch, its stored rows, and how many rows differ between the table and its compressed copy."""
+        stored = self.table(delivery).read(days)
+        both = union_channels({"table": stored, "archive": self.archive(delivery).read(days)}, "copy")
+        rows = summarize(both, stored.columns, stored=count_where("copy = 'table'"), copies=F.count("*"))
+        return summarize(rows, _BY_BATCH, row_count="sum(stored)", differing_count=count_where("copies <> 2 * stored"))
+
     def load(self, files: DataFrame, poll_time: datetime, days: DateRange = ALL_DAYS) -> None:
         """Load the complete batches of ``days``, replacing earlier loads of them, and log the incomplete ones."""
         settled = scan_period(settled_files(files, poll_time, self.deliveries), days, "batch_date")
@@ -93,7 +100,8 @@ class FileLoader:
         """Check the complete batches and write their rejects, without loading anything."""
         settled = settled_files(files, poll_time, self.deliveries)
         ready = self.batches_of(settled).where("is_ready")
-        self._write_rejects(self._checked_lines(files_of(ready, settled), keep_fields=False), ready)
+        faults = self._checked_lines(files_of(ready, settled)).where("reason IS NOT NULL")
+        self._write_rejects(materialize(self._protected(faults), "faults"), ready)
 
     def batches_of(self, settled: DataFrame) -> DataFrame:
         return materialize(discover_batches(chosen_files(settled), self.deliveries), "batches")
@@ -101,8 +109,9 @@ class FileLoader:
     def load_batches(self, batches: DataFrame, settled: DataFrame) -> None:
         """Load the ready ones of ``batches``. The log is written last, so a logged batch is wholly stored."""
         ready = batches.where("is_ready")
-        lines = self._checked_lines(files_of(ready, settled), keep_fields=True)
-        good = drop_members(lines.where("fields IS NOT NULL"), lines.where("reason = 'archive'"), BATCH)
+        lines = materialize(self._protected(self._checked_lines(files_of(ready, settled))), "lines")
+        outcomes = materialize(_outcomes(lines), "outcomes")
+        good = drop_members(lines.where("fields IS NOT NULL"), outcomes.where("outcome = 'failed'"), BATCH)
 
         due = {feed for (feed,) in distinct_rows(ready, "feed").collect()}
         writes = [
@@ -111,38 +120,59 @@ class FileLoader:
             if delivery.feed in due or not self.table(delivery).exists()
         ]
         side_by_side(self.warehouse.spark, [*writes, partial(self._write_rejects, lines, ready)])
-        self._write_log(lines, batches)
 
-    def _checked_lines(self, files: DataFrame, keep_fields: bool) -> DataFrame:
-        """Every line with either its protected ``fields`` or a ``reason``, stored once for all the writes."""
+        waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
+        days = DateRange.spanning(distinct_dates(batches, "batch_date"))
+        self.log.upsert(union_all([outcomes, waiting]), days, BATCH)
+
+    def _checked_lines(self, files: DataFrame) -> DataFrame:
+        """The files' lines with their ``fields``, and a ``reason`` on those that cannot be loaded."""
         archives = {
             delivery.feed: ArchiveAccess(self.password_of(delivery.feed), delivery.member)
             for delivery in self.deliveries
             if delivery.zipped
         }
         line_fault = F.when(F.col("line_no") != END_OF_FILE, self._by_layout(reject_reason))
-        lines = (
+        return (
             read_lines(files.select("path", *BATCH, "content").repartition("path"), archives)
             .repartition(*BATCH, F.expr(f"line_no DIV {LINES_PER_TASK}"))
-            .withColumn("fields", self._by_layout(cut_fields))
+            # As a generator's output, the fields are cut once, and no filter on them moves before the shuffle.
+            .withColumn("fields", F.explode(F.array(self._by_layout(cut_fields))))
             .withColumn("reason", F.when(F.col("unreadable"), "archive").otherwise(line_fault))
         )
-        content = [F.when(F.col("reason").isNotNull(), self._by_layout(self._protected_line)).alias("record")]
-        if keep_fields:
-            is_good = F.expr("reason IS NULL AND fields IS NOT NULL")
-            content.append(F.when(is_good, self._by_layout(self._protected_fields)).alias("fields"))
-        return materialize(lines.select("path", "line_no", *BATCH, "reason", *content), "lines")
 
-    def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
-        return by_feed(self.deliveries, lambda delivery: value(delivery.layout))
+    def _protected(self, lines: DataFrame) -> DataFrame:
+        """Checked lines fit to be written: good ones keep ``fields``, bad ones their ``record``, neither an identifier.
+
+        The identifiers of all layouts pass through the same few columns to be encrypted.
+        """
+        slots = [f"secret_{n}" for n in range(max(len(delivery.layout.secrets) for delivery in self.deliveries))]
+
+        def secrets(layout: Layout) -> Column:
+            return F.array(*(F.expr(text) for field, text in field_texts(layout).items() if field.kind == "secret"))
 
-    def _protected_fields(self, layout: Layout) -> Column:
-        values = {name: F.expr(f"fields[{index}]") for index, name in enumerate(layout.names)}
-        values.update({name: self.cipher.encrypt(values[name]) for name in layout.secrets})
-        return F.array(*values.values())
+        def fields(layout: Layout) -> Column:
+            slot_of = dict(zip(layout.secrets, slots))
+            return F.expr(f"array({', '.join(slot_of.get(f.name, text) for f, text in field_texts(layout).items())})")
 
-    def _protected_line(self, layout: Layout) -> Column:
-        return self.cipher.encrypt(F.col("line")) if layout.secrets else F.expr("make_valid_utf8(string(line))")
+        def record(layout: Layout) -> Column:
+            return self.cipher.encrypt(F.col("line")) if layout.secrets else F.expr("make_valid_utf8(string(line))")
+
+        if slots:
+            plain = lines.withColumn("secrets", self._by_layout(secrets))
+            plain = plain.selectExpr("*", *(f"get(secrets, {n}) AS {slot}" for n, slot in enumerate(slots)))
+            lines = self.cipher.encrypt_columns(plain, slots)
+        return lines.select(
+            "path",
+            "line_no",
+            *BATCH,
+            "reason",
+            F.when(F.col("reason").isNotNull(), self._by_layout(record)).alias("record"),
+            F.when(F.expr("reason IS NULL AND fields IS NOT NULL"), self._by_layout(fields)).alias("fields"),
+        )
+
+    def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
+        return by_feed(self.deliveries, lambda delivery: value(delivery.layout))
 
     def _write_feed(self, delivery: Delivery, good: DataFrame, batches: DataFrame) -> None:
         """Store a feed's batches and then, for the feeds that come zipped, their compressed copies."""
@@ -155,24 +185,24 @@ class FileLoader:
             self.archive(delivery).write_partitions(rows, partitions)
 
     def _write_rejects(self, lines: DataFrame, batches: DataFrame) -> None:
+        """An unreadable archive is one reject, whatever lines came out of it before the damage showed."""
         unreadable = lines.where("reason = 'archive'")
         bad_lines = drop_members(lines.where("reason <> 'archive'"), unreadable, ["path"])
-        self.rejects.write_partitions(bad_lines.unionByName(unreadable).drop("fields"), batches)
-
-    def _write_log(self, lines: DataFrame, batches: DataFrame) -> None:
-        counts = summarize(
-            lines,
-            BATCH,
-            failed=F.bool_or(F.expr("reason <=> 'archive'")),
-            good=count_where(f"reason IS NULL AND line_no <> {END_OF_FILE}"),
-            bad=count_where("reason IS NOT NULL"),
-        )
-        handled = counts.selectExpr(
-            *BATCH,
-            "IF(failed, 'failed', 'loaded') AS outcome",
-            "IF(failed, 0, good) AS rows_loaded",
-            "IF(failed, 0, bad) AS rows_rejected",
-        )
-        waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
-        days = DateRange.spanning(distinct_dates(batches, "batch_date"))
-        self.log.upsert(union_all([handled, waiting]), days, BATCH)
+        rejects = bad_lines.unionByName(unreadable).drop("fields")
+        self.rejects.write_partitions(rejects.hint("rebalance", *BATCH), batches)
+
+
+def _outcomes(lines: DataFrame) -> DataFrame:
+    counts = summarize(
+        lines,
+        BATCH,
+        failed="bool_or(reason <=> 'archive')",
+        good=count_where(f"reason IS NULL AND line_no <> {END_OF_FILE}"),
+        bad=count_where("reason IS NOT NULL"),
+    )
+    return counts.selectExpr(
+        *BATCH,
+        "IF(failed, 'failed', 'loaded') AS outcome",
+        "IF(failed, 0, good) AS rows_loaded",
+        "IF(failed, 0, bad) AS rows_rejected",
+    )

@@ -17,7 +17,7 @@ from ledgerwatch.operators.aggregates import count_where, summarize
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import Warehouse
-from ledgerwatch.sources import layouts
+from ledgerwatch.sources import landing, layouts
 from ledgerwatch.sources.database import batch_counts
 from ledgerwatch.sources.layouts import Delivery
 from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, open_cipher, open_feeds
@@ -109,3 +109,15 @@ def encrypted_identifier_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, accounts = side_by_side(spark, stores)
     totals = customer_totals(ledger.read(), accounts.read(), REPORT_DATE).withColumnRenamed("id", "id_cipher")
     return totals.select(cipher.decrypt(F.col("id_cipher")).alias("id"), "*")
+
+
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second copies in the drop folder that the loads ignore although their content differs."""
+    return landing.conflicting_copies(landing.settled_files(open_feeds(spark, data_dir)["landing_files"], POLL_TIME))
+
+
+def archive_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the account masters, then restore each batch from its compressed copy and compare it with the table."""
+    loader = FileLoader(Warehouse.scratch(spark), open_cipher(spark), [layouts.ACCOUNT_MASTER])
+    loader.load(open_feeds(spark, data_dir)["landing_files"], POLL_TIME)
+    return loader.check_archive(layouts.ACCOUNT_MASTER)

@@ -62,12 +62,19 @@ def match_watchlist(rows: DataFrame, watchlist: DataFrame, keys: Sequence[str],
     """One row for each row and watchlist entry with its keys, for reports that must name every entry.
 
     The output of a busy key can dwarf its input, which adaptive execution cannot foresee. The rows are
-    therefore salted and the entries repeated for each salt.
+    therefore salted and the entries repeated for each salt. Identical rows are counted and dealt out
+    over the salts, because a hash would keep them together and a random salt would not survive a retry.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    spread = salted.repartition(max(salts, rows.sparkSession.sparkContext.defaultParallelism), *keys, "_salt")
+    own = rows.columns
+    shares = (
+        summarize(rows, own, _copies="count(*)")
+        .selectExpr("*", f"explode(sequence(0, least(_copies, {salts}) - 1)) AS _turn")
+        .withColumn("_salt", (F.pmod(F.xxhash64(*own), F.lit(salts)) + F.col("_turn")) % salts)
+        .repartition(max(salts, rows.sparkSession.sparkContext.defaultParallelism), *keys, "_salt")
+    )
+    spread = shares.selectExpr(*own, "_salt", f"explode(sequence(_turn, _copies - 1, {salts})) AS _copy")
     entries = watchlist.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
-    return spread.join(entries, [*keys, "_salt"]).drop("_salt")
+    return spread.join(entries, [*keys, "_salt"]).drop("_salt", "_copy")
 
 
 def overlay_latest(base: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:

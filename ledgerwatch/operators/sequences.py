@@ -1,4 +1,4 @@
-"""Operators that depend on row order, built so that no key's rows are ever sorted in a single task."""
+"""Operators that depend on row order. The clock bounds their windows, however many rows a key has."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.storage import materialize
 
-ID_BLOCK = 1 << 20
+ID_BLOCK = 1 << 16
 
 
 def _over(partition: Sequence[str], order: str | None = None) -> str:

@@ -20,7 +20,6 @@ from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange
-from ledgerwatch.plans.catalog import MODELS
 from ledgerwatch.plans.model import Keep, Model, so_far
 from ledgerwatch.settings import Settings
 from ledgerwatch.sinks.tables import Table, Warehouse
@@ -51,8 +50,12 @@ class Desk:
         """
         if rerun:
             for model in models:
-                self.table(model).progress.reopen(DateRange(days.first, date.max) if model.previous else days)
-        return _Run(self, models, days, stored=MODELS.values(), replace=rerun).results()
+                self.reopen(model, days)
+        return _Run(self, models, days, stored=_upstream_graph(models)).results()
+
+    def reopen(self, model: Model, days: DateRange) -> None:
+        """Have some dates computed anew when next needed. Rolling state loses all later dates with them."""
+        self.table(model).progress.reopen(DateRange(days.first, date.max) if model.previous else days)
 
     def publish(self, models: Sequence[Model], days: DateRange) -> dict[Model, DataFrame]:
         """Store just these models, and any rolling state they need. Everything else is computed from the feeds."""
@@ -84,10 +87,8 @@ class Desk:
 class _Run:
     """One call to a desk. It works out backwards which dates of which models are missing, then builds forwards."""
 
-    def __init__(
-        self, desk: Desk, targets: Sequence[Model], days: DateRange, stored: Collection[Model], replace: bool = False
-    ):
-        self.desk, self.targets, self.days, self.replace = desk, targets, days, replace
+    def __init__(self, desk: Desk, targets: Sequence[Model], days: DateRange, stored: Collection[Model]):
+        self.desk, self.targets, self.days = desk, targets, days
         self.stored = {model for model in stored if model.keep is not Keep.NOT_STORED}
         self.wanted: dict[Model, DateRange] = defaultdict(lambda: NO_DAYS)
         self.missing: dict[Model, list[DateRange]] = {}
@@ -128,6 +129,7 @@ class _Run:
                 self._want(source, reach(span))
 
     def _unfinished(self, model: Model) -> list[DateRange]:
+        """Rolling state needs every date since its start. A netted feed needs only dates that have a batch."""
         table, wanted = self.desk.table(model), self.wanted[model]
         if model.previous:
             wanted = DateRange(self.desk.lifetime(model).first, wanted.last)
@@ -165,11 +167,11 @@ class _Run:
         return scan_period(rows, days) if "table_date" in rows.columns else rows
 
     def _write(self, model: Model, rows: DataFrame, days: DateRange) -> None:
-        """A requested rerun replaces instead of upserting, since corrected input may take rows away."""
+        """Reopened dates are replaced instead of upserted, since corrected input may take rows away."""
         table, cipher = self.desk.table(model), self.desk.cipher
         if model.keep is Keep.INSERT_ABSENT:
             table.insert_absent(rows, days, model.keys)
-        elif model.keep is Keep.UPSERT and not self.replace:
+        elif model.keep is Keep.UPSERT and not table.progress.ever_reopened(days):
             table.upsert(rows, days, model.keys)
         elif cipher and model.encrypted:
             table.write_batch(rows, days, partial(cipher.encrypt_columns, columns=model.encrypted))

@@ -27,17 +27,14 @@ class CsvExport:
 
     model: Model
     descending: tuple[str, ...] = ()
-    named_after_next_day: bool = False
 
-    def folder(self, desk: Desk) -> Location:
-        return desk.warehouse.exports / self.model.name
-
-    def file_name(self, day: date) -> str:
-        return f"{self.model.name}_EXPORT_{add_days(day, int(self.named_after_next_day)):%Y%m%d}.csv"
+    def file_name(self, day: date, next_day: bool = False) -> str:
+        return f"{self.model.name}_EXPORT_{add_days(day, int(next_day)):%Y%m%d}.csv"
 
     def write(self, desk: Desk, days: DateRange) -> None:
+        file_name = partial(self.file_name, next_day=self.model.name in desk.settings.next_day_exports)
         order = [*map(F.desc, self.descending), "act_no"]
-        export_csv(desk.read(self.model, days), self.folder(desk), days, self.file_name, order)
+        export_csv(desk.read(self.model, days), desk.warehouse.exports / self.model.name, days, file_name, order)
 
 
 @dataclass(frozen=True)
@@ -49,15 +46,12 @@ class TextExport:
     line: str
     order: str
 
-    def folder(self, desk: Desk) -> Location:
-        return desk.warehouse.exports / self.layout
-
     def file_name(self, day: date) -> str:
         return f"{self.layout}_{day:%Y%m%d}.txt"
 
     def write(self, desk: Desk, days: DateRange) -> None:
-        rows = desk.read(self.model, days)
-        export_fixed_text(rows, F.expr(self.line), self.folder(desk), days, self.file_name, [self.order])
+        rows, folder = desk.read(self.model, days), desk.warehouse.exports / self.layout
+        export_fixed_text(rows, F.expr(self.line), folder, days, self.file_name, [self.order])
 
 
 CSV_EXPORTS = (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import null_if_blank
+from ledgerwatch.ingest.files import FileLoader
+from ledgerwatch.ingest.release import release_batch
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import DateRange, add_days
@@ -19,6 +21,7 @@ from ledgerwatch.plans.exports import CSV_EXPORTS, TEXT_EXPORTS, write_exports
 from ledgerwatch.plans.model import Model
 from ledgerwatch.prepare.histories import ACCOUNTS, CUSTOMERS, Dimension, History
 from ledgerwatch.session import side_by_side
+from ledgerwatch.sources.layouts import DELIVERIES, Delivery
 from ledgerwatch.storage import scratch_scope
 
 BACKFILL_ROUTE = (catalog.net_ledger, catalog.early_net_ledger, catalog.pass_through_early, catalog.pass_through)
@@ -40,6 +43,24 @@ def _every_list_and_date(desk: Desk, models: Iterable[Model], days: DateRange) -
     return desk.spark.range(len(days), numPartitions=1).select(names, table_date)
 
 
+def run_load(
+    desk: Desk, files: DataFrame, poll_time: datetime, days: DateRange, deliveries: Sequence[Delivery] = DELIVERIES
+) -> DataFrame:
+    """Load the complete batches of some dates and release them to the models. Return the load log for those dates.
+
+    A date that was netted before its last site delivered is netted again by the next job that reads it.
+    """
+    loader = FileLoader(desk.warehouse, desk.cipher, deliveries)
+    loader.load(files, poll_time, days)
+    netted = {model.batches_of: model for model in catalog.MODELS.values() if model.batches_of}
+    for delivery in deliveries:
+        for day in loader.table(delivery).dates(days):
+            release_batch(loader, delivery, day)
+            if delivery.feed in netted:
+                desk.reopen(netted[delivery.feed], DateRange.day(day))
+    return loader.log.read(days)
+
+
 def run_morning(desk: Desk, run_date: date, models: Sequence[Model] | None = None, *, rerun: bool = False) -> DataFrame:
     """Store and export the morning's lists, or a choice of them. Return each list's row count.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -18,11 +18,13 @@ class Settings:
         history_start: The first run date. Balances, the blacklist and suppression start empty on it.
         watchlist_start: The first run date of the device and IP registries.
         parameters: Keyword arguments for a model's function by model name, such as other ``bands``.
+        next_day_exports: The lists whose CSV files are named after the day following their run date.
     """
 
     history_start: date
     watchlist_start: date
     parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    next_day_exports: Collection[str] = ()
 
     def arguments(self, model: str, function: Callable) -> dict[str, Any]:
         """A model's configured arguments. Where the default is a dataclass, a mapping may name just what differs."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 from itertools import groupby
 
@@ -21,12 +21,13 @@ class Progress:
 
     def finished(self) -> set[date]:
         done: set[date] = set()
-        for name in self._folder.names():
-            _, state, first, last = name.split("_")
-            days = DateRange(date.fromisoformat(first), date.fromisoformat(last))
+        for state, days in self._records():
             done = done.union(days) if state == "done" else {day for day in done if day not in days}
         return done
 
+    def ever_reopened(self, days: DateRange) -> bool:
+        return any(state == "reopened" and recorded & days for state, recorded in self._records())
+
     def unfinished(self, wanted: Iterable[date]) -> list[DateRange]:
         """The wanted dates still to do, as the fewest ranges that contain no finished date."""
         done = self.finished()
@@ -40,6 +41,11 @@ class Progress:
         if any(day in days for day in self.finished()):
             self._record("reopened", days)
 
+    def _records(self) -> Iterator[tuple[str, DateRange]]:
+        for name in self._folder.names():
+            _, state, first, last = name.split("_")
+            yield state, DateRange(date.fromisoformat(first), date.fromisoformat(last))
+
     def _record(self, state: str, days: DateRange) -> None:
         serial = len(self._folder.names())
         (self._folder / f"{serial:08d}_{state}_{days.first}_{days.last}").write_text("")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.clock import compact_date
 from ledgerwatch.functions.text import one_of, quoted
 from ledgerwatch.operators.aggregates import summarize
-from ledgerwatch.operators.joins import keep_members
+from ledgerwatch.operators.joins import join_lookup, keep_members
 from ledgerwatch.sources.layouts import DELIVERIES, Delivery
 
 BATCH = ("site", "feed", "batch_date")
@@ -89,3 +89,15 @@ def discover_batches(chosen: DataFrame, deliveries: Sequence[Delivery] = DELIVER
 def files_of(batches: DataFrame, settled: DataFrame) -> DataFrame:
     """The chosen files, with their contents, of some batches from ``discover_batches``."""
     return keep_members(settled, batches.select(F.explode("paths").alias("path")), ["path"])
+
+
+def conflicting_copies(settled: DataFrame) -> DataFrame:
+    """Ignored copies whose bytes differ from the chosen file's. A sender may have meant one as a correction."""
+    piece = [*BATCH, "piece"]
+    copies = settled.selectExpr(*piece, "path", "modified_at", "sha2(content, 256) AS digest")
+    firsts = summarize(copies, piece, chosen="min(struct(modified_at, path, digest))")
+    return (
+        join_lookup(copies, firsts, piece)
+        .where("digest <> chosen.digest")
+        .selectExpr(*piece, "path", "modified_at", "chosen.path AS chosen_path")
+    )

@@ -1,7 +1,7 @@
 """Cutting lines of bytes into checked, typed fields.
 
 The steps work on two columns, so that lines of several layouts can share a DataFrame: ``line`` holds
-the bytes, and ``fields`` the array of trimmed texts cut from them.
+the bytes, and ``fields`` the array of texts cut from them.
 """
 
 from __future__ import annotations
@@ -13,36 +13,37 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.clock import compact_date
 from ledgerwatch.functions.text import quoted
-from ledgerwatch.sources.layouts import Layout
+from ledgerwatch.sources.layouts import Field, Layout
 from ledgerwatch.sources.schemas import MONEY
 
 _AMOUNT = r"^-?[0-9]{1,16}([.][0-9]{1,2})?\z"
 
 
 def cut_fields(layout: Layout) -> Column:
-    """The trimmed fields of ``line``, empty ones as null; null as a whole if its shape or its UTF-8 is wrong."""
-    if layout.separator is None:
-        widths = [field.width for field in layout.fields]
-        starts = accumulate(widths, initial=1)
-        cuts = [f"string(substring(line, {start}, {width}))" for start, width in zip(starts, widths)]
-        pieces = f"array({', '.join(cuts)})"
-        fits = f"length(line) = {sum(widths)} AND forall({pieces}, piece -> is_valid_utf8(piece))"
-    else:
+    """The ``fields`` of ``line``. The array, or a field in it, is null if the length or the UTF-8 is wrong."""
+    if layout.separator is not None:
         separator = quoted("\\Q" + layout.separator + "\\E")
-        pieces = f"split(string(line), {separator})"
-        fits = f"is_valid_utf8(string(line)) AND size({pieces}) = {len(layout.fields)}"
-    return F.expr(f"CASE WHEN {fits} THEN transform({pieces}, piece -> nullif(trim(piece), '')) END")
+        return F.expr(f"split(try_validate_utf8(string(line)), {separator})")
+    widths = [field.width for field in layout.fields]
+    starts = accumulate(widths, initial=1)
+    cuts = [f"try_validate_utf8(string(substring(line, {start}, {width})))" for start, width in zip(starts, widths)]
+    return F.expr(f"IF(length(line) = {sum(widths)}, array({', '.join(cuts)}), NULL)")
+
+
+def field_texts(layout: Layout) -> dict[Field, str]:
+    """A SQL expression for each field's trimmed text, which is null if empty."""
+    return {field: f"nullif(trim(get(fields, {index})), '')" for index, field in enumerate(layout.fields)}
 
 
 def reject_reason(layout: Layout) -> Column:
     """The first reason why ``fields`` cannot be loaded: layout, date or amount. Null for a good record."""
-    reason = F.when(F.col("fields").isNull(), "layout")
-    for index, field in enumerate(layout.fields):
-        if field.kind == "date":
-            reason = reason.when(F.col("fields")[index].isNotNull() & compact_date(f"fields[{index}]").isNull(), "date")
-    for index, field in enumerate(layout.fields):
-        if field.kind == "money":
-            reason = reason.when(~F.col("fields")[index].rlike(_AMOUNT), "amount")
+    texts = field_texts(layout)
+    unreadable = " OR ".join(f"get(fields, {index}) IS NULL" for index in range(len(texts)))
+    reason = F.when(F.expr(f"{unreadable} OR size(fields) > {len(texts)}"), "layout")
+    for text in (text for field, text in texts.items() if field.kind == "date"):
+        reason = reason.when(F.expr(text).isNotNull() & compact_date(text).isNull(), "date")
+    for text in (text for field, text in texts.items() if field.kind == "money"):
+        reason = reason.when(~F.expr(text).rlike(_AMOUNT), "amount")
     return reason
 
 
@@ -50,8 +51,8 @@ def typed_fields(layout: Layout) -> list[Column]:
     """The ``fields`` of a good record as named, typed columns."""
     conversions = {"date": "try_to_date({}, 'yyyyMMdd')", "money": f"try_cast({{}} AS {MONEY})"}
     return [
-        F.expr(conversions.get(field.kind, "{}").format(f"fields[{index}]") + f" AS {field.name}")
-        for index, field in enumerate(layout.fields)
+        F.expr(conversions.get(field.kind, "{}").format(text) + f" AS {field.name}")
+        for field, text in field_texts(layout).items()
     ]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ def net_arrivals(batches: DataFrame, recent: Table) -> tuple[DataFrame, DateRang
     ``recent`` keeps the last raw batches of each trigger, among which later reversals may find their original.
     """
     days = DateRange.spanning(distinct_dates(batches))
-    recent.write_batch(batches, days & DateRange.trailing(days.last, LOOKBACK_DAYS - 1))
-    earlier = recent.read(DateRange.trailing(days.first, LOOKBACK_DAYS - 1).shift(-1))
-    return net_reversals(batches.unionByName(earlier), days), days
+    lookback = DateRange.trailing(days.first, LOOKBACK_DAYS - 1).shift(-1)
+    known = batches.unionByName(recent.read(lookback)) if recent.dates(lookback) else batches
+    remember = partial(recent.write_batch, batches, days & DateRange.trailing(days.last, LOOKBACK_DAYS - 1))
+    net, _ = side_by_side(recent.spark, [partial(net_reversals, known, days), remember])
+    return net, days
 
 
 @dataclass(frozen=True)

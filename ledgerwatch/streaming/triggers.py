@@ -19,9 +19,12 @@ UNTIL_CAUGHT_UP: Mapping[str, object] = {"availableNow": True}
 """The default trigger: take what has arrived, then stop. Pass ``{"processingTime": ...}`` to keep running."""
 
 
-def read_arrivals(inbox: Location, feed: str, **options: object) -> DataFrame:
-    """A stream of a feed's rows from the Parquet files that appear under ``<inbox>/<feed>``."""
-    reader = inbox.spark.readStream.schema(SCHEMAS[feed]).options(recursiveFileLookup=True, **options)
+def read_arrivals(inbox: Location, feed: str) -> DataFrame:
+    """A stream of a feed's rows from the Parquet files that appear under ``<inbox>/<feed>``.
+
+    Deliver a batch of several files by moving its finished folder there, so that one trigger sees all of it.
+    """
+    reader = inbox.spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
     return trim_text(reader.parquet((inbox / feed).path))
 
 

@@ -24,6 +24,7 @@ def run(spark, feeds_of, tmp_path, capsys):
         "warehouse": str(tmp_path / "warehouse"),
         "history_start": "2026-02-28",
         "watchlist_start": "2026-02-28",
+        "next_day_exports": ["pass_through"],
     }
     (tmp_path / "desk.json").write_text(json.dumps(config))
 
@@ -38,16 +39,16 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
     lines = [
         posting_line(txn_time=time, func_code=code, dr_flg=way, txn_amt=amount) for time, code, way, amount in DRAINED
     ]
-    for site, half in (("north", lines[:2]), ("south", lines[2:])):
+    for site, half, alert_count in (("punctual", lines[:2], 0), ("late", lines[2:], 1)):
         file = delivered(site, "ledger", "L_20260301.zip", {"POSTINGS": b"\n".join(half)})
         path = tmp_path / "drop" / file["path"]
         path.parent.mkdir(parents=True)
         path.write_bytes(file["content"])
         os.utime(path, (0, 1_000_000))
+        assert "loaded" in run(f"load 2026-03-01 --feed ledger --drop-folder {tmp_path / 'drop'}")
+        assert f"|2026-03-01|{alert_count} " in run("morning 2026-03-01 --rerun --model pass_through")
 
-    assert "loaded" in run(f"load 2026-03-01 --feed ledger --drop-folder {tmp_path / 'drop'}")
-    run("morning 2026-03-01 --model pass_through")
-    alerts = (tmp_path / "warehouse/exports/pass_through/pass_through_EXPORT_20260301.csv").read_text()
+    alerts = (tmp_path / "warehouse/exports/pass_through/pass_through_EXPORT_20260302.csv").read_text()
     assert alerts.splitlines()[1] == "2026-03-01,000000000042,0,2,95000,2,95000,95000,1.0,"
 
     (tmp_path / "q.sql").write_text(

@@ -1,5 +1,4 @@
 import csv
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -63,9 +62,7 @@ def test_text_lines_keep_their_padding_and_repeats(spark, warehouse):
 
 
 def test_a_file_can_be_named_after_the_next_day():
-    assert replace(CSV_EXPORTS[0], named_after_next_day=True).file_name(
-        date(2026, 2, 28)
-    ) == "pass_through_EXPORT_20260301.csv"
+    assert CSV_EXPORTS[0].file_name(date(2026, 2, 28), next_day=True) == "pass_through_EXPORT_20260301.csv"
 
 
 def test_a_daily_query_export_is_standard_csv_and_a_rerun_replaces_it(spark, warehouse, cipher):

@@ -14,10 +14,17 @@ from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
 from ledgerwatch.periods import DateRange
 from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.sources.feeds import Feeds
-from ledgerwatch.sources.layouts import DELIVERIES, LEDGER, POSTING_LAYOUT, WARNING_FLAGS, WARNING_LAYOUT
+from ledgerwatch.sources.layouts import (
+    ACCOUNT_MASTER,
+    DELIVERIES,
+    LEDGER,
+    POSTING_LAYOUT,
+    WARNING_FLAGS,
+    WARNING_LAYOUT,
+)
 from ledgerwatch.sources.records import read_records
 from ledgerwatch.workbench import POLL_TIME
-from tests.deliveries import awkward_files, delivered, load_by_hand, posting_line
+from tests.deliveries import account_pieces, awkward_files, delivered, load_by_hand, posting_line
 from tests.support import assert_meets_specification, bag, files_under, rows_of, write_feeds
 
 MARCH_FIRST = date(2026, 3, 1)
@@ -71,6 +78,14 @@ def test_the_compressed_copy_restores_the_stored_rows(loader, delivery):
     assert bag(loader.archive(delivery).read()) == bag(loader.table(delivery).read())
 
 
+def test_the_archive_check_finds_altered_rows(spark, warehouse, cipher, tmp_path):
+    loader = FileLoader(warehouse, cipher, [ACCOUNT_MASTER])
+    loader.load(drop_folder(spark, tmp_path / "feeds", account_pieces("A") + account_pieces("B")), POLL_TIME)
+    altered = loader.table(ACCOUNT_MASTER).read().where("site = 'B'").withColumn("brh_no", F.lit("altered"))
+    loader.archive(ACCOUNT_MASTER).write_partitions(altered)
+    assert rows_of(loader.check_archive(ACCOUNT_MASTER)) == [(MARCH_FIRST, "A", 8, 0), (MARCH_FIRST, "B", 8, 16)]
+
+
 def test_a_reload_replaces_its_own_batches_only(spark, warehouse, cipher, tmp_path):
     def ledger_file(site, name, *lines):
         return delivered(site, "ledger", name, {"POSTINGS": b"\n".join(lines)})
@@ -142,3 +157,8 @@ def test_the_other_sample_feeds_load_as_they_do_by_hand(spark, sample_dir, sampl
 
 def test_the_sample_rejects_are_those_found_by_hand(spark, sample_dir, sample_by_hand):
     assert bag(queries.feed_rejects(spark, sample_dir)) == Counter(sample_by_hand[1])
+
+
+def test_the_sample_archives_restore_every_loaded_batch(spark, sample_dir, sample_by_hand):
+    expected = [(day, site, rows, 0) for site, feed, day, _, rows, _ in sample_by_hand[2] if feed == "account_master"]
+    assert bag(queries.archive_restore_check(spark, sample_dir)) == Counter(batch for batch in expected if batch[2])

@@ -168,6 +168,14 @@ def test_repeated_and_null_members_neither_add_nor_hide_rows(table):
     ]
 
 
+def test_watchlist_matches_keep_every_copy_and_spread_them(table):
+    rows = table(*[("hot", "copy")] * 101, ("hot", None), ("cold", "x"), (None, "x"))
+    entries = table(("hot", "1"), ("hot", "2"), (None, "3")).withColumnRenamed("value", "entry")
+    matched = joins.match_watchlist(rows, entries, ["key"], salts=16)
+    assert bag(matched, "value", "entry") == {("copy", "1"): 101, ("copy", "2"): 101, (None, "1"): 1, (None, "2"): 1}
+    assert len(bag(matched.select(F.spark_partition_id()))) > 4
+
+
 def test_the_last_non_null_update_wins(table):
     base, updates = table(("a", "0"), ("b", "0")), [
         table(("a", "1"), ("b", "1")),

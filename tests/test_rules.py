@@ -218,7 +218,7 @@ def test_micro_reversals_count_distinct_payees_with_null_as_blank(alerts):
     assert alerts("micro_reversals", "micro", "counterparty_count") == {"micro": (2,)}
 
 
-def test_only_the_first_probe_of_the_day_is_judged(alerts):
+def test_only_the_first_probe_of_the_day_counts(alerts):
     expected = {"probe": (False,), "probe-migrant": (False,), "probe-poor": (True,)}
     assert alerts("probe_deposit", "probe", "is_low_income") == expected
 
