@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.aggregates import Expression, distinct_counts, distinct_rows
+from ledgerwatch.operators.aggregates import Expression, distinct_counts, distinct_rows, summarize
 from ledgerwatch.operators.filters import require_keys
 
 _MORE_THAN_ANY_PLAN_HAS = 1 << 30
