@@ -22,7 +22,10 @@ CONFIRMATION_DAYS = 30
 
 
 def account_alert_summary(alerts: DataFrame, status: DataFrame, day: date) -> DataFrame:
-    """One case per alerted account, ranked by how many different rules flagged it, with its standing on ``day``."""
+    """One case per alerted account, ranked by how many different rules flagged it, with its standing on ``day``.
+
+    The sets gathered per account are bounded by the number of rules and by the calendar.
+    """
     cases = summarize(
         alerts,
         ["act_no"],

@@ -11,7 +11,7 @@ from ledgerwatch import codes
 from ledgerwatch.functions.identity import ACCOUNT_FORMAT, branch_prefix
 from ledgerwatch.functions.money import whole_units
 from ledgerwatch.functions.text import flag, matches, one_of
-from ledgerwatch.operators.aggregates import count_where, distinct_counts, distinct_rows, ordered_list, summarize
+from ledgerwatch.operators.aggregates import count_where, distinct_counts, distinct_rows, member_lists, summarize
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.graphs import nearest_sources
 from ledgerwatch.operators.joins import flag_members, join_lookback, join_lookup, keep_members
@@ -20,6 +20,7 @@ from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, newly_warned, with_status
 from ledgerwatch.sources.feeds import list_entries, remote_branches
+from ledgerwatch.storage import materialize
 
 # Days looked back from the run date, which itself always counts too.
 HOP_DAYS = 30
@@ -60,13 +61,15 @@ def first_hop_counterparties(
     net: DataFrame, status: DataFrame, holders: DataFrame, lookup_lists: DataFrame, day: date
 ) -> DataFrame:
     """Accounts one transfer away from two warned accounts, from controlled ones only, or named by the partner bank."""
-    grouped = summarize(
-        first_hop_links(net, status, day),
-        [F.col("counterparty").alias("act_no"), "direction"],
+    links = materialize(first_hop_links(net, status, day).withColumnRenamed("counterparty", "act_no"), "links")
+    keys = ["act_no", "direction"]
+    counts = summarize(
+        links,
+        keys,
         warned=count_where(F.col("source_status") == codes.WARNED),
         controlled=count_where(F.col("source_status") == codes.CONTROLLED),
-        sources=ordered_list(F.concat_ws("_", "source_status", "source"), "/"),
     )
+    grouped = counts.join(member_lists(links, keys, "source_status || '_' || source", "/", "sources"), keys)
     statuses = f"repeat('{codes.WARNED}', least(warned, 2)) || repeat('{codes.CONTROLLED}', least(controlled, 2))"
     pattern = f"left({statuses}, 2)"
     lists = scan_period(lookup_lists, DateRange.day(day))

@@ -43,7 +43,7 @@ def latest_value(column: str, by: str, condition: str = "true") -> Column:
 
 
 def ordered_list(column: Column | str, separator: str) -> Column:
-    """A group's distinct values as one sorted text. Meant for report cells; never join or count through it."""
+    """A group's distinct values as one sorted text. For values from a small set; else see ``member_lists``."""
     return F.array_join(F.sort_array(F.collect_set(column)), separator)
 
 
@@ -52,6 +52,18 @@ def summarize(rows: DataFrame, keys: Sequence[str | Column], **measures: Express
     return rows.groupBy(*keys).agg(*(_column(measure).alias(name) for name, measure in measures.items()))
 
 
+def member_lists(rows: DataFrame, keys: Sequence[str], member: str, separator: str, name: str) -> DataFrame:
+    """Each key's distinct members as one sorted text, for report cells. Never join or count through it.
+
+    Members are sorted and joined in stretches that share their first characters, each in its own task.
+    For a key with very many, the task that makes the cell only has to put finished stretches end to end.
+    """
+    stretch = F.expr(f"left({member}, 8)").alias("_stretch")
+    stretches = summarize(rows, [*keys, stretch], _text=ordered_list(F.expr(member), separator))
+    in_order = F.expr("sort_array(collect_list(struct(_stretch, _text)))._text")
+    return summarize(stretches.where("_stretch IS NOT NULL"), keys, **{name: F.array_join(in_order, separator)})
+
+
 def distinct_rows(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*columns).distinct()
 

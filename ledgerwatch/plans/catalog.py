@@ -52,8 +52,8 @@ _masters = ("account_master", "customer_master")
 day_flows = _step("account_day_flows", flows.account_day_flows, [net_ledger])
 early_day_flows = _step("early_account_day_flows", flows.account_day_flows, [early_net_ledger])
 status = _step("warning_status", warnings.warning_status, ["warning_flags"])
-holders = _step("account_holders", profiles.account_holders, [*_masters])
-migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, [*_masters])
+holders = _step("account_holders", profiles.account_holders, _masters)
+migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, _masters)
 recent_logins = _step("recent_logins", logins.recent_logins, ["channel_log", "account_master"])
 current_contacts = _step(
     "current_contacts",

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.ingest.protection import store_by_month
 from ledgerwatch.operators.aggregates import distinct_dates
+from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import DateRange
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import CSV_EXPORTS, TEXT_EXPORTS, CsvExport, TextExport, export_query, write_exports
+from ledgerwatch.plans.model import Model
 from ledgerwatch.sinks.tables import CSV_OPTIONS
 from ledgerwatch.sources import layouts
 from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, RUN_DATES, open_desk
@@ -49,36 +51,36 @@ def detection_backfill(spark: SparkSession, data_dir: str, stop_after: date = da
     return jobs.stored_counts(desk, jobs.BACKFILL_ROUTE, RUN_DATES)
 
 
-def _exported_lines(desk: Desk, exports: Sequence[CsvExport | TextExport]) -> DataFrame:
-    """Store and export some lists for all run dates, and read every line of the files back."""
+def _store_and_export(desk: Desk, exports: Sequence[CsvExport | TextExport]) -> None:
     desk.publish([export.model for export in exports], RUN_DATES)
     write_exports(desk, exports, RUN_DATES)
-    return desk.spark.read.text(desk.warehouse.exports.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "split_part(_metadata.file_path, '/', -2) AS folder",
-        "_metadata.file_name",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-        "value AS line",
-    )
 
 
 def alert_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven configured lists as daily CSV files, decrypted; return each record's place in them."""
-    lines = _exported_lines(open_desk(spark, data_dir, encrypted=True), CSV_EXPORTS)
-    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - F.lit(1).cast("bigint")
-    record = F.from_csv("line", "table_date date, act_no string", {"escape": '"'})
-    return (
-        lines.withColumn("record_no", record_no)
-        .where("record_no > 0")
-        .withColumn("record", record)
-        .selectExpr("file_name", "record_no", "folder AS list_name", "record.*")
-    )
+    desk = open_desk(spark, data_dir, encrypted=True)
+    _store_and_export(desk, CSV_EXPORTS)
+
+    def read_back(model: Model) -> DataFrame:
+        reader = spark.read.schema(desk.table(model).schema().toDDL()).options(**CSV_OPTIONS)
+        return reader.csv((desk.warehouse.exports / model.name).path).selectExpr(
+            "_metadata.file_name", "monotonically_increasing_id() AS position", "table_date", "act_no"
+        )
+
+    records = union_channels({export.model.name: read_back(export.model) for export in CSV_EXPORTS}, "list_name")
+    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position")).cast("bigint")
+    return records.select("file_name", record_no.alias("record_no"), "list_name", "table_date", "act_no")
 
 
 def fixed_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the control requests, partner referrals and phone notices as padded text; return the lines as written."""
-    lines = _exported_lines(open_desk(spark, data_dir), TEXT_EXPORTS)
-    run_date = "to_date(regexp_substr(file_name, '[0-9]{8}'), 'yyyyMMdd')"
-    return lines.selectExpr("folder AS layout", f"{run_date} AS table_date", "line")
+    desk = open_desk(spark, data_dir)
+    _store_and_export(desk, TEXT_EXPORTS)
+    return spark.read.text(desk.warehouse.exports.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "split_part(_metadata.file_path, '/', -2) AS layout",
+        "to_date(regexp_substr(_metadata.file_name, '[0-9]{8}'), 'yyyyMMdd') AS table_date",
+        "value AS line",
+    )
 
 
 def monthly_query_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def replay(
         spread = rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
         spread.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / name).path)
 
-    side_by_side(spark, [lambda name=name: stage(name) for name in names])
+    side_by_side(spark, [partial(stage, name) for name in names])
     for step in range(len(cuts) + 1):
         for name in names:
             if (files := waiting / name / f"delivery={step}").exists():

@@ -29,9 +29,8 @@ def test_first_hop_keeps_two_warned_or_only_controlled_sources(feeds_of, warehou
         warning_flags=[warning(name, status_pba_code=name[0]) for name in ("B1", "B2", "C1", "C2")],
         lookup_lists=[listed("partner", f"{5:012d}")],
     )
-    (found,) = Desk(feeds, warehouse, Settings(day(), day())).preview(
-        [catalog.first_hop_counterparties], TODAY
-    ).values()
+    desk = Desk(feeds, warehouse, Settings(day(), day()))
+    (found,) = desk.preview([catalog.first_hop_counterparties], TODAY).values()
     assert rows_of(found, "pattern", "sources") == [("BB", "B_B1/B_B2/C_C1"), ("C", "C_C1"), ("CC", "C_C1/C_C2")]
 
 

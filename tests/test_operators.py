@@ -220,6 +220,15 @@ def test_joined_lists_split_back_into_their_members(table):
     assert rows_of(sets.explode_members(joined, "all", "value", "|")) == [("a", "x"), ("a", "y")]
 
 
+def test_member_lists_are_sorted_across_their_stretches(table):
+    rng = random.Random(8)
+    members = ["".join(rng.choices("0!帳", k=rng.randint(1, 11))) for _ in range(500)]
+    rows = table(*(("hot", member) for member in [*members, None]))
+    assert rows_of(aggregates.member_lists(rows, ["key"], "value", ",", "all")) == [
+        ("hot", ",".join(sorted({*members})))
+    ]
+
+
 def test_a_row_must_meet_every_limit_of_one_band(spark):
     rows = spark.createDataFrame([(1, 5), (2, 6), (9, 0), (9, None), (None, 0)], "x int, y int")
     kept = filters.band_filter(rows, [{"x": (1, 2), "y": (None, 5)}, {"x": (9, None)}])
