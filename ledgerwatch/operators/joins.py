@@ -65,16 +65,18 @@ def match_watchlist(rows: DataFrame, watchlist: DataFrame, keys: Sequence[str],
     therefore salted and the entries repeated for each salt. Identical rows are counted and dealt out
     over the salts, because a hash would keep them together and a random salt would not survive a retry.
     """
-    own = rows.columns
-    shares = (
+    own, salted_keys = rows.columns, [*keys, "_salt"]
+    tasks = max(salts, rows.sparkSession.sparkContext.defaultParallelism)
+    copies = (
         summarize(rows, own, _copies="count(*)")
         .selectExpr("*", f"explode(sequence(0, least(_copies, {salts}) - 1)) AS _turn")
         .withColumn("_salt", (F.pmod(F.xxhash64(*own), F.lit(salts)) + F.col("_turn")) % salts)
-        .repartition(max(salts, rows.sparkSession.sparkContext.defaultParallelism), *keys, "_salt")
+        .repartition(tasks, *salted_keys)
+        .selectExpr(*own, "_salt", f"explode(sequence(_turn, _copies - 1, {salts})) AS _copy")
     )
-    spread = shares.selectExpr(*own, "_salt", f"explode(sequence(_turn, _copies - 1, {salts})) AS _copy")
-    entries = watchlist.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
-    return spread.join(entries, [*keys, "_salt"]).drop("_salt", "_copy")
+    # Both sides are spread, since Spark may broadcast either one.
+    entries = watchlist.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt").repartition(tasks, *salted_keys)
+    return copies.join(entries, salted_keys).drop("_salt", "_copy")
 
 
 def overlay_latest(base: DataFrame, updates: Sequence[DataFrame], keys: Sequence[str], how: str = "left") -> DataFrame:
