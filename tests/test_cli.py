@@ -3,11 +3,12 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerwatch.cli import main
 from tests.deliveries import delivered, posting_line
-from tests.support import files_under
+from tests.support import feed_table, files_under, posting, rows_of
 
 DRAINED = [
     ("90000", "A403", "0", "45000"),
@@ -69,6 +70,20 @@ def test_commands_cope_with_empty_feeds(run, line):
     assert "table_date" in run(line)
 
 
+def test_a_stream_takes_up_where_its_last_run_stopped(run, spark, tmp_path):
+    inbox = tmp_path / "inbox/early_ledger"
+    inbox.mkdir(parents=True)
+    for number, row in enumerate([posting("A", "100000", "A403", 5000), posting("A", "101000", "A501", -4000)]):
+        pq.write_table(feed_table("early_ledger", [row]), inbox / f"{number}.parquet")
+        run(f"stream pairs --inbox {inbox.parent}")
+    pairs = spark.read.parquet(str(tmp_path / "warehouse/streamed/cashout_pairs"))
+    assert rows_of(pairs, "in_amt", "atm_amt") == [(5000, 4000)]
+
+
+def test_an_empty_drop_folder_has_nothing_new(run):
+    assert "ledger" not in run("poll")
+
+
 def test_an_unknown_list_is_refused(run):
     with pytest.raises(SystemExit):
         run("morning 2026-03-01 --model no_such_list")
