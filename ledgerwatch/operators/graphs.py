@@ -30,9 +30,13 @@ def _undirected(links: DataFrame) -> DataFrame:
     return materialize(ordered.where("node <> neighbour").distinct(), "links")
 
 
-def _groups(links: DataFrame, seed: int) -> DataFrame:
-    """Each node points to whichever of itself and its neighbours hashes lowest, and joins where that one points."""
-    ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("node", "neighbour")]
+def _groups(links: DataFrame, step: int) -> DataFrame:
+    """Each node points to whichever of itself and its neighbours ranks lowest, and joins where that one points.
+
+    Odd steps rank by a hash. Even steps rank by id, which folds a star around its smallest node at once.
+    """
+    rank = f"xxhash64({step}, {{}})" if step % 2 else "0"
+    ranked = [f"struct({rank.format(end)} AS rank, {end} AS id)" for end in ("node", "neighbour")]
     offers = links.selectExpr("explode(array(node, neighbour)) AS node", f"least({', '.join(ranked)}) AS offer")
     pointers = summarize(offers, ["node"], via="min(offer).id")
     onward = pointers.selectExpr("node AS via", "via AS group")
@@ -43,14 +47,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``component`` label that it shares with exactly the nodes connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into groups around
-    low hashes, and links are rewritten between the groups. The graph shrinks by a constant factor per
-    step, long chains included, and a hub is no more than a partial minimum.
+    low hashes, and links are rewritten between the groups. The graph shrinks by a constant factor every
+    two steps, long chains included, and a hub is no more than a partial minimum.
     """
     links = _undirected(links)
     labels = links.selectExpr("node", "neighbour AS component").limit(0)
     contractions = []
     while not links.isEmpty():
-        groups = _groups(links, seed=len(contractions))
+        groups = _groups(links, step=len(contractions))
         contractions.append(groups)
         one_end_moved = links.join(groups, "node").selectExpr("neighbour AS node", "group AS neighbour")
         links = _undirected(one_end_moved.join(groups, "node").selectExpr("group AS node", "neighbour"))

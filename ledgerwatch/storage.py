@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCOPE = "ledgerwatch.scratch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -56,9 +61,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -94,21 +102,21 @@ class Location:
             folder._fs.delete(folder._path, True)
 
 
-def _shared_folder(spark: SparkSession) -> Location:
+def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without that setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
+        context.setCheckpointDir(Location(spark, tempfile.gettempdir()).session_folder("ledgerwatch").path)
         root = context.getCheckpointDir()
     return Location(spark, root)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     if scope := spark.sparkContext.getLocalProperty(_SCOPE):
         return Location(spark, scope).new_folder(purpose)
     return shared.session_folder(f"ledgerwatch-{purpose}")
@@ -119,7 +127,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space used in the block, so that streams and long backfills don't pile it up."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE)
-    with _shared_folder(spark).working_folder("ledgerwatch-scope") as folder:
+    with shared_folder(spark).working_folder("ledgerwatch-scope") as folder:
         context.setLocalProperty(_SCOPE, folder.path)
         try:
             yield
@@ -133,7 +141,35 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the copy has a known
     size and can be pruned, so Spark broadcasts it only when it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, unless the user has decided otherwise."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps run at once, store its result and give back the disk that its steps took."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, operator.__name__.strip("_"))
+        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+            return _stored_in(folder, operator(rows, *args, **kwargs))
+
+    return run
