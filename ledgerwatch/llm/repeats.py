@@ -3,8 +3,9 @@
 Ranking every suffix would shuffle some twenty bytes per byte of text, many times over. Instead:
 
 1. Suffixes are sampled by winnowing (Schleimer, Wilkerson and Aiken, 2003). The choice depends on
-   content alone, so equal strings are sampled at equal places. The text between two samples is a *phrase*.
-2. The sampled suffixes are ranked by their first phrase, then by pairs of ranks at offsets of 1, 2, 4...
+   content alone, so equal strings are sampled at equal places. A *phrase* leads from a sample to the next
+   one that is not too close, so every sampled suffix is a chain of phrases.
+2. The sampled suffixes are ranked by their first phrase, then by pairs of ranks at offsets of 1, 2 and 4
    phrases. A suffix leaves when it is unique (Dementiev et al., 2008), or once its rank covers its *core*:
    the stretch that is sure to be cut into the same phrases wherever a string of full length recurs.
 3. Each string of full length belongs to its first sample, and can only recur among the suffixes of that
@@ -17,8 +18,7 @@ passage in billions of documents costs no task more than any other.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +31,26 @@ from ledgerwatch.llm.tasks import Columns, map_texts, text_bytes
 from ledgerwatch.llm.words import mix
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.sets import union_all
 from ledgerwatch.storage import materialize, stored_result
 
+_DOUBLINGS = 3
+_JUMP_BITS = 20
 _SCAN_BYTES = 1 << 16
 _PLACE_MASK = np.uint64(0xFFFFFFFF)
 
 # A sample owns the `strings` strings that begin at `first` and after; it stands `lead` bytes after `first`.
 # Its core has `phrases` phrases and `core` bytes, and `context` is a hash of all its strings together.
-_SAMPLES = "doc_id long, first int, strings int, lead int, core int, phrases int, context long, phrase long"
+# For each doubling, `jumps` tells how many samples further on the second half of its pair begins.
+_SAMPLES = "doc_id long, first int, strings int, lead int, core int, phrases int, jumps long, context long, phrase long"
 _CLASS = ["rank", "phrases"]
 
 
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    stretches = zip(starts.tolist(), ends.tolist())
+    return np.array([xxh3_64_intdigest(data[start:end]) for start, end in stretches], np.uint64).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Sampler:
     """Chooses the suffixes that stand for the strings of ``length`` bytes."""
@@ -83,16 +92,25 @@ class _Sampler:
 
     def _samples(self, doc_id: int, data: bytes) -> np.ndarray:
         places, firsts = self._winnow(data)
-        strings = np.diff(np.minimum(firsts, len(data) - self.length + 1))
-        own, firsts = places[:-1], firsts[:-1]
-        core_ends = np.minimum(places.searchsorted(own + self.reach), len(own))
-        contexts = zip(firsts.tolist(), (firsts + strings + self.length - 1).tolist())
-        hashes = [
-            np.array([xxh3_64_intdigest(data[start:end]) for start, end in stretches], np.uint64).view(np.int64)
-            for stretches in (contexts, pairwise(places.tolist()))
-        ]
-        extent = [firsts, strings, own - firsts, places[core_ends] - own, core_ends - np.arange(len(own))]
-        return np.array([np.full(len(own), doc_id), *extent, *hashes])
+        shortest = (self.reach >> _DOUBLINGS) + 1
+        onward = places.searchsorted(places + shortest)
+        own = np.flatnonzero(onward < len(places))
+        chains = [own]
+        for _ in range(1 << _DOUBLINGS):
+            chains.append(onward.take(chains[-1], mode="clip"))
+        chains = np.array(chains)
+        is_decided = places.take(chains[:-1], mode="clip") + shortest <= places[own] + self.reach
+        phrases = (is_decided & (chains[1:] < len(places))).sum(0)
+        jumps = sum(
+            (chains[np.clip(phrases - (1 << turn), 0, 1 << turn), own] - own) << (turn * _JUMP_BITS)
+            for turn in range(_DOUBLINGS)
+        )
+
+        strings = np.diff(np.minimum(firsts, len(data) - self.length + 1))[own]
+        starts, firsts = places[own], firsts[own]
+        extent = [firsts, strings, starts - firsts, places[chains[phrases, own]] - starts, phrases, jumps]
+        contexts = _hashes(data, firsts, firsts + strings + self.length - 1)
+        return np.array([np.full(len(own), doc_id), *extent, contexts, _hashes(data, starts, places[chains[1]])])
 
     def __call__(self, docs: pa.RecordBatch) -> Columns:
         texts = zip(docs["doc_id"].to_pylist(), text_bytes(docs["text"]))
@@ -114,21 +132,18 @@ def _first_ranks(docs: DataFrame, length: int) -> DataFrame:
 
 
 @stored_result
-def _doubled_ranks(ranks: DataFrame, covered: int) -> DataFrame:
-    """From ranks of ``covered`` phrases to ranks of twice as many. The halves overlap where the core ends sooner."""
-    heads = ranks.where(f"phrases > {covered}").withColumnRenamed("rank", "head")
-    heads = heads.withColumn("onward", F.expr(f"position + least({covered}, phrases - {covered})"))
-    pairs = heads.join(ranks.selectExpr("position AS onward", "rank AS tail"), "onward").drop("onward")
+def _doubled_ranks(ranks: DataFrame, turn: int) -> DataFrame:
+    """From ranks of ``2 ** turn`` phrases to ranks of twice as many. The halves overlap where the core ends sooner."""
+    heads = ranks.where(f"phrases > {1 << turn}").withColumnRenamed("rank", "head")
+    jump = f"shiftright(jumps, {turn * _JUMP_BITS}) & {(1 << _JUMP_BITS) - 1}"
+    tails = ranks.selectExpr("position AS onward", "rank AS tail")
+    pairs = heads.join(tails, F.expr(f"position + ({jump}) = onward")).drop("onward")
     return _rerank(materialize(pairs, "pairs"), ["head", "tail"])
 
 
 def _suffixes_with_shared_core(docs: DataFrame, length: int) -> DataFrame:
-    ranks, covered, finished = _first_ranks(docs, length), 1, []
-    while True:
-        finished.append(ranks.where(f"phrases <= {covered} AND strings > 0"))
-        if ranks.where(f"phrases > {covered}").isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        ranks, covered = _doubled_ranks(ranks, covered), 2 * covered
+    rankings = accumulate(range(_DOUBLINGS), _doubled_ranks, initial=_first_ranks(docs, length))
+    return union_all(ranks.where(f"phrases <= {1 << turn} AND strings > 0") for turn, ranks in enumerate(rankings))
 
 
 def _disputed(suffixes: DataFrame) -> DataFrame:
@@ -210,8 +225,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000) ->
 
     A core with more than ``crowd`` different surroundings is compared across tasks; the result is the same.
     """
-    if min_bytes < 2:
-        raise ValueError("A repeat needs at least two bytes.")
+    if not 2 <= min_bytes < 1 << _JUMP_BITS:
+        raise ValueError(f"min_bytes must be at least 2 and below {1 << _JUMP_BITS}.")
     docs = as_documents(docs)
     marked = docs.join(_repeated_spans(docs, min_bytes, crowd), "doc_id", "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
