@@ -5,63 +5,89 @@ A decision tree's leaves are exactly what the rules use: ranges on a few figures
 
 from __future__ import annotations
 
-import math
+import re
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.analytics.cases import with_warning_lead
+from ledgerwatch.analytics.cases import CONFIRMATION_DAYS, with_warning_lead
 from ledgerwatch.analytics.fraud_model import holdout_split
 from ledgerwatch.functions.money import safe_ratio
-from ledgerwatch.operators.aggregates import count_where, summarize
+from ledgerwatch.operators.aggregates import count_where, distinct_dates, summarize
 from ledgerwatch.operators.filters import Band, in_band
-from ledgerwatch.periods import ALL_DAYS
+from ledgerwatch.periods import DateRange, add_days
+from ledgerwatch.prepare.warnings import warning_events
 from ledgerwatch.rules.same_day import pass_through_figures
 
 MEASURES = ("large_in_count", "large_in_total", "atm_count", "atm_total", "out_total", "out_ratio", "closing")
+MIN_LIFT = 2.0
 
+_AT_LEAST_ONE = ("large_in_count", "atm_count")
+_TREE_LINE = r"^( +)(?:Predict|(?:If|Else) \(feature (\d+) (<=|>) (\S+)\))"
 _LIMITS = ", ".join(f"{name}_{end}: double" for name in MEASURES for end in ("min", "max"))
 _REPORT = f"band: int, {_LIMITS}, train_days: bigint, train_warned: bigint, test_days: bigint, test_warned: bigint"
 
 
-def cashout_examples(flows: DataFrame, warnings: DataFrame) -> DataFrame:
-    """Account-days with a large inflow and a withdrawal, ``warned`` if a warning followed. Split by account."""
-    days = pass_through_figures(flows.where("large_in_count > 0 AND atm_count > 0"), ALL_DAYS)
-    labelled = with_warning_lead(days, warnings)
+def cashout_examples(flows: DataFrame, warning_flags: DataFrame) -> DataFrame:
+    """Account-days with a large inflow and a withdrawal, ``warned`` if a warning followed. Split by account.
+
+    Days too close to the last warning batch are left out, since their outcome is not known yet.
+    """
+    known_until = add_days(max(distinct_dates(warning_flags), default=date.min), -CONFIRMATION_DAYS)
+    days = pass_through_figures(flows.where("large_in_count > 0 AND atm_count > 0"), DateRange(date.min, known_until))
+    labelled = with_warning_lead(days, warning_events(warning_flags))
     return labelled.select(*MEASURES, F.expr("lead_days IS NOT NULL AS warned"), holdout_split().alias("split"))
 
 
-def _assured_rate(hits: int, days: int, z: float = 2.5) -> float:
+def _assured_rate(hits: Column, days: Column, z: float = 2.5) -> Column:
     """The lower end of Wilson's interval for a rate. It keeps a few lucky days from passing as a band."""
-    return (hits + z * z / 2 - z * math.sqrt(hits * (days - hits) / days + z * z / 4)) / (days + z * z)
+    spread = F.sqrt(F.try_divide(hits, days) * (days - hits) + z * z / 4)
+    return (hits + z * z / 2 - z * spread) / (days + z * z)
+
 
+def _leaf_bands(tree: DecisionTreeRegressionModel) -> list[Band]:
+    """The bounds of the splits that lead to each leaf, in the order in which the tree numbers its leaves."""
+    leaves, path = [], []
+    for indent, feature, side, limit in re.findall(_TREE_LINE, tree.toDebugString, re.MULTILINE):
+        path = [step for step in path if step[0] < len(indent)]
+        if feature:
+            path.append((len(indent), MEASURES[int(feature)], side, float(limit)))
+            continue
+        bounds = {(name, side): limit for _, name, side, limit in path}
+        leaves.append({name: (bounds.get((name, ">")), bounds.get((name, "<="))) for name in MEASURES})
+    return [{**leaf, **{name: (leaf[name][0] or 1, leaf[name][1]) for name in _AT_LEAST_ONE}} for leaf in leaves]
 
-def learn_bands(examples: DataFrame, max_depth: int = 5, min_days: int = 5, min_lift: float = 2.0) -> list[Band]:
+
+def learn_bands(examples: DataFrame, max_depth: int = 5, min_days: int = 5, min_lift: float = MIN_LIFT) -> list[Band]:
     """Bands in which warned days are assuredly ``min_lift`` times as common as overall, best first.
 
-    If none is, the best one alone is proposed. Each is a leaf drawn tight around its warned days, in the
-    form that the rules take as ``bands``. Only the totals of the ``2 ** max_depth`` leaves are fetched.
+    If none is, the best one alone is proposed, and its report says so. Each is a leaf of a tree, in the form
+    that the rules take as ``bands``. Only the totals of the ``2 ** max_depth`` leaves are fetched.
     """
     if examples.where("warned").isEmpty():
         return []
     vectors = examples.withColumns(
         {"features": array_to_vector(F.array(*MEASURES).cast("array<double>")), "label": F.col("warned").cast("double")}
     )
-    tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_days, leafCol="leaf", seed=0)
-    extents = {name: f"array(min(IF(warned, {name}, NULL)), max(IF(warned, {name}, NULL)))" for name in MEASURES}
-    placed = tree.fit(vectors).transform(vectors)
-    leaves = summarize(placed, ["leaf"], days=F.count("*"), hits=count_where("warned"), **extents).collect()
+    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=64, minInstancesPerNode=min_days, seed=0)
+    tree = learner.setLeafCol("leaf").fit(vectors)
+    leaves = summarize(tree.transform(vectors), ["leaf"], days=F.count("*"), hits=count_where("warned"))
+    leaves = leaves.withColumn("rate", _assured_rate(F.col("hits"), F.col("days"))).collect()
 
     bar = min_lift * sum(leaf.hits for leaf in leaves) / sum(leaf.days for leaf in leaves)
-    best, *others = sorted(leaves, key=lambda leaf: (-_assured_rate(leaf.hits, leaf.days), leaf.leaf))
-    chosen = [best, *(leaf for leaf in others if _assured_rate(leaf.hits, leaf.days) >= bar)]
-    return [{name: tuple(leaf[name]) for name in MEASURES} for leaf in chosen]
+    best, *others = sorted(leaves, key=lambda leaf: (-leaf.rate, leaf.leaf))
+    bands = _leaf_bands(tree)
+    return [bands[int(leaf.leaf)] for leaf in (best, *(leaf for leaf in others if leaf.rate >= bar))]
+
 
+def band_report(examples: DataFrame, bands: list[Band], min_lift: float = MIN_LIFT) -> DataFrame:
+    """One row per band: its limits (null if open), the days it catches, and how it does on the held-out accounts.
 
-def band_report(examples: DataFrame, bands: list[Band]) -> DataFrame:
-    """One row per band: its limits, the days it catches, and how it does on the held-out accounts."""
+    ``meets_bar`` tells whether it assuredly reached ``min_lift`` in training. A band that did not is no proposal.
+    """
     entries = []
     for number, band in enumerate(bands, start=1):
         limits = [F.lit(limit) for name in MEASURES for limit in band.get(name, (None, None))]
@@ -77,11 +103,13 @@ def band_report(examples: DataFrame, bands: list[Band]) -> DataFrame:
         bands=F.array(*entries).cast(f"array<struct<{_REPORT}>>"),
         all_days=count_where("split = 'test'"),
         all_warned=count_where("split = 'test' AND warned"),
+        train_rate="avg(IF(split = 'train', int(warned), NULL))",
     )
     held_out = {
         "test_precision_pct": safe_ratio("test_warned", "test_days", scale=100),
         "test_recall_pct": safe_ratio("test_warned", "all_warned", scale=100),
         "test_base_rate_pct": safe_ratio("all_warned", "all_days", scale=100),
+        "meets_bar": _assured_rate(F.col("train_warned"), F.col("train_days")) >= min_lift * F.col("train_rate"),
     }
-    report = totals.selectExpr("inline(bands)", "all_days", "all_warned").withColumns(held_out)
-    return report.drop("all_days", "all_warned")
+    report = totals.selectExpr("inline(bands)", "all_days", "all_warned", "train_rate").withColumns(held_out)
+    return report.drop("all_days", "all_warned", "train_rate")

@@ -25,14 +25,14 @@ from ledgerwatch.prepare.warnings import warning_status, with_status
 from ledgerwatch.sources.feeds import Feeds
 from ledgerwatch.storage import Location
 
-HISTORY_DAYS = 89
 RECENT_DAYS = 14
 
 _NOT_FEATURES = ("act_no", "split", "label")
+_CONSTANT_SCORE = "constant_score"
 
 
 def _posting_features(ledger: DataFrame, cutoff: date) -> DataFrame:
-    postings = loaded_on(with_posting_time(ledger), DateRange.trailing(cutoff, HISTORY_DAYS))
+    postings = loaded_on(with_posting_time(ledger), DateRange(date.min, cutoff))
     recent = f"table_date > DATE'{cutoff}' - {RECENT_DAYS}"
     return summarize(
         postings,
@@ -57,7 +57,7 @@ def _posting_features(ledger: DataFrame, cutoff: date) -> DataFrame:
 
 def _login_features(channel_log: DataFrame, status: DataFrame, cutoff: date) -> DataFrame:
     """How many IPs and devices an account uses, and the highest share of marked accounts on any of them."""
-    logins = trusted_logins(scan_period(channel_log, DateRange.trailing(cutoff, HISTORY_DAYS)))
+    logins = trusted_logins(scan_period(channel_log, DateRange(date.min, cutoff)))
     uses = logins.selectExpr("act_no", "stack(2, 'ip', ip, 'device', device_id) AS (kind, entity)")
     uses = distinct_rows(require_keys(uses, "entity"), F.lit(cutoff).alias("table_date"), "act_no", "kind", "entity")
     entities = summarize(with_status(uses, status, "marked"), ["kind", "entity"], taint="avg(100 * int(marked))")
@@ -111,17 +111,21 @@ def _vectors(accounts: DataFrame) -> DataFrame:
 def train(examples: DataFrame, saved_as: Location) -> None:
     """Fit a logistic regression to labelled accounts and save it.
 
-    One featureless example of each label is added, which keeps the fit defined when a label never occurs.
+    Unless both labels occur there is nothing to fit, and what is saved is one score for all: the share marked.
     """
-    prior = examples.sparkSession.range(2).selectExpr("id = 1 AS label")
-    padded = examples.unionByName(prior, allowMissingColumns=True)
-    training = _vectors(padded).selectExpr("features", "double(label) AS label")
+    labels = [label for (label,) in distinct_rows(examples, "label").collect()]
+    if len(labels) < 2:
+        (saved_as / _CONSTANT_SCORE).write_text(str(100.0 * any(labels)))
+        return
+    training = _vectors(examples).selectExpr("features", "double(label) AS label")
     model = LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4).fit(training)
     model.write().save(saved_as.path)
 
 
 def score(accounts: DataFrame, saved_as: Location) -> DataFrame:
     """Add a ``score`` of 0..100 from a saved model, cut to the digits that don't depend on summation order."""
+    if (constant := saved_as / _CONSTANT_SCORE).exists():
+        return accounts.withColumn("score", F.lit(float(constant.read_text())))
     scored = LogisticRegressionModel.load(saved_as.path).transform(_vectors(accounts))
     return scored.select(*accounts.columns, F.round(100 * vector_to_array(F.col("probability"))[1], 3).alias("score"))
 
