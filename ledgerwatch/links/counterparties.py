@@ -69,17 +69,18 @@ def first_hop_counterparties(
         warned=count_where(F.col("source_status") == codes.WARNED),
         controlled=count_where(F.col("source_status") == codes.CONTROLLED),
     )
-    grouped = counts.join(member_lists(links, keys, "source_status || '_' || source", "/", "sources"), keys)
     statuses = f"repeat('{codes.WARNED}', least(warned, 2)) || repeat('{codes.CONTROLLED}', least(controlled, 2))"
     pattern = f"left({statuses}, 2)"
     lists = scan_period(lookup_lists, DateRange.day(day))
 
     kept = flag_members(
-        grouped.withColumns({"pattern": F.expr(pattern), "table_date": F.lit(day), "branch": branch_prefix("act_no")}),
+        counts.withColumns({"pattern": F.expr(pattern), "table_date": F.lit(day), "branch": branch_prefix("act_no")}),
         list_entries(lists, "partner", entry="act_no"),
         ["act_no"],
         "is_partner",
     ).where(one_of("pattern", [codes.WARNED * 2, codes.CONTROLLED * 2]) | F.col("is_partner"))
+    sources = member_lists(keep_members(links, kept, keys), keys, "source_status || '_' || source", "/", "sources")
+    kept = kept.join(sources, keys)
     kept = flag_members(kept, list_entries(lists, "low_income", entry="act_no"), ["act_no"], "is_low_income")
     kept = with_holder(with_status(kept, _restricted(status, day), "status"), holders, "left")
     return flag_members(kept, remote_branches(lookup_lists), ["branch"], "is_remote").select(

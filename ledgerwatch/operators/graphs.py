@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.aggregates import distinct_rows, pick_per_key, summarize
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.storage import materialize, scratch_folder
+from ledgerwatch.storage import materialize, scratch_folder, stored_result
 
 _LONGEST_SHORTCUT = 1 << 24
 
@@ -76,6 +76,7 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
     return materialize(joined.selectExpr("start AS node", "neighbour", "2 * length AS length"), "shortcuts")
 
 
+@stored_result
 def nearest_sources(links: DataFrame, sources: DataFrame, plain_steps: int = 10) -> DataFrame:
     """Each ``node`` reachable from the sources, with the fewest ``hops`` and the smallest source at that distance.
 

@@ -62,8 +62,8 @@ def match_watchlist(rows: DataFrame, watchlist: DataFrame, keys: Sequence[str],
     """One row for each row and watchlist entry with its keys, for reports that must name every entry.
 
     The output of a busy key can dwarf its input, which adaptive execution cannot foresee. The rows are
-    therefore salted and the entries repeated for each salt. Identical rows are counted and dealt out
-    over the salts, because a hash would keep them together and a random salt would not survive a retry.
+    therefore salted, and an entry is repeated for just the salts that its key's rows got. Identical rows are
+    dealt out over the salts, because a hash would keep them together and a random salt would not survive a retry.
     """
     own, salted_keys = rows.columns, [*keys, "_salt"]
     tasks = max(salts, rows.sparkSession.sparkContext.defaultParallelism)
@@ -75,7 +75,7 @@ def match_watchlist(rows: DataFrame, watchlist: DataFrame, keys: Sequence[str],
         .selectExpr(*own, "_salt", f"explode(sequence(_turn, _copies - 1, {salts})) AS _copy")
     )
     # Both sides are spread, since Spark may broadcast either one.
-    entries = watchlist.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt").repartition(tasks, *salted_keys)
+    entries = join_lookup(watchlist, distinct_rows(copies, *salted_keys), keys).repartition(tasks, *salted_keys)
     return copies.join(entries, salted_keys).drop("_salt", "_copy")
 
 

@@ -35,6 +35,22 @@ def pair_with_previous(
 def _with_neighbour(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, offset: int, id_block: int
 ) -> DataFrame:
+    """Ordinary keys take one window. Only those with more than about ``id_block`` rows are cut into slices.
+
+    They are told apart by counting a small share of the ids, which decides the route but never the result.
+    """
+    neighbour = f"lead(struct({', '.join(columns)}), {offset})"
+    stride, key = max(id_block // 64, 1), f"xxhash64({', '.join(keys)})"
+    counts = rows.where(f"pmod(xxhash64(seq_id), {stride}) = 0").groupBy(F.expr(key).alias("_busy")).count()
+    busy = materialize(counts.where(f"count * {stride} > {id_block}").select("_busy"), "busy_keys")
+    at_once = f"{neighbour} {_over(keys, 'ts, seq_id')} AS {name}"
+    if busy.isEmpty():
+        return rows.selectExpr("*", at_once)
+    ordinary, crowded = (rows.join(busy, F.expr(f"{key} = _busy"), how) for how in ("left_anti", "left_semi"))
+    return ordinary.selectExpr("*", at_once).union(_in_slices(crowded, keys, neighbour, name, id_block))
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], neighbour: str, name: str, id_block: int) -> DataFrame:
     """Find neighbours in ever wider slices of a key: a block of ids within one second, the second, the key.
 
     Only the first and last row of a slice can have a neighbour outside it, so only those two go on;
@@ -47,7 +63,7 @@ def _with_neighbour(
         is_inner = f"lag(seq_id) {window} IS NOT NULL AND lead(seq_id) {window} IS NOT NULL"
         rows = rows.selectExpr(
             *own,
-            f"coalesce({name}, lead(struct({', '.join(columns)}), {offset}) {window}) AS {name}",
+            f"coalesce({name}, {neighbour} {window}) AS {name}",
             f"coalesce(_parked, IF({is_inner}, seq_id, NULL)) AS _parked",
         )
     return rows.drop("_parked")
