@@ -12,7 +12,7 @@ from ledgerwatch.analytics import bands, behaviour, cases, fraud_model, quality,
 from ledgerwatch.operators.filters import scan_latest
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import DateRange
-from ledgerwatch.plans.catalog import ACCOUNT_RULES, day_flows, early_day_flows
+from ledgerwatch.plans.catalog import ACCOUNT_RULES, early_net_ledger, net_ledger
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.prepare.flows import account_day_flows
 from ledgerwatch.prepare.netting import net_reversals
@@ -92,7 +92,7 @@ def learned_cashout_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands learned from account-days that preceded a warning, each with its precision on held-out accounts."""
     feeds = open_feeds(spark, data_dir)
     flows = account_day_flows(net_reversals(feeds["ledger"]))
-    examples = materialize(bands.cashout_examples(flows, warning_events(feeds["warning_flags"])), "examples")
+    examples = materialize(bands.cashout_examples(flows, feeds["warning_flags"]), "examples")
     return bands.band_report(examples, bands.learn_bands(examples.where("split = 'train'")))
 
 
@@ -125,8 +125,8 @@ def pass_through_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evening_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evening, how many pass-through alerts the full feed confirmed, and how many only it found."""
-    flows = open_desk(spark, data_dir).preview([early_day_flows, day_flows], RUN_DATES)
-    return tuning.evening_alert_outcomes(flows[early_day_flows], flows[day_flows], RUN_DATES & RUN_DATES.shift(-1))
+    nets = open_desk(spark, data_dir).preview([early_net_ledger, net_ledger], RUN_DATES)
+    return tuning.evening_alert_outcomes(nets[early_net_ledger], nets[net_ledger], RUN_DATES & RUN_DATES.shift(-1))
 
 
 def cash_limit_days(spark: SparkSession, data_dir: str) -> DataFrame:

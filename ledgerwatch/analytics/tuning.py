@@ -52,14 +52,14 @@ def near_misses(flows: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_
     )
 
 
-def evening_alert_outcomes(early_flows: DataFrame, flows: DataFrame, days: DateRange) -> DataFrame:
+def evening_alert_outcomes(early_net: DataFrame, net: DataFrame, days: DateRange) -> DataFrame:
     """Per evening, how the pass-through alerts compare with what the next morning's full feed shows.
 
     Suppression hides this from the lists themselves. An unconfirmed alert rested on half a day's postings.
     """
     hits = {
-        "evening": pass_through_early(early_flows, days),
-        "morning": pass_through_early(flows, days.shift(1)).withColumn("table_date", F.col("table_date") - 1),
+        "evening": pass_through_early(early_net, days),
+        "morning": pass_through_early(net, days.shift(1)).withColumn("table_date", F.col("table_date") - 1),
     }
     accounts = summarize(
         union_channels(hits, "feed"), ACCOUNT_DAY, sent="bool_or(feed = 'evening')", due="bool_or(feed = 'morning')"

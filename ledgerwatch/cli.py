@@ -13,38 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, SenderCipher
-from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
+from ledgerwatch.ingest.files import DATES_PER_POLL, FileLoader, poll_drop_folder
 from ledgerwatch.ingest.notices import NoticeSync
 from ledgerwatch.ingest.release import ReleasedFeeds
+from ledgerwatch.ingest.rotation import rotate_key
+from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import ALL_DAYS, DateRange
-from ledgerwatch.plans import jobs
+from ledgerwatch.plans import deliveries, jobs
 from ledgerwatch.plans.catalog import MODELS, ip_payee_blacklist
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import export_query
 from ledgerwatch.plans.model import Keep, Model
 from ledgerwatch.session import create_session
 from ledgerwatch.settings import Settings
+from ledgerwatch.sinks.exports import export_csv_folder
 from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.sources.database import read_jdbc_batches
 from ledgerwatch.sources.landing import scan_drop_folder
 from ledgerwatch.sources.layouts import DELIVERIES
-from ledgerwatch.storage import Location
+from ledgerwatch.sources.records import read_records
+from ledgerwatch.storage import Location, materialize
 from ledgerwatch.streaming.arrivals import LandingStream
 from ledgerwatch.streaming.ledgers import NetLedgerStream, PassThroughStream
 from ledgerwatch.streaming.pairs import CashoutPairStream
 from ledgerwatch.streaming.screening import BlacklistScreen
 from ledgerwatch.streaming.settling import StableBatchStream
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, read_arrivals
+from ledgerwatch.streaming.triggers import FILES_PER_TRIGGER, UNTIL_CAUGHT_UP, read_arrivals
 
 Command = Callable[[Desk, argparse.Namespace], DataFrame | None]
 
-_SUMMARY_ROWS = 500
-
 # The feeds that each streaming job reads, and how to set it up for a desk.
 _STREAMS = {
     "landing": (["landing_files"], lambda desk: LandingStream(FileLoader(desk.warehouse, desk.cipher))),
     "notices": (["alert_notices"], lambda desk: StableBatchStream(desk.warehouse)),
-    "net-ledger": (["ledger"], lambda desk: NetLedgerStream(desk.warehouse)),
+    "net-ledger": (["ledger"], lambda desk: NetLedgerStream(desk.warehouse, desk.cipher)),
     "pass-through": (["ledger", "early_ledger"], lambda desk: PassThroughStream(desk.warehouse)),
     "pairs": (["early_ledger"], lambda desk: CashoutPairStream(desk.warehouse)),
     "screen": (["channel_log"], lambda desk: BlacklistScreen(desk.warehouse, desk.read(ip_payee_blacklist, ALL_DAYS))),
@@ -63,7 +65,7 @@ def configured_desk(spark: SparkSession, config_file: Path) -> Desk:
         parameters=parameters,
         next_day_exports=config.get("next_day_exports", ()),
     )
-    warehouse, cipher = Warehouse(spark, config["warehouse"]), Cipher(spark, credentials.storage_key())
+    warehouse, cipher = Warehouse(spark, config["warehouse"]), Cipher(spark, *credentials.storage_keys())
     return Desk(ReleasedFeeds(spark, config["feeds"], warehouse, cipher), warehouse, settings, cipher)
 
 
@@ -94,11 +96,24 @@ def poll(desk: Desk, args: argparse.Namespace) -> DataFrame:
 
 def load(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Load the complete batches of some dates from the drop folder, and release them to the models."""
-    deliveries = [delivery for delivery in DELIVERIES if not args.feed or delivery.feed in args.feed]
-    outcomes = jobs.run_load(desk, *_drop_folder(desk, args), _days(args), deliveries)
+    chosen = [delivery for delivery in DELIVERIES if not args.feed or delivery.feed in args.feed]
+    outcomes = deliveries.run_load(desk, *_drop_folder(desk, args), _days(args), chosen)
     return outcomes.groupBy("feed", "batch_date", "outcome", "missing_pieces").count()
 
 
+def process(desk: Desk, args: argparse.Namespace) -> DataFrame:
+    """Take the oldest new batches in the drop folder through loading, netting and the rules to the exports."""
+    lists = deliveries.run_deliveries(desk, *_drop_folder(desk, args), args.max_dates)
+    dates = {model.name: rows.select("table_date") for model, rows in lists.items()}
+    return union_channels(dates, "list_name").groupBy("list_name", "table_date").count()
+
+
+def check_layout(desk: Desk, args: argparse.Namespace) -> DataFrame:
+    """Count the lines of plain files, of any size, that a feed's layout would accept and reject."""
+    good, rejected = read_records(desk.spark, args.file, {each.feed: each.layout for each in DELIVERIES}[args.feed])
+    return good.selectExpr("'accepted' AS reason").union(rejected.select("reason")).groupBy("reason").count()
+
+
 def sync_notices(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Copy some dates' alert notices from the sender's table, under our own key."""
     if args.jdbc:
@@ -122,7 +137,22 @@ def evening(desk: Desk, args: argparse.Namespace) -> DataFrame:
 
 def morning(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Run and export the morning's lists, resuming where an earlier attempt stopped."""
-    return jobs.run_morning(desk, args.date, args.model, rerun=args.rerun)
+    return jobs.run_morning(desk, args.date, args.model, rerun=args.rerun, await_batch=not args.without_batch)
+
+
+def catch_up(desk: Desk, args: argparse.Namespace) -> DataFrame:
+    """Redo and export again whatever late or changed batches affect in a range, and report dates still blocked."""
+    return jobs.catch_up(desk, _days(args), args.model or jobs.CATCH_UP_ROUTE)
+
+
+def take_over(desk: Desk, args: argparse.Namespace) -> None:
+    """Continue device or IP registries, published elsewhere as Parquet on the day before, with a run date's step."""
+    jobs.take_over_registries(desk, [desk.spark.read.parquet(path) for path in args.registry], args.date)
+
+
+def rotate(desk: Desk, args: argparse.Namespace) -> None:
+    """Move all stored identifiers from LEDGERWATCH_KEY to LEDGERWATCH_NEXT_KEY."""
+    rotate_key(desk.warehouse, Cipher(desk.spark, credentials.next_storage_key(), retired=credentials.storage_key()))
 
 
 def backfill(desk: Desk, args: argparse.Namespace) -> DataFrame:
@@ -152,7 +182,9 @@ def stream(desk: Desk, args: argparse.Namespace) -> None:
     job, inbox = job_for(desk), Location(desk.spark, args.inbox)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else UNTIL_CAUGHT_UP
     started = _now(desk.spark)
-    job.start(*(read_arrivals(inbox, feed) for feed in feeds), trigger=trigger).awaitTermination()
+    # Notices are only counted, and a count may be judged stable only once the whole backlog is in it.
+    max_files = None if isinstance(job, StableBatchStream) else args.max_files
+    job.start(*(read_arrivals(inbox, feed, max_files) for feed in feeds), trigger=trigger).awaitTermination()
     if isinstance(job, StableBatchStream):
         job.release_before(started)
 
@@ -171,9 +203,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--until", type=date.fromisoformat, help="the last date, for a range")
         return sub
 
-    polling, loading = command(poll, dated=False), command(load, ranged=True)
-    loading.add_argument("--feed", action="append", choices=[delivery.feed for delivery in DELIVERIES])
-    for sub in (polling, loading):
+    feeds = [delivery.feed for delivery in DELIVERIES]
+    sub = command(check_layout, dated=False)
+    sub.add_argument("feed", choices=feeds)
+    sub.add_argument("file", nargs="+")
+
+    polling, loading, processing = command(poll, dated=False), command(load, ranged=True), command(process, dated=False)
+    loading.add_argument("--feed", action="append", choices=feeds)
+    processing.add_argument("--max-dates", type=int, default=DATES_PER_POLL, help="per feed; the others wait")
+    for sub in (polling, loading, processing):
         sub.add_argument("--drop-folder", help="read <site>/<feed>/<file> here instead of the landing_files table")
         sub.add_argument("--poll-time", type=datetime.fromisoformat, help="the time of the poll; now by default")
 
@@ -188,9 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(morning)
     sub.add_argument("--model", action="append", type=_stored_model, help="only this list, and what it needs")
     sub.add_argument("--rerun", action="store_true", help="compute the date again even if it is finished")
+    sub.add_argument("--without-batch", action="store_true", help="run although the date's ledger batch is missing")
+
+    for sub in (command(backfill, ranged=True), command(catch_up, ranged=True)):
+        sub.add_argument("--model", action="append", type=_stored_model)
 
-    sub = command(backfill, ranged=True)
-    sub.add_argument("--model", action="append", type=_stored_model)
+    command(take_over).add_argument("--registry", action="append", required=True, metavar="PATH")
+    command(rotate, dated=False)
 
     sub = command(export, ranged=True)
     sub.add_argument("--name", required=True, help="the export's folder")
@@ -206,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(stream, dated=False)
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--inbox", required=True)
+    sub.add_argument("--max-files", type=int, default=FILES_PER_TRIGGER, help="per trigger; the others follow")
     sub.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default it stops once caught up")
     return parser
 
@@ -214,6 +257,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
-    summary = args.run(configured_desk(create_session(), args.config), args)
-    if summary is not None:
-        summary.orderBy(*summary.columns).show(_SUMMARY_ROWS, truncate=False)
+    desk = configured_desk(create_session(), args.config)
+    if (summary := args.run(desk, args)) is not None:
+        # A summary has a row per list or feed and date, so all of it can be both stored and shown.
+        summary = materialize(summary, "summary").orderBy(*summary.columns)
+        export_csv_folder(summary, desk.warehouse.reports.new_folder(f"{date.today()}-{args.run.__name__}"))
+        summary.show(summary.count(), truncate=False)

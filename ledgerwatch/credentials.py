@@ -16,6 +16,15 @@ def storage_key() -> str:
     return _required("LEDGERWATCH_KEY", "the secret under which identifiers are stored")
 
 
+def next_storage_key() -> str:
+    return _required("LEDGERWATCH_NEXT_KEY", "the secret to which stored identifiers are to be moved")
+
+
+def storage_keys() -> tuple[str, ...]:
+    """The secret to write with and, while a next one is set, the old one that some tables may still be under."""
+    return (next_storage_key(), storage_key()) if os.environ.get("LEDGERWATCH_NEXT_KEY") else (storage_key(),)
+
+
 def notice_sender_key() -> str:
     return _required("LEDGERWATCH_NOTICE_KEY", "the AES key of the system that sends alert notices")
 

@@ -9,6 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+IDENTIFIERS = frozenset(
+    """accounts acct_nbr_ori act_no counterparty id listed_act marked_act origin own_trans_acct payee ring_id sources
+    trns_in_act""".split()
+)
+"""The columns that hold account numbers or customer ids, in whichever ledger, master or list."""
+
 _ENCRYPTED = "encrypted"
 
 
@@ -22,24 +28,34 @@ class Cipher:
 
     Equal values give equal ciphertexts in every table and run. That reveals equality, by design, and
     nothing else but length. A wrong key or an altered ciphertext fails instead of giving garbage.
+    While stored tables move to a new secret, ``retired`` names the old one, which then only decrypts.
     """
 
-    def __init__(self, spark: SparkSession, secret: str):
+    def __init__(self, spark: SparkSession, secret: str, retired: str | None = None):
+        self.label = hmac.digest(secret.encode(), b"label", "sha256").hex()[:8]
+        self._retired_keys = [_hidden(spark, hmac.digest(retired.encode(), b"cipher", "sha256"))] if retired else []
         nonce_key = hmac.digest(secret.encode(), b"nonce", "sha256").ljust(64, b"\0")
         self._key = _hidden(spark, hmac.digest(secret.encode(), b"cipher", "sha256"))
         self._inner_pad = _hidden(spark, bytes(byte ^ 0x36 for byte in nonce_key))
         self._outer_pad = _hidden(spark, bytes(byte ^ 0x5C for byte in nonce_key))
 
     def encrypt(self, value: Column) -> Column:
-        """Base64 ciphertext of text or bytes; null for a null or empty value."""
+        """Base64 ciphertext of text or bytes. Null and blank stay as they are."""
         plain = value.cast("binary")
         digest = F.unhex(F.sha2(F.concat(self._inner_pad, plain), 256))
         nonce = F.unhex(F.substring(F.sha2(F.concat(self._outer_pad, digest), 256), 1, 24))
         sealed = F.aes_encrypt(plain, self._key, F.lit("GCM"), F.lit("NONE"), nonce)
-        return F.when(F.length(plain) > 0, F.replace(F.base64(sealed), F.lit("\r\n")))
+        return F.when(F.length(plain) == 0, "").otherwise(F.replace(F.base64(sealed), F.lit("\r\n")))
 
     def decrypt(self, ciphertext: Column) -> Column:
-        return F.aes_decrypt(F.unbase64(ciphertext), self._key).cast("string")
+        sealed = F.unbase64(ciphertext)
+        attempts = [*(F.try_aes_decrypt(sealed, key) for key in self._retired_keys), F.aes_decrypt(sealed, self._key)]
+        return F.when(ciphertext == "", "").otherwise(F.coalesce(*attempts).cast("string"))
+
+    def protect(self, rows: DataFrame) -> DataFrame:
+        """Encrypt the identifier columns that are still plain."""
+        plain = [name for name in identifier_columns(rows) if name not in encrypted_columns(rows)]
+        return self.encrypt_columns(rows, plain) if plain else rows
 
     def encrypt_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Encrypt columns. One that repeats the first, as a posting's two account numbers mostly do, costs nothing."""
@@ -63,6 +79,15 @@ def mark_encrypted(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows
 
 
+def mark_identifiers(rows: DataFrame) -> DataFrame:
+    """Mark all identifier columns of rows that were computed from ciphertext."""
+    return mark_encrypted(rows, identifier_columns(rows))
+
+
+def identifier_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in IDENTIFIERS]
+
+
 def encrypted_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if field.metadata.get(_ENCRYPTED)]
 

@@ -7,16 +7,16 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, mark_encrypted
-from ledgerwatch.operators.aggregates import count_where, distinct_dates, distinct_rows, summarize
+from ledgerwatch.operators.aggregates import count_where, distinct_rows, summarize
 from ledgerwatch.operators.filters import scan_period
-from ledgerwatch.operators.joins import drop_members
+from ledgerwatch.operators.joins import drop_members, keep_members
 from ledgerwatch.operators.sets import union_all, union_channels
-from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.periods import ALL_DAYS, DateRange, DateSet, Days
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import Step, Table, Warehouse
 from ledgerwatch.sources.archives import END_OF_FILE, ArchiveAccess, read_lines
@@ -28,6 +28,8 @@ from ledgerwatch.storage import materialize
 LINES_PER_TASK = 250_000
 """A file's lines are dealt out in blocks of this size, so that one site's huge file is parsed by many tasks."""
 
+DATES_PER_POLL = 3
+
 _BY_BATCH = ("table_date", "site")
 
 
@@ -96,34 +98,64 @@ class FileLoader:
         settled = scan_period(settled_files(files, poll_time, self.deliveries), days, "batch_date")
         self.load_batches(self.batches_of(settled), settled)
 
+    def load_new(self, files: DataFrame, poll_time: datetime, max_dates: int | None = DATES_PER_POLL) -> None:
+        """Load the ready batches that no earlier poll handled, for each feed's oldest ``max_dates`` dates.
+
+        The others wait for the next poll. Without a limit, all are taken.
+        """
+        settled = settled_files(files, poll_time, self.deliveries)
+        batches = self.batches_of(drop_members(settled, self.handled(), BATCH) if self.log.exists() else settled)
+        if max_dates is not None:
+            turn = F.row_number().over(Window.partitionBy("feed").orderBy("batch_date"))
+            dates = distinct_rows(batches.where("is_ready"), "feed", "batch_date").withColumn("turn", turn)
+            batches = drop_members(batches, dates.where(f"turn > {max_dates}"), ["feed", "batch_date"])
+        self.load_batches(batches, settled)
+
     def validate(self, files: DataFrame, poll_time: datetime) -> None:
         """Check the complete batches and write their rejects, without loading anything."""
         settled = settled_files(files, poll_time, self.deliveries)
         ready = self.batches_of(settled).where("is_ready")
         faults = self._checked_lines(files_of(ready, settled)).where("reason IS NOT NULL")
-        self._write_rejects(materialize(self._protected(faults), "faults"), ready)
+        faults = materialize(self._protected(faults), "faults")
+        had_rejects = keep_members(ready, self.read_rejects(), BATCH) if self.rejects.exists() else ready.limit(0)
+        self._write_rejects(faults, drop_members(had_rejects, faults, BATCH))
+
+    def handled(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The log of the batches that were loaded or failed."""
+        return self.log.read(days).where("outcome <> 'held_back'").drop("missing_pieces")
 
     def batches_of(self, settled: DataFrame) -> DataFrame:
         return materialize(discover_batches(chosen_files(settled), self.deliveries), "batches")
 
     def load_batches(self, batches: DataFrame, settled: DataFrame) -> None:
-        """Load the ready ones of ``batches``. The log is written last, so a logged batch is wholly stored."""
+        """Load the ready ones of ``batches``. The log is written last, so a logged batch is wholly stored.
+
+        Only a good load replaces anything: a batch that fails keeps the rows and the archive copy that it had.
+        """
         ready = batches.where("is_ready")
         lines = materialize(self._protected(self._checked_lines(files_of(ready, settled))), "lines")
         outcomes = materialize(_outcomes(lines), "outcomes")
         good = drop_members(lines.where("fields IS NOT NULL"), outcomes.where("outcome = 'failed'"), BATCH)
 
-        due = {feed for (feed,) in distinct_rows(ready, "feed").collect()}
-        writes = [
-            partial(self._write_feed, delivery, good, ready)
-            for delivery in self.deliveries
-            if delivery.feed in due or not self.table(delivery).exists()
-        ]
-        side_by_side(self.warehouse.spark, [*writes, partial(self._write_rejects, lines, ready)])
+        feed_dates = summarize(batches, ["feed", "batch_date"], any_ready="bool_or(is_ready)").collect()
+        days = DateSet(day for _, day, _ in feed_dates)
+        earlier = self.handled(days) if self.log.exists() else outcomes.limit(0)
+
+        def emptied(count: str) -> DataFrame:
+            """The rare batches that may have had such rows before and have none now."""
+            had_some = earlier.where(f"{count} > 0 OR outcome = 'failed'")
+            return keep_members(outcomes.where(f"{count} = 0 AND outcome = 'loaded'"), had_some, BATCH)
+
+        writes = [partial(self._write_rejects, lines, emptied("rows_rejected"))]
+        for delivery in self.deliveries:
+            due = DateSet(day for feed, day, any_ready in feed_dates if any_ready and feed == delivery.feed)
+            if due or not self.table(delivery).exists():
+                self.table(delivery).exported.reopen(due)
+                writes += self._feed_writes(delivery, good, emptied("rows_loaded"))
+        side_by_side(self.warehouse.spark, writes)
 
         waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
-        days = DateRange.spanning(distinct_dates(batches, "batch_date"))
-        self.log.upsert(union_all([outcomes, waiting]), days, BATCH)
+        self.log.upsert(union_all([outcomes, drop_members(waiting, earlier, BATCH)]), days, BATCH)
 
     def _checked_lines(self, files: DataFrame) -> DataFrame:
         """The files' lines with their ``fields``, and a ``reason`` on those that cannot be loaded."""
@@ -174,22 +206,21 @@ class FileLoader:
     def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
         return by_feed(self.deliveries, lambda delivery: value(delivery.layout))
 
-    def _write_feed(self, delivery: Delivery, good: DataFrame, batches: DataFrame) -> None:
-        """Store a feed's batches and then, for the feeds that come zipped, their compressed copies."""
+    def _feed_writes(self, delivery: Delivery, good: DataFrame, emptied: DataFrame) -> list[Callable[[], None]]:
+        """The writes of a feed's good batches and, for the feeds that come zipped, of their compressed copies."""
         of_feed, table_date = F.col("feed") == delivery.feed, F.col("batch_date").alias("table_date")
         typed = good.where(of_feed).select("path", "line_no", "site", table_date, *typed_fields(delivery.layout))
         rows = clean_table(mark_encrypted(typed, delivery.layout.secrets), self.cleaning.get(delivery.feed, ()))
-        partitions = batches.where(of_feed).select(table_date, "site")
-        self.table(delivery).write_partitions(rows, partitions)
-        if delivery.zipped:
-            self.archive(delivery).write_partitions(rows, partitions)
+        tables = [self.table(delivery), *([self.archive(delivery)] if delivery.zipped else [])]
+        stale = emptied.where(of_feed).select(table_date, "site")
+        return [partial(table.write_partitions, rows, stale) for table in tables]
 
-    def _write_rejects(self, lines: DataFrame, batches: DataFrame) -> None:
+    def _write_rejects(self, lines: DataFrame, stale: DataFrame) -> None:
         """An unreadable archive is one reject, whatever lines came out of it before the damage showed."""
         unreadable = lines.where("reason = 'archive'")
         bad_lines = drop_members(lines.where("reason <> 'archive'"), unreadable, ["path"])
         rejects = bad_lines.unionByName(unreadable).drop("fields")
-        self.rejects.write_partitions(rejects.hint("rebalance", *BATCH), batches)
+        self.rejects.write_partitions(rejects.hint("rebalance", *BATCH), stale)
 
 
 def _outcomes(lines: DataFrame) -> DataFrame:

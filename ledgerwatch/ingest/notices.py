@@ -30,7 +30,8 @@ def rekey_columns(
     is_broken = F.lit(False)
     for name, value in plain.items():
         is_broken |= flag(present(name) & value.isNull())
-    return cipher.encrypt_columns(rows.where(~is_broken).withColumns(plain), encrypt), rows.where(is_broken)
+    intact = rows.where(~is_broken).withColumns(plain).replace("", None, list(encrypt))
+    return cipher.encrypt_columns(intact, encrypt), rows.where(is_broken)
 
 
 @dataclass(frozen=True)

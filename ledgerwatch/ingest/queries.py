@@ -26,7 +26,8 @@ from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, open_cipher, open_feed
 def _loaded(spark: SparkSession, data_dir: str, *deliveries: Delivery) -> dict[str, DataFrame]:
     cipher = open_cipher(spark) if any(delivery.layout.secrets for delivery in deliveries) else None
     loader = FileLoader(Warehouse.scratch(spark), cipher, deliveries)
-    loader.load(open_feeds(spark, data_dir)["landing_files"], POLL_TIME)
+    files = open_feeds(spark, data_dir).having("landing_files", "feed", [delivery.feed for delivery in deliveries])
+    loader.load(files, POLL_TIME)
     return {delivery.feed: loader.read(delivery) for delivery in deliveries}
 
 
@@ -80,14 +81,16 @@ def notice_batch_counts(
 
 
 def table_retention(spark: SparkSession, data_dir: str, run_date: date = date(2027, 12, 15)) -> DataFrame:
-    """Store the ledgers and masters by month, expire what is two years old, and count each month before and after."""
+    """Store the ledgers and masters by month, purge what is two years old, and count what their files still hold."""
     feeds, warehouse = open_feeds(spark, data_dir), Warehouse.scratch(spark)
 
     def before_and_after(delivery: Delivery) -> DataFrame:
         table = store_by_month(feeds[delivery.feed], warehouse, delivery)
-        table.apply_retention(run_date, years=2)
+        for expired in table.apply_retention(run_date, years=2):
+            expired.discard()
         before = feeds[delivery.feed].select(F.trunc("table_date", "month").alias("load_month"))
-        return union_channels({"before": before, "after": table.read().select("load_month")}, "moment")
+        after = spark.read.schema(table.schema()).parquet(table.location.path).select("load_month")
+        return union_channels({"before": before, "after": after}, "moment")
 
     deliveries = (layouts.LEDGER, layouts.EARLY_LEDGER, layouts.CUSTOMER_MASTER, layouts.ACCOUNT_MASTER)
     months = side_by_side(spark, [partial(before_and_after, delivery) for delivery in deliveries])
@@ -119,5 +122,5 @@ def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the account masters, then restore each batch from its compressed copy and compare it with the table."""
     loader = FileLoader(Warehouse.scratch(spark), open_cipher(spark), [layouts.ACCOUNT_MASTER])
-    loader.load(open_feeds(spark, data_dir)["landing_files"], POLL_TIME)
+    loader.load(open_feeds(spark, data_dir).having("landing_files", "feed", ["account_master"]), POLL_TIME)
     return loader.check_archive(layouts.ACCOUNT_MASTER)

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import flag, matches
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import Days
 
 Band = Mapping[str, tuple[float | None, float | None]]
 """The lowest and highest value allowed for each of some columns, both included; None leaves that end open."""
 
 
-def scan_period(rows: DataFrame, days: DateRange, column: str = "table_date") -> DataFrame:
-    """Rows whose date, by default the load date, lies in the range."""
+def scan_period(rows: DataFrame, days: Days, column: str = "table_date") -> DataFrame:
+    """Rows whose date, by default the load date, is one of ``days``."""
     return rows.where(days.holds(column))
 
 

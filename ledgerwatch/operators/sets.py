@@ -25,6 +25,6 @@ def union_channels(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 
 def explode_members(rows: DataFrame, column: str, member: str, separator: str = ",") -> DataFrame:
-    """One row per non-blank member of a joined list."""
-    members = F.explode(F.split(column, rf"\Q{separator}\E"))
-    return rows.withColumn(member, members).where(f"{member} <> ''").drop(column)
+    """One row per distinct, trimmed, non-blank member of a joined list."""
+    members = F.array_distinct(F.transform(F.split(column, rf"\Q{separator}\E"), lambda piece: F.trim(piece)))
+    return rows.withColumn(member, F.explode(members)).where(f"{member} <> ''").drop(column)

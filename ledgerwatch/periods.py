@@ -6,6 +6,7 @@ import calendar
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,10 @@ class DateRange:
         days = list(days)
         return cls(min(days, default=date.max), max(days, default=date.min))
 
+    @property
+    def span(self) -> DateRange:
+        return self
+
     def shift(self, days: int) -> DateRange:
         return DateRange(add_days(self.first, days), add_days(self.last, days))
 
@@ -87,5 +92,29 @@ class DateRange:
         return f"{self.first}..{self.last}"
 
 
+class DateSet(frozenset[date]):
+    """Scattered days, which can stand for a range wherever rows or partitions are chosen by date."""
+
+    @property
+    def span(self) -> DateRange:
+        return DateRange.spanning(self)
+
+    def ranges(self) -> list[DateRange]:
+        """The runs of consecutive days, in order."""
+        runs = groupby(enumerate(sorted(self)), key=lambda numbered: numbered[1].toordinal() - numbered[0])
+        return [DateRange.spanning(day for _, day in run) for _, run in runs]
+
+    def holds(self, column: str) -> Column:
+        if len(self) == len(self.span):
+            return self.span.holds(column)
+        literals = ", ".join(f"DATE'{day}'" for day in sorted(self))
+        return F.expr(f"{column} IN ({literals})")
+
+    def __str__(self) -> str:
+        return ", ".join(map(str, self.ranges())) or "no dates"
+
+
+Days = DateRange | DateSet
+
 ALL_DAYS = DateRange(date.min, date.max)
 NO_DAYS = DateRange(date.max, date.min)

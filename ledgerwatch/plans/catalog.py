@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from ledgerwatch.links import blacklist, contacts, counterparties, registries, rings, tracing
+from ledgerwatch.periods import month_start
 from ledgerwatch.plans.model import (
     Build,
+    Dated,
     Input,
     Keep,
     Model,
@@ -15,7 +17,6 @@ from ledgerwatch.plans.model import (
     eve_of_first,
     looking_back,
     so_far,
-    whenever_loaded,
 )
 from ledgerwatch.prepare import balances, flows, logins, netting, profiles, warnings
 from ledgerwatch.rules import midnight, pairs, probing, releases, same_day, virtual_accounts, withdrawals
@@ -23,6 +24,9 @@ from ledgerwatch.rules import midnight, pairs, probing, releases, same_day, virt
 MODELS: dict[str, Model] = {}
 """All models by name. Each comes after the models it reads."""
 
+WATCHED_FEEDS = ("ledger", "early_ledger", "account_master", "customer_master", "warning_flags")
+"""The feeds whose late and changed batches are noticed. Models declare how far back they read these."""
+
 
 def _model(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
     MODELS[name] = Model(name, build, inputs, **options)
@@ -34,27 +38,23 @@ def _step(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
     return _model(name, build, inputs, keep=Keep.NOT_STORED, **options)
 
 
-def _exported(name: str, build: Build, inputs: Sequence[Input]) -> Model:
-    """A list that leaves the system as a file, and is stored encrypted until then."""
-    return _model(name, build, inputs, encrypted=("act_no",))
-
-
 def _netted(name: str, feed: str) -> Model:
-    return _model(name, netting.net_reversals, [feed], keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed)
+    inputs = [(feed, looking_back(netting.LOOKBACK_DAYS))]
+    return _model(name, netting.net_reversals, inputs, keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed, blind=True)
 
 
 # Prepared tables.
 net_ledger = _netted("net_ledger", "ledger")
 early_net_ledger = _netted("early_net_ledger", "early_ledger")
-_whole_net = (net_ledger, whenever_loaded)
-_masters = ("account_master", "customer_master")
+_dated_net = (net_ledger, Dated())
+_accounts = ("account_master", so_far)
+_masters = (_accounts, ("customer_master", so_far))
 
-day_flows = _step("account_day_flows", flows.account_day_flows, [net_ledger])
-early_day_flows = _step("early_account_day_flows", flows.account_day_flows, [early_net_ledger])
-status = _step("warning_status", warnings.warning_status, ["warning_flags"])
-holders = _step("account_holders", profiles.account_holders, _masters)
+status = _step("warning_status", warnings.warning_status, ["warning_flags"], blind=True)
+holders = _step("account_holders", profiles.account_holders, _masters, blind=True)
 migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, _masters)
-recent_logins = _step("recent_logins", logins.recent_logins, ["channel_log", "account_master"])
+customer_accounts = _step("customer_accounts", logins.accounts_by_customer, [_accounts])
+_logins = ("channel_log", customer_accounts)
 current_contacts = _step(
     "current_contacts",
     contacts.current_contacts,
@@ -64,8 +64,10 @@ current_contacts = _step(
 daily_balances = _model(
     "daily_balances",
     balances.daily_balances,
-    [_whole_net, "account_master"],
+    [_dated_net, "account_master"],
     previous=eve_of_first,
+    felt_until=lambda day: month_start(day, 1),
+    blind=True,
 )
 
 # Scores of released accounts.
@@ -78,18 +80,20 @@ model_score_triage = _model("model_score_triage", releases.model_score_triage, [
 segment_cashout_early = _model(
     "segment_cashout_early",
     same_day.segment_cashout_early,
-    [early_day_flows, holders, status],
+    [early_net_ledger, holders, status],
+    blind=True,
 )
-pass_through_early = _exported("pass_through_early", same_day.pass_through_early, [early_day_flows])
-midnight_cashout_early = _exported(
+pass_through_early = _model("pass_through_early", same_day.pass_through_early, [early_net_ledger], blind=True)
+midnight_cashout_early = _model(
     "midnight_cashout_early",
     midnight.midnight_cashout_early,
-    [(net_ledger, so_far), early_net_ledger],
+    [(net_ledger, Dated(looking_back(1), loaded=so_far)), early_net_ledger],
+    blind=True,
 )
 paired_cashout_early = _model(
     "paired_cashout_early",
     pairs.paired_cashout_early,
-    [(early_net_ledger, whenever_loaded), holders, status, "lookup_lists"],
+    [(early_net_ledger, Dated()), holders, status, "lookup_lists"],
 )
 released_repeat_alert_early = _model(
     "released_repeat_alert_early",
@@ -98,34 +102,48 @@ released_repeat_alert_early = _model(
 )
 
 # Morning rules.
+_net_and_holders = (net_ledger, holders, status)
 segment_cashout = _model(
     "segment_cashout",
     same_day.segment_cashout,
-    [day_flows, holders, status, (segment_cashout_early, so_far)],
+    [*_net_and_holders, (segment_cashout_early, so_far)],
+    blind=True,
 )
-round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, [day_flows, holders, status])
-pass_through = _exported("pass_through", same_day.pass_through, [day_flows, (pass_through_early, day_before)])
-midnight_cashout = _exported(
+round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, _net_and_holders, blind=True)
+pass_through = _model("pass_through", same_day.pass_through, [net_ledger, (pass_through_early, day_before)], blind=True)
+midnight_cashout = _model(
     "midnight_cashout",
     midnight.midnight_cashout,
-    [_whole_net, (midnight_cashout_early, day_before)],
+    [(net_ledger, Dated(lambda days: days.shift(-1).reach_back(1))), (midnight_cashout_early, day_before)],
+    blind=True,
 )
-rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, [net_ledger, holders, status])
+rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, _net_and_holders, blind=True)
 paired_cashout = _model(
     "paired_cashout",
     pairs.paired_cashout,
-    [_whole_net, holders, status, "lookup_lists", (paired_cashout_early, so_far)],
-)
-quick_withdrawal = _model("quick_withdrawal", withdrawals.quick_withdrawal, [_whole_net, status, "account_changes"])
-micro_reversals = _exported("micro_reversals", probing.micro_reversals, ["ledger"])
-probe_deposit = _model("probe_deposit", probing.probe_deposit, [_whole_net, holders, "lookup_lists"])
-small_in_out = _model("small_in_out", pairs.small_in_out, [_whole_net, migrant_accounts])
-virtual_account_burst = _exported("virtual_account_burst", virtual_accounts.virtual_account_burst, [net_ledger])
-virtual_account_drain = _exported("virtual_account_drain", virtual_accounts.virtual_account_drain, [net_ledger])
+    [_dated_net, holders, status, "lookup_lists", (paired_cashout_early, so_far)],
+)
+quick_withdrawal = _model(
+    "quick_withdrawal",
+    withdrawals.quick_withdrawal,
+    [(net_ledger, Dated(looking_back(2))), status, "account_changes"],
+)
+micro_reversals = _model("micro_reversals", probing.micro_reversals, ["ledger"], blind=True)
+probe_deposit = _model(
+    "probe_deposit",
+    probing.probe_deposit,
+    [_dated_net, holders, "lookup_lists"],
+    tests=("txn_memo",),
+)
+small_in_out = _model("small_in_out", pairs.small_in_out, [_dated_net, migrant_accounts])
+_virtual = {"inputs": [net_ledger], "tests": ("is_102_act",), "blind": True}
+virtual_account_burst = _model("virtual_account_burst", virtual_accounts.virtual_account_burst, **_virtual)
+virtual_account_drain = _model("virtual_account_drain", virtual_accounts.virtual_account_drain, **_virtual)
+_streak_net = (net_ledger, Dated(tuned=lambda limits=withdrawals.SeniorLimits(): looking_back(limits.days_running)))
 senior_max_withdrawals = _model(
     "senior_max_withdrawals",
     withdrawals.senior_max_withdrawals,
-    [_whole_net, holders, "account_changes", "lookup_lists"],
+    [_streak_net, holders, "account_changes", "lookup_lists"],
 )
 released_repeat_alert = _model(
     "released_repeat_alert",
@@ -140,6 +158,7 @@ first_hop_counterparties = _model(
     counterparties.first_hop_counterparties,
     [_hop_net, status, holders, "lookup_lists"],
     per_day=True,
+    tests=("txn_type",),
 )
 multi_hop_fund_trace = _model(
     "multi_hop_fund_trace",
@@ -150,8 +169,9 @@ multi_hop_fund_trace = _model(
 shared_counterparties = _model(
     "shared_counterparties",
     counterparties.shared_counterparties,
-    [_whole_net, status],
+    [(net_ledger, Dated(looking_back(counterparties.SHARED_DAYS))), status],
     per_day=True,
+    blind=True,
 )
 designated_payee_links = _model(
     "designated_payee_links",
@@ -162,9 +182,10 @@ designated_payee_links = _model(
 warned_account_history = _model(
     "warned_account_history",
     counterparties.warned_account_history,
-    [_whole_net, "warning_flags"],
+    [(net_ledger, Dated(looking_back(counterparties.HISTORY_DAYS))), "warning_flags"],
     keep=Keep.INSERT_ABSENT,
     keys=warnings.ACCOUNT_DAY,
+    blind=True,
 )
 partner_bank_referrals = _model(
     "partner_bank_referrals",
@@ -188,6 +209,7 @@ ip_payee_blacklist = _model(
     keys=tuple(blacklist.ENTRY),
     previous=all_stored,
     cumulative=True,
+    blind=True,
 )
 blacklisted_ip_transfers = _model(
     "blacklisted_ip_transfers",
@@ -195,24 +217,24 @@ blacklisted_ip_transfers = _model(
     ["channel_log", (ip_payee_blacklist, so_far)],
     per_day=True,
 )
-trace_ip_device = _model("trace_ip_device", tracing.trace_ip_device, [recent_logins, "warning_flags", "lookup_lists"])
+trace_ip_device = _model("trace_ip_device", tracing.trace_ip_device, [*_logins, "warning_flags", "lookup_lists"])
 shared_device_accounts = _model(
     "shared_device_accounts",
     tracing.shared_device_accounts,
-    [recent_logins, trace_ip_device, status],
+    [*_logins, trace_ip_device, status],
 )
 
 _stepwise = {"per_day": True, "previous": eve_of_first, "watchlist": True}
 risky_device_members = _model(
     "risky_device_members",
     registries.device_members,
-    [shared_device_accounts, recent_logins],
+    [shared_device_accounts, *_logins],
     **_stepwise,
 )
 risky_ip_members = _model(
     "risky_ip_members",
     registries.ip_members,
-    [trace_ip_device, recent_logins, status],
+    [trace_ip_device, *_logins, status],
     **_stepwise,
 )
 risky_device_registry = _model(
@@ -232,14 +254,14 @@ risky_ip_registry = _model(
 risky_device_activity = _model(
     "risky_device_activity",
     registries.risky_device_activity,
-    [(risky_device_registry, day_before), recent_logins, status],
+    [(risky_device_members, day_before), *_logins, (status, looking_back(1))],
     per_day=True,
     watchlist=True,
 )
 risky_ip_activity = _model(
     "risky_ip_activity",
     registries.risky_ip_activity,
-    [(risky_ip_registry, day_before), recent_logins, trace_ip_device, status],
+    [(risky_ip_members, day_before), *_logins, trace_ip_device, (status, looking_back(1))],
     per_day=True,
     watchlist=True,
 )

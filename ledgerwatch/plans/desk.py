@@ -1,12 +1,12 @@
-"""Running models for some dates, together with whatever they need that is not stored yet."""
+"""Running models for some dates, together with whatever they need that is not stored yet or no longer right."""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
@@ -15,68 +15,128 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.crypto import Cipher, encrypted_columns
+from ledgerwatch.functions.crypto import Cipher, encrypted_columns, mark_identifiers
 from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all
-from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange
-from ledgerwatch.plans.model import Keep, Model, so_far
+from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange, DateSet, Days
+from ledgerwatch.plans.catalog import MODELS, WATCHED_FEEDS
+from ledgerwatch.plans.changes import affected_dates
+from ledgerwatch.plans.model import Dated, Keep, Model, Reach, feeds_behind, so_far, upstream_graph
+from ledgerwatch.session import side_by_side
 from ledgerwatch.settings import Settings
-from ledgerwatch.sinks.tables import Table, Warehouse
+from ledgerwatch.sinks.tables import Step, Table, Warehouse
+from ledgerwatch.sources.batches import Batch, FeedState
 from ledgerwatch.sources.feeds import Feeds
-from ledgerwatch.storage import materialize
+from ledgerwatch.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+Batches = Mapping[str, Mapping[date, Batch]]
+"""The batches of some feeds, by feed and date."""
+
 
 @dataclass(frozen=True)
 class Desk:
-    """A fraud desk: its feeds, the warehouse that holds its lists, and its settings."""
+    """A fraud desk: its feeds, the warehouse that holds its lists, and its settings.
+
+    With a ``cipher``, all that it stores has its identifiers encrypted. With ``on_ciphertext`` as well, they
+    are not even decrypted in between, so that no scratch file holds one; only blind models can run that way.
+    """
 
     feeds: Feeds
     warehouse: Warehouse
     settings: Settings
     cipher: Cipher | None = None
+    on_ciphertext: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
-    def run(self, models: Sequence[Model], days: DateRange, *, rerun: bool = False) -> dict[Model, DataFrame]:
+    @property
+    def protection(self) -> Step | None:
+        """The last step before rows are stored."""
+        return mark_identifiers if self.on_ciphertext else self.cipher and self.cipher.protect
+
+    def run(
+        self,
+        models: Sequence[Model],
+        days: Days,
+        *,
+        rerun: bool = False,
+        blocked: Mapping[Model, DateSet] | None = None,
+    ) -> dict[Model, DataFrame]:
         """Store the models for ``days``, and every list they read. Return their stored rows.
 
-        Finished dates are skipped, so calling this again after a failure resumes the work. With ``rerun``,
-        the given models are computed anew for ``days``; the lists they merely read are not.
+        Finished dates are skipped unless a batch behind them has changed, so calling this again after a
+        failure resumes the work. With ``rerun``, the given models are computed anew for ``days``; the lists
+        they merely read are not. A model's ``blocked`` dates store nothing and stay unfinished.
         """
+        if steps := [model.name for model in models if model.keep is Keep.NOT_STORED]:
+            raise ValueError(f"{steps} are never stored, and can only be previewed.")
+        batches = self.notice_changes(feeds_behind(models))
         if rerun:
             for model in models:
                 self.reopen(model, days)
-        return _Run(self, models, days, stored=_upstream_graph(models)).results()
-
-    def reopen(self, model: Model, days: DateRange) -> None:
-        """Have some dates computed anew when next needed. Rolling state loses all later dates with them."""
-        self.table(model).progress.reopen(DateRange(days.first, date.max) if model.previous else days)
+        with scratch_scope(self.spark):
+            return _Run(self, models, days, upstream_graph(models), batches, blocked or {}).results()
 
-    def publish(self, models: Sequence[Model], days: DateRange) -> dict[Model, DataFrame]:
+    def publish(self, models: Sequence[Model], days: Days) -> dict[Model, DataFrame]:
         """Store just these models, and any rolling state they need. Everything else is computed from the feeds."""
         return _Run(self, models, days, stored=models).results()
 
-    def preview(self, models: Sequence[Model], days: DateRange) -> dict[Model, DataFrame]:
+    def preview(self, models: Sequence[Model], days: Days) -> dict[Model, DataFrame]:
         """Compute models from the feeds, storing nothing but the rolling state they may need."""
         return _Run(self, models, days, stored=[]).results()
 
+    def notice_changes(self, feeds: Iterable[str]) -> Batches:
+        """Reopen whatever the new, changed or withdrawn batches of some feeds can affect. Return their batches.
+
+        The batches are recorded as seen only afterwards, so a failure in between loses no change.
+        """
+        names = [name for name in WATCHED_FEEDS if name in set(feeds)]
+        looks = [partial(FeedState, self.feeds, name, self.warehouse.root / f"_seen/{name}.json") for name in names]
+        states = dict(zip(names, side_by_side(self.spark, looks)))
+        if any(state.changed_dates() for state in states.values()):
+            stored = [MODELS[name] for name in self.warehouse.root.visible_names() if name in MODELS]
+            dates = set().union(*(self.table(model).progress.finished() for model in stored))
+            if dates:
+                dates.update(DateRange(self.settings.history_start, max(dates)))
+                dates.update(*(state.current | state.recorded for state in states.values()))
+                affected = affected_dates(MODELS.values(), states, dates, self.settings)
+                for model in stored:
+                    self._forget(model, affected[model])
+        for state in states.values():
+            state.save()
+        return {name: state.current for name, state in states.items()}
+
+    def reopen(self, model: Model, days: Days) -> None:
+        """Have some dates computed anew when next needed. Rolling state loses the dates that follow from them too."""
+        if days and model.previous:
+            days = DateRange(days.span.first, model.felt_until(days.span.last))
+        self._forget(model, days)
+
+    def _forget(self, model: Model, days: Days) -> None:
+        if days:
+            self.table(model).exported.reopen(days)
+            self.table(model).progress.reopen(days)
+
     def table(self, model: Model) -> Table:
         return self.warehouse.table(model.name)
 
-    def read(self, model: Model, days: DateRange) -> DataFrame:
-        """A model's stored rows for some dates, decrypted."""
+    def read(self, model: Model, days: Days) -> DataFrame:
+        """A model's stored rows for some dates, decrypted unless the desk works on ciphertext."""
         rows = self.table(model).read(days)
-        if not encrypted_columns(rows):
+        if self.on_ciphertext or not encrypted_columns(rows):
             return rows
         if self.cipher is None:
             raise ValueError(f"{model.name} is stored encrypted, and this desk has no cipher.")
         return self.cipher.decrypt_columns(rows)
 
+    def feed(self, name: str) -> DataFrame:
+        return self.cipher.protect(self.feeds[name]) if self.on_ciphertext else self.feeds[name]
+
     def lifetime(self, model: Model) -> DateRange:
         """The dates for which a model exists."""
         if model.batches_of:
@@ -84,110 +144,130 @@ class Desk:
         return DateRange(self.settings.watchlist_start if model.watchlist else self.settings.history_start, date.max)
 
 
+@dataclass
 class _Run:
     """One call to a desk. It works out backwards which dates of which models are missing, then builds forwards."""
 
-    def __init__(self, desk: Desk, targets: Sequence[Model], days: DateRange, stored: Collection[Model]):
-        self.desk, self.targets, self.days = desk, targets, days
-        self.stored = {model for model in stored if model.keep is not Keep.NOT_STORED}
-        self.wanted: dict[Model, DateRange] = defaultdict(lambda: NO_DAYS)
-        self.missing: dict[Model, list[DateRange]] = {}
-        self.readers: Counter[Model] = Counter()
-        self.frames: dict[Model, Future[DataFrame]] = {}
-
-        for model in targets:
-            if not days & desk.lifetime(model):
-                raise ValueError(f"{model.name} starts on {desk.lifetime(model).first} and has nothing for {days}.")
-            self._want(model, self._reported_days(model))
-        for model in reversed(list(TopologicalSorter(_upstream_graph(targets)).static_order())):
+    desk: Desk
+    targets: Sequence[Model]
+    days: Days
+    stored: Collection[Model]
+    batches: Batches = field(default_factory=dict)
+    blocked: Mapping[Model, DateSet] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.span = self.days.span
+        self.wanted: dict[Model, DateRange] = defaultdict(lambda: NO_DAYS, dict.fromkeys(self.targets, NO_DAYS))
+        self.readers: Counter[Model] = Counter(self.targets)
+        self.steps: dict[Model, list[Days]] = {}
+        self.frames: dict[Model, Future[DataFrame | None]] = {}
+
+        for model in self.targets:
+            if self.span and not self.span & (lifetime := self.desk.lifetime(model)):
+                raise ValueError(f"{model.name} starts on {lifetime.first} and has nothing for {self.days}.")
+        for model in reversed(list(TopologicalSorter(upstream_graph(self.targets)).static_order())):
+            if self.desk.on_ciphertext and not model.blind:
+                raise ValueError(f"{model.name} needs plain identifiers.")
             if model in self.wanted:
                 self._plan(model)
 
     def results(self) -> dict[Model, DataFrame]:
         """Each model waits only for its own inputs, so a failure stops those that read it and no others."""
-        with ThreadPoolExecutor(len(self.missing) or 1) as pool:
-            for model in reversed(self.missing):
+        with ThreadPoolExecutor(len(self.steps) or 1) as pool:
+            for model in reversed(self.steps):
                 self.frames[model] = pool.submit(inheritable_thread_target(self.desk.spark)(self._provide), model)
-        return {model: self._rows(model, self._reported_days(model)) for model in self.targets}
-
-    def _reported_days(self, model: Model) -> DateRange:
-        return so_far(self.days) if model.cumulative else self.days
+            reported = [so_far(self.span) if model.cumulative else self.days for model in self.targets]
+            return dict(zip(self.targets, map(self._rows, self.targets, reported)))
 
     def _is_stored(self, model: Model) -> bool:
-        return model in self.stored or model.previous is not None
+        return model.keep is not Keep.NOT_STORED and (model in self.stored or model.previous is not None)
+
+    def _arguments(self, model: Model) -> dict[str, object]:
+        return self.desk.settings.arguments(model.name, model.build)
 
-    def _want(self, model: Model, days: DateRange) -> None:
-        """Note a reader. If it wants only dates before the model's start, the first day is built for the schema."""
-        lifetime = self.desk.lifetime(model)
-        self.wanted[model] |= (days & lifetime) or DateRange.day(lifetime.first)
-        self.readers[model] += 1
+    def _needed(self, reader: Model, source: Model, reach: Reach, days: DateRange) -> Days:
+        """The dates of an input that some run dates read. For event dates, just the batches that hold any of them."""
+        loaded = reach(days)
+        if not isinstance(reach, Dated) or source.batches_of not in self.batches:
+            return loaded
+        window, batches = reach.window(days, self._arguments(reader)), self.batches[source.batches_of]
+        return DateSet(day for day, batch in batches.items() if day in loaded and batch.has_events_in(window))
 
     def _plan(self, model: Model) -> None:
-        spans = self.missing[model] = self._unfinished(model) if self._is_stored(model) else [self.wanted[model]]
-        for span in _steps(model, spans):
+        if self._is_stored(model):
+            days = self._unfinished(model)
+        else:
+            days = (self.wanted[model] | (self.span if model in self.targets else NO_DAYS)) & self.desk.lifetime(model)
+        if days:
+            self.steps[model] = [DateRange.day(day) for day in sorted(days)] if model.per_day else [days]
+        else:
+            self.steps[model] = [] if self._is_stored(model) and self.desk.table(model).exists() else [NO_DAYS]
+        for step in self.steps[model]:
             for source, reach in model.upstream():
-                self._want(source, reach(span))
-
-    def _unfinished(self, model: Model) -> list[DateRange]:
-        """Rolling state needs every date since its start. A netted feed needs only dates that have a batch."""
-        table, wanted = self.desk.table(model), self.wanted[model]
-        if model.previous:
-            wanted = DateRange(self.desk.lifetime(model).first, wanted.last)
-        if not model.batches_of:
-            return table.progress.unfinished(wanted)
-        dates = distinct_dates(scan_period(self.desk.feeds.as_stored(model.batches_of), wanted))
-        spans = table.progress.unfinished([*dates, *(self.days if model in self.targets else ())])
-        return spans or ([] if table.exists() else [NO_DAYS])
-
-    def _provide(self, model: Model) -> DataFrame:
+                self.wanted[source] |= self._needed(model, source, reach, self._built_for(model, step)).span
+                self.readers[source] += 1
+
+    def _built_for(self, model: Model, step: Days) -> DateRange:
+        """Scattered dates are computed in one pass. Without any, the model's first day is built for its columns."""
+        return step.span or DateRange.day(max(self.desk.lifetime(model).first, self.desk.settings.history_start))
+
+    def _unfinished(self, model: Model) -> DateSet:
+        """Rolling state needs every date since its start. A netted feed needs only dates that have or had a batch."""
+        table, lifetime = self.desk.table(model), self.desk.lifetime(model)
+        wanted = self.wanted[model] & lifetime
+        if feed := model.batches_of:
+            known = self.batches.get(feed)
+            if known is None:
+                known = distinct_dates(scan_period(self.desk.feeds.as_stored(feed), wanted))
+            wanted = [day for day in {*known, *table.dates()} if day in wanted]
+        dates = {*wanted, *(day for day in self.days if model in self.targets and day in lifetime)}
+        if model.previous and dates:
+            dates = DateRange(lifetime.first, max(dates))
+        blocked = self.blocked.get(model, DateSet())
+        idle = blocked.difference(day for day in table.dates(blocked) if table.folder(day).visible_names())
+        return DateSet(day for run in table.progress.unfinished(dates).ranges() if not idle >= set(run) for day in run)
+
+    def _provide(self, model: Model) -> DataFrame | None:
         if not self._is_stored(model):
-            rows = union_all(self._build(model, span) for span in _steps(model, self.missing[model]))
+            rows = union_all(self._build(model, step) for step in self.steps[model])
             # A net ledger is as wide as its feed, so a copy pays off only for several readers.
             worth_copying = self.readers[model] > (3 if model.batches_of else 1)
             return materialize(rows, model.name) if worth_copying else rows
-        for span in _steps(model, self.missing[model]):
-            self._write(model, self._build(model, span), span)
-            log.info("Stored %s for %s", model.name, span)
-        return self.desk.read(model, self.wanted[model])
+        for step in self.steps[model]:
+            self._write(model, self._build(model, step), step)
+            log.info("Stored %s for %s", model.name, step)
+        return None
 
-    def _build(self, model: Model, days: DateRange) -> DataFrame:
+    def _build(self, model: Model, step: Days) -> DataFrame:
+        days = self._built_for(model, step)
         inputs = [
-            self._rows(source, reach(days)) if isinstance(source, Model) else self.desk.feeds[source]
+            self._rows(source, self._needed(model, source, reach, days))
+            if isinstance(source, Model)
+            else self.desk.feed(source)
             for source, reach in model.reads()
         ]
-        options = self.desk.settings.arguments(model.name, model.build)
+        options = self._arguments(model)
         if model.previous and self.desk.table(model).exists():
             options["previous"] = self.desk.read(model, model.previous(days))
         if model.per_day:
             return model.build(*inputs, days.first, **options).withColumn("table_date", F.lit(days.first))
         return model.build(*inputs, days, **options)
 
-    def _rows(self, model: Model, days: DateRange) -> DataFrame:
+    def _rows(self, model: Model, days: Days) -> DataFrame:
         rows = self.frames[model].result()
+        if rows is None:
+            return self.desk.read(model, days)
         return scan_period(rows, days) if "table_date" in rows.columns else rows
 
-    def _write(self, model: Model, rows: DataFrame, days: DateRange) -> None:
+    def _write(self, model: Model, rows: DataFrame, days: Days) -> None:
         """Reopened dates are replaced instead of upserted, since corrected input may take rows away."""
-        table, cipher = self.desk.table(model), self.desk.cipher
+        table, protect = self.desk.table(model), self.desk.protection
+        done = DateSet(set(days) - self.blocked.get(model, set()))
+        rows = scan_period(rows, done)
         if model.keep is Keep.INSERT_ABSENT:
-            table.insert_absent(rows, days, model.keys)
-        elif model.keep is Keep.UPSERT and not table.progress.ever_reopened(days):
-            table.upsert(rows, days, model.keys)
-        elif cipher and model.encrypted:
-            table.write_batch(rows, days, partial(cipher.encrypt_columns, columns=model.encrypted))
+            table.insert_absent(rows, days, model.keys, protect)
+        elif model.keep is Keep.UPSERT and not table.progress.ever_reopened(days.span):
+            table.upsert(rows, days, model.keys, protect)
         else:
-            table.write_batch(rows, days)
-        table.progress.finish(days)
-
-
-def _steps(model: Model, spans: list[DateRange]) -> list[DateRange]:
-    """The pieces in which a model is built: whole ranges, or single days in order."""
-    return [DateRange.day(day) for span in spans for day in span] if model.per_day else spans
-
-
-def _upstream_graph(models: Sequence[Model]) -> dict[Model, list[Model]]:
-    graph: dict[Model, list[Model]] = {}
-    for model in models:
-        graph[model] = [source for source, _ in model.upstream()]
-        graph.update(_upstream_graph(graph[model]))
-    return graph
+            table.write_batch(rows, days, protect)
+        table.progress.finish(done)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.crypto import Cipher
-from ledgerwatch.periods import DateRange, add_days
+from ledgerwatch.operators.aggregates import distinct_rows
+from ledgerwatch.periods import DateRange, DateSet, Days, add_days
 from ledgerwatch.plans import catalog
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.model import Model
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.exports import export_csv, export_csv_folder, export_fixed_text
+from ledgerwatch.sinks.tables import Table
 from ledgerwatch.storage import Location
 
 
@@ -31,7 +33,7 @@ class CsvExport:
     def file_name(self, day: date, next_day: bool = False) -> str:
         return f"{self.model.name}_EXPORT_{add_days(day, int(next_day)):%Y%m%d}.csv"
 
-    def write(self, desk: Desk, days: DateRange) -> None:
+    def write(self, desk: Desk, days: Days) -> None:
         file_name = partial(self.file_name, next_day=self.model.name in desk.settings.next_day_exports)
         order = [*map(F.desc, self.descending), "act_no"]
         export_csv(desk.read(self.model, days), desk.warehouse.exports / self.model.name, days, file_name, order)
@@ -49,7 +51,7 @@ class TextExport:
     def file_name(self, day: date) -> str:
         return f"{self.layout}_{day:%Y%m%d}.txt"
 
-    def write(self, desk: Desk, days: DateRange) -> None:
+    def write(self, desk: Desk, days: Days) -> None:
         rows, folder = desk.read(self.model, days), desk.warehouse.exports / self.layout
         export_fixed_text(rows, F.expr(self.line), folder, days, self.file_name, [self.order])
 
@@ -71,9 +73,29 @@ TEXT_EXPORTS = (
 )
 
 
-def write_exports(desk: Desk, exports: Iterable[CsvExport | TextExport], days: DateRange) -> None:
-    """Export stored lists. Their accounts are decrypted on the way into the files, and only there."""
-    side_by_side(desk.spark, [partial(export.write, desk, days) for export in exports])
+def export_changes(desk: Desk, models: Collection[Model], days: Days) -> None:
+    """Export those dates of some stored lists that were written since their last export, with plain accounts."""
+
+    def write(export: CsvExport | TextExport) -> None:
+        table = desk.table(export.model)
+        if due := table.exported.unfinished(days):
+            export.write(desk, due)
+            table.exported.finish(due & table.progress.finished())
+
+    exports = [export for export in (*CSV_EXPORTS, *TEXT_EXPORTS) if export.model in models]
+    side_by_side(desk.spark, [partial(write, export) for export in exports])
+
+
+class EventIndex:
+    """Which partitions of a table hold events of which months. Called with a period, it reads only those."""
+
+    def __init__(self, table: Table, event_column: str):
+        months = distinct_rows(table.read(), table.date_column, F.trunc(event_column, "month").alias("event_month"))
+        self._table, self._entries = table, months.dropna().collect()
+        self.months = sorted({month for _, month in self._entries})
+
+    def __call__(self, days: DateRange) -> DataFrame:
+        return self._table.read(DateSet(stored for stored, month in self._entries if DateRange.month(month) & days))
 
 
 def _day_after(day: date) -> str:
@@ -83,7 +105,7 @@ def _day_after(day: date) -> str:
 
 def export_query(
     query: str,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Callable[[DateRange], DataFrame]],
     dates: Iterable[date],
     period: Literal["daily", "monthly"],
     decrypt: Sequence[str],
@@ -93,12 +115,14 @@ def export_query(
     """Run a user's SQL for the day or month of each date, into a folder ``period=<first day>`` of CSV files.
 
     The query names its tables in braces and its bounds as ``:start`` and ``:end``, the end being excluded.
+    A table may be given as a function that reads just what a period needs, such as an ``EventIndex``.
     """
     period_of = {"daily": DateRange.day, "monthly": DateRange.month}[period]
 
     def export(days: DateRange) -> None:
         bounds = {"start": F.expr(f"DATE'{days.first}'"), "end": F.expr(f"DATE'{_day_after(days.last)}'")}
-        rows = folder.spark.sql(query, bounds, **tables)
+        inputs = {name: table if isinstance(table, DataFrame) else table(days) for name, table in tables.items()}
+        rows = folder.spark.sql(query, bounds, **inputs)
         export_csv_folder(cipher.decrypt_columns(rows, decrypt), folder / f"period={days.first}")
 
     side_by_side(folder.spark, [partial(export, days) for days in dict.fromkeys(map(period_of, dates))])

@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import null_if_blank
-from ledgerwatch.ingest.files import FileLoader
-from ledgerwatch.ingest.release import release_batch
+from ledgerwatch.ingest.release import feed_table
+from ledgerwatch.links.registries import members_of
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import DateRange, add_days
+from ledgerwatch.periods import DateRange, DateSet, add_days
 from ledgerwatch.plans import catalog
 from ledgerwatch.plans.desk import Desk
-from ledgerwatch.plans.exports import CSV_EXPORTS, TEXT_EXPORTS, write_exports
-from ledgerwatch.plans.model import Model
+from ledgerwatch.plans.exports import export_changes
+from ledgerwatch.plans.model import Model, feeds_behind
 from ledgerwatch.prepare.histories import ACCOUNTS, CUSTOMERS, Dimension, History
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sources.layouts import DELIVERIES, Delivery
-from ledgerwatch.storage import scratch_scope
-
-BACKFILL_ROUTE = (catalog.net_ledger, catalog.early_net_ledger, catalog.pass_through_early, catalog.pass_through)
+from ledgerwatch.sources.layouts import POSTING_LAYOUT
 
+log = logging.getLogger(__name__)
 
-def _run_and_export(desk: Desk, models: Sequence[Model], days: DateRange, rerun: bool) -> dict[Model, DataFrame]:
-    lists = desk.run(models, days, rerun=rerun)
-    write_exports(desk, [export for export in (*CSV_EXPORTS, *TEXT_EXPORTS) if export.model in lists], days)
-    return lists
+BACKFILL_ROUTE = (catalog.net_ledger, catalog.early_net_ledger, catalog.pass_through_early, catalog.pass_through)
+EVENING_ROUTE = (catalog.early_net_ledger, *catalog.EVENING_LISTS)
+CATCH_UP_ROUTE = (
+    *BACKFILL_ROUTE,
+    catalog.daily_balances,
+    catalog.midnight_cashout_early,
+    catalog.midnight_cashout,
+    catalog.micro_reversals,
+    catalog.virtual_account_burst,
+    catalog.virtual_account_drain,
+)
+REGISTRIES = {
+    "device_id": (catalog.risky_device_members, catalog.risky_device_registry),
+    "ip": (catalog.risky_ip_members, catalog.risky_ip_registry),
+}
+
+
+class MissingBatch(RuntimeError):
+    """The morning job was started before the ledger's full batch of its date had arrived."""
 
 
 def _tagged(lists: dict[Model, DataFrame], *columns: str) -> DataFrame:
@@ -43,51 +57,96 @@ def _every_list_and_date(desk: Desk, models: Iterable[Model], days: DateRange) -
     return desk.spark.range(len(days), numPartitions=1).select(names, table_date)
 
 
-def run_load(
-    desk: Desk, files: DataFrame, poll_time: datetime, days: DateRange, deliveries: Sequence[Delivery] = DELIVERIES
-) -> DataFrame:
-    """Load the complete batches of some dates and release them to the models. Return the load log for those dates.
+def undelivered_columns(models: Iterable[Model]) -> dict[str, list[str]]:
+    """The rules that find nothing in batches loaded from files, each with the columns that those files lack."""
+    lacking = {model.name: [name for name in model.tests if name not in POSTING_LAYOUT.names] for model in models}
+    return {name: columns for name, columns in lacking.items() if columns}
 
-    A date that was netted before its last site delivered is netted again by the next job that reads it.
-    """
-    loader = FileLoader(desk.warehouse, desk.cipher, deliveries)
-    loader.load(files, poll_time, days)
-    netted = {model.batches_of: model for model in catalog.MODELS.values() if model.batches_of}
-    for delivery in deliveries:
-        for day in loader.table(delivery).dates(days):
-            release_batch(loader, delivery, day)
-            if delivery.feed in netted:
-                desk.reopen(netted[delivery.feed], DateRange.day(day))
-    return loader.log.read(days)
-
-
-def run_morning(desk: Desk, run_date: date, models: Sequence[Model] | None = None, *, rerun: bool = False) -> DataFrame:
+
+def _blocked_dates(desk: Desk, models: Sequence[Model], days: DateRange) -> dict[Model, DateSet]:
+    """For the morning lists that build on the full ledger, the dates for which it has no batch."""
+    waiting = [model for model in models if model not in EVENING_ROUTE and "ledger" in feeds_behind([model])]
+    batches = desk.notice_changes(feeds_behind(models)).get("ledger", ())
+    return dict.fromkeys(waiting, DateSet(day for day in days if day not in batches))
+
+
+def run_morning(
+    desk: Desk, run_date: date, models: Sequence[Model] | None = None, *, rerun: bool = False, await_batch: bool = True
+) -> DataFrame:
     """Store and export the morning's lists, or a choice of them. Return each list's row count.
 
-    Earlier results that the lists build on are caught up first, so a missed day or a missing evening
-    batch does not block the run.
+    Earlier results that the lists build on are caught up first, so a missed day or a missing evening batch
+    does not block the run. A missing full batch of the run date does, unless ``await_batch`` is off; the
+    lists are then redone by the first run after its arrival.
     """
     day = DateRange.day(run_date)
     if models is None:
         models = [model for model in catalog.MORNING_LISTS if run_date in desk.lifetime(model)]
-    counts = summarize(_tagged(_run_and_export(desk, models, day, rerun)), ["list_name"], row_count=F.count("*"))
+    blocked = _blocked_dates(desk, models, DateRange(desk.settings.history_start, run_date)) if await_batch else {}
+    if any(run_date in dates for dates in blocked.values()):
+        raise MissingBatch(f"The ledger has no batch of {run_date} yet.")
+    if feed_table(desk.warehouse, "ledger").dates(day):
+        for name, columns in undelivered_columns(models).items():
+            log.warning("%s is blind to the delivered postings of %s, which lack %s.", name, run_date, columns)
+    lists = desk.run(models, day, rerun=rerun, blocked=blocked)
+    export_changes(desk, models, day)
+    counts = summarize(_tagged(lists), ["list_name"], row_count=F.count("*"))
     return _every_list_and_date(desk, models, day).join(counts, "list_name", "left").fillna(0)
 
 
 def run_evening(desk: Desk, days: DateRange) -> DataFrame:
     """Net the evening batches, then store and export the evening's lists. Return their alerts.
 
-    The dates are always computed anew: the morning job has been over them before their batch arrived.
+    The dates are always computed anew: the morning job has been over them before their side feeds were complete.
     """
-    lists = _run_and_export(desk, (catalog.early_net_ledger, *catalog.EVENING_LISTS), days, rerun=True)
+    lists = desk.run(EVENING_ROUTE, days, rerun=True)
+    export_changes(desk, EVENING_ROUTE, days)
     return _tagged({model: lists[model] for model in catalog.EVENING_LISTS}, "table_date", "act_no", "remark")
 
 
+def catch_up(desk: Desk, days: DateRange, models: Sequence[Model] = CATCH_UP_ROUTE) -> DataFrame:
+    """Bring stored lists and their exports to what a fresh run on the present feeds would give.
+
+    Only the dates that a new, changed or withdrawn batch can affect are redone. A date without its full
+    batch is ``blocked``: it stores no morning list and stays unfinished. Return each list's rows per date.
+    """
+    blocked = _blocked_dates(desk, models, DateRange(desk.settings.history_start, days.last))
+    for model, dates in blocked.items():
+        for day in dates & desk.table(model).progress.finished():
+            desk.reopen(model, DateRange.day(day))
+    gaps = next(iter(blocked.values()), DateSet())
+    if gaps:
+        log.warning("The ledger has no batch of %s.", gaps)
+    desk.run(models, days, blocked=blocked)
+    export_changes(desk, models, days)
+    is_blocked = F.col("list_name").isin([model.name for model in blocked]) & gaps.holds("table_date")
+    return stored_counts(desk, models, days).withColumn("blocked", is_blocked)
+
+
 def backfill(desk: Desk, days: DateRange, models: Sequence[Model] = BACKFILL_ROUTE, days_per_step: int = 92) -> None:
     """Fill in the unfinished dates of a range. Each step is recorded, so a stop loses one step's work at most."""
     for first in list(days)[::days_per_step]:
-        with scratch_scope(desk.spark):
-            desk.run(models, DateRange(first, add_days(first, days_per_step - 1)) & days)
+        desk.run(models, DateRange(first, add_days(first, days_per_step - 1)) & days)
+
+
+def take_over_registries(desk: Desk, published: Sequence[DataFrame], run_date: date) -> list[DataFrame]:
+    """Adopt device or IP registries as published the day before ``run_date``, and store and return that date's step.
+
+    Their members are read from the ``accounts`` text alone. The desk's watchlists must start on ``run_date``,
+    so that later jobs continue from the adopted state and never try to compute it themselves.
+    """
+    if run_date != desk.settings.watchlist_start:
+        raise ValueError(f"To take over registries on {run_date}, make that the desk's watchlist_start.")
+    eve, registries = DateRange.day(run_date).shift(-1), []
+    for rows in published:
+        (entity,) = REGISTRIES.keys() & rows.columns
+        members, registry = REGISTRIES[entity]
+        if desk.table(members).progress.finished():
+            raise ValueError(f"This desk already keeps {registry.name}.")
+        adopted = members_of(rows.withColumn("table_date", F.lit(eve.first)), entity)
+        desk.table(members).write_batch(adopted, eve, desk.protection)
+        registries.append(registry)
+    return list(desk.publish(registries, DateRange.day(run_date)).values())
 
 
 def stored_counts(desk: Desk, models: Sequence[Model], days: DateRange) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
@@ -33,11 +33,6 @@ def so_far(days: DateRange) -> DateRange:
     return DateRange(date.min, days.last)
 
 
-def whenever_loaded(days: DateRange) -> DateRange:
-    """For rules on event dates: nothing promises when a posting of a given day is loaded."""
-    return ALL_DAYS
-
-
 def all_stored(days: DateRange) -> DateRange:
     return ALL_DAYS
 
@@ -46,6 +41,29 @@ def looking_back(days_before: int) -> Reach:
     return lambda days: days.reach_back(days_before)
 
 
+@dataclass(frozen=True)
+class Dated:
+    """The reach of a rule on event dates: the postings that happened on ``events``, in batches ``loaded`` whenever.
+
+    Nothing promises how late a posting comes, so the batches that hold those dates are looked up. Where a
+    parameter of the rule moves the window, ``events`` is instead made from the rule's arguments by ``tuned``.
+    """
+
+    events: Reach = same_days
+    loaded: Reach = all_stored
+    tuned: Callable[..., Reach] | None = None
+
+    def __call__(self, days: DateRange) -> DateRange:
+        return self.loaded(days)
+
+    def window(self, days: DateRange, arguments: Mapping[str, object]) -> DateRange:
+        return (self.tuned(**arguments) if self.tuned else self.events)(days)
+
+
+def forever(day: date) -> date:
+    return date.max
+
+
 class Keep(Enum):
     """What writing some dates of a model does to the rows already stored for them."""
 
@@ -64,9 +82,11 @@ class Model:
         per_day: ``build`` takes one date instead of a range, and its rows are stamped with that date.
         batches_of: The model's dates are the batches of this feed instead of the run dates.
         previous: The model is rolling state, and ``build`` gets these dates of its own table as ``previous``.
+        felt_until: The last date on which rolling state can differ because it differed on a given date.
         cumulative: Each date stores only additions; the list for a date is everything up to it.
         watchlist: The model starts with the watchlists instead of with the history.
-        encrypted: Columns that are stored encrypted when the desk has a cipher.
+        blind: The model only compares identifiers for equality, so it can run on ciphertext.
+        tests: Ledger columns that some deliveries lack, and without which the model finds nothing.
     """
 
     name: str
@@ -77,9 +97,11 @@ class Model:
     per_day: bool = False
     batches_of: str | None = None
     previous: Reach | None = None
+    felt_until: Callable[[date], date] = forever
     cumulative: bool = False
     watchlist: bool = False
-    encrypted: tuple[str, ...] = ()
+    blind: bool = False
+    tests: tuple[str, ...] = ()
 
     def reads(self) -> list[tuple[str | Model, Reach]]:
         return [source if isinstance(source, tuple) else (source, same_days) for source in self.inputs]
@@ -88,5 +110,18 @@ class Model:
         return [(source, reach) for source, reach in self.reads() if isinstance(source, Model)]
 
 
-Input = str | Model | tuple[Model, Reach]
-"""A feed's name, another model for the same dates, or a model with the reach of dates to read."""
+Input = str | Model | tuple[str | Model, Reach]
+"""A feed's name or another model, for the same dates or with a reach. A feed is always handed over whole."""
+
+
+def upstream_graph(models: Sequence[Model]) -> dict[Model, list[Model]]:
+    """The models and all that they build on, each with the models that it reads."""
+    graph: dict[Model, list[Model]] = {}
+    for model in models:
+        graph[model] = [source for source, _ in model.upstream()]
+        graph.update(upstream_graph(graph[model]))
+    return graph
+
+
+def feeds_behind(models: Sequence[Model]) -> set[str]:
+    return {source for model in upstream_graph(models) for source, _ in model.reads() if isinstance(source, str)}

@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch import credentials
+from ledgerwatch.functions.crypto import Cipher
 from ledgerwatch.ingest.protection import store_by_month
-from ledgerwatch.operators.aggregates import distinct_dates
+from ledgerwatch.ingest.release import feed_table
+from ledgerwatch.ingest.rotation import rotate_key, stored_identifiers
+from ledgerwatch.links.registries import member_changes
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import DateRange
-from ledgerwatch.plans import jobs
+from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.plans import catalog, deliveries, jobs
 from ledgerwatch.plans.desk import Desk
-from ledgerwatch.plans.exports import CSV_EXPORTS, TEXT_EXPORTS, CsvExport, TextExport, export_query, write_exports
+from ledgerwatch.plans.exports import (
+    CSV_EXPORTS,
+    TEXT_EXPORTS,
+    CsvExport,
+    EventIndex,
+    TextExport,
+    export_changes,
+    export_query,
+)
 from ledgerwatch.plans.model import Model
+from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import CSV_OPTIONS
 from ledgerwatch.sources import layouts
-from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, RUN_DATES, open_desk
+from ledgerwatch.sources.feeds import SuppliedFeeds
+from ledgerwatch.storage import materialize
+from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, REPORT_DAY, RUN_DATES, SETTINGS, open_desk
 
 _POSTING_COLUMNS = ("seq_id", "cpu_date", "act_no", "own_trans_acct", "dr_flg", "txn_amt", "txn_memo")
 POSTINGS_OF_PERIOD = f"""
@@ -29,7 +46,7 @@ POSTINGS_OF_PERIOD = f"""
 
 def daily_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole morning job for the report date, from raw feeds to exports; return each list's row count."""
-    return jobs.run_morning(open_desk(spark, data_dir, encrypted=True), REPORT_DATE)
+    return jobs.run_morning(open_desk(spark, data_dir, encrypted=True), REPORT_DATE, await_batch=False)
 
 
 def evening_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +69,7 @@ def detection_backfill(spark: SparkSession, data_dir: str, stop_after: date = da
 
 
 def _store_and_export(desk: Desk, exports: Sequence[CsvExport | TextExport]) -> None:
-    desk.publish([export.model for export in exports], RUN_DATES)
-    write_exports(desk, exports, RUN_DATES)
+    export_changes(desk, desk.publish([export.model for export in exports], RUN_DATES), RUN_DATES)
 
 
 def alert_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +102,64 @@ def fixed_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a user's query on the encrypted ledger month by month, with accounts decrypted; return the records."""
     desk = open_desk(spark, data_dir, encrypted=True)
-    ledger = store_by_month(desk.feeds["ledger"], desk.warehouse, layouts.LEDGER, desk.cipher).read()
-    months = distinct_dates(ledger, F.trunc("cpu_date", "month"))
+    ledger = EventIndex(store_by_month(desk.feeds["ledger"], desk.warehouse, layouts.LEDGER, desk.cipher), "cpu_date")
     folder = desk.warehouse.exports.new_folder("postings")
     decrypt = ["act_no", "own_trans_acct"]
-    export_query(POSTINGS_OF_PERIOD, {"ledger": ledger}, months, "monthly", decrypt, desk.cipher, folder)
+    export_query(POSTINGS_OF_PERIOD, {"ledger": ledger}, ledger.months, "monthly", decrypt, desk.cipher, folder)
     schema = desk.feeds["ledger"].select(*_POSTING_COLUMNS, F.col("cpu_date").alias("period")).schema
     records = spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder.path)
     return records.selectExpr("seq_id", "period AS export_month", *_POSTING_COLUMNS[1:])
+
+
+def delivery_to_alerts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all delivered files through loading, netting and the rules to exports; return who is on which list."""
+    desk = open_desk(spark, data_dir, encrypted=True)
+    lists = deliveries.run_deliveries(desk, desk.feeds["landing_files"], POLL_TIME, max_dates=None)
+    return deliveries.listed_accounts(desk, lists)
+
+
+def registry_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue both registries on an empty desk from their published rows; return who stayed, joined or expired."""
+    registries = [catalog.risky_device_registry, catalog.risky_ip_registry]
+    stored = open_desk(spark, data_dir).publish(registries, REPORT_DAY.shift(-1))
+    published = [rows.drop("table_date") for rows in stored.values()]
+    successor = replace(open_desk(spark, data_dir), settings=replace(SETTINGS, watchlist_start=REPORT_DATE))
+    continued = jobs.take_over_registries(successor, published, REPORT_DATE)
+    devices, ips = map(member_changes, published, continued, ("device_id", "ip"))
+    return union_channels({"device": devices, "ip": ips}, "kind")
+
+
+def identifier_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep four feeds, the net ledger and three lists encrypted, move them to the next key, and rerun a date.
+
+    Return every stored identifier with its number of rows and its ciphertexts before and after.
+    """
+    desk = open_desk(spark, data_dir, encrypted=True)
+    feeds = {each.feed: feed_table(desk.warehouse, each.feed) for each in layouts.DELIVERIES if each.layout.secrets}
+    stores = [partial(table.write_batch, desk.feeds[name], ALL_DAYS, desk.protection) for name, table in feeds.items()]
+    side_by_side(spark, stores)
+    lists = [catalog.net_ledger, catalog.pass_through, catalog.warned_account_history]
+    blacklist = catalog.ip_payee_blacklist
+
+    def derive(cipher: Cipher, days: DateRange) -> None:
+        stored = SuppliedFeeds(spark, data_dir, {name: table.read() for name, table in feeds.items()})
+        publish = replace(desk, feeds=stored, cipher=cipher, on_ciphertext=True).publish
+        side_by_side(spark, [partial(publish, lists, days), partial(publish, [blacklist], REPORT_DAY)])
+
+    derive(desk.cipher, RUN_DATES)
+    tables = feeds | {model.name: desk.table(model) for model in (*lists, blacklist)}
+    before = materialize(stored_identifiers(tables).drop("row_count"), "old_ciphertexts")
+
+    rotate_key(desk.warehouse, Cipher(spark, credentials.next_storage_key(), retired=credentials.storage_key()))
+    new_cipher = Cipher(spark, credentials.next_storage_key())
+    for model in (*lists, blacklist):
+        desk.reopen(model, REPORT_DAY)
+    derive(new_cipher, REPORT_DAY)
+
+    def opened(counts: DataFrame, cipher: Cipher, name: str) -> DataFrame:
+        return counts.withColumn("identifier", cipher.decrypt(counts.ciphertext)).withColumnRenamed("ciphertext", name)
+
+    keys = ["table_name", "column_name", "identifier"]
+    after = opened(stored_identifiers(tables), new_cipher, "new_cipher")
+    both = after.join(opened(before, desk.cipher, "old_cipher"), keys, "full")
+    return both.select(*keys, "row_count", "old_cipher", "new_cipher")

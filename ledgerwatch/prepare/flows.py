@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from ledgerwatch import codes
 from ledgerwatch.functions.money import whole_units
 from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import count_where, earliest_where, summarize, total_where
-from ledgerwatch.operators.filters import require_keys, scan_period
+from ledgerwatch.operators.filters import Band, band_filter, require_keys, scan_period
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
+from ledgerwatch.storage import materialize
 
 LARGE_ABOVE = 2000
 
+_BALANCES = ("opening", "closing", "lower_balance", "night_balance")
+
 
 def classify_flows(postings: DataFrame) -> DataFrame:
     """Add ``amount`` and ``balance`` in whole units, and the tests in which the rules are written."""
@@ -81,3 +86,14 @@ def account_day_flows(net: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
         opening=opening_balance(),
         closing=closing_balance(),
     )
+
+
+def days_within(postings: DataFrame, figures: Callable[[DataFrame], DataFrame], bands: Collection[Band]) -> DataFrame:
+    """The ``figures`` of the account-days that lie in one of the bands.
+
+    Finding a day's first or last balance makes Spark sort the postings, while counts and sums are hashed.
+    So a first pass tests all other limits, and only the few days that meet them are measured in full.
+    """
+    others = [{name: limits for name, limits in band.items() if name not in _BALANCES} for band in bands]
+    likely = materialize(band_filter(figures(postings), others).select(*ACCOUNT_DAY), "likely_days")
+    return band_filter(figures(postings.join(likely, list(ACCOUNT_DAY), "left_semi")), bands)

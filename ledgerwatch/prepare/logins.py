@@ -47,7 +47,7 @@ def transfers_of(channel_log: DataFrame) -> DataFrame:
     return require_keys(channel_log.where("result_flg = '0' AND txn_amt >= 1"), "act_no")
 
 
-def _accounts_by_customer(account_master: DataFrame, days: DateRange) -> DataFrame:
+def accounts_by_customer(account_master: DataFrame, days: DateRange) -> DataFrame:
     """Per run date and customer, the account last used and the open account last opened."""
     columns = ("id", "status_pba_code", "last_tx_date", "open_date", "is_valid_act_flg")
     accounts = require_keys(accounts_of(account_master).at(days, *columns), "id")
@@ -61,13 +61,12 @@ def _accounts_by_customer(account_master: DataFrame, days: DateRange) -> DataFra
     return picks.selectExpr("table_date", "id", "active_act", opened_act)
 
 
-def _with_accounts(logins: DataFrame, account_master: DataFrame, days: DateRange) -> DataFrame:
+def _with_accounts(logins: DataFrame, accounts: DataFrame) -> DataFrame:
     """Resolve logins that carry a run date. Only the few that name just a customer go through the join."""
     needs_lookup = F.expr("NOT trusted AND id IS NOT NULL")
     logged = F.when(F.col("trusted"), F.col("act_no"))
     direct = logins.where(~needs_lookup).withColumns({"active_act": logged, "opened_act": logged})
-    picks = _accounts_by_customer(account_master, days)
-    looked_up = join_lookup(logins.where(needs_lookup), picks, ["table_date", "id"], "left")
+    looked_up = join_lookup(logins.where(needs_lookup), accounts, ["table_date", "id"], "left")
     return direct.unionByName(looked_up).drop("act_no", "id")
 
 
@@ -77,11 +76,18 @@ def resolve_logins(channel_log: DataFrame, account_master: DataFrame, day: date)
     Tracing uses ``active_act``, the account last used; the watchlists use ``opened_act``, the newest.
     """
     logins = logins_of(channel_log).withColumn("table_date", F.lit(day))
-    return _with_accounts(logins, account_master, DateRange.day(day)).drop("table_date")
+    return _with_accounts(logins, accounts_by_customer(account_master, DateRange.day(day))).drop("table_date")
 
 
-def recent_logins(channel_log: DataFrame, account_master: DataFrame, days: DateRange) -> DataFrame:
-    """For each run date (``table_date``), the logins of the ninety days up to it, resolved as of that date."""
-    logins = logins_of(scan_period(channel_log, days.reach_back(RECENT_DAYS), "log_req_date"))
+def recent_logins(channel_log: DataFrame, days: DateRange, days_before: int = RECENT_DAYS) -> DataFrame:
+    """The logins that any of the run dates looks back on, each once and not yet resolved."""
+    return logins_of(scan_period(channel_log, days.reach_back(days_before), "log_req_date"))
+
+
+def by_run_date(logins: DataFrame, accounts: DataFrame, days: DateRange) -> DataFrame:
+    """Each login under every run date (``table_date``) for which it is recent, resolved by ``accounts_by_customer``.
+
+    That makes up to ninety copies, so narrow the logins first.
+    """
     per_run = logins.withColumn("table_date", days.each_between("log_req_date", f"log_req_date + {RECENT_DAYS}"))
-    return _with_accounts(per_run, account_master, days)
+    return _with_accounts(per_run, accounts)

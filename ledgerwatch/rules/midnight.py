@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.clock import second_of_day
 from ledgerwatch.operators.aggregates import count_where, summarize, total_where
-from ledgerwatch.operators.filters import Band, band_filter
+from ledgerwatch.operators.filters import Band
 from ledgerwatch.operators.joins import drop_members, keep_members
 from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import dated_on
+from ledgerwatch.prepare.flows import dated_on, days_within
 from ledgerwatch.prepare.netting import SAME_POSTING
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
@@ -42,16 +44,16 @@ def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool =
 
 
 def _across_midnight(postings: DataFrame, lag: int, band: Band) -> DataFrame:
-    figures = summarize(
-        postings,
-        [*ACCOUNT_DAY, (F.col("table_date") - lag).alias("first_day")],
+    figures = partial(
+        summarize,
+        keys=[*ACCOUNT_DAY, (F.col("table_date") - lag).alias("first_day")],
         day_atm_total=total_where("NOT is_night AND is_atm"),
         day_in_total=total_where("NOT is_night AND is_inflow"),
         night_atm_count=count_where("is_night AND is_atm"),
         night_atm_total=total_where("is_night AND is_atm"),
         night_balance=F.expr("greatest(max(IF(is_night, struct(ts, is_evening, seq_id, balance), NULL)).balance, 0)"),
     )
-    return band_filter(figures, [band])
+    return days_within(postings, figures, [band])
 
 
 def midnight_cashout(net: DataFrame, sent: DataFrame, days: DateRange, band: Band = MIDNIGHT_BAND) -> DataFrame:

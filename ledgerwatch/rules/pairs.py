@@ -12,7 +12,7 @@ from ledgerwatch.functions.clock import minute_marks_between, seconds_between
 from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import count_where, distinct_rows, summarize, total_where
 from ledgerwatch.operators.filters import require_keys
-from ledgerwatch.operators.joins import drop_members, join_as_of, keep_members
+from ledgerwatch.operators.joins import drop_members, join_as_of
 from ledgerwatch.operators.sequences import pair_with_next, pair_with_previous
 from ledgerwatch.periods import DateRange
 from ledgerwatch.prepare.flows import amount_shape, closing_balance, dated_on
@@ -66,7 +66,10 @@ def _repeated_pairs(
     net: DataFrame, holders: DataFrame, status: DataFrame, lookup_lists: DataFrame, days: DateRange, limits: PairLimits
 ) -> DataFrame:
     postings = amount_shape(without_payouts(dated_on(net, days)))
-    figures = summarize(
+    inflows = summarize(postings.where("is_large AND is_inflow"), ACCOUNT_DAY, large="count(*)", odd="count_if(is_odd)")
+    likely = inflows.where(f"large >= {limits.min_inflows} AND odd >= {limits.min_odd_inflows}").select(*ACCOUNT_DAY)
+    postings = postings.join(materialize(likely, "likely_days"), list(ACCOUNT_DAY), "left_semi")
+    suspects = summarize(
         postings,
         ACCOUNT_DAY,
         closing=closing_balance(),
@@ -74,12 +77,8 @@ def _repeated_pairs(
         odd_count=count_where("is_large AND is_inflow AND is_odd"),
         in_total=total_where("is_large AND is_inflow"),
         atm_total=total_where("is_large AND is_atm"),
-    )
-    suspects = figures.where(f"closing <= {limits.max_closing}").where(
-        f"in_count >= {limits.min_inflows} AND odd_count >= {limits.min_odd_inflows}"
-    )
-    suspects = materialize(suspects, "suspects")
-    pairs = cashout_pairs(keep_members(large_movements(postings), suspects, ACCOUNT_DAY), limits.max_gap_seconds)
+    ).where(f"closing <= {limits.max_closing}")
+    pairs = cashout_pairs(large_movements(postings), limits.max_gap_seconds)
     repeated = summarize(pairs, ACCOUNT_DAY, pair_count=F.count("*"), withdrawn=F.sum("atm_amt")).where(
         f"pair_count >= {limits.min_pairs} OR pair_count = 2 AND withdrawn >= {limits.min_total_of_two_pairs}"
     )

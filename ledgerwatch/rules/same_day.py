@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.clock import seconds_between
 from ledgerwatch.functions.money import safe_ratio
-from ledgerwatch.operators.filters import Band, band_filter, in_band, require_keys, scan_period
+from ledgerwatch.operators.filters import Band, in_band, require_keys, scan_period
 from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import account_day_flows
+from ledgerwatch.prepare.flows import account_day_flows, days_within
 from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, with_status
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
@@ -79,27 +79,28 @@ def pass_through_figures(flows: DataFrame, days: DateRange) -> DataFrame:
     return _with_out_ratio(flows, days).withColumn("closing", F.expr("greatest(closing, 0)"))
 
 
-def _drained(flows: DataFrame, days: DateRange, bands: Sequence[Band]) -> DataFrame:
-    drained = band_filter(pass_through_figures(flows, days), bands)
+def _drained(net: DataFrame, days: DateRange, bands: Sequence[Band]) -> DataFrame:
+    drained = days_within(net, lambda postings: pass_through_figures(account_day_flows(postings), days), bands)
     return drained.select(*ACCOUNT_DAY, *PASS_THROUGH_FIGURES, "out_ratio")
 
 
-def pass_through_early(flows: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS) -> DataFrame:
+def pass_through_early(net: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS) -> DataFrame:
     """Accounts that the evening feed shows taking in large deposits and being drained by ATM."""
-    return with_remark(_drained(flows, days, bands).drop("out_ratio"), EVENING_REMARK)
+    return with_remark(_drained(net, days, bands).drop("out_ratio"), EVENING_REMARK)
 
 
 def pass_through(
-    flows: DataFrame, sent: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS
+    net: DataFrame, sent: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS
 ) -> DataFrame:
     """Accounts that took in large deposits and were drained by ATM, unless sent the evening before."""
-    return with_remark(suppress_sent(_drained(flows, days, bands), sent, "previous_day"), MORNING_REMARK)
+    return with_remark(suppress_sent(_drained(net, days, bands), sent, "previous_day"), MORNING_REMARK)
 
 
 def _in_segment_band(
-    flows: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, bands: Mapping[str, Band]
+    net: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, bands: Mapping[str, Band]
 ) -> DataFrame:
-    suspects = with_holder(band_filter(_with_out_ratio(flows, days), bands.values()), holders)
+    cashouts = days_within(net, lambda postings: _with_out_ratio(account_day_flows(postings), days), bands.values())
+    suspects = with_holder(cashouts, holders)
     in_own_band = F.lit(False)
     for segment, band in bands.items():
         in_own_band |= F.col(segment) & in_band(band)
@@ -112,14 +113,14 @@ def _in_segment_band(
 
 
 def segment_cashout_early(
-    flows: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, bands: Mapping[str, Band] = SEGMENT_BANDS
+    net: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, bands: Mapping[str, Band] = SEGMENT_BANDS
 ) -> DataFrame:
     """Evening cash-outs within the limits for the holder's segment, domestic or foreign."""
-    return with_remark(_in_segment_band(flows, holders, status, days, bands), EVENING_REMARK)
+    return with_remark(_in_segment_band(net, holders, status, days, bands), EVENING_REMARK)
 
 
 def segment_cashout(
-    flows: DataFrame,
+    net: DataFrame,
     holders: DataFrame,
     status: DataFrame,
     sent: DataFrame,
@@ -127,16 +128,19 @@ def segment_cashout(
     bands: Mapping[str, Band] = SEGMENT_BANDS,
 ) -> DataFrame:
     """Cash-outs within the limits for the holder's segment, on accounts never sent in the evening."""
-    alerts = _in_segment_band(flows, holders, status, days, bands)
+    alerts = _in_segment_band(net, holders, status, days, bands)
     return with_remark(suppress_sent(alerts, sent, "ever"), MORNING_REMARK)
 
 
 def round_amount_cashout(
-    flows: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, band: Band = ROUND_AMOUNT_BAND
+    net: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, band: Band = ROUND_AMOUNT_BAND
 ) -> DataFrame:
     """Foreign customers' accounts whose deposits in whole thousands left by ATM."""
-    figures = scan_period(flows, days).withColumn("atm_ratio", safe_ratio("atm_total", "round_in_total"))
-    foreign = with_holder(band_filter(figures, [band]), holders.where("is_foreign"))
+
+    def figures(postings: DataFrame) -> DataFrame:
+        return account_day_flows(postings, days).withColumn("atm_ratio", safe_ratio("atm_total", "round_in_total"))
+
+    foreign = with_holder(days_within(net, figures, [band]), holders.where("is_foreign"))
     return with_status(foreign, status, "status").selectExpr(
         *ACCOUNT_DAY,
         "coalesce(age, 0) AS age",
@@ -149,18 +153,18 @@ def rapid_cashout(
     net: DataFrame, holders: DataFrame, status: DataFrame, days: DateRange, band: Band = RAPID_BAND
 ) -> DataFrame:
     """Nearly empty accounts where withdrawals begin soon after the first deposit. Payroll accounts do that anyway."""
-    figures = (
-        account_day_flows(require_keys(net, "dr_flg"), days)
-        .withColumn("gap_seconds", seconds_between("first_in", "first_atm"))
-        .withColumns(
+
+    def figures(postings: DataFrame) -> DataFrame:
+        flows = account_day_flows(postings, days).withColumn("gap_seconds", seconds_between("first_in", "first_atm"))
+        return flows.withColumns(
             {
                 "lower_balance": F.least("opening", "closing"),
                 "atm_pct": safe_ratio("atm_total", "in_total", scale=100),
                 "gap_minutes": safe_ratio("gap_seconds", "60"),
             }
         )
-    )
-    suspects = with_holder(band_filter(figures, [band]), holders.where("NOT is_payroll"))
+
+    suspects = with_holder(days_within(require_keys(net, "dr_flg"), figures, [band]), holders.where("NOT is_payroll"))
     return with_status(suspects, status, "status").select(
         *ACCOUNT_DAY,
         "age", "ocup_code", "status",

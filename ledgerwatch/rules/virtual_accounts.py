@@ -9,7 +9,7 @@ from ledgerwatch.functions.money import safe_ratio
 from ledgerwatch.operators.aggregates import count_where, summarize, total_where
 from ledgerwatch.operators.filters import Band, band_filter
 from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import closing_balance, loaded_on
+from ledgerwatch.prepare.flows import closing_balance, days_within, loaded_on
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 
 BURST_BAND = {"virtual_out_count": (3, None), "out_ratio": (0.90, None)}
@@ -34,13 +34,15 @@ def virtual_account_burst(net: DataFrame, days: DateRange, band: Band = BURST_BA
 
 def virtual_account_drain(net: DataFrame, days: DateRange, band: Band = DRAIN_BAND) -> DataFrame:
     """Accounts that dealt with a virtual account and were emptied, by whatever route, in the same batch."""
-    figures = summarize(
-        loaded_on(net, days),
-        ACCOUNT_DAY,
-        virtual_count=count_where(_IS_VIRTUAL),
-        debit_total=total_where("is_large AND is_debit"),
-        credit_total=total_where(_IS_INCOME),
-        closing=closing_balance(),
-    )
-    with_ratio = figures.withColumn("out_ratio", safe_ratio("debit_total", "credit_total"))
-    return band_filter(with_ratio, [band]).drop("virtual_count")
+
+    def figures(postings: DataFrame) -> DataFrame:
+        return summarize(
+            postings,
+            ACCOUNT_DAY,
+            virtual_count=count_where(_IS_VIRTUAL),
+            debit_total=total_where("is_large AND is_debit"),
+            credit_total=total_where(_IS_INCOME),
+            closing=closing_balance(),
+        ).withColumn("out_ratio", safe_ratio("debit_total", "credit_total"))
+
+    return days_within(loaded_on(net, days), figures, [band]).drop("virtual_count")

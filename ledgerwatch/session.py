@@ -21,6 +21,8 @@ STARTUP_CONF = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -29,17 +31,9 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in performance settings that the user has left alone. None of them affects a result."""
-    context = spark.sparkContext
-    # A collection account or a gateway IP is worth splitting even when that costs another shuffle.
-    settings = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-    if context.master.startswith("local"):
-        # On one machine, tasks are cheap and folders are listed faster without a job.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
-        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Split hot keys even where that costs another shuffle, unless the user has decided otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
     return spark
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from datetime import date
-from itertools import groupby
 
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import DateRange, DateSet, Days
 from ledgerwatch.storage import Location
 
 
@@ -28,24 +27,20 @@ class Progress:
     def ever_reopened(self, days: DateRange) -> bool:
         return any(state == "reopened" and recorded & days for state, recorded in self._records())
 
-    def unfinished(self, wanted: Iterable[date]) -> list[DateRange]:
-        """The wanted dates still to do, as the fewest ranges that contain no finished date."""
-        done = self.finished()
-        stretches = groupby(sorted(done.union(wanted)), key=done.__contains__)
-        return [DateRange.spanning(days) for is_done, days in stretches if not is_done]
+    def unfinished(self, wanted: Iterable[date]) -> DateSet:
+        return DateSet(set(wanted) - self.finished())
 
-    def finish(self, days: DateRange) -> None:
-        self._record("done", days)
+    def finish(self, days: Iterable[date]) -> None:
+        self._record("done", DateSet(days))
 
-    def reopen(self, days: DateRange) -> None:
-        if any(day in days for day in self.finished()):
-            self._record("reopened", days)
+    def reopen(self, days: Days) -> None:
+        self._record("reopened", DateSet(day for day in self.finished() if day in days))
 
     def _records(self) -> Iterator[tuple[str, DateRange]]:
         for name in self._folder.names():
             _, state, first, last = name.split("_")
             yield state, DateRange(date.fromisoformat(first), date.fromisoformat(last))
 
-    def _record(self, state: str, days: DateRange) -> None:
-        serial = len(self._folder.names())
-        (self._folder / f"{serial:08d}_{state}_{days.first}_{days.last}").write_text("")
+    def _record(self, state: str, days: DateSet) -> None:
+        for serial, run in enumerate(days.ranges(), start=len(self._folder.names()) if days else 0):
+            (self._folder / f"{serial:08d}_{state}_{run.first}_{run.last}").write_text("")

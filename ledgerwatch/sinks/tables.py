@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.merges import insert_if_absent, upsert_by_key
-from ledgerwatch.periods import ALL_DAYS, DateRange, month_start
+from ledgerwatch.periods import ALL_DAYS, DateSet, Days, month_start
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.progress import Progress
 from ledgerwatch.storage import Location, scratch_folder
@@ -40,7 +40,8 @@ class Table:
     """A folder of Parquet files partitioned by a date column, and perhaps further by text columns.
 
     Rows are only ever replaced a partition at a time and through Spark's writer, which stages the new
-    files first. A failed write therefore leaves what was there before.
+    files first. A failed write therefore leaves what was there before. ``progress`` records the dates that
+    are finished, and ``exported`` those whose present rows have been handed on.
     """
 
     file_format = "parquet"
@@ -52,8 +53,8 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.date_column = self.partition_by[0]
         self.progress = Progress(location / "_progress")
+        self.exported = Progress(location / "_exported")
         self._description = location / _DESCRIPTION
-        self._created_here = False
 
     def exists(self) -> bool:
         return self._description.exists()
@@ -61,7 +62,7 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._description.read_text())["schema"])
 
-    def dates(self, days: DateRange = ALL_DAYS) -> list[date]:
+    def dates(self, days: Days = ALL_DAYS) -> list[date]:
         """The unexpired dates that have a partition, emptied ones included."""
         names = self.location.names()
         kept_from = max(_dates_after(_KEPT_FROM, names), default=date.min)
@@ -70,7 +71,7 @@ class Table:
     def folder(self, day: date) -> Location:
         return self.location / f"{self.date_column}={day}"
 
-    def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The rows of some dates. Other dates' folders are not even listed."""
         schema = self.schema()
         folders = [self.folder(day).path for day in self.dates(days)]
@@ -81,48 +82,46 @@ class Table:
         reader = self.spark.read.format(self.file_format).options(basePath=self.location.path, **self.options)
         return reader.schema(schema).load(folders).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def write_batch(self, rows: DataFrame, days: DateRange, finish: Step | None = None) -> None:
+    def write_batch(self, rows: DataFrame, days: Days, finish: Step | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. A date that has no rows any more ends up empty.
 
         Rows of other dates are ignored. ``finish`` is costly work on single rows, such as encryption, and
         runs once they are evenly spread.
         """
-        arranged = self._arranged(rows, days)
-        self._replace(finish(arranged) if finish else arranged, list(self._partitions(days).values()))
+        self._replace(self._arranged(rows, days, finish), list(self._partitions(days).values()))
 
-    def write_partitions(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
-        """Replace the partitions that ``rows`` reach, without a shuffle, and empty the others in ``partitions``."""
+    def write_partitions(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` reach, without a shuffle, and empty the others among ``stale``.
+
+        Stale partitions are handled one by one, so name only those that had rows and may have none now.
+        """
         earlier = []
-        if partitions is not None and self.dates():
-            keys = [tuple(key) for key in partitions.select(*self.partition_by).distinct().collect()]
-            stored = self._partitions(DateRange.spanning(key[0] for key in keys))
+        if stale is not None and self.dates():
+            keys = [tuple(key) for key in stale.select(*self.partition_by).distinct().collect()]
+            stored = self._partitions(DateSet(key[0] for key in keys))
             earlier = [stored[key] for key in keys if key in stored]
         self._replace(rows, earlier)
 
-    def upsert(self, rows: DataFrame, days: DateRange, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, days: Days, keys: Sequence[str], finish: Step | None = None) -> None:
         """Within ``days``, new rows replace stored ones with the same keys, and the rest stay."""
-        self._merge(upsert_by_key, rows, days, keys)
+        self._merge(upsert_by_key, rows, days, keys, finish)
 
-    def insert_absent(self, rows: DataFrame, days: DateRange, keys: Sequence[str]) -> None:
+    def insert_absent(self, rows: DataFrame, days: Days, keys: Sequence[str], finish: Step | None = None) -> None:
         """Within ``days``, add only the rows whose keys are not stored yet."""
-        self._merge(insert_if_absent, rows, days, keys)
+        self._merge(insert_if_absent, rows, days, keys, finish)
 
     def apply_retention(self, run_date: date, years: int = 2) -> list[Location]:
         """Expire the month that lies ``years`` before the run date's, and all before it. The rest is not touched.
 
-        Expired dates are never read again. Their files are removed if this run created the table.
-        Otherwise a mistyped date could destroy years of data, so the folders are returned for an operator to purge.
+        Expired dates are never read again. Their folders are returned for the table's owner to purge: a job
+        that removed them itself could destroy years of data over a mistyped date.
         """
         kept_from = month_start(run_date, 1 - 12 * years)
         (self.location / f"{_KEPT_FROM}{kept_from}").write_text("")
         stored = _dates_after(f"{self.date_column}=", self.location.names())
-        expired = [self.folder(day) for day in stored if day < kept_from and self.folder(day).visible_names()]
-        if not self._created_here:
-            return expired
-        self._empty(expired)
-        return []
+        return [self.folder(day) for day in stored if day < kept_from and self.folder(day).visible_names()]
 
-    def _partitions(self, days: DateRange) -> dict[tuple, Location]:
+    def _partitions(self, days: Days) -> dict[tuple, Location]:
         """The innermost partition folders of some dates, by their values."""
         found = {(day,): self.folder(day) for day in self.dates(days)}
         for _ in self.partition_by[1:]:
@@ -133,13 +132,19 @@ class Table:
             }
         return found
 
-    def _merge(self, merge: Callable[..., DataFrame], rows: DataFrame, days: DateRange, keys: Sequence[str]) -> None:
-        merged = merge(self.read(days), rows, keys) if self.dates(days) else rows
-        self._replace(self._arranged(merged, days), [])
+    def _merge(
+        self, merge: Callable[..., DataFrame], rows: DataFrame, days: Days, keys: Sequence[str], finish: Step | None
+    ) -> None:
+        new = self._arranged(rows, days, finish)
+        if self.dates(days):
+            self._declare(new.schema.toNullable())
+            new = merge(self.read(days), new, keys)
+        self._replace(new, [])
 
-    def _arranged(self, rows: DataFrame, days: DateRange) -> DataFrame:
+    def _arranged(self, rows: DataFrame, days: Days, finish: Step | None) -> DataFrame:
         """Rebalancing gives a small date one file and splits a large one over as many tasks as it needs."""
-        return scan_period(rows, days, self.date_column).hint("rebalance", self.date_column)
+        spread = scan_period(rows, days, self.date_column).hint("rebalance", self.date_column)
+        return finish(spread) if finish else spread
 
     def _replace(self, rows: DataFrame, earlier: list[Location]) -> None:
         """Overwrite the partitions that ``rows`` reach, and empty those of ``earlier`` that they don't."""
@@ -155,13 +160,12 @@ class Table:
         elif self.location.visible_names():
             raise ValueError(f"{self.location.path} holds other data, and will not be written to.")
         else:
-            stored, self._created_here = StructType(), True
+            stored = StructType()
         if changed := [field.name for field in stored if field not in schema.fields]:
             raise ValueError(f"The rows do not fit the stored columns {changed} of {self.location.path}.")
         if len(schema) > len(stored):
-            draft = self.location / f"{_DESCRIPTION}.draft"
-            draft.write_text(json.dumps({"partition_by": self.partition_by, "schema": schema.jsonValue()}))
-            draft.publish_as(self._description)
+            description = {"partition_by": self.partition_by, "schema": schema.jsonValue()}
+            self._description.replace_text(json.dumps(description))
 
     def _empty(self, folders: list[Location]) -> None:
         """Overwrite partitions with no rows. Being partitioned, that write leaves no data file behind."""
@@ -199,6 +203,7 @@ class Warehouse:
         self.root = Location(spark, root)
         self.exports = self.root / "exports"
         self.checkpoints = self.root / "checkpoints"
+        self.reports = self.root / "reports"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -213,7 +218,15 @@ class Warehouse:
         description = self.root / name / _DESCRIPTION
         if not description.exists():
             raise ValueError(f"There is no table {name} in {self.root.path}.")
-        return self.table(name, json.loads(description.read_text())["partition_by"])
+        kind = ArchiveTable if name.startswith("archive/") else Table
+        return kind(self.root / name, json.loads(description.read_text())["partition_by"])
+
+    def table_names(self, prefix: str = "") -> Iterator[str]:
+        """The names of all stored tables."""
+        for child in (self.root / prefix).visible_names():
+            folder = self.root / (name := prefix + child)
+            if "." not in child and folder not in (self.exports, self.checkpoints, self.reports):
+                yield from [name] if (folder / _DESCRIPTION).exists() else self.table_names(f"{name}/")
 
     def archive(self, name: str, partition_by: Sequence[str] = ("table_date",)) -> Table:
         return ArchiveTable(self.root / "archive" / name, partition_by)

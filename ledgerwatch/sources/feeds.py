@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.functions.crypto import encrypted_columns
 from ledgerwatch.functions.identity import branch_prefix
-from ledgerwatch.functions.text import one_of
+from ledgerwatch.functions.text import one_of, quoted
 from ledgerwatch.sources.schemas import SCHEMAS
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Remove the padding from every text column. Everything downstream assumes that this was done."""
-    return rows.selectExpr(*(f"trim({name}) AS {name}" if kind == "string" else name for name, kind in rows.dtypes))
+    padded = {name for name, kind in rows.dtypes if kind == "string"}.difference(encrypted_columns(rows))
+    return rows.selectExpr(*(f"trim({name}) AS {name}" if name in padded else name for name in rows.columns))
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,29 @@ class Feeds:
     def __getitem__(self, name: str) -> DataFrame:
         return trim_text(self.as_stored(name))
 
+    def having(self, name: str, column: str, values: Iterable[str]) -> DataFrame:
+        """A feed's rows with one of some values. Parquet can't test trimmed text, so it is asked for any with them."""
+        values = list(values)
+        contains = " OR ".join(f"contains({column}, {quoted(value)})" for value in values)
+        return trim_text(self.as_stored(name).where(contains)).where(one_of(column, values))
+
+    def paths(self, name: str) -> list[str]:
+        """The files and folders whose content decides a feed's rows; none if that is not known."""
+        return [f"{self.folder}/{name}.parquet"]
+
+
+@dataclass(frozen=True)
+class SuppliedFeeds(Feeds):
+    """Feeds of which some come as DataFrames, such as the tables of a catalog, and the others from the folder."""
+
+    supplied: Mapping[str, DataFrame]
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.supplied[name] if name in self.supplied else super().as_stored(name)
+
+    def paths(self, name: str) -> list[str]:
+        return [] if name in self.supplied else super().paths(name)
+
 
 def list_entries(lookup_lists: DataFrame, *names: str, entry: str = "entry") -> DataFrame:
     """The non-missing entries of some side lists, with the entry column named as the caller joins on it."""

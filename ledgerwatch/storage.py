@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SCOPE = "ledgerwatch.scratch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEMPORARY: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,12 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Write a small file so that a reader finds the old text or the new one, never a part."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        draft.write_text(text)
+        draft.publish_as(self)
+
     def publish_as(self, target: Location) -> None:
         """Give a finished file its final name in one step, so that no reader sees half of it."""
         if not target.exists() and self._fs.rename(self._path, target._path):
@@ -86,19 +93,29 @@ class Location:
         folder._fs.mkdirs(folder._path)
         return folder
 
+    def discard(self) -> None:
+        """Remove this folder, which must lie in a temporary one that this application made. Others are refused."""
+        parents = {self.path[:end] for end, char in enumerate(self.path) if char == "/"}
+        if ".." in self.path.split("/") or _TEMPORARY.isdisjoint(parents):
+            raise PermissionError(f"{self.path} was not made by this application, and is left to its owner to remove.")
+        self._fs.delete(self._path, True)
+
     def session_folder(self, prefix: str) -> Location:
         """Make a new folder in this one that is removed when the application ends."""
         folder = self.new_folder(prefix)
         folder._fs.deleteOnExit(folder._path)
+        _TEMPORARY.add(folder.path)
         return folder
 
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[Location]:
         """Make a new folder in this one that is removed when the block ends."""
         folder = self.new_folder(prefix)
+        _TEMPORARY.add(folder.path)
         try:
             yield folder
         finally:
+            _TEMPORARY.remove(folder.path)
             folder._fs.delete(folder._path, True)
 
 

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.ingest.files import FileLoader
+from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.joins import drop_members
 from ledgerwatch.operators.merges import upsert_by_key
-from ledgerwatch.periods import ALL_DAYS
+from ledgerwatch.periods import DateSet
 from ledgerwatch.sources.landing import BATCH, files_of, settled_files
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
@@ -29,14 +31,22 @@ class LandingStream:
         return on_each_trigger(settled, self.on_trigger, self.loader.warehouse, "landing", trigger)
 
     def on_trigger(self, settled: DataFrame, trigger_id: int) -> None:
-        """Pieces stop waiting only after their batch is logged, so a repeated trigger neither loses nor reloads one."""
-        waiting = self.loader.warehouse.table("state/landing/waiting", ["batch_date"])
-        files = upsert_by_key(waiting.read(), settled, ["path"]) if waiting.exists() else settled
-        unhandled = drop_members(files, self.outcomes(), BATCH) if self.loader.log.exists() else files
-        batches = self.loader.batches_of(unhandled)
-        self.loader.load_batches(batches, files)
-        waiting.write_batch(files_of(batches.where("NOT is_ready"), files), ALL_DAYS)
+        """Pieces stop waiting only after their batch is logged, so a repeated trigger neither loses nor reloads one.
+
+        A piece is stored once, under its trigger. A date's pieces are let go when none of its batches is held back.
+        """
+        loader, days = self.loader, DateSet(distinct_dates(settled, "batch_date"))
+        waiting = loader.warehouse.table("state/landing/waiting", ["batch_date", "trigger_id"])
+        arrived = settled.withColumn("trigger_id", F.lit(str(trigger_id)))
+        files = upsert_by_key(waiting.read(days), arrived, ["path"]) if waiting.exists() else arrived
+        batches = loader.batches_of(drop_members(files, loader.handled(days), BATCH) if loader.log.exists() else files)
+        loader.load_batches(batches, files)
+
+        held_back = batches.where("NOT is_ready")
+        waiting.write_partitions(files_of(held_back, arrived))
+        if complete := DateSet(set(waiting.dates(days)).difference(distinct_dates(held_back, "batch_date"))):
+            waiting.write_batch(arrived.limit(0), complete)
 
     def outcomes(self) -> DataFrame:
         """The handled batches, loaded or failed, with their line counts."""
-        return self.loader.log.read().where("outcome <> 'held_back'").drop("missing_pieces")
+        return self.loader.handled()

@@ -1,7 +1,7 @@
-"""Netting and pass-through alerts on streams of whole ledger batches.
+"""Netting and pass-through alerts on streams of ledger rows, however triggers cut or reorder the batches.
 
-The state between triggers is dated tables, and every write replaces or upserts whole dates. A trigger
-that Spark repeats after a failure therefore changes nothing, and no account's rows gather in a state store.
+Arrivals are kept by date, and each trigger nets again the dates that it can affect. Every write replaces whole
+partitions, so a trigger that Spark repeats changes nothing, and no account's rows gather in a state store.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwatch.functions.crypto import Cipher
 from ledgerwatch.operators.aggregates import distinct_dates
+from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all, union_channels
-from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import account_day_flows
+from ledgerwatch.periods import DateRange, DateSet, add_days
 from ledgerwatch.prepare.netting import LOOKBACK_DAYS, net_reversals
 from ledgerwatch.rules.same_day import PASS_THROUGH_FIGURES, pass_through, pass_through_early
 from ledgerwatch.session import side_by_side
@@ -25,25 +26,29 @@ from ledgerwatch.sinks.tables import Table, Warehouse
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
-def net_arrivals(batches: DataFrame, recent: Table) -> tuple[DataFrame, DateRange]:
-    """Net a trigger's batches, and return them with their dates.
+def _keep_arrivals(rows: DataFrame, trigger_id: int, arrivals: Table) -> DateSet:
+    """Store a trigger's rows. Return their dates, and the later ones whose reversals may find an original there."""
+    dates = distinct_dates(rows)
+    arrivals.write_partitions(rows.withColumn("trigger_id", F.lit(str(trigger_id))).hint("rebalance", "table_date"))
+    return DateSet(arrivals.dates(DateSet(add_days(day, lag) for day in dates for lag in range(LOOKBACK_DAYS + 1))))
 
-    ``recent`` keeps the last raw batches of each trigger, among which later reversals may find their original.
-    """
-    days = DateRange.spanning(distinct_dates(batches))
-    lookback = DateRange.trailing(days.first, LOOKBACK_DAYS - 1).shift(-1)
-    known = batches.unionByName(recent.read(lookback)) if recent.dates(lookback) else batches
-    remember = partial(recent.write_batch, batches, days & DateRange.trailing(days.last, LOOKBACK_DAYS - 1))
-    net, _ = side_by_side(recent.spark, [partial(net_reversals, known, days), remember])
-    return net, days
+
+def _netted(arrivals: Table, days: DateSet) -> DataFrame:
+    candidates = DateSet(earlier for day in days for earlier in DateRange.trailing(day, LOOKBACK_DAYS))
+    return scan_period(net_reversals(arrivals.read(candidates).drop("trigger_id"), days.span), days)
+
+
+def _arrivals(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(f"state/{name}", ["table_date", "trigger_id"])
 
 
 @dataclass(frozen=True)
 class NetLedgerStream:
-    """Keeps the stored net ledger current as batches arrive in date order. The jobs then find it finished."""
+    """Keeps the stored net ledger current as rows arrive. With a cipher, it nets and stores only ciphertext."""
 
     warehouse: Warehouse
-    name: str = "net_ledger"
+    cipher: Cipher | None = None
+    name: str = "streamed/net_ledger"
 
     @property
     def table(self) -> Table:
@@ -53,14 +58,19 @@ class NetLedgerStream:
         return on_each_trigger(ledger, self.on_trigger, self.warehouse, self.name, trigger)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
-        net, days = net_arrivals(batches, self.warehouse.table(f"state/{self.name}/recent"))
-        self.table.upsert(net, days, ["seq_id"])
-        self.table.progress.finish(days)
+        arrivals = _arrivals(self.warehouse, f"{self.name}/arrivals")
+        days = _keep_arrivals(self.cipher.protect(batches) if self.cipher else batches, trigger_id, arrivals)
+        net = _netted(arrivals, days)
+        if self.table.dates(days):
+            # Later rows can cancel postings that are already stored, which an upsert would leave in place.
+            self.table.write_batch(net, days)
+        else:
+            self.table.upsert(net, days, ["seq_id"])
 
 
 @dataclass(frozen=True)
 class PassThroughStream:
-    """Raises pass-through alerts from both feeds. A day's evening batch must not come after the next full one."""
+    """Raises pass-through alerts from both feeds, and revises them when more rows of their batches come."""
 
     warehouse: Warehouse
 
@@ -80,17 +90,19 @@ class PassThroughStream:
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         """Evening alerts are stored first, so that suppression sees this trigger's and earlier ones' alike."""
-
-        def flows_of(feed: str) -> tuple[DataFrame, DateRange]:
-            own = batches.where(F.col("feed") == feed).drop("feed")
-            net, days = net_arrivals(own, self.warehouse.table(f"state/pass_through/recent_{feed}"))
-            return account_day_flows(net, days), days
-
-        (early_flows, evenings), (flows, mornings) = side_by_side(
-            batches.sparkSession, [lambda: flows_of("early_ledger"), lambda: flows_of("ledger")]
-        )
-        self.evening.write_batch(pass_through_early(early_flows, evenings), evenings)
-        self.morning.write_batch(pass_through(flows, self.evening.read(mornings.shift(-1)), mornings), mornings)
+        tables = {feed: _arrivals(self.warehouse, f"pass_through/{feed}") for feed in ("early_ledger", "ledger")}
+
+        def keep(feed: str) -> DateSet:
+            return _keep_arrivals(batches.where(F.col("feed") == feed).drop("feed"), trigger_id, tables[feed])
+
+        spark = self.warehouse.spark
+        evenings, mornings = side_by_side(spark, [partial(keep, feed) for feed in tables])
+        mornings = DateSet([*mornings, *tables["ledger"].dates(DateSet(add_days(day, 1) for day in evenings))])
+        netting = [partial(_netted, table, days) for table, days in zip(tables.values(), (evenings, mornings))]
+        early_net, net = side_by_side(spark, netting)
+        self.evening.write_batch(pass_through_early(early_net, evenings.span), evenings)
+        sent = self.evening.read(mornings.span.shift(-1))
+        self.morning.write_batch(pass_through(net, sent, mornings.span), mornings)
 
     def alerts(self) -> DataFrame:
         both = union_all([self.evening.read(), self.morning.read()])

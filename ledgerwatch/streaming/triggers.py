@@ -19,13 +19,17 @@ from ledgerwatch.storage import Location, scratch_folder, scratch_scope
 UNTIL_CAUGHT_UP: Mapping[str, object] = {"availableNow": True}
 """The default trigger: take what has arrived, then stop. Pass ``{"processingTime": ...}`` to keep running."""
 
+FILES_PER_TRIGGER = 1000
 
-def read_arrivals(inbox: Location, feed: str) -> DataFrame:
+
+def read_arrivals(inbox: Location, feed: str, max_files: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of a feed's rows from the Parquet files that appear under ``<inbox>/<feed>``.
 
-    Deliver a batch of several files by moving its finished folder there, so that one trigger sees all of it.
+    A trigger takes the oldest ``max_files``, so a backlog drains over several triggers of the same start.
     """
     reader = inbox.spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return trim_text(reader.parquet((inbox / feed).path))
 
 
@@ -60,6 +64,7 @@ def replay(
 
     ``arrival`` is a numeric SQL expression that orders the rows; rows that tie arrive together. For each
     delivery, ``start`` gets one stream per table and runs from its checkpoint until it has caught up.
+    The files of one delivery have no order among them, so they make one trigger.
     """
     spark = feeds.spark
     tables = {name: feeds.as_stored(name) for name in names}
@@ -83,4 +88,4 @@ def replay(
         for name in names:
             if (files := waiting / name / f"delivery={step}").exists():
                 files.publish_as(inbox / name / f"delivery-{step}")
-        start(*(read_arrivals(inbox, name) for name in names)).awaitTermination()
+        start(*(read_arrivals(inbox, name, max_files=None) for name in names)).awaitTermination()

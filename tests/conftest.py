@@ -8,7 +8,7 @@ from ledgerwatch.session import create_session
 from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.sources.feeds import Feeds
 from ledgerwatch.sources.layouts import DELIVERIES
-from tests.support import NOTICE_KEY, STORAGE_KEY, password_of, write_feeds
+from tests.support import NEXT_KEY, NOTICE_KEY, STORAGE_KEY, password_of, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +31,7 @@ def spark(tmp_path_factory):
 def credentials():
     with pytest.MonkeyPatch.context() as environment:
         environment.setenv("LEDGERWATCH_KEY", STORAGE_KEY)
+        environment.setenv("LEDGERWATCH_NEXT_KEY", NEXT_KEY)
         environment.setenv("LEDGERWATCH_NOTICE_KEY", NOTICE_KEY)
         for delivery in DELIVERIES:
             environment.setenv(f"LEDGERWATCH_PASSWORD_{delivery.feed.upper()}", password_of(delivery.feed))
@@ -38,6 +40,8 @@ def credentials():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -14,16 +14,17 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-import ledgerwatch
 from ledgerwatch.sources.schemas import MONEY, SCHEMAS
 from ledgerwatch.specs import specification
 from ledgerwatch.workbench import REPORT_DATE
 
 # Made up for the tests; the last two go with the sample tables.
 STORAGE_KEY = "made-up storage key"
+NEXT_KEY = "made-up next key"
 NOTICE_KEY = "demo-notice-key1"
 
 
@@ -41,6 +42,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     MONEY: pa.decimal128(18, 2),
 }
+_IDENTIFIER = r"(^|_)(\d{12,14}|[A-Z]\d{9})($|[,/])"
 _seq_ids = count(1)
 
 
@@ -148,8 +150,8 @@ def assert_meets_specification(result: DataFrame | pa.Table, name: str, data_dir
 
 
 def ready_made_queries() -> dict[str, Callable]:
-    """Every public function of the ``queries`` modules, by name."""
-    packages = sorted(file.parent.name for file in Path(ledgerwatch.__file__).parent.glob("*/queries.py"))
+    """Every public function of the fraud desk's ``queries`` modules, by name."""
+    packages = ("analytics", "ingest", "links", "plans", "prepare", "rules", "streaming")
     modules = [import_module(f"ledgerwatch.{package}.queries") for package in packages]
     return {
         name: function
@@ -161,4 +163,16 @@ def ready_made_queries() -> dict[str, Callable]:
 
 def files_under(folder: str) -> dict[Path, int]:
     """The data files below a folder, with their modification times."""
-    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+    return {file: file.stat().st_mtime_ns for file in Path(str(folder).removeprefix("file:")).rglob("part-*")}
+
+
+def plain_identifiers(folder: str) -> set[str]:
+    """The columns, in any Parquet file below a folder, that hold something like an account number or a customer id."""
+    tables = [pq.ParquetFile(file).read() for file in files_under(folder) if file.suffix == ".parquet"]
+    assert tables
+    return {
+        name
+        for table in tables
+        for name in table.column_names
+        if table[name].type == pa.string() and pc.any(pc.match_substring_regex(table[name], _IDENTIFIER)).as_py()
+    }

@@ -12,6 +12,7 @@ from ledgerwatch.ingest.queries import encrypted_identifier_join
 from tests.support import STORAGE_KEY, assert_meets_specification, bag
 
 VALUES = ["000000000001", "000000000001", "a", "A", "帳號", "x" * 500]
+FILLED = "plain <> ''"
 
 
 @pytest.fixture
@@ -19,16 +20,16 @@ def values(spark):
     return spark.createDataFrame([(value, value) for value in [*VALUES, "", None]], "plain string, secret string")
 
 
-def test_decryption_restores_values_and_missing_ones_are_null(cipher, values):
+def test_decryption_restores_values_blanks_and_nulls(cipher, values):
     encrypted = cipher.encrypt_columns(values, ["secret"])
     restored = cipher.decrypt_columns(encrypted)
-    assert [row.secret for row in restored.collect()] == [*VALUES, None, None]
+    assert [row.secret for row in restored.collect()] == [*VALUES, "", None]
     assert (encrypted_columns(encrypted), encrypted_columns(restored)) == (["secret"], [])
 
 
 def test_ciphertexts_are_equal_exactly_when_values_and_keys_are(spark, cipher, values):
     def sealed(by):
-        return {row.plain: row.secret for row in by.encrypt_columns(values, ["secret"]).dropna().collect()}
+        return {row.plain: row.secret for row in by.encrypt_columns(values, ["secret"]).where(FILLED).collect()}
 
     ours = sealed(cipher)
     assert ours == sealed(Cipher(spark, STORAGE_KEY))
@@ -38,7 +39,7 @@ def test_ciphertexts_are_equal_exactly_when_values_and_keys_are(spark, cipher, v
 
 def test_the_nonce_is_a_standard_hmac_of_the_value(cipher, values):
     nonce_key = hmac.digest(STORAGE_KEY.encode(), b"nonce", "sha256")
-    for row in cipher.encrypt_columns(values, ["secret"]).dropna().collect():
+    for row in cipher.encrypt_columns(values, ["secret"]).where(FILLED).collect():
         assert base64.b64decode(row.secret, validate=True)[:12] == hmac.digest(
             nonce_key, row.plain.encode(), "sha256"
         )[:12]

@@ -107,6 +107,23 @@ def test_a_reload_replaces_its_own_batches_only(spark, warehouse, cipher, tmp_pa
     assert rows_of(loader.read_rejects(), "site", "batch_date") == untouched
 
 
+def test_a_failed_reload_leaves_the_batch_and_its_copy_as_they_were(spark, warehouse, cipher, tmp_path):
+    intact = delivered("A", "ledger", "L_20260301.zip", {"POSTINGS": posting_line()})
+    loader = FileLoader(warehouse, cipher, [LEDGER])
+    loader.load(drop_folder(spark, tmp_path / "first", [intact]), POLL_TIME)
+    tables = [loader.table(LEDGER), loader.archive(LEDGER)]
+    stored = [files_under(table.location.path) for table in tables]
+
+    attempts = {
+        "wrong-password": (replace(loader, password_of=lambda feed: "mistyped"), intact),
+        "cut-off": (loader, {**intact, "content": intact["content"][:60]}),
+    }
+    for name, (failing, file) in attempts.items():
+        failing.load(drop_folder(spark, tmp_path / name, [file]), POLL_TIME)
+        assert all(stored) and [files_under(table.location.path) for table in tables] == stored
+        assert rows_of(loader.log.read(), "outcome") == [("failed",)]
+
+
 def test_a_new_feed_needs_only_a_declaration_and_may_bring_its_own_cleaning(spark, warehouse, tmp_path):
     marks = replace(WARNING_FLAGS, feed="marks", extension=".txt", layout=replace(WARNING_LAYOUT, separator=","))
     cleaning = {"marks": [lambda rows: rows.withColumn("warn_date", F.coalesce("warn_date", "table_date"))]}

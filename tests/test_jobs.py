@@ -26,8 +26,8 @@ def desk_with(feeds_of, warehouse, cipher):
     return lambda **rows: Desk(feeds_of(**rows), warehouse, SETTINGS, cipher)
 
 
-def test_the_first_morning_runs_without_any_batch(desk_with):
-    counts = rows_of(jobs.run_morning(desk_with(), day()))
+def test_the_first_morning_can_be_told_to_run_without_any_batch(desk_with):
+    counts = rows_of(jobs.run_morning(desk_with(), day(), await_batch=False))
     assert counts == sorted((model.name, day(), 0) for model in catalog.MORNING_LISTS)
 
 
@@ -47,7 +47,7 @@ def test_a_failed_morning_resumes_without_redoing_finished_lists(desk_with):
     assert not desk.table(catalog.release_score).exists()
 
 
-def test_a_rerun_on_a_corrected_batch_withdraws_the_alert_and_its_export(desk_with):
+def test_a_corrected_batch_withdraws_the_alert_and_its_export(desk_with):
     postings, chosen = drained_day("000000000042"), [catalog.net_ledger, catalog.pass_through]
     desk = desk_with(ledger=postings)
     jobs.run_morning(desk, day(), chosen)
@@ -56,8 +56,7 @@ def test_a_rerun_on_a_corrected_batch_withdraws_the_alert_and_its_export(desk_wi
     assert bag(desk.table(catalog.pass_through).read(), "act_no").keys().isdisjoint({("000000000042",)})
 
     corrected = desk_with(ledger=[*postings, posting("000000000042", "092600", "A501", 35000, txn_name="沖正")])
-    assert rows_of(jobs.run_morning(corrected, day(), chosen), "row_count") == [(1,), (4,)]
-    assert rows_of(jobs.run_morning(corrected, day(), chosen, rerun=True), "row_count") == [(0,), (3,)]
+    assert rows_of(jobs.run_morning(corrected, day(), chosen), "row_count") == [(0,), (3,)]
     assert len(export.read_text().splitlines()) == 1
 
 
@@ -75,8 +74,9 @@ def test_the_morning_does_not_repeat_what_went_out_after_the_last_morning(desk_w
 
 def test_a_backfill_skips_finished_dates_empty_ones_too(desk_with):
     days = DateRange(day(-3), day())
-    jobs.backfill(desk_with(), DateRange(day(-3), day(-2)))
     desk = desk_with(ledger=[row for on in (-3, -1, 0) for row in drained_day("A", on=on)])
+    never = replace(SETTINGS, parameters={"pass_through": {"bands": []}})
+    jobs.backfill(replace(desk, settings=never), DateRange(day(-3), day(-2)))
     jobs.backfill(desk, days, days_per_step=3)
     counts = jobs.stored_counts(desk, [catalog.pass_through], days)
     assert rows_of(counts, "table_date", "row_count") == list(zip(days, (0, 0, 1, 1)))

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerwatch.links import blacklist, contacts, counterparties, registries
 from ledgerwatch.periods import DateRange
-from ledgerwatch.plans import catalog
+from ledgerwatch.plans import catalog, jobs
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.prepare.netting import with_posting_time
 from ledgerwatch.prepare.warnings import warning_status
@@ -117,3 +117,19 @@ def test_registries_gain_users_and_only_ips_expire(feeds_of, warehouse):
 
     imported = registries.members_of(ips, "ip")
     assert bag(registries.risky_ip_registry(imported, warning_status(feeds["warning_flags"]), TODAY)) == bag(ips)
+
+
+def test_a_registry_taken_over_from_its_text_is_continued_by_later_steps(spark, feeds_of, warehouse, cipher):
+    log = [request("newcomer", -1, "ip", device_id="phone"), request("next", 0, "ip", device_id="phone")]
+    feeds = feeds_of(channel_log=log, warning_flags=[warning("a", -3)])
+    desk = Desk(feeds, warehouse, Settings(day(-9), day()), cipher)
+    columns = "device_id string, first_listed date, last_used date, accounts string"
+    published = spark.createDataFrame([("phone", day(-8), day(-5), " 007 ,a,,A,a")], columns)
+    (continued,) = jobs.take_over_registries(desk, [published], day())
+    changes = registries.member_changes(published, continued, "device_id")
+    assert rows_of(changes, "act_no", "change", "account_count") == [
+        *((number, "kept", 4) for number in ("007", "A", "a")),
+        ("newcomer", "joined", 4),
+    ]
+    (later,) = desk.run([catalog.risky_device_registry], TODAY.shift(1)).values()
+    assert rows_of(later, "first_listed", "last_used", "accounts") == [(day(-8), day(), "007,A,a,newcomer,next")]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgerwatch.analytics.queries import balance_chain_breaks
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.plans import catalog
 from ledgerwatch.workbench import REPORT_DAY, open_desk, previewed
@@ -44,7 +45,9 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_big_to_broadcast(spark, confi
     assert "skew=true" in physical_plan(joined)
 
 
-def test_no_model_uses_a_product_a_single_partition_or_python(spark, data_root, monkeypatch):
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all scratch copies that are made during the test."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, path):
@@ -52,9 +55,13 @@ def test_no_model_uses_a_product_a_single_partition_or_python(spark, data_root,
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_no_model_uses_a_product_a_single_partition_or_python(spark, data_root, stored_plans):
     desk = open_desk(spark, str(data_root / "sf0.001"))
     results = desk.preview(list(catalog.MODELS.values()), REPORT_DAY)
-    plans += map(physical_plan, results.values())
+    plans = [*stored_plans, *map(physical_plan, results.values())]
     assert len(plans) > len(catalog.MODELS)
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python|Arrow|Pandas", plan), plan
@@ -66,3 +73,18 @@ def test_a_days_rule_reads_only_its_date_and_columns(spark, sample_dir, configur
     (scan,) = [line for line in plan.splitlines() if "/ledger.parquet" in line]
     assert "GreaterThanOrEqual(table_date,2026-02-20)" in scan and "LessThanOrEqual(table_date,2026-02-20)" in scan
     assert not re.search("txn_memo|txn_time|ps_bal", scan.partition("ReadSchema")[2])
+
+
+def test_the_pass_over_all_postings_is_hashed_not_sorted(spark, sample_dir, stored_plans):
+    previewed(spark, sample_dir, catalog.round_amount_cashout, REPORT_DAY)
+    assert "HashAggregate" in stored_plans[-1] and "SortAggregate" not in stored_plans[-1]
+
+
+def test_neighbours_of_ordinary_keys_take_one_shuffle(spark, sample_dir):
+    assert physical_plan(balance_chain_breaks(spark, sample_dir)).count("Exchange") == 1
+
+
+def test_a_load_asks_parquet_for_its_own_feed_padded_or_not(feeds_of):
+    files = feeds_of(landing_files=[{"path": feed, "feed": feed} for feed in (" ledger ", "early_ledger", "other")])
+    chosen = files.having("landing_files", "feed", ["ledger"])
+    assert "StringContains(feed,ledger)" in physical_plan(chosen) and chosen.count() == 1

@@ -4,11 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.plans import catalog
+from ledgerwatch.plans.queries import daily_detection_run
 from ledgerwatch.specs import has_specification, specification
-from ledgerwatch.workbench import REPORT_DAY, RUN_DATES, WATCHLIST_DATES, open_desk
+from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, RUN_DATES, WATCHLIST_DATES, open_desk
 from tests.messy import messy_copy
-from tests.support import assert_meets_specification, bag, ready_made_queries, run_sql
+from tests.support import assert_meets_specification, bag, plain_identifiers, ready_made_queries, run_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_specification(name)}
 LISTS = {model.name: model for model in (*catalog.MORNING_LISTS, *catalog.EVENING_LISTS)}
@@ -42,20 +44,38 @@ def test_query_meets_its_specification(results, folders, name, tables):
     assert result.num_rows > 0
 
 
+def test_the_morning_counts_what_each_lists_own_statement_gives(spark, sample_dir):
+    def count(name):
+        rows = run_sql(sample_dir, specification(name))
+        return bag(rows, "table_date")[REPORT_DATE,] if "table_date" in rows.column_names else rows.num_rows
+
+    expected = {(model.name, REPORT_DATE, count(model.name)): 1 for model in catalog.MORNING_LISTS}
+    assert bag(daily_detection_run(spark, sample_dir)) == expected
+
+
+@pytest.fixture(scope="module")
+def desk(spark, folders):
+    return open_desk(spark, folders["messy"], encrypted=True)
+
+
 @pytest.fixture(scope="module")
-def stored_lists(spark, folders):
+def stored_lists(desk):
     def dates_of(model):
         if model in (catalog.trace_ip_device, catalog.shared_device_accounts):
             return WATCHLIST_DATES
         return REPORT_DAY if model.per_day or model.watchlist or model.cumulative else RUN_DATES
 
-    desk, stored = open_desk(spark, folders["messy"], encrypted=True), {}
+    stored = {}
     for days in (RUN_DATES, WATCHLIST_DATES, REPORT_DAY):
         stored |= desk.run([model for model in LISTS.values() if dates_of(model) == days], days)
-    return stored | {catalog.net_ledger: desk.table(catalog.net_ledger).read()}
+    return stored | {catalog.net_ledger: desk.read(catalog.net_ledger, ALL_DAYS)}
 
 
 @pytest.mark.parametrize("name", LISTS)
 def test_stored_list_meets_its_specification(stored_lists, folders, name):
     expected = run_sql(folders["messy"], specification(name))
     assert bag(stored_lists[LISTS[name]], *expected.column_names) == bag(expected)
+
+
+def test_no_stored_list_holds_a_plain_identifier(desk, stored_lists):
+    assert plain_identifiers(desk.warehouse.root.path) == set()

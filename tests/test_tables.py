@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.periods import DateRange
 from ledgerwatch.session import side_by_side
+from ledgerwatch.sinks.tables import Warehouse
 from ledgerwatch.storage import materialize, scratch_folder, scratch_scope
 from tests.support import day, files_under, rows_of
 
@@ -70,15 +71,17 @@ def test_only_the_named_partitions_are_replaced_whatever_their_names(warehouse,
     assert rows_of(table.read(), "key", "value") == [("007", 2), ("kept", 1)]
 
 
-def test_retention_empties_whole_old_months_without_rewriting_the_rest(warehouse, dated):
+def test_purging_leaves_no_expired_row_in_any_file_and_rewrites_nothing(spark, dated):
+    warehouse = Warehouse.scratch(spark)
     table = warehouse.table("long")
     table.write_batch(
         dated((-60, "december", 1), (-20, "january", 1), (-19, "february", 1)), DateRange(day(-60), day())
     )
     february = files_under(table.folder(day(-19)).path)
     for _ in range(2):
-        table.apply_retention(date(2028, 1, 1), years=2)
-    assert rows_of(table.read(), "key") == [("february",)]
+        for expired in warehouse.existing_table("long").apply_retention(date(2028, 1, 1), years=2):
+            expired.discard()
+    assert rows_of(spark.read.parquet(table.location.path), "key") == [("february",)]
     assert files_under(table.location.path) == february
 
 
@@ -87,6 +90,8 @@ def test_retention_hides_an_earlier_runs_months_and_names_their_folders(table, w
     assert reopened.apply_retention(date(2028, 1, 31)) == []
     assert reopened.apply_retention(date(2028, 2, 1)) == [table.folder(on) for on in THREE_DAYS]
     assert warehouse.table("list").read().isEmpty()
+    with pytest.raises(PermissionError):
+        table.folder(day()).discard()
     assert files_under(table.location.path) == files
 
 
@@ -98,10 +103,10 @@ def test_a_folder_with_other_data_is_never_overwritten(warehouse, dated):
 
 def test_progress_remembers_the_latest_word_on_each_date(warehouse):
     progress, week = warehouse.table("list").progress, DateRange(day(-6), day())
-    assert progress.unfinished([day(-6), day()]) == [week]
+    assert progress.unfinished([day(-6), day()]) == {day(-6), day()}
     progress.finish(DateRange(day(-5), day(-1)))
     progress.reopen(DateRange.day(day(-3)))
-    assert warehouse.table("list").progress.unfinished(week) == [DateRange.day(day(on)) for on in (-6, -3, 0)]
+    assert warehouse.table("list").progress.unfinished(week) == {day(-6), day(-3), day()}
 
 
 def test_scratch_copies_go_to_the_shared_checkpoint_folder(spark):
