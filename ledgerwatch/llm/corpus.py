@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import tune
-from ledgerwatch.storage import Location
+from ledgerwatch.storage import Location, materialize
 
 BROADCAST_IDS = 1_000_000
 _ROW_GROUP_MB = 128
@@ -60,8 +60,17 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """A stored sample of at most ``limit`` narrow rows, chosen by their hash.
+
+    The rows are thinned first, so that the task that makes the final cut gets only a few times ``limit``.
+    """
+    rank, stride = F.xxhash64(*rows.columns), max(rows.count() // (2 * limit), 1)
+    return materialize(rows.where(rank % stride == 0).orderBy(rank, *rows.columns).limit(limit), "sample")
+
+
 def labelled_sample(labels: DataFrame, label_column: str, docs: DataFrame, limit: int) -> DataFrame:
-    """``doc_id`` and ``label`` (0 or 1) for at most ``limit`` of the documents, chosen by a hash of the id.
+    """``doc_id`` and ``label`` (0 or 1) for at most ``limit`` of the documents.
 
     Null labels, other values and documents whose labels contradict each other teach nothing.
     """
@@ -72,5 +81,4 @@ def labelled_sample(labels: DataFrame, label_column: str, docs: DataFrame, limit
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
-    return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("doc_id", "label")
+    return bounded_sample(agreed.drop("highest").join(docs.select("doc_id"), "doc_id", "left_semi"), limit)

@@ -21,7 +21,7 @@ from ledgerwatch.storage import materialize
 _KEY_BYTES = 32
 _SLOTS = 4
 _MAX_KICKS = 200
-_DIGESTS_PER_SHARD = 50_000
+_DIGESTS_PER_SHARD = 100_000
 _ROWS_AT_ONCE = 200_000
 _SHARDS = "shard int, state binary"
 
@@ -156,7 +156,7 @@ class DigestIndex:
         tallies = map_batches(digests.select("digest").dropna(), _tallies, "digest binary, copies long")
         sent = tallies.withColumn("shard", F.expr(f"int(pmod(xxhash64(digest), {self.shards}))"))
         rows = self.table.unionByName(sent, allowMissingColumns=True)
-        return rows.repartition("shard").sortWithinPartitions("shard", "digest")
+        return rows.repartition(self.shards, "shard").sortWithinPartitions("shard", "digest")
 
     def _changed(self, digests: DataFrame, sign: int) -> DigestIndex:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

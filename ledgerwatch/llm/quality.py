@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.corpus import as_documents, join_ids, labelled_sample
+from ledgerwatch.llm.corpus import as_documents, bounded_sample, join_ids, labelled_sample
 from ledgerwatch.llm.logistic import fit_logistic
 from ledgerwatch.llm.tasks import Columns, flat_bytes, map_texts
 from ledgerwatch.llm.words import Words
@@ -94,8 +94,7 @@ def fit_ranker(features: DataFrame, pairs: DataFrame, max_pairs: int = 100_000,
     Pairs that name an unknown document are skipped; repeated and contradictory pairs each count. Without
     any pair, all documents are equally strong.
     """
-    sample = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
-    sample = materialize(sample, "pairs")
+    sample = bounded_sample(pairs.select("winner", "loser"), max_pairs)
     named = sample.selectExpr("explode(array(winner, loser)) AS doc_id")
     known = join_ids(features, named, "left_semi").toArrow().sort_by("doc_id")
     sides = sample.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
@@ -151,7 +150,7 @@ def score_quality(
     without labels all pass.
     """
     features = text_features(docs)
-    examples = materialize(labelled_sample(labels, label_column, features, max_examples), "examples")
+    examples = labelled_sample(labels, label_column, features, max_examples)
     ranker = fit_ranker(features, preference_pairs(examples))
     strengths = features.select("doc_id", ranker.strength().alias("strength"))
     if reject_share is None:

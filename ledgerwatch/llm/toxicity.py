@@ -61,6 +61,9 @@ class ToxicityModel:
     lexicon: Lexicon
     coefficients: np.ndarray
 
+    def chances(self, restored: pa.Array) -> np.ndarray:
+        return sigmoid(self.lexicon.evidence(restored) @ self.coefficients)
+
 
 def _restored(examples: DataFrame, characters: list[np.ndarray]) -> DataFrame:
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -81,7 +84,8 @@ def _independent(examples: DataFrame) -> DataFrame:
         "struct(doc_id, size(sketch) AS size) AS holder", "label", "explode_outer(sketch) AS shingle"
     )
     firsts = summarize(marks, ["label", "shingle"], holder="min(holder)").groupBy("holder").count()
-    return join_ids(examples, materialize(firsts.where("2 * count > holder.size").select("holder.doc_id"), "ids"), "inner")
+    kept = firsts.where("2 * count > holder.size").select("holder.doc_id")
+    return join_ids(examples, materialize(kept, "independent"), "inner")
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -102,7 +106,8 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     counts = map_batches(examples, _term_counts, ", ".join(["term string", *(f"{name} long" for name in names)]))
     counts = materialize(summarize(counts, ["term"], **{name: f"sum({name})" for name in names}), "terms")
     share = examples.agg(F.avg("label")).first()[0]
-    tried, toxic_uses, clean_uses = counts.selectExpr("count_if(toxic > 1)", "sum(toxic_uses)", "sum(clean_uses)").first()
+    totals = counts.selectExpr("count_if(toxic > 1)", "sum(toxic_uses)", "sum(clean_uses)")
+    tried, toxic_uses, clean_uses = totals.first()
     if not tried or not clean_uses:
         return Lexicon(pa.array([], pa.string()), np.zeros(0))
     purity = "toxic / (toxic + clean)"
@@ -140,7 +145,7 @@ def train_toxicity_model(
     with scratch_scope(docs.sparkSession):
         docs = as_documents(docs)
         characters = character_model(count_characters(docs))
-        sample = materialize(labelled_sample(labels, label_column, docs, max_examples), "sample")
+        sample = labelled_sample(labels, label_column, docs, max_examples)
         examples = _independent(_restored(join_ids(docs, sample, "inner"), characters))
         lexicon = _learn_lexicon(examples, max_terms)
         return ToxicityModel(characters, lexicon, _calibrate(examples, lexicon))
@@ -158,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.7) -
         decoder = Decoder(shared.value.characters)
         for batch in pieces(batches):
             restored = decoder.restore(batch["text"])
-            yield batch["doc_id"], restored, sigmoid(shared.value.lexicon.evidence(restored) @ shared.value.coefficients)
+            yield batch["doc_id"], restored, shared.value.chances(restored)
 
     scores = map_batches(as_documents(docs), score, "doc_id long, restored string, score double")
     return scores.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))

@@ -35,7 +35,7 @@ def test_the_index_keeps_live_digests_across_changes(spark):
     def rows(values):
         return spark.createDataFrame([(None,), *((digest(value),) for value in values)], "digest binary").coalesce(2)
 
-    first = DigestIndex.empty(spark, expected_digests=200_000).insert(rows([*range(500), 1, 1]))
+    first = DigestIndex.empty(spark, expected_digests=400_000).insert(rows([*range(500), 1, 1]))
     second = first.delete(rows([0, 1, "never inserted"]))
     assert dict(second.lookup(rows([0, 1, 2, 2, "absent"])).collect()) == {digest(1): 2, digest(2): 1}
     assert (first.shards, first.live().count(), second.live().count()) == (4, 500, 499)
