@@ -47,7 +47,7 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
         path.write_bytes(file["content"])
         os.utime(path, (0, 1_000_000))
         assert "loaded" in run(f"load 2026-03-01 --feed ledger --drop-folder {tmp_path / 'drop'}")
-        assert f"|2026-03-01|{alert_count} " in run("morning 2026-03-01 --rerun --model pass_through")
+        assert f"|2026-03-01|{alert_count} " in run("morning 2026-03-01 --model pass_through")
 
     alerts = (tmp_path / "warehouse/exports/pass_through/pass_through_EXPORT_20260302.csv").read_text()
     assert alerts.splitlines()[1] == "2026-03-01,000000000042,0,2,95000,2,95000,95000,1.0,"
@@ -64,7 +64,8 @@ def test_a_delivered_archive_becomes_an_exported_alert(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line", ["monthly", "sync-notices 2026-03-01", "backfill 2026-02-28 --until 2026-03-01 --model small_in_out"]
+    "line",
+    ["monthly", "process", "sync-notices 2026-03-01", "backfill 2026-02-28 --until 2026-03-01 --model small_in_out"],
 )
 def test_commands_cope_with_empty_feeds(run, line):
     assert "table_date" in run(line)
@@ -80,6 +81,17 @@ def test_a_stream_takes_up_where_its_last_run_stopped(run, spark, tmp_path):
     assert rows_of(pairs, "in_amt", "atm_amt") == [(5000, 4000)]
 
 
+def test_a_long_report_is_shown_and_stored_whole(run, tmp_path):
+    assert run("catch-up 2026-02-28 --until 2027-12-31 --model micro_reversals").count("micro_reversals") == 672
+    (stored,) = files_under(tmp_path / "warehouse/reports")
+    assert stored.read_text().count("micro_reversals") == 672
+
+
+def test_a_plain_file_can_be_tried_against_its_layout(run, tmp_path):
+    (tmp_path / "postings.txt").write_bytes(b"\n".join([posting_line(), posting_line(), b"too short"]))
+    assert "|accepted|2    |\n|layout  |1    |" in run(f"check-layout ledger {tmp_path / 'postings.txt'}")
+
+
 def test_an_empty_drop_folder_has_nothing_new(run):
     assert "ledger" not in run("poll")
 
