@@ -141,8 +141,8 @@ def pack_documents(
             yield from _columns((window for piece in documents for window in packer.add(piece)), sequence_ids)
         yield from _columns(packer.finish(), sequence_ids or count())
 
-    streams = as_documents(docs).withColumn("stream", F.spark_partition_id()).sortWithinPartitions("doc_id")
-    return map_batches(streams, pack, _PIECES)
+    streams = as_documents(docs).withColumns({"text": F.make_valid_utf8("text"), "stream": F.spark_partition_id()})
+    return map_batches(streams.sortWithinPartitions("doc_id"), pack, _PIECES)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

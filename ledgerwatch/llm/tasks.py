@@ -72,7 +72,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 
 
 def text_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def text_strings(texts: pa.Array) -> list[str]:

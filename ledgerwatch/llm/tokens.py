@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import os
-import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerwatch.llm.tasks import cut_bytes, flat_bytes, text_bytes
+from ledgerwatch.llm.tasks import bounds_of, cut_bytes, flat_bytes, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 100 << 20
-_ENTRY_BYTES = 110
-_WORDS_PER_CALL = 2000
+_ENTRY_BYTES = 95
+_WORDS_PER_TEXT = 100
 
 
 def default_tokenizer_file() -> str:
@@ -46,43 +47,66 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
         )
+        # In a byte-level vocabulary, each character of a token stands for one byte. Added tokens are plain text.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {tokenizer.token_to_id(token.content): len(token.content.encode()) for token in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between the texts."""
+        """The ids of all texts, which must be valid UTF-8, end to end, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            gaps = np.flatnonzero(_is_gap(data))
+            is_cut[gaps[_ends_visibly(data, gaps)]] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(text_bytes(words.dictionary)), pa.large_binary())
-        ids, word_bounds = flat_bytes(packed.take(words.indices))
+        ids, word_bounds = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[cuts.searchsorted(bounds)] // ID_TYPE.itemsize
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Words are remembered up to a fixed size, and then all forgotten."""
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            strings = [word.decode(errors="replace") for word in some]
-            for word, encoding in zip(some, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                known[word] = packed = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                self._known_bytes += _ENTRY_BYTES + len(word) + len(packed)
-        return [known[word] for word in words]
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow visible ASCII, or a two-byte character from U+00C0 on."""
-    places = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last, lead = data[places - 1], data[places - 2]
-    return places[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80)]
+        packed = pa.array(list(map(self._known.get, text_bytes(words))), pa.large_binary())
+        new = words.filter(packed.is_null())
+        data, bounds = flat_bytes(new)
+        joinable = self._by_word & _is_gap(data[bounds[:-1]]) & _ends_visibly(data, bounds[1:])
+        learned = np.empty(len(new), object)
+        learned[joinable] = self._tokenized_together(new.filter(joinable))
+        learned[~joinable] = [self._tokenized([word]).tobytes() for word in text_bytes(new.filter(~joinable))]
+        self._known.update(zip(text_bytes(new), learned.tolist()))
+        additions = pa.array(learned, pa.large_binary())
+        self._known_bytes += _ENTRY_BYTES * len(new) + new.nbytes + additions.nbytes
+        return pc.replace_with_mask(packed, packed.is_null(), additions)
+
+    def _tokenized_together(self, words: pa.Array) -> list[bytes]:
+        """Tokenise words that can follow one another in few calls, and part their ids by the bytes that those spell."""
+        data, bounds = flat_bytes(words)
+        ids = self._tokenized([run.tobytes() for run in np.split(data, bounds[::_WORDS_PER_TEXT])])
+        id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds) * ID_TYPE.itemsize
+        return text_bytes(cut_bytes(ids.view(np.uint8), id_bounds))
+
+    def _tokenized(self, texts: list[bytes]) -> np.ndarray:
+        ids = array("I")
+        for text in texts:
+            ids.fromlist(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
+        return np.array(ids, ID_TYPE)
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data == 0x0A)
+
+
+def _ends_visibly(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is visible ASCII, or has two bytes and lies from U+00C0 on."""
+    last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80)
 
 
 @lru_cache(maxsize=1)

@@ -6,10 +6,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from ledgerwatch.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
-from ledgerwatch.llm.tokens import ID_TYPE, default_tokenizer_file, encoder_for
+from ledgerwatch.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file, encoder_for
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*"a1é漢 \n\t'.\u00a0\u0085\u3000🙂", "'s", "  ", "word", "<|endoftext|>"]
@@ -32,6 +32,13 @@ def test_word_by_word_encoding_gives_the_ids_of_whole_texts(tokenizer, encoder,
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_tokenizer_that_is_not_plainly_byte_level_gets_whole_texts(tokenizer):
+    stripping = Tokenizer.from_str(tokenizer.to_str())
+    stripping.normalizer = normalizers.Strip()
+    ids, _ = Encoder(stripping.to_str()).encode(pa.array([" two words ", ""]))
+    assert ids.tolist() == tokenizer.encode("two words").ids
+
+
 def test_every_placement_minimises_the_sum_of_squared_level_counts():
     packer, rng = SumOfSquaresPacker(capacity=12, max_open=1000), random.Random(1)
 
