@@ -223,4 +223,5 @@ def render_pages(pages: DataFrame, id_column: str = "page_id", html_column: str
     def render_batch(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], *zip(*map(render, text_strings(batch["text"])))
 
-    return map_texts(as_documents(pages, id_column, html_column), render_batch, "page_id long, title string, text string")
+    sources = as_documents(pages, id_column, html_column)
+    return map_texts(sources, render_batch, "page_id long, title string, text string")

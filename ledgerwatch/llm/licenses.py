@@ -93,8 +93,9 @@ def _verified(candidates: DataFrame, slack: int) -> DataFrame:
     """Keep the candidates with every key phrase near its place, and weigh the template words that are near theirs."""
 
     def near(offset: str, length: str) -> str:
-        first = f"greatest(least(start, {slack}) + {offset} - {slack}, 0)"
-        return f"slice(context, {first} + 1, greatest(least(start, {slack}) + {offset} + {length} + {slack} - {first}, 0))"
+        place = f"least(start, {slack}) + {offset}"
+        first = f"greatest({place} - {slack}, 0)"
+        return f"slice(context, {first} + 1, greatest({place} + {length} + {slack} - {first}, 0))"
 
     def spaced(terms: str) -> str:
         return f"concat(' ', array_join({terms}, ' '), ' ')"

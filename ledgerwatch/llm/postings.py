@@ -79,8 +79,8 @@ class _SegmentSearch:
     """All phrases of a block against one segment. Its lists are laid end to end as sorted (list, position) keys."""
 
     def __init__(self, entries: pa.Table, phrases: _Phrases, slop: int) -> None:
-        documents = entries.filter(pc.is_null(entries["term"])).sort_by([("first", "ascending"), ("n_words", "ascending")])
-        self._doc_ids, self._firsts, self._sizes = (documents[name].to_numpy() for name in ("doc_id", "first", "n_words"))
+        docs = entries.filter(pc.is_null(entries["term"])).sort_by([("first", "ascending"), ("n_words", "ascending")])
+        self._doc_ids, self._firsts, self._sizes = (docs[name].to_numpy() for name in ("doc_id", "first", "n_words"))
         postings = entries.filter(pc.is_valid(entries["term"]))
         data, bounds = flat_bytes(postings["positions"].combine_chunks())
         self._bounds = np.append(bounds, bounds[-1]) // _POSITION.itemsize

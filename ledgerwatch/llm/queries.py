@@ -34,7 +34,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     packed = pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file(), capacity=2048)
-    return packed.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -49,4 +50,4 @@ def documents(spark, texts):
 def by_id(result, *columns):
     rows = result.toArrow().to_pylist()
     assert len({row["doc_id"] for row in rows}) == len(rows)
-    return {row["doc_id"]: tuple(row[name] for name in columns) if len(columns) > 1 else row[columns[0]] for row in rows}
+    return {row["doc_id"]: itemgetter(*columns)(row) for row in rows}

@@ -27,7 +27,8 @@ def test_phrase_and_proximity_matches_are_those_of_a_scan(spark, slop):
 def test_hit_words_and_items_are_exact(spark):
     item = " ".join(f"Item{number}" for number in range(20))
     words = item.upper().split()
-    items = [(10, item), (10, item), (9, " ".join(words[:13])), (2, "Short, one"), (3, None), (4, "?!"), (None, "nameless")]
+    items = [(10, item), (10, item), (9, " ".join(words[:13])), (2, "Short, one")]
+    items += [(3, None), (4, "?!"), (None, "nameless")]
     texts = {
         0: f"{prose(0, 247)} {'--'.join(words[:13])}",
         1: f"{prose(1, 248)} {' '.join(words[:13])}",
@@ -44,5 +45,6 @@ def test_hit_words_and_items_are_exact(spark):
 
 
 def test_an_empty_side_hits_nothing(spark):
-    assert by_id(find_contamination(documents(spark, {1: "a b", 2: None}), benchmark(spark, [])), "n_hit") == {1: 0, 2: 0}
+    found = find_contamination(documents(spark, {1: "a b", 2: None}), benchmark(spark, []))
+    assert by_id(found, "n_hit") == {1: 0, 2: 0}
     assert find_contamination(documents(spark, {}), benchmark(spark, [(1, "a b")])).isEmpty()

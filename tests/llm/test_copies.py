@@ -51,7 +51,8 @@ def test_only_identical_texts_are_copies_and_the_largest_id_stays(spark):
 
 
 def test_texts_whose_digests_collide_are_not_merged(spark, monkeypatch):
-    monkeypatch.setattr(copies, "text_digests", lambda docs: docs.selectExpr("doc_id", "unhex(sha2('', 256)) AS digest"))
+    colliding = "unhex(sha2('', 256)) AS digest"
+    monkeypatch.setattr(copies, "text_digests", lambda docs: docs.selectExpr("doc_id", colliding))
     assert by_id(copies.exact_copy_groups(documents(spark, {1: "a", 2: "b", 3: "a"})), "keep_id") == {1: 3, 2: 2, 3: 3}
 
 

@@ -12,11 +12,15 @@ from tests.llm.corpora import documents
 from tests.support import rows_of
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One \n <b>bo</b>ld <p>Two<br>lines<div>a</div><div>b</div>": "Title\n\nOne bold\n\nTwo\nlines\n\na\nb",
+    "<h1>Title</h1><p>One \n <b>bo</b>ld <p>Two<br>lines<div>a</div><div>b</div>": (
+        "Title\n\nOne bold\n\nTwo\nlines\n\na\nb"
+    ),
     "a<br><br>b<hr>c</p>d": "a\n\nb\n\nc\n\nd",
     "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li><li>e</ul>f": "* a\n  9. b\n     c\n  10. d\n* e\n\nf",
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
-    "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said<p>twice</blockquote>": "term\n    sense\nnext\n\n    said\n\n    twice",
+    "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said<p>twice</blockquote>": (
+        "term\n    sense\nnext\n\n    said\n\n    twice"
+    ),
     "x<pre>\n  if a:\n\n    <i>b</i>\n</pre>y": "x\n\n  if a:\n\n    b\n\ny",
     "1 < 2 &amp;&nbsp;&copy &#x41;&#66; &nosuch; <a title='>'>ok</A>": "1 < 2 & © AB &nosuch; ok",
     "<span style='display:block'>a</span>b<div style='display: inline'>c</div>": "a\nbc",
@@ -66,7 +70,8 @@ def test_very_deep_pages_keep_their_text(opening):
 def test_odd_rows_have_defined_results(spark):
     pages = documents(spark, {1: "<title> A\n&amp; B </title>x", 2: None, 3: "", 4: "<p>word" * 50_000})
     rendered = render_pages(pages.withColumnRenamed("row", "title"), "doc_id", "text")
-    assert rows_of(rendered) == [(1, "A & B", "x"), (2, None, ""), (3, None, ""), (4, None, "\n\n".join(["word"] * 50_000))]
+    long = "\n\n".join(["word"] * 50_000)
+    assert rows_of(rendered) == [(1, "A & B", "x"), (2, None, ""), (3, None, ""), (4, None, long)]
     assert render_pages(documents(spark, {}), "doc_id", "text").isEmpty()
 
 
@@ -77,4 +82,5 @@ def test_the_sample_pages_keep_every_visible_character_in_order(spark, sample_di
     markup = r"(?s)<head>.*?</head>|<!--.*?-->|<[^>]*>"
     pages = rows_of(pq.read_table(f"{sample_dir}/pages.parquet"), "page_id", "html")
     rendered = rows_of(page_texts(spark, sample_dir), "page_id", "text")
-    assert [squeezed(text) for _, text in rendered] == [squeezed(html.unescape(re.sub(markup, "", page))) for _, page in pages]
+    expected = [squeezed(html.unescape(re.sub(markup, "", page))) for _, page in pages]
+    assert [squeezed(text) for _, text in rendered] == expected

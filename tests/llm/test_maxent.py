@@ -59,5 +59,6 @@ def test_the_probabilities_of_all_next_words_sum_to_one(model, context):
 
 def test_a_model_of_no_documents_knows_nothing(spark):
     model = train_language_model(documents(spark, {}), SMALL)
-    assert by_id(score_texts(documents(spark, {1: "two words"}), model), "n_tokens", "n_known", "score") == {1: (3, 0, 0)}
+    scores = score_texts(documents(spark, {1: "two words"}), model)
+    assert by_id(scores, "n_tokens", "n_known", "score") == {1: (3, 0, 0)}
     assert score_texts(documents(spark, {}), model).isEmpty()

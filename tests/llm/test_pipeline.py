@@ -14,8 +14,8 @@ TOXIC = range(0, 100, 5)
 def texts():
     # The insult is made up for the test.
     texts = {doc_id: prose(doc_id, 80) + " idiot" * (doc_id in TOXIC) for doc_id in range(100)}
-    planted = {200: f"{prose(200, 40)} 1d10t", 201: texts[1], 202: edited(texts[2], 1, 1), 203: f"{prose(203, 90)} {ITEM}"}
-    return texts | planted | {204: prose(204, 20_000)} | ODD_TEXTS
+    planted = {200: f"{prose(200, 40)} 1d10t", 201: texts[1], 202: edited(texts[2], 1, 1)}
+    return texts | planted | {203: f"{prose(203, 90)} {ITEM}", 204: prose(204, 20_000)} | ODD_TEXTS
 
 
 @pytest.fixture
