@@ -18,7 +18,7 @@ from ledgerwatch.plans.model import (
     looking_back,
     so_far,
 )
-from ledgerwatch.prepare import balances, flows, logins, netting, profiles, warnings
+from ledgerwatch.prepare import balances, logins, netting, profiles, warnings
 from ledgerwatch.rules import midnight, pairs, probing, releases, same_day, virtual_accounts, withdrawals
 
 MODELS: dict[str, Model] = {}

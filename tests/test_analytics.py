@@ -61,7 +61,8 @@ def test_reconciliation_pairs_copies_one_to_one(feeds_of):
 def test_the_format_audit_tells_missing_from_malformed(feeds_of):
     numbers = ["1" * 12, f" {'1' * 12} ", "1" * 11, "1" * 13, "1" * 12 + "\n", "１" * 12, " ", None]
     ledger = feeds_of(ledger=[posting(number, "90000", "A403", 1) for number in numbers])["ledger"]
-    assert rows_of(quality.format_audit(ledger, quality.IDENTIFIER_FORMATS["ledger"])) == [("act_no", day(), 8, 2, 4, 2)]
+    audit = quality.format_audit(ledger, quality.IDENTIFIER_FORMATS["ledger"])
+    assert rows_of(audit) == [("act_no", day(), 8, 2, 4, 2)]
 
 
 def test_a_posting_gets_the_owner_of_its_own_date(spark, feeds_of):
@@ -101,8 +102,8 @@ def test_feed_checks_see_gaps_delays_copies_and_broken_balances(feeds_of):
 
 def test_a_near_miss_fails_exactly_one_limit(feeds_of):
     two_misses = [*drained_day("two", closing=1001), posting("two", "080000", "A401", -20000)]
-    ledger = feeds_of(ledger=[*drained_day("hit", closing=1000), *drained_day("one", closing=1001), *two_misses])["ledger"]
-    misses = tuning.near_misses(account_day_flows(with_posting_time(ledger)), TODAY)
+    feeds = feeds_of(ledger=[*drained_day("hit", closing=1000), *drained_day("one", closing=1001), *two_misses])
+    misses = tuning.near_misses(account_day_flows(with_posting_time(feeds["ledger"])), TODAY)
     assert rows_of(misses) == [(day(), "one", 1, "closing", 1001)]
 
 
@@ -145,7 +146,7 @@ def test_a_branchs_recent_warnings_reach_back_thirty_days(feeds_of):
 
 def test_first_hop_links_are_distinct_and_thirty_batches_old_at_most(feeds_of):
     moves = [("A", -1, 0, 1), ("A", -1, 0, 1), ("A", 1, -30, 1), ("A", 1, -31, 2), ("unflagged", 1, 0, 3)]
-    ledger = [posting(own, "90000", "A401", amount, on=on, own_trans_acct=f"{to:012d}") for own, amount, on, to in moves]
+    ledger = [posting(own, "90000", "A401", sign, on=on, own_trans_acct=f"{to:012d}") for own, sign, on, to in moves]
     feeds = feeds_of(ledger=ledger, warning_flags=[warning("A")])
     links = first_hop_links(feeds["ledger"], warning_status(feeds["warning_flags"]), day())
     assert rows_of(links) == [(f"{1:012d}", "->", "A", "B"), (f"{1:012d}", "<-", "A", "B")]
