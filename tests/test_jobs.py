@@ -61,7 +61,7 @@ def test_a_corrected_batch_withdraws_the_alert_and_its_export(desk_with):
 
 
 def test_the_morning_does_not_repeat_what_went_out_after_the_last_morning(desk_with):
-    jobs.run_morning(desk_with(), day(-1), [catalog.pass_through, catalog.pass_through_early])
+    jobs.run_morning(desk_with(), day(-1), [catalog.pass_through, catalog.pass_through_early], await_batch=False)
     evening = drained_day("sent", on=-1)
     alerts = jobs.run_evening(desk_with(early_ledger=evening), TODAY.shift(-1))
     assert rows_of(alerts) == [("pass_through_early", day(-1), "sent", "earlyjob")]
