@@ -23,6 +23,7 @@ Columns = Sequence
 
 PIECE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: set[str] = set()
 _shipping = threading.Lock()
 
@@ -46,14 +47,21 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply a function to the batches of each partition. It yields columns, in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    """Apply a function to the batches of each partition. It yields columns, in the order of ``schema``.
+
+    Batches are held outside the heap on both sides, and workers outlive their tasks. So batches are kept
+    small unless the user has set their size, and Arrow's idle memory is returned after each.
+    """
+    ship_package(spark := rows.sparkSession)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * PIECE_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

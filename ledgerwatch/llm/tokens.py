@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +17,7 @@ from ledgerwatch.llm.tasks import bounds_of, cut_bytes, flat_bytes, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 100 << 20
-_ENTRY_BYTES = 95
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_TEXT = 100
 
 
@@ -53,8 +53,7 @@ class Encoder:
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         sizes |= {tokenizer.token_to_id(token.content): len(token.content.encode()) for token in added}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _entries([], [])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, end to end, and the bounds between the texts."""
@@ -70,27 +69,26 @@ class Encoder:
         return ids.view(ID_TYPE), word_bounds[cuts.searchsorted(bounds)] // ID_TYPE.itemsize
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. Words are remembered up to a fixed size, and then all forgotten."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        packed = pa.array(list(map(self._known.get, text_bytes(words))), pa.large_binary())
-        new = words.filter(packed.is_null())
-        data, bounds = flat_bytes(new)
+        """The ids of each word as bytes. Once the remembered words fill their room, only the present ones stay."""
+        found = pc.index_in(self._known["word"], words)
+        recalled, is_new = self._known.filter(found.is_valid()), np.ones(len(words), bool)
+        is_new[found := found.drop_null().to_numpy()] = False
+        data, bounds = flat_bytes(words)
         joinable = self._by_word & _is_gap(data[bounds[:-1]]) & _ends_visibly(data, bounds[1:])
-        learned = np.empty(len(new), object)
-        learned[joinable] = self._tokenized_together(new.filter(joinable))
-        learned[~joinable] = [self._tokenized([word]).tobytes() for word in text_bytes(new.filter(~joinable))]
-        self._known.update(zip(text_bytes(new), learned.tolist()))
-        additions = pa.array(learned, pa.large_binary())
-        self._known_bytes += _ENTRY_BYTES * len(new) + new.nbytes + additions.nbytes
-        return pc.replace_with_mask(packed, packed.is_null(), additions)
-
-    def _tokenized_together(self, words: pa.Array) -> list[bytes]:
+        together, alone = np.flatnonzero(is_new & joinable), np.flatnonzero(is_new & ~joinable)
+        singly = [self._tokenized([word]).tobytes() for word in text_bytes(words.take(alone))]
+        learned = [_entries(words.take(together), self._tokenized_together(words.take(together)))]
+        learned.append(_entries(words.take(alone), singly))
+        self._known = pa.concat_tables([recalled if self._known.nbytes > _REMEMBERED_BYTES else self._known, *learned])
+        ids = pa.concat_tables([recalled, *learned])["ids"].combine_chunks()
+        return ids.take(np.concatenate((found, together, alone)).argsort())
+
+    def _tokenized_together(self, words: pa.Array) -> pa.Array:
         """Tokenise words that can follow one another in few calls, and part their ids by the bytes that those spell."""
         data, bounds = flat_bytes(words)
         ids = self._tokenized([run.tobytes() for run in np.split(data, bounds[::_WORDS_PER_TEXT])])
         id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds) * ID_TYPE.itemsize
-        return text_bytes(cut_bytes(ids.view(np.uint8), id_bounds))
+        return cut_bytes(ids.view(np.uint8), id_bounds)
 
     def _tokenized(self, texts: list[bytes]) -> np.ndarray:
         ids = array("I")
@@ -99,6 +97,10 @@ class Encoder:
         return np.array(ids, ID_TYPE)
 
 
+def _entries(words: Sequence, ids: Sequence) -> pa.Table:
+    return pa.table({"word": pa.array(words, pa.large_string()), "ids": pa.array(ids, pa.large_binary())})
+
+
 def _is_gap(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data == 0x0A)
 
