@@ -15,9 +15,10 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerwatch.llm.tasks import Columns, flat_bytes, map_batches, pieces, text_strings
+from ledgerwatch.llm.tasks import Columns, cut_bytes, flat_bytes, map_batches, pieces, text_strings
 from ledgerwatch.llm.words import SPACED
 from ledgerwatch.operators.aggregates import summarize
 
@@ -49,6 +50,8 @@ _SUSPICIOUS = re.compile(
     )""",
     re.VERBOSE,
 )
+# A wider test that Arrow can run, which spares the one above nearly all words.
+_DOUBTFUL = r"[\p{Nd}!$*+@|_-]|\.[\pL\pN]| \S \S|[^\x00-\x7F]{3}|" + "|".join(3 * letter for letter in ascii_lowercase)
 
 
 def count_characters(docs: DataFrame) -> np.ndarray:
@@ -142,5 +145,19 @@ class Decoder:
         return match[0] if reading == stretch else reading
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts with their disguised words decoded, in lower case. Everything else stays as it was."""
-        return pa.array([_SUSPICIOUS.sub(self._replacement, text) for text in text_strings(texts)], pa.string())
+        """The texts with their disguised words decoded, in lower case. Everything else stays as it was.
+
+        Texts are cut at the spaces that no disguise can span, so that each distinct chunk is examined once.
+        """
+        data, bounds = flat_bytes(texts)
+        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+        after_word = (_BYTE_SYMBOLS[data[spaces - 2]] < _OTHER_LETTER) & (data[spaces - 1] < 0x80)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        is_cut[spaces[after_word & ~is_cut[spaces - 1]]] = True
+        chunks = cut_bytes(data, cuts := np.flatnonzero(is_cut)).dictionary_encode()
+        doubtful = pc.match_substring_regex(chunks.dictionary, _DOUBTFUL, ignore_case=True)
+        originals = text_strings(chunks.dictionary.filter(doubtful))
+        readings = pa.array([_SUSPICIOUS.sub(self._replacement, chunk) for chunk in originals], pa.large_string())
+        restored, ends = flat_bytes(pc.replace_with_mask(chunks.dictionary, doubtful, readings).take(chunks.indices))
+        return cut_bytes(restored, ends[cuts.searchsorted(bounds)])

@@ -65,6 +65,10 @@ class ToxicityModel:
         return sigmoid(self.lexicon.evidence(restored) @ self.coefficients)
 
 
+def _well_formed(docs: DataFrame) -> DataFrame:
+    return as_documents(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _restored(examples: DataFrame, characters: list[np.ndarray]) -> DataFrame:
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         decoder = Decoder(characters)
@@ -143,7 +147,7 @@ def train_toxicity_model(
     score; without labels, they get one half.
     """
     with scratch_scope(docs.sparkSession):
-        docs = as_documents(docs)
+        docs = _well_formed(docs)
         characters = character_model(count_characters(docs))
         sample = labelled_sample(labels, label_column, docs, max_examples)
         examples = _independent(_restored(join_ids(docs, sample, "inner"), characters))
@@ -165,5 +169,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.7) -
             restored = decoder.restore(batch["text"])
             yield batch["doc_id"], restored, shared.value.chances(restored)
 
-    scores = map_batches(as_documents(docs), score, "doc_id long, restored string, score double")
+    scores = map_batches(_well_formed(docs), score, "doc_id long, restored string, score double")
     return scores.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))

@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
-from ledgerwatch.llm.deobfuscation import Decoder
+from ledgerwatch.llm.deobfuscation import _SUSPICIOUS, Decoder, character_model
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -50,6 +53,18 @@ def test_ordinary_text_is_left_as_it_is(model):
     assert Decoder(model.characters).restore(pa.array(texts)).to_pylist() == texts
 
 
+@pytest.fixture(scope="module")
+def untrained():
+    return Decoder(character_model(np.zeros((28,) * 4)))
+
+
+@given(st.lists(st.text("aaAé漢1$.-,(   \n", max_size=20), min_size=1, max_size=4))
+@example(["a", "1 1 漢"])
+def test_restoring_chunk_by_chunk_misses_nothing_in_the_whole_text(untrained, texts):
+    expected = [_SUSPICIOUS.sub(untrained._replacement, text) for text in texts]
+    assert untrained.restore(pa.array(texts)).to_pylist() == expected
+
+
 def test_disguises_do_not_get_past_the_score_and_clean_texts_do(spark, model):
     toxic = {doc_id: f"{prose(doc_id, 30)} {word} deba" for doc_id, word in enumerate([*DISGUISES, *INSULTS])}
     toxic[50] = prose(1, 20_000) + " idiot" * 400
