@@ -64,11 +64,12 @@ def _sifted(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     than it can spare in all. That is a proof, not an estimate; sets without one go on and are counted in full.
     """
     sets = materialize(shingle_sets(docs, width, share=1.5 * float(1 - threshold)), "sets")
-    distinct = summarize(sets, ["digest"], set_id="min(doc_id)", shingles="first(shingles)")
-    holdings = distinct.selectExpr("set_id", "explode(shingles) AS shingle")
-    holders = summarize(holdings, ["shingle"], set_id="min(set_id)", holders="count(*)")
+    firsts = summarize(sets, ["digest"], set_id="min(doc_id)")
+    members = materialize(join_lookup(sets, firsts, ["digest"]).select("doc_id", "size", "set_id"), "members")
+    distinct = join_ids(sets, members.where("doc_id <> set_id").select("doc_id"), "left_anti")
+    holdings = distinct.selectExpr("doc_id", "explode(shingles) AS shingle")
+    holders = summarize(holdings, ["shingle"], set_id="min(doc_id)", holders="count(*)")
     own = materialize(summarize(holders.where("holders = 1"), ["set_id"], own="count(*)"), "own")
-    members = join_lookup(sets, summarize(sets, ["digest"], set_id="min(doc_id)"), ["digest"])
     return join_lookup(members, own, ["set_id"], "left").selectExpr(
         "doc_id",
         "size",
