@@ -44,10 +44,10 @@ def test_unlabelled_documents_are_judged_like_the_labelled(spark):
     assert scores[500] == scores[1] and scores[-7] == scores[-6]
 
 
-@pytest.mark.parametrize(("marks", "verdict"), [([], 1), ([(1, 0)], 0)])
-def test_without_any_preference_all_documents_are_judged_alike(spark, marks, verdict):
+@pytest.mark.parametrize(("marks", "outcome"), [([], 1), ([(1, 0)], 0)])
+def test_without_any_preference_all_documents_are_judged_alike(spark, marks, outcome):
     scores = score_quality(documents(spark, {1: "some words", 2: None}), labels(spark, marks))
-    assert by_id(scores, "predicted") == {1: verdict, 2: verdict}
+    assert by_id(scores, "predicted") == {1: outcome, 2: outcome}
 
 
 def test_no_documents_give_no_rows(spark):
