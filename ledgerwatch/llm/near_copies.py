@@ -92,14 +92,19 @@ def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix elements through which a set can meet another, with the holder that has least of its own."""
+    """The prefix elements through which a set can meet another, each with its most ``central`` holder.
+
+    That is the one with least of its own and then the commonest rarest shingle: in a family, the original.
+    """
+    prefix = f"slice(shared, 1, int({_spare(threshold)} + 1 - own))"
     entries = sets.selectExpr(
-        "set_id", "size", "own", f"posexplode(slice(shared, 1, int({_spare(threshold)} + 1 - own))) AS (place, element)"
-    ).selectExpr("element", "set_id", "own", f"own + place <= {_spare(2 * threshold / (1 + threshold))} AS in_head")
+        "set_id", "size", "own", "-shiftright(shared[0], 56) AS rarity", f"posexplode({prefix}) AS (place, element)"
+    ).withColumn("in_head", F.expr(f"own + place <= {_spare(2 * threshold / (1 + threshold))}"))
     elements = summarize(
-        entries, ["element"], useful="count(*) > 1 AND bool_or(in_head)", central="min(struct(own, set_id))"
+        entries, ["element"], useful="count(*) > 1 AND bool_or(in_head)", central="min(struct(own, rarity, set_id))"
     )
-    return join_lookup(entries.drop("own"), elements.where("useful").drop("useful"), ["element"])
+    useful = elements.where("useful").drop("useful")
+    return join_lookup(entries.select("element", "set_id", "in_head"), useful, ["element"])
 
 
 def _homes(sets: DataFrame, prefixes: DataFrame, cell_size: int) -> DataFrame:
@@ -141,7 +146,7 @@ def _join_in_tries(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         yield nodes, neighbours
 
     seated = join_lookup(seats, sets, ["set_id"]).repartition(*_CELL)
-    ordered = seated.sortWithinPartitions(*_CELL, F.desc("stored"), "own", "set_id")
+    ordered = seated.sortWithinPartitions(*_CELL, F.desc("stored"), F.expr("set_id <> leader"), "own", "set_id")
     return map_batches(ordered, join, "node long, neighbour long")
 
 
