@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ BRANCHES = 16
 _LONGEST_FREQUENT_WORD = 64
 _IMPOSSIBLE = -1e4
 _MINIBATCH = 4096
+_LARGEST_LOGIT = 80
+_ONES = np.ones(BRANCHES, np.float32)
 _BLOCK_SLOTS = 1024
 
 
@@ -43,15 +46,16 @@ class Settings:
     """``features`` lists, for each kind, how far back its words stand: bigram, trigram and two skips by default.
 
     Each kind has ``2 ** hash_bits`` slots, and the class tree has ``depth`` levels. At most ``frequent_words``
-    words are broadcast. Training is one pass over all texts in ``rounds`` slices, with about
-    ``tokens_per_task`` tokens for a task. A slot seen ``n`` times steps by ``1 / (damping + curvature * n)``.
+    words are broadcast. Training is one pass over all texts, in ``slices`` between which the tasks merge their
+    weights; each task gets about ``tokens_per_task``. A slot seen ``n`` times steps by
+    ``1 / (damping + curvature * n)``.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 16
     depth: int = 2
     frequent_words: int = 1 << 18
-    rounds: int = 3
+    slices: int = 3
     tokens_per_task: int = 4_000_000
     damping: float = 10.0
     curvature: float = 0.1
@@ -69,7 +73,7 @@ def _tokens(texts: pa.Array) -> Words:
 class Classes:
     """The frequent ``words``; ``counts`` and ``leaves`` have one more entry, which stands for all other words.
 
-    ``priors[level][branch, node]`` is the logarithm of a branch's share in the mass of its node.
+    ``priors[level][node, branch]`` is the logarithm of a branch's share in the mass of its node.
     """
 
     words: pa.Array
@@ -89,9 +93,9 @@ class Classes:
         leaves = np.append(np.searchsorted(starts, np.arange(len(counts)), "right") - 1, size - 1)
         mass, priors = np.bincount(leaves, np.append(counts + 1, total_mass - masses[-1]), size), []
         for _ in range(depth):
-            branches = mass.reshape(-1, BRANCHES).T
-            mass = branches.sum(0)
-            shares = branches / np.maximum(mass, 1)
+            branches = mass.reshape(-1, BRANCHES)
+            mass = branches.sum(1)
+            shares = branches / np.maximum(mass, 1)[:, None]
             priors.append(np.log(shares, out=np.full(shares.shape, _IMPOSSIBLE), where=shares > 0).astype(np.float32))
         words = frequent["word"].combine_chunks().cast(pa.large_string())
         return cls(words, np.append(counts, 0), leaves, priors[::-1])
@@ -101,9 +105,26 @@ class Classes:
         return pc.index_in(tokens.vocabulary, self.words).fill_null(len(self.words)).to_numpy()[tokens.codes]
 
 
+class _Branching(NamedTuple):
+    """One level of the class tree for the minibatch from ``start`` on. ``right`` indexes the flattened ``odds``."""
+
+    start: int
+    slots: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    right: np.ndarray
+    right_prior: np.ndarray
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add values to rows that may repeat. ``np.add.at`` is fast in one dimension only, so two columns go at a time."""
+    for column, additions in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(column, rows, additions)
+
+
 @dataclass(frozen=True)
 class Predictor:
-    """``weights[branch, slot]``, and how often training has ``seen`` each slot."""
+    """``weights[slot, branch]``, with a slot in one cache line, and how often training has ``seen`` each slot."""
 
     settings: Settings
     classes: Classes
@@ -121,42 +142,40 @@ class Predictor:
                 contexts[kind] = mix(contexts[kind] + word + np.uint64(1))
         return contexts
 
-    def _branchings(self, tokens: Words, leaves: np.ndarray) -> Iterator[tuple]:
-        """Per minibatch and level: its start, its slots, all probabilities, the right branches and their gain."""
+    def _branchings(self, tokens: Words, leaves: np.ndarray) -> Iterator[_Branching]:
         bits, depth = self.settings.hash_bits, self.settings.depth
         regions = np.arange(len(self.settings.features))[:, None] << bits
         for start in range(0, len(leaves), _MINIBATCH):
             contexts = self._contexts(tokens, start)
             for level, priors in enumerate(self.classes.priors):
                 paths = leaves[start : start + _MINIBATCH] // BRANCHES ** (depth - level - 1)
-                nodes, right = paths // BRANCHES, (paths % BRANCHES, np.arange(len(paths)))
+                nodes = paths // BRANCHES
+                right = paths + (np.arange(len(paths)) - nodes) * BRANCHES
                 keys = mix(contexts + (nodes * depth + level).astype(np.uint64))
                 slots = (keys >> np.uint64(64 - bits)).view(np.int64) + regions
-                logits = priors.take(nodes, axis=1)
-                expected = logits[right]
+                logits = priors.take(nodes, axis=0)
                 for kind in slots:
-                    logits += self.weights.take(kind, axis=1)
-                logits -= logits.max(0)
-                odds = np.exp(logits)
-                total = odds.sum(0)
-                yield start, slots, odds / total, right, logits[right] - np.log(total) - expected
+                    logits += self.weights.take(kind, axis=0)
+                odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, logits), logits)
+                yield _Branching(start, slots, odds, odds @ _ONES, right, priors.take(paths))
 
     def gains(self, tokens: Words, entries: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability in its context over its unigram probability."""
         gains = np.zeros(len(entries))
-        for start, _, _, _, gain in self._branchings(tokens, self.classes.leaves[entries]):
-            gains[start : start + _MINIBATCH] += gain
+        for start, _, odds, totals, right, prior in self._branchings(tokens, self.classes.leaves[entries]):
+            gains[start : start + _MINIBATCH] += np.log(odds.take(right)) - np.log(totals) - prior
         return gains / math.log(10)
 
     def descend(self, tokens: Words) -> None:
         """Take one sparse gradient step on the log loss of each minibatch."""
         leaves = self.classes.leaves[self.classes.entries(tokens)]
-        for _, slots, gradient, right, _ in self._branchings(tokens, leaves):
-            gradient[right] -= 1
+        for _, slots, odds, totals, right, _ in self._branchings(tokens, leaves):
+            gradient = odds / totals[:, None]
+            gradient.ravel()[right] -= 1
             np.add.at(self.seen, slots.ravel(), 1.0)
             steps = (-1 / (self.settings.damping + self.settings.curvature * self.seen[slots])).astype(np.float32)
-            for weights, slopes in zip(self.weights, gradient):
-                np.add.at(weights, slots.ravel(), (steps * slopes).ravel())
+            for kind, sizes in zip(slots, steps):
+                _add_rows(self.weights, kind, gradient * sizes[:, None])
 
 
 @dataclass(frozen=True)
@@ -214,18 +233,18 @@ def _trained_further(predictor: Predictor, docs: DataFrame, tasks: int) -> Predi
         for batch in pieces(batches):
             own.descend(_tokens(batch["text"]))
         seen = (own.seen - start.seen).astype(np.float32)
-        update = np.vstack([(own.weights - start.weights) * seen, seen])
+        update = np.column_stack([(own.weights - start.weights) * seen[:, None], seen])
         blocks = [first for first in range(0, len(seen), _BLOCK_SLOTS) if seen[first : first + _BLOCK_SLOTS].any()]
-        yield blocks, [update[:, first : first + _BLOCK_SLOTS].tobytes() for first in blocks]
+        yield blocks, [update[first : first + _BLOCK_SLOTS].tobytes() for first in blocks]
 
     updates = map_batches(docs.coalesce(tasks), descend, "block int, values binary")
     if tasks > 1000:
         updates = _block_sums(updates.withColumn("team", F.spark_partition_id() % math.isqrt(tasks)), "block", "team")
     weights, seen = predictor.weights.copy(), predictor.seen.copy()
     for first, values in _block_sums(updates, "block").collect():
-        total = np.frombuffer(values, np.float32).reshape(BRANCHES + 1, -1)
-        weights[:, first : first + _BLOCK_SLOTS] += total[:-1] / np.maximum(total[-1], 1)
-        seen[first : first + _BLOCK_SLOTS] += total[-1] / tasks
+        total = np.frombuffer(values, np.float32).reshape(-1, BRANCHES + 1)
+        weights[first : first + _BLOCK_SLOTS] += total[:, :-1] / np.maximum(total[:, -1:], 1)
+        seen[first : first + _BLOCK_SLOTS] += total[:, -1] / tasks
     shared.destroy()
     return replace(predictor, weights=weights, seen=seen)
 
@@ -241,10 +260,10 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     classes = Classes.binned(_frequent_words(counts, settings.frequent_words), tokens + distinct + 1, settings.depth)
     slots = len(settings.features) << settings.hash_bits
-    predictor = Predictor(settings, classes, np.zeros((BRANCHES, slots), np.float32), np.zeros(slots))
-    tasks = math.ceil(tokens / settings.rounds / settings.tokens_per_task)
-    for turn in range(settings.rounds if tokens else 0):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn)
+    predictor = Predictor(settings, classes, np.zeros((slots, BRANCHES), np.float32), np.zeros(slots))
+    tasks = math.ceil(tokens / settings.slices / settings.tokens_per_task)
+    for turn in range(settings.slices if tokens else 0):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.slices)) == turn)
         predictor = _trained_further(predictor, share, tasks)
     return LanguageModel(counts, tokens, distinct, predictor)
 
