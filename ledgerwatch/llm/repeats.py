@@ -34,6 +34,7 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.storage import materialize, stored_result
 
+_BROADCAST_SPANS = 500_000
 _DOUBLINGS = 3
 _JUMP_BITS = 20
 _SCAN_BYTES = 1 << 16
@@ -42,7 +43,9 @@ _PLACE_MASK = np.uint64(0xFFFFFFFF)
 # A sample owns the `strings` strings that begin at `first` and after; it stands `lead` bytes after `first`.
 # Its core has `phrases` phrases and `core` bytes, and `context` is a hash of all its strings together.
 # For each doubling, `jumps` tells how many samples further on the second half of its pair begins.
-_SAMPLES = "doc_id long, first int, strings int, lead int, core int, phrases int, jumps long, context long, phrase long"
+_SAMPLES = (
+    "doc_id long, first int, strings int, lead int, core int, phrases int, jumps long, context long, phrase long"
+)
 _CLASS = ["rank", "phrases"]
 
 
@@ -228,6 +231,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000) ->
     if not 2 <= min_bytes < 1 << _JUMP_BITS:
         raise ValueError(f"min_bytes must be at least 2 and below {1 << _JUMP_BITS}.")
     docs = as_documents(docs)
-    marked = docs.join(_repeated_spans(docs, min_bytes, crowd), "doc_id", "left")
+    spans = _repeated_spans(docs, min_bytes, crowd)
+    few = spans.selectExpr("coalesce(sum(size(spans)), 0)").first()[0] <= _BROADCAST_SPANS
+    marked = docs.join(F.broadcast(spans) if few else spans, "doc_id", "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     return map_texts(marked.withColumn("spans", F.expr("coalesce(spans, array())")), _cut_out, schema)
