@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from ledgerwatch.llm import repeats
 from ledgerwatch.llm.repeats import remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
@@ -41,5 +42,12 @@ def test_dense_overlapping_repeats_are_found_in_small_and_crowded_classes(spark,
     assert removed(spark, texts, min_bytes=length, crowd=4) == brute_force.without_repeats(texts, length)
 
 
+def test_spans_beyond_the_broadcast_bound_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BROADCAST_SPANS", 1)
+    monkeypatch.setattr(repeats.F, "broadcast", lambda spans: pytest.fail("Too many spans were broadcast."))
+    texts = {0: f"<{prose(1, 200)}>", 1: f"({prose(1, 200)})", 2: prose(2, 200), **ODD_TEXTS}
+    assert removed(spark, texts) == brute_force.without_repeats(texts, 400)
+
+
 def test_no_documents_give_no_rows(spark):
     assert removed(spark, {}) == {}
