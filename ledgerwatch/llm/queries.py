@@ -10,12 +10,14 @@ from ledgerwatch.llm.copies import exact_copy_groups
 from ledgerwatch.llm.corpus import fold, read_table
 from ledgerwatch.llm.html_text import render_pages
 from ledgerwatch.llm.licenses import scan_licenses
+from ledgerwatch.llm.markov import labelled_strings, train_markov_models
 from ledgerwatch.llm.maxent import score_texts, train_language_model
 from ledgerwatch.llm.near_copies import near_copy_groups
 from ledgerwatch.llm.notices import FAMILY_PHRASES
 from ledgerwatch.llm.packing import pack_documents
 from ledgerwatch.llm.quality import score_quality
 from ledgerwatch.llm.repeats import remove_repeats
+from ledgerwatch.llm.secret_scans import FORMATS, RANDOM, scan_secrets
 from ledgerwatch.llm.tokens import default_tokenizer_file
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -107,3 +109,23 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of Jaccard similarity 0.8 or more between sets of 5-word shingles."""
     return near_copy_groups(read_table(spark, data_dir, "documents"), width=5, threshold=0.8)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets. ``base_sha256`` covers only the findings of the known formats."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def joined(findings: str) -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+
+    def counted(kind: str) -> str:
+        return f"bigint(size(filter(findings, found -> found.kind = '{kind}'))) AS n_{kind}"
+
+    by_format = f"filter(findings, found -> found.kind <> '{RANDOM}')"
+    return scan_secrets(docs, train_markov_models(labelled_strings(docs))).selectExpr(
+        "doc_id",
+        *(counted(form.kind) for form in FORMATS),
+        f"sha2({joined(by_format)}, 256) AS base_sha256",
+        f"{joined('findings')} AS spans",
+        counted(RANDOM),
+    )

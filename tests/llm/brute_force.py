@@ -92,3 +92,44 @@ def unigram_scores(texts, training_ids):
         doc_id: (len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 1) / mass) for t in own))
         for doc_id, own in tokens.items()
     }
+
+
+def formatted_secrets(text):
+    """(kind, start, end) of the known formats, by start and then in this order of kinds."""
+    formats = (
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    )
+    found = [
+        (kind, *match.span())
+        for kind, pattern, group, least in formats
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def prefix_trie(turns, forks):
+    """The sorted nodes, each ending in the ids that end there. Forks are ``conv_id: (base_id, head)``."""
+    stored = defaultdict(list)
+    cleaned = [(turn is not None, turn or 0, role or "", text or "", key) for key, turn, role, text in turns]
+    for *_, role, text, key in sorted(row for row in cleaned if row[-1] is not None):
+        stored[key].append((role, text))
+    rebuilt = {key: tuple(own) for key, own in stored.items()}
+    rebuilt |= {key: (*stored[base][:head], *stored[key][head:]) for key, (base, head) in forks.items()}
+    members = defaultdict(list)
+    for key, path in sorted(rebuilt.items()):
+        for depth in range(len(path) + 1):
+            members[path[:depth]].append(key)
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, keys in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(keys) - 1) * len(spaced_words(node[-1][1])) if node else 0
+    return sorted(
+        (keys[0], len(node), members[node[:-1]][0] if node else None, len(keys), children[node], leaves[node])
+        + (saved[node], ",".join(str(key) for key in keys if rebuilt[key] == node))
+        for node, keys in members.items()
+    )
