@@ -64,7 +64,8 @@ def _stored_prefixes(turns: DataFrame, prints: Fingerprints, block_turns: int) -
     digests = _with_tie_breaks(turns).select("conv_id", "turn", "tie", digest, block)
     within = Window.partitionBy("conv_id", "block").orderBy("turn", "tie")
     scanned = prints.with_running_product(digests, "digest", within, "prefix")
-    scanned = materialize(scanned.withColumn("is_last", F.lead("conv_id").over(within).isNull()).drop("tie"), "prefixes")
+    is_last = F.lead("conv_id").over(within).isNull()
+    scanned = materialize(scanned.withColumn("is_last", is_last).drop("tie"), "prefixes")
 
     blocks = scanned.where("is_last").select("conv_id", "block", "prefix")
     blocks = prints.with_running_product(blocks, "prefix", Window.partitionBy("conv_id").orderBy("block"), "through")
