@@ -12,9 +12,9 @@ from ledgerwatch.functions.money import whole_units
 from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import count_where, earliest_where, summarize, total_where
 from ledgerwatch.operators.filters import Band, band_filter, require_keys, scan_period
+from ledgerwatch.operators.membership import MemberSet
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
-from ledgerwatch.storage import materialize
 
 LARGE_ABOVE = 2000
 
@@ -95,5 +95,5 @@ def days_within(postings: DataFrame, figures: Callable[[DataFrame], DataFrame],
     So a first pass tests all other limits, and only the few days that meet them are measured in full.
     """
     others = [{name: limits for name, limits in band.items() if name not in _BALANCES} for band in bands]
-    likely = materialize(band_filter(figures(postings), others).select(*ACCOUNT_DAY), "likely_days")
-    return band_filter(figures(postings.join(likely, list(ACCOUNT_DAY), "left_semi")), bands)
+    likely = MemberSet(band_filter(figures(postings), others).select(*ACCOUNT_DAY), "likely_days")
+    return band_filter(figures(likely.keep(postings)), bands)

@@ -10,9 +10,9 @@ from ledgerwatch.functions.clock import event_time, seconds_between
 from ledgerwatch.functions.text import flag
 from ledgerwatch.operators.aggregates import distinct_rows
 from ledgerwatch.operators.filters import scan_period
+from ledgerwatch.operators.membership import MemberSet
 from ledgerwatch.operators.sequences import nearest_prior
 from ledgerwatch.periods import ALL_DAYS, DateRange
-from ledgerwatch.storage import materialize
 
 LOOKBACK_DAYS = 3
 """How many batches before its own a reversal may find its original in."""
@@ -33,40 +33,40 @@ def with_posting_time(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("ts", event_time("cpu_date", "txn_time"))
 
 
-def _reversals(ledger: DataFrame, days: DateRange) -> DataFrame:
+def _reversals(ledger: DataFrame, days: DateRange) -> MemberSet:
     reversals = with_posting_time(scan_period(ledger, days).where(is_reversal())).selectExpr(
         "seq_id", "ts", "table_date AS batch", "dr_flg AS reversal_flg", *_SAME_MONEY, *_TRAITS
     )
-    return materialize(reversals, "reversals")
+    return MemberSet(reversals, "reversals", keys=_SAME_MONEY)
 
 
-def _originals(reversals: DataFrame, ledger: DataFrame, days: DateRange) -> DataFrame:
+def _originals(reversals: MemberSet, ledger: DataFrame, days: DateRange) -> DataFrame:
     """The original of each distinct reversal: the nearest earlier posting of the same money the other way.
 
     Reversals of the same money, batch and direction share one search, so a posting is a candidate
     in a handful of searches however many reversals its account has.
     """
-    searches = distinct_rows(reversals, *_SEARCH).selectExpr(
+    searches = distinct_rows(reversals.members, *_SEARCH).selectExpr(
         "*", f"explode(sequence(batch - {LOOKBACK_DAYS}, batch)) AS table_date"
     )
     candidates = (
-        scan_period(ledger, days.reach_back(LOOKBACK_DAYS))
+        reversals.narrow(scan_period(ledger, days.reach_back(LOOKBACK_DAYS)))
         .join(searches, [*_SAME_MONEY, "table_date"])
         .where("dr_flg <> reversal_flg")
     )
-    return nearest_prior(reversals, with_posting_time(candidates), _SEARCH, _TRAITS, carry=["table_date"])
+    return nearest_prior(reversals.members, with_posting_time(candidates), _SEARCH, _TRAITS, carry=["table_date"])
 
 
 def net_reversals(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """The net ledger of the batches loaded on ``days``, with all their columns and each posting's ``ts``.
 
     Every reversal goes, matched or not. Its original goes only if it is of the same batch, so a batch
-    never changes once it is netted. The matching is done at once and its small results are stored:
-    knowing their size, Spark leaves the ledger unshuffled whenever they fit a broadcast.
+    never changes once it is netted. The matching is done at once and its results are stored. However many
+    they are, only the postings that may be among them are ever shuffled.
     """
     originals = _originals(_reversals(ledger, days), ledger, days)
-    cancelled = materialize(originals.where("match.table_date = batch").select("match.seq_id"), "cancelled")
-    return with_posting_time(scan_period(ledger, days).where(~is_reversal()).join(cancelled, "seq_id", "left_anti"))
+    cancelled = MemberSet(originals.where("match.table_date = batch").select("match.seq_id"), "cancelled")
+    return with_posting_time(cancelled.drop(scan_period(ledger, days).where(~is_reversal())))
 
 
 def reversal_matches(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
@@ -74,7 +74,7 @@ def reversal_matches(ledger: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame
     reversals = _reversals(ledger, days)
     identity = f"struct({', '.join([*_SEARCH, 'ts', *_TRAITS])})"
     originals = _originals(reversals, ledger, days).selectExpr(f"{identity} AS identity", "match")
-    return reversals.join(originals, F.expr(f"{identity} = identity"), "left").select(
+    return reversals.members.join(originals, F.expr(f"{identity} = identity"), "left").select(
         "seq_id",
         F.col("batch").alias("table_date"),
         "act_no",

@@ -13,14 +13,14 @@ from ledgerwatch.functions.text import one_of
 from ledgerwatch.operators.aggregates import count_where, distinct_rows, summarize, total_where
 from ledgerwatch.operators.filters import require_keys
 from ledgerwatch.operators.joins import drop_members, join_as_of
+from ledgerwatch.operators.membership import MemberSet
 from ledgerwatch.operators.sequences import pair_with_next, pair_with_previous
-from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import amount_shape, closing_balance, dated_on
+from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.prepare.flows import amount_shape, closing_balance, dated_on, loaded_on
 from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, with_status
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
 from ledgerwatch.sources.feeds import list_entries
-from ledgerwatch.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,18 @@ def cashout_pairs(moves: DataFrame, max_gap_seconds: int = PairLimits.max_gap_se
     )
 
 
+def batch_cashout_pairs(net: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
+    """The single pairs within each batch of a net ledger, as evidence for whoever looks into an alert."""
+    return cashout_pairs(large_movements(without_payouts(loaded_on(net, days))))
+
+
 def _repeated_pairs(
     net: DataFrame, holders: DataFrame, status: DataFrame, lookup_lists: DataFrame, days: DateRange, limits: PairLimits
 ) -> DataFrame:
     postings = amount_shape(without_payouts(dated_on(net, days)))
     inflows = summarize(postings.where("is_large AND is_inflow"), ACCOUNT_DAY, large="count(*)", odd="count_if(is_odd)")
     likely = inflows.where(f"large >= {limits.min_inflows} AND odd >= {limits.min_odd_inflows}").select(*ACCOUNT_DAY)
-    postings = postings.join(materialize(likely, "likely_days"), list(ACCOUNT_DAY), "left_semi")
+    postings = MemberSet(likely, "likely_days").keep(postings)
     suspects = summarize(
         postings,
         ACCOUNT_DAY,

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from functools import cached_property, wraps
+from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCOPE = "ledgerwatch.scratch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COPY_BUFFER_BYTES = 1 << 20
 _TEMPORARY: set[str] = set()
 
 
+@cache
+def _java(spark: SparkSession, name: str, member: str | None = None):
+    """A JVM class or a static member of one. Each lookup would otherwise be a round trip."""
+    found = getattr(spark._jvm, name)
+    return getattr(found, member) if member else found
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that Spark can write to. Only small metadata is handled here."""
@@ -34,8 +42,13 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+    def _hadoop(self, name: str, member: str | None = None):
+        return _java(self.spark, f"org.apache.hadoop.fs.{name}", member)
+
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, and absolute."""
+        return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -45,10 +58,12 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder; none if it does not exist. They are fetched as one text, not one by one."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        paths = self._hadoop("FileUtil", "stat2Paths")(self._fs.listStatus(self._path))
+        listing = _java(self.spark, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def visible_names(self) -> list[str]:
         """The names that Spark would read as data."""
@@ -77,6 +92,23 @@ class Location:
         draft.write_text(text)
         draft.publish_as(self)
 
+    def assemble(self, parts: Sequence[Location]) -> None:
+        """Make this file of others in its folder, end to end, which may use them up.
+
+        A file system that can, such as HDFS, just relinks their blocks. Elsewhere the bytes are streamed across.
+        """
+        if self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            self.write_bytes(b"")
+            sources = self.spark.sparkContext._gateway.new_array(self._hadoop("Path"), len(parts))
+            sources[:] = [part._path for part in parts]
+            self._fs.concat(self._path, sources)
+            return
+        copy = _java(self.spark, "org.apache.hadoop.io.IOUtils", "copyBytes")
+        with closing(self._fs.create(self._path, True)) as target:
+            for part in parts:
+                with closing(self._fs.open(part._path)) as source:
+                    copy(source, target, _COPY_BUFFER_BYTES)
+
     def publish_as(self, target: Location) -> None:
         """Give a finished file its final name in one step, so that no reader sees half of it."""
         if not target.exists() and self._fs.rename(self._path, target._path):
@@ -158,10 +190,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the copy has a known
     size and can be pruned, so Spark broadcasts it only when it really is small.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+    return stored_in(scratch_folder(rows.sparkSession, purpose), rows)
 
 
-def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+def stored_in(folder: Location, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
@@ -187,6 +219,6 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
         spark = rows.sparkSession
         folder = scratch_folder(spark, operator.__name__.strip("_"))
         with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
-            return _stored_in(folder, operator(rows, *args, **kwargs))
+            return stored_in(folder, operator(rows, *args, **kwargs))
 
     return run

@@ -11,12 +11,13 @@ from decimal import Decimal
 from importlib import import_module
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.sources.schemas import MONEY, SCHEMAS
 from ledgerwatch.specs import specification
@@ -176,3 +177,19 @@ def plain_identifiers(folder: str) -> set[str]:
         for name in table.column_names
         if table[name].type == pa.string() and pc.any(pc.match_substring_regex(table[name], _IDENTIFIER)).as_py()
     }
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of some work write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
