@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.clock import second_of_day
 from ledgerwatch.operators.aggregates import count_where, summarize, total_where
-from ledgerwatch.operators.filters import Band
-from ledgerwatch.operators.joins import drop_members, keep_members
+from ledgerwatch.operators.filters import Band, band_filter
+from ledgerwatch.operators.joins import drop_members
 from ledgerwatch.periods import DateRange
-from ledgerwatch.prepare.flows import dated_on, days_within
+from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.netting import SAME_POSTING
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.suppression import EVENING_REMARK, MORNING_REMARK, suppress_sent, with_remark
@@ -29,6 +27,9 @@ MIDNIGHT_BAND = {
 
 _USED_COLUMNS = [*SAME_POSTING, *"table_date loaded seq_id amount balance is_inflow is_atm is_night is_evening".split()]
 
+# A night posting's time, feed and id as one number, so that Spark finds the last one by hashing instead of sorting.
+_PLACE_IN_NIGHT = f"(2 * CAST(ts - CAST(cpu_date AS TIMESTAMP_NTZ) AS INT) + int(is_evening)) * {1 << 64}BD + seq_id"
+
 
 def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool = False) -> DataFrame:
     """Postings under the run date they count for: the day ``lag`` days before it, and the night after that day."""
@@ -44,16 +45,16 @@ def _day_and_night(net: DataFrame, days: DateRange, lag: int, *, evening: bool =
 
 
 def _across_midnight(postings: DataFrame, lag: int, band: Band) -> DataFrame:
-    figures = partial(
-        summarize,
-        keys=[*ACCOUNT_DAY, (F.col("table_date") - lag).alias("first_day")],
+    figures = summarize(
+        postings,
+        [*ACCOUNT_DAY, (F.col("table_date") - lag).alias("first_day")],
         day_atm_total=total_where("NOT is_night AND is_atm"),
         day_in_total=total_where("NOT is_night AND is_inflow"),
         night_atm_count=count_where("is_night AND is_atm"),
         night_atm_total=total_where("is_night AND is_atm"),
-        night_balance=F.expr("greatest(max(IF(is_night, struct(ts, is_evening, seq_id, balance), NULL)).balance, 0)"),
+        night_balance=f"greatest(max_by(balance, IF(is_night, {_PLACE_IN_NIGHT}, NULL)), 0)",
     )
-    return days_within(postings, figures, [band])
+    return band_filter(figures, [band])
 
 
 def midnight_cashout(net: DataFrame, sent: DataFrame, days: DateRange, band: Band = MIDNIGHT_BAND) -> DataFrame:
@@ -66,9 +67,7 @@ def midnight_cashout_early(
     net: DataFrame, early_net: DataFrame, days: DateRange, band: Band = MIDNIGHT_BAND
 ) -> DataFrame:
     """The rule a day sooner, on the full feed so far plus the evening's batch. A posting in both counts once."""
-    full = _day_and_night(net, days, lag=1).where("loaded <= table_date")
-    evening = materialize(_day_and_night(early_net, days, lag=1, evening=True).where("loaded = table_date"), "evening")
-    same_account_days = keep_members(net, evening, ["act_no", "cpu_date"])
-    delivered = _day_and_night(same_account_days, days, lag=1).where("loaded <= table_date")
-    unseen = drop_members(evening, delivered, ["table_date", *SAME_POSTING], nulls_match=True)
+    full = materialize(_day_and_night(net, days, lag=1).where("loaded <= table_date"), "day_and_night")
+    evening = _day_and_night(early_net, days, lag=1, evening=True).where("loaded = table_date")
+    unseen = drop_members(evening, full, ["table_date", *SAME_POSTING], nulls_match=True)
     return with_remark(_across_midnight(full.unionByName(unseen), 1, band), EVENING_REMARK)
