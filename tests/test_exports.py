@@ -2,13 +2,15 @@ import csv
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.periods import DateRange
 from ledgerwatch.plans.exports import CSV_EXPORTS, export_query
 from ledgerwatch.plans.queries import monthly_query_export
-from ledgerwatch.sinks.exports import export_csv, export_fixed_text
-from tests.support import assert_meets_specification, day, posting
+from ledgerwatch.sinks.exports import export_csv, export_csv_folder, export_fixed_text
+from ledgerwatch.storage import Location
+from tests.support import assert_meets_specification, day, files_under, posting
 
 DAYS = DateRange(day(-1), day())
 AWKWARD_TEXTS = [
@@ -87,3 +89,35 @@ def test_awkward_text_survives_export_and_reading_back(spark, feeds_of):
     ]
     folder = feeds_of(ledger=postings).folder
     assert_meets_specification(monthly_query_export(spark, folder), "monthly_query_export", folder)
+
+
+def test_a_large_day_is_sorted_by_many_tasks_into_the_bytes_that_one_would_write(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    notes = [*AWKWARD_TEXTS, " padded ", "", None]
+    rows = alerts(spark, *((0, f"{n * 7919 % 4001:04d}", notes[n % len(notes)]) for n in range(4000)))
+    rows = rows.selectExpr("table_date", "act_no", "act_no / 7 AS ratio", "decimal(act_no) * 0.25 AS money", "note")
+    export_csv_folder(rows.repartition(1).sortWithinPartitions(F.desc("act_no")), warehouse.root / "single")
+    (single,) = files_under(warehouse.root.path)
+
+    sizes, assemble = [], Location.assemble
+
+    def recording(whole, parts):
+        sizes.extend(part.size() for part in parts)
+        assemble(whole, parts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "assemble", recording)
+        export_csv(rows, warehouse.exports, DAYS, "{:%d}.csv".format, [F.desc("act_no")])
+    assert contents(warehouse.exports) == {"20.csv": single.read_bytes()}
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_file_system_that_can_concatenate_is_left_to_do_so(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    whole, *parts = (Location(spark, str(tmp_path / name)) for name in ("whole", "b", "a"))
+    vars(whole)["_fs"] = raw = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+    raw.initialize(parts[0]._fs.getUri(), parts[0]._fs.getConf())
+    assert whole._fs.hasPathCapability(whole._path, "fs.capability.paths.concat")
+    whole.assemble(parts)
+    assert (tmp_path / "whole").read_text() == "ba"
