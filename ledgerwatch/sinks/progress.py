@@ -24,6 +24,9 @@ class Progress:
             done = done.union(days) if state == "done" else {day for day in done if day not in days}
         return done
 
+    def ever_finished(self) -> DateSet:
+        return DateSet(day for _, days in self._records() for day in days)
+
     def ever_reopened(self, days: DateRange) -> bool:
         return any(state == "reopened" and recorded & days for state, recorded in self._records())
 

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwatch.functions.crypto import common_key, encrypted_columns, key_of, mark_encrypted
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.merges import insert_if_absent, upsert_by_key
-from ledgerwatch.periods import ALL_DAYS, DateSet, Days, month_start
+from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateSet, Days, month_start
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.progress import Progress
-from ledgerwatch.storage import Location, scratch_folder
+from ledgerwatch.storage import Location
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +32,7 @@ CSV_OPTIONS = {
 }
 """Standard CSV, in which quotes, line breaks and edge whitespace survive both writing and reading."""
 
-_DESCRIPTION = "_table.json"
+DESCRIPTION = "_table.json"
 _KEPT_FROM = "_kept_from_"
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,11 +42,13 @@ class Table:
 
     Rows are only ever replaced a partition at a time and through Spark's writer, which stages the new
     files first. A failed write therefore leaves what was there before. ``progress`` records the dates that
-    are finished, and ``exported`` those whose present rows have been handed on.
+    are finished, ``exported`` those whose present rows have been handed on, and ``outdated`` those that may
+    keep rows from before a correction of their input. A table takes rows under its own key only.
     """
 
     file_format = "parquet"
     options: dict[str, str] = {}
+    buckets: int | None = None
 
     def __init__(self, location: Location, partition_by: Sequence[str] = ("table_date",)):
         self.spark = location.spark
@@ -54,7 +57,8 @@ class Table:
         self.date_column = self.partition_by[0]
         self.progress = Progress(location / "_progress")
         self.exported = Progress(location / "_exported")
-        self._description = location / _DESCRIPTION
+        self.outdated = Progress(location / "_outdated")
+        self._description = location / DESCRIPTION
 
     def exists(self) -> bool:
         return self._description.exists()
@@ -62,6 +66,15 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._description.read_text())["schema"])
 
+    def key(self) -> str | None:
+        """The label of the key that the identifiers are under; None if they are plain."""
+        return key_of(self.schema())
+
+    def relabel(self, key: str) -> None:
+        """Declare the encrypted columns to be under another key. Only a change of key has reason to."""
+        columns = self.read(NO_DAYS)
+        self._describe(mark_encrypted(columns, encrypted_columns(columns), key).schema.toNullable())
+
     def dates(self, days: Days = ALL_DAYS) -> list[date]:
         """The unexpired dates that have a partition, emptied ones included."""
         names = self.location.names()
@@ -71,10 +84,19 @@ class Table:
     def folder(self, day: date) -> Location:
         return self.location / f"{self.date_column}={day}"
 
+    def has_rows(self, day: date) -> bool:
+        return any(folder.visible_names() for folder in self._innermost({(day,): self.folder(day)}).values())
+
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The rows of some dates. Other dates' folders are not even listed."""
+        return self._read_folders([self.folder(day).path for day in self.dates(days)])
+
+    def parts(self, days: Days = ALL_DAYS) -> list[DataFrame]:
+        """The same rows, in the pieces that are best read on their own."""
+        return [self.read(days)]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         schema = self.schema()
-        folders = [self.folder(day).path for day in self.dates(days)]
         if not folders:
             return self.spark.range(0).select(
                 *(F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema)
@@ -123,7 +145,9 @@ class Table:
 
     def _partitions(self, days: Days) -> dict[tuple, Location]:
         """The innermost partition folders of some dates, by their values."""
-        found = {(day,): self.folder(day) for day in self.dates(days)}
+        return self._innermost({(day,): self.folder(day) for day in self.dates(days)})
+
+    def _innermost(self, found: dict[tuple, Location]) -> dict[tuple, Location]:
         for _ in self.partition_by[1:]:
             found = {
                 (*key, _partition_value(name)): folder / name
@@ -136,10 +160,10 @@ class Table:
         self, merge: Callable[..., DataFrame], rows: DataFrame, days: Days, keys: Sequence[str], finish: Step | None
     ) -> None:
         new = self._arranged(rows, days, finish)
-        if self.dates(days):
+        if earlier := list(self._partitions(days).values()):
             self._declare(new.schema.toNullable())
             new = merge(self.read(days), new, keys)
-        self._replace(new, [])
+        self._replace(new, earlier)
 
     def _arranged(self, rows: DataFrame, days: Days, finish: Step | None) -> DataFrame:
         """Rebalancing gives a small date one file and splits a large one over as many tasks as it needs."""
@@ -150,13 +174,22 @@ class Table:
         """Overwrite the partitions that ``rows`` reach, and empty those of ``earlier`` that they don't."""
         self._declare(rows.schema.toNullable())
         before = {folder: folder.visible_names() for folder in earlier}
-        self._writer(rows, "dynamic").partitionBy(*self.partition_by).save(self.location.path)
+        self._overwrite(rows)
         self._empty([folder for folder, files in before.items() if files and folder.visible_names() == files])
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows, "dynamic").partitionBy(*self.partition_by).save(self.location.path)
+
+    def _require_own_layout(self) -> None:
+        if (stored := json.loads(self._description.read_text()).get("buckets")) != self.buckets:
+            raise ValueError(f"{self.location.path} is stored in {stored or 'no'} buckets, not {self.buckets or 0}.")
+
     def _declare(self, schema: StructType) -> None:
-        """Record the schema. Columns may be added, but a stored one can't change type or stop being encrypted."""
+        """Record the schema. Columns may be added, but a stored one can't change its type or its key."""
         if self.exists():
             stored = self.schema()
+            self._require_own_layout()
+            common_key({self.location.path: key_of(stored), "the new batch": key_of(schema)})
         elif self.location.visible_names():
             raise ValueError(f"{self.location.path} holds other data, and will not be written to.")
         else:
@@ -164,8 +197,11 @@ class Table:
         if changed := [field.name for field in stored if field not in schema.fields]:
             raise ValueError(f"The rows do not fit the stored columns {changed} of {self.location.path}.")
         if len(schema) > len(stored):
-            description = {"partition_by": self.partition_by, "schema": schema.jsonValue()}
-            self._description.replace_text(json.dumps(description))
+            self._describe(schema)
+
+    def _describe(self, schema: StructType) -> None:
+        description = {"partition_by": self.partition_by, "buckets": self.buckets, "schema": schema.jsonValue()}
+        self._description.replace_text(json.dumps(description))
 
     def _empty(self, folders: list[Location]) -> None:
         """Overwrite partitions with no rows. Being partitioned, that write leaves no data file behind."""
@@ -193,40 +229,3 @@ def _dates_after(prefix: str, names: list[str]) -> list[date]:
 def _partition_value(folder_name: str) -> str:
     value = unquote(folder_name.partition("=")[2])
     return "" if value == _BLANK_PARTITION else value
-
-
-class Warehouse:
-    """The folder under which a deployment keeps its tables, stream checkpoints and exports."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Location(spark, root)
-        self.exports = self.root / "exports"
-        self.checkpoints = self.root / "checkpoints"
-        self.reports = self.root / "reports"
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
-
-    def table(self, name: str, partition_by: Sequence[str] = ("table_date",)) -> Table:
-        return Table(self.root / name, partition_by)
-
-    def existing_table(self, name: str) -> Table:
-        """A stored table, however it is partitioned."""
-        description = self.root / name / _DESCRIPTION
-        if not description.exists():
-            raise ValueError(f"There is no table {name} in {self.root.path}.")
-        kind = ArchiveTable if name.startswith("archive/") else Table
-        return kind(self.root / name, json.loads(description.read_text())["partition_by"])
-
-    def table_names(self, prefix: str = "") -> Iterator[str]:
-        """The names of all stored tables."""
-        for child in (self.root / prefix).visible_names():
-            folder = self.root / (name := prefix + child)
-            if "." not in child and folder not in (self.exports, self.checkpoints, self.reports):
-                yield from [name] if (folder / _DESCRIPTION).exists() else self.table_names(f"{name}/")
-
-    def archive(self, name: str, partition_by: Sequence[str] = ("table_date",)) -> Table:
-        return ArchiveTable(self.root / "archive" / name, partition_by)

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerwatch.functions.crypto import Cipher
 from ledgerwatch.session import create_session
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.feeds import Feeds
 from ledgerwatch.sources.layouts import DELIVERIES
 from tests.support import NEXT_KEY, NOTICE_KEY, STORAGE_KEY, password_of, write_feeds
@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Thousands of tiny jobs would spend most of their time on buffers sized for large ones.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "128k",
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
     }
     session = create_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -64,3 +68,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def feeds_of(spark, tmp_path_factory):
     """Builds feed tables from lists of rows, given by feed name."""
     return lambda **rows: Feeds(spark, write_feeds(tmp_path_factory.mktemp("feeds"), **rows))
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options until the end of the test."""
+    changed = []
+
+    def set_options(options):
+        for key, value in options.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key in changed:
+        spark.conf.unset(key)

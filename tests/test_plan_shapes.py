@@ -8,26 +8,12 @@ from pyspark.sql import DataFrameWriter
 from ledgerwatch.analytics.queries import balance_chain_breaks
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.plans import catalog
+from ledgerwatch.prepare.netting import with_posting_time
+from ledgerwatch.rules import midnight
+from ledgerwatch.sources.feeds import Feeds
+from ledgerwatch.storage import materialize
 from ledgerwatch.workbench import REPORT_DAY, open_desk, previewed
-
-
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def configure(spark):
-    """Sets session options until the end of the test."""
-    changed = []
-
-    def set_options(options):
-        for key, value in options.items():
-            changed.append(key)
-            spark.conf.set(key, value)
-
-    yield set_options
-    for key in changed:
-        spark.conf.unset(key)
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -88,3 +74,13 @@ def test_a_load_asks_parquet_for_its_own_feed_padded_or_not(feeds_of):
     files = feeds_of(landing_files=[{"path": feed, "feed": feed} for feed in (" ledger ", "early_ledger", "other")])
     chosen = files.having("landing_files", "feed", ["ledger"])
     assert "StringContains(feed,ledger)" in physical_plan(chosen) and chosen.count() == 1
+
+
+@pytest.mark.parametrize("early", [False, True])
+def test_the_midnight_rules_read_the_net_ledger_once_and_sort_none_of_it(spark, sample_dir, stored_plans, early):
+    feeds = Feeds(spark, sample_dir)
+    rule = midnight.midnight_cashout_early if early else midnight.midnight_cashout
+    net = materialize(with_posting_time(feeds["ledger"]), "net")
+    alerts = rule(net, with_posting_time(feeds["early_ledger"]), REPORT_DAY)
+    plans = "".join([*stored_plans[1:], physical_plan(alerts)])
+    assert len(re.findall(r"FileScan parquet \[seq_id[^]]*,ts#", plans)) == 1 and "SortAggregate" not in plans

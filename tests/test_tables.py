@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.periods import DateRange
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.storage import materialize, scratch_folder, scratch_scope
 from tests.support import day, files_under, rows_of
 
