@@ -1,30 +1,49 @@
-"""What a feed's batches held when they were last seen, so that late and changed ones are noticed.
+"""What a feed's batches hold, so that late, changed and withdrawn ones are noticed.
 
-Everything that reaches the submitting process here is one row per date, so the calendar bounds it.
+A batch's checksum is a sum over its rows, and therefore over its files. A stored manifest has each file's share, so a
+file is opened once in its life, however the feed is laid out, and compacting or repartitioning a feed changes nothing.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.aggregates import summarize
-from ledgerwatch.operators.filters import scan_period
-from ledgerwatch.periods import ALL_DAYS, DateRange, DateSet
-from ledgerwatch.sources.feeds import Feeds
+from ledgerwatch.operators.sets import union_all
+from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.sources.schemas import EVENT_DATES
 from ledgerwatch.storage import Location
 
-_ANY_DATE = ""
+UNDATED = date.max
+"""The batch date of rows that have none, such as the allow lists."""
+
+FILES_PER_PASS = 20_000
+
+_BATCH = ["table_date", "section"]
+_SUMS = ("row_count", "high_sum", "low_sum")
+_MANIFEST = f"file long, table_date date, section string, {' long, '.join(_SUMS)} long, event_dates array<date>"
+
+# A rewritten file is another file. Spark tests a condition on this without opening any.
+_FILE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A checksum of a batch's rows in any order, and the dates on which its postings happened."""
+    """A version of one date's rows: their checksum in any order, and the dates on which they happened.
+
+    Each lookup list is a ``section`` with batches of its own. Other feeds have a single, blank section.
+    """
 
+    day: date
+    section: str
     checksum: str
     event_dates: frozenset[date]
 
@@ -32,60 +51,107 @@ class Batch:
         return any(day in days for day in self.event_dates)
 
 
-def describe_batches(rows: DataFrame) -> dict[date, Batch]:
+Batches = frozenset[Batch]
+"""A state of a feed. The symmetric difference of two is what changed, in its old and in its new version."""
+
+
+class FileSet(NamedTuple):
+    """Files or folders with rows of a feed, and how to read them."""
+
+    paths: Sequence[str]
+    read: Callable[[], DataFrame]
+
+
+def tally(rows: DataFrame, feed: str, file: str = "0L") -> DataFrame:
+    """Each ``file``'s share of each batch. Padding means nothing, so it is not hashed."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    values = [f"{f'trim({name})' if name in texts else name}, isnull({name})" for name in sorted(rows.columns)]
+    event = EVENT_DATES.get(feed, "table_date")
     hashed = rows.select(
-        "table_date",
-        F.when(ALL_DAYS.holds("cpu_date"), F.col("cpu_date")) if "cpu_date" in rows.columns else "table_date",
-        F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in rows.columns)})"),
-    ).toDF("table_date", "event_date", "hash")
-    days = summarize(hashed, ["table_date", "event_date"], high="sum(shiftright(hash, 40))", bits="bit_xor(hash)")
-    batches = summarize(
-        days, ["table_date"], checksum="sum(high) || '/' || bit_xor(bits)", event_dates="collect_list(event_date)"
+        F.expr(f"{file} AS file"),
+        F.expr(f"coalesce(table_date, DATE'{UNDATED}') AS table_date"),
+        F.expr("coalesce(trim(list_name), '')" if "list_name" in rows.columns else "''").alias("section"),
+        F.when(ALL_DAYS.holds(event), F.col(event)).alias("event"),
+        F.expr(f"xxhash64({', '.join(values)}) AS hash"),
+    )
+    by_event = summarize(
+        hashed,
+        ["file", *_BATCH, "event"],
+        row_count="count(*)",
+        high_sum="sum(shiftright(hash, 32))",
+        low_sum="sum(shiftright(shiftleft(hash, 32), 32))",
+    )
+    sums = {name: f"sum({name})" for name in _SUMS}
+    # All rows about a file are written together, so a crash cannot leave the manifest with half of them.
+    return summarize(by_event.repartition("file"), ["file", *_BATCH], **sums, event_dates="collect_list(event)")
+
+
+def added_up(shares: DataFrame) -> DataFrame:
+    """One row per batch, with its ``file_count``, ``row_count``, ``checksum`` and ``event_dates``."""
+    spread = shares.selectExpr("*", "posexplode_outer(event_dates) AS (place, event)")
+    first = "coalesce(place, 0) = 0"
+    row_count, *checksum = (f"sum(IF({first}, {name}, 0))" for name in _SUMS)
+    return summarize(
+        spread.where("row_count > 0"),
+        _BATCH,
+        file_count=f"count_if({first})",
+        row_count=row_count,
+        checksum=f"concat_ws('/', {row_count}, {', '.join(checksum)})",
+        event_dates="collect_set(event)",
     )
-    return {day: Batch(checksum, frozenset(events)) for day, checksum, events in batches.collect() if day}
 
 
-def _file_stamps(feeds: Feeds, name: str) -> dict[str, int] | None:
-    """A hash of the names, sizes and times of each date's files, without opening any."""
-    if not (paths := feeds.paths(name)):
-        return None
-    files = feeds.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    folder_date = F.regexp_extract("path", r"/table_date=(\d{4}-\d\d-\d\d)/", 1)
-    return dict(summarize(files, [folder_date], stamp="bit_xor(xxhash64(path, length, modificationTime))").collect())
+def collect_batches(shares: DataFrame) -> Batches:
+    """The batches that some shares add up to. The calendar bounds their number."""
+    batches = added_up(shares).select(*_BATCH, "checksum", "event_dates").collect()
+    return frozenset(Batch(*described, frozenset(events)) for *described, events in batches)
 
 
-class FeedState:
-    """A feed's batches as ``recorded`` in a file, and as they are ``current``ly.
+@dataclass(frozen=True)
+class Manifest:
+    """A Parquet table with the shares of every file that a feed has ever had. It is only appended to."""
+
+    folder: Location
+    feed: str
+
+    def shares(self, file_sets: Sequence[FileSet]) -> DataFrame:
+        """The shares of the present files. Only those that the manifest does not know are opened."""
+        reader = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listings = [reader.load(list(files.paths)).selectExpr(f"{_FILE} AS file") for files in file_sets]
+        for files, listing in zip(file_sets, listings):
+            for is_new in self._new_files(listing):
+                tallied = tally(files.read().where(f"{_FILE} {is_new}"), self.feed, _FILE)
+                # A file without rows is recorded too, or it would be new forever.
+                entries = listing.where(f"file {is_new}").hint("shuffle_hash").join(tallied, "file", "left")
+                entries.write.mode("append").parquet(self.folder.path)
+        return self._entries().join(union_all(listings), "file", "left_semi")
+
+    def _entries(self) -> DataFrame:
+        return self.folder.spark.read.schema(_MANIFEST).parquet(self.folder.path)
+
+    def _new_files(self, listing: DataFrame) -> Iterator[str]:
+        """Tests that between them choose the new files: all at the first look, and later so many at a time."""
+        if not self.folder.visible_names():
+            yield "IS NOT NULL"
+            return
+        unknown = listing.join(self._entries(), "file", "left_anti").toLocalIterator()
+        while some := list(islice(unknown, FILES_PER_PASS)):
+            yield f"IN ({', '.join(f'{file}L' for (file,) in some)})"
 
-    If the feed is partitioned by date, only the dates whose files changed are read.
-    """
 
-    def __init__(self, feeds: Feeds, name: str, record: Location):
-        saved = json.loads(record.read_text()) if record.exists() else {"stamps": None, "batches": {}}
-        self._record, self._old_stamps, self._stamps = record, saved["stamps"], _file_stamps(feeds, name)
-        self.recorded = {
-            date.fromisoformat(day): Batch(checksum, frozenset(map(date.fromisoformat, events)))
-            for day, (checksum, events) in saved["batches"].items()
-        }
-        touched = self._touched_dates()
-        self.current = {day: batch for day, batch in self.recorded.items() if day not in touched}
-        if touched:
-            self.current |= describe_batches(scan_period(feeds.as_stored(name), touched))
-
-    def _touched_dates(self) -> DateRange | DateSet:
-        if self._old_stamps is None or self._stamps is None:
-            return ALL_DAYS
-        folders = {folder for folder, _ in self._old_stamps.items() ^ self._stamps.items()}
-        return ALL_DAYS if _ANY_DATE in folders else DateSet(map(date.fromisoformat, folders))
-
-    def changed_dates(self) -> set[date]:
-        """The batches that are new, different or gone."""
-        return {day for day, _ in self.recorded.items() ^ self.current.items()}
-
-    def versions(self, day: date) -> list[Batch]:
-        return [batches[day] for batches in (self.recorded, self.current) if day in batches]
-
-    def save(self) -> None:
-        if self._stamps != self._old_stamps or self.current != self.recorded:
-            batches = {str(day): (batch.checksum, sorted(batch.event_dates)) for day, batch in self.current.items()}
-            self._record.replace_text(json.dumps({"stamps": self._stamps, "batches": batches}, default=str))
+@dataclass(frozen=True)
+class BatchRecord:
+    """The state of a feed that some job has dealt with, in a small file."""
+
+    file: Location
+
+    def read(self) -> Batches:
+        saved = json.loads(self.file.read_text()) if self.file.exists() else []
+        return frozenset(
+            Batch(date.fromisoformat(day), section, checksum, frozenset(map(date.fromisoformat, events)))
+            for day, section, checksum, events in saved
+        )
+
+    def write(self, batches: Batches) -> None:
+        entries = sorted((batch.day, batch.section, batch.checksum, sorted(batch.event_dates)) for batch in batches)
+        self.file.replace_text(json.dumps(entries, default=str))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.functions.crypto import encrypted_columns
+from ledgerwatch.functions.crypto import encrypted_columns, key_of
 from ledgerwatch.functions.identity import branch_prefix
 from ledgerwatch.functions.text import one_of, quoted
+from ledgerwatch.sources.batches import Batches, FileSet, Manifest, collect_batches, tally
 from ledgerwatch.sources.schemas import SCHEMAS
+from ledgerwatch.storage import Location
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
@@ -21,14 +24,14 @@ def trim_text(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder with one Parquet table per feed, ``<name>.parquet``: a file, or a folder partitioned by date."""
+    """A folder with one Parquet table per feed, ``<name>.parquet``: a file, or a folder in any layout."""
 
     spark: SparkSession
     folder: str
 
     def as_stored(self, name: str) -> DataFrame:
         """A feed under its declared schema, with its text untouched."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         return trim_text(self.as_stored(name))
@@ -39,9 +42,20 @@ class Feeds:
         contains = " OR ".join(f"contains({column}, {quoted(value)})" for value in values)
         return trim_text(self.as_stored(name).where(contains)).where(one_of(column, values))
 
-    def paths(self, name: str) -> list[str]:
-        """The files and folders whose content decides a feed's rows; none if that is not known."""
-        return [f"{self.folder}/{name}.parquet"]
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def key(self, name: str) -> str | None:
+        """The label of the key that a feed's identifiers are under as it is read; None if they are plain."""
+        return None
+
+    def file_sets(self, name: str) -> list[FileSet]:
+        """The files whose rows make up a feed."""
+        return [FileSet([self.path(name)], partial(Feeds.as_stored, self, name))]
+
+    def batches(self, name: str, manifests: Location) -> Batches:
+        """A feed's present batches. What is known about its files is kept below ``manifests``."""
+        return collect_batches(Manifest(manifests / name, name).shares(self.file_sets(name)))
 
 
 @dataclass(frozen=True)
@@ -53,8 +67,14 @@ class SuppliedFeeds(Feeds):
     def as_stored(self, name: str) -> DataFrame:
         return self.supplied[name] if name in self.supplied else super().as_stored(name)
 
-    def paths(self, name: str) -> list[str]:
-        return [] if name in self.supplied else super().paths(name)
+    def key(self, name: str) -> str | None:
+        return key_of(self.supplied[name].schema) if name in self.supplied else None
+
+    def batches(self, name: str, manifests: Location) -> Batches:
+        """Nothing tells which rows of a DataFrame are new, so all are hashed."""
+        if name in self.supplied:
+            return collect_batches(tally(self.supplied[name], name))
+        return super().batches(name, manifests)
 
 
 def list_entries(lookup_lists: DataFrame, *names: str, entry: str = "entry") -> DataFrame:

@@ -42,3 +42,15 @@ SCHEMAS = {
     "landing_files": """
         path string, site string, feed string, file_name string, modified_at timestamp_ntz, content binary""",
 }
+
+EVENT_DATES = {
+    "ledger": "cpu_date",
+    "early_ledger": "cpu_date",
+    "account_changes": "txn_date",
+    "channel_log": "log_req_date",
+    "lookup_lists": "event_date",
+}
+"""The feeds whose rows are looked up by when they happened, and the column that tells."""
+
+UNDATED_LISTS = ("allow_ip", "allow_device", "remote_branch")
+"""The lookup lists that hold on every date. All others are daily lists of account numbers."""
