@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 
+class MissingSecret(RuntimeError):
+    """A key or password that a job needs was not given."""
+
+
 def _required(variable: str, purpose: str) -> str:
     value = os.environ.get(variable)
     if not value:
-        raise RuntimeError(f"Set the environment variable {variable} to {purpose}.")
+        raise MissingSecret(f"Set the environment variable {variable} to {purpose}.")
     return value
 
 

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher, mark_encrypted
+from ledgerwatch.functions.text import one_of
+from ledgerwatch.ingest.cleaning import clean_batches
+from ledgerwatch.ingest.reconciliation import WriteCounts
 from ledgerwatch.operators.aggregates import count_where, distinct_rows, summarize
 from ledgerwatch.operators.filters import scan_period
-from ledgerwatch.operators.joins import drop_members, keep_members
+from ledgerwatch.operators.joins import drop_members, flag_members, keep_members
 from ledgerwatch.operators.sets import union_all, union_channels
 from ledgerwatch.periods import ALL_DAYS, DateRange, DateSet, Days
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Step, Table, Warehouse
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.archives import END_OF_FILE, ArchiveAccess, read_lines
 from ledgerwatch.sources.landing import BATCH, by_feed, chosen_files, discover_batches, files_of, settled_files
 from ledgerwatch.sources.layouts import DELIVERIES, Delivery, Layout
 from ledgerwatch.sources.records import cut_fields, field_texts, reject_reason, typed_fields
+from ledgerwatch.sources.schemas import EVENT_DATES, MONEY
 from ledgerwatch.storage import materialize
 
+log = logging.getLogger(__name__)
+
 LINES_PER_TASK = 250_000
 """A file's lines are dealt out in blocks of this size, so that one site's huge file is parsed by many tasks."""
 
@@ -33,12 +41,14 @@ DATES_PER_POLL = 3
 _BY_BATCH = ("table_date", "site")
 
 
-def poll_drop_folder(files: DataFrame, warehouse: Warehouse, poll_time: datetime) -> DataFrame:
+def poll_drop_folder(
+    files: DataFrame, warehouse: Warehouse, poll_time: datetime, deliveries: Sequence[Delivery] = DELIVERIES
+) -> DataFrame:
     """Report every batch in the drop folder, and record the ready ones as handed on.
 
     ``is_new`` is true at exactly one poll time for each batch: the first at which it is ready.
     """
-    batches = discover_batches(chosen_files(settled_files(files, poll_time))).drop("paths")
+    batches = discover_batches(chosen_files(settled_files(files, poll_time, deliveries)), deliveries).drop("paths")
     batches = materialize(batches, "batches")
     record = warehouse.table("handed_on", ["batch_date"])
     now = F.expr(f"TIMESTAMP_NTZ'{poll_time}'")
@@ -47,11 +57,6 @@ def poll_drop_folder(files: DataFrame, warehouse: Warehouse, poll_time: datetime
     return batches.join(record.read(), list(BATCH), "left").withColumn("is_new", is_new).drop("handed_on_at")
 
 
-def clean_table(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Apply a feed's own cleaning steps in order. They see typed rows with ``table_date``, identifiers encrypted."""
-    return reduce(DataFrame.transform, steps, rows)
-
-
 @dataclass(frozen=True)
 class FileLoader:
     """Loads the deliveries of some feeds. Identifiers are encrypted before anything is written, scratch included."""
@@ -60,7 +65,6 @@ class FileLoader:
     cipher: Cipher | None
     deliveries: Sequence[Delivery] = DELIVERIES
     password_of: Callable[[str], str] = credentials.archive_password
-    cleaning: Mapping[str, Sequence[Step]] = field(default_factory=dict)
 
     def table(self, delivery: Delivery) -> Table:
         return self.warehouse.table(f"loaded/{delivery.feed}", _BY_BATCH)
@@ -70,12 +74,17 @@ class FileLoader:
 
     @property
     def rejects(self) -> Table:
-        """Rejected lines by batch. ``record`` is the line, encrypted if its feed has identifiers to protect."""
+        """Rejected lines by batch. ``record`` is the line, encrypted unless the loader has no cipher."""
         return self.warehouse.table("rejects/files", ("batch_date", "feed", "site"))
 
     @property
     def log(self) -> Table:
-        """The latest ``outcome`` of each batch: loaded, failed, or held_back with its ``missing_pieces``."""
+        """The latest ``outcome`` of each batch, and the number of the ``poll`` that had it.
+
+        A batch is held_back with its ``missing_pieces``, or has failed with a ``failure``: password, archive or
+        cleaning. Or else it is loaded: its ``rows_read`` are ``rows_rejected``, ``rows_dropped`` by cleaning or
+        ``rows_loaded``, and those have an ``amount_total`` and are ``last_dated`` on some day.
+        """
         return self.warehouse.table("load_log", ["batch_date"])
 
     def read(self, delivery: Delivery, days: DateRange = ALL_DAYS) -> DataFrame:
@@ -99,46 +108,71 @@ class FileLoader:
         self.load_batches(self.batches_of(settled), settled)
 
     def load_new(self, files: DataFrame, poll_time: datetime, max_dates: int | None = DATES_PER_POLL) -> None:
-        """Load the ready batches that no earlier poll handled, for each feed's oldest ``max_dates`` dates.
+        """Load the ready batches that no earlier poll loaded, for each feed's oldest ``max_dates`` new dates.
 
-        The others wait for the next poll. Without a limit, all are taken.
+        The others wait for the next poll. Without a limit, all are taken. Failed batches are tried again at every
+        poll, and do not count against the limit.
         """
         settled = settled_files(files, poll_time, self.deliveries)
-        batches = self.batches_of(drop_members(settled, self.handled(), BATCH) if self.log.exists() else settled)
+        handled = self.handled() if self.log.exists() else settled.selectExpr(*BATCH, "'' AS outcome").limit(0)
+        batches = self.batches_of(drop_members(settled, handled.where("outcome = 'loaded'"), BATCH))
         if max_dates is not None:
+            new = drop_members(batches, handled, BATCH)
             turn = F.row_number().over(Window.partitionBy("feed").orderBy("batch_date"))
-            dates = distinct_rows(batches.where("is_ready"), "feed", "batch_date").withColumn("turn", turn)
-            batches = drop_members(batches, dates.where(f"turn > {max_dates}"), ["feed", "batch_date"])
+            dates = distinct_rows(new.where("is_ready"), "feed", "batch_date").withColumn("turn", turn)
+            waiting = keep_members(new, dates.where(f"turn > {max_dates}"), ["feed", "batch_date"])
+            batches = drop_members(batches, waiting, BATCH)
         self.load_batches(batches, settled)
 
     def validate(self, files: DataFrame, poll_time: datetime) -> None:
         """Check the complete batches and write their rejects, without loading anything."""
         settled = settled_files(files, poll_time, self.deliveries)
         ready = self.batches_of(settled).where("is_ready")
-        faults = self._checked_lines(files_of(ready, settled)).where("reason IS NOT NULL")
+        archives = {each.feed: self._access(each) for each in self.deliveries if each.zipped}
+        faults = self._checked_lines(files_of(ready, settled), archives).where("reason IS NOT NULL")
         faults = materialize(self._protected(faults), "faults")
         had_rejects = keep_members(ready, self.read_rejects(), BATCH) if self.rejects.exists() else ready.limit(0)
-        self._write_rejects(faults, drop_members(had_rejects, faults, BATCH))
+        self.rejects.write_partitions(self._rejected(faults), drop_members(had_rejects, faults, BATCH))
 
     def handled(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The log of the batches that were loaded or failed."""
-        return self.log.read(days).where("outcome <> 'held_back'").drop("missing_pieces")
+        """The batches that were loaded or failed, with their loaded and rejected lines."""
+        handled = self.log.read(days).where("outcome <> 'held_back'")
+        return handled.select(*BATCH, "outcome", "rows_loaded", "rows_rejected")
 
     def batches_of(self, settled: DataFrame) -> DataFrame:
         return materialize(discover_batches(chosen_files(settled), self.deliveries), "batches")
 
     def load_batches(self, batches: DataFrame, settled: DataFrame) -> None:
-        """Load the ready ones of ``batches``. The log is written last, so a logged batch is wholly stored.
+        """Load the ready ones of ``batches``. The log is written last, and only if every line is accounted for.
 
-        Only a good load replaces anything: a batch that fails keeps the rows and the archive copy that it had.
+        Only a good load replaces anything: a batch that fails keeps the rows and the archive copy that it had,
+        and holds up no other.
         """
-        ready = batches.where("is_ready")
-        lines = materialize(self._protected(self._checked_lines(files_of(ready, settled))), "lines")
-        outcomes = materialize(_outcomes(lines), "outcomes")
-        good = drop_members(lines.where("fields IS NOT NULL"), outcomes.where("outcome = 'failed'"), BATCH)
-
-        feed_dates = summarize(batches, ["feed", "batch_date"], any_ready="bool_or(is_ready)").collect()
-        days = DateSet(day for _, day, _ in feed_dates)
+        ready, archives = batches.where("is_ready"), self._known_passwords()
+        locked = one_of("feed", [each.feed for each in self.deliveries if each.zipped and each.feed not in archives])
+        lines = self._checked_lines(files_of(ready.where(~locked), settled), archives)
+        lines = materialize(self._protected(lines), "lines")
+        unreadable = lines.where("reason = 'archive'")
+        good = drop_members(lines.where("fields IS NOT NULL"), unreadable, BATCH)
+
+        kept, facts = {}, [_line_facts(lines), ready.where(locked).selectExpr(*BATCH, "'password' AS failure")]
+        cleanings = [partial(clean_batches, self._typed(each, good), each.cleaning) for each in self.deliveries]
+        for delivery, (cleaned, failed) in zip(self.deliveries, side_by_side(self.warehouse.spark, cleanings)):
+            batch = ("site", f"'{delivery.feed}' AS feed", "table_date AS batch_date")
+            if cleaned is not None:
+                kept[delivery] = mark_encrypted(cleaned, delivery.layout.secrets, self.cipher and self.cipher.label)
+                facts.append(cleaned.selectExpr(*batch, "1 AS loaded", *_control_figures(delivery)))
+            if failed is not None:
+                facts.append(failed.selectExpr(*batch, "'cleaning' AS failure"))
+        waiting = batches.where("NOT is_ready").select(*BATCH, "missing_pieces")
+        self._store(kept, lines, materialize(_outcomes(union_all([*facts, waiting])), "outcomes"))
+
+    def _store(self, kept: Mapping[Delivery, DataFrame], lines: DataFrame, outcomes: DataFrame) -> None:
+        """Write the kept rows, their compressed copies and the rejects; reconcile those writes; log the outcomes."""
+        figures = {name: f"sum(rows_{name})" for name in ("read", "dropped", "loaded")}
+        totals = summarize(outcomes, ["feed", "batch_date", "outcome"], **figures).collect()
+        days = DateSet(total.batch_date for total in totals)
+        loaded = [total for total in totals if total.outcome == "loaded"]
         earlier = self.handled(days) if self.log.exists() else outcomes.limit(0)
 
         def emptied(count: str) -> DataFrame:
@@ -146,24 +180,50 @@ class FileLoader:
             had_some = earlier.where(f"{count} > 0 OR outcome = 'failed'")
             return keep_members(outcomes.where(f"{count} = 0 AND outcome = 'loaded'"), had_some, BATCH)
 
-        writes = [partial(self._write_rejects, lines, emptied("rows_rejected"))]
-        for delivery in self.deliveries:
-            due = DateSet(day for feed, day, any_ready in feed_dates if any_ready and feed == delivery.feed)
+        counts = WriteCounts()
+        flagged = flag_members(lines, outcomes.where("outcome = 'failed'"), BATCH, "has_failed")
+        rejects = self._rejected(flagged.select(*lines.columns, "has_failed"))
+        rejects = counts.counting(rejects, "rejected", ~F.col("has_failed")).drop("has_failed")
+        writes = [partial(self.rejects.write_partitions, rejects, emptied("rows_rejected"))]
+        for delivery, rows in kept.items():
+            due = DateSet(total.batch_date for total in loaded if total.feed == delivery.feed)
             if due or not self.table(delivery).exists():
                 self.table(delivery).exported.reopen(due)
-                writes += self._feed_writes(delivery, good, emptied("rows_loaded"))
+                stale = emptied("rows_loaded").where(F.col("feed") == delivery.feed)
+                stale = stale.selectExpr("batch_date AS table_date", "site")
+                writes.append(partial(self.table(delivery).write_partitions, counts.counting(rows, "loaded"), stale))
+                if delivery.zipped:
+                    copy = counts.counting(rows, "archived")
+                    writes.append(partial(self.archive(delivery).write_partitions, copy, stale))
         side_by_side(self.warehouse.spark, writes)
 
-        waiting = batches.where("NOT is_ready").selectExpr(*BATCH, "'held_back' AS outcome", "missing_pieces")
-        self.log.upsert(union_all([outcomes, drop_members(waiting, earlier, BATCH)]), days, BATCH)
-
-    def _checked_lines(self, files: DataFrame) -> DataFrame:
+        zipped = {delivery.feed for delivery in kept if delivery.zipped}
+        counts.require(sum(total.read - total.dropped for total in loaded), "loaded", "rejected")
+        counts.require(sum(total.loaded for total in loaded if total.feed in zipped), "archived")
+        is_waiting = F.col("outcome") == "held_back"
+        news = outcomes.where(~is_waiting).union(drop_members(outcomes.where(is_waiting), earlier, BATCH))
+        self.log.upsert(news.withColumn("poll", F.lit(self._next_poll())), days, BATCH)
+
+    def _next_poll(self) -> int:
+        counter = self.log.location / "_polls"
+        number = int(counter.read_text()) + 1 if counter.exists() else 1
+        counter.replace_text(str(number))
+        return number
+
+    def _access(self, delivery: Delivery) -> ArchiveAccess:
+        return ArchiveAccess(self.password_of(delivery.feed), delivery.member)
+
+    def _known_passwords(self) -> dict[str, ArchiveAccess]:
+        known = {}
+        for delivery in (each for each in self.deliveries if each.zipped):
+            try:
+                known[delivery.feed] = self._access(delivery)
+            except credentials.MissingSecret as lack:
+                log.warning("Any batches of %s will fail. %s", delivery.feed, lack)
+        return known
+
+    def _checked_lines(self, files: DataFrame, archives: Mapping[str, ArchiveAccess]) -> DataFrame:
         """The files' lines with their ``fields``, and a ``reason`` on those that cannot be loaded."""
-        archives = {
-            delivery.feed: ArchiveAccess(self.password_of(delivery.feed), delivery.member)
-            for delivery in self.deliveries
-            if delivery.zipped
-        }
         line_fault = F.when(F.col("line_no") != END_OF_FILE, self._by_layout(reject_reason))
         return (
             read_lines(files.select("path", *BATCH, "content").repartition("path"), archives)
@@ -187,9 +247,7 @@ class FileLoader:
             slot_of = dict(zip(layout.secrets, slots))
             return F.expr(f"array({', '.join(slot_of.get(f.name, text) for f, text in field_texts(layout).items())})")
 
-        def record(layout: Layout) -> Column:
-            return self.cipher.encrypt(F.col("line")) if layout.secrets else F.expr("make_valid_utf8(string(line))")
-
+        record = self.cipher.encrypt(F.col("line")) if self.cipher else F.expr("make_valid_utf8(string(line))")
         if slots:
             plain = lines.withColumn("secrets", self._by_layout(secrets))
             plain = plain.selectExpr("*", *(f"get(secrets, {n}) AS {slot}" for n, slot in enumerate(slots)))
@@ -199,41 +257,61 @@ class FileLoader:
             "line_no",
             *BATCH,
             "reason",
-            F.when(F.col("reason").isNotNull(), self._by_layout(record)).alias("record"),
+            F.when(F.col("reason").isNotNull(), record).alias("record"),
             F.when(F.expr("reason IS NULL AND fields IS NOT NULL"), self._by_layout(fields)).alias("fields"),
         )
 
     def _by_layout(self, value: Callable[[Layout], Column]) -> Column:
         return by_feed(self.deliveries, lambda delivery: value(delivery.layout))
 
-    def _feed_writes(self, delivery: Delivery, good: DataFrame, emptied: DataFrame) -> list[Callable[[], None]]:
-        """The writes of a feed's good batches and, for the feeds that come zipped, of their compressed copies."""
-        of_feed, table_date = F.col("feed") == delivery.feed, F.col("batch_date").alias("table_date")
-        typed = good.where(of_feed).select("path", "line_no", "site", table_date, *typed_fields(delivery.layout))
-        rows = clean_table(mark_encrypted(typed, delivery.layout.secrets), self.cleaning.get(delivery.feed, ()))
-        tables = [self.table(delivery), *([self.archive(delivery)] if delivery.zipped else [])]
-        stale = emptied.where(of_feed).select(table_date, "site")
-        return [partial(table.write_partitions, rows, stale) for table in tables]
+    def _typed(self, delivery: Delivery, good: DataFrame) -> DataFrame:
+        columns = ["path", "line_no", "site", F.col("batch_date").alias("table_date"), *typed_fields(delivery.layout)]
+        return good.where(F.col("feed") == delivery.feed).select(*columns)
 
-    def _write_rejects(self, lines: DataFrame, stale: DataFrame) -> None:
+    def _rejected(self, lines: DataFrame) -> DataFrame:
         """An unreadable archive is one reject, whatever lines came out of it before the damage showed."""
         unreadable = lines.where("reason = 'archive'")
         bad_lines = drop_members(lines.where("reason <> 'archive'"), unreadable, ["path"])
-        rejects = bad_lines.unionByName(unreadable).drop("fields")
-        self.rejects.write_partitions(rejects.hint("rebalance", *BATCH), stale)
+        rejects = bad_lines.unionByName(unreadable).drop("fields").hint("rebalance", *BATCH)
+        return mark_encrypted(rejects, ["record"], self.cipher and self.cipher.label)
 
 
-def _outcomes(lines: DataFrame) -> DataFrame:
-    counts = summarize(
-        lines,
-        BATCH,
-        failed="bool_or(reason <=> 'archive')",
-        good=count_where(f"reason IS NULL AND line_no <> {END_OF_FILE}"),
-        bad=count_where("reason IS NOT NULL"),
-    )
-    return counts.selectExpr(
+def _line_facts(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
         *BATCH,
-        "IF(failed, 'failed', 'loaded') AS outcome",
-        "IF(failed, 0, good) AS rows_loaded",
-        "IF(failed, 0, bad) AS rows_rejected",
+        "IF(reason = 'archive', reason, NULL) AS failure",
+        f"int(line_no <> {END_OF_FILE}) AS read",
+        "int(reason IS NOT NULL) AS rejected",
+        "int(fields IS NOT NULL) AS good",
+        "int(NULL) AS loaded",
+        f"CAST(NULL AS {MONEY}) AS amount",
+        "date(NULL) AS dated",
+    )
+
+
+def _control_figures(delivery: Delivery) -> tuple[str, str]:
+    """What a sender can check a load by: the feed's first amount, and its event date."""
+    amount = next((field.name for field in delivery.layout.fields if field.kind == "money"), "NULL")
+    dated = event if (event := EVENT_DATES.get(delivery.target)) in delivery.layout.names else "NULL"
+    return f"CAST({amount} AS {MONEY}) AS amount", f"date({dated}) AS dated"
+
+
+def _outcomes(facts: DataFrame) -> DataFrame:
+    """Add up what is known about the lines, the kept rows and the failures of each batch."""
+
+    def unless_failed(total: str) -> str:
+        return f"IF(max(failure) IS NULL, coalesce({total}, 0), 0)"
+
+    return summarize(
+        facts,
+        BATCH,
+        outcome="IF(count(missing_pieces) > 0, 'held_back', IF(count(failure) > 0, 'failed', 'loaded'))",
+        missing_pieces="max(missing_pieces)",
+        failure="max(failure)",
+        rows_read=unless_failed("sum(read)"),
+        rows_rejected=unless_failed("sum(rejected)"),
+        rows_dropped=unless_failed("sum(good) - count(loaded)"),
+        rows_loaded=unless_failed("count(loaded)"),
+        amount_total="coalesce(sum(amount), 0)",
+        last_dated="max(dated)",
     )

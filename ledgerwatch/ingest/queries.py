@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import SenderCipher
+from ledgerwatch.ingest import cleaning
 from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
 from ledgerwatch.ingest.notices import NoticeSync
 from ledgerwatch.ingest.protection import customer_totals, store_by_month
 from ledgerwatch.operators.aggregates import count_where, summarize
 from ledgerwatch.operators.sets import union_channels
+from ledgerwatch.plans.catalog import MORNING_LISTS
+from ledgerwatch.plans.model import feeds_behind
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources import landing, layouts
+from ledgerwatch.sources.batches import UNDATED, Manifest, added_up
 from ledgerwatch.sources.database import batch_counts
 from ledgerwatch.sources.layouts import Delivery
 from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, open_cipher, open_feeds
@@ -124,3 +129,41 @@ def archive_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = FileLoader(Warehouse.scratch(spark), open_cipher(spark), [layouts.ACCOUNT_MASTER])
     loader.load(open_feeds(spark, data_dir).having("landing_files", "feed", ["account_master"]), POLL_TIME)
     return loader.check_archive(layouts.ACCOUNT_MASTER)
+
+
+def configured_ingest_run(spark: SparkSession, data_dir: str, late_password: str = "ledger") -> DataFrame:
+    """Load with cleaning steps in two polls, the first lacking one feed's password; account for each batch's lines."""
+    postings = (cleaning.drop_without_account, cleaning.date_undated_postings)
+    steps = {"ledger": postings, "early_ledger": postings, "account_master": (cleaning.drop_closed_accounts,)}
+    deliveries = [replace(delivery, cleaning=steps.get(delivery.feed, ())) for delivery in layouts.DELIVERIES]
+    loader = FileLoader(Warehouse.scratch(spark), open_cipher(spark), deliveries)
+
+    def known_at_first(feed: str) -> str:
+        if feed == late_password:
+            raise credentials.MissingSecret("Its password has not been issued yet.")
+        return credentials.archive_password(feed)
+
+    for poller in (replace(loader, password_of=known_at_first), loader):
+        poller.load_new(open_feeds(spark, data_dir)["landing_files"], POLL_TIME, max_dates=None)
+    figures = ("rows_read", "rows_rejected", "rows_dropped", "rows_loaded", "amount_total", "last_dated")
+    ready = loader.log.read().where("outcome <> 'held_back'")
+    return ready.selectExpr(*landing.BATCH, "IF(outcome = 'loaded', poll, NULL) AS loaded_in", *figures)
+
+
+def feed_batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch of the models' feeds, as their file manifests know it: its rows and the dates that they are about."""
+    feeds, manifests = open_feeds(spark, data_dir), Warehouse.scratch(spark).manifests
+
+    def inventory(name: str) -> DataFrame:
+        return added_up(Manifest(manifests / name, name).shares(feeds.file_sets(name)))
+
+    names = feeds_behind(MORNING_LISTS)
+    inventories = side_by_side(spark, [partial(inventory, name) for name in names])
+    return union_channels(dict(zip(names, inventories)), "feed").selectExpr(
+        "feed",
+        "section AS list_name",
+        f"nullif(table_date, DATE'{UNDATED}') AS table_date",
+        "row_count",
+        "array_min(event_dates) AS first_dated",
+        "array_max(event_dates) AS last_dated",
+    )

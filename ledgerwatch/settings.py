@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import dataclasses
 import inspect
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
+from ledgerwatch.sources.layouts import Delivery, declared_deliveries
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -19,12 +21,16 @@ class Settings:
         watchlist_start: The first run date of the device and IP registries.
         parameters: Keyword arguments for a model's function by model name, such as other ``bands``.
         next_day_exports: The lists whose CSV files are named after the day following their run date.
+        deliveries: How the feeds come as files, and how they are cleaned.
+        ledger_buckets: If set, the net ledgers are stored clustered by account, in so many files a day.
     """
 
     history_start: date
     watchlist_start: date
     parameters: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     next_day_exports: Collection[str] = ()
+    deliveries: Sequence[Delivery] = declared_deliveries({})
+    ledger_buckets: int | None = None
 
     def arguments(self, model: str, function: Callable) -> dict[str, Any]:
         """A model's configured arguments. Where the default is a dataclass, a mapping may name just what differs."""

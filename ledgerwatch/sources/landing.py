@@ -58,6 +58,7 @@ def settled_files(files: DataFrame, poll_time: datetime, deliveries: Sequence[De
     return (
         files.where(one_of("feed", [delivery.feed for delivery in deliveries]))
         .where(f"modified_at <= TIMESTAMP_NTZ'{poll_time - SETTLING_TIME}'")
+        .where(F.col("file_name").startswith(by_feed(deliveries, lambda delivery: F.lit(delivery.prefix))))
         .where(F.col("file_name").endswith(by_feed(deliveries, lambda delivery: F.lit(delivery.extension))))
         .withColumns({"batch_date": by_feed(deliveries, date_text), "piece": by_feed(deliveries, piece)})
         .withColumn("batch_date", compact_date("batch_date"))

@@ -1,9 +1,20 @@
-"""How each feed is delivered: file type, pieces, record layout and the identifiers to encrypt."""
+"""How each feed is delivered: file names, pieces, record layout, the identifiers to encrypt and the cleaning."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Literal
+import pkgutil
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any, Literal, get_args
+
+from pyspark.sql import Column, DataFrame
+
+from ledgerwatch.functions.crypto import IDENTIFIERS
+
+Kind = Literal["text", "secret", "date", "money", "number", "flag"]
+
+CleaningStep = Callable[[DataFrame, Column], DataFrame]
+"""Takes a feed's good rows, typed and encrypted, and their batch date. It must keep ``table_date`` and ``site``."""
 
 
 @dataclass(frozen=True)
@@ -11,9 +22,13 @@ class Field:
     """A field of a record. ``width`` is in bytes and matters only to fixed-width layouts."""
 
     name: str
-    kind: Literal["text", "secret", "date", "money"] = "text"
+    kind: Kind = "text"
     width: int = 0
 
+    def __post_init__(self) -> None:
+        if self.kind not in get_args(Kind):
+            raise ValueError(f"The field {self.name} has the unknown kind {self.kind}.")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,6 +54,10 @@ class Delivery:
         monthly: Names carry a month, which stands for its first day, instead of a date.
         pieces: The labels of the files that make up a batch; empty if a batch is a single file.
         member: The archive member that holds the data; by default the first.
+        prefix: What the files' names begin with. Others in the feed's folder are ignored.
+        table: The feed table that the rows extend, if it is not named like the feed.
+        constants: Columns of that table, with their text, that the files leave implied, such as a list's name.
+        cleaning: Steps that are applied in order before the rows are stored.
     """
 
     feed: str
@@ -47,11 +66,24 @@ class Delivery:
     monthly: bool = False
     pieces: tuple[str, ...] = ()
     member: str | None = None
+    prefix: str = ""
+    table: str | None = None
+    constants: tuple[tuple[str, str], ...] = ()
+    cleaning: tuple[CleaningStep, ...] = ()
 
     @property
     def zipped(self) -> bool:
         return self.extension == ".zip"
 
+    @property
+    def target(self) -> str:
+        return self.table or self.feed
+
+    def with_secret_identifiers(self) -> Delivery:
+        """The same delivery, with every account number and customer id among its fields encrypted."""
+        fields = (replace(each, kind="secret") if each.name in IDENTIFIERS else each for each in self.layout.fields)
+        return replace(self, layout=replace(self.layout, fields=tuple(fields)))
+
 
 POSTING_LAYOUT = Layout(
     (
@@ -117,3 +149,27 @@ CUSTOMER_MASTER = Delivery(
 WARNING_FLAGS = Delivery("warning_flags", ".csv", WARNING_LAYOUT)
 
 DELIVERIES = (LEDGER, EARLY_LEDGER, ACCOUNT_MASTER, CUSTOMER_MASTER, WARNING_FLAGS)
+
+
+def declared_deliveries(declarations: Mapping[str, Mapping[str, Any]]) -> tuple[Delivery, ...]:
+    """A desk's deliveries: the usual ones, changed or added to by feed name, with all identifiers encrypted.
+
+    A declaration has the attributes of a ``Delivery``, with ``fields`` and ``separator`` for its layout. A field is
+    written as ``name[:kind[:width]]``, and a cleaning step as ``module:function``.
+    """
+
+    def field(text: str) -> Field:
+        name, *rest = text.split(":")
+        return Field(name, *rest[:1], *map(int, rest[1:]))
+
+    deliveries = {delivery.feed: delivery for delivery in DELIVERIES}
+    for feed, declared in declarations.items():
+        given = dict(declared)
+        if "fields" in given:
+            given["layout"] = Layout(tuple(map(field, given.pop("fields"))), given.pop("separator", None))
+        if "pieces" in given:
+            given["pieces"] = tuple(given["pieces"])
+        given["constants"] = tuple(given.get("constants", {}).items())
+        given["cleaning"] = tuple(map(pkgutil.resolve_name, given.get("cleaning", ())))
+        deliveries[feed] = replace(deliveries[feed], **given) if feed in deliveries else Delivery(feed, **given)
+    return tuple(delivery.with_secret_identifiers() for delivery in deliveries.values())

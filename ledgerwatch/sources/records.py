@@ -17,6 +17,12 @@ from ledgerwatch.sources.layouts import Field, Layout
 from ledgerwatch.sources.schemas import MONEY
 
 _AMOUNT = r"^-?[0-9]{1,16}([.][0-9]{1,2})?\z"
+_CONVERSIONS = {
+    "date": "try_to_date({}, 'yyyyMMdd')",
+    "money": f"try_cast({{}} AS {MONEY})",
+    "number": "try_cast({} AS double)",
+    "flag": "try_cast({} AS boolean)",
+}
 
 
 def cut_fields(layout: Layout) -> Column:
@@ -36,7 +42,7 @@ def field_texts(layout: Layout) -> dict[Field, str]:
 
 
 def reject_reason(layout: Layout) -> Column:
-    """The first reason why ``fields`` cannot be loaded: layout, date or amount. Null for a good record."""
+    """The first reason why ``fields`` cannot be loaded: layout, date, amount, number or flag; else null."""
     texts = field_texts(layout)
     unreadable = " OR ".join(f"get(fields, {index}) IS NULL" for index in range(len(texts)))
     reason = F.when(F.expr(f"{unreadable} OR size(fields) > {len(texts)}"), "layout")
@@ -44,14 +50,17 @@ def reject_reason(layout: Layout) -> Column:
         reason = reason.when(F.expr(text).isNotNull() & compact_date(text).isNull(), "date")
     for text in (text for field, text in texts.items() if field.kind == "money"):
         reason = reason.when(~F.expr(text).rlike(_AMOUNT), "amount")
+    for field, text in texts.items():
+        if field.kind in ("number", "flag"):
+            converted = _CONVERSIONS[field.kind].format(text)
+            reason = reason.when(F.expr(f"{text} IS NOT NULL AND {converted} IS NULL"), field.kind)
     return reason
 
 
 def typed_fields(layout: Layout) -> list[Column]:
     """The ``fields`` of a good record as named, typed columns."""
-    conversions = {"date": "try_to_date({}, 'yyyyMMdd')", "money": f"try_cast({{}} AS {MONEY})"}
     return [
-        F.expr(conversions.get(field.kind, "{}").format(text) + f" AS {field.name}")
+        F.expr(_CONVERSIONS.get(field.kind, "{}").format(text) + f" AS {field.name}")
         for field, text in field_texts(layout).items()
     ]
 

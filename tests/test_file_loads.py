@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.ingest import queries
 from ledgerwatch.ingest.files import FileLoader, poll_drop_folder
 from ledgerwatch.periods import DateRange
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.feeds import Feeds
 from ledgerwatch.sources.layouts import (
     ACCOUNT_MASTER,
@@ -52,7 +52,7 @@ def test_awkward_files_are_rejected_and_logged_as_they_are_by_hand(loader):
     _, rejects, outcomes = load_by_hand(awkward_files())
     assert Counter(reject[-1] for reject in rejects) == {"layout": 20, "archive": 6, "amount": 5, "date": 3}
     assert bag(loader.read_rejects().drop("record")) == Counter(rejects)
-    assert bag(loader.log.read().where("outcome <> 'held_back'").drop("missing_pieces")) == Counter(outcomes)
+    assert bag(loader.handled()) == Counter(outcomes)
 
 
 def test_an_incomplete_batch_is_held_back_with_its_missing_pieces(loader):
@@ -126,8 +126,8 @@ def test_a_failed_reload_leaves_the_batch_and_its_copy_as_they_were(spark, wareh
 
 def test_a_new_feed_needs_only_a_declaration_and_may_bring_its_own_cleaning(spark, warehouse, tmp_path):
     marks = replace(WARNING_FLAGS, feed="marks", extension=".txt", layout=replace(WARNING_LAYOUT, separator=","))
-    cleaning = {"marks": [lambda rows: rows.withColumn("warn_date", F.coalesce("warn_date", "table_date"))]}
-    loader = FileLoader(warehouse, None, [marks], cleaning=cleaning)
+    marks = replace(marks, cleaning=(lambda rows, day: rows.withColumn("warn_date", F.coalesce("warn_date", day)),))
+    loader = FileLoader(warehouse, None, [marks])
     loader.load(
         drop_folder(spark, tmp_path / "feeds", [delivered("A", "marks", "20260301.txt", b"1,,,,,,Y")]), POLL_TIME
     )
