@@ -79,21 +79,22 @@ def pass_through_figures(flows: DataFrame, days: DateRange) -> DataFrame:
     return _with_out_ratio(flows, days).withColumn("closing", F.expr("greatest(closing, 0)"))
 
 
-def _drained(net: DataFrame, days: DateRange, bands: Sequence[Band]) -> DataFrame:
+def drained_accounts(net: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS) -> DataFrame:
+    """The account-days within the pass-through bands, before any is withheld."""
     drained = days_within(net, lambda postings: pass_through_figures(account_day_flows(postings), days), bands)
     return drained.select(*ACCOUNT_DAY, *PASS_THROUGH_FIGURES, "out_ratio")
 
 
 def pass_through_early(net: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS) -> DataFrame:
     """Accounts that the evening feed shows taking in large deposits and being drained by ATM."""
-    return with_remark(_drained(net, days, bands).drop("out_ratio"), EVENING_REMARK)
+    return with_remark(drained_accounts(net, days, bands).drop("out_ratio"), EVENING_REMARK)
 
 
 def pass_through(
     net: DataFrame, sent: DataFrame, days: DateRange, bands: Sequence[Band] = PASS_THROUGH_BANDS
 ) -> DataFrame:
     """Accounts that took in large deposits and were drained by ATM, unless sent the evening before."""
-    return with_remark(suppress_sent(_drained(net, days, bands), sent, "previous_day"), MORNING_REMARK)
+    return with_remark(suppress_sent(drained_accounts(net, days, bands), sent, "previous_day"), MORNING_REMARK)
 
 
 def _in_segment_band(

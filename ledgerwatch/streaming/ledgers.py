@@ -22,7 +22,8 @@ from ledgerwatch.periods import DateRange, DateSet, add_days
 from ledgerwatch.prepare.netting import LOOKBACK_DAYS, net_reversals
 from ledgerwatch.rules.same_day import PASS_THROUGH_FIGURES, pass_through, pass_through_early
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Table, Warehouse
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
@@ -70,9 +71,13 @@ class NetLedgerStream:
 
 @dataclass(frozen=True)
 class PassThroughStream:
-    """Raises pass-through alerts from both feeds, and revises them when more rows of their batches come."""
+    """Raises pass-through alerts from both feeds, and revises them when more rows of their batches come.
+
+    With a cipher, the kept arrivals and the alerts hold only ciphertext.
+    """
 
     warehouse: Warehouse
+    cipher: Cipher | None = None
 
     @property
     def evening(self) -> Table:
@@ -93,7 +98,8 @@ class PassThroughStream:
         tables = {feed: _arrivals(self.warehouse, f"pass_through/{feed}") for feed in ("early_ledger", "ledger")}
 
         def keep(feed: str) -> DateSet:
-            return _keep_arrivals(batches.where(F.col("feed") == feed).drop("feed"), trigger_id, tables[feed])
+            rows = batches.where(F.col("feed") == feed).drop("feed")
+            return _keep_arrivals(self.cipher.protect(rows) if self.cipher else rows, trigger_id, tables[feed])
 
         spark = self.warehouse.spark
         evenings, mornings = side_by_side(spark, [partial(keep, feed) for feed in tables])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwatch.functions.crypto import Cipher
 from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.joins import drop_members, keep_members
 from ledgerwatch.periods import DateRange
@@ -16,7 +17,8 @@ from ledgerwatch.prepare.flows import loaded_on
 from ledgerwatch.prepare.netting import is_reversal, with_posting_time
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY
 from ledgerwatch.rules.pairs import cashout_pairs, large_movements, without_payouts
-from ledgerwatch.sinks.tables import Table, Warehouse
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
@@ -26,9 +28,11 @@ class CashoutPairStream:
 
     A late row can land between the two halves of a pair that was already found. Pairs are therefore not
     appended: the movements are kept, and the accounts that a trigger touches are paired again.
+    With a cipher, both hold only ciphertext.
     """
 
     warehouse: Warehouse
+    cipher: Cipher | None = None
 
     @property
     def table(self) -> Table:
@@ -40,6 +44,8 @@ class CashoutPairStream:
     def on_trigger(self, postings: DataFrame, trigger_id: int) -> None:
         days = DateRange.spanning(distinct_dates(postings))
         arrived = large_movements(without_payouts(loaded_on(with_posting_time(postings.where(~is_reversal())), days)))
+        if self.cipher:
+            arrived = self.cipher.protect(arrived)
         arrived = arrived.withColumn("trigger_id", F.lit(str(trigger_id)))
         movements = self.warehouse.table("state/cashout_pairs/movements", ["table_date", "trigger_id"])
         movements.write_partitions(arrived.hint("rebalance", "table_date"))

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.ingest.files import FileLoader
 from ledgerwatch.links.blacklist import new_blacklist_entries
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import DateRange, add_days
+from ledgerwatch.prepare.netting import net_reversals
 from ledgerwatch.prepare.warnings import warning_status
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.rules.same_day import drained_accounts
+from ledgerwatch.session import side_by_side
+from ledgerwatch.sinks.warehouse import Warehouse
+from ledgerwatch.sources.feeds import SuppliedFeeds
+from ledgerwatch.storage import materialize
 from ledgerwatch.streaming.arrivals import LandingStream
 from ledgerwatch.streaming.ledgers import NetLedgerStream, PassThroughStream
 from ledgerwatch.streaming.pairs import CashoutPairStream
 from ledgerwatch.streaming.screening import BlacklistScreen
 from ledgerwatch.streaming.settling import StableBatchStream
+from ledgerwatch.streaming.suppression import ALERT_SCHEMAS, SuppressionStream
 from ledgerwatch.streaming.triggers import replay
 from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, RUN_DATES, open_cipher, open_feeds
 
@@ -37,9 +44,10 @@ def landing_ingest_stream(spark: SparkSession, data_dir: str, deliveries: int =
 
 def notice_stable_batches_stream(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Release each daily batch of notices once its count holds still; return when, and how long it took."""
-    job = StableBatchStream(Warehouse.scratch(spark))
-    replay(open_feeds(spark, data_dir), ["alert_notices"], _by_time("inserted_at"), job.start, deliveries)
-    job.release_before(datetime.max)
+    job, feeds = StableBatchStream(Warehouse.scratch(spark)), open_feeds(spark, data_dir)
+    last_row = feeds["alert_notices"].selectExpr("max(inserted_at)").first()[0] or POLL_TIME
+    poll_on = partial(job.clock.tick, last_row + timedelta(days=1))
+    replay(feeds, ["alert_notices"], _by_time("inserted_at"), job.start, deliveries, poll_on)
     return job.released.read()
 
 
@@ -71,3 +79,16 @@ def blacklist_screen_stream(spark: SparkSession, data_dir: str, deliveries: int
     job = BlacklistScreen(Warehouse.scratch(spark), blacklist)
     replay(feeds, ["channel_log"], _BY_BATCH, job.start, deliveries)
     return job.hits()
+
+
+def live_suppression_stream(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Join live feeds of the morning's and the evening's pass-through hits; return the morning's that were sent."""
+    feeds, job = open_feeds(spark, data_dir), SuppressionStream(Warehouse.scratch(spark))
+
+    def hits(ledger: str) -> DataFrame:
+        return materialize(drained_accounts(net_reversals(feeds[ledger], RUN_DATES), RUN_DATES), "hits")
+
+    live = dict(zip(ALERT_SCHEMAS, side_by_side(spark, [partial(hits, "ledger"), partial(hits, "early_ledger")])))
+    close_all = partial(job.clock.tick, datetime.combine(add_days(RUN_DATES.last, job.patience_days), time()))
+    replay(SuppliedFeeds(spark, data_dir, live), list(live), _BY_BATCH, job.start, deliveries, close_all)
+    return job.alerts()

@@ -7,27 +7,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwatch.functions.crypto import Cipher, common_key, key_of
 from ledgerwatch.links.blacklist import listings_by_route, screen_transfers
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.schemas import SCHEMAS
 from ledgerwatch.storage import materialize
 from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, resumable
 
 
 class BlacklistScreen:
-    """A stateless join to a fixed blacklist. Spark's file sink appends each hit exactly once."""
+    """A stateless join to a fixed blacklist. Spark's file sink appends each hit exactly once.
 
-    def __init__(self, warehouse: Warehouse, blacklist: DataFrame):
-        self.warehouse = warehouse
+    An encrypted blacklist is never decrypted: the arriving transfers are encrypted with its ``cipher`` instead.
+    """
+
+    def __init__(self, warehouse: Warehouse, blacklist: DataFrame, cipher: Cipher | None = None):
+        common_key({"the blacklist": key_of(blacklist.schema), "the stream": cipher and cipher.label})
+        self.warehouse, self.cipher = warehouse, cipher
         self.path = (warehouse.root / "streamed/blacklist_hits").path
         self.blacklist = materialize(blacklist, "blacklist")
         self.listings = materialize(listings_by_route(self.blacklist), "listings")
 
     def start(self, channel_log: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        hits = screen_transfers(channel_log, self.blacklist, self.listings)
+        hits = self._screened(channel_log)
         return resumable(hits, self.warehouse, "blacklist_screen", trigger).format("parquet").start(self.path)
 
     def hits(self) -> DataFrame:
         spark = self.warehouse.spark
         no_requests = spark.createDataFrame([], SCHEMAS["channel_log"])
-        return spark.read.schema(screen_transfers(no_requests, self.blacklist, self.listings).schema).parquet(self.path)
+        return spark.read.schema(self._screened(no_requests).schema).parquet(self.path)
+
+    def _screened(self, requests: DataFrame) -> DataFrame:
+        if self.cipher:
+            requests = self.cipher.protect(requests)
+        return screen_transfers(requests, self.blacklist, self.listings)

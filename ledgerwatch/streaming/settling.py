@@ -6,64 +6,78 @@ settled at the first poll that finds rows and no more of them than the poll befo
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerwatch.operators.aggregates import pick_per_key, summarize
-from ledgerwatch.periods import ALL_DAYS
-from ledgerwatch.sinks.tables import Table, Warehouse
+from ledgerwatch.operators.sets import union_all
+from ledgerwatch.periods import DateSet
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.database import extract_batches
-from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
+from ledgerwatch.streaming import batch_timers
+from ledgerwatch.streaming.batch_timers import POLL_SECONDS, STALL_SECONDS
+from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, Clock, on_each_trigger
 
-POLL_SECONDS = 300
-STALL_SECONDS = 7200
+log = logging.getLogger(__name__)
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
-_POLL = f"INTERVAL '{POLL_SECONDS}' SECOND"
 
 
-def rows_per_poll(notices: DataFrame) -> DataFrame:
-    """How many rows of each ``batch_date`` each ``poll`` is the first to see. The clock bounds this table's size."""
-    poll = f"{_EPOCH} + {_POLL} * ceil(CAST(inserted_at - {_EPOCH} AS DECIMAL(20, 6)) / {POLL_SECONDS})"
-    seen = extract_batches(notices, "notify_date").selectExpr("table_date AS batch_date", f"{poll} AS poll")
-    return summarize(seen, ["batch_date", "poll"], new_rows=F.count("*"))
+def _first_poll_from(time: str) -> Column:
+    return F.expr(f"bigint(ceil(CAST({time} - {_EPOCH} AS DECIMAL(20, 6)) / {POLL_SECONDS})) * {POLL_SECONDS} AS poll")
 
 
-def stable_batches(polls: DataFrame) -> DataFrame:
-    """When each batch is released, given ``rows_per_poll`` and that no more rows come.
+def _time_of(poll: str) -> Column:
+    return F.expr(f"{_EPOCH} + INTERVAL '1' SECOND * {poll}")
 
-    Released dates only ever move forward, so a batch that settles after one with a later date is passed over.
+
+def batch_events(notices: DataFrame, ticks: DataFrame) -> DataFrame:
+    """From a stream of rows in order of ``inserted_at``, the stream of batches that have stalled or settled.
+
+    A row or a tick proves that all polls before its own have happened, so the watermark trails it by a second.
+    Each batch's counts per poll wait in the state store, with a timer on the next poll that could decide anything.
     """
-    timeline = Window.partitionBy("batch_date").orderBy("poll")
-    quiet = (
-        polls.select(
-            "batch_date",
-            F.expr(f"poll + {_POLL} AS released_at"),
-            F.min("poll").over(timeline).alias("first_seen"),
-            F.sum("new_rows").over(timeline).alias("row_count"),
-            F.lead("poll").over(timeline).alias("next_change"),
+    rows = extract_batches(notices, "notify_date").withColumnRenamed("table_date", "batch_date")
+    return (
+        union_all([rows.select("batch_date", _first_poll_from("inserted_at")), ticks.select(_first_poll_from("now"))])
+        .where("poll IS NOT NULL")
+        .mapInArrow(batch_timers.count_in_passing, batch_timers.COUNTS)
+        .withColumn("poll_time", F.timestamp_seconds("poll"))
+        .withWatermark("poll_time", "1 second")
+        .groupBy("batch_date")
+        .applyInPandasWithState(
+            batch_timers.watch_batch,
+            batch_timers.EVENTS,
+            batch_timers.STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
-        .where("NOT next_change <=> released_at")
-        .drop("next_change")
     )
-    settled = pick_per_key(quiet, ["batch_date"], ["released_at"], lowest=True)
-    # One row per calendar day is left, so this window needs no partitioning.
+
+
+def releases(settled: DataFrame) -> DataFrame:
+    """Released dates only ever move forward, so a batch that settles after one with a later date is passed over."""
+    # There is one row per calendar day, so this window needs no partitioning.
     this_and_later = Window.orderBy(F.desc("batch_date"))
-    return (
-        settled.withColumn("is_first", F.col("released_at") == F.min("released_at").over(this_and_later))
-        .where("is_first")
-        .selectExpr(*settled.columns, f"released_at - first_seen > INTERVAL '{STALL_SECONDS}' SECOND AS stalled")
+    in_time = settled.withColumn("is_first", F.col("poll") == F.min("poll").over(this_and_later)).where("is_first")
+    return in_time.select(
+        "batch_date",
+        _time_of("poll").alias("released_at"),
+        _time_of("first_poll").alias("first_seen"),
+        "row_count",
+        F.expr(f"poll - first_poll > {STALL_SECONDS} AS stalled"),
     )
 
 
 @dataclass(frozen=True)
 class StableBatchStream:
-    """Watches rows arrive in order of ``inserted_at``. Each trigger is reduced to counts before it meets the state."""
+    """Watches a table's rows arrive. While none come, tick its ``clock`` for the polls to go on."""
 
     warehouse: Warehouse
 
@@ -72,23 +86,23 @@ class StableBatchStream:
         return self.warehouse.table("streamed/released_batches", ["batch_date"])
 
     @property
-    def _counts(self) -> Table:
-        return self.warehouse.table("state/stable_batches/counts", ["batch_date"])
+    def events(self) -> Table:
+        """When each batch settled and, if it kept changing for too long, when it stalled."""
+        return self.warehouse.table("streamed/batch_events", ["batch_date"])
+
+    @property
+    def clock(self) -> Clock:
+        return Clock(self.warehouse.checkpoints / "stable_batches_clock")
 
     def start(self, notices: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return on_each_trigger(notices, self.on_trigger, self.warehouse, "stable_batches", trigger)
-
-    def on_trigger(self, notices: DataFrame, trigger_id: int) -> None:
-        """A row proves that all polls before its own have happened, so those can be decided."""
-        counts = rows_per_poll(notices).withColumn("trigger_id", F.lit(trigger_id).cast("bigint"))
-        self._counts.upsert(counts, ALL_DAYS, ["batch_date", "poll", "trigger_id"])
-        if newest_poll := self._counts.read().agg(F.max("poll")).first()[0]:
-            self.release_before(newest_poll)
-
-    def release_before(self, now: datetime) -> None:
-        """Decide the polls before ``now``. Call this when the stream is caught up and the source has gone quiet."""
-        if not self._counts.exists():
-            return
-        polls = summarize(self._counts.read(), ["batch_date", "poll"], new_rows=F.sum("new_rows"))
-        due = stable_batches(polls).where(f"released_at < TIMESTAMP_NTZ'{now}'")
-        self.released.insert_absent(due, ALL_DAYS, ["batch_date"])
+        events = batch_events(notices, self.clock.ticks())
+        return on_each_trigger(events, self.on_trigger, self.warehouse, "batch_events", trigger)
+
+    def on_trigger(self, events: DataFrame, trigger_id: int) -> None:
+        """A batch has two events at most. Only unseen ones are added, so a repeated trigger releases nothing twice."""
+        news = events.select("batch_date", "event").collect()
+        if stalled := DateSet(day for day, event in news if event == "stalled"):
+            log.warning("The notices of %s have kept changing for over %d seconds.", stalled, STALL_SECONDS)
+        if (days := DateSet(day for day, _ in news)) or not self.released.exists():
+            self.events.insert_absent(events, days, ["batch_date", "event"])
+            self.released.insert_absent(releases(self.events.read().where("event = 'settled'")), days, ["batch_date"])

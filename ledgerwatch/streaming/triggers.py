@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.feeds import Feeds, trim_text
 from ledgerwatch.sources.schemas import SCHEMAS
 from ledgerwatch.storage import Location, scratch_folder, scratch_scope
@@ -22,17 +25,36 @@ UNTIL_CAUGHT_UP: Mapping[str, object] = {"availableNow": True}
 FILES_PER_TRIGGER = 1000
 
 
-def read_arrivals(inbox: Location, feed: str, max_files: int | None = FILES_PER_TRIGGER) -> DataFrame:
+def read_arrivals(
+    inbox: Location, feed: str, max_files: int | None = FILES_PER_TRIGGER, schema: str | None = None
+) -> DataFrame:
     """A stream of a feed's rows from the Parquet files that appear under ``<inbox>/<feed>``.
 
     A trigger takes the oldest ``max_files``, so a backlog drains over several triggers of the same start.
+    Rows that are not one of the declared feeds need a ``schema``.
     """
-    reader = inbox.spark.readStream.schema(SCHEMAS[feed]).option("recursiveFileLookup", True)
+    reader = inbox.spark.readStream.schema(schema or SCHEMAS[feed]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return trim_text(reader.parquet((inbox / feed).path))
 
 
+@dataclass(frozen=True)
+class Clock:
+    """A stream of ticks. Spark's watermark moves only with rows, so this lets time pass while a source is silent."""
+
+    folder: Location
+
+    def tick(self, now: datetime) -> None:
+        """Declare that all rows from before ``now`` have arrived."""
+        (draft := self.folder / "_draft").write_text(now.isoformat())
+        draft.publish_as(self.folder / uuid.uuid4().hex)
+
+    def ticks(self) -> DataFrame:
+        (self.folder / "_clock").write_text("")
+        return self.folder.spark.readStream.text(self.folder.path).selectExpr("CAST(value AS TIMESTAMP_NTZ) AS now")
+
+
 def resumable(stream: DataFrame, warehouse: Warehouse, name: str, trigger: Mapping[str, object]) -> DataStreamWriter:
     """A writer whose progress is saved in the warehouse, beside the tables that it fills."""
     return stream.writeStream.option("checkpointLocation", (warehouse.checkpoints / name).path).trigger(**trigger)
@@ -58,13 +80,19 @@ def on_each_trigger(
 
 
 def replay(
-    feeds: Feeds, names: list[str], arrival: str, start: Callable[..., StreamingQuery], deliveries: int = 3
+    feeds: Feeds,
+    names: list[str],
+    arrival: str,
+    start: Callable[..., StreamingQuery],
+    deliveries: int = 3,
+    at_the_end: Callable[[], None] = lambda: None,
 ) -> None:
     """Feed stored tables, unchanged, through a streaming job in several deliveries of about equal size.
 
     ``arrival`` is a numeric SQL expression that orders the rows; rows that tie arrive together. For each
     delivery, ``start`` gets one stream per table and runs from its checkpoint until it has caught up.
-    The files of one delivery have no order among them, so they make one trigger.
+    The files of one delivery have no order among them, so they make one trigger. ``at_the_end`` is called
+    once the last delivery is in, before the job gets to it.
     """
     spark = feeds.spark
     tables = {name: feeds.as_stored(name) for name in names}
@@ -88,4 +116,6 @@ def replay(
         for name in names:
             if (files := waiting / name / f"delivery={step}").exists():
                 files.publish_as(inbox / name / f"delivery-{step}")
-        start(*(read_arrivals(inbox, name, max_files=None) for name in names)).awaitTermination()
+        if step == len(cuts):
+            at_the_end()
+        start(*(read_arrivals(inbox, name, None, tables[name].schema.toDDL()) for name in names)).awaitTermination()
