@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ledgerwatch import codes
 from ledgerwatch.functions.identity import branch_prefix
 from ledgerwatch.functions.money import safe_ratio
-from ledgerwatch.operators.aggregates import count_where, ordered_list, summarize
+from ledgerwatch.operators.aggregates import count_where, ordered_list, summarize, total_where
+from ledgerwatch.operators.joins import join_lookback
 from ledgerwatch.operators.sequences import order_report
-from ledgerwatch.prepare.warnings import with_status
+from ledgerwatch.prepare.warnings import ACCOUNT_DAY, with_status
 
 CONFIRMATION_DAYS = 30
 
@@ -74,6 +75,31 @@ def rule_backtest(alerts: DataFrame, warnings: DataFrame, rule_names: Sequence[s
     return complete.select("rule_name", *counts, precision, "mean_lead_days")
 
 
+def missed_warnings(warnings: DataFrame, alerts: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per warning, the alerts of the thirty days up to it, and the money that left then: in all, and after the first.
+
+    Alerts and ``account_day_flows`` have one row per account and day when they meet a warning, so 31 at most.
+    """
+    warned = warnings.selectExpr("warn_date AS table_date", "act_no")
+    by_day = ["act_no", F.col("table_date").alias("alerted_on")]
+    daily = summarize(alerts, by_day, alerts="count(*)", rules=ordered_list("rule_name", ","))
+    alerted = summarize(
+        join_lookback(warned, daily, "act_no", "alerted_on", CONFIRMATION_DAYS, keep_all=True),
+        ACCOUNT_DAY,
+        is_missed="count(alerts) = 0",
+        alert_count="coalesce(sum(alerts), 0)",
+        first_alert="min(alerted_on)",
+        first_rules="coalesce(min_by(rules, alerted_on), '')",
+    )
+    outflows = flows.selectExpr("act_no", "table_date AS left_on", "out_total AS amount")
+    return summarize(
+        join_lookback(alerted, outflows, "act_no", "left_on", CONFIRMATION_DAYS, keep_all=True),
+        ["act_no", F.col("table_date").alias("warn_date"), *alerted.columns[len(ACCOUNT_DAY) :]],
+        out_total=total_where("true"),
+        out_after_alert=total_where("left_on > first_alert"),
+    )
+
+
 def branch_warning_summary(status: DataFrame) -> DataFrame:
     """Flagged accounts per day and branch. Recruiters work locally, so fresh warnings tend to cluster."""
     return summarize(
