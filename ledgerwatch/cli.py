@@ -17,20 +17,22 @@ from ledgerwatch.ingest.files import DATES_PER_POLL, FileLoader, poll_drop_folde
 from ledgerwatch.ingest.notices import NoticeSync
 from ledgerwatch.ingest.release import ReleasedFeeds
 from ledgerwatch.ingest.rotation import rotate_key
+from ledgerwatch.ingest.sealing import SealedFeeds
+from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.periods import DateRange
 from ledgerwatch.plans import deliveries, jobs
-from ledgerwatch.plans.catalog import MODELS, ip_payee_blacklist
+from ledgerwatch.plans.catalog import EVENING_LISTS, MODELS, MORNING_LISTS, ip_payee_blacklist
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import export_query
-from ledgerwatch.plans.model import Keep, Model
+from ledgerwatch.plans.model import Keep, Model, feeds_behind
 from ledgerwatch.session import create_session
 from ledgerwatch.settings import Settings
 from ledgerwatch.sinks.exports import export_csv_folder
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.database import read_jdbc_batches
 from ledgerwatch.sources.landing import scan_drop_folder
-from ledgerwatch.sources.layouts import DELIVERIES
+from ledgerwatch.sources.layouts import declared_deliveries
 from ledgerwatch.sources.records import read_records
 from ledgerwatch.storage import Location, materialize
 from ledgerwatch.streaming.arrivals import LandingStream
@@ -38,23 +40,37 @@ from ledgerwatch.streaming.ledgers import NetLedgerStream, PassThroughStream
 from ledgerwatch.streaming.pairs import CashoutPairStream
 from ledgerwatch.streaming.screening import BlacklistScreen
 from ledgerwatch.streaming.settling import StableBatchStream
+from ledgerwatch.streaming.suppression import ALERT_SCHEMAS, SuppressionStream
 from ledgerwatch.streaming.triggers import FILES_PER_TRIGGER, UNTIL_CAUGHT_UP, read_arrivals
 
 Command = Callable[[Desk, argparse.Namespace], DataFrame | None]
 
+
+def _loader(desk: Desk) -> FileLoader:
+    return FileLoader(desk.warehouse, desk.cipher, desk.settings.deliveries)
+
+
+def _screen(desk: Desk) -> BlacklistScreen:
+    return BlacklistScreen(desk.warehouse, desk.table(ip_payee_blacklist).read(), desk.cipher)
+
+
 # The feeds that each streaming job reads, and how to set it up for a desk.
 _STREAMS = {
-    "landing": (["landing_files"], lambda desk: LandingStream(FileLoader(desk.warehouse, desk.cipher))),
+    "landing": (["landing_files"], lambda desk: LandingStream(_loader(desk))),
     "notices": (["alert_notices"], lambda desk: StableBatchStream(desk.warehouse)),
     "net-ledger": (["ledger"], lambda desk: NetLedgerStream(desk.warehouse, desk.cipher)),
-    "pass-through": (["ledger", "early_ledger"], lambda desk: PassThroughStream(desk.warehouse)),
-    "pairs": (["early_ledger"], lambda desk: CashoutPairStream(desk.warehouse)),
-    "screen": (["channel_log"], lambda desk: BlacklistScreen(desk.warehouse, desk.read(ip_payee_blacklist, ALL_DAYS))),
+    "pass-through": (["ledger", "early_ledger"], lambda desk: PassThroughStream(desk.warehouse, desk.cipher)),
+    "pairs": (["early_ledger"], lambda desk: CashoutPairStream(desk.warehouse, desk.cipher)),
+    "screen": (["channel_log"], _screen),
+    "suppression": (list(ALERT_SCHEMAS), lambda desk: SuppressionStream(desk.warehouse, desk.cipher)),
 }
 
 
-def configured_desk(spark: SparkSession, config_file: Path) -> Desk:
-    """The desk that a JSON file describes with ``feeds``, ``warehouse`` and the fields of ``Settings``."""
+def configured_desk(spark: SparkSession, config_file: Path, *, keyless: bool = False) -> Desk:
+    """The desk that a JSON file describes with ``feeds``, ``warehouse`` and the fields of ``Settings``.
+
+    A ``keyless`` desk reads neither the key nor ``feeds``, but only what has been sealed into the warehouse.
+    """
     config = json.loads(config_file.read_text(encoding="utf-8"))
     parameters = config.get("parameters", {})
     if unknown := sorted(set(parameters) - set(MODELS)):
@@ -64,8 +80,13 @@ def configured_desk(spark: SparkSession, config_file: Path) -> Desk:
         watchlist_start=date.fromisoformat(config["watchlist_start"]),
         parameters=parameters,
         next_day_exports=config.get("next_day_exports", ()),
+        deliveries=declared_deliveries(config.get("deliveries", {})),
+        ledger_buckets=config.get("ledger_buckets"),
     )
-    warehouse, cipher = Warehouse(spark, config["warehouse"]), Cipher(spark, *credentials.storage_keys())
+    warehouse = Warehouse(spark, config["warehouse"])
+    if keyless:
+        return Desk(SealedFeeds.of(warehouse), warehouse, settings)
+    cipher = Cipher(spark, *credentials.storage_keys())
     return Desk(ReleasedFeeds(spark, config["feeds"], warehouse, cipher), warehouse, settings, cipher)
 
 
@@ -91,14 +112,16 @@ def _now(spark: SparkSession) -> datetime:
 def poll(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Tell which feeds and dates have batches that became ready since the last poll."""
     files, poll_time = _drop_folder(desk, args)
-    return poll_drop_folder(files, desk.warehouse, poll_time).where("is_new").groupBy("feed", "batch_date").count()
+    batches = poll_drop_folder(files, desk.warehouse, poll_time, desk.settings.deliveries)
+    return batches.where("is_new").groupBy("feed", "batch_date").count()
 
 
 def load(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Load the complete batches of some dates from the drop folder, and release them to the models."""
-    chosen = [delivery for delivery in DELIVERIES if not args.feed or delivery.feed in args.feed]
-    outcomes = deliveries.run_load(desk, *_drop_folder(desk, args), _days(args), chosen)
-    return outcomes.groupBy("feed", "batch_date", "outcome", "missing_pieces").count()
+    outcomes = deliveries.run_load(desk, *_drop_folder(desk, args), _days(args), args.feed or ())
+    lines = {name: f"sum({name})" for name in ("rows_read", "rows_rejected", "rows_dropped", "rows_loaded")}
+    keys = ["feed", "batch_date", "outcome", "failure", "missing_pieces"]
+    return summarize(outcomes, keys, sites="count(*)", **lines)
 
 
 def process(desk: Desk, args: argparse.Namespace) -> DataFrame:
@@ -110,7 +133,8 @@ def process(desk: Desk, args: argparse.Namespace) -> DataFrame:
 
 def check_layout(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Count the lines of plain files, of any size, that a feed's layout would accept and reject."""
-    good, rejected = read_records(desk.spark, args.file, {each.feed: each.layout for each in DELIVERIES}[args.feed])
+    layouts = {delivery.feed: delivery.layout for delivery in desk.settings.deliveries}
+    good, rejected = read_records(desk.spark, args.file, layouts[args.feed])
     return good.selectExpr("'accepted' AS reason").union(rejected.select("reason")).groupBy("reason").count()
 
 
@@ -125,6 +149,24 @@ def sync_notices(desk: Desk, args: argparse.Namespace) -> DataFrame:
     return sync.table.read(_days(args)).groupBy("table_date").count()
 
 
+def seal(desk: Desk, args: argparse.Namespace) -> None:
+    """Encrypt the new and changed batches of all feeds into the warehouse, for jobs that run --keyless."""
+    desk.seal(feeds_behind(MODELS.values()))
+
+
+def report(desk: Desk, args: argparse.Namespace) -> None:
+    """Decrypt and export the finished lists of some dates that have not been exported yet."""
+    jobs.run_report(desk, _days(args), EVENING_LISTS if args.evening else MORNING_LISTS)
+
+
+def repair(desk: Desk, args: argparse.Namespace) -> DataFrame:
+    """Correct all stored lists after late or changed batches of any feed. The single corrections go to exports."""
+    corrections = jobs.repair(desk)
+    export_csv_folder(corrections, (desk.warehouse.exports / "corrections").new_folder(str(date.today())))
+    totals = {name: f"sum({name})" for name in ("rows_removed", "rows_added")}
+    return summarize(corrections, ["list_name", "table_date"], **totals)
+
+
 def monthly(desk: Desk, args: argparse.Namespace) -> DataFrame:
     """Merge the masters into the customer and account histories, up to a month or the newest batch."""
     return jobs.run_monthly(desk, args.month)
@@ -181,17 +223,25 @@ def stream(desk: Desk, args: argparse.Namespace) -> None:
     feeds, job_for = _STREAMS[args.job]
     job, inbox = job_for(desk), Location(desk.spark, args.inbox)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else UNTIL_CAUGHT_UP
-    started = _now(desk.spark)
-    # Notices are only counted, and a count may be judged stable only once the whole backlog is in it.
-    max_files = None if isinstance(job, StableBatchStream) else args.max_files
-    job.start(*(read_arrivals(inbox, feed, max_files) for feed in feeds), trigger=trigger).awaitTermination()
-    if isinstance(job, StableBatchStream):
-        job.release_before(started)
+    # A job with a clock takes its whole backlog in one trigger, so that no tick overtakes a row.
+    clock = getattr(job, "clock", None)
+    streams = [read_arrivals(inbox, feed, None if clock else args.max_files, ALERT_SCHEMAS.get(feed)) for feed in feeds]
+    query = None
+    while query is None or query.isActive:
+        if clock:
+            clock.tick(_now(desk.spark))
+        query = query or job.start(*streams, trigger=trigger)
+        query.awaitTermination(args.every)
+
+
+# The commands that only model, and so can do without the key.
+_MODELLING = (monthly, evening, morning, backfill, catch_up, repair)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwatch", description="Account-fraud analytics on Spark.")
     parser.add_argument("--config", type=Path, required=True, help="JSON file with the folders and start dates")
+    parser.add_argument("--keyless", action="store_true", help="model on the sealed feeds; leave exports to report")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Command, *, dated: bool = True, ranged: bool = False) -> argparse.ArgumentParser:
@@ -203,13 +253,12 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--until", type=date.fromisoformat, help="the last date, for a range")
         return sub
 
-    feeds = [delivery.feed for delivery in DELIVERIES]
     sub = command(check_layout, dated=False)
-    sub.add_argument("feed", choices=feeds)
+    sub.add_argument("feed")
     sub.add_argument("file", nargs="+")
 
     polling, loading, processing = command(poll, dated=False), command(load, ranged=True), command(process, dated=False)
-    loading.add_argument("--feed", action="append", choices=feeds)
+    loading.add_argument("--feed", action="append")
     processing.add_argument("--max-dates", type=int, default=DATES_PER_POLL, help="per feed; the others wait")
     for sub in (polling, loading, processing):
         sub.add_argument("--drop-folder", help="read <site>/<feed>/<file> here instead of the landing_files table")
@@ -232,7 +281,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--model", action="append", type=_stored_model)
 
     command(take_over).add_argument("--registry", action="append", required=True, metavar="PATH")
-    command(rotate, dated=False)
+    command(report, ranged=True).add_argument("--evening", action="store_true", help="the evening's lists instead")
+    for run in (seal, repair, rotate):
+        command(run, dated=False)
 
     sub = command(export, ranged=True)
     sub.add_argument("--name", required=True, help="the export's folder")
@@ -254,10 +305,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.keyless and args.run not in _MODELLING:
+        parser.error(f"{args.run.__name__} needs the key")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
-    desk = configured_desk(create_session(), args.config)
+    desk = configured_desk(create_session(), args.config, keyless=args.keyless)
     if (summary := args.run(desk, args)) is not None:
         # A summary has a row per list or feed and date, so all of it can be both stored and shown.
         summary = materialize(summary, "summary").orderBy(*summary.columns)

@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+import copy
 import hmac
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 IDENTIFIERS = frozenset(
-    """accounts acct_nbr_ori act_no counterparty id listed_act marked_act origin own_trans_acct payee ring_id sources
-    trns_in_act""".split()
+    """accounts acct_nbr_ori act_no act_no_in act_no_out counterparty id listed_act marked_act origin own_trans_acct
+    payee ring_id sources trns_in_act""".split()
 )
-"""The columns that hold account numbers or customer ids, in whichever ledger, master or list."""
+"""The columns that hold account numbers or customer ids, in whichever feed, history or list."""
 
-_ENCRYPTED = "encrypted"
+
+class _Members(NamedTuple):
+    """How a text is joined from identifiers, where it can be cut again, and how much of each piece is no secret."""
+
+    separator: str
+    boundary: str
+    plain_lead: int
+
+
+# Base64 has slashes, but neither commas nor the underscore that follows a source's status.
+MEMBER_TEXTS = {"accounts": _Members(",", ",", 0), "sources": _Members("/", "/(?=._)", 2)}
+
+_KEY = "encrypted_under"
+_LABEL_BYTES = 4
+
+
+class KeyMismatch(ValueError):
+    """Rows under different keys, or plain and encrypted ones, were to be joined or merged. None would have matched."""
 
 
 def _hidden(spark: SparkSession, value: bytes) -> Column:
@@ -23,34 +43,48 @@ def _hidden(spark: SparkSession, value: bytes) -> Column:
     return spark.createDataFrame(pa.table({"secret": [value]})).scalar()
 
 
+def _derived(secret: str, purpose: bytes) -> bytes:
+    return hmac.digest(secret.encode(), purpose, "sha256")
+
+
 class Cipher:
     """Deterministic AES-256-GCM, whose nonce is an HMAC-SHA-256 (RFC 2104) of the value under a second key.
 
     Equal values give equal ciphertexts in every table and run. That reveals equality, by design, and
-    nothing else but length. A wrong key or an altered ciphertext fails instead of giving garbage.
-    While stored tables move to a new secret, ``retired`` names the old one, which then only decrypts.
+    nothing else but length. Every ciphertext ends in the public ``label`` of its key, and a wrong key or an
+    altered ciphertext fails instead of giving garbage. While stored tables move to a new secret, ``retired``
+    names the old one, which then only decrypts.
     """
 
     def __init__(self, spark: SparkSession, secret: str, retired: str | None = None):
-        self.label = hmac.digest(secret.encode(), b"label", "sha256").hex()[:8]
-        self._retired_keys = [_hidden(spark, hmac.digest(retired.encode(), b"cipher", "sha256"))] if retired else []
-        nonce_key = hmac.digest(secret.encode(), b"nonce", "sha256").ljust(64, b"\0")
-        self._key = _hidden(spark, hmac.digest(secret.encode(), b"cipher", "sha256"))
-        self._inner_pad = _hidden(spark, bytes(byte ^ 0x36 for byte in nonce_key))
-        self._outer_pad = _hidden(spark, bytes(byte ^ 0x5C for byte in nonce_key))
+        known = {_derived(each, b"label")[:_LABEL_BYTES].hex(): each for each in (secret, retired) if each}
+        nonce_key = _derived(secret, b"nonce").ljust(64, b"\0")
+        secrets = {f"_key_{label}": _derived(each, b"cipher") for label, each in known.items()}
+        secrets["_inner_pad"] = bytes(byte ^ 0x36 for byte in nonce_key)
+        secrets["_outer_pad"] = bytes(byte ^ 0x5C for byte in nonce_key)
+        self.labels = list(known)
+        self.label = self.labels[0]
+        secrets["_label"] = bytes.fromhex(self.label)
+        self._secrets = {name: _hidden(spark, value) for name, value in secrets.items()}
 
     def encrypt(self, value: Column) -> Column:
         """Base64 ciphertext of text or bytes. Null and blank stay as they are."""
         plain = value.cast("binary")
-        digest = F.unhex(F.sha2(F.concat(self._inner_pad, plain), 256))
-        nonce = F.unhex(F.substring(F.sha2(F.concat(self._outer_pad, digest), 256), 1, 24))
-        sealed = F.aes_encrypt(plain, self._key, F.lit("GCM"), F.lit("NONE"), nonce)
-        return F.when(F.length(plain) == 0, "").otherwise(F.replace(F.base64(sealed), F.lit("\r\n")))
+        digest = F.unhex(F.sha2(F.concat(self._secrets["_inner_pad"], plain), 256))
+        nonce = F.unhex(F.substring(F.sha2(F.concat(self._secrets["_outer_pad"], digest), 256), 1, 24))
+        sealed = F.aes_encrypt(plain, self._secrets[f"_key_{self.label}"], F.lit("GCM"), F.lit("NONE"), nonce)
+        tagged = F.base64(F.concat(sealed, self._secrets["_label"]))
+        return F.when(F.length(plain) == 0, "").otherwise(F.replace(tagged, F.lit("\r\n")))
 
     def decrypt(self, ciphertext: Column) -> Column:
-        sealed = F.unbase64(ciphertext)
-        attempts = [*(F.try_aes_decrypt(sealed, key) for key in self._retired_keys), F.aes_decrypt(sealed, self._key)]
-        return F.when(ciphertext == "", "").otherwise(F.coalesce(*attempts).cast("string"))
+        """The text, decrypted with whichever key the ciphertext names."""
+        tagged = F.unbase64(ciphertext)
+        sealed, label = F.substring(tagged, 1, F.length(tagged) - _LABEL_BYTES), key_label(ciphertext)
+        plain = F.when(F.coalesce(ciphertext == "", F.lit(True)), ciphertext)
+        for known in self.labels:
+            opened = F.aes_decrypt(sealed, self._secrets[f"_key_{known}"])
+            plain = plain.when(label == known.upper(), opened.cast("string"))
+        return plain.otherwise(F.raise_error(F.concat(F.lit("A value is under the unknown key "), label)))
 
     def protect(self, rows: DataFrame) -> DataFrame:
         """Encrypt the identifier columns that are still plain."""
@@ -59,29 +93,64 @@ class Cipher:
 
     def encrypt_columns(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Encrypt columns. One that repeats the first, as a posting's two account numbers mostly do, costs nothing."""
+        if joined := MEMBER_TEXTS.keys() & columns:
+            raise ValueError(f"Encrypt the members of {sorted(joined)} one by one, before they are joined.")
         first, *others = columns
         sealed = {first: F.col("_sealed")}
         for name in others:
             sealed[name] = F.when(F.col(name) == F.col(first), F.col("_sealed")).otherwise(self.encrypt(F.col(name)))
         encrypted = rows.withColumn("_sealed", self.encrypt(F.col(first))).withColumns(sealed).drop("_sealed")
-        return mark_encrypted(encrypted, columns)
+        return mark_encrypted(encrypted, columns, self.label)
 
     def decrypt_columns(self, rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
         """Restore the given columns, or else all that are marked as encrypted."""
-        chosen = encrypted_columns(rows) if columns is None else columns
-        return rows.withColumns({name: self.decrypt(F.col(name)) for name in chosen})
+        return self._converted(rows, encrypted_columns(rows) if columns is None else list(columns), Cipher.decrypt)
+
+    def reencrypt_columns(self, rows: DataFrame) -> DataFrame:
+        """Bring all encrypted columns under the present key, whichever known key each value is under."""
+        columns = encrypted_columns(rows)
+        moved = self._converted(rows, columns, lambda cipher, value: cipher.encrypt(cipher.decrypt(value)))
+        return mark_encrypted(moved, columns, self.label)
 
+    def _converted(self, rows: DataFrame, columns: list[str], convert: Callable[[Cipher, Column], Column]) -> DataFrame:
+        """Convert values, and joined texts member by member, sorting those anew.
 
-def mark_encrypted(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Note in the schema which columns hold ciphertext, so that a stored table describes itself."""
+        A lambda expression may not hold the hidden constants themselves, so it is given them as columns.
+        """
+        in_lambda = copy.copy(self)
+
+        def members(name: str) -> Column:
+            separator, boundary, lead = MEMBER_TEXTS[name]
+            converted = F.transform(
+                F.split(name, boundary),
+                lambda piece: F.concat(piece.substr(1, lead), convert(in_lambda, F.substr(piece, F.lit(lead + 1)))),
+            )
+            return F.array_join(F.sort_array(converted), separator)
+
+        if joined := MEMBER_TEXTS.keys() & columns:
+            in_lambda._secrets = {name: F.col(name) for name in self._secrets}
+            rows = rows.withColumns(self._secrets).withColumns({name: members(name) for name in joined})
+            rows = rows.drop(*self._secrets)
+        return rows.withColumns({name: convert(self, F.col(name)) for name in columns if name not in joined})
+
+
+def key_label(ciphertext: Column) -> Column:
+    """The label, in upper case, of the key that a value is under. Reading it takes no key."""
+    return F.hex(F.substring(F.unbase64(ciphertext), -_LABEL_BYTES, _LABEL_BYTES))
+
+
+def mark_encrypted(rows: DataFrame, columns: Iterable[str], key: str | None) -> DataFrame:
+    """Note in the schema which key some columns are under, so that a stored table describes itself."""
+    fields = rows.schema
     for name in columns:
-        rows = rows.withMetadata(name, {_ENCRYPTED: True})
+        if key and fields[name].metadata.get(_KEY) != key:
+            rows = rows.withMetadata(name, {_KEY: key})
     return rows
 
 
-def mark_identifiers(rows: DataFrame) -> DataFrame:
-    """Mark all identifier columns of rows that were computed from ciphertext."""
-    return mark_encrypted(rows, identifier_columns(rows))
+def mark_identifiers(rows: DataFrame, key: str | None) -> DataFrame:
+    """Mark all identifier columns of rows that were computed from ciphertext. Without a key, they are plain."""
+    return mark_encrypted(rows, identifier_columns(rows), key) if key else rows
 
 
 def identifier_columns(rows: DataFrame) -> list[str]:
@@ -89,7 +158,21 @@ def identifier_columns(rows: DataFrame) -> list[str]:
 
 
 def encrypted_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if field.metadata.get(_ENCRYPTED)]
+    return [field.name for field in rows.schema if _KEY in field.metadata]
+
+
+def key_of(schema: StructType) -> str | None:
+    """The label of the key that a table's encrypted columns are under; None if it has no such columns."""
+    return common_key({field.name: field.metadata[_KEY] for field in schema if _KEY in field.metadata})
+
+
+def common_key(keys: Mapping[str, str | None]) -> str | None:
+    """The one key that some named tables or columns share."""
+    if len(distinct := set(keys.values())) > 1:
+        examples = {key: name for name, key in reversed(keys.items())}
+        found = " and ".join(f"{name} is {f'under key {key}' if key else 'plain'}" for key, name in examples.items())
+        raise KeyMismatch(f"Refusing to mix keys: {found}. Rotate all tables to one key first.")
+    return next(iter(distinct), None)
 
 
 class SenderCipher:

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import codes
-from ledgerwatch.functions.identity import ACCOUNT_FORMAT, branch_prefix
 from ledgerwatch.functions.money import whole_units
-from ledgerwatch.functions.text import flag, matches, one_of
-from ledgerwatch.operators.aggregates import count_where, distinct_counts, distinct_rows, member_lists, summarize
+from ledgerwatch.functions.text import flag, one_of
+from ledgerwatch.functions.traits import in_account_order, trait
+from ledgerwatch.operators.aggregates import count_where, distinct_rows, member_lists, summarize
+from ledgerwatch.operators.bitmaps import RollingSets
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.graphs import nearest_sources
-from ledgerwatch.operators.joins import flag_members, join_lookback, join_lookup, keep_members
-from ledgerwatch.periods import DateRange
+from ledgerwatch.operators.joins import drop_members, flag_members, join_lookback, join_lookup, keep_members
+from ledgerwatch.operators.membership import MemberSet
+from ledgerwatch.periods import DateRange, add_days
 from ledgerwatch.prepare.flows import dated_on
 from ledgerwatch.prepare.profiles import with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, newly_warned, with_status
@@ -37,18 +39,21 @@ def _restricted(status: DataFrame, day: date) -> DataFrame:
 
 
 def _hops(net: DataFrame, day: date) -> DataFrame:
+    """Recent transfers with a well-formed counterparty, and that account's ``branch``."""
     recent = require_keys(scan_period(net, DateRange.trailing(day, HOP_DAYS)), "act_no")
-    return recent.where(one_of("func_code", codes.HOP) & matches("own_trans_acct", ACCOUNT_FORMAT))
+    hops = recent.where(one_of("func_code", codes.HOP)).withColumn("branch", trait(net, "counterparty_branch"))
+    return hops.where("branch IS NOT NULL")
 
 
 def first_hop_links(net: DataFrame, status: DataFrame, day: date) -> DataFrame:
-    """Each distinct ``counterparty``, ``direction`` and warned or controlled ``source`` account, with its status."""
+    """Each distinct ``counterparty`` with its branch, ``direction``, and restricted ``source`` with its status."""
     is_traced = (F.col("txn_type") != codes.UNTRACED_TYPE) & ~F.col("txn_name").eqNullSafe(codes.PASSBOOK_MOVE)
     transfers = _hops(net, day).where(is_traced)
     return (
         join_lookup(transfers, _restricted(status, day).select("act_no", "status"), ["act_no"])
         .selectExpr(
             "own_trans_acct AS counterparty",
+            "branch",
             f"IF(dr_flg = '{codes.DEBIT}', '<-', '->') AS direction",
             "act_no AS source",
             "status AS source_status",
@@ -65,7 +70,7 @@ def first_hop_counterparties(
     keys = ["act_no", "direction"]
     counts = summarize(
         links,
-        keys,
+        [*keys, "branch"],
         warned=count_where(F.col("source_status") == codes.WARNED),
         controlled=count_where(F.col("source_status") == codes.CONTROLLED),
     )
@@ -74,7 +79,7 @@ def first_hop_counterparties(
     lists = scan_period(lookup_lists, DateRange.day(day))
 
     kept = flag_members(
-        counts.withColumns({"pattern": F.expr(pattern), "table_date": F.lit(day), "branch": branch_prefix("act_no")}),
+        counts.withColumns({"pattern": F.expr(pattern), "table_date": F.lit(day)}),
         list_entries(lists, "partner", entry="act_no"),
         ["act_no"],
         "is_partner",
@@ -95,21 +100,77 @@ def first_hop_counterparties(
     )
 
 
-def shared_counterparties(net: DataFrame, status: DataFrame, day: date, min_marked: int = 2) -> DataFrame:
-    """Accounts at this bank that dealt, either way, with several accounts whose mark is in force."""
-    today = scan_period(status, DateRange.day(day))
-    dealings = (
-        require_keys(dated_on(net, DateRange.trailing(day, SHARED_DAYS)), "own_trans_acct")
+def _dealings(net: DataFrame, days: DateRange) -> DataFrame:
+    """Each account and its ``counterparty`` at this bank, either way, with the date on which they were ``seen``."""
+    return (
+        require_keys(dated_on(net, days), "own_trans_acct")
         .where(F.col("is_inflow") | F.col("is_debit") & one_of("func_code", codes.TRANSFER_OUT))
         .where(one_of("bnk_id", codes.OWN_BANK_IDS))
-        .selectExpr("act_no", "own_trans_acct AS counterparty")
+        .selectExpr("act_no", "own_trans_acct AS counterparty", "cpu_date AS seen")
     )
-    of_marked = keep_members(dealings, today.where(F.col("effective_mark") == codes.MARK), ["act_no"])
-    shared = distinct_counts(of_marked, ["counterparty"], ["act_no"], marked_count="true")
+
+
+def still_shared(day: date) -> DateRange:
+    """The event dates that count for shared counterparties on a run date or any later one."""
+    return DateRange(add_days(day, -SHARED_DAYS), date.max)
+
+
+def recent_dealings(net: DataFrame, loaded: DateRange, previous: DataFrame | None = None) -> DataFrame:
+    """Who dealt with each counterparty in 180 days: the bitmaps of ``previous``, and the batches ``loaded`` since.
+
+    All accounts are kept, because any of them may be marked tomorrow.
+    """
+    dealings, names = _dealings(scan_period(net, loaded), still_shared(loaded.last)), ("counterparty", "act_no")
+    sets = RollingSets.empty(dealings, *names) if previous is None else RollingSets.from_table(previous, *names)
+    return sets.advanced(dealings, DateRange.trailing(loaded.last, SHARED_DAYS)).as_table()
+
+
+def _dealt_with(dealings: DataFrame, net: DataFrame, day: date) -> RollingSets:
+    """The day's ``recent_dealings``, and what batches loaded after that day add to them. On the day, there are none."""
+    sets, window = RollingSets.from_table(dealings, "counterparty", "act_no"), DateRange.trailing(day, SHARED_DAYS)
+    belated = _dealings(net.where(F.col("table_date") > day), window)
+    return sets if belated.isEmpty() else sets.advanced(belated, window)
+
+
+def shared_counterparties(
+    dealings: DataFrame, net: DataFrame, status: DataFrame, day: date, min_marked: int = 2
+) -> DataFrame:
+    """Accounts at this bank that dealt, either way, with several accounts whose mark is in force."""
+    today = scan_period(status, DateRange.day(day))
+    of_marked = _dealt_with(dealings, net, day).among(today.where(F.col("effective_mark") == codes.MARK))
+    shared = of_marked.counts(DateRange.trailing(day, SHARED_DAYS), "marked_count")
     own_status = today.selectExpr("act_no AS counterparty", "status_label", "effective_mark", "warn_date")
     return shared.where(f"marked_count >= {min_marked}").join(own_status, "counterparty", "left")
 
 
+def counterparty_fan_in(
+    dealings: DataFrame, net: DataFrame, day: date, recent_days: int = 7, min_recent: int = 2
+) -> DataFrame:
+    """Accounts that lately dealt with several others, and with how many in all 180 days.
+
+    A shop has had its many partners for months. An account that collects from victims got all of them this week.
+    """
+    sets = _dealt_with(dealings, net, day)
+    recent = sets.counts(DateRange.trailing(day, recent_days - 1), "recent_count")
+    ever = sets.counts(DateRange.trailing(day, SHARED_DAYS), "account_count")
+    return recent.where(f"recent_count >= {min_recent}").join(ever, "counterparty")
+
+
+def first_time_payees(net: DataFrame, day: date) -> DataFrame:
+    """A batch's transfers, per account and payee, where no earlier batch has that account paying that payee.
+
+    All history is read, but a Bloom filter of the day's pairs lets only their own earlier transfers be shuffled.
+    """
+    pair, is_transfer = ["act_no", "bnk_id", "payee"], one_of("func_code", codes.TRANSFER_OUT)
+    transfers = require_keys(net.where(is_transfer & (F.col("dr_flg") == codes.DEBIT)), "act_no", "own_trans_acct")
+    bank = F.expr(f"coalesce(nullif(bnk_id, ''), '{codes.OWN_BANK}')")
+    transfers = transfers.withColumns({"payee": F.col("own_trans_acct"), "bnk_id": bank})
+    figures = {"transfer_count": "count(*)", "amount_total": F.zeroifnull(F.sum(whole_units("txn_amt")))}
+    today = MemberSet(summarize(scan_period(transfers, DateRange.day(day)), pair, **figures), "payees", keys=pair)
+    possibly_earlier, _ = today.bloom_filter.sift(transfers.where(F.col("table_date") < day).select(*pair))
+    return drop_members(today.members, possibly_earlier, pair)
+
+
 def designated_payee_links(payee_registrations: DataFrame, warning_flags: DataFrame, day: date) -> DataFrame:
     """The other side of every payee registration at this bank that involves a marked account."""
     today = require_keys(scan_period(warning_flags, DateRange.day(day)), "act_no")
@@ -163,5 +224,5 @@ def multi_hop_fund_trace(net: DataFrame, status: DataFrame, day: date) -> DataFr
     """Every account at this bank that money from a warned or controlled account can have reached."""
     payments = _hops(net, day).where((F.col("dr_flg") == codes.DEBIT) & one_of("bnk_id", codes.OWN_BANK_IDS))
     links = payments.selectExpr("act_no AS node", "own_trans_acct AS neighbour")
-    sources = _restricted(status, day).selectExpr("act_no AS node")
-    return nearest_sources(links, sources).withColumnRenamed("node", "act_no")
+    sources = _restricted(status, day).selectExpr("act_no AS node", f"struct({in_account_order(status)}) AS origin")
+    return nearest_sources(links, sources).selectExpr("node AS act_no", "hops", "origin.act_no AS origin")

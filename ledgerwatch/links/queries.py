@@ -105,7 +105,8 @@ def first_hop_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single links behind the first-hop list: one row per counterparty, direction and restricted account."""
     feeds = open_feeds(spark, data_dir)
     net = net_reversals(feeds["ledger"], REPORT_DAY.reach_back(counterparties.HOP_DAYS))
-    return counterparties.first_hop_links(net, warning_status(feeds["warning_flags"], REPORT_DAY), REPORT_DAY.last)
+    status = warning_status(feeds["warning_flags"], REPORT_DAY)
+    return counterparties.first_hop_links(net, status, REPORT_DAY.last).drop("branch")
 
 
 def risky_device_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +117,13 @@ def risky_device_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def risky_ip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IP registry with one row per address and account, telling since when each has been a member."""
     return published_report(spark, data_dir, catalog.risky_ip_members)
+
+
+def counterparty_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each watchlist date, the accounts that dealt with several others that week, and with how many in 180 days."""
+    return published(spark, data_dir, catalog.counterparty_fan_in, WATCHLIST_DATES)
+
+
+def first_time_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report date's transfers to payees that the paying account had never paid before."""
+    return counterparties.first_time_payees(net_reversals(open_feeds(spark, data_dir)["ledger"]), REPORT_DAY.last)

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.crypto import encrypted_columns
+
 Expression = Column | str
 """A column, or the SQL text of one."""
 
@@ -57,8 +59,9 @@ def member_lists(rows: DataFrame, keys: Sequence[str], member: str, separator: s
 
     Members are sorted and joined in stretches that share their first characters, each in its own task.
     For a key with very many, the task that makes the cell only has to put finished stretches end to end.
+    Ciphertexts differ much sooner than account numbers, so fewer of their characters make a stretch.
     """
-    stretch = F.expr(f"left({member}, 8)").alias("_stretch")
+    stretch = F.expr(f"left({member}, {3 if encrypted_columns(rows) else 8})").alias("_stretch")
     stretches = summarize(rows, [*keys, stretch], _text=ordered_list(F.expr(member), separator))
     in_order = F.expr("sort_array(collect_list(struct(_stretch, _text)))._text")
     return summarize(stretches.where("_stretch IS NOT NULL"), keys, **{name: F.array_join(in_order, separator)})

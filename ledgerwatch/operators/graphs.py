@@ -83,12 +83,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame, plain_steps: int = 10)
     The search is breadth first, and each step writes only the nodes whose answer it improved. If it
     outlasts ``plain_steps``, it is probably walking down long chains, so it also takes shortcuts that
     double in length every step. They stand for real paths, and the search still corrects any detour.
+    Sources are named and compared by their ``origin`` if they have that column, and else by ``node``.
     """
     spark = links.sparkSession
     links = materialize(links.where("node <> neighbour").distinct(), "links").withColumn("length", F.lit(1))
     shortcuts = pick_per_key(links, ["neighbour"], ["node"])
     folder = scratch_folder(spark, "reached")
-    improved = distinct_rows(sources, "node").selectExpr("node", "0 AS hops", "node AS origin")
+    origin = "origin" if "origin" in sources.columns else "node"
+    improved = sources.selectExpr("node", "0 AS hops", f"{origin} AS origin").distinct()
     for step in count():
         improved.write.parquet((folder / str(step)).path)
         reader = spark.read.schema(improved.schema).option("recursiveFileLookup", True)

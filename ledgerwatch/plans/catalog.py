@@ -12,21 +12,23 @@ from ledgerwatch.plans.model import (
     Input,
     Keep,
     Model,
+    Reach,
+    afterwards,
     all_stored,
     day_before,
     eve_of_first,
     looking_back,
+    month_so_far,
+    same_days,
     so_far,
 )
 from ledgerwatch.prepare import balances, logins, netting, profiles, warnings
 from ledgerwatch.rules import midnight, pairs, probing, releases, same_day, virtual_accounts, withdrawals
+from ledgerwatch.sources.schemas import UNDATED_LISTS
 
 MODELS: dict[str, Model] = {}
 """All models by name. Each comes after the models it reads."""
 
-WATCHED_FEEDS = ("ledger", "early_ledger", "account_master", "customer_master", "warning_flags")
-"""The feeds whose late and changed batches are noticed. Models declare how far back they read these."""
-
 
 def _model(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
     MODELS[name] = Model(name, build, inputs, **options)
@@ -40,7 +42,16 @@ def _step(name: str, build: Build, inputs: Sequence[Input], **options) -> Model:
 
 def _netted(name: str, feed: str) -> Model:
     inputs = [(feed, looking_back(netting.LOOKBACK_DAYS))]
-    return _model(name, netting.net_reversals, inputs, keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed, blind=True)
+    return _model(name, netting.net_reversals, inputs, keep=Keep.UPSERT, keys=("seq_id",), batches_of=feed)
+
+
+def _lists(*names: str, **reaches: Reach) -> Input:
+    """Lookup lists that are read as of the run date, and any that are read otherwise."""
+    return "lookup_lists", {name: all_stored if name in UNDATED_LISTS else same_days for name in names} | reaches
+
+
+def _requests(days_before: int) -> Input:
+    return "channel_log", Dated(looking_back(days_before))
 
 
 # Prepared tables.
@@ -50,15 +61,17 @@ _dated_net = (net_ledger, Dated())
 _accounts = ("account_master", so_far)
 _masters = (_accounts, ("customer_master", so_far))
 
-status = _step("warning_status", warnings.warning_status, ["warning_flags"], blind=True)
-holders = _step("account_holders", profiles.account_holders, _masters, blind=True)
+status = _step("warning_status", warnings.warning_status, ["warning_flags"])
+holders = _step("account_holders", profiles.account_holders, _masters)
 migrant_accounts = _step("migrant_accounts", profiles.migrant_accounts, _masters)
 customer_accounts = _step("customer_accounts", logins.accounts_by_customer, [_accounts])
-_logins = ("channel_log", customer_accounts)
+_logins = (_requests(logins.RECENT_DAYS), customer_accounts)
+_fresh_logins = (_requests(1), customer_accounts)
+_changes_of_month = ("account_changes", Dated(month_so_far))
 current_contacts = _step(
     "current_contacts",
     contacts.current_contacts,
-    [*_masters, "account_changes", "channel_log"],
+    [*_masters, _changes_of_month, ("channel_log", Dated(month_so_far))],
     per_day=True,
 )
 daily_balances = _model(
@@ -67,33 +80,40 @@ daily_balances = _model(
     [_dated_net, "account_master"],
     previous=eve_of_first,
     felt_until=lambda day: month_start(day, 1),
-    blind=True,
 )
 
 # Scores of released accounts.
-release_score = _model("release_score", releases.release_score, ["account_changes", holders, "lookup_lists"])
+release_score = _model(
+    "release_score",
+    releases.release_score,
+    [
+        ("account_changes", Dated(looking_back(releases.WATCH_DAYS))),
+        holders,
+        _lists("low_income", "subsidy", "last_control", "remote_branch"),
+    ],
+)
 _scores = (release_score, looking_back(releases.SCORE_LOOKBACK_DAYS))
 release_score_high = _model("release_score_high", releases.release_score_high, [release_score])
-model_score_triage = _model("model_score_triage", releases.model_score_triage, ["model_scores", _scores, status])
+_outside_scores = ("model_scores", lambda days: days.shift(-releases.MODEL_DELAY_DAYS))
+model_score_triage = _model("model_score_triage", releases.model_score_triage, [_outside_scores, _scores, status])
 
 # Evening rules.
 segment_cashout_early = _model(
     "segment_cashout_early",
     same_day.segment_cashout_early,
     [early_net_ledger, holders, status],
-    blind=True,
+    splits=True,
 )
-pass_through_early = _model("pass_through_early", same_day.pass_through_early, [early_net_ledger], blind=True)
+pass_through_early = _model("pass_through_early", same_day.pass_through_early, [early_net_ledger], splits=True)
 midnight_cashout_early = _model(
     "midnight_cashout_early",
     midnight.midnight_cashout_early,
     [(net_ledger, Dated(looking_back(1), loaded=so_far)), early_net_ledger],
-    blind=True,
 )
 paired_cashout_early = _model(
     "paired_cashout_early",
     pairs.paired_cashout_early,
-    [(early_net_ledger, Dated()), holders, status, "lookup_lists"],
+    [(early_net_ledger, Dated()), holders, status, _lists("early_listed")],
 )
 released_repeat_alert_early = _model(
     "released_repeat_alert_early",
@@ -107,43 +127,49 @@ segment_cashout = _model(
     "segment_cashout",
     same_day.segment_cashout,
     [*_net_and_holders, (segment_cashout_early, so_far)],
-    blind=True,
+    splits=True,
+)
+round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, _net_and_holders, splits=True)
+pass_through = _model(
+    "pass_through",
+    same_day.pass_through,
+    [net_ledger, (pass_through_early, day_before)],
+    splits=True,
 )
-round_amount_cashout = _model("round_amount_cashout", same_day.round_amount_cashout, _net_and_holders, blind=True)
-pass_through = _model("pass_through", same_day.pass_through, [net_ledger, (pass_through_early, day_before)], blind=True)
 midnight_cashout = _model(
     "midnight_cashout",
     midnight.midnight_cashout,
     [(net_ledger, Dated(lambda days: days.shift(-1).reach_back(1))), (midnight_cashout_early, day_before)],
-    blind=True,
 )
-rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, _net_and_holders, blind=True)
+rapid_cashout = _model("rapid_cashout", same_day.rapid_cashout, _net_and_holders, splits=True)
 paired_cashout = _model(
     "paired_cashout",
     pairs.paired_cashout,
-    [_dated_net, holders, status, "lookup_lists", (paired_cashout_early, so_far)],
+    [_dated_net, holders, status, _lists("early_listed"), (paired_cashout_early, so_far)],
 )
+_warning_days = Dated(tuned=lambda limits=withdrawals.QuickLimits(): looking_back(limits.warning_lookback_days))
 quick_withdrawal = _model(
     "quick_withdrawal",
     withdrawals.quick_withdrawal,
-    [(net_ledger, Dated(looking_back(2))), status, "account_changes"],
+    [(net_ledger, Dated(looking_back(2))), status, ("account_changes", _warning_days)],
 )
-micro_reversals = _model("micro_reversals", probing.micro_reversals, ["ledger"], blind=True)
+micro_reversals = _model("micro_reversals", probing.micro_reversals, ["ledger"])
 probe_deposit = _model(
     "probe_deposit",
     probing.probe_deposit,
-    [_dated_net, holders, "lookup_lists"],
+    [_dated_net, holders, _lists("low_income")],
     tests=("txn_memo",),
 )
 small_in_out = _model("small_in_out", pairs.small_in_out, [_dated_net, migrant_accounts])
-_virtual = {"inputs": [net_ledger], "tests": ("is_102_act",), "blind": True}
+_virtual = {"inputs": [net_ledger], "tests": ("is_102_act",), "splits": True}
 virtual_account_burst = _model("virtual_account_burst", virtual_accounts.virtual_account_burst, **_virtual)
 virtual_account_drain = _model("virtual_account_drain", virtual_accounts.virtual_account_drain, **_virtual)
 _streak_net = (net_ledger, Dated(tuned=lambda limits=withdrawals.SeniorLimits(): looking_back(limits.days_running)))
+_notice_days = Dated(tuned=lambda limits=withdrawals.SeniorLimits(): looking_back(limits.quiet_days_after_notice))
 senior_max_withdrawals = _model(
     "senior_max_withdrawals",
     withdrawals.senior_max_withdrawals,
-    [_streak_net, holders, "account_changes", "lookup_lists"],
+    [_streak_net, holders, _changes_of_month, _lists(notified=_notice_days)],
 )
 released_repeat_alert = _model(
     "released_repeat_alert",
@@ -156,7 +182,7 @@ _hop_net = (net_ledger, looking_back(counterparties.HOP_DAYS))
 first_hop_counterparties = _model(
     "first_hop_counterparties",
     counterparties.first_hop_counterparties,
-    [_hop_net, status, holders, "lookup_lists"],
+    [_hop_net, status, holders, _lists("partner", "low_income", "remote_branch")],
     per_day=True,
     tests=("txn_type",),
 )
@@ -166,17 +192,25 @@ multi_hop_fund_trace = _model(
     [_hop_net, status],
     per_day=True,
 )
+recent_dealings = _model(
+    "recent_dealings",
+    counterparties.recent_dealings,
+    [(net_ledger, Dated(lambda days: counterparties.still_shared(days.last), loaded=same_days))],
+    previous=eve_of_first,
+    leaps=True,
+)
+_dealings = (recent_dealings, (net_ledger, Dated(looking_back(counterparties.SHARED_DAYS), loaded=afterwards)))
+counterparty_fan_in = _model("counterparty_fan_in", counterparties.counterparty_fan_in, _dealings, per_day=True)
 shared_counterparties = _model(
     "shared_counterparties",
     counterparties.shared_counterparties,
-    [(net_ledger, Dated(looking_back(counterparties.SHARED_DAYS))), status],
+    [*_dealings, status],
     per_day=True,
-    blind=True,
 )
 designated_payee_links = _model(
     "designated_payee_links",
     counterparties.designated_payee_links,
-    ["payee_registrations", "warning_flags"],
+    [("payee_registrations", looking_back(counterparties.PAYEE_DAYS)), "warning_flags"],
     per_day=True,
 )
 warned_account_history = _model(
@@ -185,18 +219,17 @@ warned_account_history = _model(
     [(net_ledger, Dated(looking_back(counterparties.HISTORY_DAYS))), "warning_flags"],
     keep=Keep.INSERT_ABSENT,
     keys=warnings.ACCOUNT_DAY,
-    blind=True,
 )
 partner_bank_referrals = _model(
     "partner_bank_referrals",
     counterparties.partner_bank_referrals,
-    [(net_ledger, looking_back(counterparties.REFERRAL_DAYS)), "account_changes"],
+    [(net_ledger, looking_back(counterparties.REFERRAL_DAYS)), ("account_changes", Dated())],
 )
 shared_contacts = _model("shared_contacts", contacts.shared_contacts, [current_contacts, status], per_day=True)
 account_rings = _model(
     "account_rings",
     rings.account_rings,
-    ["channel_log", current_contacts, "lookup_lists", status],
+    [_requests(logins.RECENT_DAYS), current_contacts, _lists("allow_device"), status],
     per_day=True,
 )
 
@@ -204,20 +237,23 @@ account_rings = _model(
 ip_payee_blacklist = _model(
     "ip_payee_blacklist",
     blacklist.new_blacklist_entries,
-    ["channel_log", status],
+    [_requests(blacklist.TRANSFER_DAYS), status],
     keep=Keep.INSERT_ABSENT,
     keys=tuple(blacklist.ENTRY),
     previous=all_stored,
     cumulative=True,
-    blind=True,
 )
 blacklisted_ip_transfers = _model(
     "blacklisted_ip_transfers",
     blacklist.blacklisted_ip_transfers,
-    ["channel_log", (ip_payee_blacklist, so_far)],
+    [_requests(blacklist.TRANSFER_DAYS), (ip_payee_blacklist, so_far)],
     per_day=True,
 )
-trace_ip_device = _model("trace_ip_device", tracing.trace_ip_device, [*_logins, "warning_flags", "lookup_lists"])
+trace_ip_device = _model(
+    "trace_ip_device",
+    tracing.trace_ip_device,
+    [*_logins, "warning_flags", _lists("allow_ip", "allow_device")],
+)
 shared_device_accounts = _model(
     "shared_device_accounts",
     tracing.shared_device_accounts,
@@ -228,13 +264,13 @@ _stepwise = {"per_day": True, "previous": eve_of_first, "watchlist": True}
 risky_device_members = _model(
     "risky_device_members",
     registries.device_members,
-    [shared_device_accounts, *_logins],
+    [shared_device_accounts, *_fresh_logins],
     **_stepwise,
 )
 risky_ip_members = _model(
     "risky_ip_members",
     registries.ip_members,
-    [trace_ip_device, *_logins, status],
+    [trace_ip_device, *_fresh_logins, status],
     **_stepwise,
 )
 risky_device_registry = _model(
@@ -254,14 +290,14 @@ risky_ip_registry = _model(
 risky_device_activity = _model(
     "risky_device_activity",
     registries.risky_device_activity,
-    [(risky_device_members, day_before), *_logins, (status, looking_back(1))],
+    [(risky_device_members, day_before), *_fresh_logins, (status, looking_back(1))],
     per_day=True,
     watchlist=True,
 )
 risky_ip_activity = _model(
     "risky_ip_activity",
     registries.risky_ip_activity,
-    [(risky_ip_members, day_before), *_logins, trace_ip_device, (status, looking_back(1))],
+    [(risky_ip_members, day_before), *_fresh_logins, trace_ip_device, (status, looking_back(1))],
     per_day=True,
     watchlist=True,
 )

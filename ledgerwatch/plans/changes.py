@@ -8,30 +8,48 @@ from datetime import date
 from ledgerwatch.periods import DateRange, DateSet
 from ledgerwatch.plans.model import Dated, Model, Reach
 from ledgerwatch.settings import Settings
-from ledgerwatch.sources.batches import FeedState
+from ledgerwatch.sources.batches import Batch, Batches
+
+
+def batches_read(
+    batches: Iterable[Batch], reach: Reach | Mapping[str, Reach], days: DateRange, arguments: Mapping[str, object]
+) -> list[Batch]:
+    """Those of the batches that a model with this reach and these arguments looks at for some run dates."""
+    if isinstance(reach, Mapping):
+        sections = {name: [batch for batch in batches if batch.section == name] for name in reach}
+        return [batch for name, own in sections.items() for batch in batches_read(own, reach[name], days, arguments)]
+    loaded, window = reach(days), reach.window(days, arguments) if isinstance(reach, Dated) else None
+    return [batch for batch in batches if batch.day in loaded and (window is None or batch.has_events_in(window))]
 
 
 def affected_dates(
-    models: Iterable[Model], feeds: Mapping[str, FeedState], dates: Collection[date], settings: Settings
+    models: Iterable[Model],
+    before: Mapping[str, Batches],
+    after: Mapping[str, Batches],
+    redone: Mapping[Model, Collection[date]],
+    dates: Collection[date],
+    settings: Settings,
 ) -> dict[Model, DateSet]:
-    """Those of ``dates`` whose inputs changed, directly or through other models. Readers come after what they read."""
-    changed: dict[str | Model, Collection[date]] = {name: state.changed_dates() for name, state in feeds.items()}
-
-    def sees_change(day: DateRange, source: str | Model, reach: Reach, arguments: Mapping[str, object]) -> bool:
-        read = reach(day)
-        batches = (batch for batch in changed[source] if batch in read)
-        if not isinstance(reach, Dated):
-            return any(batches)
-        window, feed = reach.window(day, arguments), feeds[source.batches_of]
-        return any(version.has_events_in(window) for batch in batches for version in feed.versions(batch))
-
-    affected = {}
+    """Those of ``dates`` that are to be ``redone``, or whose inputs differ, directly or through other models.
+
+    Readers come after what they read.
+    """
+    affected: dict[Model, DateSet] = {}
+
+    def changes_in(source: str | Model) -> Collection[Batch]:
+        if isinstance(source, str):
+            return before[source] ^ after[source] if source in after else ()
+        if (feed := source.batches_of) in after:
+            return [batch for batch in before[feed] | after[feed] if batch.day in affected[source]]
+        return [Batch(day, "", "", frozenset([day])) for day in affected[source]]
+
     for model in models:
-        arguments = settings.arguments(model.name, model.build)
-        sources = [(source, reach) for source, reach in model.reads() if changed.get(source)]
-        hit = {day for day in dates if any(sees_change(DateRange.day(day), *read, arguments) for read in sources)}
+        arguments, hit = settings.arguments(model.name, model.build), set(redone.get(model, ()))
+        for source, reach in model.reads():
+            if changes := changes_in(source):
+                hit.update(day for day in dates if batches_read(changes, reach, DateRange.day(day), arguments))
         if model.previous:
             echoes = [DateRange(day, model.felt_until(day)) for day in hit]
             hit = {day for day in dates if any(day in echo for echo in echoes)}
-        changed[model] = affected[model] = DateSet(hit)
+        affected[model] = DateSet(hit)
     return affected

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.crypto import mark_identifiers
 from ledgerwatch.ingest.files import DATES_PER_POLL, FileLoader
-from ledgerwatch.ingest.release import ReleasedFeeds, feed_table, release_batches
+from ledgerwatch.ingest.release import ReleasedFeeds, release_batches, released_tables
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.filters import require_keys
 from ledgerwatch.operators.joins import join_as_of
@@ -22,12 +23,11 @@ from ledgerwatch.plans import catalog
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import export_changes
 from ledgerwatch.plans.jobs import undelivered_columns
-from ledgerwatch.plans.model import Model
+from ledgerwatch.plans.model import Model, feeds_behind
 from ledgerwatch.prepare.masters import accounts_of, period_starts, with_validity
 from ledgerwatch.prepare.profiles import account_holders, with_holder
 from ledgerwatch.prepare.warnings import ACCOUNT_DAY, warning_status, with_status
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sources.layouts import DELIVERIES, Delivery
 from ledgerwatch.sources.schemas import MONEY
 
 log = logging.getLogger(__name__)
@@ -63,13 +63,16 @@ def _release(loader: FileLoader) -> None:
 
 
 def run_load(
-    desk: Desk, files: DataFrame, poll_time: datetime, days: DateRange, deliveries: Sequence[Delivery] = DELIVERIES
+    desk: Desk, files: DataFrame, poll_time: datetime, days: DateRange, feeds: Collection[str] = ()
 ) -> DataFrame:
     """Load or reload the complete batches of some dates and release them to the models. Return their load log.
 
-    The next job that reads a changed batch redoes whatever it can affect.
+    The next job that reads a changed batch redoes whatever it can affect. ``feeds`` narrows the load to some feeds.
     """
-    loader = FileLoader(desk.warehouse, desk.cipher, deliveries)
+    chosen = [delivery for delivery in desk.settings.deliveries if not feeds or delivery.feed in feeds]
+    if unknown := set(feeds).difference(delivery.feed for delivery in chosen):
+        raise ValueError(f"No delivery is declared for {sorted(unknown)}.")
+    loader = FileLoader(desk.warehouse, desk.cipher, chosen)
     loader.load(files, poll_time, days)
     _release(loader)
     return loader.log.read(days)
@@ -77,13 +80,13 @@ def run_load(
 
 def delivered_dates(desk: Desk, feed: str) -> DateSet:
     """The run dates for which a feed has gained rows from files."""
-    table = feed_table(desk.warehouse, feed)
-    dates = table.dates(desk.lifetime(catalog.pass_through))
-    return DateSet(day for day in dates if table.folder(day).visible_names())
+    tables, run_dates = released_tables(desk.warehouse, feed), desk.lifetime(catalog.pass_through)
+    return DateSet(day for table in tables for day in table.dates(run_dates) if table.has_rows(day))
 
 
 def _report_skipped_rules(desk: Desk, days: DateSet) -> None:
-    lacking, report = undelivered_columns(catalog.MORNING_LISTS), desk.warehouse.table("skipped_rules")
+    lacking = undelivered_columns(catalog.MORNING_LISTS, desk.settings.deliveries)
+    report = desk.warehouse.table("skipped_rules")
     if lacking and (days := report.progress.unfinished(days)):
         log.warning("For %s, these rules lack columns that were not delivered: %s", days, lacking)
         entries = [F.struct(F.lit(rule), F.lit(column)) for rule, columns in lacking.items() for column in columns]
@@ -101,21 +104,24 @@ def run_deliveries(
     A batch that comes late has its effect on the dates already done, and a poll without news changes nothing.
     Rules that cannot run on the delivered columns are logged and recorded in ``skipped_rules``.
     """
-    desk, loader = with_deliveries(desk), FileLoader(desk.warehouse, desk.cipher)
+    desk, loader = with_deliveries(desk), FileLoader(desk.warehouse, desk.cipher, desk.settings.deliveries)
     loader.load_new(files, poll_time, max_dates)
     _release(loader)
-    lists = {}
+    delivered = {feed: delivered_dates(desk, feed) for feed in ROUTES}
+    wanted = {model: delivered[feed] for feed, route in ROUTES.items() for model in route}
+    desk.store(wanted, desk.notice_changes(feeds_behind(wanted)))
     for feed, route in ROUTES.items():
-        lists |= desk.run(route, days := delivered_dates(desk, feed))
-        export_changes(desk, route, days)
-    _report_skipped_rules(desk, delivered_dates(desk, "ledger"))
-    return lists
+        export_changes(desk, route, delivered[feed])
+    _report_skipped_rules(desk, delivered["ledger"])
+    return {model: desk.read(model, days) for model, days in wanted.items()}
 
 
-def listed_accounts(desk: Desk, lists: dict[Model, DataFrame]) -> DataFrame:
+def listed_accounts(desk: Desk) -> DataFrame:
     """Per delivered list, date and account: its rows, its netted amount, and how masters and warnings then saw it."""
-    feeds, keys = with_deliveries(desk).feeds, ["list_name", *ACCOUNT_DAY]
-    days = DateSet(day for feed in ROUTES for day in delivered_dates(desk, feed)).span
+    feeds, keys = desk.inputs, ["list_name", *ACCOUNT_DAY]
+    delivered = {feed: delivered_dates(desk, feed) for feed in ROUTES}
+    lists = {model: desk.table(model).read(delivered[feed]) for feed, route in ROUTES.items() for model in route}
+    days = DateRange.spanning(day for dates in delivered.values() for day in dates)
 
     def entries(model: Model) -> DataFrame:
         amount = "coalesce(txn_amt, 0)" if model.batches_of else "NULL"
@@ -128,4 +134,5 @@ def listed_accounts(desk: Desk, lists: dict[Model, DataFrame]) -> DataFrame:
     described = join_as_of(listed, with_validity(master.at(starts, "status_pba_code"), starts), "act_no", how="left")
     described = with_holder(described, account_holders(feeds["account_master"], feeds["customer_master"], days), "left")
     described = with_status(described, warning_status(feeds["warning_flags"], days), "status")
-    return described.selectExpr(*listed.columns, "status_pba_code AS master_status", "ocup_code", "status")
+    report = described.selectExpr(*listed.columns, "status_pba_code AS master_status", "ocup_code", "status")
+    return desk.shown(mark_identifiers(report, feeds.key("ledger")))

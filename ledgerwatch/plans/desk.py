@@ -8,108 +8,135 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.crypto import Cipher, encrypted_columns, mark_identifiers
+from ledgerwatch.functions.crypto import Cipher, common_key, encrypted_columns, mark_identifiers
+from ledgerwatch.ingest.sealing import SealedFeeds, seal_feeds
 from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all
-from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange, DateSet, Days
-from ledgerwatch.plans.catalog import MODELS, WATCHED_FEEDS
-from ledgerwatch.plans.changes import affected_dates
+from ledgerwatch.periods import ALL_DAYS, NO_DAYS, DateRange, DateSet, Days, add_days
+from ledgerwatch.plans.catalog import MODELS
+from ledgerwatch.plans.changes import affected_dates, batches_read
 from ledgerwatch.plans.model import Dated, Keep, Model, Reach, feeds_behind, so_far, upstream_graph
 from ledgerwatch.session import side_by_side
 from ledgerwatch.settings import Settings
-from ledgerwatch.sinks.tables import Step, Table, Warehouse
-from ledgerwatch.sources.batches import Batch, FeedState
+from ledgerwatch.sinks.reveal import reveal
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
+from ledgerwatch.sources.batches import Batches, BatchRecord
 from ledgerwatch.sources.feeds import Feeds
 from ledgerwatch.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-Batches = Mapping[str, Mapping[date, Batch]]
-"""The batches of some feeds, by feed and date."""
-
 
 @dataclass(frozen=True)
 class Desk:
     """A fraud desk: its feeds, the warehouse that holds its lists, and its settings.
 
-    With a ``cipher``, all that it stores has its identifiers encrypted. With ``on_ciphertext`` as well, they
-    are not even decrypted in between, so that no scratch file holds one; only blind models can run that way.
+    With a ``cipher``, it first seals its feeds into the warehouse, runs all models on that ciphertext, and decrypts
+    only the finished rows that are read. A desk on ``SealedFeeds`` needs no cipher to model, and one to report.
     """
 
     feeds: Feeds
     warehouse: Warehouse
     settings: Settings
     cipher: Cipher | None = None
-    on_ciphertext: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
     @property
-    def protection(self) -> Step | None:
-        """The last step before rows are stored."""
-        return mark_identifiers if self.on_ciphertext else self.cipher and self.cipher.protect
+    def inputs(self) -> Feeds:
+        """The feeds as the models read them."""
+        return SealedFeeds.of(self.warehouse) if self.cipher else self.feeds
 
-    def run(
-        self,
-        models: Sequence[Model],
-        days: Days,
-        *,
-        rerun: bool = False,
-        blocked: Mapping[Model, DateSet] | None = None,
-    ) -> dict[Model, DataFrame]:
+    @property
+    def is_keyless(self) -> bool:
+        return self.cipher is None and isinstance(self.feeds, SealedFeeds)
+
+    def run(self, models: Sequence[Model], days: Days, *, rerun: bool = False) -> dict[Model, DataFrame]:
         """Store the models for ``days``, and every list they read. Return their stored rows.
 
         Finished dates are skipped unless a batch behind them has changed, so calling this again after a
         failure resumes the work. With ``rerun``, the given models are computed anew for ``days``; the lists
-        they merely read are not. A model's ``blocked`` dates store nothing and stay unfinished.
+        they merely read are not.
         """
-        if steps := [model.name for model in models if model.keep is Keep.NOT_STORED]:
+        self.store(dict.fromkeys(models, days), self.notice_changes(feeds_behind(models)), rerun=rerun)
+        return {model: self.read(model, model.listed_on(days)) for model in models}
+
+    def store(
+        self,
+        wanted: Mapping[Model, Days],
+        batches: Mapping[str, Batches],
+        blocked: Mapping[Model, DateSet] | None = None,
+        *,
+        rerun: bool = False,
+        afresh: bool = False,
+    ) -> None:
+        """The work of ``run``, with its own dates for each model, for a job that has noticed its ``batches`` already.
+
+        A model's ``blocked`` dates store nothing and stay unfinished. Insert-only lists keep what they hold,
+        unless their unfinished dates are to be built ``afresh``.
+        """
+        if steps := [model.name for model in wanted if model.keep is Keep.NOT_STORED]:
             raise ValueError(f"{steps} are never stored, and can only be previewed.")
-        batches = self.notice_changes(feeds_behind(models))
-        if rerun:
-            for model in models:
-                self.reopen(model, days)
+        for model in wanted if rerun else ():
+            self.reopen(model, wanted[model])
         with scratch_scope(self.spark):
-            return _Run(self, models, days, upstream_graph(models), batches, blocked or {}).results()
+            _Run(self, wanted, upstream_graph(wanted), batches, blocked or {}, afresh).build()
 
     def publish(self, models: Sequence[Model], days: Days) -> dict[Model, DataFrame]:
         """Store just these models, and any rolling state they need. Everything else is computed from the feeds."""
-        return _Run(self, models, days, stored=models).results()
+        return _Run(self, dict.fromkeys(models, days), models, self.seal(feeds_behind(models))).results()
 
     def preview(self, models: Sequence[Model], days: Days) -> dict[Model, DataFrame]:
         """Compute models from the feeds, storing nothing but the rolling state they may need."""
-        return _Run(self, models, days, stored=[]).results()
+        return _Run(self, dict.fromkeys(models, days), [], self.seal(feeds_behind(models))).results()
 
-    def notice_changes(self, feeds: Iterable[str]) -> Batches:
+    def seal(self, feeds: Iterable[str]) -> Mapping[str, Batches]:
+        """Bring the sealed copies of some feeds up to date and return their batches, if this desk makes such copies."""
+        return seal_feeds(self.feeds, feeds, self.warehouse, self.cipher) if self.inputs != self.feeds else {}
+
+    def notice_changes(self, feeds: Sequence[str], *, afresh: bool = False) -> Mapping[str, Batches]:
         """Reopen whatever the new, changed or withdrawn batches of some feeds can affect. Return their batches.
 
+        Before building ``afresh``, so is whatever rests on rows that insert-only lists kept through earlier changes.
         The batches are recorded as seen only afterwards, so a failure in between loses no change.
         """
-        names = [name for name in WATCHED_FEEDS if name in set(feeds)]
-        looks = [partial(FeedState, self.feeds, name, self.warehouse.root / f"_seen/{name}.json") for name in names]
-        states = dict(zip(names, side_by_side(self.spark, looks)))
-        if any(state.changed_dates() for state in states.values()):
-            stored = [MODELS[name] for name in self.warehouse.root.visible_names() if name in MODELS]
-            dates = set().union(*(self.table(model).progress.finished() for model in stored))
-            if dates:
-                dates.update(DateRange(self.settings.history_start, max(dates)))
-                dates.update(*(state.current | state.recorded for state in states.values()))
-                affected = affected_dates(MODELS.values(), states, dates, self.settings)
-                for model in stored:
-                    self._forget(model, affected[model])
-        for state in states.values():
-            state.save()
-        return {name: state.current for name, state in states.items()}
+        looks = [partial(self.inputs.batches, name, self.warehouse.manifests) for name in feeds]
+        current = self.seal(feeds) or dict(zip(feeds, side_by_side(self.spark, looks)))
+        records = {name: BatchRecord(self.warehouse.root / f"_batches/{name}.json") for name in feeds}
+        seen = {name: record.read() for name, record in records.items()}
+        if afresh or seen != current:
+            self._reopen_affected(seen, current, afresh)
+        for name in feeds:
+            if seen[name] != current[name]:
+                records[name].write(current[name])
+        return current
+
+    def _reopen_affected(self, seen: Mapping[str, Batches], current: Mapping[str, Batches], afresh: bool) -> None:
+        stored = [MODELS[name] for name in self.warehouse.root.visible_names() if name in MODELS]
+        finished = {model: self.table(model).progress.finished() for model in stored}
+        if not (dates := set().union(*finished.values())):
+            return
+        dates.update(DateRange(self.settings.history_start, max(dates)))
+        for feed in current.keys() & {model.batches_of for model in MODELS.values()}:
+            dates.update(batch.day for batch in seen[feed] | current[feed])
+        keeping = [model for model in stored if model.keep is Keep.INSERT_ABSENT]
+        kept = {model: self.table(model).outdated.finished() & finished[model] for model in keeping if afresh}
+        affected = affected_dates(MODELS.values(), seen, current, kept, dates, self.settings)
+        for model in keeping:
+            self.table(model).outdated.finish(affected[model] & finished[model])
+        for model in stored:
+            self._forget(model, affected[model])
 
     def reopen(self, model: Model, days: Days) -> None:
         """Have some dates computed anew when next needed. Rolling state loses the dates that follow from them too."""
@@ -123,19 +150,21 @@ class Desk:
             self.table(model).progress.reopen(days)
 
     def table(self, model: Model) -> Table:
+        if model.batches_of and self.settings.ledger_buckets:
+            return self.warehouse.clustered(model.name, self.settings.ledger_buckets)
         return self.warehouse.table(model.name)
 
     def read(self, model: Model, days: Days) -> DataFrame:
-        """A model's stored rows for some dates, decrypted unless the desk works on ciphertext."""
-        rows = self.table(model).read(days)
-        if self.on_ciphertext or not encrypted_columns(rows):
-            return rows
-        if self.cipher is None:
-            raise ValueError(f"{model.name} is stored encrypted, and this desk has no cipher.")
-        return self.cipher.decrypt_columns(rows)
+        """A model's stored rows for some dates."""
+        return self.shown(self.table(model).read(days))
 
-    def feed(self, name: str) -> DataFrame:
-        return self.cipher.protect(self.feeds[name]) if self.on_ciphertext else self.feeds[name]
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """Finished rows as this desk can show them: decrypted, unless it is keyless."""
+        if self.cipher:
+            return reveal(rows, self.cipher)
+        if encrypted_columns(rows) and not self.is_keyless:
+            raise ValueError("These rows are stored encrypted, and this desk has no cipher.")
+        return rows
 
     def lifetime(self, model: Model) -> DateRange:
         """The dates for which a model exists."""
@@ -146,38 +175,49 @@ class Desk:
 
 @dataclass
 class _Run:
-    """One call to a desk. It works out backwards which dates of which models are missing, then builds forwards."""
+    """One call to a desk. It works out backwards which dates of which models are missing, then builds forwards.
+
+    It never uses the cipher: what it stores is under the key that all it reads is under, or plain if that is.
+    """
 
     desk: Desk
-    targets: Sequence[Model]
-    days: Days
+    targets: Mapping[Model, Days]
     stored: Collection[Model]
-    batches: Batches = field(default_factory=dict)
+    batches: Mapping[str, Batches]
     blocked: Mapping[Model, DateSet] = field(default_factory=dict)
+    afresh: bool = False
 
     def __post_init__(self) -> None:
-        self.span = self.days.span
         self.wanted: dict[Model, DateRange] = defaultdict(lambda: NO_DAYS, dict.fromkeys(self.targets, NO_DAYS))
-        self.readers: Counter[Model] = Counter(self.targets)
+        self.readers: Counter[Model] = Counter(self.targets.keys())
         self.steps: dict[Model, list[Days]] = {}
         self.frames: dict[Model, Future[DataFrame | None]] = {}
+        self.feed = cache(self.desk.inputs.__getitem__)
+
+        graph = upstream_graph(self.targets)
+        tables = {model.name: self.desk.table(model) for model in graph if self._is_stored(model)}
+        keys = {name: self.desk.inputs.key(name) for name in feeds_behind(graph)}
+        self.key = common_key(keys | {name: table.key() for name, table in tables.items() if table.exists()})
 
-        for model in self.targets:
-            if self.span and not self.span & (lifetime := self.desk.lifetime(model)):
-                raise ValueError(f"{model.name} starts on {lifetime.first} and has nothing for {self.days}.")
-        for model in reversed(list(TopologicalSorter(upstream_graph(self.targets)).static_order())):
-            if self.desk.on_ciphertext and not model.blind:
-                raise ValueError(f"{model.name} needs plain identifiers.")
+        for model, days in self.targets.items():
+            if days and not days.span & (lifetime := self.desk.lifetime(model)):
+                raise ValueError(f"{model.name} starts on {lifetime.first} and has nothing for {days}.")
+        for model in reversed(list(TopologicalSorter(graph).static_order())):
             if model in self.wanted:
                 self._plan(model)
 
-    def results(self) -> dict[Model, DataFrame]:
+    def build(self) -> None:
         """Each model waits only for its own inputs, so a failure stops those that read it and no others."""
         with ThreadPoolExecutor(len(self.steps) or 1) as pool:
             for model in reversed(self.steps):
                 self.frames[model] = pool.submit(inheritable_thread_target(self.desk.spark)(self._provide), model)
-            reported = [so_far(self.span) if model.cumulative else self.days for model in self.targets]
-            return dict(zip(self.targets, map(self._rows, self.targets, reported)))
+        for frame in self.frames.values():
+            frame.result()
+
+    def results(self) -> dict[Model, DataFrame]:
+        self.build()
+        listed = {model: self._parts(model, model.listed_on(days)) for model, days in self.targets.items()}
+        return {model: self.desk.shown(mark_identifiers(union_all(parts), self.key)) for model, parts in listed.items()}
 
     def _is_stored(self, model: Model) -> bool:
         return model.keep is not Keep.NOT_STORED and (model in self.stored or model.previous is not None)
@@ -187,19 +227,18 @@ class _Run:
 
     def _needed(self, reader: Model, source: Model, reach: Reach, days: DateRange) -> Days:
         """The dates of an input that some run dates read. For event dates, just the batches that hold any of them."""
-        loaded = reach(days)
         if not isinstance(reach, Dated) or source.batches_of not in self.batches:
-            return loaded
-        window, batches = reach.window(days, self._arguments(reader)), self.batches[source.batches_of]
-        return DateSet(day for day, batch in batches.items() if day in loaded and batch.has_events_in(window))
+            return reach(days)
+        holding = batches_read(self.batches[source.batches_of], reach, days, self._arguments(reader))
+        return DateSet(batch.day for batch in holding)
 
     def _plan(self, model: Model) -> None:
         if self._is_stored(model):
             days = self._unfinished(model)
         else:
-            days = (self.wanted[model] | (self.span if model in self.targets else NO_DAYS)) & self.desk.lifetime(model)
+            days = (self.wanted[model] | self.targets.get(model, NO_DAYS).span) & self.desk.lifetime(model)
         if days:
-            self.steps[model] = [DateRange.day(day) for day in sorted(days)] if model.per_day else [days]
+            self.steps[model] = list(map(DateRange.day, sorted(days))) if model.per_day or model.leaps else [days]
         else:
             self.steps[model] = [] if self._is_stored(model) and self.desk.table(model).exists() else [NO_DAYS]
         for step in self.steps[model]:
@@ -209,6 +248,9 @@ class _Run:
 
     def _built_for(self, model: Model, step: Days) -> DateRange:
         """Scattered dates are computed in one pass. Without any, the model's first day is built for its columns."""
+        if model.leaps and step:
+            states = self.desk.table(model).progress.finished().union(*self.steps[model])
+            return DateRange(add_days(max((day for day in states if day < step.last), default=date.min), 1), step.last)
         return step.span or DateRange.day(max(self.desk.lifetime(model).first, self.desk.settings.history_start))
 
     def _unfinished(self, model: Model) -> DateSet:
@@ -216,15 +258,16 @@ class _Run:
         table, lifetime = self.desk.table(model), self.desk.lifetime(model)
         wanted = self.wanted[model] & lifetime
         if feed := model.batches_of:
-            known = self.batches.get(feed)
-            if known is None:
-                known = distinct_dates(scan_period(self.desk.feeds.as_stored(feed), wanted))
+            if feed in self.batches:
+                known = [batch.day for batch in self.batches[feed]]
+            else:
+                known = distinct_dates(scan_period(self.feed(feed), wanted))
             wanted = [day for day in {*known, *table.dates()} if day in wanted]
-        dates = {*wanted, *(day for day in self.days if model in self.targets and day in lifetime)}
-        if model.previous and dates:
+        dates = {*wanted, *(day for day in self.targets.get(model, ()) if day in lifetime)}
+        if model.previous and dates and not model.leaps:
             dates = DateRange(lifetime.first, max(dates))
         blocked = self.blocked.get(model, DateSet())
-        idle = blocked.difference(day for day in table.dates(blocked) if table.folder(day).visible_names())
+        idle = blocked.difference(day for day in table.dates(blocked) if table.has_rows(day))
         return DateSet(day for run in table.progress.unfinished(dates).ranges() if not idle >= set(run) for day in run)
 
     def _provide(self, model: Model) -> DataFrame | None:
@@ -239,35 +282,36 @@ class _Run:
         return None
 
     def _build(self, model: Model, step: Days) -> DataFrame:
-        days = self._built_for(model, step)
-        inputs = [
-            self._rows(source, self._needed(model, source, reach, days))
+        days, options, table = self._built_for(model, step), self._arguments(model), self.desk.table(model)
+        first, *others = (
+            self._parts(source, self._needed(model, source, reach, days))
             if isinstance(source, Model)
-            else self.desk.feed(source)
+            else [self.feed(source)]
             for source, reach in model.reads()
-        ]
-        options = self._arguments(model)
-        if model.previous and self.desk.table(model).exists():
-            options["previous"] = self.desk.read(model, model.previous(days))
-        if model.per_day:
-            return model.build(*inputs, days.first, **options).withColumn("table_date", F.lit(days.first))
-        return model.build(*inputs, days, **options)
-
-    def _rows(self, model: Model, days: Days) -> DataFrame:
+        )
+        if model.previous and table.exists():
+            earlier = so_far(DateRange.day(days.first).shift(-1)) if self.afresh else ALL_DAYS
+            options["previous"] = table.read(model.previous(days) & earlier)
+        arguments = [*map(union_all, others), days.first if model.per_day else days]
+        parts = first if model.splits else [union_all(first)]
+        rows = union_all(model.build(part, *arguments, **options) for part in parts)
+        return rows.withColumn("table_date", F.lit(days.last)) if model.per_day or model.leaps else rows
+
+    def _parts(self, model: Model, days: Days) -> list[DataFrame]:
         rows = self.frames[model].result()
         if rows is None:
-            return self.desk.read(model, days)
-        return scan_period(rows, days) if "table_date" in rows.columns else rows
+            return self.desk.table(model).parts(days)
+        return [scan_period(rows, days) if "table_date" in rows.columns else rows]
 
     def _write(self, model: Model, rows: DataFrame, days: Days) -> None:
         """Reopened dates are replaced instead of upserted, since corrected input may take rows away."""
-        table, protect = self.desk.table(model), self.desk.protection
-        done = DateSet(set(days) - self.blocked.get(model, set()))
-        rows = scan_period(rows, done)
-        if model.keep is Keep.INSERT_ABSENT:
-            table.insert_absent(rows, days, model.keys, protect)
+        table, done = self.desk.table(model), DateSet(set(days) - self.blocked.get(model, set()))
+        rows = mark_identifiers(scan_period(rows, done), self.key)
+        if model.keep is Keep.INSERT_ABSENT and not self.afresh:
+            table.insert_absent(rows, days, model.keys)
         elif model.keep is Keep.UPSERT and not table.progress.ever_reopened(days.span):
-            table.upsert(rows, days, model.keys, protect)
+            table.upsert(rows, days, model.keys)
         else:
-            table.write_batch(rows, days, protect)
+            table.write_batch(rows, days)
+            table.outdated.reopen(done)
         table.progress.finish(done)

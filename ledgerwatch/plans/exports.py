@@ -74,7 +74,10 @@ TEXT_EXPORTS = (
 
 
 def export_changes(desk: Desk, models: Collection[Model], days: Days) -> None:
-    """Export those dates of some stored lists that were written since their last export, with plain accounts."""
+    """Export those dates of some stored lists that were written since their last export, with plain accounts.
+
+    A keyless desk exports nothing, and leaves those dates due for a desk that has the key.
+    """
 
     def write(export: CsvExport | TextExport) -> None:
         table = desk.table(export.model)
@@ -82,7 +85,7 @@ def export_changes(desk: Desk, models: Collection[Model], days: Days) -> None:
             export.write(desk, due)
             table.exported.finish(due & table.progress.finished())
 
-    exports = [export for export in (*CSV_EXPORTS, *TEXT_EXPORTS) if export.model in models]
+    exports = [export for export in (*CSV_EXPORTS, *TEXT_EXPORTS) if export.model in models and not desk.is_keyless]
     side_by_side(desk.spark, [partial(write, export) for export in exports])
 
 

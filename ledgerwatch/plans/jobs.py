@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import null_if_blank
-from ledgerwatch.ingest.release import feed_table
+from ledgerwatch.ingest.release import released_tables
 from ledgerwatch.links.registries import members_of
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import DateRange, DateSet, add_days
+from ledgerwatch.periods import DateRange, DateSet, Days, add_days
 from ledgerwatch.plans import catalog
+from ledgerwatch.plans.corrections import corrections, row_digests
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import export_changes
 from ledgerwatch.plans.model import Model, feeds_behind
 from ledgerwatch.prepare.histories import ACCOUNTS, CUSTOMERS, Dimension, History
 from ledgerwatch.session import side_by_side
-from ledgerwatch.sources.layouts import POSTING_LAYOUT
+from ledgerwatch.sources.batches import Batches
+from ledgerwatch.sources.layouts import Delivery
+from ledgerwatch.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +60,17 @@ def _every_list_and_date(desk: Desk, models: Iterable[Model], days: DateRange) -
     return desk.spark.range(len(days), numPartitions=1).select(names, table_date)
 
 
-def undelivered_columns(models: Iterable[Model]) -> dict[str, list[str]]:
+def undelivered_columns(models: Iterable[Model], deliveries: Iterable[Delivery]) -> dict[str, list[str]]:
     """The rules that find nothing in batches loaded from files, each with the columns that those files lack."""
-    lacking = {model.name: [name for name in model.tests if name not in POSTING_LAYOUT.names] for model in models}
-    return {name: columns for name, columns in lacking.items() if columns}
+    layouts = [delivery.layout.names for delivery in deliveries if delivery.target == "ledger"]
+    lacking = {model: [name for name in model.tests if any(name not in own for own in layouts)] for model in models}
+    return {model.name: columns for model, columns in lacking.items() if columns}
 
 
-def _blocked_dates(desk: Desk, models: Sequence[Model], days: DateRange) -> dict[Model, DateSet]:
+def _blocked_dates(models: Sequence[Model], batches: Mapping[str, Batches], days: DateRange) -> dict[Model, DateSet]:
     """For the morning lists that build on the full ledger, the dates for which it has no batch."""
     waiting = [model for model in models if model not in EVENING_ROUTE and "ledger" in feeds_behind([model])]
-    batches = desk.notice_changes(feeds_behind(models)).get("ledger", ())
-    return dict.fromkeys(waiting, DateSet(day for day in days if day not in batches))
+    return dict.fromkeys(waiting, DateSet(set(days).difference(batch.day for batch in batches.get("ledger", ()))))
 
 
 def run_morning(
@@ -82,14 +85,16 @@ def run_morning(
     day = DateRange.day(run_date)
     if models is None:
         models = [model for model in catalog.MORNING_LISTS if run_date in desk.lifetime(model)]
-    blocked = _blocked_dates(desk, models, DateRange(desk.settings.history_start, run_date)) if await_batch else {}
+    batches = desk.notice_changes(feeds_behind(models))
+    blocked = _blocked_dates(models, batches, DateRange(desk.settings.history_start, run_date)) if await_batch else {}
     if any(run_date in dates for dates in blocked.values()):
         raise MissingBatch(f"The ledger has no batch of {run_date} yet.")
-    if feed_table(desk.warehouse, "ledger").dates(day):
-        for name, columns in undelivered_columns(models).items():
+    if any(table.dates(day) for table in released_tables(desk.warehouse, "ledger")):
+        for name, columns in undelivered_columns(models, desk.settings.deliveries).items():
             log.warning("%s is blind to the delivered postings of %s, which lack %s.", name, run_date, columns)
-    lists = desk.run(models, day, rerun=rerun, blocked=blocked)
+    desk.store(dict.fromkeys(models, day), batches, blocked, rerun=rerun)
     export_changes(desk, models, day)
+    lists = {model: desk.table(model).read(model.listed_on(day)) for model in models}
     counts = summarize(_tagged(lists), ["list_name"], row_count=F.count("*"))
     return _every_list_and_date(desk, models, day).join(counts, "list_name", "left").fillna(0)
 
@@ -110,19 +115,47 @@ def catch_up(desk: Desk, days: DateRange, models: Sequence[Model] = CATCH_UP_ROU
     Only the dates that a new, changed or withdrawn batch can affect are redone. A date without its full
     batch is ``blocked``: it stores no morning list and stays unfinished. Return each list's rows per date.
     """
-    blocked = _blocked_dates(desk, models, DateRange(desk.settings.history_start, days.last))
+    batches = desk.notice_changes(feeds_behind(models), afresh=True)
+    blocked = _blocked_dates(models, batches, DateRange(desk.settings.history_start, days.last))
     for model, dates in blocked.items():
         for day in dates & desk.table(model).progress.finished():
             desk.reopen(model, DateRange.day(day))
     gaps = next(iter(blocked.values()), DateSet())
     if gaps:
         log.warning("The ledger has no batch of %s.", gaps)
-    desk.run(models, days, blocked=blocked)
+    desk.store(dict.fromkeys(models, days), batches, blocked, afresh=True)
     export_changes(desk, models, days)
     is_blocked = F.col("list_name").isin([model.name for model in blocked]) & gaps.holds("table_date")
     return stored_counts(desk, models, days).withColumn("blocked", is_blocked)
 
 
+def repair(desk: Desk, lists: Mapping[Model, Days] | None = None) -> DataFrame:
+    """Bring lists to what a fresh run on the present feeds would give, export them again, and report the corrections.
+
+    Each list has its own dates. By default they are all morning and evening lists, for every date ever stored.
+    Only the dates that a change in some feed can affect are read or written. Unlike the daily jobs, this also takes
+    entries off the blacklist, and postings out of the investigators' histories.
+    """
+    if lists is None:
+        stored = [model for model in (*catalog.EVENING_LISTS, *catalog.MORNING_LISTS) if desk.table(model).exists()]
+        lists = {model: desk.table(model).progress.ever_finished() for model in stored}
+    if not lists or not all(desk.table(model).exists() for model in lists):
+        raise ValueError("Only lists that have been stored can be repaired.")
+    batches = desk.notice_changes(feeds_behind(lists), afresh=True)
+    redone = {model: desk.table(model).progress.unfinished(days) for model, days in lists.items()}
+    before = materialize(row_digests(desk, redone), "before_repair")
+    desk.store(lists, batches, afresh=True)
+    side_by_side(desk.spark, [partial(export_changes, desk, [model], days) for model, days in lists.items()])
+    return corrections(desk, before, row_digests(desk, redone))
+
+
+def run_report(desk: Desk, days: DateRange, models: Sequence[Model] = catalog.MORNING_LISTS) -> None:
+    """Export the lists' dates that are finished and not yet exported, as a keyless desk leaves them. No model runs."""
+    stored = [model for model in models if desk.table(model).exists()]
+    finished = {model: DateSet(desk.table(model).progress.finished().intersection(days)) for model in stored}
+    side_by_side(desk.spark, [partial(export_changes, desk, [model], done) for model, done in finished.items()])
+
+
 def backfill(desk: Desk, days: DateRange, models: Sequence[Model] = BACKFILL_ROUTE, days_per_step: int = 92) -> None:
     """Fill in the unfinished dates of a range. Each step is recorded, so a stop loses one step's work at most."""
     for first in list(days)[::days_per_step]:
@@ -144,7 +177,7 @@ def take_over_registries(desk: Desk, published: Sequence[DataFrame], run_date: d
         if desk.table(members).progress.finished():
             raise ValueError(f"This desk already keeps {registry.name}.")
         adopted = members_of(rows.withColumn("table_date", F.lit(eve.first)), entity)
-        desk.table(members).write_batch(adopted, eve, desk.protection)
+        desk.table(members).write_batch(adopted, eve, desk.cipher and desk.cipher.protect)
         registries.append(registry)
     return list(desk.publish(registries, DateRange.day(run_date)).values())
 
@@ -167,7 +200,7 @@ def run_monthly(desk: Desk, month: date | None = None) -> DataFrame:
     """Merge each master's batches, one at a time, up to ``month`` or the newest. Return what every merge changed."""
 
     def catch_up(dimension: Dimension) -> DataFrame:
-        history, master = History(desk.warehouse, dimension), dimension.master_of(desk.feeds[dimension.feed])
+        history, master = History(desk.warehouse, dimension), dimension.master_of(desk.inputs[dimension.feed])
         until = date.max if month is None else DateRange.month(month).last
         merged = max(history.merged_months(), default=date.min)
         for batch in [day for day in master.batch_dates if merged < day <= until] or [until]:
@@ -175,5 +208,6 @@ def run_monthly(desk: Desk, month: date | None = None) -> DataFrame:
         return history.changes()
 
     dimensions = (CUSTOMERS, ACCOUNTS)
+    desk.seal(dimension.feed for dimension in dimensions)
     changes = side_by_side(desk.spark, [partial(catch_up, dimension) for dimension in dimensions])
     return union_channels({dimension.feed: rows for dimension, rows in zip(dimensions, changes)}, "master")

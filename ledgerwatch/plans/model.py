@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
-from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.periods import ALL_DAYS, DateRange, Days, add_days, month_start
+from ledgerwatch.sources.schemas import SCHEMAS
 
 Build = Callable[..., DataFrame]
 
@@ -33,6 +34,14 @@ def so_far(days: DateRange) -> DateRange:
     return DateRange(date.min, days.last)
 
 
+def month_so_far(days: DateRange) -> DateRange:
+    return DateRange(month_start(days.first), days.last)
+
+
+def afterwards(days: DateRange) -> DateRange:
+    return DateRange(add_days(days.first, 1), date.max)
+
+
 def all_stored(days: DateRange) -> DateRange:
     return ALL_DAYS
 
@@ -43,9 +52,9 @@ def looking_back(days_before: int) -> Reach:
 
 @dataclass(frozen=True)
 class Dated:
-    """The reach of a rule on event dates: the postings that happened on ``events``, in batches ``loaded`` whenever.
+    """The reach of a rule on event dates: the rows that happened on ``events``, in batches ``loaded`` whenever.
 
-    Nothing promises how late a posting comes, so the batches that hold those dates are looked up. Where a
+    Nothing promises how late a row comes, so the batches that hold those dates are looked up. Where a
     parameter of the rule moves the window, ``events`` is instead made from the rule's arguments by ``tuned``.
     """
 
@@ -85,7 +94,8 @@ class Model:
         felt_until: The last date on which rolling state can differ because it differed on a given date.
         cumulative: Each date stores only additions; the list for a date is everything up to it.
         watchlist: The model starts with the watchlists instead of with the history.
-        blind: The model only compares identifiers for equality, so it can run on ciphertext.
+        leaps: The rolling state may skip dates: ``build`` gets all days since the last state, and gives one new state.
+        splits: Each account's batch is judged alone, so the parts of a clustered first input can be run separately.
         tests: Ledger columns that some deliveries lack, and without which the model finds nothing.
     """
 
@@ -100,21 +110,29 @@ class Model:
     felt_until: Callable[[date], date] = forever
     cumulative: bool = False
     watchlist: bool = False
-    blind: bool = False
+    leaps: bool = False
+    splits: bool = False
     tests: tuple[str, ...] = ()
 
-    def reads(self) -> list[tuple[str | Model, Reach]]:
+    def reads(self) -> list[tuple[str | Model, Reach | Mapping[str, Reach]]]:
         return [source if isinstance(source, tuple) else (source, same_days) for source in self.inputs]
 
+    def listed_on(self, days: Days) -> Days:
+        """The stored dates whose rows make up the list for some run dates."""
+        return so_far(days.span) if self.cumulative else days
+
     def upstream(self) -> list[tuple[Model, Reach]]:
         return [(source, reach) for source, reach in self.reads() if isinstance(source, Model)]
 
 
-Input = str | Model | tuple[str | Model, Reach]
-"""A feed's name or another model, for the same dates or with a reach. A feed is always handed over whole."""
+Input = str | Model | tuple[str | Model, Reach | Mapping[str, Reach]]
+"""A feed's name or another model, for the same dates or with a reach; for the lookup lists, with one per list.
+
+A feed is always handed over whole, and its reach tells which run dates a change in it affects.
+"""
 
 
-def upstream_graph(models: Sequence[Model]) -> dict[Model, list[Model]]:
+def upstream_graph(models: Iterable[Model]) -> dict[Model, list[Model]]:
     """The models and all that they build on, each with the models that it reads."""
     graph: dict[Model, list[Model]] = {}
     for model in models:
@@ -123,5 +141,7 @@ def upstream_graph(models: Sequence[Model]) -> dict[Model, list[Model]]:
     return graph
 
 
-def feeds_behind(models: Sequence[Model]) -> set[str]:
-    return {source for model in upstream_graph(models) for source, _ in model.reads() if isinstance(source, str)}
+def feeds_behind(models: Iterable[Model]) -> list[str]:
+    """The feeds that the models build on, the ledgers first."""
+    read = {source for model in upstream_graph(models) for source, _ in model.reads()}
+    return [name for name in SCHEMAS if name in read]

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher
-from ledgerwatch.ingest.protection import store_by_month
-from ledgerwatch.ingest.release import feed_table
-from ledgerwatch.ingest.rotation import rotate_key, stored_identifiers
+from ledgerwatch.ingest.protection import store_by_month, stored_identifiers, with_plain_values
+from ledgerwatch.ingest.rotation import rotate_key
+from ledgerwatch.ingest.sealing import SealedFeeds, seal_feeds
 from ledgerwatch.links.registries import member_changes
 from ledgerwatch.operators.sets import union_channels
-from ledgerwatch.periods import ALL_DAYS, DateRange
+from ledgerwatch.periods import DateRange
 from ledgerwatch.plans import catalog, deliveries, jobs
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.exports import (
@@ -29,13 +29,24 @@ from ledgerwatch.plans.exports import (
     export_changes,
     export_query,
 )
-from ledgerwatch.plans.model import Model
+from ledgerwatch.plans.model import Model, feeds_behind
+from ledgerwatch.prepare.histories import ACCOUNTS, CUSTOMERS, History
 from ledgerwatch.session import side_by_side
 from ledgerwatch.sinks.tables import CSV_OPTIONS
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources import layouts
-from ledgerwatch.sources.feeds import SuppliedFeeds
 from ledgerwatch.storage import materialize
-from ledgerwatch.workbench import POLL_TIME, REPORT_DATE, REPORT_DAY, RUN_DATES, SETTINGS, open_desk
+from ledgerwatch.workbench import (
+    POLL_TIME,
+    REPORT_DATE,
+    REPORT_DAY,
+    RUN_DATES,
+    SETTINGS,
+    ledger_buckets,
+    open_cipher,
+    open_desk,
+    open_feeds,
+)
 
 _POSTING_COLUMNS = ("seq_id", "cpu_date", "act_no", "own_trans_acct", "dr_flg", "txn_amt", "txn_memo")
 POSTINGS_OF_PERIOD = f"""
@@ -114,8 +125,8 @@ def monthly_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_to_alerts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all delivered files through loading, netting and the rules to exports; return who is on which list."""
     desk = open_desk(spark, data_dir, encrypted=True)
-    lists = deliveries.run_deliveries(desk, desk.feeds["landing_files"], POLL_TIME, max_dates=None)
-    return deliveries.listed_accounts(desk, lists)
+    deliveries.run_deliveries(desk, desk.feeds["landing_files"], POLL_TIME, max_dates=None)
+    return deliveries.listed_accounts(desk)
 
 
 def registry_handover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,37 +140,62 @@ def registry_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_channels({"device": devices, "ip": ips}, "kind")
 
 
+def _keyless_desk(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Desk:
+    """Seal some feeds into a new warehouse, and return a desk there that knows neither the key nor the plain feeds."""
+    warehouse = Warehouse.scratch(spark)
+    seal_feeds(open_feeds(spark, data_dir), feeds, warehouse, open_cipher(spark))
+    return Desk(SealedFeeds.of(warehouse), warehouse, SETTINGS)
+
+
+def keyless_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal all feeds, build both histories and the morning's lists without the key, and then export with it.
+
+    Return every identifier in the histories and the report date's lists, with its number of rows and its ciphertext.
+    Of the net ledger, only the postings' own accounts are reported.
+    """
+    desk = _keyless_desk(spark, data_dir, feeds_behind(catalog.MORNING_LISTS))
+    morning = partial(jobs.run_morning, desk, REPORT_DATE, await_batch=False)
+    side_by_side(spark, [morning, partial(jobs.run_monthly, desk)])
+
+    cipher = open_cipher(spark)
+    jobs.run_report(replace(desk, cipher=cipher), REPORT_DAY)
+    histories = {dimension.name: History(desk.warehouse, dimension).read() for dimension in (CUSTOMERS, ACCOUNTS)}
+    lists = {model.name: desk.table(model).read(model.listed_on(REPORT_DAY)) for model in catalog.MORNING_LISTS}
+    lists["net_ledger"] = lists["net_ledger"].select("act_no")
+    return with_plain_values(stored_identifiers(histories | lists), cipher).selectExpr(
+        "table_name AS list_name", "column_name", "identifier AS plain_value", "row_count", "ciphertext AS cipher"
+    )
+
+
 def identifier_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep four feeds, the net ledger and three lists encrypted, move them to the next key, and rerun a date.
+    """Keep the feeds, the net ledger and three lists encrypted, move them to the next key, and rerun a date.
 
-    Return every stored identifier with its number of rows and its ciphertexts before and after.
+    Return every identifier in the ledgers, masters and lists, with its rows and its ciphertexts before and after.
     """
-    desk = open_desk(spark, data_dir, encrypted=True)
-    feeds = {each.feed: feed_table(desk.warehouse, each.feed) for each in layouts.DELIVERIES if each.layout.secrets}
-    stores = [partial(table.write_batch, desk.feeds[name], ALL_DAYS, desk.protection) for name, table in feeds.items()]
-    side_by_side(spark, stores)
     lists = [catalog.net_ledger, catalog.pass_through, catalog.warned_account_history]
     blacklist = catalog.ip_payee_blacklist
+    feeds = [delivery.feed for delivery in layouts.DELIVERIES if delivery.layout.secrets]
+    desk = _keyless_desk(spark, data_dir, [*feeds, "warning_flags", "channel_log"])
+    tables = {name: desk.feeds.table(name) for name in feeds}
+    tables |= {model.name: desk.table(model) for model in (*lists, blacklist)}
 
-    def derive(cipher: Cipher, days: DateRange) -> None:
-        stored = SuppliedFeeds(spark, data_dir, {name: table.read() for name, table in feeds.items()})
-        publish = replace(desk, feeds=stored, cipher=cipher, on_ciphertext=True).publish
-        side_by_side(spark, [partial(publish, lists, days), partial(publish, [blacklist], REPORT_DAY)])
-
-    derive(desk.cipher, RUN_DATES)
-    tables = feeds | {model.name: desk.table(model) for model in (*lists, blacklist)}
-    before = materialize(stored_identifiers(tables).drop("row_count"), "old_ciphertexts")
+    def derive(days: DateRange, secret: str, column: str) -> DataFrame:
+        side_by_side(spark, [partial(desk.publish, lists, days), partial(desk.publish, [blacklist], REPORT_DAY)])
+        stored = materialize(stored_identifiers({name: table.read() for name, table in tables.items()}), column)
+        return with_plain_values(stored, Cipher(spark, secret)).withColumnRenamed("ciphertext", column)
 
+    before = derive(RUN_DATES, credentials.storage_key(), "old_cipher").drop("row_count")
     rotate_key(desk.warehouse, Cipher(spark, credentials.next_storage_key(), retired=credentials.storage_key()))
-    new_cipher = Cipher(spark, credentials.next_storage_key())
     for model in (*lists, blacklist):
         desk.reopen(model, REPORT_DAY)
-    derive(new_cipher, REPORT_DAY)
+    after = derive(REPORT_DAY, credentials.next_storage_key(), "new_cipher")
+    keys = ["table_name", "column_name", "identifier"]
+    return after.join(before, keys, "full").select(*keys, "row_count", "old_cipher", "new_cipher")
 
-    def opened(counts: DataFrame, cipher: Cipher, name: str) -> DataFrame:
-        return counts.withColumn("identifier", cipher.decrypt(counts.ciphertext)).withColumnRenamed("ciphertext", name)
 
-    keys = ["table_name", "column_name", "identifier"]
-    after = opened(stored_identifiers(tables), new_cipher, "new_cipher")
-    both = after.join(opened(before, desk.cipher, "old_cipher"), keys, "full")
-    return both.select(*keys, "row_count", "old_cipher", "new_cipher")
+def clustered_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the eight single-batch rules for the report date on net ledgers stored by account; return their alerts."""
+    desk = replace(open_desk(spark, data_dir), settings=replace(SETTINGS, ledger_buckets=ledger_buckets(spark)))
+    rules = [model for model in catalog.MODELS.values() if model.splits]
+    lists = desk.run(rules, REPORT_DAY)
+    return union_channels({rule.name: lists[rule].select("act_no") for rule in rules}, "rule_name")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import codes
 from ledgerwatch.functions.text import flag, null_if_blank, one_of
-from ledgerwatch.operators.aggregates import latest_value, summarize
+from ledgerwatch.functions.traits import ACCOUNT_ORDER, carried, in_account_order
+from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.periods import DateRange
@@ -50,12 +51,13 @@ def transfers_of(channel_log: DataFrame) -> DataFrame:
 def accounts_by_customer(account_master: DataFrame, days: DateRange) -> DataFrame:
     """Per run date and customer, the account last used and the open account last opened."""
     columns = ("id", "status_pba_code", "last_tx_date", "open_date", "is_valid_act_flg")
-    accounts = require_keys(accounts_of(account_master).at(days, *columns), "id")
+    accounts = accounts_of(account_master).at(days, *columns, *carried(account_master, ACCOUNT_ORDER))
+    is_active, order = f"is_open OR last_tx_date > table_date - {RECENT_DAYS}", in_account_order(account_master)
     picks = summarize(
-        accounts.withColumn("is_open", ~one_of("status_pba_code", codes.CLOSED)),
+        require_keys(accounts, "id").withColumn("is_open", ~one_of("status_pba_code", codes.CLOSED)),
         ["table_date", "id"],
-        active_act=latest_value("act_no", "last_tx_date", f"is_open OR last_tx_date > table_date - {RECENT_DAYS}"),
-        newest=F.expr("max(IF(is_open, struct(open_date, act_no, is_valid_act_flg), NULL))"),
+        active_act=f"max(IF({is_active}, struct(last_tx_date, {order}), NULL)).act_no",
+        newest=f"max(IF(is_open, struct(open_date, {order}, is_valid_act_flg), NULL))",
     )
     opened_act = "IF(newest.is_valid_act_flg = 'Y', newest.act_no, NULL) AS opened_act"
     return picks.selectExpr("table_date", "id", "active_act", opened_act)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import codes
 from ledgerwatch.functions.identity import derive_age
 from ledgerwatch.functions.text import flag, one_of
+from ledgerwatch.functions.traits import carried
 from ledgerwatch.operators.filters import require_keys
 from ledgerwatch.operators.joins import as_of, join_as_of, join_lookup, keep_members
 from ledgerwatch.periods import DateRange
@@ -36,7 +37,8 @@ def account_holders(account_master: DataFrame, customer_master: DataFrame, days:
     """
     accounts, customers = accounts_of(account_master), customers_of(customer_master)
     starts = period_starts(days, accounts, customers)
-    owned = require_keys(accounts.at(starts, "id", "id_dup_no", "brh_no", "pba_int_code"), "id")
+    columns = ("id", "id_dup_no", "brh_no", "pba_int_code", *carried(account_master, "id_well_formed"))
+    owned = require_keys(accounts.at(starts, *columns), "id")
     owners = customers.at(starts, "id_type", "birth_date", "ocup_code", "nation_code", "hand_tel", "email")
     holders = join_lookup(owned, owners, ["table_date", *customers.keys], "left")
     return with_validity(customer_segments(holders), starts)

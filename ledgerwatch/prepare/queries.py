@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.operators.sets import union_all
 from ledgerwatch.periods import ALL_DAYS
 from ledgerwatch.plans import catalog
 from ledgerwatch.prepare import flows, histories, logins, masters, netting, profiles, warnings
-from ledgerwatch.sinks.tables import Warehouse
-from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, open_feeds, published
+from ledgerwatch.sinks.warehouse import Warehouse
+from ledgerwatch.workbench import REPORT_DATE, REPORT_DAY, clustered_net_ledger, open_feeds, published
 
 _NET_COLUMNS = "seq_id table_date cpu_date ts act_no func_code dr_flg txn_amt ps_bal txn_name".split()
 
@@ -84,3 +85,8 @@ def postings_as_of_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = histories.ACCOUNTS.versions(masters.accounts_of(feeds["account_master"]))
     customers = histories.CUSTOMERS.versions(masters.customers_of(feeds["customer_master"]))
     return histories.postings_as_of_owner(netting.net_reversals(feeds["ledger"]), accounts, customers)
+
+
+def clustered_day_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily figures from a net ledger stored by account, where only the crowded accounts' sums are shuffled."""
+    return union_all(map(flows.account_day_flows, clustered_net_ledger(spark, data_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import codes
 from ledgerwatch.functions.text import blank_if_null, flag
+from ledgerwatch.functions.traits import ACCOUNT_ORDER, carried
 from ledgerwatch.operators.aggregates import distinct_rows, pick_per_key
 from ledgerwatch.operators.filters import require_keys, scan_period
 from ledgerwatch.operators.joins import enrich
@@ -21,7 +22,8 @@ _FLAGS = ("marked", "derived")
 def warning_status(warning_flags: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """One row per day and valid account, from its most recent warning."""
     valid = require_keys(scan_period(warning_flags, days), "act_no").where("is_valid_act_flg = 'Y'")
-    return effective_warning(pick_per_key(valid.select(*ACCOUNT_DAY, *_PRECEDENCE), ACCOUNT_DAY, _PRECEDENCE))
+    valid = valid.select(*ACCOUNT_DAY, *_PRECEDENCE, *carried(warning_flags, ACCOUNT_ORDER))
+    return effective_warning(pick_per_key(valid, ACCOUNT_DAY, _PRECEDENCE))
 
 
 def effective_warning(warnings: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ def effective_warning(warnings: DataFrame) -> DataFrame:
         derived.alias("derived"),
         F.when(~released, F.col("warn_mark")).alias("effective_mark"),
         F.when(derived, derived_label).otherwise(F.col("status_pba_code")).alias("status_label"),
+        *carried(warnings, ACCOUNT_ORDER),
     )
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.operators.sets import union_all
 from ledgerwatch.plans import catalog
-from ledgerwatch.workbench import published
+from ledgerwatch.rules.pairs import batch_cashout_pairs
+from ledgerwatch.workbench import clustered_net_ledger, published
 
 
 def pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +118,8 @@ def released_repeat_alert_early(spark: SparkSession, data_dir: str) -> DataFrame
 def model_score_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recently released accounts sorted into control or email follow-up by an outside model's score."""
     return published(spark, data_dir, catalog.model_score_triage)
+
+
+def clustered_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deposit of the net ledger that was withdrawn within twenty minutes, paired where its account is stored."""
+    return union_all(map(batch_cashout_pairs, clustered_net_ledger(spark, data_dir)))

@@ -19,6 +19,8 @@ STARTUP_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The models share many stages, such as netting; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The first change of case would otherwise hold up each JVM for seconds, while it tabulates all of Unicode.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import credentials
 from ledgerwatch.functions.crypto import Cipher
-from ledgerwatch.periods import DateRange
+from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.model import Model
+from ledgerwatch.prepare.netting import net_reversals
 from ledgerwatch.session import tune
 from ledgerwatch.settings import Settings
-from ledgerwatch.sinks.tables import Warehouse
+from ledgerwatch.sinks.warehouse import Warehouse
 from ledgerwatch.sources.feeds import Feeds
 
 RUN_DATES = DateRange(date(2025, 11, 1), date(2026, 2, 22))
@@ -41,6 +42,18 @@ def open_desk(spark: SparkSession, data_dir: str, *, encrypted: bool = False) ->
     return Desk(open_feeds(spark, data_dir), Warehouse.scratch(spark), SETTINGS, cipher)
 
 
+def ledger_buckets(spark: SparkSession) -> int:
+    """A bucket for every other core, which leaves the rest to the crowded accounts."""
+    return (spark.sparkContext.defaultParallelism + 1) // 2
+
+
+def clustered_net_ledger(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Store the whole net ledger clustered by account, and return its parts."""
+    table = Warehouse.scratch(spark).clustered("net_ledger", ledger_buckets(spark))
+    table.write_batch(net_reversals(open_feeds(spark, data_dir)["ledger"]), ALL_DAYS)
+    return table.parts()
+
+
 def published(spark: SparkSession, data_dir: str, model: Model, days: DateRange = RUN_DATES) -> DataFrame:
     """Write a list by run date and return what was stored."""
     return open_desk(spark, data_dir).publish([model], days)[model]

@@ -2,13 +2,14 @@
 
 import json
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerwatch.cli import main
 from tests.deliveries import delivered, posting_line
-from tests.support import feed_table, files_under, posting, rows_of
+from tests.support import drained_day, feed_table, files_under, plain_identifiers, posting, request, rows_of, warning
 
 DRAINED = [
     ("90000", "A403", "0", "45000"),
@@ -99,3 +100,38 @@ def test_an_empty_drop_folder_has_nothing_new(run):
 def test_an_unknown_list_is_refused(run):
     with pytest.raises(SystemExit):
         run("morning 2026-03-01 --model no_such_list")
+
+
+def test_sealing_modelling_and_reporting_can_be_done_by_different_hands(run, feeds_of, tmp_path, monkeypatch):
+    config = json.loads((tmp_path / "desk.json").read_text())
+    feeds = feeds_of(ledger=drained_day("000000000042", on=9))
+    (tmp_path / "desk.json").write_text(json.dumps({**config, "feeds": feeds.folder, "ledger_buckets": 2}))
+    run("seal")
+    (tmp_path / "desk.json").write_text(json.dumps({**config, "feeds": "out of reach", "ledger_buckets": 2}))
+    with monkeypatch.context() as without_keys:
+        without_keys.delenv("LEDGERWATCH_KEY")
+        without_keys.delenv("LEDGERWATCH_NEXT_KEY")
+        assert "|2026-03-01|1 " in run("--keyless morning 2026-03-01 --model pass_through")
+        assert "pass_through" not in run("--keyless repair")
+    assert not (tmp_path / "warehouse/exports/pass_through").exists()
+    run("report 2026-03-01")
+    exported = tmp_path / "warehouse/exports/pass_through/pass_through_EXPORT_20260302.csv"
+    assert "2026-03-01,000000000042," in exported.read_text()
+
+
+def test_the_alert_streams_keep_only_ciphertext(run, feeds_of, tmp_path):
+    def transfer(number, on):
+        return request(number, on, "10.0.0.1", txn_amt=Decimal(5), trns_in_bank="822", trns_in_act="000000000009")
+
+    config = json.loads((tmp_path / "desk.json").read_text())
+    feeds = feeds_of(channel_log=[transfer("000000000001", 8)], warning_flags=[warning("000000000001", 8)])
+    (tmp_path / "desk.json").write_text(json.dumps({**config, "feeds": feeds.folder}))
+    run("backfill 2026-02-28 --model ip_payee_blacklist")
+    postings, log = drained_day("000000000042"), [transfer("000000000042", 9)]
+    for feed, rows in (("ledger", postings), ("early_ledger", postings), ("channel_log", log)):
+        (tmp_path / "inbox" / feed).mkdir(parents=True)
+        pq.write_table(feed_table(feed, rows), tmp_path / "inbox" / feed / "first.parquet")
+    for job, output in (("pass-through", "pass_through"), ("pairs", "cashout_pairs"), ("screen", "blacklist_hits")):
+        run(f"stream {job} --inbox {tmp_path / 'inbox'}")
+        assert pq.read_table(tmp_path / "warehouse/streamed" / output).num_rows == 1
+    assert plain_identifiers(tmp_path / "warehouse") == set()

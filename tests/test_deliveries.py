@@ -36,7 +36,8 @@ def test_blanks_survive_loading_and_rules_without_their_columns_are_reported(fee
     feeds = feeds_of(landing_files=files, ledger=drained_day("000000000042", on=9))
     desk = Desk(feeds, warehouse, Settings(MARCH_FIRST, MARCH_FIRST), cipher)
 
-    report = listed_accounts(desk, run_deliveries(desk, feeds["landing_files"], POLL_TIME))
+    run_deliveries(desk, feeds["landing_files"], POLL_TIME)
+    report = listed_accounts(desk)
     assert rows_of(report.drop("table_date", "ocup_code")) == [
         *(("net_ledger", payer, 1, Decimal("12.5"), "", "B") for payer in payers),
         ("net_ledger", "000000000042", 4, 190000, None, None),

@@ -1,20 +1,17 @@
 """Batches that come late, change or vanish. Each story ends as a fresh run would, without being told to rerun."""
 
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from ledgerwatch.periods import ALL_DAYS, DateRange
 from ledgerwatch.plans import catalog, jobs
 from ledgerwatch.plans.desk import Desk
 from ledgerwatch.settings import Settings
-from ledgerwatch.sinks.tables import Table, Warehouse
-from ledgerwatch.sources import batches
-from ledgerwatch.sources.feeds import Feeds
-from tests.support import bag, day, drained_day, feed_table, files_under, posting, rows_of
+from ledgerwatch.sinks.tables import Table
+from ledgerwatch.sinks.warehouse import Warehouse
+from tests.support import bag, day, drained_day, files_under, posting, rows_of
 
 WEEK = DateRange(day(-6), day())
 
@@ -84,27 +81,3 @@ def test_a_rule_opens_only_the_batches_that_hold_its_dates_however_late(desk_wit
     (alerts,) = desk_with(ledger=[*probes, *others]).run([catalog.probe_deposit], DateRange.day(day())).values()
     assert rows_of(alerts, "act_no") == [("A",), ("late",)]
     assert opened == {day(), day(120)}
-
-
-def test_only_the_dates_whose_files_changed_are_read_to_find_changes(spark, warehouse, tmp_path, monkeypatch):
-    def deliver(row, name="part.parquet"):
-        folder = tmp_path / "ledger.parquet" / f"table_date={row['table_date']}"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(feed_table("ledger", [row]).drop_columns("table_date"), folder / name)
-
-    def look() -> tuple[set[date], set[date]]:
-        read, describe = set(), batches.describe_batches
-        with monkeypatch.context() as patch:
-            patch.setattr(batches, "describe_batches", lambda rows: read.update(found := describe(rows)) or found)
-            state = batches.FeedState(Feeds(spark, str(tmp_path)), "ledger", warehouse.root / "seen.json")
-        state.save()
-        return read, state.changed_dates()
-
-    rows = [posting("A", "100000", "A403", 1, on=on) for on in (-2, -1, 0)]
-    for row in rows:
-        deliver(row)
-    assert look() == ({day(-2), day(-1), day()},) * 2
-    assert look() == (set(), set())
-    deliver(rows[1])
-    deliver(posting("B", "100000", "A403", 1), "more.parquet")
-    assert look() == ({day(-1), day()}, {day()})

@@ -47,7 +47,8 @@ def test_look_backs_include_their_first_day_and_no_more(feeds_of):
     ]
     history = counterparties.warned_account_history(net, feeds["warning_flags"], TODAY)
     assert rows_of(history, "cpu_date") == [(day(-89),), (day(-30),), (day(-29),)]
-    shared = counterparties.shared_counterparties(net, warning_status(feeds["warning_flags"]), day())
+    dealings = counterparties.recent_dealings(net, TODAY.reach_back(365))
+    shared = counterparties.shared_counterparties(dealings, net, warning_status(feeds["warning_flags"]), day())
     assert rows_of(shared, "counterparty", "marked_count") == [(f"{179:012d}", 2)]
 
 
