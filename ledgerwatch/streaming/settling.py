@@ -42,13 +42,15 @@ def batch_events(notices: DataFrame, ticks: DataFrame) -> DataFrame:
 
     A row or a tick proves that all polls before its own have happened, so the watermark trails it by a second.
     Each batch's counts per poll wait in the state store, with a timer on the next poll that could decide anything.
+    Spark drops what is behind the watermark, so a count has no event time itself, and is accompanied by a tick.
     """
     rows = extract_batches(notices, "notify_date").withColumnRenamed("table_date", "batch_date")
     return (
         union_all([rows.select("batch_date", _first_poll_from("inserted_at")), ticks.select(_first_poll_from("now"))])
         .where("poll IS NOT NULL")
         .mapInArrow(batch_timers.count_in_passing, batch_timers.COUNTS)
-        .withColumn("poll_time", F.timestamp_seconds("poll"))
+        .withColumn("batch_date", F.explode(F.array("batch_date", F.lit(None))))
+        .withColumn("poll_time", F.when(F.col("batch_date").isNull(), F.timestamp_seconds("poll")))
         .withWatermark("poll_time", "1 second")
         .groupBy("batch_date")
         .applyInPandasWithState(
