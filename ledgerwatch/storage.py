@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property, wraps
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 _SCOPE = "ledgerwatch.scratch"
@@ -18,9 +19,9 @@ _TEMPORARY: set[str] = set()
 
 
 @cache
-def _java(spark: SparkSession, name: str, member: str | None = None):
+def _java(jvm: JVMView, name: str, member: str | None = None):
     """A JVM class or a static member of one. Each lookup would otherwise be a round trip."""
-    found = getattr(spark._jvm, name)
+    found = getattr(jvm, name)
     return getattr(found, member) if member else found
 
 
@@ -43,7 +44,7 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _hadoop(self, name: str, member: str | None = None):
-        return _java(self.spark, f"org.apache.hadoop.fs.{name}", member)
+        return _java(self.spark._jvm, f"org.apache.hadoop.fs.{name}", member)
 
     @property
     def qualified(self) -> str:
@@ -62,7 +63,7 @@ class Location:
         if not self.exists():
             return []
         paths = self._hadoop("FileUtil", "stat2Paths")(self._fs.listStatus(self._path))
-        listing = _java(self.spark, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
+        listing = _java(self.spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def visible_names(self) -> list[str]:
@@ -103,7 +104,7 @@ class Location:
             sources[:] = [part._path for part in parts]
             self._fs.concat(self._path, sources)
             return
-        copy = _java(self.spark, "org.apache.hadoop.io.IOUtils", "copyBytes")
+        copy = _java(self.spark._jvm, "org.apache.hadoop.io.IOUtils", "copyBytes")
         with closing(self._fs.create(self._path, True)) as target:
             for part in parts:
                 with closing(self._fs.open(part._path)) as source:

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn1g -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
