@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.corpus import as_documents
-from ledgerwatch.llm.tasks import Columns, map_batches, pieces
-from ledgerwatch.llm.tokens import encoder_for
+from ledgerwatch.llm.tasks import Columns, kept_for_step, map_batches, pieces
+from ledgerwatch.llm.tokens import Encoder
 from ledgerwatch.storage import Location
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -135,7 +135,7 @@ def pack_documents(
         packer, sequence_ids = SumOfSquaresPacker(capacity, max_open), None
         for batch in pieces(batches):
             sequence_ids = sequence_ids or count(batch["stream"][0].as_py() << _SEQUENCE_BITS)
-            ids, bounds = encoder_for(definition.value).encode(batch["text"])
+            ids, bounds = kept_for_step(Encoder, definition.value).encode(batch["text"])
             ended = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:-1] + np.arange(1, batch.num_rows))
             documents = (Piece(doc_id, len(own), 0, own) for doc_id, own in zip(batch["doc_id"].to_pylist(), ended))
             yield from _columns((window for piece in documents for window in packer.add(piece)), sequence_ids)

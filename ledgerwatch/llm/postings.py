@@ -43,7 +43,7 @@ class PositionalIndex:
         return self.entries.where("term IS NULL").select("doc_id", "n_words")
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> PositionalIndex:
+def build_index(docs: DataFrame, segment_bytes: int = 4 << 20) -> PositionalIndex:
     """Index and store every word of every document: runs of letters, digits and non-ASCII, with A-Z lower-cased.
 
     A null or empty text has no words, a long one is never cut, and rows that repeat an id are one document.

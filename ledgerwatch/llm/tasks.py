@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import threading
 import uuid
@@ -9,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,14 @@ from pyspark.sql.types import StructType
 from ledgerwatch.storage import shared_folder
 
 Columns = Sequence
+Kept = TypeVar("Kept")
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: set[str] = set()
 _shipping = threading.Lock()
+_kept_by_step: dict[str, dict[Callable, object]] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -44,24 +48,44 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def kept_for_step(build: Callable[..., Kept], *arguments: object) -> Kept:
+    """Build something costly once per worker for one ``map_batches``. It goes when the worker turns to another."""
+    (kept,) = _kept_by_step.values()
+    if build not in kept:
+        kept[build] = build(*arguments)
+    return kept[build]
+
+
+def _release_memory(step: str) -> None:
+    """Drop what other steps have left in this worker, and hand the allocators' free pages back to the system."""
+    kept = _kept_by_step.pop(step, {})
+    _kept_by_step.clear()
+    _kept_by_step[step] = kept
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply a function to the batches of each partition. It yields columns, in the order of ``schema``.
 
     Batches are held outside the heap on both sides, and workers outlive their tasks. So batches are kept
-    small unless the user has set their size, and Arrow's idle memory is returned after each.
+    small unless the user has set their size, and idle memory is returned around each task.
     """
     ship_package(spark := rows.sparkSession)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, 2 * PIECE_BYTES)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields, step = to_arrow_schema(StructType.fromDDL(schema)), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory(step)
         for columns in function(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
             pa.default_memory_pool().release_unused()
+        _release_memory(step)
 
     return rows.mapInArrow(run, schema)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,9 +108,3 @@ def _ends_visibly(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character before each place is visible ASCII, or has two bytes and lies from U+00C0 on."""
     last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
     return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80)
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker process, so that later tasks find the words of earlier ones."""
-    return Encoder(definition)

@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerwatch.llm import corpus
+from ledgerwatch.llm import corpus, tasks
 from ledgerwatch.llm.tasks import pieces, text_strings
 from ledgerwatch.llm.words import ALPHANUMERIC, SPACED, Words, alphanumeric_words
 from tests.llm import brute_force
@@ -61,3 +61,12 @@ def test_unusable_labels_teach_nothing_and_the_sample_is_bounded(spark):
     labels, docs = spark.createDataFrame(rows, "doc_id long, mark int"), spark.range(9).toDF("doc_id")
     assert by_id(corpus.labelled_sample(labels, "mark", docs, 9), "label") == {0: 1, 4: 0, 5: 0}
     assert corpus.labelled_sample(labels, "mark", docs, 2).count() == 2
+
+
+def test_a_worker_keeps_what_it_built_only_until_it_turns_to_another_step():
+    def built_in(step):
+        tasks._release_memory(step)
+        return tasks.kept_for_step(object)
+
+    first, again, _, later = map(built_in, ["packing", "packing", "indexing", "packing"])
+    assert first is again and first is not later

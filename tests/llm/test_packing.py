@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from ledgerwatch.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
-from ledgerwatch.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file, encoder_for
+from ledgerwatch.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*"a1é漢 \n\t'.\u00a0\u0085\u3000🙂", "'s", "  ", "word", "<|endoftext|>"]
@@ -22,7 +22,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return encoder_for(tokenizer.to_str())
+    return Encoder(tokenizer.to_str())
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
