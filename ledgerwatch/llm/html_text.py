@@ -20,9 +20,20 @@ _OWN_LINE = BLOCKS | CELLS | tags("caption option tr")
 _BLOCK_DISPLAYS = tags("block flex grid list-item table table-row")
 _INDENT = "    "
 _COLUMN_GAP = 2
-# A longer cell is kept whole but does not widen its column: all other rows would be padded to match it.
-_WIDEST_COLUMN = 80
-_WIDEST_SPAN = 1000
+
+
+class Limits(NamedTuple):
+    """What keeps a page's text in proportion to the page. None of them drops any text.
+
+    Attributes:
+        column_width: A wider cell is wrapped at its spaces, unless it is the last of its row.
+        padding_ratio: A table is not aligned if its grid would be so many times larger than its cells and their text.
+        max_depth: Deeper elements are laid out as if they followed one another, as in browsers.
+    """
+
+    column_width: int = 80
+    padding_ratio: int = 32
+    max_depth: int = 128
 
 
 class _Flow:
@@ -82,6 +93,7 @@ class _Markers:
 class _Context(NamedTuple):
     """What an element inherits."""
 
+    limits: Limits
     preformatted: bool = False
     markers: _Markers | None = None
 
@@ -129,10 +141,11 @@ def _lay_out_content(element: Element, flow: _Flow, context: _Context) -> None:
 
 
 class _Cell(NamedTuple):
-    column: int
-    span: int
     lines: list[str]
     align: str
+    span: int
+    height: int
+    column: int = 0
 
 
 def _width(text: str) -> int:
@@ -157,71 +170,107 @@ def _rows(parent: Element, strays: list[Element | str]) -> Iterator[list[Element
             strays.append(child)
 
 
-def _grid(rows: list[list[Element]], context: _Context) -> Iterator[list[_Cell]]:
-    """Give each cell its column, past those that cells of earlier rows reach down into."""
+def _wrapped(line: str, width: int) -> Iterator[str]:
+    words, filled = [], -1
+    for word in line.split(" "):
+        if word and filled > 0 and filled + 1 + _width(word) > width:
+            yield " ".join(words)
+            words, filled = [], -1
+        words.append(word)
+        filled += 1 + _width(word)
+    yield " ".join(words)
+
+
+def _cells(row: list[Element], context: _Context) -> Iterator[_Cell]:
+    for element in row:
+        lines = _lay_out(element.children, _Flow(), context).lines()
+        if element is not row[-1]:
+            lines = [part for line in lines for part in _wrapped(line, context.limits.column_width)]
+        align = element.style.get("text-align") or element.attributes.get("align", "").lower()
+        yield _Cell(lines, align, max(_number(element, "colspan", 1), 1), _number(element, "rowspan", 1))
+
+
+def _grid(rows: list[list[_Cell]], max_columns: int) -> list[list[_Cell]] | None:
+    """Give each cell its column, past those that cells of earlier rows reach down into. None if they are too many."""
     taken_until: dict[int, int] = {}
+    grid: list[list[_Cell]] = [[] for _ in rows]
     for number, row in enumerate(rows):
-        cells, column = [], 0
-        for element in row:
+        column = 0
+        for cell in row:
             while taken_until.get(column, 0) > number:
                 column += 1
-            span = min(max(_number(element, "colspan", 1), 1), _WIDEST_SPAN)
-            if (height := _number(element, "rowspan", 1) or len(rows)) > 1:
-                taken_until |= dict.fromkeys(range(column, column + span), number + height)
-            align = element.style.get("text-align") or element.attributes.get("align", "").lower()
-            cells.append(_Cell(column, span, _lay_out(element.children, _Flow(), context).lines(), align))
-            column += span
-        yield cells
-
-
-def _column_starts(cells: list[_Cell]) -> list[int]:
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for cell in sorted(cells, key=lambda cell: cell.span):
-        if cell.lines:
-            needed, end = min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + _COLUMN_GAP, cell.column + cell.span
-            widths[end - 1] += max(needed - sum(widths[cell.column : end]), 0)
+            if column + cell.span > max_columns:
+                return None
+            if (height := cell.height or len(rows)) > 1:
+                taken_until |= dict.fromkeys(range(column, column + cell.span), number + height)
+            grid[number].append(cell._replace(column=column))
+            column += cell.span
+    return grid
+
+
+def _column_starts(grid: list[list[_Cell]], column_width: int) -> list[int]:
+    """A row's last cell may run on, so it widens its column only as far as a wrapped one could."""
+    needs = []
+    for row in grid:
+        for cell in (each for each in row if each.lines):
+            width = max(map(_width, cell.lines))
+            needs.append((cell.span, cell.column, min(width, column_width) if cell is row[-1] else width))
+    widths = [0] * max((row[-1].column + row[-1].span for row in grid if row), default=0)
+    for span, column, width in sorted(needs):
+        widths[column + span - 1] += max(width + _COLUMN_GAP - sum(widths[column : column + span]), 0)
     return [0, *accumulate(widths)]
 
 
+def _row_lines(row: list[_Cell], starts: list[int] | None) -> Iterator[str]:
+    """The lines of a row, with its cells at the ``starts`` of their columns, or else just a gap apart."""
+    height = max((len(cell.lines) for cell in row), default=0)
+    lines, filled = [[] for _ in range(height)], [0] * height
+    for cell in row:
+        left, right = (starts[cell.column], starts[cell.column + cell.span] - _COLUMN_GAP) if starts else (0, 0)
+        for number, text in enumerate(cell.lines):
+            free = max(right - left - (width := _width(text)), 0)
+            start = left + {"right": free, "center": free // 2}.get(cell.align, 0)
+            padding = max(start - filled[number], _COLUMN_GAP if lines[number] else 0)
+            lines[number] += [" " * padding, text]
+            filled[number] += padding + width
+    return map("".join, lines)
+
+
 def _lay_out_table(table: Element, flow: _Flow, context: _Context) -> None:
     strays: list[Element | str] = []
-    grid = list(_grid(list(_rows(table, strays)), context))
-    starts = _column_starts([cell for row in grid for cell in row])
+    rows = [list(_cells(row, context)) for row in _rows(table, strays)]
+    content = sum(1 + sum(len(line) - line.count(" ") for line in cell.lines) for row in rows for cell in row)
+    height = sum(max([1, *(len(cell.lines) for cell in row)]) for row in rows)
+    widest = context.limits.padding_ratio * content // max(height, 1)
+    grid = _grid(rows, widest)
+    starts = grid and _column_starts(grid, context.limits.column_width)
     _lay_out(strays, flow, context)
-    for row in grid:
-        height = max((len(cell.lines) for cell in row), default=0)
-        lines, filled = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            room = starts[cell.column + cell.span] - starts[cell.column] - _COLUMN_GAP
-            for number, text in enumerate(cell.lines):
-                free = max(room - (width := _width(text)), 0)
-                start = starts[cell.column] + {"right": free, "center": free // 2}.get(cell.align, 0)
-                padding = max(start - filled[number], _COLUMN_GAP if lines[number] else 0)
-                lines[number] += [" " * padding, text]
-                filled[number] += padding + width
+    for row in grid or rows:
         flow.margin(1)
-        flow.verbatim("\n".join(map("".join, lines)))
+        flow.verbatim("\n".join(_row_lines(row, starts if starts and starts[-1] <= widest else None)))
 
 
-def render(html: str) -> tuple[str | None, str]:
+def render(html: str, limits: Limits = Limits()) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    title, root = parse(html)
-    lines = _lay_out(root.children, _Flow(), _Context()).lines()
+    title, root = parse(html, limits.max_depth)
+    lines = _lay_out(root.children, _Flow(), _Context(limits)).lines()
     return title, "\n".join(line.replace("\xa0", " ").rstrip(" ") for line in lines).strip("\n")
 
 
-def render_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
+def render_pages(
+    pages: DataFrame, id_column: str = "page_id", html_column: str = "html", limits: Limits = Limits()
+) -> DataFrame:
     """Each page's ``page_id``, ``title`` (null without one) and all its visible ``text``, without a shuffle.
 
     Blocks stand on their own lines and paragraphs between blank ones. List items get bullets or numbers and
     a hanging indent, preformatted text keeps its spacing, and table cells are padded into columns. Scripts,
-    comments, folded details and what inline styles or the ``hidden`` attribute conceal are left out; style
-    sheets are not applied. A null or empty page gives an empty text, a broken or very deep one keeps its
-    text, and rows that repeat an id are one page.
+    comments, folded details and what the page's own styles or the ``hidden`` attribute conceal are left out.
+    A null or empty page gives an empty text, a broken, very long or very deep one keeps all its text, and
+    rows that repeat an id are one page.
     """
 
     def render_batch(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], *zip(*map(render, text_strings(batch["text"])))
+        return batch["doc_id"], *zip(*(render(html, limits) for html in text_strings(batch["text"])))
 
     sources = as_documents(pages, id_column, html_column)
     return map_texts(sources, render_batch, "page_id long, title string, text string")

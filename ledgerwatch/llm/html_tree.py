@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
+
+from ledgerwatch.llm.html_styles import StyleSheet
 
 
 def tags(names: str) -> frozenset[str]:
@@ -32,6 +36,8 @@ _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = CELLS | ROW_GROUPS | tags("caption colgroup tr")
 _SCOPE = CELLS | tags("button caption object table template")
 _TABLE_SCOPE = tags("table template")
+_STRUCTURAL = BLOCKS | _SCOPE | _RAW_TEXT | _UNRENDERED | tags("select")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 
 # For a start tag: the open elements that it ends, and the elements that shield those from it.
 _IMPLIED_ENDS = {
@@ -54,9 +60,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_MAX_DEPTH = 128
 
 
 @dataclass(slots=True)
@@ -71,6 +75,10 @@ class Element:
     def is_folded(self) -> bool:
         return self.tag in ("details", "dialog") and "open" not in self.attributes
 
+    def passes_on_visibility(self, child: Element) -> bool:
+        visibility = child.style.get("visibility")
+        return visibility == "visible" or self.shows_text and visibility not in ("hidden", "collapse")
+
     def displays(self, child: Element) -> bool:
         """Whether a child takes part in the layout. A folded element shows nothing but its summary."""
         if child.tag in _UNRENDERED or self.is_folded and (self.tag, child.tag) != ("details", "summary"):
@@ -78,14 +86,9 @@ class Element:
         return child.style.get("display", "none" if "hidden" in child.attributes else "") != "none"
 
 
-def _element(tag: str, source: str) -> Element:
-    attributes = {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
-    return Element(tag, attributes, dict(_DECLARATION.findall(attributes.get("style", "").lower())))
-
-
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.root = Element("body")
+    def __init__(self, max_depth: int) -> None:
+        self.root, self._max_depth = Element("body"), max_depth
         self._stack = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -99,6 +102,11 @@ class _TreeBuilder:
 
     def start(self, element: Element) -> None:
         tag = element.tag
+        if tag in ("html", "body"):
+            page = self._stack[0]
+            page.shows_text = page.passes_on_visibility(element)
+            if not page.displays(element):
+                self.root = Element("body")
         if tag in ("html", "head", "body") or tag in _TABLE_PARTS and not self.is_open("table"):
             return
         if tag in _IMPLIED_ENDS:
@@ -118,8 +126,22 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self.is_open("p"):
             self.start(Element(tag))
-        shields = frozenset() if tag == "template" else _TABLE_SCOPE if tag in _TABLE_PARTS | {"table"} else _SCOPE
-        self._close(HEADINGS if tag in HEADINGS else {tag}, shields)
+        if tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
+            self._close({tag}, frozenset() if tag == "template" else _TABLE_SCOPE)
+        elif tag in _STRUCTURAL:
+            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
+        elif tag in _FORMATTING and self.is_open(tag) and self._conceals(depth := self._depths[tag][-1]):
+            # Blocks that were opened inside it go on outside it, where they can be seen.
+            blocks = [each for each in self._stack[depth : depth + self._max_depth] if each.tag in BLOCKS]
+            self._close({tag}, _SCOPE)
+            for block in blocks if len(self._stack) == depth else ():
+                self._push(Element(block.tag, block.attributes, block.style))
+        else:
+            self._close({tag}, _STRUCTURAL)
+
+    def _conceals(self, depth: int) -> bool:
+        parent, element = self._stack[depth - 1 : depth + 1]
+        return not parent.displays(element) or parent.shows_text != element.shows_text
 
     def _close(self, targets: set[str], shields: frozenset[str]) -> None:
         """End the open targets that no shield was opened in, and everything inside them."""
@@ -130,10 +152,10 @@ class _TreeBuilder:
                 self._pop()
 
     def _push(self, element: Element) -> None:
-        parent, visibility = self._stack[-1], element.style.get("visibility")
-        element.shows_text = visibility == "visible" or parent.shows_text and visibility not in ("hidden", "collapse")
+        parent = self._stack[-1]
+        element.shows_text = parent.passes_on_visibility(element)
         if parent.displays(element):
-            if len(self._stack) < _MAX_DEPTH:
+            if len(self._stack) < self._max_depth:
                 parent.children.append(element)
             else:
                 # As in browsers, the tree gets no deeper: the element stays empty and its content follows it.
@@ -149,29 +171,70 @@ class _TreeBuilder:
             del self._depths[tag]
 
 
-def parse(html: str) -> tuple[str | None, Element]:
-    """A page's title and its visible tree. Any string is a page, however broken."""
-    html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("\r\n", "\n").replace("\0", "")
-    builder, title, position = _TreeBuilder(), None, 0
+class _Tag(NamedTuple):
+    """A start or end tag. A script, style or the like comes with its ``raw`` content."""
+
+    name: str
+    is_end: bool
+    source: str
+    raw: str
+
+    @property
+    def attributes(self) -> dict[str, str]:
+        return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(self.source))}
+
+
+def _tokens(html: str) -> Iterator[str | _Tag]:
+    """The texts and tags of a page. Only in SVG and MathML can a start tag end its own element."""
+    position = foreign_depth = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            builder.text(_decoded(html[position : markup.start()]))
+            yield html[position : markup.start()]
         position = markup.end()
         is_end, name, source = markup.groups()
         if name is None:
             continue
-        if is_end:
-            builder.end(name.lower())
-            continue
-        builder.start(element := _element(name.lower(), source))
-        if source.endswith("/") and (builder.is_open("svg") or builder.is_open("math")):
-            builder.end(element.tag)
-        elif element.tag in _RAW_TEXT:
-            content = html[position : (position := _RAW_ENDS[element.tag].search(html, position).start())]
-            if element.tag == "title" and title is None and not builder.is_open("svg"):
-                title = " ".join(_decoded(content).split())
-            builder.text(_decoded(content) if element.tag == "textarea" else content)
-    builder.text(_decoded(html[position:]))
+        name, raw = name.lower(), ""
+        is_empty = not is_end and source.endswith("/") and (foreign_depth or name in ("math", "svg"))
+        if name in ("math", "svg") and not is_empty:
+            foreign_depth = max(foreign_depth + (-1 if is_end else 1), 0)
+        if name in _RAW_TEXT and not (is_end or is_empty):
+            raw = html[position : (position := _RAW_ENDS[name].search(html, position).start())]
+        yield _Tag(name, bool(is_end), source, raw)
+        if is_empty:
+            yield _Tag(name, True, "", "")
+    yield html[position:]
+
+
+def _screen_styles(html: str) -> Iterator[str]:
+    """A sheet also applies to what stands before it, so the sheets are sought first, as far as the last one."""
+    remaining = len(re.findall("<style", html, re.IGNORECASE))
+    for token in _tokens(html) if remaining else ():
+        if isinstance(token, _Tag) and token.name == "style" and not token.is_end:
+            if token.attributes.get("media", "").strip().lower() in ("", "all", "screen"):
+                yield token.raw
+            if not (remaining := remaining - 1):
+                return
+
+
+def parse(html: str, max_depth: int) -> tuple[str | None, Element]:
+    """A page's title and its visible tree. Any string is a page, however broken."""
+    html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("\r\n", "\n").replace("\0", "")
+    builder, styles, title = _TreeBuilder(max_depth), StyleSheet(_screen_styles(html)), None
+    if not re.search("<body", html, re.IGNORECASE):
+        builder.start(Element("body", style=styles.style_of("body", {})))
+    for token in _tokens(html):
+        if isinstance(token, str):
+            builder.text(_decoded(token))
+        elif token.is_end:
+            builder.end(token.name)
+        else:
+            attributes = token.attributes
+            builder.start(Element(token.name, attributes, styles.style_of(token.name, attributes)))
+            if token.name == "title" and title is None and not builder.is_open("svg"):
+                title = " ".join(_decoded(token.raw).split())
+            if token.raw:
+                builder.text(_decoded(token.raw) if token.name == "textarea" else token.raw)
     return title, builder.root
 
 

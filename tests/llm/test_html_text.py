@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerwatch.llm.html_text import render, render_pages
+from ledgerwatch.llm.html_text import Limits, render, render_pages
 from ledgerwatch.llm.queries import page_texts
 from tests.llm.corpora import documents
 from tests.support import rows_of
@@ -33,6 +33,10 @@ LAYOUTS = {
     "<table><tfoot><tr><td>foot<thead><tr><td>head</thead>stray<caption>cap</table>": "stray\ncap\nhead\nfoot",
     "<table><tr><td>out<td><table><tr><td>a<td>b<tr><td>cc<td>d</table><td>end</table>": "out  a   b  end\n     cc  d",
     "<table><tr><td>a</div></p><td>b</table><td>c": "a  b\n\nc",
+    "<b><p>one</b> two</p>": "one two",
+    "<style>td.sum{text-align:right} i{display:block}</style><table><td class=sum>5<tr><td>123</table><i>a</i>b": (
+        "  5\n123\n\na\nb"
+    ),
 }
 HIDDEN = [
     "<head><title>t</title><style>p{}</style><meta charset=utf-8>shown",
@@ -42,6 +46,14 @@ HIDDEN = [
     "<div style='visibility:hidden'>no<b style='visibility:visible'>shown</b></div>",
     "<details><summary>shown</summary>no<p>no</details><dialog>no</dialog>",
     "<svg/><svg><title/><text>no</text></svg><noscript><p>no</noscript>shown<a href='cut off",
+    "<span><div hidden>a</span>no</div>shown",
+    "<b hidden><p>no</b>shown</p>",
+    "<body style='visibility:hidden'>no<p style='visibility:visible'>shown",
+    "<p class='a x'>no<p id=y>no<p class=X>shown<em>no</em><style>/* c */ .x, #y, EM { display : none }</style>",
+    "<style>#a{display:block} p.x{display:none} .x{display:block}</style><p class=x>no<p class=x id=a>shown",
+    "<style>b{display:none!important} i{display:none}</style><b style=display:flex>no</b><i style=display:flex>shown",
+    "<style>@import 'a';b{display:none}@media print{p{display:none}}i p,p:hover{display:none}</style><p>shown<b>no",
+    "<style media=print>p{display:none}</style><!-- <style>p{display:none}</style> --><p>shown",
 ]
 TAGS = "table tr td th tbody caption ul ol li p div b pre h1 dl dd blockquote select option".split()
 
@@ -56,6 +68,30 @@ def test_only_visible_text_is_emitted(page):
     assert render(page)[1] == "shown"
 
 
+@pytest.mark.parametrize("page", ["<body hidden>no", "<html style='display:none'>no", "no<style>body{display:none}"])
+def test_a_hidden_page_shows_nothing(page):
+    assert render(page)[1] == ""
+
+
+def test_a_wide_cell_is_wrapped_so_that_the_columns_after_it_stay_aligned():
+    page = "<table><td>one two three<td>x<tr><td>a<td>the last cell runs on</table>"
+    assert render(page, Limits(column_width=7))[1] == "one two  x\nthree\na        the last cell runs on"
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        "<tr>" + f"<td>{'w' * 80}" * 999 + "<tr><td colspan=999><td>w" * 2000,
+        "<td colspan=999999999 rowspan=0>w" * 10_000 + "<tr><td>w" * 10_000,
+        "<td rowspan=0>w" * 10_000 + "<tr><td>w" * 10_000,
+    ],
+    ids=["wide", "spanning", "tall"],
+)
+def test_hostile_tables_keep_their_text_and_stay_in_proportion(rows):
+    text = render(f"<table>{rows}")[1]
+    assert text.count("w") == re.sub("<[^>]*>", "", rows).count("w") and len(text) < len(rows)
+
+
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["@"] * 12), max_size=60))
 def test_no_tag_soup_loses_or_doubles_text(parts):
     assert render("".join(parts))[1].count("@") == parts.count("@")
