@@ -37,7 +37,7 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il", "*": ascii_lowercase,
 }
-_SPACERS = " *-._"
+_SPACERS = " *-./_"
 
 # Costs of the channel, in nats.
 _SUBSTITUTED, _KEPT_SIGN, _DROPPED_REPEAT, _DROPPED_SPACING, _DROPPED_JOINT = 1.5, 6.0, 0.3, 0.3, 4.0
@@ -45,13 +45,19 @@ _BEAM = 32
 
 _SUSPICIOUS = re.compile(
     r"""(?<![\w!$*+.@|-]) (?:
-          (?:[\w!$+@|][ ]){2,} [\w$+@|] (?![\w$@])
-        | (?=[\w!$*+.@|-]*? (?: ([^\W\d])(?:\1\1|[\d$@]) | [\d!$*+.@|_-][^\W\d_] )) [\w!$*+.@|-]*[\w$@]
+          (?:[\w!$+@|](?:[ ][ ]?|/)){2,} [\w$+@|] (?![\w$@])
+        | (?=[\w!$*+.@|-]*? (?: ([^\W\d])(?:\1\1|[\d$@]) | [\d!$*+.@|_-][^\W\d_] | (?:([a-z])\2){3} ))
+          [\w!$*+.@|-]*[\w$@]
+        | (?P<exclamations> (?:!(?:[ ][ ]?|/))+ )  # No word, but matching it spares a new attempt from each sign.
     )""",
     re.VERBOSE,
 )
 # A wider test that Arrow can run, which spares the one above nearly all words.
-_DOUBTFUL = r"[\p{Nd}!$*+@|_-]|\.[\pL\pN]| \S \S|[^\x00-\x7F]{3}|" + "|".join(3 * letter for letter in ascii_lowercase)
+_DOUBLED_THROUGHOUT = f"(?:{'|'.join(2 * letter for letter in ascii_lowercase)}){{3}}"
+_DOUBTFUL = "|".join(
+    [r"[\p{Nd}!$*+@|_-]|\.[\pL\pN]|[ /]\S(?: +|/)\S|[^\x00-\x7F]{3}", _DOUBLED_THROUGHOUT]
+    + [3 * letter for letter in ascii_lowercase]
+)
 
 
 def count_characters(docs: DataFrame) -> np.ndarray:
@@ -94,13 +100,14 @@ def _symbol(char: str) -> int:
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what may have been meant and the cost of the disguise."""
-    spelled_out = not stretch[1::2].strip(_SPACERS)
+    spelled_out = not re.search(f"[^{re.escape(_SPACERS)}]{{2}}", stretch)
+    least_run = 2 if re.search(_DOUBLED_THROUGHOUT, stretch) else 3
     for place, char in enumerate(stretch):
         readings = [(char, _KEPT_SIGN if char in LOOKALIKES else 0.0)]
         readings += [(letter, _SUBSTITUTED) for letter in LOOKALIKES.get(char, "")]
         if char in _SPACERS:
             readings.append(("", _DROPPED_SPACING if spelled_out else _DROPPED_JOINT))
-        elif place and char * 3 in stretch[max(place - 2, 0) : place + 2]:
+        elif place and char == stretch[place - 1] and char * least_run in stretch[max(place - 2, 0) : place + 2]:
             readings.append(("", _DROPPED_REPEAT))
         yield readings
 
@@ -120,7 +127,10 @@ class Decoder:
         return (_GAP,) if symbol == _GAP else run[1 - _ORDER :], self._surprises[len(state)].item(run)
 
     def decode(self, stretch: str) -> str:
-        """The likeliest reading of a lower-case stretch. Only masks open more states than the beam holds."""
+        """The likeliest reading of a lower-case stretch. Only masks open more states than the beam holds.
+
+        Of equally likely paths into a state the first stays, and a character's own reading is tried first.
+        """
         paths: dict[tuple[int, ...], tuple[float, tuple | None]] = {(_GAP,): (0.0, None)}
         for readings in _lattice(stretch):
             extended = {}
@@ -140,6 +150,8 @@ class Decoder:
         return "".join(reversed(letters))
 
     def _replacement(self, match: re.Match) -> str:
+        if match["exclamations"]:
+            return match[0]
         stretch = match[0].lower()
         reading = self._remembered(stretch) if len(stretch) <= 64 else self.decode(stretch)
         return match[0] if reading == stretch else reading
@@ -151,7 +163,8 @@ class Decoder:
         """
         data, bounds = flat_bytes(texts)
         spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        after_word = (_BYTE_SYMBOLS[data[spaces - 2]] < _OTHER_LETTER) & (data[spaces - 1] < 0x80)
+        last = data[spaces - 1]
+        after_word = (_BYTE_SYMBOLS[data[spaces - 2]] < _OTHER_LETTER) & (last < 0x80) & (last != ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         is_cut[spaces[after_word & ~is_cut[spaces - 1]]] = True

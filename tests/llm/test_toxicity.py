@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ DISGUISES = {
     "loooooserrr": "loser",
     "worthlesssss": "worthless",
     "id*ot": "idiot",
+    "s/t/u/p/i/d": "stupid",
+    "l  o  s  e  r": "loser",
+    "iiddiioott": "idiot",
 }
 
 
@@ -58,13 +62,19 @@ def untrained():
     return Decoder(character_model(np.zeros((28,) * 4)))
 
 
-@given(st.lists(st.text("aaAé漢1$.-,(   \n", max_size=20), min_size=1, max_size=4))
+@given(st.lists(st.text("aaAé漢1$.-,(/!   \n", max_size=20), min_size=1, max_size=4))
 @example(["a", "1 1 漢"])
 def test_restoring_chunk_by_chunk_misses_nothing_in_the_whole_text(untrained, texts):
     expected = [_SUSPICIOUS.sub(untrained._replacement, text) for text in texts]
     assert untrained.restore(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_megabyte_of_spaced_signs_is_passed_over_at_once(untrained):
+    texts, start = ["! " * 500_000, "!  " * 300_000, "!/" * 500_000], time.process_time()
+    assert untrained.restore(pa.array(texts)).to_pylist() == texts
+    assert time.process_time() - start < 60
+
+
 def test_disguises_do_not_get_past_the_score_and_clean_texts_do(spark, model):
     toxic = {doc_id: f"{prose(doc_id, 30)} {word} deba" for doc_id, word in enumerate([*DISGUISES, *INSULTS])}
     toxic[50] = prose(1, 20_000) + " idiot" * 400
