@@ -5,7 +5,7 @@ Every partition is tokenised and packed as a stream by its own task, so nothing
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
@@ -68,11 +68,12 @@ class SumOfSquaresPacker:
         window.append(piece._replace(ids=piece.ids.copy()))
         yield from self._put(window, level + len(piece.ids))
         if self.levels.sum() > self._max_open:
-            yield from self._consolidate()
+            yield from self._close_fullest()
 
     def finish(self) -> Iterator[Window]:
         """Yield all that is still open, as full windows and at most one short one."""
-        yield from self._consolidate()
+        while self.levels.sum() > 1:
+            yield from self._close_fullest()
         yield from (self._take(level) for level in np.flatnonzero(self.levels).tolist())
 
     def _take(self, level: int) -> Window:
@@ -86,21 +87,19 @@ class SumOfSquaresPacker:
             self.levels[level] += 1
             self._open[level].append(window)
 
-    def _consolidate(self) -> Iterator[Window]:
-        """Empty the emptiest windows into the gaps of the fullest, with at most one cut per gap."""
-        windows = deque(self._take(level) for level in np.repeat(np.arange(len(self.levels)), self.levels).tolist())
-        while windows:
-            window = windows.pop()
-            gap = self._capacity - sum(len(piece.ids) for piece in window)
-            while gap and windows:
-                head, rest = windows[0].pop().cut(gap)
-                window.append(head)
-                gap -= len(head.ids)
-                if len(rest.ids):
-                    windows[0].append(rest)
-                elif not windows[0]:
-                    windows.popleft()
-            yield from self._put(window, self._capacity - gap)
+    def _close_fullest(self) -> Iterator[Window]:
+        """Fill the fullest window from the emptiest ones, with one cut at most. All others stay as they are."""
+        window = self._take(level := int(np.flatnonzero(self.levels)[-1]))
+        while level < self._capacity and self.levels.any():
+            donor = self._take(lowest := int(np.flatnonzero(self.levels)[0]))
+            head, rest = donor.pop().cut(self._capacity - level)
+            window.append(head)
+            level += len(head.ids)
+            if len(rest.ids):
+                donor.append(rest)
+            if donor:
+                yield from self._put(donor, lowest - len(head.ids))
+        yield from self._put(window, level)
 
 
 def _columns(windows: Iterable[Window], sequence_ids: Iterator[int]) -> Iterator[Columns]:
@@ -124,9 +123,9 @@ def pack_documents(
     ids are unique but not consecutive. A null or empty text is the end id alone, a long one spans several
     sequences, and rows that repeat an id are packed once.
 
-    When a partition ends, or more than ``max_open`` windows are open, those are filled from one another. So
-    only the last sequence of a partition needs padding. Documents arrive in the order of their ids, which
-    makes a retried task repeat its result.
+    While more than ``max_open`` windows are open, and when a partition ends, the fullest is filled by cutting
+    from the emptiest. So only the last sequence of a partition needs padding. Documents arrive in the order
+    of their ids, which makes a retried task repeat its result.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Location(spark, tokenizer_file).read_text())

@@ -58,7 +58,7 @@ def test_sizes_that_never_combine_leave_few_windows_open_and_no_gaps():
     packer, windows = SumOfSquaresPacker(capacity=10, max_open=5), []
     for doc_id in range(101):
         windows += packer.add(Piece(doc_id, 7, 0, np.zeros(7)))
-        assert packer.levels.sum() <= 5
+        assert min(doc_id + 1, 4) <= packer.levels.sum() <= 5
     windows += packer.finish()
     assert Counter(sum(len(piece.ids) for piece in window) for window in windows) == {10: 70, 7: 1}
 

@@ -4,11 +4,14 @@ from hashlib import sha256
 from zlib import crc32
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerwatch.llm import queries
 from ledgerwatch.llm.notices import FAMILY_PHRASES
+from ledgerwatch.llm.tokens import default_tokenizer_file
 from ledgerwatch.specs import specification
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
@@ -42,6 +45,16 @@ def test_repeated_passages_are_those_of_brute_force(spark, small_dir):
     }
 
 
+def test_each_packed_pieces_checksum_is_that_of_the_tokenizers_own_ids(spark, small_dir):
+    tokenizer = Tokenizer.from_file(default_tokenizer_file().removeprefix("file://"))
+    texts = column(small_dir, "documents", "text")
+    ids = {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in texts.items()}
+    pieces = rows_of(queries.packed_sequences(spark, small_dir), "doc_id", "start", "length", "ids_crc32")
+    assert sum(length for _, _, length, _ in pieces) == sum(map(len, ids.values()))
+    for doc_id, start, length, checksum in pieces:
+        assert checksum == crc32(np.array(ids[doc_id][start : start + length], "<u4").tobytes())
+
+
 def test_the_language_model_beats_its_unigrams_on_held_out_documents(spark, sample_dir):
     texts = column(sample_dir, "documents", "text")
     training = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 7 != 2}
