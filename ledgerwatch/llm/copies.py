@@ -28,7 +28,8 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
     """Find texts that are identical byte for byte. Of each group, the document with the largest id stays.
 
     Every document gets ``doc_id``, that ``keep_id``, ``group_size``, ``kept`` and its SHA-256 ``digest``.
-    Null and empty texts are equal. Rows that repeat an id are one document and count once.
+    Null and empty texts are equal, and a very long text is compared whole. Rows that repeat an id are one
+    document and count once.
     """
     docs = as_documents(docs)
     digests = materialize(text_digests(docs), "digests")

@@ -114,7 +114,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, sl
     phrases stand within ``slack`` words of their places. A match has the ``start`` of the template in words from
     0, the ``template``'s number and ``label``, and its ``coverage``: the IDF-weighted share of its words that are
     there. Overlapping matches are all listed, and the score is the best coverage. Without a match, as in null
-    and empty texts, it is 0. Rows that repeat an id are one document.
+    and empty texts, it is 0. A very long text is searched whole. Rows that repeat an id are one document.
     """
     docs = as_documents(docs)
     words = docs.select("doc_id", alphanumeric_words("text").alias("words"))

@@ -273,7 +273,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's log10 probability, as ``score``, and under the add-one unigram model, as ``base_score``.
 
     Also gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and ``perplexity``. All unknown
-    words count as the same word. A null or empty text is its end alone, and rows that repeat an id are one document.
+    words count as the same word. A null or empty text is its end alone, a very long one is scored whole, a
+    minibatch at a time, and rows that repeat an id are one document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.predictor)
 

@@ -186,7 +186,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, ce
 
     A document's set holds its distinct runs of ``width`` words, split at white space with A-Z lower-cased; a
     shorter text is one run. Two documents link when their Jaccard similarity is at least ``threshold``, a tie
-    included. Null, empty and blank texts link with nothing, and rows that repeat an id are one document.
+    included. Null, empty and blank texts link with nothing, a very long one has all its runs in its set, and rows
+    that repeat an id are one document.
 
     ``cell_size`` is about the number of shingles that a task holds at once. It does not affect the result.
     """

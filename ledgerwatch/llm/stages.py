@@ -1,7 +1,8 @@
 """The operators as stages of a corpus pipeline: functions of ``(spark, docs, data_dir)``.
 
 A filtering stage returns the rows that it keeps, unchanged and with all their columns. Rows without an id
-go, one row stays of those that repeat an id, a null text counts as empty, and no rows give no rows.
+go, one row stays of those that repeat an id, a null text counts as empty, a very long one is judged and
+kept whole, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,6 @@
+import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -56,6 +58,30 @@ def test_a_notice_needs_its_key_phrases_in_place_but_not_its_other_words(scanned
     assert all(result[key] == ([], 0.0) for key in (1, 3, 4, *ODD_TEXTS))
 
 
+def test_matches_and_coverage_are_those_of_trying_every_template_at_every_place(spark):
+    texts = {key: text for key, text in TEXTS.items() if key != 5}
+    words = {key: brute_force.alphanumeric_words(text) for key, text in texts.items()}
+    holders, expected = Counter(word for own in words.values() for word in set(own)), {}
+    for number, template in enumerate(TEMPLATES):
+        terms = brute_force.alphanumeric_words(template.text)
+        weights = [1 + math.log((len(texts) + 1) / (1 + holders[term])) for term in terms]
+        mandatory = set()
+        for key in map(brute_force.alphanumeric_words, template.key_phrases):
+            first = next(at for at in range(len(terms)) if terms[at : at + len(key)] == key)
+            mandatory.update(range(first, first + len(key)))
+        for doc_id, own in words.items():
+            word_at = dict(enumerate(own))
+            for start in range(-len(terms), len(own)):
+                present = {offset for offset, term in enumerate(terms) if word_at.get(start + offset) == term}
+                if mandatory <= present:
+                    expected[doc_id, number, max(start, 0)] = sum(weights[offset] for offset in present) / sum(weights)
+
+    result = by_id(scan_licenses(documents(spark, texts), slack=0), "matches", "score")
+    found = {(key, each["template"], each["start"]): each["coverage"] for key in result for each in result[key][0]}
+    assert found == pytest.approx(expected)
+    assert all(score == max((each["coverage"] for each in matches), default=0) for matches, score in result.values())
+
+
 def test_no_step_runs_python_or_a_product(scanned):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(scanned[1]))
 

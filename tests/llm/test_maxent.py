@@ -1,10 +1,12 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from ledgerwatch.llm.maxent import END, Settings, _tokens, score_texts, train_language_model
+from ledgerwatch.llm.maxent import BRANCHES, END, Settings, _tokens, score_texts, train_language_model
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, made_up_word, prose
 
@@ -47,6 +49,35 @@ def test_skip_features_predict_held_out_texts_far_better_than_unigrams(scores):
     assert all(figures[doc_id][1] / 2 < figures[doc_id][0] < 0 for doc_id in HELD_OUT[:-1])
 
 
+def test_a_score_is_the_product_of_each_tokens_softmaxes_taken_one_by_one(texts, model, scores):
+    classes, weights = model.predictor.classes, model.predictor.weights
+    leaves = dict(zip(classes.words.to_pylist(), classes.leaves.tolist()))
+    figures = by_id(scores, "score", "base_score")
+
+    def mixed(value):
+        product = value * 0x9E3779B97F4A7C15 % 2**64
+        return product ^ product >> 32
+
+    def gain(history, leaf, level):
+        node, branch = divmod(leaf // BRANCHES ** (SMALL.depth - level - 1), BRANCHES)
+        logits = classes.priors[level][node].astype(float)
+        for kind, distances in enumerate(SMALL.features):
+            context = 0
+            for back in distances:
+                context = mixed(context + 1 + (xxh3_64_intdigest(history[-back]) if back <= len(history) else 0))
+            slot = mixed(context + node * SMALL.depth + level) >> (64 - SMALL.hash_bits)
+            logits += weights[(kind << SMALL.hash_bits) + slot]
+        return (logits[branch] - np.logaddexp.reduce(logits) - classes.priors[level][node, branch]) / math.log(10)
+
+    for doc_id in (0, 12, 19, -2, -7):
+        tokens, (score, expected) = [*brute_force.spaced_words(texts[doc_id]), END], figures[doc_id]
+        for place, token in enumerate(tokens):
+            leaf = leaves.get(token, BRANCHES**SMALL.depth - 1)
+            history = [word.encode() for word in tokens[:place]]
+            expected += sum(gain(history, leaf, level) for level in range(SMALL.depth))
+        assert score == pytest.approx(expected, abs=1e-3)
+
+
 @pytest.mark.parametrize("context", ["", "de fi go", "never seen before"])
 def test_the_probabilities_of_all_next_words_sum_to_one(model, context):
     counts = dict(model.counts.collect()) | {"unknown": 0}

@@ -1,9 +1,14 @@
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from ledgerwatch.llm.logistic import sigmoid
-from ledgerwatch.llm.quality import FEATURES, fit_ranker, score_quality, strength_quantiles
+from ledgerwatch.llm.quality import FEATURES, fit_ranker, score_quality, strength_quantiles, text_features
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 # Deliberately corrupted text, made up for the test.
@@ -25,6 +30,24 @@ def test_preferences_alone_recover_the_true_strengths(spark):
     assert list(ranker.weights.values()) == pytest.approx(weights, abs=0.1)
 
 
+def test_features_are_those_counted_one_text_at_a_time(spark):
+    def counted(text):
+        words, size = brute_force.spaced_words(text), max(len(text.encode()), 1)
+        sizes, count = [len(word.encode()) for word in words], max(len(words), 1)
+        classes = ("A-Z", "0-9", r"\n", ".", ",;:", "!?", r"()<>\[\]{}", r"/\\_|", "#$%&*+=@^~")
+        shares = [len(re.findall(f"[{members}]", text)) / size for members in classes]
+        tallies = [sum(each <= 3 for each in sizes), sum(each > 20 for each in sizes)]
+        tallies.append(sum(word.isascii() and not re.search("[a-z]", word) for word in words))
+        tallies.append(sum(one == other for one, other in pairwise(words)))
+        tallies += [max(len(words) - width + 1 - len(brute_force.runs(words, width)), 0) for width in (1, 3)]
+        shares += [tally / count for tally in tallies]
+        return (*map(math.sqrt, shares), math.log1p(sum(sizes) / count), math.log1p(len(words)))
+
+    texts = {n: f"{spoil(prose(n, 60))}, (see p. 12/b)!\n{'x' * 21}" for n, spoil in enumerate(SPOILERS)} | ODD_TEXTS
+    expected = {doc_id: pytest.approx(counted(text or "")) for doc_id, text in texts.items()}
+    assert by_id(text_features(documents(spark, texts)), *FEATURES) == expected
+
+
 def test_quantile_thresholds_lie_between_strengths_and_keep_ties_together(spark):
     strengths = spark.createDataFrame([(value,) for value in (-4.0, 0.0, 0.0, 0.0, 2.0)], "strength double")
     thresholds = strength_quantiles(strengths, np.array([0, 0.2, 0.6, 0.8, 1]))

@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import time
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +10,9 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from ledgerwatch.llm.deobfuscation import _SUSPICIOUS, Decoder, character_model
+from ledgerwatch.llm.deobfuscation import _SUSPICIOUS, Decoder, _lattice, character_model
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity_model
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 # The insults and their deliberately corrupted spellings are made up for the test.
@@ -52,6 +56,28 @@ def test_disguised_words_are_restored(model, disguise):
     assert restored.to_pylist() == [f"Deba {DISGUISES[disguise]} fiba"]
 
 
+@pytest.mark.parametrize("stretch", ["1d10t", "$tup!d", "i.d.1.o.t", "looooserrr", "id*ot", "b4|1-6e", "f*g-g*"])
+def test_decoding_finds_the_cheapest_of_all_paths_through_the_lattice(model, stretch):
+    def cost(path):
+        total = sum(disguise for _, disguise in path)
+        for word in re.findall("[a-z]+", "".join(meant for meant, _ in path)):
+            symbols = [27, *(ord(letter) - ord("a") for letter in word), 27]
+            runs = [tuple(symbols[max(end - 4, 0) : end]) for end in range(2, len(symbols) + 1)]
+            total += sum(model.characters[len(run) - 1].item(run) for run in runs)
+        return total
+
+    cheapest = min(product(*_lattice(stretch)), key=cost)
+    assert Decoder(model.characters).decode(stretch) == "".join(meant for meant, _ in cheapest)
+
+
+def test_a_score_is_that_of_looking_up_every_word_and_stem(model):
+    lexicon, text = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.weights)), f"{insulting(7)} Idiotic, LOSERS"
+    words = brute_force.alphanumeric_words(text)
+    amount = sum(max(lexicon.get(term, 0) for term in (word, f"{word[:4]}*", f"{word[:6]}*")) for word in words)
+    margin = model.coefficients @ [1, math.log1p(amount), math.log1p(100 * amount / len(words))]
+    assert amount > 3 and 1 - model.chances(pa.array([text]))[0] == pytest.approx(1 / (1 + math.exp(margin)))
+
+
 def test_ordinary_text_is_left_as_it_is(model):
     texts = ["Deba fi, go. 2024 was 3.5% up!", "deba-fiba", "ÉCOLE 漢字", ""]
     assert Decoder(model.characters).restore(pa.array(texts)).to_pylist() == texts
