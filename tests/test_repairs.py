@@ -1,6 +1,7 @@
 """Late and changed side feeds: what they reopen, and what a repair then corrects."""
 
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -13,10 +14,11 @@ from ledgerwatch.plans.desk import Desk
 from ledgerwatch.plans.model import feeds_behind
 from ledgerwatch.settings import Settings
 from ledgerwatch.sources.batches import UNDATED, Batch
+from ledgerwatch.sources.feeds import SuppliedFeeds
 from ledgerwatch.sources.schemas import EVENT_DATES, SCHEMAS
 from ledgerwatch.specs import specification
-from ledgerwatch.workbench import REPORT_DATE, RUN_DATES, SETTINGS
-from tests.support import day, files_under, listed, request, rows_of, run_sql, warning, write_feeds
+from ledgerwatch.workbench import REPORT_DATE, RUN_DATES, SETTINGS, open_desk
+from tests.support import bag, day, files_under, listed, request, rows_of, run_sql, warning, write_feeds
 
 TODAY = DateRange.day(day())
 
@@ -59,6 +61,20 @@ def test_a_repair_takes_back_entries_that_the_daily_job_has_kept_and_reports_the
     assert jobs.repair(desk).isEmpty() and files_under(desk.warehouse.root.path) == files
 
 
+def test_a_late_batch_of_the_sample_is_reported_as_the_lists_statements_differ(spark, data_root, tmp_path):
+    whole, late, days = str(data_root / "sf0.001"), day(-109), DateRange(RUN_DATES.first, day(-105))
+    feeds = {name: pq.read_table(f"{whole}/{name}.parquet").to_pylist() for name in ("ledger", "account_master")}
+    partial = write_feeds(tmp_path, **feeds | {"ledger": [row for row in feeds["ledger"] if row["table_date"] != late]})
+    before, after = (bag(run_sql(folder, specification("daily_balances"))) for folder in (partial, whole))
+    removed, added = ({row[:2] for row in rows if row[0] in days} for rows in (before - after, after - before))
+
+    desk = open_desk(spark, whole)
+    on_time = SuppliedFeeds(spark, whole, {"ledger": desk.feeds["ledger"].where(f"table_date <> '{late}'")})
+    replace(desk, feeds=on_time).run([catalog.daily_balances], days)
+    expected = [("daily_balances", *key, *[int(key in removed), int(key in added)] * 2) for key in removed | added]
+    assert removed and rows_of(jobs.repair(desk, {catalog.daily_balances: days})) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("feed", "lost"),
     [
