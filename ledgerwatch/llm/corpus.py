@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.membership import BloomFilter
 from ledgerwatch.session import tune
 from ledgerwatch.storage import Location, materialize
 
@@ -47,12 +48,25 @@ def as_documents(rows: DataFrame, id_column: str = "doc_id", text_column: str =
     return one_row_per_id(rows.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")))
 
 
+def sifted_join(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """An inner, left, semi or anti join of documents to a stored table of any size with a ``doc_id``.
+
+    Only the texts that pass a Bloom filter of its ids are shuffled.
+    """
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    possible, strangers = (part.select("row.*") for part in BloomFilter(others.select("doc_id")).sift(packed))
+    joined = possible.join(others.hint("merge"), "doc_id", how)
+    return joined.unionByName(strangers, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join documents to a stored table of ids with a few fixed-width columns.
 
-    Up to ``BROADCAST_IDS`` rows are broadcast, and the texts stay where they are. More are shuffled.
+    Up to ``BROADCAST_IDS`` rows are broadcast, and all texts stay where they are. Beyond that, those that match move.
     """
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+    if ids.count() <= BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", how)
+    return sifted_join(docs, ids, how)
 
 
 def fold(folds: int) -> Column:

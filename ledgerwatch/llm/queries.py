@@ -16,21 +16,30 @@ from ledgerwatch.llm.near_copies import near_copy_groups
 from ledgerwatch.llm.notices import FAMILY_PHRASES
 from ledgerwatch.llm.packing import pack_documents
 from ledgerwatch.llm.quality import score_quality
-from ledgerwatch.llm.repeats import remove_repeats
+from ledgerwatch.llm.repeats import documents_with_repeated_words, remove_repeats
 from ledgerwatch.llm.secret_scans import FORMATS, RANDOM, scan_secrets
 from ledgerwatch.llm.tokens import default_tokenizer_file
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity_model
+from ledgerwatch.operators.joins import flag_members
+from ledgerwatch.storage import materialize
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    ``repeated`` marks those that lose any, and those with a repeated passage of over 50 words, however short in bytes.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    losses = remove_repeats(docs, min_bytes=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    losses = materialize(losses, "losses")
+    repeating = documents_with_repeated_words(docs, losses.where("n_removed > 0"), min_words=51)
+    return flag_members(losses, repeating, ["doc_id"], "repeated")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

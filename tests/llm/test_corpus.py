@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -7,6 +8,7 @@ from ledgerwatch.llm.tasks import pieces, text_strings
 from ledgerwatch.llm.words import ALPHANUMERIC, SPACED, Words, alphanumeric_words
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
+from tests.support import bag, physical_plan, shuffled_rows
 
 TEXTS = st.lists(st.text("aAbZ9_é \t\n\x1c\u00a0.", max_size=30), min_size=1, max_size=6)
 
@@ -50,10 +52,18 @@ def test_malformed_bytes_are_read_as_replacement_characters():
 
 def test_ids_are_broadcast_only_up_to_a_bound(spark, monkeypatch):
     docs, ids = spark.range(9).toDF("doc_id"), spark.range(3).toDF("doc_id")
-    for bound, hinted in ((3, True), (2, False)):
+    for bound, broadcast in ((3, True), (2, False)):
         monkeypatch.setattr(corpus, "BROADCAST_IDS", bound)
-        plan = corpus.join_ids(docs, ids, "left_semi")._jdf.queryExecution().analyzed().toString()
-        assert ("broadcast" in plan) == hinted
+        assert ("SortMergeJoin" not in physical_plan(corpus.join_ids(docs, ids, "left_semi"))) == broadcast
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_beyond_that_bound_the_rows_are_the_same_and_few_texts_move(spark, monkeypatch, how):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "1 AS _block", "2 AS `odd.name`")
+    ids, joined = spark.range(0, 5000, 50).selectExpr("id AS doc_id", "id % 3 AS label"), []
+    monkeypatch.setattr(corpus, "BROADCAST_IDS", 0)
+    assert shuffled_rows(spark, lambda: joined.append(bag(corpus.join_ids(docs, ids, how)))) < 300
+    assert joined == [bag(docs.join(ids, "doc_id", how))]
 
 
 def test_unusable_labels_teach_nothing_and_the_sample_is_bounded(spark):

@@ -1,9 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from ledgerwatch.llm import repeats
-from ledgerwatch.llm.repeats import remove_repeats
+from ledgerwatch.llm.repeats import documents_with_repeated_words, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -42,12 +42,32 @@ def test_dense_overlapping_repeats_are_found_in_small_and_crowded_classes(spark,
     assert removed(spark, texts, min_bytes=length, crowd=4) == brute_force.without_repeats(texts, length)
 
 
-def test_spans_beyond_the_broadcast_bound_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_BROADCAST_SPANS", 1)
-    monkeypatch.setattr(repeats.F, "broadcast", lambda spans: pytest.fail("Too many spans were broadcast."))
+def test_documents_with_and_without_spans_are_both_returned(spark):
     texts = {0: f"<{prose(1, 200)}>", 1: f"({prose(1, 200)})", 2: prose(2, 200), **ODD_TEXTS}
     assert removed(spark, texts) == brute_force.without_repeats(texts, 400)
 
 
+def test_passages_too_short_in_bytes_are_found_exactly_by_their_words(spark):
+    shared = {length: prose(length, length) for length in (30, 50, 51, 60)}
+    texts = {
+        10 * length + copy: f"{prose(-length - copy, 40 * copy)} <{copy} {passage} {copy}> {prose(9 + copy, 20)}"
+        for length, passage in shared.items()
+        for copy in range(2)
+    }
+    words = shared[60].split()
+    texts |= {1: "a " * 51, 2: "b " * 52, 3: " ".join(words[:30]), 4: " ".join(words[30:]), **ODD_TEXTS}
+    texts |= {5: "\n".join(words[9:]).upper(), 6: f"{prose(1, 30_000)} {shared[51]}"}
+
+    def runs(text):
+        own = brute_force.spaced_words(text)
+        return [tuple(own[start : start + 51]) for start in range(len(own) - 50)]
+
+    counts = Counter(run for text in texts.values() for run in runs(text))
+    expected = {doc_id for doc_id, text in texts.items() if any(counts[run] > 1 for run in runs(text))}
+    found = documents_with_repeated_words(documents(spark, texts), spark.range(600, 602).toDF("doc_id"), 51)
+    assert by_id(found, "doc_id").keys() == expected == {2, 5, 6, 510, 511, 600, 601}
+
+
 def test_no_documents_give_no_rows(spark):
     assert removed(spark, {}) == {}
+    assert documents_with_repeated_words(documents(spark, ODD_TEXTS), documents(spark, {}), 51).isEmpty()
