@@ -46,7 +46,11 @@ def _hops(net: DataFrame, day: date) -> DataFrame:
 
 
 def first_hop_links(net: DataFrame, status: DataFrame, day: date) -> DataFrame:
-    """Each distinct ``counterparty`` with its branch, ``direction``, and restricted ``source`` with its status."""
+    """Each distinct ``counterparty``, ``direction`` and warned or controlled ``source`` account, with its status."""
+    return _links_with_branch(net, status, day).drop("branch")
+
+
+def _links_with_branch(net: DataFrame, status: DataFrame, day: date) -> DataFrame:
     is_traced = (F.col("txn_type") != codes.UNTRACED_TYPE) & ~F.col("txn_name").eqNullSafe(codes.PASSBOOK_MOVE)
     transfers = _hops(net, day).where(is_traced)
     return (
@@ -66,7 +70,7 @@ def first_hop_counterparties(
     net: DataFrame, status: DataFrame, holders: DataFrame, lookup_lists: DataFrame, day: date
 ) -> DataFrame:
     """Accounts one transfer away from two warned accounts, from controlled ones only, or named by the partner bank."""
-    links = materialize(first_hop_links(net, status, day).withColumnRenamed("counterparty", "act_no"), "links")
+    links = materialize(_links_with_branch(net, status, day).withColumnRenamed("counterparty", "act_no"), "links")
     keys = ["act_no", "direction"]
     counts = summarize(
         links,
