@@ -16,8 +16,9 @@ from ledgerwatch.llm.near_copies import near_copy_groups
 from ledgerwatch.llm.notices import FAMILY_PHRASES
 from ledgerwatch.llm.packing import pack_documents
 from ledgerwatch.llm.quality import score_quality
-from ledgerwatch.llm.repeats import documents_with_repeated_words, remove_repeats
+from ledgerwatch.llm.repeats import remove_repeats
 from ledgerwatch.llm.secret_scans import FORMATS, RANDOM, scan_secrets
+from ledgerwatch.llm.short_repeats import documents_with_repeated_words
 from ledgerwatch.llm.tokens import default_tokenizer_file
 from ledgerwatch.llm.toxicity import score_toxicity, train_toxicity_model
 from ledgerwatch.operators.joins import flag_members

@@ -26,19 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerwatch.llm.corpus import as_documents, join_ids, sifted_join
-from ledgerwatch.llm.tasks import Columns, cut_bytes, map_texts, text_bytes
-from ledgerwatch.llm.words import Words, mix
+from ledgerwatch.llm.corpus import as_documents, sifted_join
+from ledgerwatch.llm.tasks import Columns, map_texts, text_bytes
+from ledgerwatch.llm.words import mix, window_minima
 from ledgerwatch.operators.aggregates import summarize
-from ledgerwatch.operators.joins import flag_members, join_lookup, keep_members
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.storage import materialize, stored_result
 
 _DOUBLINGS = 3
 _JUMP_BITS = 20
 _SCAN_BYTES = 1 << 16
-_PLACE_MASK = np.uint64(0xFFFFFFFF)
-_CODE = np.dtype("<u4")
 
 # A sample owns the `strings` strings that begin at `first` and after; it stands `lead` bytes after `first`.
 # Its core has `phrases` phrases and `core` bytes, and `context` is a hash of all its strings together.
@@ -54,15 +52,6 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array([xxh3_64_intdigest(data[start:end]) for start, end in stretches], np.uint64).view(np.int64)
 
 
-def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window of hashes, the place of the first that is lowest."""
-    lowest, covered = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return (lowest & _PLACE_MASK).view(np.int64)
-
-
 @dataclass(frozen=True)
 class _Sampler:
     """Chooses the suffixes that stand for the strings of ``length`` bytes."""
@@ -86,7 +75,7 @@ class _Sampler:
         """For each window of grams, the place of the first gram with the lowest hash."""
         count = len(data) - self.gram + 1
         grams = np.ndarray(count, "<u8", data + bytes(8), strides=1) << np.uint64(64 - 8 * self.gram)
-        return _window_minima(mix(grams), self.window)
+        return window_minima(mix(grams), self.window)
 
     def _winnow(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The sampled places, and the first start that chooses each. Long texts are scanned in stretches."""
@@ -239,46 +228,3 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000) ->
     marked = sifted_join(docs, _repeated_spans(docs, min_bytes, crowd), "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     return map_texts(marked.withColumn("spans", F.expr("coalesce(spans, array())")), _cut_out, schema)
-
-
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Winnowed hashes of short word runs. Equal runs of ``length`` words choose an equal ``anchor``."""
-    turns = (length // 2).bit_length() - 1
-
-    def winnow(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(batch["text"])
-        runs = words.hashes
-        for turn in range(turns):
-            runs = mix(mix(runs[: -(1 << turn)]) + runs[1 << turn :])
-        chosen = _window_minima(runs, length - (1 << turns) + 1)
-        chosen = chosen[words.owners[: len(chosen)] == words.owners[length - 1 :]]
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        return batch["doc_id"].take(words.owners[chosen]), runs[chosen].view(np.int64)
-
-    return materialize(map_texts(docs, winnow, "doc_id long, anchor long"), "anchors")
-
-
-def _spelled_in_codes(docs: pa.RecordBatch) -> Columns:
-    """Each text with a hash of fixed width for every word, so that a run of words is a string of known length."""
-    words = Words.of(docs["text"])
-    return docs["doc_id"], cut_bytes(words.hashes.astype(_CODE).view(np.uint8), words.bounds * _CODE.itemsize)
-
-
-@stored_result
-def documents_with_repeated_words(docs: DataFrame, known: DataFrame, min_words: int, crowd: int = 1000) -> DataFrame:
-    """The ``doc_id`` of the ``known`` documents, and of all with ``min_words`` words in a row that recur anywhere.
-
-    This finds the passages that are long in words but too short in bytes to be removed. Words are split at white
-    space, with A-Z lower-cased. Their suffixes are ranked like those of bytes, but only in the documents that have an
-    anchor in common with one not yet known. Null, empty and short texts have no such run.
-    """
-    if min_words < 2:
-        raise ValueError("min_words must be at least 2.")
-    docs, known = as_documents(docs), known.select("doc_id")
-    anchors = _anchors(docs, min_words)
-    uses = flag_members(anchors, known, ["doc_id"], "is_known")
-    undecided = summarize(uses, ["anchor"], matters="count(*) > 1 AND NOT bool_and(is_known)").where("matters")
-    holders = keep_members(anchors, materialize(undecided, "undecided"), ["anchor"]).select("doc_id").distinct()
-    suspects = join_ids(docs, materialize(holders, "holders"), "left_semi")
-    coded = materialize(map_texts(suspects, _spelled_in_codes, "doc_id long, text binary"), "coded")
-    return _repeated_spans(coded, min_words * _CODE.itemsize, crowd).select("doc_id").union(known).distinct()

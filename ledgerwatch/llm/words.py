@@ -22,6 +22,7 @@ SPACED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 ALPHANUMERIC = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in SPACED], np.uint8)
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_PLACE_MASK = np.uint64(0xFFFFFFFF)
 
 
 def alphanumeric_words(text: Column | str) -> Column:
@@ -36,6 +37,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each window of hashes, the place of the first that is lowest."""
+    lowest, covered = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return (lowest & _PLACE_MASK).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` consists of the words ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""

@@ -3,7 +3,8 @@ from collections import Counter
 
 import pytest
 
-from ledgerwatch.llm.repeats import documents_with_repeated_words, remove_repeats
+from ledgerwatch.llm.repeats import remove_repeats
+from ledgerwatch.llm.short_repeats import documents_with_repeated_words
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
