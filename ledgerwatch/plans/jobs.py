@@ -150,10 +150,14 @@ def repair(desk: Desk, lists: Mapping[Model, Days] | None = None) -> DataFrame:
 
 
 def run_report(desk: Desk, days: DateRange, models: Sequence[Model] = catalog.MORNING_LISTS) -> None:
-    """Export the lists' dates that are finished and not yet exported, as a keyless desk leaves them. No model runs."""
-    stored = [model for model in models if desk.table(model).exists()]
-    finished = {model: DateSet(desk.table(model).progress.finished().intersection(days)) for model in stored}
-    side_by_side(desk.spark, [partial(export_changes, desk, [model], done) for model, done in finished.items()])
+    """Export what a keyless desk has left due: dates that are finished, or have lost all their rows. No model runs."""
+
+    def export(model: Model) -> None:
+        table = desk.table(model)
+        finished, stored = table.progress.finished(), table.progress.ever_finished().intersection(days)
+        export_changes(desk, [model], DateSet(day for day in stored if day in finished or not table.has_rows(day)))
+
+    side_by_side(desk.spark, [partial(export, model) for model in models])
 
 
 def backfill(desk: Desk, days: DateRange, models: Sequence[Model] = BACKFILL_ROUTE, days_per_step: int = 92) -> None:
