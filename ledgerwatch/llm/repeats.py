@@ -31,6 +31,7 @@ from ledgerwatch.llm.tasks import Columns, map_texts, text_bytes
 from ledgerwatch.llm.words import mix, window_minima
 from ledgerwatch.operators.aggregates import summarize
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.membership import BloomFilter
 from ledgerwatch.operators.sets import union_all
 from ledgerwatch.storage import materialize, stored_result
 
@@ -115,17 +116,28 @@ class _Sampler:
         return np.hstack(samples) if samples else [[]] * len(_SAMPLES.split(","))
 
 
-def _rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Rank suffixes by the first position that has their key, and discard those that are alone with it."""
+def _rerank(suffixes: DataFrame, key: list[str], *, mostly_alone: bool = False) -> DataFrame:
+    """Rank suffixes by the first position that has their key, and discard those that are alone with it.
+
+    Where most are, a Bloom filter discards them before the shuffle.
+    """
     ranks = summarize(suffixes, key, rank="min(position)", last="max(position)").where("rank < last").drop("last")
-    return join_lookup(suffixes, ranks, key).drop(*key)
+    if mostly_alone:
+        ranks = materialize(ranks, "ranks")
+        suffixes, _ = BloomFilter(ranks.select(*key)).sift(suffixes)
+    return join_lookup(suffixes, _hashed(ranks), key).drop(*key)
+
+
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """A narrow table with one row per key is spread evenly. Hashing it spares sorting the wide rows that it meets."""
+    return lookup.hint("shuffle_hash")
 
 
 @stored_result
 def _first_ranks(docs: DataFrame, length: int) -> DataFrame:
     # The ids count up within a task, so a document's phrases get consecutive positions. Storing them fixes them.
     samples = map_texts(docs, _Sampler(length), _SAMPLES).withColumn("position", F.monotonically_increasing_id())
-    return _rerank(materialize(samples, "samples"), ["phrase"])
+    return _rerank(materialize(samples, "samples"), ["phrase"], mostly_alone=True)
 
 
 @stored_result
@@ -134,7 +146,7 @@ def _doubled_ranks(ranks: DataFrame, turn: int) -> DataFrame:
     heads = ranks.where(f"phrases > {1 << turn}").withColumnRenamed("rank", "head")
     jump = f"shiftright(jumps, {turn * _JUMP_BITS}) & {(1 << _JUMP_BITS) - 1}"
     tails = ranks.selectExpr("position AS onward", "rank AS tail")
-    pairs = heads.join(tails, F.expr(f"position + ({jump}) = onward")).drop("onward")
+    pairs = heads.join(_hashed(tails), F.expr(f"position + ({jump}) = onward")).drop("onward")
     return _rerank(materialize(pairs, "pairs"), ["head", "tail"])
 
 
@@ -145,11 +157,11 @@ def _suffixes_with_shared_core(docs: DataFrame, length: int) -> DataFrame:
 
 def _disputed(suffixes: DataFrame) -> DataFrame:
     """One suffix for each context of a core, for the cores that have a context which occurs only once."""
-    example = "min(struct(position, doc_id, first, strings, lead, core))"
-    contexts = summarize(suffixes, [*_CLASS, "context"], copies="count(*)", example=example)
-    contexts = materialize(contexts.select(*_CLASS, "copies", "example.*"), "contexts")
+    example = {name: f"min_by({name}, position)" for name in ("doc_id", "first", "strings", "lead", "core")}
+    contexts = summarize(suffixes, [*_CLASS, "context"], copies="count(*)", position="min(position)", **example)
+    contexts = materialize(contexts.drop("context"), "contexts")
     classes = summarize(contexts, _CLASS, contexts="count(*)", fewest="min(copies)").where("fewest = 1")
-    return join_lookup(contexts, classes.drop("fewest"), _CLASS)
+    return join_lookup(contexts, _hashed(classes.drop("fewest")), _CLASS)
 
 
 def _with_surroundings(suffixes: DataFrame, docs: DataFrame, length: int) -> DataFrame:
@@ -193,7 +205,9 @@ def _repeated_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     suffixes = _suffixes_with_shared_core(docs, length)
     disputed = materialize(_with_surroundings(_disputed(suffixes), docs, length), "disputed")
     # A small class moves to one task before it is expanded into strings. A crowded one is spread string by string.
-    small = disputed.where(f"contexts <= {crowd}").repartition(*_CLASS)
+    # Adaptive execution cannot foresee the expansion, so the number of tasks is fixed.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = disputed.where(f"contexts <= {crowd}").repartition(tasks, *_CLASS)
     unique = _unique_strings(small, length).union(_unique_strings(disputed.where(f"contexts > {crowd}"), length))
     unique = summarize(unique, ["position"], unique="collect_list(offset)")
     offsets = "if(unique IS NULL, array(0, strings - 1), array_except(sequence(0, strings - 1), unique))"
