@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.sources.schemas import MONEY, SCHEMAS
@@ -192,4 +193,14 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    def written(stage: int) -> int:
+        """In a long session Spark forgets skipped stages at once. Those wrote nothing."""
+        try:
+            return store.lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            if "No stage with id" not in error.java_exception.getMessage():
+                raise
+            return 0
+
+    return sum(map(written, stages))
