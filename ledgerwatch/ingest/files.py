@@ -67,15 +67,15 @@ class FileLoader:
     password_of: Callable[[str], str] = credentials.archive_password
 
     def table(self, delivery: Delivery) -> Table:
-        return self.warehouse.table(f"loaded/{delivery.feed}", _BY_BATCH)
+        return self.warehouse.by_site(f"loaded/{delivery.feed}")
 
     def archive(self, delivery: Delivery) -> Table:
-        return self.warehouse.archive(delivery.feed, _BY_BATCH)
+        return self.warehouse.by_site(f"archive/{delivery.feed}")
 
     @property
     def rejects(self) -> Table:
         """Rejected lines by batch. ``record`` is the line, encrypted unless the loader has no cipher."""
-        return self.warehouse.table("rejects/files", ("batch_date", "feed", "site"))
+        return self.warehouse.by_site("rejects/files", ("batch_date", "feed"))
 
     @property
     def log(self) -> Table:
@@ -180,21 +180,24 @@ class FileLoader:
             had_some = earlier.where(f"{count} > 0 OR outcome = 'failed'")
             return keep_members(outcomes.where(f"{count} = 0 AND outcome = 'loaded'"), had_some, BATCH)
 
+        def count_rejects(rows: DataFrame) -> DataFrame:
+            return counts.counting(rows, "rejected", ~F.col("has_failed")).drop("has_failed")
+
         counts = WriteCounts()
         flagged = flag_members(lines, outcomes.where("outcome = 'failed'"), BATCH, "has_failed")
         rejects = self._rejected(flagged.select(*lines.columns, "has_failed"))
-        rejects = counts.counting(rejects, "rejected", ~F.col("has_failed")).drop("has_failed")
-        writes = [partial(self.rejects.write_partitions, rejects, emptied("rows_rejected"))]
+        writes = [partial(self.rejects.write_partitions, rejects, emptied("rows_rejected"), count_rejects)]
         for delivery, rows in kept.items():
             due = DateSet(total.batch_date for total in loaded if total.feed == delivery.feed)
             if due or not self.table(delivery).exists():
                 self.table(delivery).exported.reopen(due)
                 stale = emptied("rows_loaded").where(F.col("feed") == delivery.feed)
                 stale = stale.selectExpr("batch_date AS table_date", "site")
-                writes.append(partial(self.table(delivery).write_partitions, counts.counting(rows, "loaded"), stale))
+                tables = {"loaded": self.table(delivery)}
                 if delivery.zipped:
-                    copy = counts.counting(rows, "archived")
-                    writes.append(partial(self.archive(delivery).write_partitions, copy, stale))
+                    tables["archived"] = self.archive(delivery)
+                for name, table in tables.items():
+                    writes.append(partial(table.write_partitions, rows, stale, partial(counts.counting, name=name)))
         side_by_side(self.warehouse.spark, writes)
 
         zipped = {delivery.feed for delivery in kept if delivery.zipped}
