@@ -57,3 +57,8 @@ def test_the_feeds_are_compared_for_night_withdrawers_only(flagged, net):
 def test_a_band_without_night_withdrawals_keeps_every_account(net):
     alerts = midnight.midnight_cashout_early(net, net, REPORT_DAY, {"night_atm_count": (0, None)})
     assert alerts.count() == len(BYSTANDERS) + 1
+
+
+def test_balances_and_holders_are_sought_only_at_the_cash_limit(flagged, feeds, net, holders):
+    lists = feeds["lookup_lists"]
+    assert flagged(withdrawals.senior_max_withdrawals, net, holders, feeds["account_changes"], lists) == []
