@@ -36,3 +36,8 @@ def assert_each_site_once_in_few_files(loader):
 def test_a_load_writes_the_sites_together(feeds, loader):
     loader.load(feeds["landing_files"], POLL_TIME)
     assert_each_site_once_in_few_files(loader)
+
+
+def test_a_stream_writes_the_sites_together(feeds, loader):
+    replay(feeds, ["landing_files"], "int(substr(site, 2))", LandingStream(loader, POLL_TIME).start, deliveries=2)
+    assert_each_site_once_in_few_files(loader)
