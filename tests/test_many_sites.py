@@ -41,3 +41,9 @@ def test_a_load_writes_the_sites_together(feeds, loader):
 def test_a_stream_writes_the_sites_together(feeds, loader):
     replay(feeds, ["landing_files"], "int(substr(site, 2))", LandingStream(loader, POLL_TIME).start, deliveries=2)
     assert_each_site_once_in_few_files(loader)
+
+
+def test_a_poll_that_retries_writes_the_sites_together(feeds, loader):
+    for poller in (replace(loader, password_of=lambda feed: "made-up wrong password"), loader):
+        poller.load_new(feeds["landing_files"], POLL_TIME)
+    assert_each_site_once_in_few_files(loader)
