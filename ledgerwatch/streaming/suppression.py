@@ -102,7 +102,9 @@ class SuppressionStream:
         dates = dict(summarize(entries, ["table_date"], is_closed="bool_or(entry IN ('sent', 'closed'))").collect())
         if dates or not self.journal.exists():
             self.journal.progress.reopen(DateSet(dates))
-            rows = mark_identifiers(entries, self.cipher and self.cipher.label).hint("rebalance", "table_date")
+            # A stream with state ignores the hint to rebalance, and each of its partitions would write to every date.
+            rows = entries.repartitionByRange(self.warehouse.spark.sparkContext.defaultParallelism, *ACCOUNT_DAY)
+            rows = mark_identifiers(rows, self.cipher and self.cipher.label)
             self.journal.write_partitions(rows.withColumn("trigger_id", F.lit(str(trigger_id))))
             self._closed.finish(day for day, is_closed in dates.items() if is_closed)
         self._catch_up()
