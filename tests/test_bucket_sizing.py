@@ -22,3 +22,9 @@ def test_a_bucket_holds_a_bounded_share_of_the_ledger(spark, feeds, monkeypatch)
     monkeypatch.setattr(workbench, "LEDGER_BYTES_PER_BUCKET", os.path.getsize(feeds.path("ledger")) // wanted + 1)
     (bucketed,) = workbench.clustered_net_ledger(spark, feeds.folder)
     assert len(bucketed.inputFiles()) == wanted and bucketed.count() == ACCOUNTS
+
+
+def test_postings_are_shuffled_into_their_buckets_once(spark, warehouse, feeds):
+    net = with_posting_time(feeds["ledger"])
+    net = net.withColumn("act_no", (net.seq_id % 100).cast("string"))
+    assert shuffled_rows(spark, lambda: warehouse.clustered("net", 3).write_batch(net, ALL_DAYS)) < 1.5 * ACCOUNTS
