@@ -62,3 +62,9 @@ def test_a_band_without_night_withdrawals_keeps_every_account(net):
 def test_balances_and_holders_are_sought_only_at_the_cash_limit(flagged, feeds, net, holders):
     lists = feeds["lookup_lists"]
     assert flagged(withdrawals.senior_max_withdrawals, net, holders, feeds["account_changes"], lists) == []
+
+
+def test_only_the_testers_postings_are_measured(flagged, feeds, feeds_of):
+    code, name = min(codes.REVERSED_TRANSFER), min(codes.REVERSED_TRANSFER_NAMES)
+    tests = feeds_of(ledger=[posting("tester", "090000", code, 1, txn_name=name, own_trans_acct=to) for to in "AB"])
+    assert flagged(probing.micro_reversals, feeds["ledger"].union(tests["ledger"])) == ["tester"]
