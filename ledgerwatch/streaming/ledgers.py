@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.crypto import Cipher
-from ledgerwatch.operators.aggregates import distinct_dates
 from ledgerwatch.operators.filters import scan_period
 from ledgerwatch.operators.sets import union_all, union_channels
 from ledgerwatch.periods import DateRange, DateSet, add_days
@@ -28,9 +28,14 @@ from ledgerwatch.streaming.triggers import UNTIL_CAUGHT_UP, on_each_trigger
 
 
 def _keep_arrivals(rows: DataFrame, trigger_id: int, arrivals: Table) -> DateSet:
-    """Store a trigger's rows. Return their dates, and the later ones whose reversals may find an original there."""
-    dates = distinct_dates(rows)
-    arrivals.write_partitions(rows.withColumn("trigger_id", F.lit(str(trigger_id))).hint("rebalance", "table_date"))
+    """Store a trigger's rows. Return their dates, and the later ones whose reversals may find an original there.
+
+    The dates are noted in passing, so the rows are read once and need no cache.
+    """
+    written = Observation()
+    spread = rows.withColumn("trigger_id", F.lit(str(trigger_id))).hint("rebalance", "table_date")
+    arrivals.write_partitions(spread.observe(written, F.collect_set(F.col("table_date").cast("string")).alias("dates")))
+    dates = [date.fromisoformat(day) for day in written.get["dates"]]
     return DateSet(arrivals.dates(DateSet(add_days(day, lag) for day in dates for lag in range(LOOKBACK_DAYS + 1))))
 
 
@@ -56,7 +61,7 @@ class NetLedgerStream:
         return self.warehouse.table(self.name)
 
     def start(self, ledger: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        return on_each_trigger(ledger, self.on_trigger, self.warehouse, self.name, trigger)
+        return on_each_trigger(ledger, self.on_trigger, self.warehouse, self.name, trigger, cache=False)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         arrivals = _arrivals(self.warehouse, f"{self.name}/arrivals")
@@ -91,7 +96,7 @@ class PassThroughStream:
         self, ledger: DataFrame, early_ledger: DataFrame, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         both = union_channels({"ledger": ledger, "early_ledger": early_ledger}, "feed")
-        return on_each_trigger(both, self.on_trigger, self.warehouse, "pass_through", trigger)
+        return on_each_trigger(both, self.on_trigger, self.warehouse, "pass_through", trigger, cache=False)
 
     def on_trigger(self, batches: DataFrame, trigger_id: int) -> None:
         """Evening alerts are stored first, so that suppression sees this trigger's and earlier ones' alike."""

@@ -66,17 +66,19 @@ def on_each_trigger(
     warehouse: Warehouse,
     name: str,
     trigger: Mapping[str, object],
+    *,
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start a resumable stream that hands each trigger's rows, cached for repeated use, to ``handle``."""
+    """Start a resumable stream that hands each trigger's rows, by default cached for repeated use, to ``handle``."""
 
-    def cached(rows: DataFrame, trigger_id: int) -> None:
+    def scoped(rows: DataFrame, trigger_id: int) -> None:
         try:
             with scratch_scope(warehouse.spark):
-                handle(rows.persist(), trigger_id)
+                handle(rows.persist() if cache else rows, trigger_id)
         finally:
             rows.unpersist()
 
-    return resumable(stream, warehouse, name, trigger).foreachBatch(cached).start()
+    return resumable(stream, warehouse, name, trigger).foreachBatch(scoped).start()
 
 
 def replay(
