@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.analytics import bands, behaviour, cases, fraud_model, quality, tuning
 from ledgerwatch.operators.filters import scan_latest, scan_period
+from ledgerwatch.operators.membership import MemberSet
 from ledgerwatch.operators.sets import union_channels
 from ledgerwatch.periods import DateRange
 from ledgerwatch.plans.catalog import ACCOUNT_RULES, early_net_ledger, net_ledger
@@ -46,8 +47,9 @@ def missed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every warning, whether a rule had flagged the account, and how much money still left after it did."""
     desk, days = open_desk(spark, data_dir), RUN_DATES.reach_back(cases.CONFIRMATION_DAYS)
     warnings = scan_period(warning_events(desk.feeds["warning_flags"]), RUN_DATES, "warn_date")
-    flows = account_day_flows(net_reversals(desk.feeds["ledger"], days))
-    return cases.missed_warnings(warnings, _all_alerts(desk), flows)
+    warned = MemberSet(warnings, "warnings", keys=["act_no"])
+    flows = account_day_flows(warned.keep(net_reversals(desk.feeds["ledger"], days)))
+    return cases.missed_warnings(warned.members, _all_alerts(desk), flows)
 
 
 def identifier_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
