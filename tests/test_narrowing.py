@@ -68,3 +68,9 @@ def test_only_the_testers_postings_are_measured(flagged, feeds, feeds_of):
     code, name = min(codes.REVERSED_TRANSFER), min(codes.REVERSED_TRANSFER_NAMES)
     tests = feeds_of(ledger=[posting("tester", "090000", code, 1, txn_name=name, own_trans_acct=to) for to in "AB"])
     assert flagged(probing.micro_reversals, feeds["ledger"].union(tests["ledger"])) == ["tester"]
+
+
+def test_only_the_released_accounts_list_entries_are_joined(flagged, feeds, feeds_of, holders):
+    release = change(BYSTANDERS[7], codes.CONTROL_CHANGED, -1, txm_memo=codes.RELEASE_MEMO, apply_code="1")
+    changes = feeds_of(account_changes=[release, change(BYSTANDERS[7], min(codes.RISK_EVENT), 0)])["account_changes"]
+    assert flagged(releases.release_score, changes, holders, feeds["lookup_lists"]) == [BYSTANDERS[7]]
