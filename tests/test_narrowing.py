@@ -74,3 +74,9 @@ def test_only_the_released_accounts_list_entries_are_joined(flagged, feeds, feed
     release = change(BYSTANDERS[7], codes.CONTROL_CHANGED, -1, txm_memo=codes.RELEASE_MEMO, apply_code="1")
     changes = feeds_of(account_changes=[release, change(BYSTANDERS[7], min(codes.RISK_EVENT), 0)])["account_changes"]
     assert flagged(releases.release_score, changes, holders, feeds["lookup_lists"]) == [BYSTANDERS[7]]
+
+
+def test_only_the_probed_accounts_holders_and_list_entries_are_joined(flagged, feeds, feeds_of, holders):
+    probe = posting(BYSTANDERS[7], "090000", codes.PROBE_DEPOSIT, 1, balance=9000, txn_memo=codes.PROBE_MEMO)
+    net = with_posting_time(feeds_of(ledger=[probe])["ledger"])
+    assert flagged(probing.probe_deposit, net, holders, feeds["lookup_lists"]) == [BYSTANDERS[7]]
