@@ -9,16 +9,21 @@ from __future__ import annotations
 import codecs
 import io
 import lzma
+import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from ledgerwatch.sources.zip_cipher import decrypt_together
+
 # Tasks carry this module with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,6 +31,12 @@ END_OF_FILE = 0
 """The ``line_no`` of an extra row that ends every file. It has no ``line``, and tells whether it was ``unreadable``."""
 
 _LINES_PER_BATCH = 20_000
+_BYTES_TOGETHER = 16 << 20
+# A step for all members costs as much as zipfile takes for about this many bytes.
+_WORTH_A_STEP = 16
+_ENCRYPTED, _SIZES_FOLLOW = 0x01, 0x08
+_LOCAL_HEADER = "<26xHH"
+_CIPHER_HEADER_BYTES = 12
 # How zipfile reports damage, a missing member, a wrong password and an unsupported cipher.
 _ARCHIVE_FAULTS = (
     zipfile.BadZipFile,
@@ -36,14 +47,52 @@ _ARCHIVE_FAULTS = (
     ValueError,
     LookupError,
     RuntimeError,
+    struct.error,
 )
 
+_Opener = Callable[[], io.BufferedIOBase] | None
+"""Opens a file's data; None for an archive whose directory is damaged or lacks the member."""
+
 
 class ArchiveAccess(NamedTuple):
     password: str
     member: str | None = None
 
 
+class _Member:
+    """An archive's data member. Unless it is ``unlocked`` beforehand, zipfile decrypts it while it is read."""
+
+    def __init__(self, content: bytes, access: ArchiveAccess):
+        self.password = access.password.encode()
+        self._file = io.BytesIO(content)
+        self._archive = zipfile.ZipFile(self._file)
+        self._info = info = self._archive.getinfo(access.member) if access.member else self._archive.infolist()[0]
+        name_and_extra = sum(struct.unpack_from(_LOCAL_HEADER, content, info.header_offset))
+        self._start = info.header_offset + struct.calcsize(_LOCAL_HEADER) + name_and_extra
+        self.sealed = memoryview(content)[self._start : self._start + info.compress_size]
+
+    def can_unlock(self) -> bool:
+        info = self._info
+        is_whole = info.header_offset >= 0 and _CIPHER_HEADER_BYTES <= len(self.sealed) == info.compress_size
+        return is_whole and bool(info.flag_bits & _ENCRYPTED and self.password)
+
+    def unlocked(self, plain: memoryview) -> None:
+        """Make this a plain member that ends where the sealed one did. A wrong password is left to zipfile."""
+        info = self._info
+        hour, minute = info.date_time[3:5]
+        check = hour << 3 | minute >> 3 if info.flag_bits & _SIZES_FOLLOW else info.CRC >> 24
+        if plain[_CIPHER_HEADER_BYTES - 1] == check:
+            header = self._file.getvalue()[info.header_offset : self._start]
+            info.header_offset += _CIPHER_HEADER_BYTES
+            self._file.seek(info.header_offset)
+            self._file.write(header + plain[_CIPHER_HEADER_BYTES:])
+            info.flag_bits &= ~_ENCRYPTED
+            info.compress_size -= _CIPHER_HEADER_BYTES
+
+    def open(self) -> io.BufferedIOBase:
+        return io.BufferedReader(self._archive.open(self._info, pwd=self.password), 1 << 16)
+
+
 def read_lines(files: DataFrame, archives: Mapping[str, ArchiveAccess]) -> DataFrame:
     """Replace each file's ``content`` with rows of ``line_no``, ``line`` and ``unreadable``.
 
@@ -57,8 +106,8 @@ def read_lines(files: DataFrame, archives: Mapping[str, ArchiveAccess]) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for index, (feed, content) in enumerate(zip(batch["feed"].to_pylist(), batch["content"])):
-                for row in _file_rows(content.as_py(), archives.get(feed)):
+            for index, opener in enumerate(_openers(batch, archives)):
+                for row in _file_rows(opener):
                     rows.append((index, *row))
                     if len(rows) == _LINES_PER_BATCH:
                         yield _as_batch(batch, rows)
@@ -69,24 +118,50 @@ def read_lines(files: DataFrame, archives: Mapping[str, ArchiveAccess]) -> DataF
     return files.mapInArrow(split, schema)
 
 
-def _file_rows(content: bytes, access: ArchiveAccess | None) -> Iterator[tuple[int, bytes | None, bool]]:
+def _openers(files: pa.RecordBatch, archives: Mapping[str, ArchiveAccess]) -> Iterator[_Opener]:
+    """For each file in turn, what opens its data. Archives are unlocked some megabytes at a time."""
+    openers, members, size = [], [], 0
+    for number, (feed, cell) in enumerate(zip(files["feed"].to_pylist(), files["content"]), start=1):
+        content = cell.as_py()
+        size += len(content or b"")
+        if feed not in archives:
+            openers.append(partial(io.BytesIO, content))
+        else:
+            try:
+                members.append(member := _Member(content, archives[feed]))
+                openers.append(member.open)
+            except _ARCHIVE_FAULTS:
+                openers.append(None)
+        if size >= _BYTES_TOGETHER or number == len(files):
+            _unlock(members)
+            yield from openers
+            openers, members, size = [], [], 0
+
+
+def _unlock(members: list[_Member]) -> None:
+    """Decrypt members side by side, but for those that are too few or too long to keep the others company."""
+    by_password = defaultdict(list)
+    for member in sorted(filter(_Member.can_unlock, members), key=lambda member: len(member.sealed)):
+        by_password[member.password].append(member)
+    for password, group in by_password.items():
+        total = sum(len(member.sealed) for member in group)
+        while group and total < _WORTH_A_STEP * len(group[-1].sealed):
+            total -= len(group.pop().sealed)
+        group.reverse()
+        for member, plain in zip(group, decrypt_together([member.sealed for member in group], password)):
+            member.unlocked(plain)
+
+
+def _file_rows(opener: _Opener) -> Iterator[tuple[int, bytes | None, bool]]:
     try:
-        for line_no, raw in enumerate(_open(content, access), start=1):
+        for line_no, raw in enumerate(opener() if opener else (), start=1):
             line = raw.removesuffix(b"\n").removesuffix(b"\r")
             if line := line.removeprefix(codecs.BOM_UTF8) if line_no == 1 else line:
                 yield line_no, line, False
     except _ARCHIVE_FAULTS:
         yield END_OF_FILE, None, True
     else:
-        yield END_OF_FILE, None, False
-
-
-def _open(content: bytes, access: ArchiveAccess | None) -> io.BufferedIOBase:
-    if access is None:
-        return io.BytesIO(content)
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    member = archive.open(access.member or archive.infolist()[0], pwd=access.password.encode())
-    return io.BufferedReader(member, 1 << 16)
+        yield END_OF_FILE, None, opener is None
 
 
 def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
