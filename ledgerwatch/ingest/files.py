@@ -152,7 +152,8 @@ class FileLoader:
         locked = one_of("feed", [each.feed for each in self.deliveries if each.zipped and each.feed not in archives])
         lines = self._checked_lines(files_of(ready.where(~locked), settled), archives)
         lines = materialize(self._protected(lines), "lines")
-        unreadable = lines.where("reason = 'archive'")
+        # Stored apart, these few are known to be small. Else each use of the good lines would first shuffle them all.
+        unreadable = materialize(lines.where("reason = 'archive'").select(*BATCH), "unreadable")
         good = drop_members(lines.where("fields IS NOT NULL"), unreadable, BATCH)
 
         kept, facts = {}, [_line_facts(lines), ready.where(locked).selectExpr(*BATCH, "'password' AS failure")]
