@@ -35,5 +35,9 @@ def assert_warnings_are_spread_unsorted(query, spark, folder, scan_stages):
     assert "FileScan" in stage and "Sort" not in stage and "Aggregate" not in stage
 
 
+def test_the_blacklist_spreads_warnings_before_sorting_them(spark, folder, scan_stages):
+    assert_warnings_are_spread_unsorted(queries.ip_payee_blacklist, spark, folder, scan_stages)
+
+
 def test_the_transfer_report_spreads_warnings_before_sorting_them(spark, folder, scan_stages):
     assert_warnings_are_spread_unsorted(queries.blacklisted_ip_transfers, spark, folder, scan_stages)
