@@ -1,10 +1,21 @@
 """A task that scans the warning feed holds none of it, however large the feed's row groups are."""
 
+from contextlib import contextmanager
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.links import blacklist, queries
+from ledgerwatch.plans import catalog
+from ledgerwatch.prepare.warnings import warning_status
+from ledgerwatch.sources.feeds import Feeds
+from ledgerwatch.workbench import REPORT_DAY, open_desk
 from tests.support import assert_meets_specification, physical_plan, request, warning
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @pytest.fixture
 def folder(feeds_of):
@@ -41,3 +52,59 @@ def test_the_blacklist_spreads_warnings_before_sorting_them(spark, folder, scan_
 
 def test_the_transfer_report_spreads_warnings_before_sorting_them(spark, folder, scan_stages):
     assert_warnings_are_spread_unsorted(queries.blacklisted_ip_transfers, spark, folder, scan_stages)
+
+
+@contextmanager
+def configured(spark, options):
+    """Sets session options, and afterwards puts back the values that the session was started with."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@pytest.fixture
+def rows_of_shuffling_tasks(spark, monkeypatch):
+    sizes, frame = [], type(spark.range(0))
+    repartition = frame.repartition
+
+    def recording(rows, *keys):
+        sizes.extend(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(frame, "repartition", recording)
+    return sizes
+
+
+@pytest.mark.parametrize("option", [PARTITIONS, INITIAL_PARTITIONS])
+def test_no_task_shuffles_a_whole_row_group_to_many_partitions(spark, feeds_of, rows_of_shuffling_tasks, option):
+    flags = [warning(str(number), on) for on in range(-100, 0) for number in range(3000)]
+    flags += [warning("7", on, warned=-35, warn_mark="") for on in range(-100, -20)]
+    log = [request(number, -25, "10.0.0.1", txn_amt=5) for number in ("7", "8", "never marked")]
+    folder = feeds_of(warning_flags=flags, channel_log=log).folder
+    assert pq.read_metadata(f"{folder}/warning_flags.parquet").num_row_groups == 1
+
+    with configured(spark, {option: "201", "spark.sql.files.maxPartitionBytes": "4m"}):
+        assert_meets_specification(queries.ip_payee_blacklist(spark, folder), "ip_payee_blacklist", folder)
+    assert sum(rows_of_shuffling_tasks) == len(flags)
+    assert max(rows_of_shuffling_tasks) < len(flags) / 2
+
+
+def test_warnings_that_a_shuffle_streams_are_not_copied(spark, folder):
+    with configured(spark, {PARTITIONS: "200"}):
+        [file] = warning_status(Feeds(spark, folder)["warning_flags"]).inputFiles()
+    assert file.endswith("/warning_flags.parquet")
+
+
+def test_an_encrypted_desk_lists_the_same_from_copied_warnings(spark, folder):
+    model = catalog.ip_payee_blacklist
+    with configured(spark, {PARTITIONS: "201"}):
+        listed = open_desk(spark, folder, encrypted=True).publish([model], REPORT_DAY)[model]
+        assert_meets_specification(listed.drop("table_date"), model.name, folder)
